@@ -1,0 +1,79 @@
+"""Backtests that show how the balance of the training sample affects a purchase model."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.concurrency import run_each
+from clickloom.functions.behavior import PAIR
+from clickloom.models.regressors import Scorer
+from clickloom.operators.evaluation import mark_hits, with_set_rates
+from clickloom.operators.joins import join_lookup
+from clickloom.operators.ranking import top_rows
+from clickloom.operators.sampling import count_classes, downsample_negatives
+from clickloom.operators.tables import union_all
+from clickloom.sources.tables import literal_table, write_table
+from clickloom.sources.text import export_delimited
+from clickloom.workspace import materialize
+
+
+def best_pairs(scorer: Scorer, candidates: DataFrame, count: int) -> DataFrame:
+    """The ``count`` highest scored candidates, as ``(place, user_id, item_id, score)``."""
+    scored = scorer.score(candidates).select(*PAIR, "score")
+    return top_rows(scored, [F.desc("score"), *PAIR], count).select("place", *PAIR, "score")
+
+
+def nested_samples(
+    labeled: DataFrame,
+    keys: Sequence[str],
+    ratios: Sequence[int],
+    seed: int,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[int, DataFrame]:
+    """A training sample for each ratio of negatives to positives.
+
+    Only the largest is drawn from the full table, and passed through ``complete``; the others are subsets of it.
+    """
+    counts = count_classes(labeled)
+    largest = downsample_negatives(labeled, keys, max(ratios), seed, counts)
+    pool = materialize(complete(largest) if complete else largest)
+    return {ratio: downsample_negatives(pool, keys, ratio, seed, counts) for ratio in ratios}
+
+
+def compare_samples(
+    samples: Mapping[int, DataFrame],
+    fit: Callable[[DataFrame], Scorer],
+    stored_candidates: DataFrame,
+    targets: DataFrame,
+    folder: str,
+    count: int | None = None,
+) -> DataFrame:
+    """Train on each sample, predict the ``count`` best candidates, and mark those that are among ``targets``.
+
+    By default as many pairs are predicted as there are targets. Each ratio's sample and predictions are written
+    under ``folder``, along with one ``report`` of precision, recall and F1 per ratio.
+    """
+    spark, targets = targets.sparkSession, materialize(targets)
+    actual = targets.count()
+
+    def predict(ratio: int) -> DataFrame:
+        scorer = fit(write_table(samples[ratio], f"{folder}/training_samples/neg_ratio={ratio}"))
+        best = best_pairs(scorer, stored_candidates, actual if count is None else count)
+        return write_table(best, f"{folder}/predictions/neg_ratio={ratio}").withColumn("neg_ratio", F.lit(ratio))
+
+    predictions = mark_hits(union_all(run_each(spark, predict, samples)), targets, PAIR)
+    counts = (
+        union_all([predictions, literal_table(spark, zip(samples), "neg_ratio int")])
+        .groupBy("neg_ratio")
+        .agg(
+            F.count("place").alias("predicted"),
+            F.lit(actual).cast("long").alias("actual"),
+            F.count_if("is_hit").alias("hits"),
+        )
+    )
+    report = export_delimited(with_set_rates(counts).coalesce(1).sortWithinPartitions("neg_ratio"), f"{folder}/report")
+    reported = join_lookup(predictions, report, ["neg_ratio"])
+    return reported.select("neg_ratio", "place", *PAIR, "score", "is_hit", "actual", "f1")

@@ -1,0 +1,31 @@
+"""Size checks that decide between broadcasting a table and shuffling it, and how finely to cut work."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate. It is the file size for a stored table and errs high for one derived from it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, work: float, least: int, most: int) -> int:
+    """How many tasks to give ``work`` units: use every core while a task gets ``least``, and never exceed ``most``.
+
+    Adaptive execution sizes tasks by their input bytes, which misjudges steps that expand rows or compute a lot.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
+    return max(1, busy_cores, math.ceil(work / most))
