@@ -21,7 +21,7 @@ from clickloom.plans.movies import reports
 from clickloom.plans.news import cleaning, readership, texts, warehouse
 from clickloom.plans.news import recommendation as news_recommendation
 from clickloom.plans.news import training_data as news_training_data
-from clickloom.plans.shop import features, insights, loading, prediction, rules
+from clickloom.plans.shop import features, insights, loading, prediction, rules, supplied_features
 from clickloom.plans.shop import training_data as shop_training_data
 from clickloom.plans.storage import upkeep
 from clickloom.plans.text import words
@@ -29,7 +29,7 @@ from clickloom.session import build_session
 from clickloom.sources.tables import write_table
 
 JOB_MODULES = (
-    *(loading, insights, features, rules, shop_training_data, prediction),
+    *(loading, insights, features, rules, shop_training_data, prediction, supplied_features),
     *(cleaning, warehouse, readership, texts, news_training_data, news_recommendation),
     *(reports, movie_recommendation, examples, matrices, upkeep, words),
 )
@@ -103,6 +103,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         form = {"action": argparse.BooleanOptionalAction}
     elif annotation is date:
         form = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    elif container is typing.Literal:
+        form = {"choices": contents}
     elif container is tuple:
         form = {"type": contents[0], "nargs": "+"}
     elif container is Mapping:

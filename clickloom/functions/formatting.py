@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
@@ -23,10 +27,13 @@ def number_text(field: StructField) -> Column:
 
 
 def single_line(text: Column, separator: str | None = None) -> Column:
-    """The text with a space in place of every line break and field separator."""
-    for unwanted in filter(None, ("\r", "\n", separator)):
-        text = F.replace(text, F.lit(unwanted), F.lit(" "))
-    return text
+    """The text with a space in place of every line break and field separator.
+
+    Few texts have any, and looking for them is far cheaper than decoding a text for a regular expression.
+    """
+    unwanted = ["\r", "\n", separator] if separator else ["\r", "\n"]
+    has_any = reduce(or_, map(text.contains, unwanted))
+    return F.when(has_any, F.regexp_replace(text, "|".join(map(re.escape, unwanted)), " ")).otherwise(text)
 
 
 def delimited_line(schema: StructType, separator: str) -> Column:

@@ -47,7 +47,8 @@ def is_finite(number: Column) -> Column:
 
 
 def _wall_clock(text: Column) -> Column:
-    """Read year, month, day, hour and minute, which stand at the same positions in all accepted forms."""
+    """Read year, month, day, hour and minute, which stand at the same positions in all accepted forms or are 0."""
+    padded = F.rpad(text, len("yyyy-MM-dd HH:mm"), "0")
     positions = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
-    parts = [F.coalesce(text.substr(start, width).try_cast("int"), F.lit(0)) for start, width in positions]
+    parts = [padded.substr(start, width).try_cast("int") for start, width in positions]
     return F.try_make_timestamp_ntz(*parts, F.lit(0))

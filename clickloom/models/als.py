@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all, run_each
 from clickloom.operators.evaluation import root_mean_squared_error
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import Numbered, index_ids
 from clickloom.operators.sampling import DEFAULT_SEED
-from clickloom.operators.sizing import tasks_for
+from clickloom.sizing import tasks_for
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
 
@@ -66,7 +66,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to the pairs whose user and item occur in training, and drop the others."""
-        known = join_lookup(join_lookup(pairs, self.items, [self.item]), self.users, ["user_id"])
+        known = join_lookup(join_lookup(pairs, self.users, ["user_id"]), self.items, [self.item], skew_like=pairs)
         terms = (f"double(user_factors[{at}]) * item_factors[{at}]" for at in range(self.settings.factors))
         return known.select(*pairs.columns, F.expr(" + ".join(terms)).alias("prediction"))
 
@@ -90,7 +90,7 @@ def prepare_ratings(ratings: DataFrame, item: str) -> TrainingRatings:
     )
     if max(users.count, items.count) > MAX_IDS:
         raise ValueError(f"Spark's ALS takes at most {MAX_IDS} users and as many items")
-    indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"])
+    indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"], skew_like=ratings)
     rows = materialize(indexed.selectExpr("int(user_index) AS user", "int(item_index) AS item", "float(rating) rating"))
     return TrainingRatings(item, rows, rows.count(), users, items)
 
@@ -116,7 +116,7 @@ def fit_als(training: TrainingRatings, settings: AlsSettings) -> FactorModel:
 
     def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:
         index = f"{side}_index"
-        return materialize(join_lookup(factors.toDF(index, f"{side}_factors"), ids.rows, [index]).drop(index))
+        return materialize(join_unskewed(factors.toDF(index, f"{side}_factors"), ids.rows, [index]).drop(index))
 
     users, items = run_all(
         spark,

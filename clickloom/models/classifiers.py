@@ -5,19 +5,25 @@ Both minimise the mean loss plus ``penalty / 2`` times the squared norm of the w
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from clickloom.models.vectors import sparse_width, with_sparse_vectors
+from clickloom.sizing import tasks_for
+from clickloom.sources.feature_files import SPARSE_COLUMNS
 from clickloom.sources.tables import literal_table
-from clickloom.workspace import materialize
 
 MAX_ITERATIONS = 100
-SPARSE_COLUMNS = ("feature_indices", "feature_values")
+
+# Each iteration is a pass over the examples, so small sets get few partitions.
+LEAST_ROWS_PER_TASK = 50_000
+MOST_ROWS_PER_TASK = 2_000_000
+
+ANCHOR_VALUE = 1e9
+LEAST_VARIANCE = 1e-4
 
 
 def logistic_probabilities(examples: DataFrame, penalty: float) -> DataFrame:
@@ -35,34 +41,35 @@ def svm_margins(examples: DataFrame, penalty: float) -> DataFrame:
 
 
 def _fit_and_apply(examples: DataFrame, estimator: Estimator, penalty: float) -> DataFrame:
-    """Fit with one empty example of each class added.
-
-    Spark's solvers ignore a feature that never varies and need to see both classes. The empty examples settle
-    both, and as their loss is constant they move the minimum only by diluting the mean, which the penalty follows.
-    """
-    anchors = literal_table(
-        examples.sparkSession,
-        [(label, "anchor", [], []) for label in (0, 1)],
-        "label int, split_name string, feature_indices array<int>, feature_values array<double>",
-    )
     is_train, is_anchor = F.col("split_name") == "train", F.col("split_name") == "anchor"
-    rows, last_index = examples.agg(F.count_if(is_train), F.max(F.array_max("feature_indices"))).first()
-    vectors = _as_vectors(examples.unionByName(anchors, allowMissingColumns=True), (last_index or 0) + 1)
+    rows, width = examples.where(is_train).count(), sparse_width(examples)
+    anchors = _variance_anchors(examples.sparkSession, rows, width, penalty)
+    weighted = examples.withColumn("weight", F.lit(1.0)).unionByName(anchors, allowMissingColumns=True)
+    vectors = with_sparse_vectors(weighted, width)
 
+    tasks = tasks_for(examples.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     estimator.setParams(
-        regParam=penalty * rows / (rows + 2), maxIter=MAX_ITERATIONS, fitIntercept=False, standardization=False
+        regParam=penalty, maxIter=MAX_ITERATIONS, fitIntercept=False, standardization=False, weightCol="weight"
     )
-    model: Model = estimator.fit(vectors.where(is_train | is_anchor))
-    return model.transform(vectors.where(~is_anchor))
+    return estimator.fit(vectors.where(is_train | is_anchor).coalesce(tasks)).transform(vectors.where(~is_anchor))
+
 
+def _variance_anchors(spark: SparkSession, rows: int, width: int, penalty: float) -> DataFrame:
+    """Two almost weightless examples that put a floor under every feature's variance.
 
-def _as_vectors(examples: DataFrame, width: int) -> DataFrame:
-    """Store the examples in the Parquet layout of ML's sparse vectors and read them back as such, without Python."""
-    sparse = F.expr(f"named_struct('type', 0Y, 'size', {width}, 'indices', feature_indices, 'values', feature_values)")
-    carried = examples.select(_carried(examples))
-    as_read = StructType(list(carried.schema)).add("features", VectorUDT())
-    return materialize(examples.select(*carried.columns, sparse.alias("features")), as_read)
+    Even without standardization, Spark's solvers work on features divided by their standard deviation. A rare,
+    small feature then carries an enormous penalty, and the solver stalls far from the minimum; a constant feature
+    is ignored. An example's share of the variance is its weight times its value squared, but its share of the loss
+    only weight times value. So huge values with tiny weights raise the variances to the scale of the penalty while
+    moving the loss by about a billionth. Having one of each class, they also let a one-class sample be fitted.
+    """
+    weight = max(rows, 1) * max(2 * penalty, LEAST_VARIANCE) / ANCHOR_VALUE**2
+    return literal_table(
+        spark,
+        [(label, "anchor", weight, list(range(width)), [ANCHOR_VALUE] * width) for label in (0, 1)],
+        "label int, split_name string, weight double, feature_indices array<int>, feature_values array<double>",
+    )
 
 
 def _carried(examples: DataFrame) -> list[str]:
-    return [name for name in examples.columns if name not in SPARSE_COLUMNS]
+    return examples.drop(*SPARSE_COLUMNS).columns

@@ -1,8 +1,8 @@
-"""Backtests that show how the balance of the training sample affects a purchase model."""
+"""Putting a scorer to use: submitting its best pairs, and backtesting it on differently balanced samples."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,10 @@ from clickloom.concurrency import run_each
 from clickloom.functions.behavior import PAIR
 from clickloom.models.regressors import Scorer
 from clickloom.operators.evaluation import mark_hits, with_set_rates
-from clickloom.operators.joins import join_lookup
 from clickloom.operators.ranking import top_rows
-from clickloom.operators.sampling import count_classes, downsample_negatives
 from clickloom.operators.tables import union_all
 from clickloom.sources.tables import literal_table, write_table
-from clickloom.sources.text import export_delimited
+from clickloom.sources.text import export_delimited, write_submission
 from clickloom.workspace import materialize
 
 
@@ -26,21 +24,11 @@ def best_pairs(scorer: Scorer, candidates: DataFrame, count: int) -> DataFrame:
     return top_rows(scored, [F.desc("score"), *PAIR], count).select("place", *PAIR, "score")
 
 
-def nested_samples(
-    labeled: DataFrame,
-    keys: Sequence[str],
-    ratios: Sequence[int],
-    seed: int,
-    complete: Callable[[DataFrame], DataFrame] | None = None,
-) -> dict[int, DataFrame]:
-    """A training sample for each ratio of negatives to positives.
-
-    Only the largest is drawn from the full table, and passed through ``complete``; the others are subsets of it.
-    """
-    counts = count_classes(labeled)
-    largest = downsample_negatives(labeled, keys, max(ratios), seed, counts)
-    pool = materialize(complete(largest) if complete else largest)
-    return {ratio: downsample_negatives(pool, keys, ratio, seed, counts) for ratio in ratios}
+def submit_best_pairs(scorer: Scorer, candidates: DataFrame, count: int, folder: str) -> DataFrame:
+    """Store the best candidates with their scores, and write them as a headerless ``user,item`` file, best first."""
+    best = write_table(best_pairs(scorer, candidates, count), f"{folder}/predictions")
+    write_submission(best, f"{folder}/submission", PAIR, order=["place"])
+    return best
 
 
 def compare_samples(
@@ -74,6 +62,6 @@ def compare_samples(
             F.count_if("is_hit").alias("hits"),
         )
     )
-    report = export_delimited(with_set_rates(counts).coalesce(1).sortWithinPartitions("neg_ratio"), f"{folder}/report")
-    reported = join_lookup(predictions, report, ["neg_ratio"])
+    one_per_ratio = with_set_rates(counts).coalesce(1).sortWithinPartitions("neg_ratio")
+    reported = predictions.join(F.broadcast(export_delimited(one_per_ratio, f"{folder}/report")), "neg_ratio")
     return reported.select("neg_ratio", "place", *PAIR, "score", "is_hit", "actual", "f1")

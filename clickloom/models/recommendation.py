@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.functions.hashing import bucket, each_bucket
+from clickloom.functions.hashing import bucket
 from clickloom.models.als import FactorModel
 from clickloom.operators.ranking import top_per_group
-from clickloom.operators.sizing import tasks_for
+from clickloom.operators.tiles import Tiling
+from clickloom.sizing import tasks_for
 
 ITEMS_PER_BLOCK = 50_000
 LEAST_USERS_PER_SHARD = 2_000
@@ -53,9 +55,10 @@ def recommend(
     if count < 1:
         raise ValueError("a recommendation list needs at least one place")
     item = model.item
-    audience = model.users if users is None else model.users.join(users, "user_id", "left_semi")
+    if users is not None:
+        model = replace(model, users=model.users.join(users, "user_id", "left_semi"), user_count=users.count())
     schema = f"user_id bigint, {item} bigint, score double"
-    shortlists = _score_tiles(model, audience, seen, best_in_block, schema, block_size)
+    shortlists = _score_tiles(model, model.users, seen, best_in_block, schema, block_size)
     placed = top_per_group(shortlists, ["user_id"], [F.desc("score"), item], count)
     return placed.select("user_id", "place", item, "score")
 
@@ -88,15 +91,9 @@ def _score_tiles(
     item, output = model.item, to_arrow_schema(StructType.fromDDL(schema))
     blocks = max(1, math.ceil(model.item_count / block_size))
     shards = tasks_for(audience.sparkSession, model.user_count, LEAST_USERS_PER_SHARD, MOST_USERS_PER_SHARD)
-
-    block = bucket(item, blocks).alias("block")
-    seen_in_block = seen.groupBy("user_id", block).agg(F.collect_set(item).alias("seen"))
-    users = (
-        audience.withColumn("block", each_bucket(blocks))
-        .join(seen_in_block, ["user_id", "block"], "left")
-        .withColumn("shard", bucket("user_id", shards))
-    )
-    items = model.items.select("*", block).withColumn("shard", each_bucket(shards))
+    tiling, block = Tiling(shards, blocks), bucket(item, blocks)
+    users = tiling.user_side(audience, seen.withColumn("block", block), item)
+    items = tiling.item_side(model.items.withColumn("block", block))
 
     def score_tile(shard: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(shard) or not len(offered):
@@ -120,8 +117,4 @@ def _score_tiles(
             results.append(pa.table(reducer(some, item_ids, scores), schema=output))
         return pa.concat_tables(results)
 
-    def by_tile(rows: DataFrame):
-        tiled = rows.withColumn("tile", F.col("shard") * blocks + F.col("block"))
-        return tiled.repartitionById(shards * blocks, "tile").groupBy("tile")
-
-    return by_tile(users).cogroup(by_tile(items)).applyInArrow(score_tile, schema)
+    return users.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(score_tile, schema)

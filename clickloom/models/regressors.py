@@ -1,39 +1,35 @@
 """Regression on 0/1 labels, used to rank pairs by how likely they are to be bought.
 
-Each ``fit_*`` function takes stored, labelled rows and an expression for their feature array, and returns a scorer.
-Without any training row the scorer gives 0 throughout.
+Fitting takes stored, labelled rows and returns a scorer. Without any training row the scorer gives 0 throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.models.vectors import Features
 from clickloom.operators.sampling import DEFAULT_SEED
-from clickloom.operators.sizing import tasks_for
+from clickloom.sizing import tasks_for
 
 # Every partition shuffles a histogram for every tree node, so small training sets get few partitions.
 LEAST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+ModelName = Literal["forest", "small_forest", "boosted_trees", "linear"]
 
-@dataclass(frozen=True, eq=False)
-class Features:
-    """An expression for a row's features as ``array<double>``, and its length."""
-
-    values: Column
-    width: int
-
-    @classmethod
-    def from_columns(cls, names: Sequence[str]) -> Features:
-        """Features from numeric columns, null read as 0."""
-        return cls(F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in names)})"), len(names))
+# A forest's scores are averages of labels, so they lie between 0 and 1. The small one is for quick trials.
+TREE_MODELS = {
+    "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32),
+    "small_forest": partial(RandomForestRegressor, numTrees=3, maxDepth=4, maxBins=32),
+    "boosted_trees": partial(GBTRegressor, maxIter=3, maxDepth=5),
+}
 
 
 @dataclass(frozen=True)
@@ -45,7 +41,7 @@ class TreeScorer:
         """Add ``score``."""
         if self.model is None:
             return rows.withColumn("score", F.lit(0.0))
-        return self.model.transform(rows.withColumn("_vector", array_to_vector(self.features.values))).drop("_vector")
+        return self.model.transform(rows.withColumn("_vector", self.features.vector)).drop("_vector")
 
 
 @dataclass(frozen=True)
@@ -56,23 +52,16 @@ class LinearScorer:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the weighted sum of the features."""
         terms = " + ".join(f"_values[{position}] * ({weight!r}D)" for position, weight in enumerate(self.weights))
-        return rows.withColumn("_values", self.features.values).withColumn("score", F.expr(terms)).drop("_values")
+        return rows.withColumn("_values", self.features.array).withColumn("score", F.expr(terms)).drop("_values")
 
 
 Scorer = TreeScorer | LinearScorer
 
 
-def fit_forest(
-    training: DataFrame, features: Features, seed: int = DEFAULT_SEED, trees: int = 100, depth: int = 10, bins: int = 32
-) -> TreeScorer:
-    """A regression forest. Its scores are averages of labels, so they lie between 0 and 1."""
-    return _fit_trees(training, features, RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed))
-
-
-def fit_boosted_trees(
-    training: DataFrame, features: Features, seed: int = DEFAULT_SEED, trees: int = 3, depth: int = 5
-) -> TreeScorer:
-    return _fit_trees(training, features, GBTRegressor(maxIter=trees, maxDepth=depth, seed=seed))
+def fit_scorer(model: ModelName, training: DataFrame, features: Features, seed: int = DEFAULT_SEED) -> Scorer:
+    if model == "linear":
+        return fit_least_squares(training, features)
+    return fit_trees(TREE_MODELS[model](seed=seed), training, features)
 
 
 def fit_least_squares(training: DataFrame, features: Features) -> LinearScorer:
@@ -83,16 +72,15 @@ def fit_least_squares(training: DataFrame, features: Features) -> LinearScorer:
     return LinearScorer(features, solver.fit(_vectors(training, features)).coefficients.toArray().tolist())
 
 
-def _fit_trees(training: DataFrame, features: Features, estimator: Estimator) -> TreeScorer:
+def fit_trees(estimator: Estimator, training: DataFrame, features: Features) -> TreeScorer:
     rows = training.count()
     if not rows:
         return TreeScorer(features, None)
     tasks = tasks_for(training.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     # Bagging draws per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
-    arranged = training.repartition(tasks).sortWithinPartitions(features.values, "label")
-    estimator.setParams(featuresCol="_vector", predictionCol="score")
-    return TreeScorer(features, estimator.fit(_vectors(arranged, features)))
+    arranged = _vectors(training, features).repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
+    return TreeScorer(features, estimator.setParams(featuresCol="_vector", predictionCol="score").fit(arranged))
 
 
 def _vectors(training: DataFrame, features: Features) -> DataFrame:
-    return training.select(F.col("label").cast("double"), array_to_vector(features.values).alias("_vector"))
+    return training.select(F.col("label").cast("double"), features.vector.alias("_vector"))

@@ -7,11 +7,14 @@ instead. Both ways give the same result.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_lookup
+from clickloom.sizing import spread
 from clickloom.workspace import materialize
 
 # The largest dictionaries that are compiled into the plan, and sent to the tasks as a set.
@@ -32,60 +35,58 @@ def mentioned_codes(texts: DataFrame, key: str, terms: DataFrame, max_inline: in
         return texts.select(key, F.sort_array(F.array_distinct(F.array_compact(found))).alias("codes"))
 
     texts = materialize(texts)
-    mentions = _occurrences(texts, key, terms).select(key, "code")
+    mentions = _occurrences(texts, terms).select(key, "code")
     every_text = texts.select(key).unionByName(mentions, allowMissingColumns=True)
     return every_text.groupBy(key).agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
-def segment(texts: DataFrame, lexicon: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """Replace ``body`` by its ``words``, found by forward maximum matching against the lexicon's ``word`` column.
+def segment(texts: DataFrame, key: str, lexicon: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """Cut each ``body`` into the lexicon's words, giving a ``(key, word)`` row for each distinct word of a text.
 
-    Scanning from the left, the longest word that starts at the current character is taken; a character that
-    starts none is skipped.
+    This is forward maximum matching: scanning from the left, the longest word that starts at the current
+    character is taken, and a character that starts none is skipped.
     """
     terms = lexicon.select(F.col("word").alias("term")).where(F.col("term") != "")
     few = terms.limit(max_broadcast + 1).toArrow()["term"].to_pylist()
     if len(few) <= max_broadcast:
-        return texts.withColumn("words", _longest_matches(texts.sparkSession, set(few), F.col("body"))).drop("body")
-
-    numbered = materialize(texts.withColumn("_text", F.monotonically_increasing_id()))
-    match = F.struct("start", (-F.length("term")).alias("longest_first"), "term")
-    matches = (
-        _occurrences(numbered, "_text", terms.distinct())
-        .groupBy("_text")
-        .agg(_without_overlaps(F.sort_array(F.collect_list(match))).alias("words"))
-    )
-    segmented = numbered.drop("body").join(matches, "_text", "left").drop("_text")
-    return segmented.withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+        return _scan_for_words(spread(texts.select(key, "body"), "body"), set(few))
+
+    numbered = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), key, "body"))
+    matches = _occurrences(numbered, terms.distinct()).withColumn("end", F.col("start") + F.length("term"))
+    return _without_overlaps(matches).select("text_id", key, F.col("term").alias("word")).distinct().drop("text_id")
 
 
-def _longest_matches(spark: SparkSession, words: set[str], body: Column) -> Column:
+def _scan_for_words(texts: DataFrame, words: set[str]) -> DataFrame:
     lengths = defaultdict(set)
     for word in words:
         lengths[word[0]].add(len(word))
     longest_first = {initial: sorted(options, reverse=True) for initial, options in lengths.items()}
-    shared = spark.sparkContext.broadcast((words, longest_first))
+    shared = texts.sparkSession.sparkContext.broadcast((words, longest_first))
 
-    @F.udf("array<string>", useArrow=True)
-    def longest_matches(text):
+    def words_in(text: str) -> list[str]:
         known, lengths_by_initial = shared.value
-        found, resume_at = [], 0
-        for start, initial in enumerate(text or ""):
+        found, resume_at = set(), 0
+        for start, initial in enumerate(text):
             if start < resume_at:
                 continue
             for length in lengths_by_initial.get(initial, ()):
                 candidate = text[start : start + length]
                 if candidate in known:
-                    found.append(candidate)
+                    found.add(candidate)
                     resume_at = start + length
                     break
-        return found
+        return sorted(found)
 
-    return longest_matches(body)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([words_in(text or "") for text in batch["body"].to_pylist()], pa.list_(pa.string()))
+            yield batch.drop_columns("body").take(found.value_parent_indices()).append_column("word", found.flatten())
 
+    return texts.mapInArrow(scan, texts.drop("body").withColumn("word", F.lit(None).cast("string")).schema)
 
-def _occurrences(texts: DataFrame, key: str, terms: DataFrame) -> DataFrame:
-    """One row per place where a term occurs: ``key``, ``start`` and the term's columns.
+
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per place where a term occurs: the text's other columns, ``start`` and the term's columns.
 
     At each position only the lengths of the terms with that initial are tried.
     """
@@ -94,24 +95,28 @@ def _occurrences(texts: DataFrame, key: str, terms: DataFrame) -> DataFrame:
     )
     longest = terms.agg(F.max(F.length("term"))).first()[0] or 1
     windows = F.regexp_extract_all("body", F.lit(f"(?s)(?=(.{{1,{longest}}}))."))
-    positions = texts.select(key, F.posexplode(windows).alias("start", "window"))
+    positions = texts.select("*", F.posexplode(windows).alias("start", "window")).drop("body")
     candidates = (
         join_lookup(positions.withColumn("initial", F.left("window", F.lit(1))), lengths, ["initial"])
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("window"))
-        .select(key, "start", F.left("window", "length").alias("term"))
+        .select(*texts.drop("body").columns, "start", F.left("window", "length").alias("term"))
     )
     return join_lookup(candidates, terms, ["term"])
 
 
-def _without_overlaps(matches: Column) -> Column:
-    """Walk one text's matches, sorted by start and longest first, and keep those that begin after the last kept."""
-
-    def state(resume_at: Column, words: Column) -> Column:
-        return F.struct(resume_at.alias("resume_at"), words.alias("words"))
+def _without_overlaps(matches: DataFrame) -> DataFrame:
+    """Walk each text's matches from the left, longest first, and keep those that begin after the last one kept."""
 
-    def step(so_far: Column, match: Column) -> Column:
-        taken = state(match["start"] + F.length(match["term"]), F.array_append(so_far["words"], match["term"]))
-        return F.when(match["start"] >= so_far["resume_at"], taken).otherwise(so_far)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resume_at = (0, 0)
+        for batch in batches:
+            keep = []
+            for text_id, start, end in zip(*(batch[name].to_pylist() for name in ("text_id", "start", "end"))):
+                keep.append((text_id, start) >= resume_at)
+                if keep[-1]:
+                    resume_at = (text_id, end)
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
-    return F.aggregate(matches, state(F.lit(0), F.array().cast("array<string>")), step)["words"]
+    in_reading_order = matches.repartition("text_id").sortWithinPartitions("text_id", "start", F.desc("end"))
+    return in_reading_order.mapInArrow(walk, matches.schema)

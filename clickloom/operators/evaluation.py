@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import running_totals
 
 SET_COUNTS = ["predicted", "actual", "hits"]
@@ -47,9 +47,9 @@ def compare_conditions(rows: DataFrame, conditions: Mapping[Any, Column], actual
 
 
 def mark_hits(predicted: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_hit``: whether a prediction's key is among the actual ones."""
+    """Add ``is_hit`` to lists of distinct predictions: whether a key is among the actual ones."""
     truths = actual.select(*keys).distinct().withColumn("is_hit", F.lit(True))
-    return join_lookup(predicted, truths, keys, "left").fillna(False, ["is_hit"])
+    return join_unskewed(predicted, truths, keys, "left").fillna(False, ["is_hit"])
 
 
 def areas_under_curves(scored: DataFrame, score: str = "score") -> DataFrame:

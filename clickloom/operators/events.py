@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.functions.dates import HOURS_PER_DAY, DayRange, day_number, hour_number
 from clickloom.operators.joins import join_lookup
+from clickloom.sizing import measured
 
 
 def filter_events(
-    log: DataFrame, days: DayRange | None = None, behaviors: Sequence[str] = (), skip_days: Sequence[date] = ()
+    log: DataFrame,
+    days: DayRange | None = None,
+    behaviors: Sequence[str] = (),
+    skip_days: Sequence[date] = (),
+    **ids: int,
 ) -> DataFrame:
-    """The events of the given days and behaviours; an argument that is left out does not filter."""
+    """The events of the given days, behaviours and ids (such as ``user_id=7``); what is left out does not filter."""
+    for column, value in ids.items():
+        log = log.where(F.col(column) == value)
     if days:
         log = log.where(days.contains(event_day(log)))
     if behaviors:
@@ -31,10 +38,15 @@ def until(log: DataFrame, last_day: date) -> DataFrame:
     return log.where(event_day(log) <= last_day)
 
 
+def catalog_filter(catalog: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of catalog items; the catalog is prepared once, however often it is called."""
+    items = measured(catalog.select("item_id").distinct())
+    return lambda rows: join_lookup(rows, items, ["item_id"], "left_semi").select(rows.columns)
+
+
 def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose item is in the catalog. An item listed many times multiplies nothing."""
-    items = catalog.select("item_id").distinct()
-    return join_lookup(rows, items, ["item_id"], "left_semi").select(rows.columns)
+    return catalog_filter(catalog)(rows)
 
 
 def distinct_pairs(log: DataFrame) -> DataFrame:

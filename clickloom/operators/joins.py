@@ -1,16 +1,17 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins to lookup tables whose size is not known in advance, balanced even if one key holds most rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.sizing import fits_broadcast, shuffle_partitions
+from clickloom.sizing import fits_broadcast, measured, shuffle_partitions
 from clickloom.sources.tables import literal_table
-from clickloom.workspace import materialize
 
 # The share of rows inspected to find hot keys. It affects only how work is spread, never the result.
 HOT_KEY_SAMPLE = 0.01
@@ -18,41 +19,49 @@ HOT_KEY_SAMPLE = 0.01
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skew_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to a ``lookup`` with one or a few rows per key.
 
-    The lookup is broadcast if it is within the session's broadcast threshold. When its estimated size is not, it
-    is stored and measured, because estimates of filtered and grouped tables run far too high. If it really is
-    large, the tables are shuffled with the hot keys salted. Finding those reads the keys of ``facts`` once more,
-    so ``facts`` should be cheap to scan.
+    The lookup is broadcast if it is within the session's broadcast threshold. Otherwise both tables are shuffled
+    with the hot keys salted. Finding those takes another pass over the keys of ``facts``; where that is costly,
+    pass a stored table with the same hot keys as ``skew_like``.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"a lookup join must be one of {LOOKUP_JOIN_TYPES}, not {how!r}")
-    keys = list(keys)
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
-            return _salted_join(facts, lookup, keys, how)
-    return facts.join(F.broadcast(lookup), keys, how)
+    keys, lookup = list(keys), measured(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    return _salted_join(facts, lookup, _hot_keys(facts if skew_like is None else skew_like, keys), keys, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def join_unskewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows without hot keys, such as one row per key, to a lookup that Spark broadcasts if it is small enough.
+
+    There is no salt, so rows that were just grouped by the keys are not shuffled again.
+    """
+    return rows.join(measured(lookup), list(keys), how)
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut each hot key's facts into slices, and give every slice its own copy of the key's lookup rows.
 
     A row's slice follows from the partition it comes from. That spreads even identical rows, and a retried task
-    sends its rows to the same slices again.
+    sends its rows to the same slices again. Null keys match nothing, so they are spread without any copies.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
-    slices = F.coalesce("_slices", F.lit(1))
-    salted_facts = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % slices)
+    hot = F.broadcast(hot_keys)
+    slices, origin = F.coalesce("_slices", F.lit(1)), F.spark_partition_id()
+    salt = F.when(reduce(or_, map(F.isnull, keys)), origin).otherwise(origin % slices)
+    salted_facts = facts.join(hot, keys, "left").withColumn("_salt", salt)
     salted_lookup = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted_facts.drop("_slices").join(salted_lookup.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys, each with a number of slices in proportion to its rows.
+    """The most frequent keys, at most one per shuffle partition, each with slices in proportion to its rows.
 
-    With one key per shuffle partition listed, neither an unlisted key nor a slice exceeds a partition's fair share.
+    With that many listed, neither an unlisted key nor a slice exceeds a partition's fair share.
     """
     partitions = shuffle_partitions(facts.sparkSession)
     counts = facts.select(keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(keys).count()

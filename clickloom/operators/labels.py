@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.behavior import PAIR, did
 from clickloom.functions.dates import DayRange
 from clickloom.operators.events import distinct_pairs, filter_events, restrict_to_catalog
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
 
 
 def bought_pairs(log: DataFrame, day: date) -> DataFrame:
@@ -20,13 +20,13 @@ def bought_pairs(log: DataFrame, day: date) -> DataFrame:
 
 def purchase_targets(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """The distinct catalog pairs bought on ``day``: what a prediction for that day should have named."""
-    return restrict_to_catalog(bought_pairs(log, day), catalog)
+    return distinct_pairs(restrict_to_catalog(filter_events(log, DayRange.single(day), ["buy"]), catalog))
 
 
 def label_pairs(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
-    """Add ``label``: 1 if the pair was bought on ``day``, else 0. No row is added or lost."""
+    """Add ``label`` to one row per pair: 1 if the pair was bought on ``day``, else 0."""
     buys = bought_pairs(log, day).withColumn("label", F.lit(1))
-    return join_lookup(pairs, buys, PAIR, "left").withColumn("label", F.coalesce("label", F.lit(0)))
+    return join_unskewed(pairs, buys, PAIR, "left").withColumn("label", F.coalesce("label", F.lit(0)))
 
 
 def label_by_events(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
@@ -35,7 +35,8 @@ def label_by_events(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
     Idle pairs give no row, and one pair can give both labels.
     """
     events = filter_events(log, DayRange.single(day)).select(*PAIR, did("buy").cast("int").alias("label"))
-    return join_lookup(events, pairs, PAIR).select(*pairs.columns, "label")
+    active = pairs.join(distinct_pairs(events), PAIR, "left_semi")
+    return join_lookup(events, active, PAIR).select(*pairs.columns, "label")
 
 
 def has_activity(features: Sequence[str]) -> Column:

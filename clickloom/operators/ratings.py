@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import is_finite
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_unskewed
 from clickloom.operators.ranking import number_rows, top_rows
 
 LIKE_THRESHOLD = 4.0
@@ -28,8 +28,8 @@ def binarize(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``title``, null for a movie that is not listed."""
-    return join_lookup(rows, movies.select("movie_id", "title"), ["movie_id"], "left")
+    """Add ``title`` to one row per movie; it is null for a movie that is not listed."""
+    return join_unskewed(rows, movies.select("movie_id", "title"), ["movie_id"], "left")
 
 
 def most_rated(ratings: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.functions.dates import DayRange
 from clickloom.operators.evaluation import compare_conditions
 from clickloom.operators.events import restrict_to_catalog, until
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.workspace import materialize
 
 EventCounter = Callable[..., Column]
@@ -63,6 +63,12 @@ def rule_candidates(log: DataFrame, rule: Rule) -> DataFrame:
     return verdicts.where("is_met").select(PAIR)
 
 
+def keep_open_carts(pairs: DataFrame, log: DataFrame, target: date) -> DataFrame:
+    """Those of the pairs that were carted and not bought on the eve of ``target``."""
+    open_carts = rule_candidates(log.where(did("cart", "buy")), carted_not_bought(DayRange.before(target, 1)))
+    return join_unskewed(pairs, open_carts, PAIR, "left_semi")
+
+
 def compare_rules(log: DataFrame, catalog: DataFrame, rules: Mapping[Any, Rule], target: date, name: str) -> DataFrame:
     """Score each rule against the catalog purchases of ``target``. All rules share one aggregation of the log."""
     day, truth = event_day(log), bought(DayRange.single(target))
@@ -77,11 +83,13 @@ def compare_rules(log: DataFrame, catalog: DataFrame, rules: Mapping[Any, Rule],
     return compare_conditions(verdicts, conditions, F.col("is_actual"), name)
 
 
-def daily_trades(log: DataFrame, cart_days: DayRange) -> DataFrame:
-    """The log's buys, and its carts of ``cart_days``, without repeats: a small extract that the rules read often."""
+def daily_trades(log: DataFrame, cart_days: DayRange, catalog: DataFrame | None = None) -> DataFrame:
+    """Store the log's buys, and its carts of ``cart_days``, without repeats: a small extract that is read often."""
     day = event_day(log)
     trades = log.where(did("buy") | (did("cart") & cart_days.contains(day)))
-    return trades.select(*PAIR, "behavior", "category_id", day.alias("event_day")).distinct()
+    if catalog is not None:
+        trades = restrict_to_catalog(trades, catalog)
+    return materialize(trades.select(*PAIR, "behavior", "category_id", day.alias("event_day")).distinct())
 
 
 def unsatisfied_carts(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +101,7 @@ def unsatisfied_carts(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     buys, user_day = trades.where(did("buy")), [*scope, "event_day", "user_id"]
     open_carts = trades.where(did("cart"))
     for key in ([*user_day, "category_id"], [*user_day, "item_id"]):
-        open_carts = join_lookup(open_carts, buys.select(key).distinct(), key, "left_anti")
+        open_carts = join_lookup(open_carts, buys.select(key).distinct(), key, "left_anti", skew_like=trades)
     return open_carts.select(*user_day, "item_id").distinct()
 
 
@@ -126,12 +134,12 @@ def open_cart_candidates(log: DataFrame, catalog: DataFrame, rule_days: DayRange
     are asked for.
     """
     history = until(log, rule_days.last)
-    trades = materialize(restrict_to_catalog(daily_trades(history, rule_days), catalog))
+    trades = daily_trades(history, rule_days, catalog)
 
     day = F.col("event_day")
     bargain_hunters = promo_buyers(trades, promo_day).withColumn("since", F.lit(promo_day))
     only_bargains_so_far = (day >= F.col("since")) & ~(day >= F.col("first_regular_buy")).eqNullSafe(True)
-    carts = join_lookup(unsatisfied_carts(trades), bargain_hunters, ["user_id"], "left")
+    carts = join_lookup(unsatisfied_carts(trades), bargain_hunters, ["user_id"], "left", skew_like=trades)
     candidates = materialize(carts.where(~only_bargains_so_far.eqNullSafe(True)).select("event_day", *PAIR))
     return _with_conversion_so_far(candidates, history, rule_days.first)
 

@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import uniform
+from clickloom.workspace import materialize
 
 DEFAULT_SEED = 11
 
 
-@dataclass(frozen=True)
-class ClassCounts:
-    positives: int
-    negatives: int
+def downsample_negatives(labeled: DataFrame, keys: Sequence[str], ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Keep every positive, and each negative with the probability that leaves about ``ratio`` per positive."""
+    return _thin_negatives(labeled, keys, ratio * _positives_per_negative(labeled), seed)
 
-    def keep_rate(self, ratio: float) -> float:
-        """The share of negatives to keep for ``ratio`` negatives per positive."""
-        return min(1.0, ratio * self.positives / self.negatives) if self.negatives else 1.0
 
+def nested_samples(
+    labeled: DataFrame,
+    keys: Sequence[str],
+    ratios: Sequence[float],
+    seed: int = DEFAULT_SEED,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> dict[float, DataFrame]:
+    """What ``downsample_negatives`` gives for each ratio, with ``complete`` applied.
 
-def count_classes(labeled: DataFrame) -> ClassCounts:
-    return ClassCounts(*labeled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first())
-
-
-def downsample_negatives(
-    labeled: DataFrame, keys: Sequence[str], ratio: float, seed: int = DEFAULT_SEED, counts: ClassCounts | None = None
-) -> DataFrame:
-    """Keep every positive, and each negative with the probability that leaves about ``ratio`` per positive.
-
-    Under one seed a smaller ratio draws a subset of a larger one, so it can be drawn from that sample if the
-    ``counts`` of the full table are passed along.
+    Under one seed a smaller ratio draws a subset of a larger one. So only the largest sample is drawn from the
+    full table and completed, say with costly features, and the others are drawn from it.
     """
-    rate = (counts or count_classes(labeled)).keep_rate(ratio)
-    return labeled.where((F.col("label") == 1) | (uniform(keys, seed, "downsample") < rate))
+    balance = _positives_per_negative(labeled)
+    pool = materialize(complete(_thin_negatives(labeled, keys, max(ratios) * balance, seed)))
+    return {ratio: _thin_negatives(pool, keys, ratio * balance, seed) for ratio in ratios}
 
 
 def random_split(
@@ -55,3 +51,12 @@ def random_split(
 
 def in_splits(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("split_name").isin(*names))
+
+
+def _positives_per_negative(labeled: DataFrame) -> float:
+    positives, negatives = labeled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return positives / max(negatives, 1)
+
+
+def _thin_negatives(labeled: DataFrame, keys: Sequence[str], rate: float, seed: int) -> DataFrame:
+    return labeled.where((F.col("label") == 1) | (uniform(keys, seed, "downsample") < rate))

@@ -32,9 +32,11 @@ def profile_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str], *measures: Column, count_as: str = "copies") -> DataFrame:
-    """The key combinations that occur more than once, with their row count and any further aggregates."""
-    return rows.groupBy(*keys).agg(F.count("*").alias(count_as), *measures).where(F.col(count_as) > 1)
+def duplicate_keys(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, count_as: str = "copies", at_least: int = 2
+) -> DataFrame:
+    """The key combinations that occur ``at_least`` times, with their row count and any further aggregates."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(count_as), *measures).where(F.col(count_as) >= at_least)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], description: str) -> None:

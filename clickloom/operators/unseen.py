@@ -14,55 +14,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import run_all
 from clickloom.functions.formatting import join_in_order
 from clickloom.functions.hashing import each_bucket, keyed_hash
-from clickloom.functions.parsing import parse_identifier
-from clickloom.operators.joins import join_lookup
-from clickloom.operators.ranking import index_ids, number_rows, top_per_group
-from clickloom.operators.sizing import tasks_for
+from clickloom.functions.parsing import empty_as_null, parse_identifier
+from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.operators.ranking import Numbered, index_ids, number_rows, top_per_group
+from clickloom.operators.tiles import Tiling
+from clickloom.sizing import tasks_for
 from clickloom.sources.text import TAB, split_fields
 from clickloom.workspace import materialize
 
 ID_SEPARATOR = "-"
 
 # Articles are handled in blocks of consecutive ids, so no row grows with the number of articles.
-ARTICLES_PER_BLOCK = 8_192
+ARTICLES_PER_BLOCK = 32_768
 
 # Bounds on the output rows that one task generates.
 LEAST_ROWS_PER_TASK = 200_000
 MOST_ROWS_PER_TASK = 20_000_000
 
 
-def unseen_blocks(visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK) -> DataFrame:
-    """For every reader and ``block`` of articles, the ascending ``news_ids`` in it that the reader never visited."""
-    articles = index_ids(visits, "news_id", "position")
-    placed = articles.rows.select("news_id", F.floor(F.col("position") / block_size).cast("int").alias("block"))
-    blocks = placed.groupBy("block").agg(F.sort_array(F.collect_list("news_id")).alias("offered"))
-    seen = (
-        join_lookup(visits.select("user_id", "news_id"), placed, ["news_id"])
-        .groupBy("user_id", "block")
-        .agg(F.collect_set("news_id").alias("seen"))
-    )
-
-    cells = _reader_blocks(visits, articles.count, block_size, rows_per_article=1.0)
-    with_seen = cells.join(seen, ["user_id", "block"], "left")
-    unseen = F.coalesce(F.array_except("offered", "seen"), "offered")
-    return join_lookup(with_seen, blocks, ["block"]).select("user_id", "block", unseen.alias("news_ids"))
-
-
 def unseen_pairs(visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK) -> DataFrame:
     """Every combination of a logged reader and a logged article that has no visit."""
-    return unseen_blocks(visits, block_size).select("user_id", F.explode("news_ids").alias("news_id"))
-
-
-def pack_lists(blocks: DataFrame) -> DataFrame:
-    """Pack the rows of ``unseen_blocks`` into one ``id-id-id`` list per reader, with its length in ``unseen``."""
-    size = F.size("news_ids")
-    pieces = blocks.select(
-        "user_id", "block", size.alias("size"), F.when(size > 0, F.array_join("news_ids", ID_SEPARATOR)).alias("piece")
-    )
-    return pieces.groupBy("user_id").agg(
-        F.sum("size").alias("unseen"), join_in_order("block", "piece", ID_SEPARATOR).alias("news_ids")
+    by_block, _ = _unseen_by_block(visits, block_size)
+    return by_block.select("user_id", F.explode("news_ids").alias("news_id"))
+
+
+def unseen_lists(visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK) -> DataFrame:
+    """For every reader, the number of ``unseen`` articles and their ascending ids, packed as ``id-id-id``."""
+    by_block, blocks = _unseen_by_block(visits, block_size)
+    size, packed = F.size("news_ids").cast("long"), F.array_join("news_ids", ID_SEPARATOR)
+    pieces = by_block.select("user_id", "block", size.alias("unseen"), packed.alias("news_ids"))
+    if blocks == 1:
+        return pieces.drop("block")
+    return (
+        pieces.withColumn("news_ids", empty_as_null(F.col("news_ids")))
+        .groupBy("user_id")
+        .agg(F.sum("unseen").alias("unseen"), join_in_order("block", "news_ids", ID_SEPARATOR).alias("news_ids"))
     )
 
 
@@ -90,9 +79,11 @@ def sample_unseen_pairs(visits: DataFrame, share: float, seed: int, block_size:
     """
     if not 0 < share < 1:
         raise ValueError(f"the share of unseen pairs to draw must lie between 0 and 1, not {share}")
-    articles = index_ids(visits, "news_id", "position")
+    articles, tasks = _measure(visits, share)
     start = F.col("block").cast("long") * block_size
-    cells = _reader_blocks(visits, articles.count, block_size, rows_per_article=share).select(
+    blocks = each_bucket(max(1, math.ceil(articles.count / block_size)))
+    reader_blocks = _readers(visits).withColumn("block", blocks).repartition(tasks, "user_id", "block")
+    cells = reader_blocks.select(
         "user_id",
         start.alias("start"),
         F.least(start + block_size, F.lit(articles.count)).alias("end"),
@@ -117,7 +108,7 @@ def sample_unseen_pairs(visits: DataFrame, share: float, seed: int, block_size:
                 yield pa.record_batch({"user_id": user, "position": position})
 
     positions = cells.mapInArrow(draw_positions, "user_id bigint, position bigint")
-    drawn = join_lookup(positions, articles.rows, ["position"]).select("user_id", "news_id")
+    drawn = join_unskewed(positions, articles.rows, ["position"]).select("user_id", "news_id")
     return drawn.join(_seen_pairs(visits), ["user_id", "news_id"], "left_anti")
 
 
@@ -132,14 +123,14 @@ def most_popular_unseen(visits: DataFrame, count: int) -> DataFrame:
     chart = number_rows(scores, [F.desc("score"), "news_id"], "rank")
 
     seen_ranks = join_lookup(seen, chart.rows.select("news_id", "rank"), ["news_id"]).select("user_id", "rank")
-    before_the_top = seen.select("user_id").distinct().withColumn("rank", F.lit(-1).cast("long"))
+    before_the_top = _readers(seen).withColumn("rank", F.lit(-1).cast("long"))
     nearby = seen_ranks.unionByName(before_the_top).withColumn("step", each_bucket(count + 1))
     unseen_ranks = (
         nearby.groupBy("user_id", (F.col("rank") + F.col("step")).alias("rank"))
         .agg(F.min("step").alias("distance"))
         .where(F.col("distance") > 0)
     )
-    best = top_per_group(unseen_ranks, ["user_id"], ["rank"], count)
+    best = materialize(top_per_group(unseen_ranks, ["user_id"], ["rank"], count))
     return join_lookup(best, chart.rows, ["rank"]).select("user_id", "place", "news_id", "score")
 
 
@@ -147,10 +138,32 @@ def _seen_pairs(visits: DataFrame) -> DataFrame:
     return visits.select("user_id", "news_id").distinct()
 
 
-def _reader_blocks(visits: DataFrame, articles: int, block_size: int, rows_per_article: float) -> DataFrame:
-    """One row per reader and block number, spread over as many tasks as the rows to be generated call for."""
-    readers = visits.select("user_id").distinct()
-    output_rows = visits.agg(F.approx_count_distinct("user_id")).first()[0] * articles * rows_per_article
-    tasks = tasks_for(visits.sparkSession, output_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    blocks = max(1, math.ceil(articles / block_size))
-    return readers.repartition(tasks, "user_id").withColumn("block", each_bucket(blocks))
+def _readers(visits: DataFrame) -> DataFrame:
+    return visits.select("user_id").distinct()
+
+
+def _measure(visits: DataFrame, share: float) -> tuple[Numbered, int]:
+    """Number the articles, and decide on the tasks needed to generate a share of readers times articles."""
+    articles, (readers,) = run_all(
+        visits.sparkSession,
+        lambda: index_ids(visits, "news_id", "position"),
+        visits.agg(F.approx_count_distinct("user_id")).first,
+    )
+    rows = readers * articles.count * share
+    return articles, tasks_for(visits.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+
+
+def _unseen_by_block(visits: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """The ascending unvisited ``news_ids`` of every reader and ``block`` of articles, and the number of blocks."""
+    articles, tasks = _measure(visits, share=1.0)
+    blocks = max(1, math.ceil(articles.count / block_size))
+    tiling = Tiling(math.ceil(tasks / blocks), blocks)
+
+    placed = articles.rows.select("news_id", F.floor(F.col("position") / block_size).cast("int").alias("block"))
+    offered = placed.groupBy("block").agg(F.sort_array(F.collect_list("news_id")).alias("offered"))
+    seen = join_lookup(visits.select("user_id", "news_id"), placed, ["news_id"])
+    readers = tiling.user_side(_readers(visits), seen, "news_id")
+
+    cells = readers.join(tiling.item_side(offered).hint("shuffle_hash"), "tile", "left")
+    unseen = F.coalesce(F.array_except("offered", "seen"), "offered")
+    return cells.select("user_id", "block", unseen.alias("news_ids")), blocks

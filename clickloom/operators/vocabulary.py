@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import matches
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_unskewed
 from clickloom.operators.ranking import number_rows
+from clickloom.sizing import spread
 
 # Character classes that separate words.
 WHITESPACE = r"[ \t\n\r\f]"
@@ -23,7 +24,7 @@ DELETE_CHARACTER = "\x7f"
 
 def count_words(texts: DataFrame, separators: str = WHITESPACE) -> DataFrame:
     """How often each word occurs in the ``text`` column. Case and attached punctuation matter."""
-    words = texts.select(F.explode(F.split("text", separators)).alias("word"))
+    words = spread(texts, "text").select(F.explode(F.split("text", separators)).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
@@ -34,17 +35,16 @@ def count_letters(words: DataFrame) -> DataFrame:
 
 
 def meaningful_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The rows whose ``word`` is not noise and has no lexicon entry that is a stop word or of a stop class."""
+    """Those distinct words that are not noise and have no lexicon entry as a stop word or in a stop class."""
     word = F.col("word")
     stop_words = lexicon.where(F.col("is_stop") | F.col("tag").isin(*STOP_TAGS)).select("word").distinct()
     tidy = words.where(~matches(word, NOISE) & ~word.startswith(DELETE_CHARACTER))
-    return join_lookup(tidy, stop_words, ["word"], "left_anti").select(words.columns)
+    return join_unskewed(tidy, stop_words, ["word"], "left_anti").select(words.columns)
 
 
-def number_vocabulary(segmented: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Number the distinct meaningful ``words`` of each ``text_kind`` from 0, in code point order."""
-    distinct = segmented.select("text_kind", F.explode("words").alias("word")).distinct()
-    numbered = number_rows(meaningful_words(distinct, lexicon), ["text_kind", "word"], "number").rows
-    starts = numbered.groupBy("text_kind").agg(F.min("number").alias("start"))
+def number_vocabulary(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Number the distinct meaningful words of each ``text_kind`` from 0, in code point order."""
+    numbered = number_rows(meaningful_words(words.distinct(), lexicon), ["text_kind", "word"], "number")
+    one_per_kind = numbered.rows.groupBy("text_kind").agg(F.min("number").alias("start"))
     word_id = (F.col("number") - F.col("start")).alias("word_id")
-    return join_lookup(numbered, starts, ["text_kind"]).select("text_kind", "word", word_id)
+    return numbered.rows.join(F.broadcast(one_per_kind), "text_kind").select("text_kind", "word", word_id)

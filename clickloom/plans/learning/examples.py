@@ -8,13 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.classifiers import SPARSE_COLUMNS, logistic_probabilities, svm_margins
+from clickloom.models.classifiers import logistic_probabilities, svm_margins
 from clickloom.operators.evaluation import areas_under_curves
-from clickloom.operators.joins import join_lookup
 from clickloom.operators.sampling import DEFAULT_SEED, in_splits, random_split
 from clickloom.operators.tables import union_all
 from clickloom.sources import feature_files as files
-from clickloom.sources.inputs import read_example_lines
+from clickloom.sources.inputs import load_examples, read_example_lines
 from clickloom.workspace import materialize
 
 TRAIN_SHARE = 0.6
@@ -29,9 +28,9 @@ def read_sparse_examples(spark: SparkSession, source: str) -> DataFrame:
         union_all(files.parse_sparse(read_example_lines(spark, source, layout), layout) for layout in layouts)
     )
     width = F.coalesce(F.max(F.array_max("feature_indices")) + 1, F.lit(0)).alias("width")
-    widths = examples.where("accepted").groupBy("layout", "accepted").agg(width)
-    return join_lookup(examples, widths, ["layout", "accepted"], "left").select(
-        "line_id", "layout", "accepted", *files.HEAD_TYPES, "width", *SPARSE_COLUMNS
+    one_per_layout = examples.where("accepted").groupBy("layout", "accepted").agg(width)
+    return examples.join(F.broadcast(one_per_layout), ["layout", "accepted"], "left").select(
+        "line_id", "layout", "accepted", *files.HEAD_TYPES, "width", *files.SPARSE_COLUMNS
     )
 
 
@@ -73,9 +72,8 @@ def _train_and_test(
     penalty: float,
     seed: int,
 ) -> DataFrame:
-    parsed = files.parse_sparse(read_example_lines(spark, source, files.SPARSE_LABELED), files.SPARSE_LABELED)
-    examples = parsed.where("accepted").select("line_id", "label", *SPARSE_COLUMNS)
-    split = materialize(random_split(examples, ["line_id"], {"train": TRAIN_SHARE, "test": 1 - TRAIN_SHARE}, seed))
+    examples = load_examples(spark, source, files.SPARSE_LABELED).select("line_id", "label", *files.SPARSE_COLUMNS)
+    split = random_split(examples, ["line_id"], {"train": TRAIN_SHARE, "test": 1 - TRAIN_SHARE}, seed)
 
     scored = classify(split, penalty)
     test = areas_under_curves(in_splits(scored, "test"), score).first()

@@ -40,10 +40,10 @@ def svd_factors(
 ) -> DataFrame:
     """Decompose the matrix, write U, the singular values and V, and return every entry of the singular vectors.
 
-    The factors go to ``u``, ``sigma`` and ``v`` under ``output``, unless they are given folders of their own.
+    The factors go to the subfolders ``u``, ``sigma`` and ``v``, each under ``output`` or under a folder of its own.
     """
     folder = output_folder(spark, output, "svd_factors")
-    folders = FactorFolders(u_output or f"{folder}/u", sigma_output or f"{folder}/sigma", v_output or f"{folder}/v")
+    folders = FactorFolders(f"{u_output or folder}/u", f"{sigma_output or folder}/sigma", f"{v_output or folder}/v")
     rows, width = _read_rows(spark, source)
     decompose(materialize(rows), width, SIGNIFICANT, components).write(folders)
     return Decomposition.read(spark, folders).loadings()

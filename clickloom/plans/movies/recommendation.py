@@ -87,7 +87,7 @@ def recommend_for_newcomer(
 
     unlisted = model.items.join(movies, "movie_id", "left_anti").withColumn("user_id", F.lit(user_id).cast("long"))
     excluded = union_all(rows.select("user_id", "movie_id") for rows in (own, unlisted))
-    best = materialize(recommend(model, excluded, count, users=literal_table(spark, [(user_id,)], "user_id bigint")))
+    best = recommend(model, excluded, count, users=literal_table(spark, [(user_id,)], "user_id bigint"))
     return with_titles(best, movies).select("place", "movie_id", "title", "score")
 
 

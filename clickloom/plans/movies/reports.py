@@ -56,8 +56,8 @@ def movie_rating_report(spark: SparkSession, source: str, *, min_ratings: int =
 
 def most_rated_movies(spark: SparkSession, source: str, *, count: int = 50) -> DataFrame:
     """List the movies with the most ratings, which are the ones to ask a new user about."""
-    chart = ratings.most_rated(_read_ratings(spark, source), count)
-    return ratings.with_titles(chart, read_input(spark, source, "movies")).select("movie_id", "title", "ratings", "place")
+    chart, movies = ratings.most_rated(_read_ratings(spark, source), count), read_input(spark, source, "movies")
+    return ratings.with_titles(chart, movies).select("movie_id", "title", "ratings", "place")
 
 
 def genre_frequency(spark: SparkSession, source: str) -> DataFrame:
@@ -77,9 +77,7 @@ def movie_mean_rmse(spark: SparkSession, source: str) -> DataFrame:
     """Measure how much better each movie's own mean predicts the test ratings than the overall mean does."""
     split = ratings.split_by_time_digit(_read_ratings(spark, source))
     history = in_splits(split, "train", "validation")
-    means = materialize(
-        history.groupBy("movie_id").agg(F.sum("rating").alias("stars"), F.count("*").alias("ratings"))
-    )
+    means = materialize(history.groupBy("movie_id").agg(F.sum("rating").alias("stars"), F.count("*").alias("ratings")))
     (overall_mean,) = means.agg(F.sum("stars") / F.sum("ratings")).first()
     predictions = means.select("movie_id", (F.col("stars") / F.col("ratings")).alias("prediction"))
     return rating_errors(in_splits(split, "test"), predictions, ["movie_id"], overall_mean)

@@ -37,8 +37,8 @@ def build_vocabulary(spark: SparkSession, source: str, output: str | None = None
     The log repeats an article on every visit, so texts are made distinct before they are segmented.
     """
     lexicon = read_input(spark, source, "lexicon")
-    segmented = segment(article_texts.distinct_texts(read_visits(spark, source)), lexicon)
-    vocabulary = number_vocabulary(segmented, lexicon)
+    words = segment(article_texts.distinct_texts(read_visits(spark, source)), "text_kind", lexicon)
+    vocabulary = number_vocabulary(words, lexicon)
     line = delimited_line(vocabulary.select("word_id", "word").schema, TAB)
     folder = output_folder(spark, output, "build_vocabulary")
     write_lines(vocabulary, line, f"{folder}/vocabulary", split_by=["text_kind"])

@@ -47,7 +47,7 @@ def implicit_positives(spark: SparkSession, source: str, output: str | None = No
 
 def unseen_article_lists(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export, for every reader, the packed list of all articles not yet visited: the candidates to recommend."""
-    lists = unseen.pack_lists(unseen.unseen_blocks(read_visits(spark, source)))
+    lists = unseen.unseen_lists(read_visits(spark, source))
     folder = output_folder(spark, output, "unseen_article_lists")
     write_delimited(lists.select("user_id", "news_ids"), f"{folder}/candidates")
     return lists

@@ -5,19 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.concurrency import run_all
 from clickloom.functions.behavior import PAIR
 from clickloom.functions.dates import DayRange
-from clickloom.models.regressors import Features
 from clickloom.operators import entity_features as entities
 from clickloom.operators import pair_features
 from clickloom.operators.events import filter_events, restrict_to_catalog
 from clickloom.operators.joins import join_lookup
+from clickloom.operators.labels import label_pairs
+from clickloom.operators.rules import keep_open_carts
+from clickloom.operators.sampling import nested_samples
+from clickloom.plans.shop.season import read_catalog, read_log
 from clickloom.sources.tables import write_table
 
+FeatureSetName = Literal["activity", "weekly", "profile"]
+
 PROFILE_ITEM_FEATURES = [
     *entities.EVENT_TOTALS,
     *entities.ITEM_REACH,
@@ -37,16 +44,12 @@ class FeatureSet:
 
     def widen(self, pairs: DataFrame) -> DataFrame:
         """Add user and item features to some of ``self.pairs``; further columns, such as a label, go last."""
+        with_users = join_lookup(pairs, self.users, ["user_id"], skew_like=self.pairs)
+        merged = join_lookup(with_users, self.items, ["item_id"], skew_like=self.pairs)
         known = [*self.pairs.columns, *self.users.columns[1:], *self.items.columns[1:]]
-        merged = join_lookup(join_lookup(pairs, self.users, ["user_id"]), self.items, ["item_id"])
         return merged.select(*known, *(name for name in pairs.columns if name not in known))
 
 
-def feature_columns(examples: DataFrame) -> Features:
-    """All columns of a table of examples but its key and label."""
-    return Features.from_columns([name for name in examples.columns if name not in (*PAIR, "label")])
-
-
 def activity_set(
     log: DataFrame, catalog: DataFrame, window: DayRange, folder: str, weekly_without: date | None = None
 ) -> FeatureSet:
@@ -71,6 +74,44 @@ def profile_set(log: DataFrame, window: DayRange, folder: str) -> FeatureSet:
     return _store(clicked, entities.user_activity(pairs), items, folder)
 
 
+@dataclass(frozen=True)
+class ExampleMaker:
+    """Makes the examples to learn from and the candidates to rank in the same way, for any target day."""
+
+    spark: SparkSession
+    source: str
+    folder: str
+    feature_set: FeatureSetName
+    window_days: int
+    promo_day: date
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return read_log(self.spark, self.source)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return read_catalog(self.spark, self.source)
+
+    def training_samples(self, target_day: date, ratios: Sequence[float], seed: int) -> dict[float, DataFrame]:
+        """For each ratio, all pairs bought on the target day and that many times as many others."""
+        features = self._features(target_day)
+        return nested_samples(label_pairs(features.pairs, self.log, target_day), PAIR, ratios, seed, features.widen)
+
+    def candidates(self, target_day: date, open_carts_only: bool) -> DataFrame:
+        """The catalog pairs that could be bought on the target day."""
+        features = self._features(target_day)
+        pairs = restrict_to_catalog(features.pairs, self.catalog) if self.feature_set == "profile" else features.pairs
+        return features.widen(keep_open_carts(pairs, self.log, target_day) if open_carts_only else pairs)
+
+    def _features(self, target_day: date) -> FeatureSet:
+        window, folder = DayRange.before(target_day, self.window_days), f"{self.folder}/features/{target_day}"
+        if self.feature_set == "profile":
+            return profile_set(self.log, window, folder)
+        weekly_without = {"activity": None, "weekly": self.promo_day}[self.feature_set]
+        return activity_set(self.log, self.catalog, window, folder, weekly_without)
+
+
 def _store(pairs: DataFrame, users: DataFrame, items: DataFrame, folder: str) -> FeatureSet:
     stored = run_all(
         pairs.sparkSession,
@@ -80,5 +121,5 @@ def _store(pairs: DataFrame, users: DataFrame, items: DataFrame, folder: str) ->
     return FeatureSet(pairs, *stored)
 
 
-def _prefixed(features: DataFrame, prefix: str, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
-    return features.toDF(*(name if name in keys else prefix + name for name in features.columns))
+def _prefixed(features: DataFrame, prefix: str) -> DataFrame:
+    return features.toDF(*(name if name in PAIR else prefix + name for name in features.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.behavior import PAIR
 from clickloom.functions.dates import DayRange
 from clickloom.operators import entity_features, pair_features
-from clickloom.operators.events import until
+from clickloom.operators.events import filter_events, until
 from clickloom.plans.shop.season import PROMO_DAY, TEST_DAY, TRAIN_DAY, WINDOW_DAYS, read_log
 
 
@@ -18,6 +18,12 @@ def pair_activity(spark: SparkSession, source: str) -> DataFrame:
     return pair_features.pair_activity(read_log(spark, source))
 
 
+def pair_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Compute the buys per click of every clicked pair, over the whole log."""
+    counts = entity_features.count_events(filter_events(read_log(spark, source), behaviors=["click", "buy"]))
+    return pair_features.clicked(counts).select(*PAIR, pair_features.conversion().alias("conversion"))
+
+
 def pair_trailing_counts(
     spark: SparkSession, source: str, *, target_day: date = TEST_DAY, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
@@ -33,7 +39,7 @@ def pair_weekday_buys(spark: SparkSession, source: str) -> DataFrame:
 def pair_recency_flags(
     spark: SparkSession, source: str, *, target_day: date = TEST_DAY, require_purchase: bool = True
 ) -> DataFrame:
-    """Tell for each pair, on the eve of the target day, what is pending, how fresh its clicks are and its buying pace."""
+    """Derive each pair's pending actions, click recency and buying pace, as of the eve of the target day."""
     history = until(read_log(spark, source), target_day - timedelta(1))
     return pair_features.pair_recency(history, target_day, require_purchase)
 

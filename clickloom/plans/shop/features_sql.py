@@ -25,7 +25,8 @@ def buy_gaps_of(events: str, keys: str) -> str:
     return f"""
         SELECT {keys}, avg(gap) AS gap
         FROM (SELECT {keys},
-                     date_diff('hour', lag(event_hour) OVER (PARTITION BY {keys} ORDER BY event_hour), event_hour) AS gap
+                     date_diff('hour', lag(event_hour) OVER (PARTITION BY {keys} ORDER BY event_hour), event_hour)
+                         AS gap
               FROM (SELECT DISTINCT {keys}, event_hour FROM {events} WHERE behavior = 4))
         GROUP BY {keys}
     """
@@ -36,7 +37,8 @@ def pair_recency_of(events: str) -> str:
         SELECT user_id, item_id,
                coalesce(last_buy <= last_fav, false)::INTEGER AS fav_pending,
                coalesce(last_buy <= last_cart, false)::INTEGER AS cart_pending,
-               CASE WHEN last_buy > last_click THEN NULL ELSE DATE '2014-12-18' - last_click::DATE END AS click_age_days,
+               CASE WHEN last_buy > last_click THEN NULL ELSE DATE '2014-12-18' - last_click::DATE END
+                   AS click_age_days,
                last_click::DATE - (
                    SELECT max(event_day) FROM {events} AS buy
                    WHERE buy.user_id = latest.user_id AND buy.item_id = latest.item_id
@@ -85,6 +87,8 @@ def weekly_counts_of(events: str, key: str) -> str:
 
 PAIR_ACTIVITY = f"WITH {LOG} {pair_activity_of('log')}"
 
+PAIR_CONVERSION = f"SELECT user_id, item_id, conversion FROM ({PAIR_ACTIVITY}) WHERE click_n > 0"
+
 PAIR_TRAILING_COUNTS = f"""
 WITH {LOG}
 SELECT user_id, item_id, {aliased(trailing("2014-12-18"))}

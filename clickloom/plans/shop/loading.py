@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from clickloom.concurrency import run_all
 from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.operators import events
-from clickloom.operators.tables import union_all
 from clickloom.plans.shop.season import TRAIN_DAY, WINDOW_DAYS, read_catalog, read_log
-from clickloom.sources.feeds import BEHAVIOR_FEED, CATALOG_FEED, parse_feed
+from clickloom.sources.feeds import BEHAVIOR_FEED, CATALOG_FEED, accepted_rows, all_lines, parse_feed, rejected_lines
 from clickloom.sources.inputs import read_feed_lines
 from clickloom.sources.tables import stream_table, table_path, write_table
 from clickloom.streaming.ingest import load_deliveries
@@ -38,14 +37,12 @@ def ingest_catalog_files(spark: SparkSession, source: str, output: str | None =
     """
     folder = output_folder(spark, output, "ingest_catalog_files")
     lines = parse_feed(read_feed_lines(spark, source, CATALOG_FEED.name), CATALOG_FEED)
-    items = lines.where("accepted").select("line_id", "file_name", *CATALOG_FEED.columns)
-    rejects = lines.where("NOT accepted").select("line_id", "file_name", "raw_line")
-    stored = run_all(
+    rows, rejects = run_all(
         spark,
-        lambda: write_table(items, table_path(folder, "item_catalog")).withColumn("accepted", F.lit(True)),
-        lambda: write_table(rejects, f"{folder}/quarantine/{CATALOG_FEED.name}").withColumn("accepted", F.lit(False)),
+        lambda: write_table(accepted_rows(lines), table_path(folder, "item_catalog")),
+        lambda: write_table(rejected_lines(lines), f"{folder}/quarantine/{CATALOG_FEED.name}"),
     )
-    return union_all(stored).select("line_id", "accepted", *CATALOG_FEED.columns)
+    return all_lines(rows, rejects).select("line_id", "accepted", *CATALOG_FEED.columns)
 
 
 def split_feature_windows(

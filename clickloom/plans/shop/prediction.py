@@ -1,8 +1,13 @@
-"""Predicting purchases with trained models, and backtesting those models on the last logged day."""
+"""Predicting purchases with trained models, and backtesting those models on the last logged day.
+
+``predict_purchases_by_model`` and ``backtest_purchase_model`` combine any feature set with any model, with or
+without the open-cart rule as a gate. The other jobs are the combinations in regular use.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,63 +16,93 @@ from pyspark.sql import functions as F
 from clickloom.concurrency import run_all
 from clickloom.functions.behavior import BEHAVIOR_CODES, PAIR
 from clickloom.functions.dates import DayRange
-from clickloom.models.backtest import best_pairs, compare_samples, nested_samples
-from clickloom.models.regressors import Features, Scorer, fit_boosted_trees, fit_forest, fit_least_squares
+from clickloom.models.purchases import compare_samples, submit_best_pairs
+from clickloom.models.regressors import ModelName, Scorer, fit_least_squares, fit_scorer
+from clickloom.models.vectors import Features
 from clickloom.operators.events import filter_events, restrict_to_catalog
 from clickloom.operators.feature_blocks import TRAILING_SPANS
 from clickloom.operators.labels import label_pairs, purchase_targets
-from clickloom.operators.pair_features import TRAILING_FEATURES, has_open_cart, trailing_counts
+from clickloom.operators.pair_features import TRAILING_FEATURES, trailing_counts
 from clickloom.operators.sampling import DEFAULT_SEED, downsample_negatives
-from clickloom.plans.shop.feature_sets import activity_set, feature_columns, profile_set
-from clickloom.plans.shop.season import FORECAST_DAY, SUBMISSION_SIZE, TEST_DAY, WINDOW_DAYS, read_catalog, read_log
-from clickloom.sources import feature_files
-from clickloom.sources.inputs import read_example_lines
+from clickloom.plans.shop.feature_sets import ExampleMaker, FeatureSetName
+from clickloom.plans.shop.season import (
+    FORECAST_DAY,
+    PROMO_DAY,
+    SUBMISSION_SIZE,
+    TEST_DAY,
+    WINDOW_DAYS,
+    read_catalog,
+    read_log,
+)
 from clickloom.sources.tables import is_complete, write_table
-from clickloom.sources.text import write_lines, write_submission
 from clickloom.workspace import materialize, output_folder
 
 
-def predict_purchases_by_forest(
+def predict_purchases_by_model(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
+    feature_set: FeatureSetName = "profile",
+    only_features: tuple[str, ...] = (),
+    model: ModelName = "small_forest",
+    open_carts_only: bool = False,
     target_day: date = FORECAST_DAY,
     window_days: int = WINDOW_DAYS,
+    promo_day: date = PROMO_DAY,
     ratio: float = 10,
     count: int = SUBMISSION_SIZE,
     seed: int = DEFAULT_SEED,
     resume: bool = False,
 ) -> DataFrame:
-    """Train a random forest on the day before the target day, and submit the likeliest catalog purchases.
+    """Train a model of your choice on the day before the target day, and submit the likeliest catalog purchases.
 
-    Features are the costly part. With ``resume``, the training sample and scoring set that an earlier run with the
-    same arguments completed in ``output`` are used as they are.
+    Features are the costly part. With ``resume``, the training sample and scoring set that an earlier run completed
+    in ``output`` are used as they are, whether to recover from a stop or to try another model on them.
     """
-    folder = output_folder(spark, output, "predict_purchases_by_forest")
-    scoring_window = DayRange.before(target_day, window_days)
-    training_window = scoring_window.shifted(-1)
-
-    def training_sample() -> DataFrame:
-        log = read_log(spark, source)
-        features = activity_set(log, read_catalog(spark, source), training_window, f"{folder}/training_features")
-        labeled = label_pairs(features.pairs, log, training_window.next_day)
-        return features.widen(downsample_negatives(labeled, PAIR, ratio, seed))
-
-    def scoring_set() -> DataFrame:
-        log, catalog = read_log(spark, source), read_catalog(spark, source)
-        features = activity_set(log, catalog, scoring_window, f"{folder}/scoring_features")
-        return features.widen(features.pairs)
+    folder = output_folder(spark, output, "predict_purchases")
+    maker = ExampleMaker(spark, source, folder, feature_set, window_days, promo_day)
 
-    def stored(build, path: str) -> DataFrame:
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{folder}/{name}"
         return spark.read.parquet(path) if resume and is_complete(spark, path) else write_table(build(), path)
 
     def train() -> Scorer:
-        sample = stored(training_sample, f"{folder}/training_sample")
-        return fit_forest(sample, feature_columns(sample), seed)
+        eve = target_day - timedelta(1)
+        sample = stored("training_sample", lambda: maker.training_samples(eve, [ratio], seed)[ratio])
+        return fit_scorer(model, sample, _features_of(sample, only_features), seed)
+
+    scoring_set = partial(stored, "scoring_set", lambda: maker.candidates(target_day, open_carts_only))
+    return submit_best_pairs(*run_all(spark, train, scoring_set), count, folder)
+
+
+def predict_purchases_by_forest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    target_day: date = FORECAST_DAY,
+    ratio: float = 10,
+    count: int = SUBMISSION_SIZE,
+    seed: int = DEFAULT_SEED,
+    resume: bool = False,
+) -> DataFrame:
+    """Submit the likeliest catalog purchases according to a forest of 100 trees on the 54 activity features.
 
-    forest, candidates = run_all(spark, train, partial(stored, scoring_set, f"{folder}/scoring_set"))
-    return _submit(forest, candidates, count, folder)
+    With ``resume``, training starts from the sets that an earlier run wrote to ``output``.
+    """
+    return predict_purchases_by_model(
+        spark,
+        source,
+        output,
+        feature_set="activity",
+        model="forest",
+        target_day=target_day,
+        ratio=ratio,
+        count=count,
+        seed=seed,
+        resume=resume,
+    )
 
 
 def predict_purchases_by_linear_model(
@@ -96,106 +131,89 @@ def predict_purchases_by_linear_model(
     model = fit_least_squares(sample, Features.from_columns(TRAILING_FEATURES))
 
     events = restrict_to_catalog(filter_events(log, scoring_window), read_catalog(spark, source))
-    best = _submit(model, trailing_counts(events, scoring_window), count, folder)
+    best = submit_best_pairs(model, trailing_counts(events, scoring_window), count, folder)
     return best.withColumn("weights", F.lit(model.weights))
 
 
-def sweep_sampling_ratio(
+def backtest_purchase_model(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
+    feature_set: FeatureSetName = "weekly",
+    only_features: tuple[str, ...] = (),
+    model: ModelName = "linear",
+    open_carts_only: bool = True,
     test_day: date = TEST_DAY,
     window_days: int = WINDOW_DAYS,
+    promo_day: date = PROMO_DAY,
     ratios: tuple[int, ...] = (5, 10, 15, 20),
+    count: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Backtest a random forest that ranks open carts, for several ratios of negatives to positives."""
-    folder = output_folder(spark, output, "sweep_sampling_ratio")
-    log, catalog, window = read_log(spark, source), read_catalog(spark, source), DayRange.before(test_day, window_days)
-
-    def training_samples() -> dict[int, DataFrame]:
-        features = activity_set(log, catalog, window.shifted(-1), f"{folder}/training_features")
-        return nested_samples(label_pairs(features.pairs, log, window.last), PAIR, ratios, seed, features.widen)
-
-    def open_carts() -> DataFrame:
-        features = activity_set(log, catalog, window, f"{folder}/test_features")
-        return materialize(features.widen(features.pairs.where(has_open_cart())))
+    """Backtest a model of your choice on the test day, for several ratios of negatives to positives in training.
 
-    samples, candidates = run_all(spark, training_samples, open_carts)
-    fit = partial(fit_forest, features=feature_columns(candidates), seed=seed)
-    return compare_samples(samples, fit, candidates, purchase_targets(log, catalog, test_day), folder)
+    Unless ``count`` says otherwise, as many pairs are predicted as were bought.
+    """
+    folder = output_folder(spark, output, "backtest_purchases")
+    maker = ExampleMaker(spark, source, folder, feature_set, window_days, promo_day)
+    targets = purchase_targets(maker.log, maker.catalog, test_day)
+    samples, candidates = run_all(
+        spark,
+        lambda: maker.training_samples(test_day - timedelta(1), ratios, seed),
+        lambda: materialize(maker.candidates(test_day, open_carts_only)),
+    )
+    fit = partial(fit_scorer, model, features=_features_of(candidates, only_features), seed=seed)
+    return compare_samples(samples, fit, candidates, targets, folder, count)
 
 
-def backtest_boosted_trees(
+def sweep_sampling_ratio(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     test_day: date = TEST_DAY,
-    window_days: int = WINDOW_DAYS,
-    ratios: tuple[int, ...] = (5, 8, 11, 14, 17, 20),
-    count: int = 1_000,
+    ratios: tuple[int, ...] = (5, 10, 15, 20),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Backtest boosted trees on the 35 profile features, for several ratios of negatives to positives."""
-    folder = output_folder(spark, output, "backtest_boosted_trees")
-    log, catalog, window = read_log(spark, source), read_catalog(spark, source), DayRange.before(test_day, window_days)
+    """Backtest a forest that ranks open carts by the 54 activity features, for several sampling ratios."""
+    return backtest_purchase_model(
+        spark,
+        source,
+        output,
+        feature_set="activity",
+        model="forest",
+        open_carts_only=True,
+        test_day=test_day,
+        ratios=ratios,
+        seed=seed,
+    )
 
-    def training_samples() -> dict[int, DataFrame]:
-        features = profile_set(log, window.shifted(-1), f"{folder}/training_features")
-        return nested_samples(label_pairs(features.pairs, log, window.last), PAIR, ratios, seed, features.widen)
 
-    def catalog_pairs() -> DataFrame:
-        features = profile_set(log, window, f"{folder}/test_features")
-        return materialize(features.widen(restrict_to_catalog(features.pairs, catalog)))
-
-    samples, candidates = run_all(spark, training_samples, catalog_pairs)
-    fit = partial(fit_boosted_trees, features=feature_columns(candidates), seed=seed)
-    return compare_samples(samples, fit, candidates, purchase_targets(log, catalog, test_day), folder, count)
-
-
-def backtest_imported_features(
+def backtest_boosted_trees(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     test_day: date = TEST_DAY,
-    width: int = feature_files.IMPORTED_WIDTH,
-    ratios: tuple[int, ...] = (5, 10, 15, 20),
+    ratios: tuple[int, ...] = (5, 8, 11, 14, 17, 20),
+    count: int = 1_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Backtest linear models on another team's feature files against the purchases in our own log.
-
-    The files are also converted to our dense layouts. Malformed lines are skipped, and a pair that the test file
-    lists twice keeps its first line.
-    """
-    folder, catalog = output_folder(spark, output, "backtest_imported_features"), read_catalog(spark, source)
-    values = F.array_join("features", " ")
-
-    def imported(layout: feature_files.Layout) -> DataFrame:
-        lines = read_example_lines(spark, source, layout)
-        return feature_files.parse_dense(lines, layout, width).where("accepted")
-
-    def training_samples() -> dict[int, DataFrame]:
-        examples = materialize(imported(feature_files.IMPORTED_TRAIN).select("line_id", "label", "features"))
-        line = feature_files.dense_line(values, labeled=True, keyed=False)
-        write_lines(examples, line, f"{folder}/{feature_files.DENSE_LABELED.name}")
-        return nested_samples(examples, ["line_id"], ratios, seed)
-
-    def catalog_pairs() -> DataFrame:
-        first_lines = F.min_by("features", "line_id").alias("features")
-        examples = materialize(imported(feature_files.IMPORTED_TEST).groupBy(PAIR).agg(first_lines))
-        line = feature_files.dense_line(values, labeled=False, keyed=True)
-        write_lines(examples, line, f"{folder}/{feature_files.DENSE_KEYED.name}")
-        return materialize(restrict_to_catalog(examples, catalog))
-
-    samples, candidates = run_all(spark, training_samples, catalog_pairs)
-    fit = partial(fit_least_squares, features=Features(F.col("features"), width))
-    return compare_samples(samples, fit, candidates, purchase_targets(read_log(spark, source), catalog, test_day), folder)
-
-
-def _submit(scorer: Scorer, candidates: DataFrame, count: int, folder: str) -> DataFrame:
-    best = write_table(best_pairs(scorer, candidates, count), f"{folder}/predictions")
-    write_submission(best, f"{folder}/submission", PAIR, order=["place"])
-    return best
+    """Backtest boosted trees that rank clicked pairs by the 35 profile features, for several sampling ratios."""
+    return backtest_purchase_model(
+        spark,
+        source,
+        output,
+        feature_set="profile",
+        model="boosted_trees",
+        open_carts_only=False,
+        test_day=test_day,
+        ratios=ratios,
+        count=count,
+        seed=seed,
+    )
+
+
+def _features_of(examples: DataFrame, only: tuple[str, ...]) -> Features:
+    return Features.from_columns(only or examples.drop(*PAIR, "label").columns)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.behavior import PAIR, event_day
 from clickloom.functions.dates import DayRange
 from clickloom.operators import pair_features, rules
-from clickloom.operators.evaluation import areas_under_curves, compare_sets
+from clickloom.operators.evaluation import areas_under_curves, compare_sets, mark_hits
 from clickloom.operators.events import filter_events, restrict_to_catalog
-from clickloom.operators.labels import label_pairs
+from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.ranking import top_per_group, top_rows
 from clickloom.plans.shop.season import (
     FIRST_DAY,
@@ -79,10 +79,10 @@ def predict_with_excluded_users(
 ) -> DataFrame:
     """List each day's unsatisfied carts, less a supplied list of users, on the whole log and on catalog items only."""
     days = DayRange(first_day, last_day)
-    trades = materialize(rules.daily_trades(filter_events(read_log(spark, source), days), days))
-    wanted = rules.exclude_users(trades, read_input(spark, source, "excluded_users"))
-    in_catalog = restrict_to_catalog(wanted, read_catalog(spark, source))
-    scopes = wanted.withColumn("log_scope", F.lit("all")).union(in_catalog.withColumn("log_scope", F.lit("catalog")))
+    events = filter_events(read_log(spark, source), days, ["cart", "buy"])
+    trades = rules.daily_trades(rules.exclude_users(events, read_input(spark, source, "excluded_users")), days)
+    in_catalog = materialize(restrict_to_catalog(trades, read_catalog(spark, source)))
+    scopes = trades.withColumn("log_scope", F.lit("all")).union(in_catalog.withColumn("log_scope", F.lit("catalog")))
     return rules.unsatisfied_carts(scopes, ["log_scope"]).withColumnRenamed("event_day", "rule_day")
 
 
@@ -114,6 +114,24 @@ def evaluate_cart_rules(
     return rules.compare_rules(log, catalog, contenders, target_day, "rule_name")
 
 
+def cart_rule_hits(spark: SparkSession, source: str, *, target_day: date = TEST_DAY, days: int = 1) -> DataFrame:
+    """List the catalog pairs carted and not bought just before the target day, marking those then bought."""
+    log, window = read_log(spark, source), DayRange.before(target_day, days)
+    trades = restrict_to_catalog(filter_events(log, window, ["cart", "buy"]), read_catalog(spark, source))
+    open_carts = rules.rule_candidates(trades, rules.carted_not_bought(window))
+    return mark_hits(open_carts, bought_pairs(log, target_day), PAIR)
+
+
+def repurchase_candidates(
+    spark: SparkSession, source: str, *, first_day: date = FIRST_DAY, last_day: date = TEST_DAY, carts_above: int = 1
+) -> DataFrame:
+    """List the catalog pairs likely to buy again: those with a past buy and more than ``carts_above`` cart events."""
+    history = DayRange(first_day, last_day)
+    trades = filter_events(read_log(spark, source), history, ["cart", "buy"])
+    rule = rules.bought_and_carted(history, carts_above)
+    return rules.rule_candidates(restrict_to_catalog(trades, read_catalog(spark, source)), rule)
+
+
 def sweep_repurchase_rule(
     spark: SparkSession,
     source: str,

@@ -103,6 +103,22 @@ counts AS (
 SELECT *, {RATES} FROM counts
 """
 
+CART_RULE_HITS = f"""
+WITH {LOG},
+carts AS (
+    SELECT user_id, item_id FROM catalog_log WHERE event_day = '2014-12-17' AND behavior = 3
+    EXCEPT
+    SELECT user_id, item_id FROM catalog_log WHERE event_day = '2014-12-17' AND behavior = 4
+)
+SELECT *, {bought_on("2014-12-18", "carts")} AS is_hit FROM carts
+"""
+
+REPURCHASE_CANDIDATES = f"""
+WITH {LOG}
+SELECT user_id, item_id FROM catalog_log WHERE event_day BETWEEN '2014-11-18' AND '2014-12-18'
+GROUP BY user_id, item_id HAVING bool_or(behavior = 4) AND count(*) FILTER (behavior = 3) > 1
+"""
+
 REPURCHASE_RULE_SCORES = f"""
 WITH {LOG},
 buyers AS (
@@ -140,7 +156,8 @@ points AS (
 ),
 trapezoids AS (
     SELECT (fallout - lag(fallout, 1, 0) OVER down) * (recall + lag(recall, 1, 0) OVER down) / 2 AS roc,
-           (recall - lag(recall, 1, 0) OVER down) * (exactness + coalesce(lag(exactness) OVER down, exactness)) / 2 AS pr
+           (recall - lag(recall, 1, 0) OVER down)
+               * (exactness + coalesce(lag(exactness) OVER down, exactness)) / 2 AS pr
     FROM points WINDOW down AS (ORDER BY score DESC)
 )
 SELECT count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives,

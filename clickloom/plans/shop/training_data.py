@@ -97,16 +97,18 @@ def export_sparse_features(
 ) -> DataFrame:
     """Export ten features per clicked pair as sparse text lines, as they stand on the window's last day.
 
-    Lines start with the pair's key, for scoring, or with ``labeled`` by its label, for training.
+    Lines for scoring start with the pair's key and go to ``sparse_keyed``. With ``labeled`` they are for training,
+    start with the label and go to ``sparse_labeled``.
     """
     log, window = read_log(spark, source), DayRange.before(target_day, window_days)
     pairs = pair_features.clicked(pair_features.pair_profile(log, window, as_of=window.last))
-    head = feature_files.pair_key()
     if labeled:
-        pairs, head = labels.label_pairs(pairs, log, target_day), F.col("label")
+        pairs, layout, head = labels.label_pairs(pairs, log, target_day), feature_files.SPARSE_LABELED, F.col("label")
+    else:
+        layout, head = feature_files.SPARSE_KEYED, feature_files.pair_key()
     line = feature_files.sparse_line(pairs, head, PROFILE_FEATURES)
     lines = materialize(pairs.select(*PAIR, line.alias("sparse_line")))
-    write_lines(lines, "sparse_line", f"{output_folder(spark, output, 'export_sparse_features')}/sparse_features")
+    write_lines(lines, "sparse_line", f"{output_folder(spark, output, 'export_sparse_features')}/{layout.name}")
     return lines
 
 
@@ -126,7 +128,8 @@ def export_dense_training_files(
     folder, log = output_folder(spark, output, "export_dense_training_files"), read_log(spark, source)
     counts = pair_features.trailing_counts(log, DayRange.before(target_day, window_days))
     kept = labels.drop_inactive_positives(labels.label_pairs(counts, log, target_day), TRAILING_FEATURES)
-    examples = materialize(kept.select(*PAIR, "label", feature_files.dense_values(kept, TRAILING_FEATURES).alias("text")))
+    as_text = feature_files.dense_values(kept, TRAILING_FEATURES).alias("text")
+    examples = materialize(kept.select(*PAIR, "label", as_text))
 
     values = F.col("text")
     full = feature_files.dense_line(values, labeled=True, keyed=True).alias("dense_line")

@@ -18,7 +18,11 @@ def word_count(spark: SparkSession, source: str, output: str | None = None) -> D
     return counts
 
 
+def frequent_words(spark: SparkSession, source: str, *, threshold: int = 2) -> DataFrame:
+    """Count the words, separated by spaces and line breaks only, that occur at least ``threshold`` times."""
+    return count_words(read_texts(spark, source), SPACES_AND_LINE_BREAKS).where(F.col("occurrences") >= threshold)
+
+
 def frequent_word_chars(spark: SparkSession, source: str, *, threshold: int = 2) -> DataFrame:
     """Count the characters of the words that occur at least ``threshold`` times, taking each word once."""
-    words = count_words(read_texts(spark, source), SPACES_AND_LINE_BREAKS)
-    return count_letters(words.where(F.col("occurrences") >= threshold))
+    return count_letters(frequent_words(spark, source, threshold=threshold))

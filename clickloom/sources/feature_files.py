@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.formatting import number_text
 from clickloom.functions.parsing import DECIMAL, IDENTIFIER, is_finite, matches
+from clickloom.sizing import spread
 
 MAX_SPARSE_INDEX = 999_999
 
@@ -24,6 +25,7 @@ IMPORTED_WIDTH = 88
 LABEL = "([01])"
 KEY_PART = f"({IDENTIFIER})"
 HEAD_TYPES = {"label": "int", "user_id": "long", "item_id": "long"}
+SPARSE_COLUMNS = ("feature_indices", "feature_values")
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def parse_sparse(lines: DataFrame, layout: Layout) -> DataFrame:
     strictly from 1 to at most ``MAX_SPARSE_INDEX`` and all its values are finite.
     """
     line = F.col("raw_line")
-    split = lines.where(~line.rlike(r"\A *+(?:#|\z)")).withColumns(
+    split = spread(lines.where(~line.rlike(r"\A *+(?:#|\z)")), "line_id").withColumns(
         {
             "_indices": F.regexp_extract_all(line, F.lit(" ([0-9]++):")).try_cast("array<int>"),
             "_values": F.regexp_extract_all(line, F.lit(":([^ ]++)")).try_cast("array<double>"),
@@ -76,7 +78,7 @@ def parse_dense(lines: DataFrame, layout: Layout, width: int) -> DataFrame:
     """Parse ``raw_line`` into head columns and ``features``; a line without ``width`` finite numbers is rejected."""
     line = F.col("raw_line")
     numbers = F.split(F.regexp_replace(line, rf"\A *+{layout.head}", ""), " +")
-    split = lines.withColumn("_values", F.slice(numbers, 1, width).try_cast("array<double>"))
+    split = spread(lines, "line_id").withColumn("_values", F.slice(numbers, 1, width).try_cast("array<double>"))
 
     ending = f" ++{LABEL}" if layout.ends_with_label else ""
     shape = f" *+{layout.head}{DECIMAL}(?: ++{DECIMAL}){{{width - 1}}}+{ending} *+"

@@ -137,3 +137,20 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     checked = parsed.withColumn("accepted", reduce(and_, checks, F.size("_fields").eqNullSafe(len(feed.fields))))
     typed = [F.when(F.col("accepted"), F.col(name)).alias(name) for name in feed.columns]
     return checked.select(*lines.columns, "accepted", *typed)
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows, each with the file and line it came from."""
+    return parsed.where("accepted").drop("accepted", "raw_line")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines to be set aside, with their raw text."""
+    return parsed.where("NOT accepted").select("line_id", "file_name", "raw_line")
+
+
+def all_lines(rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Put accepted rows and rejected lines together again."""
+    return rows.withColumn("accepted", F.lit(True)).unionByName(
+        rejects.withColumn("accepted", F.lit(False)), allowMissingColumns=True
+    )

@@ -7,26 +7,42 @@ wait in a table with one row per line: ``landing_lines`` for feeds, ``example_li
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sources.feature_files import LAYOUTS, Layout
+from clickloom.sources.feature_files import LAYOUTS, Layout, parse_dense, parse_sparse
 from clickloom.sources.feeds import FEED_OF_TABLE, parse_feed
 from clickloom.sources.tables import KEEP_EVERY_FILE, SCHEMAS, has_table, read_table, stream_table
 from clickloom.sources.text import read_lines, without_carriage_return
+from clickloom.workspace import materialize
 
 LANDING_TABLE = "landing_lines"
 EXAMPLE_TABLE = "example_lines"
 
+# A backlog is loaded in batches of this many files, so that a stop loses little work.
+FILES_PER_LOAD = 10_000
+
+logger = logging.getLogger(__name__)
+
 
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a table or, where there is none, the well-formed lines of its feed's text files."""
+    """Read a table or, where there is none, the well-formed lines of its feed's text files.
+
+    Jobs scan an input more than once, so text is parsed into a scratch table first.
+    """
     feed = FEED_OF_TABLE.get(table)
     if feed is None or has_table(spark, source, table):
         return read_table(spark, source, table)
-    parsed = parse_feed(read_lines(spark, f"{source}/{feed.name}"), feed)
-    return parsed.where("accepted").withColumnRenamed("line_id", "seq").select(StructType.fromDDL(SCHEMAS[table]).names)
+    columns = StructType.fromDDL(SCHEMAS[table]).names
+    lines = parse_feed(read_lines(spark, f"{source}/{feed.name}"), feed).withColumnRenamed("line_id", "seq")
+    parsed = materialize(lines.select("accepted", *columns))
+    skipped = parsed.where("NOT accepted").count()
+    if skipped:
+        logger.warning("skipped %d malformed lines in %s/%s", skipped, source, feed.name)
+    return parsed.where("accepted").select(columns)
 
 
 def read_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -46,9 +62,9 @@ def read_feed_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
 def stream_feed_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
     """The lines of a feed as a stream that yields every file once. Plain files come without a ``line_id`` column."""
     if has_table(spark, source, LANDING_TABLE):
-        return _lines_of_feed(stream_table(spark, source, LANDING_TABLE), feed)
-    files = spark.readStream.option("maxFileAge", KEEP_EVERY_FILE).text(f"{source}/{feed}", lineSep="\n")
-    return files.select(
+        return _lines_of_feed(stream_table(spark, source, LANDING_TABLE, FILES_PER_LOAD), feed)
+    reader = spark.readStream.options(maxFileAge=KEEP_EVERY_FILE, maxFilesPerTrigger=FILES_PER_LOAD)
+    return reader.text(f"{source}/{feed}", lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), without_carriage_return(F.col("value")).alias("raw_line")
     )
 
@@ -62,6 +78,16 @@ def read_example_lines(spark: SparkSession, source: str, layout: Layout) -> Data
     return lines.select(line_id.alias("line_id"), F.lit(layout.name).alias("layout"), "raw_line")
 
 
+def load_examples(spark: SparkSession, source: str, layout: Layout, dense_width: int | None = None) -> DataFrame:
+    """The well-formed examples of a sparse layout or, given its width, a dense one.
+
+    They are stored before the rejected ones are filtered out, which would otherwise parse every line twice.
+    """
+    lines = read_example_lines(spark, source, layout)
+    parsed = parse_sparse(lines, layout) if dense_width is None else parse_dense(lines, layout, dense_width)
+    return materialize(parsed).where("accepted").drop("layout", "accepted")
+
+
 def _lines_of_feed(landing: DataFrame, feed: str) -> DataFrame:
     return landing.where(F.col("feed") == feed).select(
         "line_id", "file_name", without_carriage_return(F.col("raw_line")).alias("raw_line")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all
-from clickloom.sources.feeds import FEED_OF_TABLE, parse_feed
+from clickloom.sources.feeds import FEED_OF_TABLE, accepted_rows, all_lines, parse_feed, rejected_lines
 from clickloom.sources.inputs import stream_feed_lines
 from clickloom.sources.tables import append_batch, literal_table, read_batches, table_path
 from clickloom.streaming.runner import process_batches
@@ -29,37 +29,38 @@ def load_deliveries(
     Under ``output``, accepted lines go to the table, with the ``derived`` columns added; rejected lines go to
     ``quarantine/<feed>`` with their raw text; and ``receipts/<feed>`` counts both for each file.
     """
-    feed = FEED_OF_TABLE[table]
-    paths = table_path(output, table), f"{output}/quarantine/{feed.name}", f"{output}/receipts/{feed.name}"
+    feed, derived = FEED_OF_TABLE[table], dict(derived or {})
+    target = table_path(output, table)
+    quarantine, receipts = f"{output}/quarantine/{feed.name}", f"{output}/receipts/{feed.name}"
+    nothing = parse_feed(literal_table(spark, [], LINE_SCHEMA), feed)
 
-    def sort_out(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        parsed, accepted = parse_feed(lines, feed), F.col("accepted")
-        return (
-            parsed.where(accepted).drop("accepted", "raw_line").withColumns(dict(derived or {})),
-            parsed.where(~accepted).select("line_id", "file_name", "raw_line"),
-            parsed.groupBy("file_name").agg(
-                F.count_if(accepted).alias("accepted_lines"),
-                F.count_if(~accepted).alias("rejected_lines"),
-                F.max("line_id").alias("last_line_id"),
-            ),
-        )
-
-    schemas = [rows.schema for rows in sort_out(literal_table(spark, [], LINE_SCHEMA))]
+    def numbered(lines: DataFrame, batch: int) -> DataFrame:
+        """Give lines of plain files ids above those of all earlier batches."""
+        earlier = read_batches(spark, receipts, _receipts(nothing).schema).where(F.col("batch") < batch)
+        first_id = (earlier.agg(F.max("last_line_id")).first()[0] or 0) + 1
+        return lines.withColumn("line_id", F.monotonically_increasing_id() + first_id)
 
     def load(lines: DataFrame, batch: int) -> None:
-        if "line_id" not in lines.columns:
-            earlier = read_batches(spark, paths[2], schemas[2]).where(F.col("batch") < batch)
-            first_id = (earlier.agg(F.max("last_line_id")).first()[0] or 0) + 1
-            lines = lines.withColumn("line_id", F.monotonically_increasing_id() + first_id)
-        rows, rejects, receipts = sort_out(lines)
-        run_all(
-            spark,
-            lambda: append_batch(rows, paths[0], batch, partition_by),
-            lambda: append_batch(rejects, paths[1], batch),
-            lambda: append_batch(receipts, paths[2], batch),
-        )
+        parsed = parse_feed(lines if "line_id" in lines.columns else numbered(lines, batch), feed).persist()
+        try:
+            run_all(
+                spark,
+                lambda: append_batch(accepted_rows(parsed).withColumns(derived), target, batch, partition_by),
+                lambda: append_batch(rejected_lines(parsed), quarantine, batch),
+                lambda: append_batch(_receipts(parsed), receipts, batch),
+            )
+        finally:
+            parsed.unpersist()
 
     process_batches(stream_feed_lines(spark, source, feed.name), load, f"{output}/checkpoints/{feed.name}")
-    rows = read_batches(spark, paths[0], schemas[0]).withColumn("accepted", F.lit(True))
-    rejects = read_batches(spark, paths[1], schemas[1]).withColumn("accepted", F.lit(False))
-    return rows.unionByName(rejects, allowMissingColumns=True).withColumn("feed", F.lit(feed.name))
+    rows = read_batches(spark, target, accepted_rows(nothing).withColumns(derived).schema)
+    rejects = read_batches(spark, quarantine, rejected_lines(nothing).schema)
+    return all_lines(rows, rejects).withColumn("feed", F.lit(feed.name))
+
+
+def _receipts(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("file_name").agg(
+        F.count_if("accepted").alias("accepted_lines"),
+        F.count_if(~F.col("accepted")).alias("rejected_lines"),
+        F.max("line_id").alias("last_line_id"),
+    )

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.behavior import PAIR, did, event_day
-from clickloom.operators.events import restrict_to_catalog
+from clickloom.operators.events import catalog_filter
 from clickloom.sources.tables import append_batch, read_batches, table_path
 from clickloom.streaming.runner import maintain_table, process_batches
 
 
 def archive_catalog_events(events: DataFrame, catalog: DataFrame, output: str, follow: bool = False) -> DataFrame:
     """Append the events of catalog items to a log stored by date, and count what it holds per day and behaviour."""
-    path = table_path(output, "behavior_log")
+    path, in_catalog = table_path(output, "behavior_log"), catalog_filter(catalog)
     dated = events.withColumn("event_day", event_day(events))
 
     def append(batch: DataFrame, number: int) -> None:
-        append_batch(restrict_to_catalog(batch, catalog), path, number, ["event_day"])
+        append_batch(in_catalog(batch), path, number, ["event_day"])
 
     process_batches(dated, append, f"{output}/checkpoint", follow)
     stored = read_batches(events.sparkSession, path, dated.drop("batch").schema)

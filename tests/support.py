@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,8 @@ def start_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
+        # The tables are tiny, so the JVM's optimizing compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -90,6 +93,14 @@ def lines_in(folder: Path | str) -> list[str]:
     return [line for text in texts for line in text.split("\n")[:-1]]
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, one step per line, with nothing abbreviated."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
+    with session_settings(table.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return in_order(map(tuple, table.collect()))
 
