@@ -19,8 +19,10 @@ from clickloom.sizing import tasks_for
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
 
-# Every iteration exchanges factors between all pairs of blocks, so small inputs get few blocks.
-LEAST_RATINGS_PER_BLOCK = 100_000
+# Every iteration sends each user's factors to all item blocks that the user has rated in, and the other way round.
+# So small inputs get few blocks, and as users far outnumber items, item blocks are the costlier kind.
+LEAST_RATINGS_PER_USER_BLOCK = 100_000
+LEAST_RATINGS_PER_ITEM_BLOCK = 400_000
 MOST_RATINGS_PER_BLOCK = 20_000_000
 
 MAX_IDS = 2**31 - 1
@@ -102,7 +104,6 @@ def fit_als(training: TrainingRatings, settings: AlsSettings) -> FactorModel:
         users = literal_table(spark, [], "user_id bigint, user_factors array<float>")
         return FactorModel(item, settings, users, users.toDF(item, "item_factors"), 0, 0)
 
-    blocks = tasks_for(spark, training.count, LEAST_RATINGS_PER_BLOCK, MOST_RATINGS_PER_BLOCK)
     fitted = ALS(
         rank=settings.factors,
         maxIter=settings.iterations,
@@ -110,8 +111,8 @@ def fit_als(training: TrainingRatings, settings: AlsSettings) -> FactorModel:
         implicitPrefs=settings.implicit,
         alpha=settings.confidence,
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=tasks_for(spark, training.count, LEAST_RATINGS_PER_USER_BLOCK, MOST_RATINGS_PER_BLOCK),
+        numItemBlocks=tasks_for(spark, training.count, LEAST_RATINGS_PER_ITEM_BLOCK, MOST_RATINGS_PER_BLOCK),
     ).fit(training.rows)
 
     def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:

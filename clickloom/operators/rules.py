@@ -15,6 +15,7 @@ from clickloom.functions.dates import DayRange
 from clickloom.operators.evaluation import compare_conditions
 from clickloom.operators.events import restrict_to_catalog, until
 from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.sizing import fits_broadcast
 from clickloom.workspace import materialize
 
 EventCounter = Callable[..., Column]
@@ -141,7 +142,7 @@ def open_cart_candidates(log: DataFrame, catalog: DataFrame, rule_days: DayRange
     only_bargains_so_far = (day >= F.col("since")) & ~(day >= F.col("first_regular_buy")).eqNullSafe(True)
     carts = join_lookup(unsatisfied_carts(trades), bargain_hunters, ["user_id"], "left", skew_like=trades)
     candidates = materialize(carts.where(~only_bargains_so_far.eqNullSafe(True)).select("event_day", *PAIR))
-    return _with_conversion_so_far(candidates, history, rule_days.first)
+    return _with_conversion_so_far(candidates, history, rule_days)
 
 
 def by_conversion() -> list[Column]:
@@ -149,15 +150,18 @@ def by_conversion() -> list[Column]:
     return [F.desc("conversion"), F.asc("user_id"), F.asc("item_id")]
 
 
-def _with_conversion_so_far(candidates: DataFrame, log: DataFrame, first_day: date) -> DataFrame:
-    """Days up to ``first_day`` are counted as one, so a pair meets at most one row of counts per rule day."""
-    events = log.where(did("click", "buy")).select(
-        *PAIR, "behavior", F.greatest(event_day(log), F.lit(first_day)).alias("known_on")
-    )
-    counts = (
-        join_lookup(events, candidates.select(PAIR), PAIR, "left_semi")
-        .groupBy(*PAIR, "known_on")
-        .agg(F.count_if(did("click")).alias("clicks"), F.count_if(did("buy")).alias("buys"))
+def _with_conversion_so_far(candidates: DataFrame, history: DataFrame, rule_days: DayRange) -> DataFrame:
+    """Count each pair's clicks and buys before any shuffle, so that a hot pair is one row per partition.
+
+    All days up to the first rule day are counted as one, so a candidate meets at most one row per rule day.
+    """
+    events = history.where(did("click", "buy"))
+    if fits_broadcast(candidates):
+        events = events.join(F.broadcast(candidates.select(PAIR)), PAIR, "left_semi")
+    first_day = F.lit(rule_days.first)
+    known_on = first_day if rule_days.length == 1 else F.greatest(event_day(events), first_day)
+    counts = events.groupBy(*PAIR, known_on.alias("known_on")).agg(
+        F.count_if(did("click")).alias("clicks"), F.count_if(did("buy")).alias("buys")
     )
     return (
         counts.join(candidates, PAIR)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.models.svd import Decomposition, FactorFolders, decompose
 from clickloom.operators import matrix
 from clickloom.sources.inputs import read_input
-from clickloom.sources.text import read_lines, write_lines
+from clickloom.sources.text import export_delimited, read_lines, write_lines
 from clickloom.workspace import materialize, output_folder
 
 # Shares of the largest singular value below which a component is left out: as unimportant, or as rounding noise.
@@ -61,7 +61,8 @@ def svd_reconstruct(spark: SparkSession, source: str, output: str | None = None)
     both = materialize(original.toDF("row_id", "original").join(rebuilt.toDF("row_id", "rebuilt"), "row_id"))
     cells = both.select("row_id", F.posexplode(F.arrays_zip("original", "rebuilt")).alias("col_id", "cell"))
     cells = cells.select("row_id", "col_id", "cell.*")
-    (difference,) = cells.agg(F.max(F.abs(F.col("original") - F.col("rebuilt")))).first()
+    largest = cells.agg(F.max(F.abs(F.col("original") - F.col("rebuilt"))).alias("difference"))
+    (difference,) = export_delimited(largest, f"{folder}/largest_difference").first()
     logger.info("the rebuilt matrix differs from the original by at most %s", difference)
     return cells
 

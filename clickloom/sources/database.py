@@ -31,8 +31,7 @@ class Database:
 
     def read_table(self, table: str, key: str) -> DataFrame:
         """Read a whole table in parallel, as ranges of the integer column ``key``."""
-        with self._connection() as connection:
-            column = _quoted(connection, key)
+        column = self._quoted(key)
         lowest, highest = self._load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
         if lowest is None:
             return self._load(dbtable=table)
@@ -75,9 +74,11 @@ class Database:
         with self._connection() as connection:
             if not _has_unique_index(connection, table):
                 index = f"{table.rpartition('.')[2]}_{key}_unique"
-                connection.createStatement().execute(
-                    f"CREATE UNIQUE INDEX {index} ON {table} ({_quoted(connection, key)})"
-                )
+                connection.createStatement().execute(f"CREATE UNIQUE INDEX {index} ON {table} ({self._quoted(key)})")
+
+    def _quoted(self, column: str) -> str:
+        """Spark creates columns under quoted names, so statements must quote them too."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -103,12 +104,6 @@ def default_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder}/database;create=true"
 
 
-def _quoted(connection, column: str) -> str:
-    """Spark creates columns under quoted names, so statements must quote them too."""
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{column}{quote}"
-
-
 def _has_unique_index(connection, table: str) -> bool:
     catalog = connection.getMetaData()
     if catalog.storesUpperCaseIdentifiers():
