@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.functions.dates import HOURS_PER_DAY, DayRange, day_number, hour_number
-from clickloom.operators.joins import join_lookup
-from clickloom.sizing import measured
+from clickloom.operators.joins import join_lookup, key_set
 
 
 def filter_events(
@@ -40,7 +39,7 @@ def until(log: DataFrame, last_day: date) -> DataFrame:
 
 def catalog_filter(catalog: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of catalog items; the catalog is prepared once, however often it is called."""
-    items = measured(catalog.select("item_id").distinct())
+    items = key_set(catalog, ["item_id"])
     return lambda rows: join_lookup(rows, items, ["item_id"], "left_semi").select(rows.columns)
 
 

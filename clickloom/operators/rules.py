@@ -14,7 +14,7 @@ from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.functions.dates import DayRange
 from clickloom.operators.evaluation import compare_conditions
 from clickloom.operators.events import restrict_to_catalog, until
-from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.operators.joins import join_lookup, join_unskewed, key_set
 from clickloom.sizing import fits_broadcast
 from clickloom.workspace import materialize
 
@@ -102,7 +102,7 @@ def unsatisfied_carts(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     buys, user_day = trades.where(did("buy")), [*scope, "event_day", "user_id"]
     open_carts = trades.where(did("cart"))
     for key in ([*user_day, "category_id"], [*user_day, "item_id"]):
-        open_carts = join_lookup(open_carts, buys.select(key).distinct(), key, "left_anti", skew_like=trades)
+        open_carts = join_lookup(open_carts, key_set(buys, key), key, "left_anti", skew_like=trades)
     return open_carts.select(*user_day, "item_id").distinct()
 
 
@@ -122,7 +122,7 @@ def promo_buyers(log: DataFrame, promo_day: date) -> DataFrame:
 
 def exclude_users(candidates: DataFrame, users: DataFrame) -> DataFrame:
     """The candidates whose user is not listed. Nulls and repeats in the list have no effect."""
-    listed = users.select("user_id").distinct()
+    listed = key_set(users, ["user_id"])
     return join_lookup(candidates, listed, ["user_id"], "left_anti").select(candidates.columns)
 
 
