@@ -1,7 +1,4 @@
-"""Regression on 0/1 labels, used to rank pairs by how likely they are to be bought.
-
-Fitting takes stored, labelled rows and returns a scorer. Without any training row the scorer gives 0 throughout.
-"""
+"""Regression on 0/1 labels, used to rank pairs by how likely they are to be bought."""
 
 from __future__ import annotations
 
@@ -9,78 +6,55 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.models.vectors import Features
 from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.sizing import tasks_for
 
-# Every partition shuffles a histogram for every tree node, so small training sets get few partitions.
-LEAST_ROWS_PER_TASK = 5_000
-MOST_ROWS_PER_TASK = 1_000_000
-
 ModelName = Literal["forest", "small_forest", "boosted_trees", "linear"]
 
-# A forest's scores are averages of labels, so they lie between 0 and 1. The small one is for quick trials.
-TREE_MODELS = {
+# A forest's scores are averages of labels, so they lie between 0 and 1; the small one is for quick trials. The
+# linear model is least squares without an intercept, solved from the normal equations after one pass.
+ESTIMATORS = {
     "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32),
     "small_forest": partial(RandomForestRegressor, numTrees=3, maxDepth=4, maxBins=32),
     "boosted_trees": partial(GBTRegressor, maxIter=3, maxDepth=5),
+    "linear": partial(LinearRegression, fitIntercept=False, maxIter=1_000, tol=1e-12),
 }
 
+# Every partition shuffles a histogram for every tree node, so small training sets get few partitions.
+LEAST_ROWS_PER_TASK = 1_500
+MOST_ROWS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True, eq=False)
+class Scorer:
+    """A fitted model and the expression for its feature vector. Without training rows there is no model."""
 
-@dataclass(frozen=True)
-class TreeScorer:
-    features: Features
+    features: Column
     model: Model | None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``."""
+        """Add ``score``, which is 0 throughout if there is no model."""
         if self.model is None:
             return rows.withColumn("score", F.lit(0.0))
-        return self.model.transform(rows.withColumn("_vector", self.features.vector)).drop("_vector")
-
-
-@dataclass(frozen=True)
-class LinearScorer:
-    features: Features
-    weights: list[float]
+        return self.model.transform(rows.withColumn("_vector", self.features)).drop("_vector")
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the weighted sum of the features."""
-        terms = " + ".join(f"_values[{position}] * ({weight!r}D)" for position, weight in enumerate(self.weights))
-        return rows.withColumn("_values", self.features.array).withColumn("score", F.expr(terms)).drop("_values")
-
-
-Scorer = TreeScorer | LinearScorer
-
-
-def fit_scorer(model: ModelName, training: DataFrame, features: Features, seed: int = DEFAULT_SEED) -> Scorer:
-    if model == "linear":
-        return fit_least_squares(training, features)
-    return fit_trees(TREE_MODELS[model](seed=seed), training, features)
 
-
-def fit_least_squares(training: DataFrame, features: Features) -> LinearScorer:
-    """Least squares without an intercept, solved from the normal equations after one pass over the rows."""
-    if training.isEmpty():
-        return LinearScorer(features, [0.0] * features.width)
-    solver = LinearRegression(featuresCol="_vector", fitIntercept=False, solver="normal", maxIter=1_000, tol=1e-12)
-    return LinearScorer(features, solver.fit(_vectors(training, features)).coefficients.toArray().tolist())
-
-
-def fit_trees(estimator: Estimator, training: DataFrame, features: Features) -> TreeScorer:
-    rows = training.count()
+def fit_scorer(model: ModelName, stored_training: DataFrame, features: Column, seed: int = DEFAULT_SEED) -> Scorer:
+    """Fit the named model to the ``label`` of the training rows."""
+    estimator = ESTIMATORS[model](featuresCol="_vector", predictionCol="score")
+    rows = stored_training.count()
     if not rows:
-        return TreeScorer(features, None)
-    tasks = tasks_for(training.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    # Bagging draws per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
-    arranged = _vectors(training, features).repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
-    return TreeScorer(features, estimator.setParams(featuresCol="_vector", predictionCol="score").fit(arranged))
-
-
-def _vectors(training: DataFrame, features: Features) -> DataFrame:
-    return training.select(F.col("label").cast("double"), features.vector.alias("_vector"))
+        return Scorer(features, None)
+
+    vectors = stored_training.select(F.col("label").cast("double"), features.alias("_vector"))
+    if estimator.hasParam("seed"):
+        # Trees draw per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
+        tasks = tasks_for(vectors.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
+        estimator.setSeed(seed)
+    return Scorer(features, estimator.fit(vectors))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +14,10 @@ from clickloom.sources.feature_files import SPARSE_COLUMNS
 from clickloom.workspace import materialize
 
 
-@dataclass(frozen=True, eq=False)
-class Features:
-    """Expressions for a row's features, as an array and as an ML vector, and how many there are."""
-
-    array: Column
-    vector: Column
-    width: int
-
-    @classmethod
-    def from_array(cls, array: Column, width: int) -> Features:
-        return cls(array, array_to_vector(array), width)
-
-    @classmethod
-    def from_vector(cls, name: str, width: int) -> Features:
-        return cls(vector_to_array(name), F.col(name), width)
-
-    @classmethod
-    def from_columns(cls, names: Sequence[str]) -> Features:
-        """Features from numeric columns, null read as 0."""
-        values = ", ".join(f"coalesce(double(`{name}`), 0D)" for name in names)
-        return cls.from_array(F.expr(f"array({values})"), len(names))
+def dense_vector(columns: Sequence[str]) -> Column:
+    """A vector of numeric columns, null read as 0."""
+    values = ", ".join(f"coalesce(double(`{name}`), 0D)" for name in columns)
+    return array_to_vector(F.expr(f"array({values})"))
 
 
 def sparse_width(examples: DataFrame) -> int:

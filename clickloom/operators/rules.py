@@ -138,10 +138,12 @@ def open_cart_candidates(log: DataFrame, catalog: DataFrame, rule_days: DayRange
     trades = daily_trades(history, rule_days, catalog)
 
     day = F.col("event_day")
-    bargain_hunters = promo_buyers(trades, promo_day).withColumn("since", F.lit(promo_day))
-    only_bargains_so_far = (day >= F.col("since")) & ~(day >= F.col("first_regular_buy")).eqNullSafe(True)
+    bargain_hunters = promo_buyers(trades, promo_day).select(
+        "user_id", F.coalesce("first_regular_buy", F.lit(rule_days.next_day)).alias("only_bargains_until")
+    )
+    only_bargains_so_far = ((day >= promo_day) & (day < F.col("only_bargains_until"))).eqNullSafe(True)
     carts = join_lookup(unsatisfied_carts(trades), bargain_hunters, ["user_id"], "left", skew_like=trades)
-    candidates = materialize(carts.where(~only_bargains_so_far.eqNullSafe(True)).select("event_day", *PAIR))
+    candidates = materialize(carts.where(~only_bargains_so_far).select("event_day", *PAIR))
     return _with_conversion_so_far(candidates, history, rule_days)
 
 

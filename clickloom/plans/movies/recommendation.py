@@ -62,32 +62,49 @@ def tune_movie_implicit(
 
 
 def recommend_movies(
-    spark: SparkSession, source: str, *, rated: Mapping[int, float], count: int = 50, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    *,
+    rated: Mapping[int, float],
+    count: int = 50,
+    from_likes: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Recommend titles to a new user who has ``rated`` a few movies, given as stars per movie id."""
     newcomer_ratings = literal_table(spark, rated.items(), "movie_id bigint, rating double")
     ratings, movies = read_input(spark, source, "movie_ratings"), read_input(spark, source, "movies")
-    return recommend_for_newcomer(ratings, movies, newcomer_ratings, count, seed)
+    return recommend_for_newcomer(ratings, movies, newcomer_ratings, count, from_likes, seed)
 
 
 def recommend_for_newcomer(
-    ratings: DataFrame, movies: DataFrame, newcomer_ratings: DataFrame, count: int = 50, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    movies: DataFrame,
+    newcomer_ratings: DataFrame,
+    count: int = 50,
+    from_likes: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train with a newcomer's ``(movie_id, rating)`` rows added, and return the best listed movies not among them.
 
-    The model is the one of the usual grid that does best on the validation ratings.
+    The model is the one of the usual grid that does best on the validation ratings. It predicts stars or, with
+    ``from_likes``, takes likes as implicit feedback.
     """
-    spark, split = ratings.sparkSession, split_by_time_digit(usable_ratings(ratings))
     user_id = _unused_user_id(ratings, seed)
-    own = materialize(newcomer_ratings.select(F.lit(user_id).cast("long").alias("user_id"), "movie_id", "rating"))
+    newcomer = F.lit(user_id).cast("long").alias("user_id")
+    split = split_by_time_digit(usable_ratings(ratings))
+    own = materialize(newcomer_ratings.select(newcomer, "movie_id", "rating"))
+    if from_likes:
+        split, own = binarize(split), binarize(own)
+        grid = AlsSettings(implicit=True, seed=seed).grid(factors=FACTORS, iterations=ITERATIONS)
+    else:
+        grid = AlsSettings(seed=seed).grid(factors=FACTORS, regularisation=REGULARISATIONS, iterations=ITERATIONS)
 
     training = prepare_ratings(in_splits(split, "train").select(own.columns).unionByName(own), "movie_id")
-    grid = AlsSettings(seed=seed).grid(factors=FACTORS, regularisation=REGULARISATIONS, iterations=ITERATIONS)
     model = best_trial(search_grid(training, in_splits(split, "validation"), grid)).model
 
-    unlisted = model.items.join(movies, "movie_id", "left_anti").withColumn("user_id", F.lit(user_id).cast("long"))
-    excluded = union_all(rows.select("user_id", "movie_id") for rows in (own, unlisted))
-    best = recommend(model, excluded, count, users=literal_table(spark, [(user_id,)], "user_id bigint"))
+    unlisted = model.items.join(movies, "movie_id", "left_anti")
+    excluded = union_all(rows.select(newcomer, "movie_id") for rows in (own, unlisted))
+    best = recommend(model, excluded, count, users=literal_table(ratings.sparkSession, [(user_id,)], "user_id bigint"))
     return with_titles(best, movies).select("place", "movie_id", "title", "score")
 
 

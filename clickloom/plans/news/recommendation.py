@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
-from clickloom.models.als import AlsSettings, FactorModel, best_trial, fit_als, prepare_ratings, search_grid
+from clickloom.models.als import AlsSettings, FactorModel, Trial, best_trial, fit_als, prepare_ratings, search_grid
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.models.spectrum import leading_singular_values
 from clickloom.operators.feedback import ZERO_SHARE, explicit_ratings, implicit_ratings
@@ -31,19 +31,36 @@ def popular_unseen_articles(spark: SparkSession, source: str, *, count: int = 3)
 
 
 def recommend_news_explicit(
-    spark: SparkSession, source: str, output: str | None = None, *, count: int = 3, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    count: int = 3,
+    factors: int = AlsSettings.factors,
+    iterations: int = AlsSettings.iterations,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Recommend unread articles to every reader from a factor model of visit counts, and write the submission."""
-    folder = output_folder(spark, output, "recommend_news_explicit")
-    return _train_and_submit(read_visits(spark, source), "explicit", count, seed, folder)
+    folder, log = output_folder(spark, output, "recommend_news_explicit"), read_visits(spark, source)
+    ratings = explicit_ratings(log, sample_unseen_pairs(log, ZERO_SHARE, seed))
+    return _train_and_submit(ratings, AlsSettings(factors, iterations=iterations, seed=seed), count, folder)
 
 
 def recommend_news_implicit(
-    spark: SparkSession, source: str, output: str | None = None, *, count: int = 1, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    count: int = 1,
+    factors: int = AlsSettings.factors,
+    iterations: int = AlsSettings.iterations,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Recommend unread articles to every reader from an implicit-feedback factor model, and write the submission."""
-    folder = output_folder(spark, output, "recommend_news_implicit")
-    return _train_and_submit(read_visits(spark, source), "implicit", count, seed, folder).drop("place")
+    folder, log = output_folder(spark, output, "recommend_news_implicit"), read_visits(spark, source)
+    ratings = implicit_ratings(log, sample_unseen_pairs(log, ZERO_SHARE, seed))
+    settings = AlsSettings(factors, iterations=iterations, implicit=True, seed=seed)
+    return _train_and_submit(ratings, settings, count, folder).drop("place")
 
 
 def tune_news_recommenders(
@@ -71,7 +88,7 @@ def tune_news_recommenders(
         best = best_trial(trials)
         _submit(best.model, log, 1, f"{folder}/{feedback}")
 
-        def report(trial) -> tuple:
+        def report(trial: Trial) -> tuple:
             settings, train_rmse = trial.model.settings, trial.model.rmse(train)
             return feedback, settings.factors, settings.iterations, train_rmse, trial.validation_rmse, trial is best
 
@@ -105,7 +122,7 @@ def evaluate_news_holdout(spark: SparkSession, source: str, *, seed: int = DEFAU
 
 
 def visit_matrix_singular_values(spark: SparkSession, source: str, *, count: int = 12) -> DataFrame:
-    """Find the strongest components of the reader-by-article matrix, to judge how many factors a model needs."""
+    """Find the strongest components of the reader-by-article matrix, to decide how many factors a model needs."""
     counts = visit_counts(read_visits(spark, source))
     cells = materialize(counts.selectExpr("user_id AS row_id", "news_id AS col_id", "double(visits) AS entry_value"))
     (energy,) = cells.agg(F.sum(F.col("entry_value") ** 2)).first()
@@ -114,10 +131,10 @@ def visit_matrix_singular_values(spark: SparkSession, source: str, *, count: int
     return literal_table(spark, rows, "component int, sigma double, energy_share double")
 
 
-def _train_and_submit(log: DataFrame, feedback: str, count: int, seed: int, folder: str) -> DataFrame:
-    ratings = materialize(RATINGS_OF_FEEDBACK[feedback](log, sample_unseen_pairs(log, ZERO_SHARE, seed)))
-    model = fit_als(prepare_ratings(ratings, "news_id"), AlsSettings(implicit=feedback == "implicit", seed=seed))
-    return _submit(model, ratings.where(F.col("rating") > 0), count, folder)
+def _train_and_submit(ratings: DataFrame, settings: AlsSettings, count: int, folder: str) -> DataFrame:
+    stored = materialize(ratings)
+    model = fit_als(prepare_ratings(stored, "news_id"), settings)
+    return _submit(model, stored.where(F.col("rating") > 0), count, folder)
 
 
 def _submit(model: FactorModel, visited: DataFrame, count: int, folder: str) -> DataFrame:

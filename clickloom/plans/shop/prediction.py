@@ -10,15 +10,15 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all
 from clickloom.functions.behavior import BEHAVIOR_CODES, PAIR
 from clickloom.functions.dates import DayRange
 from clickloom.models.purchases import compare_samples, submit_best_pairs
-from clickloom.models.regressors import ModelName, Scorer, fit_least_squares, fit_scorer
-from clickloom.models.vectors import Features
+from clickloom.models.regressors import ModelName, Scorer, fit_scorer
+from clickloom.models.vectors import dense_vector
 from clickloom.operators.events import filter_events, restrict_to_catalog
 from clickloom.operators.feature_blocks import TRAILING_SPANS
 from clickloom.operators.labels import label_pairs, purchase_targets
@@ -57,22 +57,25 @@ def predict_purchases_by_model(
 ) -> DataFrame:
     """Train a model of your choice on the day before the target day, and submit the likeliest catalog purchases.
 
-    Features are the costly part. With ``resume``, the training sample and scoring set that an earlier run completed
-    in ``output`` are used as they are, whether to recover from a stop or to try another model on them.
+    Features are the costly part. With ``resume``, a training sample and scoring set that an earlier run completed
+    for the same arguments are used as they are, whether to recover from a stop or to try another model on them.
     """
     folder = output_folder(spark, output, "predict_purchases")
     maker = ExampleMaker(spark, source, folder, feature_set, window_days, promo_day)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{folder}/{name}"
+        path = f"{folder}/{name}_{feature_set}_{window_days}_days_before_{target_day}_promo_{promo_day}"
         return spark.read.parquet(path) if resume and is_complete(spark, path) else write_table(build(), path)
 
     def train() -> Scorer:
-        eve = target_day - timedelta(1)
-        sample = stored("training_sample", lambda: maker.training_samples(eve, [ratio], seed)[ratio])
+        eve, name = target_day - timedelta(1), f"training_sample/ratio_{ratio:g}_seed_{seed}"
+        sample = stored(name, lambda: maker.training_samples(eve, [ratio], seed)[ratio])
         return fit_scorer(model, sample, _features_of(sample, only_features), seed)
 
-    scoring_set = partial(stored, "scoring_set", lambda: maker.candidates(target_day, open_carts_only))
+    def scoring_set() -> DataFrame:
+        name = "scoring_set/open_carts" if open_carts_only else "scoring_set/all_pairs"
+        return stored(name, lambda: maker.candidates(target_day, open_carts_only))
+
     return submit_best_pairs(*run_all(spark, train, scoring_set), count, folder)
 
 
@@ -128,11 +131,12 @@ def predict_purchases_by_linear_model(
     active = trailing_counts(filter_events(log, behaviors=list(BEHAVIOR_CODES)), training_window)
     labeled = materialize(label_pairs(active, log, training_window.next_day))
     sample = write_table(downsample_negatives(labeled, PAIR, ratio, seed), f"{folder}/training_sample")
-    model = fit_least_squares(sample, Features.from_columns(TRAILING_FEATURES))
+    scorer = fit_scorer("linear", sample, dense_vector(TRAILING_FEATURES))
+    weights = scorer.model.coefficients.toArray().tolist() if scorer.model else [0.0] * len(TRAILING_FEATURES)
 
     events = restrict_to_catalog(filter_events(log, scoring_window), read_catalog(spark, source))
-    best = submit_best_pairs(model, trailing_counts(events, scoring_window), count, folder)
-    return best.withColumn("weights", F.lit(model.weights))
+    best = submit_best_pairs(scorer, trailing_counts(events, scoring_window), count, folder)
+    return best.withColumn("weights", F.lit(weights))
 
 
 def backtest_purchase_model(
@@ -215,5 +219,5 @@ def backtest_boosted_trees(
     )
 
 
-def _features_of(examples: DataFrame, only: tuple[str, ...]) -> Features:
-    return Features.from_columns(only or examples.drop(*PAIR, "label").columns)
+def _features_of(examples: DataFrame, only: tuple[str, ...]) -> Column:
+    return dense_vector(only or examples.drop(*PAIR, "label").columns)

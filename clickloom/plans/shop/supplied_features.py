@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from clickloom.concurrency import run_all, run_each
 from clickloom.functions.behavior import PAIR
 from clickloom.models.purchases import compare_samples, submit_best_pairs
 from clickloom.models.regressors import ModelName, fit_scorer
-from clickloom.models.vectors import Features, sparse_width, with_sparse_vectors
+from clickloom.models.vectors import sparse_width, with_sparse_vectors
 from clickloom.operators.events import restrict_to_catalog
 from clickloom.operators.labels import purchase_targets
 from clickloom.operators.rules import keep_open_carts
@@ -37,10 +38,9 @@ def predict_from_sparse_files(
     """Train on the labelled sparse files, score the keyed ones, and submit the best pairs of catalog items."""
     layouts = (files.SPARSE_LABELED, files.SPARSE_KEYED)
     examples = union_all(run_each(spark, partial(load_examples, spark, source), layouts))
-    width = sparse_width(examples)
-    vectors = with_sparse_vectors(examples, width)
+    vectors = with_sparse_vectors(examples, sparse_width(examples))
 
-    scorer = fit_scorer(model, vectors.dropna(subset=["label"]), Features.from_vector("features", width), seed)
+    scorer = fit_scorer(model, vectors.dropna(subset=["label"]), F.col("features"), seed)
     candidates = restrict_to_catalog(_first_lines(vectors.dropna(subset=PAIR)), read_catalog(spark, source))
     return submit_best_pairs(scorer, candidates, count, output_folder(spark, output, "predict_from_sparse_files"))
 
@@ -59,7 +59,7 @@ def predict_from_dense_files(
     layouts = (files.DENSE_LABELED, files.DENSE_KEYED)
     labeled, keyed = run_each(spark, partial(load_examples, spark, source, dense_width=width), layouts)
 
-    scorer = fit_scorer(model, labeled, Features.from_array(F.col("features"), width), seed)
+    scorer = fit_scorer(model, labeled, array_to_vector("features"), seed)
     candidates = restrict_to_catalog(_first_lines(keyed), read_catalog(spark, source))
     return submit_best_pairs(scorer, candidates, count, output_folder(spark, output, "predict_from_dense_files"))
 
@@ -97,7 +97,7 @@ def backtest_imported_features(
         return materialize(keep_open_carts(pairs, log, test_day) if open_carts_only else pairs)
 
     samples, candidates = run_all(spark, training_samples, catalog_pairs)
-    fit = partial(fit_scorer, model, features=Features.from_array(F.col("features"), width), seed=seed)
+    fit = partial(fit_scorer, model, features=array_to_vector("features"), seed=seed)
     return compare_samples(samples, fit, candidates, purchase_targets(log, catalog, test_day), folder)
 
 

@@ -34,7 +34,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, work: float, least: int, most: int) -> int:
     """How many tasks to give ``work`` units: use every core while a task gets ``least``, and never exceed ``most``.
 
-    Adaptive execution sizes tasks by their input bytes, which misjudges steps that expand rows or compute a lot.
+    Adaptive execution sizes tasks by their input bytes, which underrates steps that expand rows or compute a lot.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
     return max(1, busy_cores, math.ceil(work / most))

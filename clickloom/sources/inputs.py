@@ -17,7 +17,7 @@ from clickloom.sources.feature_files import LAYOUTS, Layout, parse_dense, parse_
 from clickloom.sources.feeds import FEED_OF_TABLE, parse_feed
 from clickloom.sources.tables import KEEP_EVERY_FILE, SCHEMAS, has_table, read_table, stream_table
 from clickloom.sources.text import read_lines, without_carriage_return
-from clickloom.workspace import materialize
+from clickloom.workspace import exists, materialize
 
 LANDING_TABLE = "landing_lines"
 EXAMPLE_TABLE = "example_lines"
@@ -36,6 +36,8 @@ def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     feed = FEED_OF_TABLE.get(table)
     if feed is None or has_table(spark, source, table):
         return read_table(spark, source, table)
+    if not exists(spark, f"{source}/{feed.name}"):
+        raise FileNotFoundError(f"{source} holds neither {table}.parquet nor a folder {feed.name} of text files")
     columns = StructType.fromDDL(SCHEMAS[table]).names
     lines = parse_feed(read_lines(spark, f"{source}/{feed.name}"), feed).withColumnRenamed("line_id", "seq")
     parsed = materialize(lines.select("accepted", *columns))

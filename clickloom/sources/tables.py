@@ -52,12 +52,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as a stream that yields each of its files once, including those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Follow an input table as a stream that yields each of its files once, in whichever subfolder it arrives."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", KEEP_EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream follows a folder or a glob. The braces make a glob, so a table that is a single file works too.
-    return reader.option("maxFileAge", KEEP_EVERY_FILE).parquet(table_path(source, f"{{{name}}}"))
+    return reader.parquet(table_path(source, f"{{{name}}}"), recursiveFileLookup=True)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

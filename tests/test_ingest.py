@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.plans.movies.reports import ingest_rating_files, most_rated_movies
 from clickloom.plans.news.cleaning import clean_visit_log, ingest_visit_files
-from clickloom.plans.shop.loading import ingest_behavior_files, ingest_catalog_files
+from clickloom.plans.shop.loading import ingest_behavior_files, ingest_catalog_files, stream_catalog_events
 from clickloom.plans.shop.season import read_catalog, read_log
 from clickloom.plans.shop.training_data import purchase_targets
 from clickloom.streaming import ingest
@@ -61,6 +61,7 @@ def test_a_new_catalog_replaces_the_old_one_and_the_output_feeds_other_jobs(spar
         ingest_catalog_files(spark, str(source), output)
     assert rows_of(read_catalog(spark, output)) == [(2, None, 7)] * 2
     assert rows_of(purchase_targets(spark, output)) == [(1, 2)]
+    assert [row[1:] for row in rows_of(stream_catalog_events(spark, output))] == [(4, 2, 1), (1, 1, 1)]
 
 
 def test_loaded_visits_and_ratings_give_the_same_results_as_their_files(spark, tmp_path):

@@ -35,7 +35,7 @@ def test_a_log_stored_by_date_is_read_for_the_wanted_days_only(spark, awkward, t
     assert "2014-12-18" in pruning.partition("]")[0]
 
 
-def test_counting_ages_never_reads_the_texts(spark, sample):
+def test_counting_ages_never_reads_the_texts_even_through_a_salted_join(spark, sample, no_broadcast):
     plan = plan_of(visits.click_decay(visits.clean_visits(read_visits(spark, sample)), 50))
     assert not any(unwanted in plan for unwanted in ("news_content", "news_title", "Window", "Python"))
 

@@ -67,6 +67,8 @@ def test_the_forest_finds_open_carts_and_resumes_without_its_source(spark, sampl
 
     resumed = prediction.predict_purchases_by_forest(spark, str(tmp_path / "nowhere"), str(tmp_path), resume=True)
     assert rows_of(resumed) == sorted(map(tuple, rows))
+    with pytest.raises(FileNotFoundError):
+        prediction.predict_purchases_by_forest(spark, str(tmp_path / "nowhere"), str(tmp_path), ratio=3, resume=True)
 
 
 def test_linear_weights_solve_least_squares_and_pick_the_best_pairs(spark, sample, tmp_path):
@@ -111,7 +113,7 @@ def test_another_model_can_be_tried_on_some_of_the_stored_features(spark, sample
     assert share_in(pairs, bought) >= 2 * share_in(clicked, bought)
 
     by_clicks = predict(model="linear", only_features=("click_n",), count=5, resume=True).collect()
-    most_clicked = spark.read.parquet(str(tmp_path / "scoring_set")).selectExpr("-click_n", "user_id", "item_id")
+    most_clicked = spark.read.parquet(f"{tmp_path}/scoring_set/*").selectExpr("-click_n", "user_id", "item_id")
     assert ranked_pairs(by_clicks) == [row[1:] for row in rows_of(most_clicked)[:5]]
 
 

@@ -125,8 +125,9 @@ def test_the_tuned_like_model_beats_predicting_nothing(spark, sample):
     assert report[0].test_rmse < run_sql(sample, error_of_zero).fetchall()[0][0]
 
 
-def test_a_newcomer_gets_every_listed_and_trained_movie_not_yet_rated(spark, awkward):
-    recommended = rows_of(movies.recommend_movies(spark, awkward, rated={100: 5.0, 101: 1.0}))
+@pytest.mark.parametrize("from_likes", [False, True])
+def test_a_newcomer_gets_every_listed_and_trained_movie_not_yet_rated(spark, awkward, from_likes):
+    recommended = rows_of(movies.recommend_movies(spark, awkward, rated={100: 5.0, 101: 1.0}, from_likes=from_likes))
     candidates = f"""
         WITH {USABLE} SELECT movie_id, title FROM movies
         WHERE movie_id IN (SELECT movie_id FROM usable WHERE digit < 6) AND movie_id NOT IN (100, 101) ORDER BY 1
