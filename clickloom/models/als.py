@@ -1,20 +1,23 @@
-"""Matrix factorization by alternating least squares, for ratings whose ids may be any 64-bit numbers."""
+"""Fitting factor models by alternating least squares, for ratings whose ids may be any 64-bit numbers.
+
+Spark ML's ALS does the fitting whenever it can. It keeps all ratings of a user or item in one task and numbers them
+with 32 bits, so ratings beyond either limit go to ``pooled_als``, which minimises the same loss.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import product
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all, run_each
-from clickloom.operators.evaluation import root_mean_squared_error
+from clickloom.models.factors import AlsSettings, FactorModel
+from clickloom.models.pooled_als import PooledRatings
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import Numbered, index_ids
-from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.sizing import tasks_for
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
@@ -28,25 +31,9 @@ MOST_RATINGS_PER_BLOCK = 20_000_000
 MAX_IDS = 2**31 - 1
 
 
-@dataclass(frozen=True, order=True)
-class AlsSettings:
-    """Settings compare field by field, which is how a search breaks ties in favour of the smaller model."""
-
-    factors: int = 12
-    regularisation: float = 0.01
-    iterations: int = 30
-    implicit: bool = False
-    confidence: float = 1.0
-    seed: int = DEFAULT_SEED
-
-    def grid(self, **choices: Sequence) -> list[AlsSettings]:
-        """These settings with every combination of the choices."""
-        return [replace(self, **dict(zip(choices, values))) for values in product(*choices.values())]
-
-
 @dataclass(frozen=True)
-class TrainingRatings:
-    """Stored ratings under the dense 32-bit ids that Spark's ALS needs, ready for any number of fits."""
+class IndexedRatings:
+    """Stored ratings under the dense 32-bit ids that Spark ML needs, ready for any number of fits."""
 
     item: str
     rows: DataFrame
@@ -54,27 +41,48 @@ class TrainingRatings:
     users: Numbered
     items: Numbered
 
-
-@dataclass(frozen=True)
-class FactorModel:
-    """Stored tables of ``(user_id, user_factors)`` and ``(<item>, item_factors)``, under the original ids."""
-
-    item: str
-    settings: AlsSettings
-    users: DataFrame
-    items: DataFrame
-    user_count: int
-    item_count: int
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``prediction`` to the pairs whose user and item occur in training, and drop the others."""
-        known = join_lookup(join_lookup(pairs, self.users, ["user_id"]), self.items, [self.item], skew_like=pairs)
-        terms = (f"double(user_factors[{at}]) * item_factors[{at}]" for at in range(self.settings.factors))
-        return known.select(*pairs.columns, F.expr(" + ".join(terms)).alias("prediction"))
-
-    def rmse(self, ratings: DataFrame) -> float | None:
-        """The root mean squared error over the ratings that can be predicted; None if there are none."""
-        return self.predict(ratings).agg(root_mean_squared_error(F.col("prediction"))).first()[0]
+    @classmethod
+    def of(cls, ratings: DataFrame, item: str, count: int) -> IndexedRatings:
+        users, items = run_all(
+            ratings.sparkSession,
+            lambda: index_ids(ratings, "user_id", "user_index"),
+            lambda: index_ids(ratings, item, "item_index"),
+        )
+        indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"], skew_like=ratings)
+        rows = indexed.selectExpr("int(user_index) AS user", "int(item_index) AS item", "float(rating) AS rating")
+        return cls(item, materialize(rows), count, users, items)
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """ALS checkpoints to the shared folder as it goes, so a lost executor costs only a few iterations."""
+        spark = self.rows.sparkSession
+        if not self.count:
+            nobody = literal_table(spark, [], "user_id bigint, user_factors array<float>")
+            return FactorModel(self.item, settings, nobody, nobody.toDF(self.item, "item_factors"), 0, 0)
+
+        fitted = ALS(
+            rank=settings.factors,
+            maxIter=settings.iterations,
+            regParam=settings.regularisation,
+            implicitPrefs=settings.implicit,
+            alpha=settings.confidence,
+            seed=settings.seed,
+            numUserBlocks=tasks_for(spark, self.count, LEAST_RATINGS_PER_USER_BLOCK, MOST_RATINGS_PER_BLOCK),
+            numItemBlocks=tasks_for(spark, self.count, LEAST_RATINGS_PER_ITEM_BLOCK, MOST_RATINGS_PER_BLOCK),
+        ).fit(self.rows)
+
+        def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:
+            index = f"{side}_index"
+            return materialize(join_unskewed(factors.toDF(index, f"{side}_factors"), ids.rows, [index]).drop(index))
+
+        users, items = run_all(
+            spark,
+            lambda: store(fitted.userFactors, self.users, "user"),
+            lambda: store(fitted.itemFactors, self.items, "item"),
+        )
+        return FactorModel(self.item, settings, users, items, self.users.count, self.items.count)
+
+
+TrainingRatings = IndexedRatings | PooledRatings
 
 
 @dataclass(frozen=True)
@@ -83,55 +91,24 @@ class Trial:
     validation_rmse: float | None
 
 
-def prepare_ratings(ratings: DataFrame, item: str) -> TrainingRatings:
-    """Index ``(user_id, <item>, rating)`` rows. They are read three times, so pass a stored table."""
-    users, items = run_all(
-        ratings.sparkSession,
-        lambda: index_ids(ratings, "user_id", "user_index"),
-        lambda: index_ids(ratings, item, "item_index"),
-    )
-    if max(users.count, items.count) > MAX_IDS:
-        raise ValueError(f"Spark's ALS takes at most {MAX_IDS} users and as many items")
-    indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"], skew_like=ratings)
-    rows = materialize(indexed.selectExpr("int(user_index) AS user", "int(item_index) AS item", "float(rating) rating"))
-    return TrainingRatings(item, rows, rows.count(), users, items)
-
-
-def fit_als(training: TrainingRatings, settings: AlsSettings) -> FactorModel:
-    """Fit one model. ALS checkpoints to the shared folder as it goes, so a lost executor costs few iterations."""
-    spark, item = training.rows.sparkSession, training.item
-    if not training.count:
-        users = literal_table(spark, [], "user_id bigint, user_factors array<float>")
-        return FactorModel(item, settings, users, users.toDF(item, "item_factors"), 0, 0)
-
-    fitted = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        numUserBlocks=tasks_for(spark, training.count, LEAST_RATINGS_PER_USER_BLOCK, MOST_RATINGS_PER_BLOCK),
-        numItemBlocks=tasks_for(spark, training.count, LEAST_RATINGS_PER_ITEM_BLOCK, MOST_RATINGS_PER_BLOCK),
-    ).fit(training.rows)
-
-    def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:
-        index = f"{side}_index"
-        return materialize(join_unskewed(factors.toDF(index, f"{side}_factors"), ids.rows, [index]).drop(index))
-
-    users, items = run_all(
-        spark,
-        lambda: store(fitted.userFactors, training.users, "user"),
-        lambda: store(fitted.itemFactors, training.items, "item"),
-    )
-    return FactorModel(item, settings, users, items, training.users.count, training.items.count)
+def prepare_ratings(ratings: DataFrame, item: str, most_per_key: int = MOST_RATINGS_PER_BLOCK) -> TrainingRatings:
+    """Get ``(user_id, <item>, rating)`` rows ready for fitting. They are read several times, so pass a stored table."""
+
+    def is_too_much(key: str) -> bool:
+        ids, busiest = ratings.groupBy(key).count().agg(F.count("*"), F.max("count")).first()
+        return ids > MAX_IDS or busiest > most_per_key
+
+    count = ratings.count()
+    if count > min(most_per_key, MAX_IDS) and any(map(is_too_much, (item, "user_id"))):
+        return PooledRatings.of(ratings, item)
+    return IndexedRatings.of(ratings, item, count)
 
 
 def search_grid(training: TrainingRatings, validation: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
     """Fit all settings side by side and measure each model on the validation ratings."""
 
     def try_settings(settings: AlsSettings) -> Trial:
-        model = fit_als(training, settings)
+        model = training.fit(settings)
         return Trial(model, model.rmse(validation))
 
     return run_each(validation.sparkSession, try_settings, grid)

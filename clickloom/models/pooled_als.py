@@ -1,0 +1,99 @@
+"""Alternating least squares for ratings in which one user or item has too many to fit in a task.
+
+A key's normal equations are sums over its ratings. So each half-step is a salted join to the other side's factors
+and an aggregation, in which a hot key leaves every partition as one row of sums, like any other key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.hashing import uniform
+from clickloom.models.factors import AlsSettings, FactorModel
+from clickloom.operators.joins import join_lookup
+from clickloom.workspace import materialize
+
+
+@dataclass(frozen=True)
+class PooledRatings:
+    """One stored row per user and item, with the sums of its ratings that the loss depends on."""
+
+    item: str
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame, item: str) -> PooledRatings:
+        rating = F.col("rating").cast("double")
+        pairs = ratings.groupBy("user_id", item).agg(
+            F.count("*").alias("ratings"),
+            F.count_if(rating > 0).alias("positives"),
+            F.sum(rating).alias("total"),
+            F.sum(F.abs(rating)).alias("strength"),
+        )
+        return cls(item, materialize(pairs))
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Every half-step is stored, so a lost executor costs at most that one."""
+        terms = self.pairs.select("user_id", self.item, *_loss_terms(settings))
+        start = F.array(*(uniform(["user_id"], settings.seed, f"factor {at}") - 0.5 for at in range(settings.factors)))
+        users = materialize(self.pairs.select("user_id").distinct().withColumn("factors", start))
+        for _ in range(settings.iterations):
+            items = _solve_for(self.item, terms, users, settings)
+            users = _solve_for("user_id", terms, items, settings)
+        users, items = users.toDF("user_id", "user_factors"), items.toDF(self.item, "item_factors")
+        return FactorModel(self.item, settings, users, items, users.count(), items.count())
+
+
+def _loss_terms(settings: AlsSettings) -> list[Column]:
+    """A pair adds ``weight * p^2 - 2 * target * p`` to the loss for a prediction p, and ``support`` to the penalty.
+
+    Implicit feedback follows Hu, Koren and Volinsky (2008); the penalty per rating follows Zhou et al. (2008).
+    """
+    if settings.implicit:
+        positive_strength = (F.col("strength") + F.col("total")) / 2
+        weight, support = settings.confidence * F.col("strength"), F.col("positives")
+        target = support + settings.confidence * positive_strength
+    else:
+        weight, target, support = F.col("ratings"), F.col("total"), F.col("ratings")
+    return [weight.cast("double").alias("weight"), target.alias("target"), support.alias("support")]
+
+
+def _solve_for(key: str, terms: DataFrame, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best ``(key, factors)`` given the ``fixed`` table of the other side's ids and factors."""
+    size, penalty = settings.factors, settings.regularisation
+    rows, columns = np.triu_indices(size)
+    products = [f"double(factors[{row}]) * factors[{column}]" for row, column in zip(rows, columns)]
+
+    # Under implicit feedback every pair, rated or not, also counts once as a zero.
+    everyone = np.array(fixed.agg(_sums(products)).first()[0]) if settings.implicit else 0.0
+    equations = (
+        join_lookup(terms, fixed, fixed.columns[:1])
+        .groupBy(key)
+        .agg(
+            _sums([f"weight * {product}" for product in products]).alias("triangle"),
+            _sums([f"target * factors[{at}]" for at in range(size)]).alias("right_side"),
+            F.greatest(F.sum("support"), F.lit(1)).alias("support"),
+        )
+    )
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = np.empty((len(batch), size, size))
+            triangles = batch["triangle"].flatten().to_numpy().reshape(len(batch), len(rows)) + everyone
+            matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+            matrices += penalty * batch["support"].to_numpy()[:, None, None] * np.eye(size)
+            solved = np.linalg.solve(matrices, batch["right_side"].flatten().to_numpy().reshape(len(batch), size, 1))
+            factors = pa.FixedSizeListArray.from_arrays(solved.astype(np.float32).ravel(), size)
+            yield pa.record_batch({key: batch[key], "factors": factors.cast(pa.list_(pa.float32()))})
+
+    return materialize(equations.mapInArrow(solve, f"{key} bigint, factors array<float>"))
+
+
+def _sums(expressions: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({expression})' for expression in expressions)})")

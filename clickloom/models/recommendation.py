@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.functions.hashing import bucket
-from clickloom.models.als import FactorModel
+from clickloom.models.factors import FactorModel
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.tiles import Tiling
 from clickloom.sizing import tasks_for

@@ -21,6 +21,9 @@ PROFILE_FEATURES = [
     *("click_age_days", "buy_to_click_days", "fav_pending", "cart_pending", "gap_hours"),
 ]
 
+# Not profile features themselves, but needed to roll a profile up to users and items.
+ROLL_UP_COUNTS = ["fav_n", "cart_n"]
+
 _LAST_HOURS = blocks.last_hours(("click", "fav", "cart"))
 
 
@@ -76,10 +79,10 @@ def pair_recency(log: DataFrame, as_of: date, require_purchase: bool = True) ->
 
 
 def pair_profile(log: DataFrame, window: DayRange, as_of: date) -> DataFrame:
-    """The ten ``PROFILE_FEATURES`` of every pair in the window, then the two counts that roll-ups also need."""
+    """The ten ``PROFILE_FEATURES`` of every pair in the window, followed by the ``ROLL_UP_COUNTS``."""
     counts = _summarize(log, window, blocks.event_counts() | blocks.active_days(("click", "buy")), _LAST_HOURS)
     profile = _with_recency(counts, filter_events(log, window), as_of, require_purchase=True)
-    return profile.withColumn("conversion", conversion()).select(*PAIR, *PROFILE_FEATURES, "fav_n", "cart_n")
+    return profile.withColumn("conversion", conversion()).select(*PAIR, *PROFILE_FEATURES, *ROLL_UP_COUNTS)
 
 
 def clicked(pairs: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def _summarize(
     """Aggregate per pair. More days than one day mask holds are summarized stretch by stretch and then combined."""
     maxima = maxima or {}
     events = blocks.as_events(filter_events(log, window))
-    if window and window.length <= blocks.DAYS_PER_MASK:
+    days = window.length if window else events.agg(F.max("day_no") - F.min("day_no") + 1).first()[0] or 0
+    if days <= blocks.DAYS_PER_MASK:
         return blocks.aggregate(events, PAIR, {**sums, **maxima})
     stretches = events.withColumn("stretch", F.floor(F.col("day_no") / blocks.DAYS_PER_MASK))
     combined = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all
-from clickloom.models.als import AlsSettings, best_trial, prepare_ratings, search_grid
+from clickloom.models.als import best_trial, prepare_ratings, search_grid
+from clickloom.models.factors import AlsSettings
 from clickloom.models.recommendation import recommend
 from clickloom.operators.evaluation import improvement_pct
 from clickloom.operators.ratings import LIKE_THRESHOLD, binarize, split_by_time_digit, usable_ratings, with_titles

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
-from clickloom.models.als import AlsSettings, FactorModel, Trial, best_trial, fit_als, prepare_ratings, search_grid
+from clickloom.models.als import Trial, best_trial, prepare_ratings, search_grid
+from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.models.spectrum import leading_singular_values
 from clickloom.operators.feedback import ZERO_SHARE, explicit_ratings, implicit_ratings
@@ -110,7 +111,7 @@ def evaluate_news_holdout(spark: SparkSession, source: str, *, seed: int = DEFAU
     log = read_visits(spark, source)
     held_out = materialize(last_visits(log, 2))
     train = materialize(implicit_ratings(remove_holdouts(log, held_out)))
-    model = fit_als(prepare_ratings(train, "news_id"), AlsSettings(implicit=True, seed=seed))
+    model = prepare_ratings(train, "news_id").fit(AlsSettings(implicit=True, seed=seed))
 
     last_read = held_out.where(F.col("nth_last") == 1).select(READER_AND_ARTICLE)
     candidates = model.item_count - F.coalesce("articles", F.lit(0))
@@ -133,7 +134,7 @@ def visit_matrix_singular_values(spark: SparkSession, source: str, *, count: int
 
 def _train_and_submit(ratings: DataFrame, settings: AlsSettings, count: int, folder: str) -> DataFrame:
     stored = materialize(ratings)
-    model = fit_als(prepare_ratings(stored, "news_id"), settings)
+    model = prepare_ratings(stored, "news_id").fit(settings)
     return _submit(model, stored.where(F.col("rating") > 0), count, folder)
 
 

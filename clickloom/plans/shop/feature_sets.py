@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from clickloom.operators.joins import join_lookup
 from clickloom.operators.labels import label_pairs
 from clickloom.operators.rules import keep_open_carts
 from clickloom.operators.sampling import nested_samples
-from clickloom.plans.shop.season import read_catalog, read_log
+from clickloom.plans.shop.season import PROMO_DAY, WINDOW_DAYS, read_catalog, read_log
 from clickloom.sources.tables import write_table
 
 FeatureSetName = Literal["activity", "weekly", "profile"]
@@ -42,48 +42,33 @@ class FeatureSet:
     users: DataFrame
     items: DataFrame
 
-    def widen(self, pairs: DataFrame) -> DataFrame:
-        """Add user and item features to some of ``self.pairs``; further columns, such as a label, go last."""
-        with_users = join_lookup(pairs, self.users, ["user_id"], skew_like=self.pairs)
+    def widen(self, pairs: DataFrame | None = None) -> DataFrame:
+        """Add user and item features to all of ``self.pairs``, or to a selection from them. A label stays last."""
+        with_users = join_lookup(self.pairs if pairs is None else pairs, self.users, ["user_id"], skew_like=self.pairs)
         merged = join_lookup(with_users, self.items, ["item_id"], skew_like=self.pairs)
-        known = [*self.pairs.columns, *self.users.columns[1:], *self.items.columns[1:]]
-        return merged.select(*known, *(name for name in pairs.columns if name not in known))
+        columns = [*self.pairs.columns, *self.users.columns[1:], *self.items.columns[1:]]
+        return merged.select(sorted(columns, key=lambda name: name == "label"))
 
 
-def activity_set(
-    log: DataFrame, catalog: DataFrame, window: DayRange, folder: str, weekly_without: date | None = None
-) -> FeatureSet:
-    """54 counts and ratios for every catalog pair that is active in the window, from catalog events only.
+@dataclass(frozen=True)
+class FeatureBuilder:
+    """Builds one of the feature sets for any target day, from the ``window_days`` before it.
 
-    Naming a promotion day in ``weekly_without`` adds the 24 weekly counts of user and item that leave it out.
+    - ``activity``: 54 counts and ratios for every active catalog pair, from the events of catalog items only.
+    - ``weekly``: those, and 24 week-by-week counts of the user and the item that leave out the promotion day.
+    - ``profile``: 35 features, recency and pending actions among them, for every clicked pair of any item.
     """
-    events = restrict_to_catalog(filter_events(log, window), catalog)
-    pairs = write_table(pair_features.recent_activity(events, window), f"{folder}/pair_features")
-    users, items = entities.user_activity(pairs), entities.item_profile(pairs, filter_events(log, window))
-    if weekly_without:
-        users = users.join(entities.weekly_counts(events, "user_id", window, weekly_without), "user_id")
-        items = items.join(entities.weekly_counts(log, "item_id", window, weekly_without), "item_id")
-    return _store(pairs, users, items, folder)
-
-
-def profile_set(log: DataFrame, window: DayRange, folder: str) -> FeatureSet:
-    """35 features, recency and pending actions among them, for every pair that is clicked in the window."""
-    pairs = write_table(pair_features.pair_profile(log, window, window.next_day), f"{folder}/pair_features")
-    items = entities.item_profile(pairs, filter_events(log, window)).select("item_id", *PROFILE_ITEM_FEATURES)
-    clicked = pair_features.clicked(pairs).select(*PAIR, *pair_features.PROFILE_FEATURES)
-    return _store(clicked, entities.user_activity(pairs), items, folder)
-
-
-@dataclass(frozen=True)
-class ExampleMaker:
-    """Makes the examples to learn from and the candidates to rank in the same way, for any target day."""
 
     spark: SparkSession
     source: str
     folder: str
-    feature_set: FeatureSetName
-    window_days: int
-    promo_day: date
+    name: FeatureSetName
+    window_days: int = WINDOW_DAYS
+    promo_day: date = PROMO_DAY
+
+    def __post_init__(self) -> None:
+        if self.name not in get_args(FeatureSetName):
+            raise ValueError(f"the feature set must be one of {get_args(FeatureSetName)}, not {self.name!r}")
 
     @cached_property
     def log(self) -> DataFrame:
@@ -93,24 +78,40 @@ class ExampleMaker:
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.source)
 
+    def build(self, target_day: date, labeled: bool = False) -> FeatureSet:
+        """Write the three tables under ``features/<target day>``.
+
+        Pairs are labelled straight after they are grouped, when the join needs no shuffle of its own.
+        """
+        window, folder = DayRange.before(target_day, self.window_days), f"{self.folder}/features/{target_day}"
+        log = filter_events(self.log, window)
+        if self.name == "profile":
+            events, pairs = log, pair_features.pair_profile(log, window, target_day)
+        else:
+            events = restrict_to_catalog(log, self.catalog)
+            pairs = pair_features.recent_activity(events, window)
+        pairs = write_table(label_pairs(pairs, self.log, target_day) if labeled else pairs, f"{folder}/pair_features")
+
+        users, items = entities.user_activity(pairs), entities.item_profile(pairs, log)
+        if self.name == "profile":
+            pairs = pair_features.clicked(pairs).drop(*pair_features.ROLL_UP_COUNTS)
+            items = items.select("item_id", *PROFILE_ITEM_FEATURES)
+        elif self.name == "weekly":
+            users = users.join(entities.weekly_counts(events, "user_id", window, self.promo_day), "user_id")
+            items = items.join(entities.weekly_counts(log, "item_id", window, self.promo_day), "item_id")
+        return _store(pairs, users, items, folder)
+
     def training_samples(self, target_day: date, ratios: Sequence[float], seed: int) -> dict[float, DataFrame]:
         """For each ratio, all pairs bought on the target day and that many times as many others."""
-        features = self._features(target_day)
-        return nested_samples(label_pairs(features.pairs, self.log, target_day), PAIR, ratios, seed, features.widen)
+        features = self.build(target_day, labeled=True)
+        return nested_samples(features.pairs, PAIR, ratios, seed, features.widen)
 
     def candidates(self, target_day: date, open_carts_only: bool) -> DataFrame:
         """The catalog pairs that could be bought on the target day."""
-        features = self._features(target_day)
-        pairs = restrict_to_catalog(features.pairs, self.catalog) if self.feature_set == "profile" else features.pairs
+        features = self.build(target_day)
+        pairs = restrict_to_catalog(features.pairs, self.catalog) if self.name == "profile" else features.pairs
         return features.widen(keep_open_carts(pairs, self.log, target_day) if open_carts_only else pairs)
 
-    def _features(self, target_day: date) -> FeatureSet:
-        window, folder = DayRange.before(target_day, self.window_days), f"{self.folder}/features/{target_day}"
-        if self.feature_set == "profile":
-            return profile_set(self.log, window, folder)
-        weekly_without = {"activity": None, "weekly": self.promo_day}[self.feature_set]
-        return activity_set(self.log, self.catalog, window, folder, weekly_without)
-
 
 def _store(pairs: DataFrame, users: DataFrame, items: DataFrame, folder: str) -> FeatureSet:
     stored = run_all(

@@ -24,7 +24,7 @@ from clickloom.operators.feature_blocks import TRAILING_SPANS
 from clickloom.operators.labels import label_pairs, purchase_targets
 from clickloom.operators.pair_features import TRAILING_FEATURES, trailing_counts
 from clickloom.operators.sampling import DEFAULT_SEED, downsample_negatives
-from clickloom.plans.shop.feature_sets import ExampleMaker, FeatureSetName
+from clickloom.plans.shop.feature_sets import FeatureBuilder, FeatureSetName
 from clickloom.plans.shop.season import (
     FORECAST_DAY,
     PROMO_DAY,
@@ -61,7 +61,7 @@ def predict_purchases_by_model(
     for the same arguments are used as they are, whether to recover from a stop or to try another model on them.
     """
     folder = output_folder(spark, output, "predict_purchases")
-    maker = ExampleMaker(spark, source, folder, feature_set, window_days, promo_day)
+    builder = FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{folder}/{name}_{feature_set}_{window_days}_days_before_{target_day}_promo_{promo_day}"
@@ -69,12 +69,12 @@ def predict_purchases_by_model(
 
     def train() -> Scorer:
         eve, name = target_day - timedelta(1), f"training_sample/ratio_{ratio:g}_seed_{seed}"
-        sample = stored(name, lambda: maker.training_samples(eve, [ratio], seed)[ratio])
+        sample = stored(name, lambda: builder.training_samples(eve, [ratio], seed)[ratio])
         return fit_scorer(model, sample, _features_of(sample, only_features), seed)
 
     def scoring_set() -> DataFrame:
         name = "scoring_set/open_carts" if open_carts_only else "scoring_set/all_pairs"
-        return stored(name, lambda: maker.candidates(target_day, open_carts_only))
+        return stored(name, lambda: builder.candidates(target_day, open_carts_only))
 
     return submit_best_pairs(*run_all(spark, train, scoring_set), count, folder)
 
@@ -160,12 +160,12 @@ def backtest_purchase_model(
     Unless ``count`` says otherwise, as many pairs are predicted as were bought.
     """
     folder = output_folder(spark, output, "backtest_purchases")
-    maker = ExampleMaker(spark, source, folder, feature_set, window_days, promo_day)
-    targets = purchase_targets(maker.log, maker.catalog, test_day)
+    builder = FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day)
+    targets = purchase_targets(builder.log, builder.catalog, test_day)
     samples, candidates = run_all(
         spark,
-        lambda: maker.training_samples(test_day - timedelta(1), ratios, seed),
-        lambda: materialize(maker.candidates(test_day, open_carts_only)),
+        lambda: builder.training_samples(test_day - timedelta(1), ratios, seed),
+        lambda: materialize(builder.candidates(test_day, open_carts_only)),
     )
     fit = partial(fit_scorer, model, features=_features_of(candidates, only_features), seed=seed)
     return compare_samples(samples, fit, candidates, targets, folder, count)

@@ -15,7 +15,7 @@ from clickloom.operators.entity_features import count_events
 from clickloom.operators.events import distinct_pairs, filter_events, restrict_to_catalog
 from clickloom.operators.pair_features import PROFILE_FEATURES, TRAILING_FEATURES
 from clickloom.operators.sampling import DEFAULT_SEED
-from clickloom.plans.shop.feature_sets import activity_set, profile_set
+from clickloom.plans.shop.feature_sets import FeatureBuilder
 from clickloom.plans.shop.season import (
     FORECAST_DAY,
     PROMO_DAY,
@@ -55,7 +55,8 @@ def build_training_set(
     Features see only the window before that day, so nothing of the label leaks into them.
     """
     folder = output_folder(spark, output, "build_training_set")
-    return _labeled_activity_set(spark, source, folder, DayRange.before(target_day, window_days))
+    features = FeatureBuilder(spark, source, folder, "activity", window_days).build(target_day, labeled=True)
+    return write_table(features.widen(), f"{folder}/training_set")
 
 
 def build_weekly_training_set(
@@ -69,7 +70,8 @@ def build_weekly_training_set(
 ) -> DataFrame:
     """Build the training set with 78 features: the usual 54, and week-by-week trends of the user and the item."""
     folder = output_folder(spark, output, "build_weekly_training_set")
-    return _labeled_activity_set(spark, source, folder, DayRange.before(target_day, window_days), promo_day)
+    features = FeatureBuilder(spark, source, folder, "weekly", window_days, promo_day).build(target_day, labeled=True)
+    return write_table(features.widen(), f"{folder}/training_set")
 
 
 def build_profile_feature_set(
@@ -82,8 +84,8 @@ def build_profile_feature_set(
 ) -> DataFrame:
     """Build 35 recency, pending-action, user and item features for the clicked pairs of all items."""
     folder = output_folder(spark, output, "build_profile_feature_set")
-    features = profile_set(read_log(spark, source), DayRange.before(target_day, window_days), folder)
-    return write_table(features.widen(features.pairs), f"{folder}/feature_set")
+    features = FeatureBuilder(spark, source, folder, "profile", window_days).build(target_day)
+    return write_table(features.widen(), f"{folder}/feature_set")
 
 
 def export_sparse_features(
@@ -187,12 +189,3 @@ def random_split_pairs(
     pairs = count_events(clicks).select(*PAIR, "click_n")
     split = sampling.random_split(pairs, PAIR, {"train": train_share, "test": 1 - train_share}, seed)
     return write_table(split, f"{output_folder(spark, output, 'random_split_pairs')}/pairs", ["split_name"])
-
-
-def _labeled_activity_set(
-    spark: SparkSession, source: str, folder: str, window: DayRange, weekly_without: date | None = None
-) -> DataFrame:
-    log = read_log(spark, source)
-    features = activity_set(log, read_catalog(spark, source), window, folder, weekly_without)
-    labeled = labels.label_pairs(features.pairs, log, window.next_day)
-    return write_table(features.widen(labeled), f"{folder}/training_set")

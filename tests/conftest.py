@@ -1,3 +1,6 @@
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickloom.sources.tables import SCHEMAS, literal_table
@@ -43,3 +46,18 @@ def many_partitions(spark):
     """Keep small shuffles in several partitions, where adaptive execution would merge them into one."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, sample, tmp_path_factory):
+    """Run a module's ``SLOW_JOBS`` side by side on the sample tables; ``outcome(job)`` is its rows and its folder."""
+    root = tmp_path_factory.mktemp("outputs")
+
+    def run(job):
+        folder = root / job.__name__
+        output = [str(folder)] if "output" in inspect.signature(job).parameters else []
+        return job(spark, sample, *output).collect(), folder
+
+    with ThreadPoolExecutor() as pool:
+        runs = {job: pool.submit(run, job) for job in request.module.SLOW_JOBS}
+    return lambda job: runs[job].result()

@@ -12,6 +12,13 @@ from clickloom.plans.shop.season_sql import LOG, trailing
 from clickloom.plans.shop.training_data_sql import PURCHASE_TARGETS
 from tests.support import lines_in, rows_of, run_sql, sample_data, write_file
 
+SLOW_JOBS = (
+    prediction.predict_purchases_by_forest,
+    prediction.predict_purchases_by_linear_model,
+    prediction.sweep_sampling_ratio,
+    prediction.backtest_boosted_trees,
+)
+
 
 def catalog_pairs(source, first, last, having="true"):
     statement = f"""
@@ -47,7 +54,7 @@ def check_submission(rows, source, folder):
 def check_backtest(result, source, folder, eligible, count=None):
     """Check each ratio's list and figures against the log, and return the lists."""
     bought = set(run_sql(source, PURCHASE_TARGETS).fetchall())
-    lists = {ratio: list(rows) for ratio, rows in groupby(sorted(result.collect()), key=lambda row: row.neg_ratio)}
+    lists = {ratio: list(rows) for ratio, rows in groupby(sorted(result), key=lambda row: row.neg_ratio)}
     for (ratio, rows), line in zip(lists.items(), lines_in(folder / "report"), strict=True):
         pairs = ranked_pairs(rows)
         hits = len(bought.intersection(pairs))
@@ -60,22 +67,22 @@ def check_backtest(result, source, folder, eligible, count=None):
     return lists, share_in(eligible, bought)
 
 
-def test_the_forest_finds_open_carts_and_resumes_without_its_source(spark, sample, tmp_path):
-    rows = prediction.predict_purchases_by_forest(spark, sample, str(tmp_path)).collect()
-    check_submission(rows, sample, tmp_path)
+def test_the_forest_finds_open_carts_and_resumes_without_its_source(spark, sample, outcome):
+    rows, folder = outcome(prediction.predict_purchases_by_forest)
+    check_submission(rows, sample, folder)
     assert all(0 <= row.score <= 1 for row in rows)
 
-    resumed = prediction.predict_purchases_by_forest(spark, str(tmp_path / "nowhere"), str(tmp_path), resume=True)
-    assert rows_of(resumed) == sorted(map(tuple, rows))
+    resume = partial(prediction.predict_purchases_by_forest, spark, str(folder / "nowhere"), str(folder), resume=True)
+    assert rows_of(resume()) == sorted(map(tuple, rows))
     with pytest.raises(FileNotFoundError):
-        prediction.predict_purchases_by_forest(spark, str(tmp_path / "nowhere"), str(tmp_path), ratio=3, resume=True)
+        resume(ratio=3)
 
 
-def test_linear_weights_solve_least_squares_and_pick_the_best_pairs(spark, sample, tmp_path):
-    rows = prediction.predict_purchases_by_linear_model(spark, sample, str(tmp_path)).collect()
-    check_submission(rows, sample, tmp_path)
+def test_linear_weights_solve_least_squares_and_pick_the_best_pairs(spark, sample, outcome):
+    rows, folder = outcome(prediction.predict_purchases_by_linear_model)
+    check_submission(rows, sample, folder)
 
-    training = spark.read.parquet(str(tmp_path / "training_sample")).toPandas()
+    training = spark.read.parquet(str(folder / "training_sample")).toPandas()
     assert training[TRAILING_FEATURES].any(axis=1).all()
     weights = np.linalg.lstsq(training[TRAILING_FEATURES], training["label"])[0]
     assert rows[0].weights == pytest.approx(weights, abs=1e-6)
@@ -88,17 +95,17 @@ def test_linear_weights_solve_least_squares_and_pick_the_best_pairs(spark, sampl
     assert sorted(row.score for row in rows) == pytest.approx(scores[-461:], abs=1e-4)
 
 
-def test_the_gated_forest_ranks_only_open_carts(spark, sample, tmp_path):
-    result = prediction.sweep_sampling_ratio(spark, sample, str(tmp_path))
-    lists, _ = check_backtest(result, sample, tmp_path, open_carts(sample, "2014-12-17"))
+def test_the_gated_forest_ranks_only_open_carts(sample, outcome):
+    result, folder = outcome(prediction.sweep_sampling_ratio)
+    lists, _ = check_backtest(result, sample, folder, open_carts(sample, "2014-12-17"))
     assert list(lists) == [5, 10, 15, 20]
     assert all(2 / (1 + ratio) < np.mean([row.score for row in rows]) < 1 for ratio, rows in lists.items())
 
 
-def test_boosted_trees_beat_chance_on_the_test_day(spark, sample, tmp_path):
+def test_boosted_trees_beat_chance_on_the_test_day(sample, outcome):
     clicked = catalog_pairs(sample, "2014-11-19", "2014-12-17", "bool_or(behavior = 1)")
-    result = prediction.backtest_boosted_trees(spark, sample, str(tmp_path))
-    lists, chance = check_backtest(result, sample, tmp_path, clicked, count=1_000)
+    result, folder = outcome(prediction.backtest_boosted_trees)
+    lists, chance = check_backtest(result, sample, folder, clicked, count=1_000)
     assert list(lists) == [5, 8, 11, 14, 17, 20]
     assert np.mean([row.is_hit for rows in lists.values() for row in rows]) >= 2 * chance
 
@@ -118,7 +125,7 @@ def test_another_model_can_be_tried_on_some_of_the_stored_features(spark, sample
 
 
 def test_a_linear_model_on_weekly_features_can_be_backtested(spark, awkward, no_broadcast, tmp_path):
-    result = prediction.backtest_purchase_model(spark, awkward, str(tmp_path), ratios=(1, 3))
+    result = prediction.backtest_purchase_model(spark, awkward, str(tmp_path), ratios=(1, 3)).collect()
     lists, _ = check_backtest(result, awkward, tmp_path, open_carts(awkward, "2014-12-17"))
     assert list(lists) == [1, 3]
 
@@ -147,7 +154,7 @@ def test_imported_features_beat_chance_on_the_test_day(spark, tmp_path):
         SELECT user_id, item_id FROM ({DENSE_EXAMPLES}) SEMI JOIN item_catalog USING (item_id)
         WHERE layout = 'imported_test'
     """
-    result = supplied_features.backtest_imported_features(spark, source, str(tmp_path))
+    result = supplied_features.backtest_imported_features(spark, source, str(tmp_path)).collect()
     lists, chance = check_backtest(result, source, tmp_path, set(run_sql(source, offered).fetchall()))
     assert all(np.mean([row.is_hit for row in rows]) >= 2 * chance for rows in lists.values())
     for layout in ("dense_labeled", "dense_keyed"):

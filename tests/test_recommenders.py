@@ -4,7 +4,9 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from clickloom.models.als import AlsSettings, FactorModel, Trial, best_trial, fit_als, prepare_ratings
+from clickloom.models.als import IndexedRatings, Trial, best_trial, prepare_ratings
+from clickloom.models.factors import AlsSettings, FactorModel
+from clickloom.models.pooled_als import PooledRatings
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.plans.movies import recommendation as movies
 from clickloom.plans.movies.reports_sql import MOVIE_MEAN_ERRORS, USABLE
@@ -14,6 +16,14 @@ from tests.brute_force import visit_counts
 from tests.support import lines_in, rows_of, run_sql
 
 PAIRS = "user_id bigint, news_id bigint"
+SLOW_JOBS = (
+    news.recommend_news_explicit,
+    news.recommend_news_implicit,
+    news.evaluate_news_holdout,
+    news.tune_news_recommenders,
+    movies.tune_movie_recommender,
+    movies.tune_movie_implicit,
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,17 +59,40 @@ def test_places_equal_a_full_sort(handmade, table, block_size):
     assert rows_of(place_targets(model, seen, table(targets, PAIRS), block_size)) == expected != []
 
 
-def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table, no_broadcast):
+@pytest.mark.parametrize("most_per_key", [1_000, 10], ids=["Spark ML", "pooled"])
+def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table, most_per_key):
     draw = np.random.default_rng(0)
     truth = draw.uniform(0.5, 1.5, (40, 2)) @ draw.uniform(0.5, 1.5, (2, 30))
     cells = [(user << 32, -item << 32, float(truth[user, item])) for user in range(40) for item in range(30)]
     train, test = ([cell for at, cell in enumerate(cells) if bool(at % 7) == keep] for keep in (True, False))
 
     schema = f"{PAIRS}, rating double"
-    model = fit_als(prepare_ratings(table(train, schema), "news_id"), AlsSettings(2, 0.001, iterations=12))
+    model = prepare_ratings(table(train, schema), "news_id", most_per_key).fit(AlsSettings(2, 0.001, iterations=12))
     assert model.rmse(table([*test, (1, 1, 99.0)], schema)) < 0.1 * truth.std()
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+@pytest.mark.parametrize("most_per_key, kind", [(200, IndexedRatings), (50, PooledRatings)])
+def test_both_solvers_minimise_the_same_loss_over_unmerged_ratings(table, no_broadcast, implicit, most_per_key, kind):
+    draw = np.random.default_rng(1)
+    users, items = draw.integers(0, 12, 300), draw.choice([0, 0, 0, 1, 2, 3, 4, 5, 6], 300)
+    stars = np.where(users == 11, 0, draw.choice([-1, 0, 1, 1, 3], 300))
+    training = prepare_ratings(table(zip(users, items, stars), f"{PAIRS}, rating int"), "news_id", most_per_key)
+    assert isinstance(training, kind)
+
+    model = training.fit(AlsSettings(3, 0.1, iterations=2, implicit=implicit, confidence=2.0))
+    traits = np.array([factors for _, factors in rows_of(model.items.select("news_id", "item_factors"))])
+    assert (model.user_count, model.item_count) == (12, 7)
+    for user, fitted in rows_of(model.users.select("user_id", "user_factors")):
+        rated, given = traits[items[users == user]], stars[users == user]
+        if implicit:
+            left = traits.T @ traits + (rated.T * 2 * abs(given)) @ rated + 0.1 * sum(given > 0) * np.eye(3)
+            right = rated.T @ np.where(given > 0, 1 + 2 * given, 0)
+        else:
+            left, right = rated.T @ rated + 0.1 * len(given) * np.eye(3), rated.T @ given
+        assert fitted == pytest.approx(np.linalg.solve(left, right), abs=1e-5)
+
+
 def test_the_smaller_settings_win_a_tie():
     grid = AlsSettings().grid(factors=(12, 8), iterations=(20, 10))
     errors = (0.5, 0.5, 0.5, None)
@@ -68,8 +101,8 @@ def test_the_smaller_settings_win_a_tie():
 
 
 @pytest.mark.parametrize("job, count", [(news.recommend_news_explicit, 3), (news.recommend_news_implicit, 1)])
-def test_every_reader_gets_unread_articles_that_others_like(spark, sample, tmp_path, job, count):
-    visited, recommended = visit_counts(sample), job(spark, sample, str(tmp_path)).collect()
+def test_every_reader_gets_unread_articles_that_others_like(sample, outcome, job, count):
+    visited, (recommended, folder) = visit_counts(sample), outcome(job)
     pairs = [(row.user_id, row.news_id) for row in sorted(recommended)]
     assert Counter(user for user, _ in set(pairs)) == {user: count for user, _ in visited}
     assert not set(pairs) & set(visited)
@@ -78,11 +111,11 @@ def test_every_reader_gets_unread_articles_that_others_like(spark, sample, tmp_p
     readers = Counter(article for _, article in visited)
     assert mean(readers[article] for _, article in pairs) > mean(readers.values())
     assert len({article for _, article in pairs}) >= 20
-    assert lines_in(tmp_path / "submission") == ["userid,newsid", *(f"{user},{article}" for user, article in pairs)]
+    assert lines_in(folder / "submission") == ["userid,newsid", *(f"{user},{article}" for user, article in pairs)]
 
 
-def test_held_out_articles_rank_well_above_chance(spark, sample):
-    results = news.evaluate_news_holdout(spark, sample).collect()
+def test_held_out_articles_rank_well_above_chance(sample, outcome):
+    results, _ = outcome(news.evaluate_news_holdout)
     train = defaultdict(set)
     for _, user, article, _ in run_sql(sample, IMPLICIT_POSITIVES).fetchall():
         train[user].add(article)
@@ -96,12 +129,12 @@ def test_held_out_articles_rank_well_above_chance(spark, sample):
     assert mean(row.place / row.candidates for row in results if row.place) < 0.4
 
 
-def test_news_tuning_picks_one_winner_per_feedback(spark, sample, tmp_path):
-    report = news.tune_news_recommenders(spark, sample, str(tmp_path)).collect()
+def test_news_tuning_picks_one_winner_per_feedback(sample, outcome):
+    report, folder = outcome(news.tune_news_recommenders)
     for feedback in ("explicit", "implicit"):
         rows = sorted((row for row in report if row.feedback == feedback), key=lambda row: row.validation_rmse)
         assert [row.is_best for row in rows] == [True, False, False, False]
-        header, *lines = lines_in(tmp_path / feedback / "submission")
+        header, *lines = lines_in(folder / feedback / "submission")
         pairs = {tuple(map(int, line.split(","))) for line in lines}
         assert header == "userid,newsid"
         assert not pairs & set(visit_counts(sample))
@@ -109,8 +142,8 @@ def test_news_tuning_picks_one_winner_per_feedback(spark, sample, tmp_path):
     assert all(row.train_rmse < row.validation_rmse for row in report if row.feedback == "explicit")
 
 
-def test_the_tuned_rating_model_beats_the_mean(spark, sample):
-    best, *others = movies.tune_movie_recommender(spark, sample).orderBy("validation_rmse").collect()
+def test_the_tuned_rating_model_beats_the_mean(sample, outcome):
+    best, *others = sorted(outcome(movies.tune_movie_recommender)[0], key=lambda row: row.validation_rmse)
     sizes = f"WITH {USABLE} SELECT count_if(digit < 6), count_if(digit IN (6, 7)), count_if(digit > 7) FROM usable"
     assert [(best.train_rows, best.validation_rows, best.test_rows)] == run_sql(sample, sizes).fetchall()
     assert best.baseline_rmse == pytest.approx(run_sql(sample, MOVIE_MEAN_ERRORS).fetchall()[0][3])
@@ -118,8 +151,8 @@ def test_the_tuned_rating_model_beats_the_mean(spark, sample):
     assert [(row.is_best, row.test_rmse, row.improvement_pct) for row in others] == [(False, None, None)] * 7
 
 
-def test_the_tuned_like_model_beats_predicting_nothing(spark, sample):
-    report = movies.tune_movie_implicit(spark, sample).orderBy("validation_rmse").collect()
+def test_the_tuned_like_model_beats_predicting_nothing(sample, outcome):
+    report = sorted(outcome(movies.tune_movie_implicit)[0], key=lambda row: row.validation_rmse)
     error_of_zero = f"WITH {USABLE} SELECT sqrt(avg((rating >= 4)::INTEGER)) FROM usable WHERE digit > 7"
     assert [row.is_best for row in report] == [True, False, False, False]
     assert report[0].test_rmse < run_sql(sample, error_of_zero).fetchall()[0][0]
