@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.hashing import uniform
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.operators.joins import join_lookup
-from clickloom.workspace import materialize
+from clickloom.sources.tables import write_table
+from clickloom.workspace import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,14 @@ class PooledRatings:
         return cls(item, materialize(pairs))
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """Every half-step is stored, so a lost executor costs at most that one."""
+        """Each half-step replaces its side's table in the shared folder, so a lost executor costs at most one."""
+        folder = scratch_folder(self.pairs.sparkSession)
         terms = self.pairs.select("user_id", self.item, *_loss_terms(settings))
         start = F.array(*(uniform(["user_id"], settings.seed, f"factor {at}") - 0.5 for at in range(settings.factors)))
         users = materialize(self.pairs.select("user_id").distinct().withColumn("factors", start))
         for _ in range(settings.iterations):
-            items = _solve_for(self.item, terms, users, settings)
-            users = _solve_for("user_id", terms, items, settings)
+            items = write_table(_solve_for(self.item, terms, users, settings), f"{folder}/items")
+            users = write_table(_solve_for("user_id", terms, items, settings), f"{folder}/users")
         users, items = users.toDF("user_id", "user_factors"), items.toDF(self.item, "item_factors")
         return FactorModel(self.item, settings, users, items, users.count(), items.count())
 
@@ -92,7 +94,7 @@ def _solve_for(key: str, terms: DataFrame, fixed: DataFrame, settings: AlsSettin
             factors = pa.FixedSizeListArray.from_arrays(solved.astype(np.float32).ravel(), size)
             yield pa.record_batch({key: batch[key], "factors": factors.cast(pa.list_(pa.float32()))})
 
-    return materialize(equations.mapInArrow(solve, f"{key} bigint, factors array<float>"))
+    return equations.mapInArrow(solve, f"{key} bigint, factors array<float>")
 
 
 def _sums(expressions: list[str]) -> Column:

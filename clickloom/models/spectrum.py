@@ -20,7 +20,8 @@ from clickloom.operators.joins import join_lookup
 from clickloom.operators.matrix import multiply_rows
 from clickloom.operators.ranking import index_ids
 from clickloom.operators.sampling import DEFAULT_SEED
-from clickloom.workspace import materialize
+from clickloom.sources.tables import write_table
+from clickloom.workspace import materialize, scratch_folder
 
 # Singular values up to this share of the largest cannot be told from rounding noise and are left out.
 NEGLIGIBLE = 1e-6
@@ -107,17 +108,18 @@ def _gram_times(sparse_rows: DataFrame, block: np.ndarray) -> np.ndarray:
 
 def _subspace_iteration(cells: DataFrame, columns: DataFrame, count: int) -> np.ndarray:
     """Multiply a distributed block by the matrix and its transpose in turn (Halko, Martinsson and Tropp, 2011)."""
-    size = VECTORS_PER_VALUE * count
+    size, folder = VECTORS_PER_VALUE * count, scratch_folder(cells.sparkSession)
     start = F.array(*(uniform(["col_id"], DEFAULT_SEED, f"start {at}") - 0.5 for at in range(size)))
     block, previous = columns.select(F.col("col_id").alias("row_id"), start.alias("row_values")), np.empty(0)
     for side, other_side in islice(cycle([("col_id", "row_id"), ("row_id", "col_id")]), MAX_PASSES):
         weighted = join_lookup(cells, block.withColumnRenamed("row_id", side), [side])
-        image = materialize(weighted.groupBy(F.col(other_side).alias("row_id")).agg(_vector_sum(size, "entry_value")))
+        product = weighted.groupBy(F.col(other_side).alias("row_id")).agg(_vector_sum(size, "entry_value"))
+        image = write_table(product, f"{folder}/image")
         sigma, v = right_singular_vectors(image, size, NEGLIGIBLE**2)
         leading = sigma[:count]
         if leading.shape == previous.shape and np.allclose(leading, previous, CHANGE_TOLERANCE, 0):
             return leading
-        block, size, previous = materialize(multiply_rows(image, v / sigma)), len(sigma), leading
+        block, size, previous = write_table(multiply_rows(image, v / sigma), f"{folder}/block"), len(sigma), leading
     raise ArithmeticError(f"the singular values did not settle within {MAX_PASSES} passes")
 
 

@@ -74,7 +74,7 @@ def compare_rules(log: DataFrame, catalog: DataFrame, rules: Mapping[Any, Rule],
     """Score each rule against the catalog purchases of ``target``. All rules share one aggregation of the log."""
     day, truth = event_day(log), bought(DayRange.single(target))
     days_read = sorted({day_read for rule in (truth, *rules.values()) for day_read in rule.days.days()})
-    events = restrict_to_catalog(log.where(day.isin(days_read)), catalog)
+    events = restrict_to_catalog(log.where(day.between(days_read[0], days_read[-1]) & day.isin(days_read)), catalog)
 
     columns = {key: f"rule_{position}" for position, key in enumerate(rules)}
     verdicts = events.groupBy(PAIR).agg(
@@ -161,10 +161,12 @@ def _with_conversion_so_far(candidates: DataFrame, history: DataFrame, rule_days
     if fits_broadcast(candidates):
         events = events.join(F.broadcast(candidates.select(PAIR)), PAIR, "left_semi")
     first_day = F.lit(rule_days.first)
-    known_on = first_day if rule_days.length == 1 else F.greatest(event_day(events), first_day)
-    counts = events.groupBy(*PAIR, known_on.alias("known_on")).agg(
-        F.count_if(did("click")).alias("clicks"), F.count_if(did("buy")).alias("buys")
-    )
+    tallies = F.count_if(did("click")).alias("clicks"), F.count_if(did("buy")).alias("buys")
+    if rule_days.length == 1:
+        # Grouped by the pair alone, the counts need no second shuffle for the join.
+        counts = events.groupBy(PAIR).agg(*tallies).withColumn("known_on", first_day)
+    else:
+        counts = events.groupBy(*PAIR, F.greatest(event_day(events), first_day).alias("known_on")).agg(*tallies)
     return (
         counts.join(candidates, PAIR)
         .where(F.col("known_on") <= F.col("event_day"))

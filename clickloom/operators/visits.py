@@ -18,13 +18,13 @@ def visit_day(zone: str) -> Column:
     return to_wall_clock(F.col("visit_epoch"), zone).cast("date")
 
 
-def clean_visits(visits: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+def clean_visits(visits: DataFrame, zone: str = SITE_ZONE, repair_any_early: bool = False) -> DataFrame:
     """Give every visit a believable publish time, and its age.
 
     1. ``post_source = 'given'``: the publish text is a real time.
     2. ``'imputed'``: it is not, and the article's earliest visit among such rows stands in.
-    3. ``'repaired'``: some visit came a day or more before publication, so all the article's rows take its
-       earliest visit instead.
+    3. ``'repaired'``: some visit came a day or more before publication (with ``repair_any_early``, even a
+       second), so all the article's rows take its earliest visit instead.
 
     Adds ``visit_ts``, ``post_ts``, ``post_epoch``, ``post_source`` and ``age_days``, the days begun since
     publication. One narrow aggregation yields what both corrections need, since an imputed time is never later
@@ -32,9 +32,10 @@ def clean_visits(visits: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     """
     visit, given = F.col("visit_epoch"), F.col("_given")
     parsed = visits.withColumn("_given", to_epoch_seconds(parse_publish_time(F.col("post_text")), zone))
+    is_impossible = visit <= given - (1 if repair_any_early else SECONDS_PER_DAY)
     corrections = parsed.groupBy("news_id").agg(
         F.min(F.when(given.isNull(), visit)).alias("_imputed"),
-        F.when(F.bool_or(visit <= given - SECONDS_PER_DAY), F.min(visit)).alias("_repaired"),
+        F.when(F.bool_or(is_impossible), F.min(visit)).alias("_repaired"),
     )
     corrections = corrections.where(F.coalesce("_repaired", "_imputed").isNotNull())
 

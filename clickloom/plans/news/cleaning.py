@@ -35,11 +35,18 @@ def ingest_visit_files(
     return lines.select("line_id", "accepted", "user_id", "news_id", "visit_ts", "post_ts", *TEXTS)
 
 
-def clean_visit_log(spark: SparkSession, source: str, output: str | None = None, *, zone: str = SITE_ZONE) -> DataFrame:
+def clean_visit_log(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    zone: str = SITE_ZONE,
+    repair_any_early: bool = False,
+) -> DataFrame:
     """Write the clean visit table, with missing publish times filled and impossible ones repaired, and visit ages."""
     folder = output_folder(spark, output, "clean_visit_log")
     columns = ["seq", "user_id", "news_id", "visit_ts", "post_ts", "age_days", "post_source"]
-    cleaned = visits.clean_visits(read_visits(spark, source), zone)
+    cleaned = visits.clean_visits(read_visits(spark, source), zone, repair_any_early)
     stored = write_table(cleaned.select(*columns, *TEXTS), f"{folder}/clean_visits")
     write_table(stored.select("seq", "user_id", "news_id", "age_days"), f"{folder}/visit_ages")
     return stored.select(columns)

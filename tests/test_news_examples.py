@@ -39,6 +39,11 @@ def test_one_visit_a_full_day_early_repairs_its_whole_article(log_of):
     assert rows_of(cleaned.select("seq", "age_days", "post_source")) == expected
 
 
+def test_any_early_visit_can_be_made_to_repair(log_of):
+    cleaned = visits.clean_visits(log_of((1, 1, -1), (1, 2, 0)), repair_any_early=True)
+    assert rows_of(cleaned.select("news_id", "post_source")) == [(1, "repaired"), (2, "given")]
+
+
 def test_a_missing_time_comes_from_the_undated_rows_only(log_of):
     cleaned = visits.clean_visits(log_of((1, 1, 0), (2, 1, 3_600, None), (3, 1, 7_200, "2014年02月30日")))
     assert rows_of(cleaned.select("post_ts").where("post_source = 'imputed'")) == [(datetime(2014, 3, 9, 1),)] * 2

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.dates import DayRange
 from clickloom.operators import holdouts, pair_features, unseen, visits
-from clickloom.operators.labels import bought_pairs
+from clickloom.operators.labels import bought_pairs, label_pairs
+from clickloom.operators.rules import open_cart_candidates
 from clickloom.plans.news.site import read_visits
 from clickloom.plans.shop.rules import top_pairs_by_activity
-from clickloom.plans.shop.season import read_log
+from clickloom.plans.shop.season import PROMO_DAY, read_catalog, read_log
 from clickloom.sources.tables import append_batch, table_path
 from tests.support import plan_of
 
@@ -23,6 +24,13 @@ def test_29_pair_features_take_one_scan_and_one_shuffle(spark, sample):
     assert not any(step in plan for step in ("Expand", "ObjectHashAggregate", "Sort", "Python", "user_geohash"))
 
 
+def test_labels_and_conversion_reuse_the_shuffle_that_groups_the_pairs(spark, sample, no_broadcast):
+    log, catalog = read_log(spark, sample), read_catalog(spark, sample)
+    labeled = label_pairs(pair_features.trailing_counts(log, DayRange.before(DAY, 29)), log, DAY)
+    for joined in (labeled, open_cart_candidates(log, catalog, DayRange.single(DAY), PROMO_DAY)):
+        assert plan_of(joined).count("Exchange") == 2
+
+
 def test_day_and_behaviour_filters_reach_the_scan(spark, sample):
     pushed = plan_of(bought_pairs(read_log(spark, sample), DAY)).partition("PushedFilters")[2]
     assert all(condition in pushed for condition in ("EqualTo(behavior,4)", "GreaterThanOrEqual(ts", "LessThan(ts"))
