@@ -7,7 +7,7 @@ moves those that fall into a daylight-saving gap. The expressions here never do.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,13 +78,27 @@ def day_of_hour(number: Column) -> Column:
 
 def to_wall_clock(epoch_seconds: Column, zone: str) -> Column:
     """The time that clocks in ``zone`` show at a Unix time."""
+    offset = _fixed_offset(zone)
+    if offset is not None:
+        return F.timestamp_add("SECOND", epoch_seconds + offset, _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("SECOND", epoch_seconds, _epoch()))
 
 
 def to_epoch_seconds(wall_clock: Column, zone: str) -> Column:
     """The Unix time at which clocks in ``zone`` show ``wall_clock``."""
+    offset = _fixed_offset(zone)
+    if offset is not None:
+        return (wall_clock - _epoch()).cast("long") - offset
     return (F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock) - _epoch()).cast("long")
 
 
+def _fixed_offset(zone: str) -> int | None:
+    """The seconds that a zone such as ``+08:00`` is ahead of UTC. Adding them spares a zone lookup for every row."""
+    try:
+        return int(datetime.strptime(zone, "%z").utcoffset().total_seconds())
+    except ValueError:
+        return None
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -18,15 +18,15 @@ from clickloom.sources.text import export_delimited, write_submission
 from clickloom.workspace import materialize
 
 
-def best_pairs(scorer: Scorer, candidates: DataFrame, count: int) -> DataFrame:
-    """The ``count`` highest scored candidates, as ``(place, user_id, item_id, score)``."""
-    scored = scorer.score(candidates).select(*PAIR, "score")
-    return top_rows(scored, [F.desc("score"), *PAIR], count).select("place", *PAIR, "score")
+def best_pairs(scored: DataFrame, count: int, score: str = "score") -> DataFrame:
+    """The ``count`` pairs with the highest score, as ``(place, user_id, item_id, score)``."""
+    narrow = scored.select(*PAIR, F.col(score).alias("score"))
+    return top_rows(narrow, [F.desc("score"), *PAIR], count).select("place", *PAIR, "score")
 
 
 def submit_best_pairs(scorer: Scorer, candidates: DataFrame, count: int, folder: str) -> DataFrame:
     """Store the best candidates with their scores, and write them as a headerless ``user,item`` file, best first."""
-    best = write_table(best_pairs(scorer, candidates, count), f"{folder}/predictions")
+    best = write_table(best_pairs(scorer.score(candidates), count), f"{folder}/predictions")
     write_submission(best, f"{folder}/submission", PAIR, order=["place"])
     return best
 
@@ -34,22 +34,29 @@ def submit_best_pairs(scorer: Scorer, candidates: DataFrame, count: int, folder:
 def compare_samples(
     samples: Mapping[int, DataFrame],
     fit: Callable[[DataFrame], Scorer],
-    stored_candidates: DataFrame,
+    candidates: DataFrame,
     targets: DataFrame,
     folder: str,
     count: int | None = None,
 ) -> DataFrame:
     """Train on each sample, predict the ``count`` best candidates, and mark those that are among ``targets``.
 
-    By default as many pairs are predicted as there are targets. Each ratio's sample and predictions are written
-    under ``folder``, along with one ``report`` of precision, recall and F1 per ratio.
+    By default as many pairs are predicted as there are targets. All models score the candidates in one pass, so
+    their wide rows are never stored. Each ratio's sample and predictions are written under ``folder``, along with
+    one ``report`` of precision, recall and F1 per ratio.
     """
     spark, targets = targets.sparkSession, materialize(targets)
     actual = targets.count()
 
+    def train(ratio: int) -> Scorer:
+        return fit(write_table(samples[ratio], f"{folder}/training_samples/neg_ratio={ratio}"))
+
+    for ratio, scorer in zip(samples, run_each(spark, train, samples)):
+        candidates = scorer.score(candidates).withColumnRenamed("score", f"score_{ratio}")
+    scores = materialize(candidates.select(*PAIR, *(f"score_{ratio}" for ratio in samples)))
+
     def predict(ratio: int) -> DataFrame:
-        scorer = fit(write_table(samples[ratio], f"{folder}/training_samples/neg_ratio={ratio}"))
-        best = best_pairs(scorer, stored_candidates, actual if count is None else count)
+        best = best_pairs(scores, actual if count is None else count, f"score_{ratio}")
         return write_table(best, f"{folder}/predictions/neg_ratio={ratio}").withColumn("neg_ratio", F.lit(ratio))
 
     predictions = mark_hits(union_all(run_each(spark, predict, samples)), targets, PAIR)

@@ -25,8 +25,8 @@ ESTIMATORS = {
     "linear": partial(LinearRegression, fitIntercept=False, maxIter=1_000, tol=1e-12),
 }
 
-# Every partition shuffles a histogram for every tree node, so small training sets get few partitions.
-LEAST_ROWS_PER_TASK = 1_500
+# Every partition shuffles a histogram for every tree node, so one is added only for this many rows times trees.
+LEAST_WORK_PER_TASK = 120_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -54,7 +54,8 @@ def fit_scorer(model: ModelName, stored_training: DataFrame, features: Column, s
     vectors = stored_training.select(F.col("label").cast("double"), features.alias("_vector"))
     if estimator.hasParam("seed"):
         # Trees draw per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
-        tasks = tasks_for(vectors.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        trees_at_once = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
+        tasks = tasks_for(vectors.sparkSession, rows, LEAST_WORK_PER_TASK // trees_at_once, MOST_ROWS_PER_TASK)
         vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
         estimator.setSeed(seed)
     return Scorer(features, estimator.fit(vectors))

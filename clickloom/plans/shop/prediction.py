@@ -165,7 +165,7 @@ def backtest_purchase_model(
     samples, candidates = run_all(
         spark,
         lambda: builder.training_samples(test_day - timedelta(1), ratios, seed),
-        lambda: materialize(builder.candidates(test_day, open_carts_only)),
+        lambda: builder.candidates(test_day, open_carts_only),
     )
     fit = partial(fit_scorer, model, features=_features_of(candidates, only_features), seed=seed)
     return compare_samples(samples, fit, candidates, targets, folder, count)

@@ -94,7 +94,7 @@ def backtest_imported_features(
         line = files.dense_line(values, labeled=False, keyed=True)
         write_lines(examples, line, f"{folder}/{files.DENSE_KEYED.name}")
         pairs = restrict_to_catalog(examples, catalog)
-        return materialize(keep_open_carts(pairs, log, test_day) if open_carts_only else pairs)
+        return keep_open_carts(pairs, log, test_day) if open_carts_only else pairs
 
     samples, candidates = run_all(spark, training_samples, catalog_pairs)
     fit = partial(fit_scorer, model, features=array_to_vector("features"), seed=seed)

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Return ``output``, or a new folder named after the job if the caller gave none."""
     if output:
-        return output.rstrip("/")
+        return str(output).rstrip("/")
     return f"{shared_folder(spark)}/clickloom/outputs/{job}-{uuid.uuid4().hex}"
 
 

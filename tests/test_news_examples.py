@@ -55,6 +55,12 @@ def test_publish_times_use_the_24_hour_clock_in_the_given_zone(log_of):
     assert rows_of(visits.clean_visits(log, "Europe/Berlin").select("visit_ts", "post_ts", "post_epoch")) == [expected]
 
 
+@pytest.mark.parametrize("offset, name", [("+08:00", "Asia/Shanghai"), ("-09:30", "Pacific/Marquesas")])
+def test_a_fixed_offset_agrees_with_its_named_zone(log_of, offset, name):
+    log = log_of((1, 1, DAY), (2, 1, 5, None))
+    assert rows_of(visits.clean_visits(log, offset)) == rows_of(visits.clean_visits(log, name))
+
+
 def test_tied_last_visits_give_the_same_holdout_twice(log_of):
     held_out = holdouts.last_visits(log_of((1, 7, 1), (1, 8, 5), (1, 9, 5), (2, 7, 1)), 2)
     expected = [(1, 1, 9, 2), (1, 2, 9, 2), (2, 1, 7, 1)]
