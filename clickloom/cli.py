@@ -51,6 +51,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="clickloom", description="Behaviour-log analytics and recommendation.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():

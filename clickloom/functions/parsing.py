@@ -25,10 +25,12 @@ def parse_as(text: Column, pattern: str, data_type: str) -> Column:
 
 
 def parse_identifier(text: Column) -> Column:
+    """One to eighteen ASCII digits, without sign or spaces."""
     return parse_as(text, IDENTIFIER, "long")
 
 
 def parse_event_hour(text: Column) -> Column:
+    """A real date and an hour from 00 to 23."""
     return F.when(matches(text, EVENT_HOUR), _wall_clock(text))
 
 

@@ -87,6 +87,8 @@ TrainingRatings = IndexedRatings | PooledRatings
 
 @dataclass(frozen=True)
 class Trial:
+    """A fitted model and its error on the validation ratings, None if it could predict none of them."""
+
     model: FactorModel
     validation_rmse: float | None
 

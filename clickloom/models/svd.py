@@ -22,6 +22,8 @@ SIGMA_SCHEMA = "component int, sigma double"
 
 @dataclass(frozen=True)
 class FactorFolders:
+    """Where the three factors of a decomposition are stored."""
+
     u: str
     sigma: str
     v: str

@@ -91,6 +91,7 @@ def root_mean_squared_error(prediction: Column) -> Column:
 
 
 def improvement_pct(baseline_error: Column, model_error: Column) -> Column:
+    """By how many percent the model's error is below the baseline's; null if that is 0."""
     return F.try_divide(100 * (baseline_error - model_error), baseline_error)
 
 

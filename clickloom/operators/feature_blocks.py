@@ -41,6 +41,7 @@ def as_events(log: DataFrame) -> DataFrame:
 
 
 def event_counts(behaviors: Sequence[str] = BUY_SECOND_ORDER) -> dict[str, str]:
+    """Events per behaviour, repeats included."""
     return {f"{behavior}_n": f"count_if(is_{behavior})" for behavior in behaviors}
 
 
@@ -74,6 +75,7 @@ def weekly_counts(target: date, skip_day: date) -> dict[str, str]:
 
 
 def weekday_buys() -> dict[str, str]:
+    """Buys on each day of the week, from Monday to Sunday."""
     return {f"buys_{name}": f"count_if(is_buy AND weekday(day) = {number})" for number, name in enumerate(WEEKDAYS)}
 
 

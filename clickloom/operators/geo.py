@@ -9,6 +9,7 @@ from clickloom.operators.joins import join_lookup
 
 
 def is_blank(geohash: str) -> Column:
+    """Whether a location is missing, which the logs write as null or as the empty string."""
     return F.coalesce(geohash, F.lit("")) == ""
 
 

@@ -37,11 +37,12 @@ def join_lookup(
 
 
 def join_unskewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows without hot keys, such as one row per key, to a lookup that Spark broadcasts if it is small enough.
+    """Join rows without hot keys, such as one row per key, to a lookup that is broadcast if it is small enough.
 
     There is no salt, so rows that were just grouped by the keys are not shuffled again.
     """
-    return rows.join(measured(lookup), list(keys), how)
+    lookup = measured(lookup)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(keys), how)
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

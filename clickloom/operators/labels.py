@@ -15,6 +15,7 @@ from clickloom.operators.joins import join_lookup, join_unskewed
 
 
 def bought_pairs(log: DataFrame, day: date) -> DataFrame:
+    """The distinct pairs bought on ``day``, in the catalog or not."""
     return distinct_pairs(filter_events(log, DayRange.single(day), ["buy"]))
 
 

@@ -13,6 +13,7 @@ LIKE_THRESHOLD = 4.0
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows whose rating is a finite number."""
     return ratings.where(is_finite(F.col("rating")))
 
 

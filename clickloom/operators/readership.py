@@ -9,10 +9,12 @@ from clickloom.operators.visits import SITE_ZONE, visit_day
 
 
 def visit_counts(visits: DataFrame) -> DataFrame:
+    """Visits per reader and article."""
     return visits.groupBy("user_id", "news_id").agg(F.count("*").alias("visits"))
 
 
 def reader_totals(visits: DataFrame) -> DataFrame:
+    """Per reader: visits and distinct articles."""
     return visits.groupBy("user_id").agg(F.count("*").alias("visits"), F.count_distinct("news_id").alias("articles"))
 
 
@@ -22,6 +24,7 @@ def repeat_readers(visits: DataFrame) -> DataFrame:
 
 
 def article_features(visits: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """Per article: visits, distinct readers, and distinct days with a visit by the calendar of ``zone``."""
     return visits.groupBy("news_id").agg(
         F.count("*").alias("visits"),
         F.count_distinct("user_id").alias("readers"),

@@ -16,6 +16,8 @@ from clickloom.functions.hashing import bucket, each_bucket
 
 @dataclass(frozen=True)
 class Tiling:
+    """Both sides come back with a ``tile`` column and partitioned by it, ready to be joined or cogrouped."""
+
     shards: int
     blocks: int
 

@@ -15,6 +15,7 @@ SITE_ZONE = "+08:00"
 
 
 def visit_day(zone: str) -> Column:
+    """A visit's date by the calendar of ``zone``."""
     return to_wall_clock(F.col("visit_epoch"), zone).cast("date")
 
 

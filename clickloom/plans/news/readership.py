@@ -57,7 +57,8 @@ def stream_article_daily_visits(
 ) -> DataFrame:
     """Bring each article's daily visit and reader counts up to date with the visits that have arrived."""
     arriving = stream_table(spark, source, "news_visits", files_per_batch)
-    return track_daily_visits(arriving, output_folder(spark, output, "stream_article_daily_visits"), zone, follow)
+    folder = output_folder(spark, output, "stream_article_daily_visits")
+    return track_daily_visits(arriving, f"{folder}/daily_visits", zone, follow)
 
 
 def stream_latest_visits(
@@ -70,4 +71,5 @@ def stream_latest_visits(
 ) -> DataFrame:
     """Bring each reader's latest visit and visit count up to date with the visits that have arrived."""
     arriving = stream_table(spark, source, "news_visits", files_per_batch)
-    return track_latest_visits(arriving, output_folder(spark, output, "stream_latest_visits"), follow)
+    folder = output_folder(spark, output, "stream_latest_visits")
+    return track_latest_visits(arriving, f"{folder}/latest_visits", follow)

@@ -78,7 +78,7 @@ def stream_catalog_events(
     """Append arriving events of catalog items to a log stored by date; return its counts per day and behaviour."""
     arriving = stream_table(spark, source, "behavior_log", files_per_batch)
     folder = output_folder(spark, output, "stream_catalog_events")
-    return archive_catalog_events(arriving, read_catalog(spark, source), folder, follow)
+    return archive_catalog_events(arriving, read_catalog(spark, source), f"{folder}/catalog_events", follow)
 
 
 def stream_open_carts(
@@ -91,4 +91,4 @@ def stream_open_carts(
 ) -> DataFrame:
     """Bring each day's list of pairs carted and not bought up to date with the events that have arrived."""
     arriving = stream_table(spark, source, "behavior_log", files_per_batch)
-    return track_open_carts(arriving, output_folder(spark, output, "stream_open_carts"), follow)
+    return track_open_carts(arriving, f"{output_folder(spark, output, 'stream_open_carts')}/open_carts", follow)

@@ -15,14 +15,17 @@ from clickloom.sources.text import TAB, split_fields
 
 
 def required(text: Column, value: Column) -> Column:
+    """The field must parse."""
     return value.isNotNull()
 
 
 def optional(text: Column, value: Column) -> Column:
+    """The field must parse or be empty."""
     return value.isNotNull() | (text == "")
 
 
 def unchecked(text: Column, value: Column) -> Column:
+    """Any text will do."""
     return F.lit(True)
 
 
@@ -41,6 +44,8 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
+    """A kind of delivered file: one record per line, with these fields in this order."""
+
     name: str
     separator: str
     fields: tuple[Field, ...]
