@@ -22,7 +22,7 @@ ESTIMATORS = {
     "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32),
     "small_forest": partial(RandomForestRegressor, numTrees=3, maxDepth=4, maxBins=32),
     "boosted_trees": partial(GBTRegressor, maxIter=3, maxDepth=5),
-    "linear": partial(LinearRegression, fitIntercept=False, maxIter=1_000, tol=1e-12),
+    "linear": partial(LinearRegression, fitIntercept=False, maxIter=1_000, tol=1e-9),
 }
 
 # Every partition shuffles a histogram for every tree node, so one is added only for this many rows times trees.
