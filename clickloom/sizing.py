@@ -27,6 +27,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_stored or fits_broadcast(rows) else materialize(rows)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows as a stored table. Columns picked from one are returned as they are."""
+    plan = _plan(rows)
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return rows if source.children().isEmpty() else materialize(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
