@@ -21,7 +21,7 @@ from clickloom.workspace import materialize
 def best_pairs(scored: DataFrame, count: int, score: str = "score") -> DataFrame:
     """The ``count`` pairs with the highest score, as ``(place, user_id, item_id, score)``."""
     narrow = scored.select(*PAIR, F.col(score).alias("score"))
-    return top_rows(narrow, [F.desc("score"), *PAIR], count).select("place", *PAIR, "score")
+    return top_rows(narrow, [-F.col("score"), *PAIR], count).select("place", *PAIR, "score")
 
 
 def submit_best_pairs(scorer: Scorer, candidates: DataFrame, count: int, folder: str) -> DataFrame:

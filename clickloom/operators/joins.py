@@ -46,9 +46,8 @@ def join_unskewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of ``rows`` as the lookup of a semi or anti join. Repeats are removed only where they are a burden."""
-    listed = rows.select(*keys)
-    return listed if fits_broadcast(listed) else measured(listed.distinct())
+    """The keys of ``rows`` as the lookup of a semi or anti join, each once."""
+    return measured(rows.select(*keys).distinct())
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:

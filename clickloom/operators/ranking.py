@@ -9,11 +9,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.sizing import shuffle_partitions, stored
 from clickloom.workspace import materialize
 
 # Up to this length, a top list is merged from the top lists of all partitions.
 SHORT_LIST = 10_000
 
+# About this many rows of a long list are sampled to find where it ends.
+CUT_OFF_SAMPLE = 1_000
+
 # ``monotonically_increasing_id`` holds the partition above these bits and the position within it below them.
 POSITION_BITS = 33
 
@@ -35,11 +39,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Num
     ranges before it.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    stored = stored.withColumn("_range", F.shiftright("_id", POSITION_BITS).cast("int"))
-    offsets = _range_offsets(stored, {name: F.lit(1)})[name]
+    table = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    table = table.withColumn("_range", F.shiftright("_id", POSITION_BITS).cast("int"))
+    offsets = _range_offsets(table, {name: F.lit(1)})[name]
     position = F.col("_id").bitwiseAND((1 << POSITION_BITS) - 1)
-    numbered = stored.withColumn(name, _offset_of_range(offsets) + position + start)
+    numbered = table.withColumn(name, _offset_of_range(offsets) + position + start)
     return Numbered(numbered.drop("_id", "_range"), offsets[-1])
 
 
@@ -50,33 +54,58 @@ def index_ids(rows: DataFrame, column: str, name: str) -> Numbered:
 
 def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
     """Add, for each ``name: column`` of ``totals``, the integer column's sum up to and including the row."""
-    stored = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    offsets = _range_offsets(stored, totals)
+    table = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    offsets = _range_offsets(table, totals)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: _offset_of_range(offsets[name]) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return stored.withColumns(sums).drop("_range")
+    return table.withColumns(sums).drop("_range")
+
 
+def top_rows(rows: DataFrame, keys: Order, count: int) -> DataFrame:
+    """The first ``count`` rows by ascending ``keys``, with their ``place`` from 1. Negate a score to rank by it.
 
-def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, with their ``place`` from 1."""
+    A long list is exact like a short one, and sorts only the rows up to a cut-off that is shown to admit enough.
+    """
     if count <= SHORT_LIST:
-        return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    placed = number_rows(rows, order, "place", start=1).rows
+        return rows.orderBy(*keys).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*keys)))
+    placed = number_rows(_contenders(stored(rows), keys, count), keys, "place", start=1).rows
     return placed.where(F.col("place") <= count).withColumn("place", F.col("place").cast("int"))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of every group, with their ``place`` from 1.
 
-    Spark applies the limit in each partition before the shuffle, so a huge group sends only a few rows.
+    No task sorts a whole group. Spark applies a small limit in each partition before the shuffle; a larger one is
+    applied to salted parts of the group first.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def best(candidates: DataFrame, *salt: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *salt).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return best(rows)
+
+
+def _contenders(rows: DataFrame, keys: Order, count: int) -> DataFrame:
+    """At least the first ``count`` rows, and few more. A sample proposes the cut-off, and counting confirms it."""
+    key = F.struct(*((F.col(key) if isinstance(key, str) else key).alias(f"key{at}") for at, key in enumerate(keys)))
+    sample = rows.select(key.alias("key")).sample(CUT_OFF_SAMPLE / count, seed=0)
+    taken = CUT_OFF_SAMPLE * 5 // 4
+    while len(leaders := sample.orderBy("key").limit(taken).collect()) == taken:
+        cut_off = F.struct(*map(F.lit, leaders[-1].key)).cast(sample.schema["key"].dataType)
+        contenders = rows.where(key <= cut_off)
+        if contenders.count() >= count:
+            return contenders
+        taken *= 2
+    return rows
 
 
-def _range_offsets(stored: DataFrame, amounts: Mapping[str, Column | str]) -> dict[str, list[int]]:
+def _range_offsets(table: DataFrame, amounts: Mapping[str, Column | str]) -> dict[str, list[int]]:
     """For each amount, its sum before every range and, last, its total. Only one row per range is fetched."""
-    sums = stored.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
+    sums = table.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
     by_range = {row["_range"]: row for row in sums}
     ranges = [by_range.get(number) for number in range(max(by_range, default=0) + 1)]
     return {name: list(accumulate((row[name] if row else 0 for row in ranges), initial=0)) for name in amounts}

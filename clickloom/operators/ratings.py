@@ -35,7 +35,7 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 def most_rated(ratings: DataFrame, count: int) -> DataFrame:
     """The ``count`` movies with the most ``ratings``, with their ``place``."""
-    return top_rows(_ratings_per_movie(ratings), [F.desc("ratings"), "movie_id"], count)
+    return top_rows(_ratings_per_movie(ratings), [-F.col("ratings"), "movie_id"], count)
 
 
 def genre_frequency(movies: DataFrame, ratings: DataFrame) -> DataFrame:

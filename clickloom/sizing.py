@@ -11,11 +11,18 @@ from clickloom.workspace import materialize
 # Below this many bytes per core, Spark reads a table in fewer parts than there are cores.
 SMALL_BYTES_PER_CORE = 4 << 20
 
+MAX_BROADCAST_ROWS = 4_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether ``rows``, which has few rows per key, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The planner goes by compressed bytes, and a distinct key can take as little as one. So a table whose bytes
+    leave room for too many rows is also counted.
+    """
+    size = _estimated_bytes(rows)
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= threshold and (size <= MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -23,15 +30,17 @@ def measured(rows: DataFrame) -> DataFrame:
 
     The planner knows the size of a stored table, but its estimate for a filtered or grouped one runs far too high.
     """
-    is_stored = _plan(rows).children().isEmpty()
-    return rows if is_stored or fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows) else stored(rows)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows as a stored table. Columns picked from one are returned as they are."""
     plan = _plan(rows)
-    source = plan.child() if plan.nodeName() == "Project" else plan
-    return rows if source.children().isEmpty() else materialize(rows)
+    if plan.nodeName() == "Project":
+        columns = (plan.projectList().apply(place) for place in range(plan.projectList().size()))
+        if all((column.child() if column.nodeName() == "Alias" else column).children().isEmpty() for column in columns):
+            plan = plan.child()
+    return rows if plan.children().isEmpty() else materialize(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import LOOKUP_JOIN_TYPES, join_lookup
+from clickloom import sizing
+from clickloom.operators.joins import LOOKUP_JOIN_TYPES, join_lookup, key_set
+from clickloom.workspace import materialize
 from tests.support import plan_of, rows_of, session_settings
 
 ROWS = 60_000
@@ -48,3 +50,10 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
 def test_joins_that_would_repeat_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError):
         join_lookup(facts, lookup, ["key"], "full")
+
+
+def test_keys_that_compress_to_nothing_are_still_made_distinct_and_counted(spark, monkeypatch):
+    repeated = materialize(spark.range(2_000_000).selectExpr("id div 1000 AS key"))
+    assert key_set(repeated, ["key"]).count() == 2_000
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 3_000)
+    assert not sizing.fits_broadcast(repeated) and sizing.fits_broadcast(key_set(repeated, ["key"]))

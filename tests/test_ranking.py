@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import ranking
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -37,6 +37,27 @@ def test_running_totals_run_across_partitions(frame, rows):
 
 @pytest.mark.parametrize("count", [0, 3, ranking.SHORT_LIST + 1, 50_000])
 def test_short_and_long_top_lists(frame, rows, count):
-    top = ranking.top_rows(frame, [F.desc("weight"), "name"], count)
+    top = ranking.top_rows(frame, [-F.col("weight"), "name"], count)
     assert dict(top.dtypes)["place"] == "int"
     assert rows_of(top.select("place", "name")) == list(enumerate(heaviest_first(rows)[:count], 1))
+
+
+def test_a_long_top_list_sorts_little_more_than_itself(spark, monkeypatch):
+    scored = spark.range(400_000).selectExpr("id", "double(id % 3) AS score")
+    sorted_rows, number_rows = [], ranking.number_rows
+
+    def counting(rows, *arguments, **options):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(ranking, "number_rows", counting)
+    top = ranking.top_rows(scored, [-F.col("score"), "id"], 50_000)
+    assert rows_of(top.select("place", "id")) == list(enumerate(range(2, 150_000, 3), 1))
+    assert sorted_rows[0] < 75_000
+
+
+def test_a_limit_that_spark_does_not_push_down_is_applied_to_parts_of_a_group_first(frame, rows):
+    top = ranking.top_per_group(frame.withColumn("day", F.col("name") % 2), ["day"], [F.desc("weight"), "name"], 1_001)
+    assert plan_of(top).count("Window [") == 2
+    expected = heaviest_first(row for row in rows if row[0] % 2)[:1_001]
+    assert rows_of(top.where("day = 1").select("place", "name")) == list(enumerate(expected, 1))
