@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from clickloom.sources.feature_files import LAYOUTS, Layout, parse_dense, parse_sparse
 from clickloom.sources.feeds import FEED_OF_TABLE, parse_feed
 from clickloom.sources.tables import KEEP_EVERY_FILE, SCHEMAS, has_table, read_table, stream_table
-from clickloom.sources.text import read_lines, without_carriage_return
+from clickloom.sources.text import located_lines, read_lines, without_carriage_return
 from clickloom.workspace import exists, materialize
 
 LANDING_TABLE = "landing_lines"
@@ -62,13 +62,11 @@ def read_feed_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
 
 
 def stream_feed_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """The lines of a feed as a stream that yields every file once. Plain files come without a ``line_id`` column."""
+    """The lines of a feed as a stream that yields every file once. Those of plain files are not numbered yet."""
     if has_table(spark, source, LANDING_TABLE):
         return _lines_of_feed(stream_table(spark, source, LANDING_TABLE, FILES_PER_LOAD), feed)
     reader = spark.readStream.options(maxFileAge=KEEP_EVERY_FILE, maxFilesPerTrigger=FILES_PER_LOAD)
-    return reader.text(f"{source}/{feed}", lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"), without_carriage_return(F.col("value")).alias("raw_line")
-    )
+    return located_lines(reader.text(f"{source}/{feed}", lineSep="\n"))
 
 
 def read_example_lines(spark: SparkSession, source: str, layout: Layout) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.concurrency import run_each
 from clickloom.functions.formatting import delimited_line
+from clickloom.operators.joins import join_lookup
+from clickloom.operators.ranking import running_totals
+from clickloom.sources.tables import literal_table
+from clickloom.workspace import concatenate_files, matching_paths, materialize, scratch_folder
 
 TAB = "\t"
 
-# About a gigabyte of id pairs: the most that one task is asked to write into one submission file.
-SUBMISSION_ROWS_PER_FILE = 50_000_000
-
 
 def without_carriage_return(line: Column) -> Column:
     """Drop the one carriage return that a CRLF file leaves at the end of a line."""
@@ -28,15 +29,39 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.split(line, re.escape(separator), -1)
 
 
+def read_plain_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read LF or CRLF files as ``raw_line``, with the file and the split that each line comes from."""
+    return located_lines(spark.read.text(path, lineSep="\n"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read LF or CRLF files as ``(line_id, file_name, raw_line)``; ids ascend within a file and may have gaps."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+    """Read LF or CRLF files as ``(line_id, file_name, raw_line)``, numbered as by ``number_lines``."""
+    return number_lines(read_plain_lines(spark, path))
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """Turn a batch or stream of text files into ``(file_path, split_start, file_name, raw_line)``."""
+    return text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "_metadata.file_name",
         without_carriage_return(F.col("value")).alias("raw_line"),
     )
 
 
+def number_lines(located: DataFrame, start: int = 0) -> DataFrame:
+    """Number lines that come straight from their files without gaps, taking the files in order of their paths.
+
+    A line's number is its position in its split plus the sizes of the splits before that. So it does not depend on
+    how Spark cuts or orders the files, and no line is sorted.
+    """
+    split = ["file_path", "split_start"]
+    lines = materialize(located.withColumn("arrival", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(split).agg(F.min("arrival").alias("first"), F.count("*").alias("size"))
+    shifts = running_totals(sizes, split, {"end": "size"}).selectExpr(*split, f"end - size - first + {start} AS shift")
+    return join_lookup(lines, shifts, split).selectExpr("arrival + shift AS line_id", "file_name", "raw_line")
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, separator: str = TAB) -> DataFrame:
     """Read headerless delimited files. A field that is absent or not of its declared type is null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -63,15 +88,47 @@ def export_delimited(rows: DataFrame, path: str, separator: str = TAB) -> DataFr
     return read_delimited(rows.sparkSession, path, rows.schema, separator)
 
 
+def write_report(spark: SparkSession, rows: Iterable[Sequence], path: str) -> None:
+    """Write a few figures as one tab-separated file."""
+    lines = [(TAB.join(map(str, row)),) for row in rows]
+    write_lines(literal_table(spark, lines, "line string").coalesce(1), "line", path)
+
+
 def write_submission(
     stored_rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str], header: Sequence[str] = ()
 ) -> None:
-    """Write ``columns`` of a stored table as one sorted CSV file in the folder ``path``.
+    """Write the id ``columns`` of a stored table as one sorted CSV file in the folder ``path``, at any size.
+
+    The lines are sorted and written in parallel, and the parts are then streamed into the one file.
+    """
+    spark, folder = stored_rows.sparkSession, f"{scratch_folder(stored_rows.sparkSession)}/parts"
+    write_delimited(stored_rows.orderBy(*order).select(*columns), folder, ",")
+    first_line = ",".join(header) + "\n" if header else ""
+    concatenate_files(spark, sorted_parts(spark, folder), f"{path}/part-00000.csv", first_line)
+
+
+def write_long_lines(pieces: DataFrame, key: str, separator: str, path: str) -> None:
+    """Write one line per ``key`` from its ``piece`` rows, which ``segment`` numbers from 0 to ``last``.
 
-    Beyond ``SUBMISSION_ROWS_PER_FILE`` rows the submission is written in parallel instead, as several files whose
-    names continue the order.
+    No line is ever held whole. A line of several pieces is written as sorted parts, in parallel, and these are
+    streamed into a file of its own.
     """
-    files = math.ceil(stored_rows.count() / SUBMISSION_ROWS_PER_FILE)
-    parts = stored_rows.repartitionByRange(files, *order) if files > 1 else stored_rows.coalesce(1)
-    submission = parts.sortWithinPartitions(*order).select(*columns).toDF(*(header or columns))
-    submission.write.csv(path, mode="overwrite", header=bool(header))
+    spark, scratch = pieces.sparkSession, scratch_folder(pieces.sparkSession)
+    write_lines(pieces.where("last = 0"), "piece", path)
+    if pieces.where("last > 0").isEmpty():
+        return
+    for name, condition, ending in (("heads", "segment < last", separator), ("tails", "segment = last", "\n")):
+        ordered = pieces.where(f"last > 0 AND {condition}").orderBy(key, "segment").select(key, "piece")
+        ordered.write.partitionBy(key).text(f"{scratch}/{name}", lineSep=ending)
+
+    def join_parts(tail_folder: str) -> None:
+        line = tail_folder.rpartition("/")[2]
+        parts = [*sorted_parts(spark, f"{scratch}/heads/{line}"), *sorted_parts(spark, tail_folder)]
+        concatenate_files(spark, parts, f"{path}/part-{line.replace('=', '-')}.txt")
+
+    run_each(spark, join_parts, matching_paths(spark, f"{scratch}/tails/{key}=*"))
+
+
+def sorted_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark wrote into a folder, in the order of their partitions."""
+    return sorted(matching_paths(spark, f"{folder}/part-*"), key=lambda path: (len(path), path))

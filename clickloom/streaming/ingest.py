@@ -11,6 +11,7 @@ from clickloom.concurrency import run_all
 from clickloom.sources.feeds import FEED_OF_TABLE, accepted_rows, all_lines, parse_feed, rejected_lines
 from clickloom.sources.inputs import stream_feed_lines
 from clickloom.sources.tables import append_batch, literal_table, read_batches, table_path
+from clickloom.sources.text import number_lines
 from clickloom.streaming.runner import process_batches
 
 LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
@@ -35,10 +36,10 @@ def load_deliveries(
     nothing = parse_feed(literal_table(spark, [], LINE_SCHEMA), feed)
 
     def numbered(lines: DataFrame, batch: int) -> DataFrame:
-        """Give lines of plain files ids above those of all earlier batches."""
+        """Number the lines of plain files on from the earlier batches, taking the batch's files by name."""
         earlier = read_batches(spark, receipts, _receipts(nothing).schema).where(F.col("batch") < batch)
         first_id = (earlier.agg(F.max("last_line_id")).first()[0] or 0) + 1
-        return lines.withColumn("line_id", F.monotonically_increasing_id() + first_id)
+        return number_lines(lines, first_id)
 
     def load(lines: DataFrame, batch: int) -> None:
         parsed = parse_feed(lines if "line_id" in lines.columns else numbered(lines, batch), feed).persist()

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+COPY_BUFFER_BYTES = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may fall back to a temporary one."""
@@ -67,6 +71,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def concatenate_files(spark: SparkSession, parts: Iterable[str], target: str, prefix: str = "") -> None:
+    """Write ``prefix`` and then the parts into the file ``target``, in place of any earlier one, in constant memory."""
+    filesystem, path = _locate(spark, target)
+    with closing(filesystem.create(path, True)) as output:
+        output.write(prefix.encode())
+        for part in parts:
+            filesystem, path = _locate(spark, part)
+            with closing(filesystem.open(path)) as content:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(content, output, COPY_BUFFER_BYTES)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,11 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.plans.movies.reports import ingest_rating_files, most_rated_movies
 from clickloom.plans.news.cleaning import clean_visit_log, ingest_visit_files
+from clickloom.plans.news.site import read_visits
+from clickloom.plans.news.texts import reader_text_profiles
 from clickloom.plans.shop.loading import ingest_behavior_files, ingest_catalog_files, stream_catalog_events
 from clickloom.plans.shop.season import read_catalog, read_log
 from clickloom.plans.shop.training_data import purchase_targets
+from clickloom.sources.feature_files import SPARSE_LABELED
+from clickloom.sources.inputs import read_example_lines
 from clickloom.streaming import ingest
-from tests.support import rows_of, write_file
+from tests.support import rows_of, session_settings, write_file
 
 FIRST_DELIVERY = "user,item\r\n1,2,4,,7,2014-12-18 10\r\n1,2,4,,7,2014-12-18 10\r\n3,2,1,9q,,2014-12-19 00\r\n"
 LATE_DELIVERY = "5,2,4,,7,2014-12-18 23\n\n5,2,4,a\rb,7,2014-12-18 23"
@@ -75,3 +79,19 @@ def test_loaded_visits_and_ratings_give_the_same_results_as_their_files(spark, t
     for folder in (str(source), output):
         assert [row[-2:] for row in rows_of(clean_visit_log(spark, folder))] == [(2, "given"), (0, "imputed")]
         assert rows_of(most_rated_movies(spark, folder)) == [(2, "Up: Again (1999)", 2, 1)]
+
+
+@pytest.mark.parametrize("split_bytes", ["900", "128m"])
+def test_lines_are_numbered_by_file_name_and_position_however_the_files_are_cut(spark, tmp_path, split_bytes):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    for day, numbers in enumerate([range(3), range(3, 400), range(400, 450)]):
+        write_file(source / "visits" / f"day{day}.txt", "".join(f"1\t{n}\t1\tt{n}\t\tNULL\n" for n in numbers))
+        write_file(source / "sparse_labeled" / f"day{day}.txt", "".join(f"{n}\n" for n in numbers))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        ingest_visit_files(spark, str(source), output)
+        for folder, first in ((str(source), 0), (output, 1)):
+            assert rows_of(read_visits(spark, folder).select("seq", "news_id")) == list(enumerate(range(450), first))
+        assert reader_text_profiles(spark, str(source)).first().titles.split() == [f"t{n}" for n in range(450)]
+        examples = rows_of(read_example_lines(spark, str(source), SPARSE_LABELED).drop("layout"))
+        assert examples == [(6 * n, str(n)) for n in range(450)]
