@@ -1,88 +1,124 @@
-"""Fitting factor models by alternating least squares, for ratings whose ids may be any 64-bit numbers.
+"""Fitting factor models by alternating least squares, for any 64-bit ids and however skewed the ratings are.
 
-Spark ML's ALS does the fitting whenever it can. It keeps all ratings of a user or item in one task and numbers them
-with 32 bits, so ratings beyond either limit go to ``pooled_als``, which minimises the same loss.
+Spark ML's ALS keeps all ratings of a user or item in one task, so it cannot take one that holds a third of a large
+table. Here the ratings are cut into blocks of bounded size once for each side, with hot keys spread over several.
+A half-step (``als_step``) is then a single shuffle of factors. The starting factors are hashes of the ids, so the
+fit does not depend on the number of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all, run_each
+from clickloom.functions.hashing import each_bucket, uniform
+from clickloom.models.als_step import FACTORS, GRAM, MESSAGE_SCHEMA, SUMS, HalfStep
 from clickloom.models.factors import AlsSettings, FactorModel
-from clickloom.models.pooled_als import PooledRatings
 from clickloom.operators.joins import join_lookup, join_unskewed
-from clickloom.operators.ranking import Numbered, index_ids
 from clickloom.sizing import tasks_for
-from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
 
-# Every iteration sends each user's factors to all item blocks that the user has rated in, and the other way round.
-# So small inputs get few blocks, and as users far outnumber items, item blocks are the costlier kind.
-LEAST_RATINGS_PER_USER_BLOCK = 100_000
-LEAST_RATINGS_PER_ITEM_BLOCK = 400_000
-MOST_RATINGS_PER_BLOCK = 20_000_000
+LEAST_RATINGS_PER_BLOCK = 40_000
+MOST_RATINGS_PER_BLOCK = 4_000_000
 
-MAX_IDS = 2**31 - 1
+# The messages are stored this often, so a lost executor costs at most that many iterations.
+ITERATIONS_PER_CHECKPOINT = 5
+
+RATING_SUMS = ("ratings", "positives", "total", "strength")
 
 
 @dataclass(frozen=True)
-class IndexedRatings:
-    """Stored ratings under the dense 32-bit ids that Spark ML needs, ready for any number of fits."""
+class TrainingRatings:
+    """One stored row per user and item: the sums that the loss depends on, and its block on either side."""
 
     item: str
-    rows: DataFrame
-    count: int
-    users: Numbered
-    items: Numbered
-
-    @classmethod
-    def of(cls, ratings: DataFrame, item: str, count: int) -> IndexedRatings:
-        users, items = run_all(
-            ratings.sparkSession,
-            lambda: index_ids(ratings, "user_id", "user_index"),
-            lambda: index_ids(ratings, item, "item_index"),
-        )
-        indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"], skew_like=ratings)
-        rows = indexed.selectExpr("int(user_index) AS user", "int(item_index) AS item", "float(rating) AS rating")
-        return cls(item, materialize(rows), count, users, items)
+    pairs: DataFrame
+    blocks: int
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """ALS checkpoints to the shared folder as it goes, so a lost executor costs only a few iterations."""
-        spark = self.rows.sparkSession
-        if not self.count:
-            nobody = literal_table(spark, [], "user_id bigint, user_factors array<float>")
-            return FactorModel(self.item, settings, nobody, nobody.toDF(self.item, "item_factors"), 0, 0)
-
-        fitted = ALS(
-            rank=settings.factors,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.implicit,
-            alpha=settings.confidence,
-            seed=settings.seed,
-            numUserBlocks=tasks_for(spark, self.count, LEAST_RATINGS_PER_USER_BLOCK, MOST_RATINGS_PER_BLOCK),
-            numItemBlocks=tasks_for(spark, self.count, LEAST_RATINGS_PER_ITEM_BLOCK, MOST_RATINGS_PER_BLOCK),
-        ).fit(self.rows)
-
-        def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:
-            index = f"{side}_index"
-            return materialize(join_unskewed(factors.toDF(index, f"{side}_factors"), ids.rows, [index]).drop(index))
-
-        users, items = run_all(
-            spark,
-            lambda: store(fitted.userFactors, self.users, "user"),
-            lambda: store(fitted.itemFactors, self.items, "item"),
-        )
-        return FactorModel(self.item, settings, users, items, self.users.count, self.items.count)
-
-
-TrainingRatings = IndexedRatings | PooledRatings
+        return self.fit_all([settings])[0]
+
+    def fit_all(self, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+        """Fit all settings in the same passes. Those that differ only in their iterations share one fit."""
+        models = list(dict.fromkeys(replace(settings, iterations=0) for settings in grid))
+        stops = {settings.iterations for settings in grid}
+        if min(stops) < 1:
+            raise ValueError("a fit needs at least one iteration")
+        step, results = HalfStep(models, self.blocks), {}
+        start = (uniform(["id"], model.seed, f"factor {at}") - 0.5 for model in models for at in range(model.factors))
+        users = self.pairs.select(F.col("user").alias("id")).distinct()
+        from_users = self._announce("user", users.withColumn("numbers", F.array(*start)), step)
+
+        by_user, by_item = self._side("user", "item").persist(), self._side("item", "user").persist()
+        try:
+            run_all(self.pairs.sparkSession, by_user.count, by_item.count)
+            for iteration in range(1, max(stops) + 1):
+                from_items = self._half_step(by_item, from_users, step)
+                if iteration in stops:
+                    from_items = results[iteration, "item"] = materialize(from_items)
+                from_users = self._half_step(by_user, from_items, step)
+                if iteration in stops or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                    from_users = results[iteration, "user"] = materialize(from_users)
+        finally:
+            by_user.unpersist()
+            by_item.unpersist()
+
+        wanted = [(iteration, side) for iteration, side in results if iteration in stops]
+        tables = dict(zip(wanted, run_each(self.pairs.sparkSession, lambda key: _factors(results[key], step), wanted)))
+        offsets = dict(zip(models, accumulate((model.factors for model in models), initial=0)))
+
+        def model_of(settings: AlsSettings) -> FactorModel:
+            own = F.slice("factors", offsets[replace(settings, iterations=0)] + 1, settings.factors)
+            (users, user_count), (items, item_count) = (tables[settings.iterations, side] for side in ("user", "item"))
+            users = users.select(F.col("id").alias("user_id"), own.alias("user_factors"))
+            items = items.select(F.col("id").alias(self.item), own.alias("item_factors"))
+            return FactorModel(self.item, settings, users, items, user_count, item_count)
+
+        return list(map(model_of, grid))
+
+    def fit_users(self, model: FactorModel) -> FactorModel:
+        """The model's items with the best factors for these users. All rated items must be in the model."""
+        step = HalfStep([model.settings], self.blocks)
+        items = model.items.select(F.col(model.item).alias("id"), F.col("item_factors").alias("numbers"))
+        solved = self._half_step(self._side("user", "item"), self._announce("item", items, step), step)
+        users, count = _factors(materialize(solved), step)
+        return replace(model, users=users.toDF("user_id", "user_factors"), user_count=count)
+
+    def _side(self, own: str, other: str) -> DataFrame:
+        """The pairs in the blocks of side ``own``, each with the ``reader`` block that holds it on the other side."""
+        columns = self.pairs.select(f"{own}_block", own, f"{own}_share", other, f"{other}_block", *RATING_SUMS)
+        return self._by_block(columns.toDF("block", "key", "share", "other", "reader", *RATING_SUMS))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.blocks, "block")
+
+    def _half_step(self, side: DataFrame, messages: DataFrame, step: HalfStep) -> DataFrame:
+        both = side.groupBy("block").cogroup(self._by_block(messages).groupBy("block"))
+        return both.applyInArrow(lambda ratings, inbox: step.run(ratings, inbox), MESSAGE_SCHEMA)
+
+    def _announce(self, side: str, factors: DataFrame, step: HalfStep) -> DataFrame:
+        """The messages that tell the other side's blocks of these ``(id, numbers)``."""
+        factors = factors.withColumn("numbers", F.col("numbers").cast("array<double>"))
+        readers = self.pairs.select(side, "item_block" if side == "user" else "user_block").distinct()
+        messages = join_unskewed(readers.toDF("id", "block"), factors, ["id"]).withColumn("kind", F.lit(FACTORS))
+        if any(model.implicit for model in step.models):
+
+            def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                blocks = (batch["numbers"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+                if parts := list(map(step.gram, blocks)):
+                    yield pa.record_batch({"numbers": [sum(parts)]})
+
+            parts = factors.mapInArrow(gram, "numbers array<double>")
+            everywhere = {"block": each_bucket(self.blocks), "kind": F.lit(GRAM), "id": F.lit(0)}
+            messages = messages.unionByName(parts.withColumns(everywhere))
+        return messages.select("block", "kind", "id", "numbers")
 
 
 @dataclass(frozen=True)
@@ -93,29 +129,71 @@ class Trial:
     validation_rmse: float | None
 
 
-def prepare_ratings(ratings: DataFrame, item: str, most_per_key: int = MOST_RATINGS_PER_BLOCK) -> TrainingRatings:
-    """Get ``(user_id, <item>, rating)`` rows ready for fitting. They are read several times, so pass a stored table."""
+def prepare_ratings(ratings: DataFrame, item: str, most_per_block: int = MOST_RATINGS_PER_BLOCK) -> TrainingRatings:
+    """Get ``(user_id, <item>, rating)`` rows ready for any number of fits. This is where hot keys are found."""
+    rating = F.col("rating").cast("double")
+    sums = F.count("*"), F.count_if(rating > 0), F.sum(rating), F.sum(F.abs(rating))
+    keys = F.col("user_id").alias("user"), F.col(item).alias("item")
+    pairs = placed = materialize(ratings.groupBy(*keys).agg(*sums).toDF("user", "item", *RATING_SUMS))
+    count = pairs.count()
+    blocks = tasks_for(ratings.sparkSession, count, LEAST_RATINGS_PER_BLOCK, most_per_block)
+    fair_share = max(1, math.ceil(count / blocks))
 
-    def is_too_much(key: str) -> bool:
-        ids, busiest = ratings.groupBy(key).count().agg(F.count("*"), F.max("count")).first()
-        return ids > MAX_IDS or busiest > most_per_key
+    for own, other in (("user", "item"), ("item", "user")):
+        # Fewer keys than there are blocks can exceed a block's fair share, which bounds the broadcast.
+        hot = pairs.groupBy(own).count().where(F.col("count") > fair_share)
+        part = F.pmod(F.xxhash64(other), F.coalesce(F.ceil(F.col("count") / fair_share), F.lit(1)))
+        block, share = F.pmod(F.hash(own) + part, F.lit(blocks)).cast("int"), F.coalesce(1 / F.col("count"), F.lit(0.0))
+        placed = placed.join(F.broadcast(hot), own, "left")
+        placed = placed.withColumns({f"{own}_block": block, f"{own}_share": share}).drop("count")
+    return TrainingRatings(item, materialize(placed), blocks)
 
-    count = ratings.count()
-    if count > min(most_per_key, MAX_IDS) and any(map(is_too_much, (item, "user_id"))):
-        return PooledRatings.of(ratings, item)
-    return IndexedRatings.of(ratings, item, count)
 
+def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """A model of the users of ``ratings`` in place of the trained ones, with the item factors unchanged.
 
-def search_grid(training: TrainingRatings, validation: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
-    """Fit all settings side by side and measure each model on the validation ratings."""
+    Ratings of items that the model lacks are left out, and so are users who have no others.
+    """
+    known = join_lookup(ratings, model.items.select(model.item), [model.item], "left_semi")
+    return prepare_ratings(known, model.item).fit_users(model)
+
+
+def extend_to_all(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """Add the users and items of ``ratings`` that the model lacks, leaving the others' factors as they are.
+
+    New users are folded in. New items, and users who rated only those, get zeros and so a prediction of 0.
+    """
+
+    def with_zeros(factors: DataFrame) -> DataFrame:
+        key, vector = factors.columns
+        zeros = F.array_repeat(F.lit(0).cast("float"), model.settings.factors)
+        everyone = join_unskewed(ratings.select(key).distinct(), factors, [key], "left")
+        return materialize(everyone.withColumn(vector, F.coalesce(vector, zeros)))
 
-    def try_settings(settings: AlsSettings) -> Trial:
-        model = training.fit(settings)
-        return Trial(model, model.rmse(validation))
+    newcomers = fold_in(model, join_lookup(ratings, model.users.select("user_id"), ["user_id"], "left_anti"))
+    users, items = run_each(ratings.sparkSession, with_zeros, [model.users.union(newcomers.users), model.items])
+    return replace(model, users=users, items=items, user_count=users.count(), item_count=items.count())
 
-    return run_each(validation.sparkSession, try_settings, grid)
+
+def search_grid(training: TrainingRatings, validation: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
+    """Fit all settings together and measure each model on the validation ratings."""
+    return run_each(validation.sparkSession, lambda model: Trial(model, model.rmse(validation)), training.fit_all(grid))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial with the lowest validation error; the smaller settings win a tie."""
     return min(trials, key=lambda trial: (trial.validation_rmse is None, trial.validation_rmse, trial.model.settings))
+
+
+def _factors(messages: DataFrame, step: HalfStep) -> tuple[DataFrame, int]:
+    """The stored ``(id, factors)`` of the side that sent the messages, and their number."""
+
+    def solve(parts: pa.Table) -> pa.Table:
+        ids, factors, _ = step.receive(parts)
+        return pa.table({"id": ids, "numbers": list(factors)})
+
+    whole = messages.where(F.col("kind") == FACTORS).select("id", "numbers").distinct()
+    parts = messages.where((F.col("kind") == SUMS) & (F.col("block") == 0))
+    spread = parts.groupBy("id").applyInArrow(solve, "id bigint, numbers array<double>")
+    table = materialize(whole.union(spread).select("id", F.col("numbers").cast("array<float>").alias("factors")))
+    return table, table.count()

@@ -1,0 +1,143 @@
+"""One half-step of alternating least squares on one block of ratings, for several models at once.
+
+A block holds the ratings of some keys of one side, and is sent the factors of the other side's keys that they
+mention. It solves for its own keys and sends their factors to the blocks that need them in turn.
+
+A key's normal equations are sums over its ratings. So a key with too many for one block is spread over several,
+each of which sends its part of the sums; whoever needs that key's factors adds the parts and solves them.
+
+Implicit feedback follows Hu, Koren and Volinsky (2008), and the penalty per rating follows Zhou et al. (2008).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickloom.models.factors import AlsSettings
+
+MESSAGE_SCHEMA = "block int, kind int, id bigint, numbers array<double>"
+
+# A message holds a key's factors, part of a spread key's sums, or part of the Gram matrix of a side's factors.
+FACTORS, SUMS, GRAM = range(3)
+
+RATINGS_AT_ONCE = 16_384
+
+
+@dataclass(frozen=True)
+class HalfStep:
+    """The models' factors lie side by side in one vector, and so do their sums."""
+
+    models: Sequence[AlsSettings]
+    blocks: int
+
+    def run(self, ratings: pa.Table, inbox: pa.Table) -> pa.Table:
+        """The messages for the other side's blocks."""
+        if not len(ratings):
+            return inbox.slice(0, 0)
+        ids, fixed, gram = self.receive(inbox)
+        keys = ratings["key"].to_numpy()
+        order = np.argsort(keys, kind="stable")
+        columns = {name: ratings[name].to_numpy()[order] for name in ratings.column_names}
+        starts = np.flatnonzero(np.r_[True, np.diff(columns["key"]) != 0])
+        cuts = starts[np.unique(starts // RATINGS_AT_ONCE, return_index=True)[1]]
+
+        outbox, own_gram, fixed = [], np.zeros_like(gram), np.ascontiguousarray(fixed.T)
+        for part in map(slice, cuts, [*cuts[1:], len(keys)]):
+            some = {name: values[part] for name, values in columns.items()}
+            own, firsts, numbers = np.unique(some["key"], return_index=True, return_inverse=True)
+            shares = np.bincount(numbers, some["share"])
+            sums = self._sums(some, fixed.take(np.searchsorted(ids, some["other"]), axis=1), firsts)
+            is_spread = shares > 0
+            sums += np.where(is_spread, shares, 1.0)[:, None] * gram
+
+            factors = self.solve(sums)
+            own_gram += self.gram(factors[~is_spread])
+            senders, readers = np.divmod(np.unique(numbers * self.blocks + some["reader"]), self.blocks)
+            senders, readers = senders[~is_spread[senders]], readers[~is_spread[senders]]
+            outbox.append(_messages(readers, FACTORS, own[senders], factors[senders]))
+            outbox.append(self._to_all(SUMS, own[is_spread], sums[is_spread]))
+        if any(model.implicit for model in self.models):
+            outbox.append(self._to_all(GRAM, np.zeros(1, np.int64), own_gram[None]))
+        return pa.concat_tables(outbox)
+
+    def receive(self, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ascending ids that a block was sent, their factors, and the Gram matrix of their whole side."""
+
+        def of_kind(kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+            sent = inbox.filter(pc.field("kind") == kind)
+            return sent["id"].to_numpy(), pc.list_flatten(sent["numbers"]).to_numpy().reshape(len(sent), width)
+
+        *_, (_, last_factors, last_sums) = self._layout()
+        ids, factors = of_kind(FACTORS, last_factors.stop)
+        part_ids, parts = of_kind(SUMS, last_sums.stop)
+        spread_ids, numbers = np.unique(part_ids, return_inverse=True)
+        sums = np.zeros((len(spread_ids), last_sums.stop))
+        np.add.at(sums, numbers, parts)
+        spread_factors = self.solve(sums)
+
+        gram = of_kind(GRAM, last_sums.stop)[1].sum(axis=0) + self.gram(spread_factors)
+        ids = np.concatenate([ids, spread_ids])
+        order = np.argsort(ids)
+        return ids[order], np.vstack([factors, spread_factors])[order], gram
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        """A model's sums are the upper triangle of its normal equations, their right side, and the penalty's weight."""
+        solved = []
+        for model, _, place in self._layout():
+            size, own = model.factors, sums[:, place]
+            entries = np.zeros((size, size), int)
+            entries[np.triu_indices(size)] = np.arange(size * (size + 1) // 2)
+            matrices = own[:, np.maximum(entries, entries.T)]
+            matrices[:, range(size), range(size)] += model.regularisation * np.maximum(own[:, -1:], 1)
+            solved.append(np.linalg.solve(matrices, own[:, -1 - size : -1, None])[:, :, 0])
+        return np.hstack(solved)
+
+    def _sums(self, ratings: dict[str, np.ndarray], rated: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """``rated`` has the other side's factors in one column per rating, and a key's ratings start at ``firsts``."""
+        sums = []
+        for model, place, _ in self._layout():
+            factors, (weight, target, support) = rated[place], _loss_terms(ratings, model)
+            products = (weight * factors[row] * factors[row:] for row in range(model.factors))
+            terms = chain(products, [target * factors, support[None]])
+            sums += [np.add.reduceat(term, firsts, axis=1) for term in terms]
+        return np.vstack(sums).T
+
+    def gram(self, factors: np.ndarray) -> np.ndarray:
+        """What these keys add to everyone's sums: under implicit feedback every pair also counts once as a zero."""
+        parts = []
+        for model, place, _ in self._layout():
+            products = factors[:, place].T @ factors[:, place] * model.implicit
+            parts += [products[np.triu_indices(model.factors)], np.zeros(model.factors + 1)]
+        return np.concatenate(parts)
+
+    def _layout(self) -> Iterator[tuple[AlsSettings, slice, slice]]:
+        factors = sums = slice(0, 0)
+        for model in self.models:
+            factors = slice(factors.stop, factors.stop + model.factors)
+            sums = slice(sums.stop, sums.stop + model.factors * (model.factors + 3) // 2 + 1)
+            yield model, factors, sums
+
+    def _to_all(self, kind: int, ids: np.ndarray, numbers: np.ndarray) -> pa.Table:
+        senders, readers = np.divmod(np.arange(len(ids) * self.blocks), self.blocks)
+        return _messages(readers, kind, ids[senders], numbers[senders])
+
+
+def _loss_terms(pairs: dict[str, np.ndarray], model: AlsSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A pair adds ``weight * p^2 - 2 * target * p`` to the loss for a prediction p, and ``support`` to the penalty."""
+    if not model.implicit:
+        return pairs["ratings"], pairs["total"], pairs["ratings"]
+    positive_strength = (pairs["strength"] + pairs["total"]) / 2
+    support = pairs["positives"]
+    return model.confidence * pairs["strength"], support + model.confidence * positive_strength, support
+
+
+def _messages(blocks: np.ndarray, kind: int, ids: np.ndarray, numbers: np.ndarray) -> pa.Table:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * numbers.shape[1]
+    columns = {"block": blocks.astype(np.int32), "kind": np.full(len(ids), kind, np.int32), "id": ids}
+    return pa.table(columns | {"numbers": pa.ListArray.from_arrays(offsets, numbers.ravel())})

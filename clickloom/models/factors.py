@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.evaluation import root_mean_squared_error
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.sampling import DEFAULT_SEED
+from clickloom.sources.tables import literal_table, write_table
+
+DESCRIPTION_SCHEMA = (
+    "item string, user_count bigint, item_count bigint, "
+    "factors int, regularisation double, iterations int, implicit boolean, confidence double, seed bigint"
+)
 
 
 @dataclass(frozen=True, order=True)
@@ -41,6 +47,19 @@ class FactorModel:
     user_count: int
     item_count: int
 
+    def save(self, folder: str) -> None:
+        """Write the factors, and last the description that marks the model as complete."""
+        write_table(self.users, f"{folder}/users")
+        write_table(self.items, f"{folder}/items")
+        description = [(self.item, self.user_count, self.item_count, *astuple(self.settings))]
+        write_table(literal_table(self.users.sparkSession, description, DESCRIPTION_SCHEMA), f"{folder}/description")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FactorModel:
+        item, user_count, item_count, *settings = spark.read.parquet(f"{folder}/description").first()
+        users, items = (spark.read.parquet(f"{folder}/{side}") for side in ("users", "items"))
+        return cls(item, AlsSettings(*settings), users, items, user_count, item_count)
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to the pairs whose user and item occur in training, and drop the others."""
         known = join_lookup(join_lookup(pairs, self.users, ["user_id"]), self.items, [self.item], skew_like=pairs)

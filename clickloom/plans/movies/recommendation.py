@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 import random
 from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all
-from clickloom.models.als import best_trial, prepare_ratings, search_grid
-from clickloom.models.factors import AlsSettings
+from clickloom.models.als import best_trial, fold_in, prepare_ratings, search_grid
+from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import recommend
 from clickloom.operators.evaluation import improvement_pct
+from clickloom.operators.joins import join_lookup
 from clickloom.operators.ratings import LIKE_THRESHOLD, binarize, split_by_time_digit, usable_ratings, with_titles
 from clickloom.operators.sampling import DEFAULT_SEED, in_splits
 from clickloom.operators.tables import union_all
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import literal_table
-from clickloom.workspace import materialize
+from clickloom.sources.text import write_report
+from clickloom.workspace import materialize, output_folder
 
 FACTORS = (8, 12)
 REGULARISATIONS = (0.1, 10.0)
@@ -31,12 +33,11 @@ REPORT_SCHEMA = (
     "baseline_rmse double, validation_rmse double, is_best boolean, test_rmse double"
 )
 
-logger = logging.getLogger(__name__)
-
 
 def tune_movie_recommender(
     spark: SparkSession,
     source: str,
+    output: str | None = None,
     *,
     factors: tuple[int, ...] = FACTORS,
     regularisations: tuple[float, ...] = REGULARISATIONS,
@@ -45,12 +46,13 @@ def tune_movie_recommender(
 ) -> DataFrame:
     """Pick the rating model with the lowest validation error, and test it against always predicting the mean."""
     grid = AlsSettings(seed=seed).grid(factors=factors, regularisation=regularisations, iterations=iterations)
-    return _tuning_report(_read_split_ratings(spark, source), grid)
+    return _tuning_report(_read_split_ratings(spark, source), grid, output_folder(spark, output, "tune_movies"))
 
 
 def tune_movie_implicit(
     spark: SparkSession,
     source: str,
+    output: str | None = None,
     *,
     factors: tuple[int, ...] = FACTORS,
     iterations: tuple[int, ...] = ITERATIONS,
@@ -59,7 +61,8 @@ def tune_movie_implicit(
 ) -> DataFrame:
     """Turn ratings into likes, pick the best implicit-feedback model, and test it against predicting the mean."""
     grid = AlsSettings(implicit=True, seed=seed).grid(factors=factors, iterations=iterations)
-    return _tuning_report(binarize(_read_split_ratings(spark, source), like_threshold), grid).drop("regularisation")
+    likes = binarize(_read_split_ratings(spark, source), like_threshold)
+    return _tuning_report(likes, grid, output_folder(spark, output, "tune_movies")).drop("regularisation")
 
 
 def recommend_movies(
@@ -109,17 +112,61 @@ def recommend_for_newcomer(
     return with_titles(best, movies).select("place", "movie_id", "title", "score")
 
 
+def fold_in_new_raters(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    new_since: date = date(2013, 1, 1),
+    factors: int = 8,
+    regularisation: float = 0.1,
+    iterations: int = 20,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Store a model of the established users, add the newcomers without retraining, and predict their test ratings.
+
+    A newcomer has no rating before ``new_since``, in UTC.
+    """
+    folder, ratings = output_folder(spark, output, "fold_in_new_raters"), _read_split_ratings(spark, source)
+    early = ratings.where(F.col("rated_epoch") < int(datetime.combine(new_since, time(), UTC).timestamp()))
+    established = materialize(early.select("user_id").distinct())
+    old, new = (join_lookup(ratings, established, ["user_id"], how) for how in ("left_semi", "left_anti"))
+    settings = AlsSettings(factors, regularisation, iterations, seed=seed)
+    prepare_ratings(old, "movie_id").fit(settings).save(f"{folder}/model")
+
+    new, model = materialize(new), FactorModel.load(spark, f"{folder}/model")
+    return predict_for_newcomers(model, in_splits(new, "train", "validation"), in_splits(new, "test"))
+
+
+def predict_for_newcomers(model: FactorModel, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Predict the distinct ``wanted`` pairs from a model's movies and the users' own ``known`` ratings alone.
+
+    ``known_rows`` counts a user's ratings of the model's movies. Without any, or for another movie, there is no
+    prediction.
+    """
+    pairs = materialize(wanted.select("user_id", "movie_id").distinct())
+    counts = join_lookup(known, model.items.select("movie_id"), ["movie_id"], "left_semi").groupBy("user_id").count()
+    predicted = fold_in(model, known).predict(pairs)
+    both = join_lookup(pairs, counts, ["user_id"], "left").join(predicted, pairs.columns, "left")
+    return both.selectExpr(*pairs.columns, "coalesce(count, 0) AS known_rows", "prediction AS predicted")
+
+
 def _read_split_ratings(spark: SparkSession, source: str) -> DataFrame:
     return split_by_time_digit(usable_ratings(read_input(spark, source, "movie_ratings")))
 
 
-def _tuning_report(split: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
+def _tuning_report(split: DataFrame, grid: Sequence[AlsSettings], folder: str) -> DataFrame:
     """One row per setting. Only the winner meets the test ratings, so they play no part in the choice."""
     spark = split.sparkSession
     train, validation, test = (in_splits(split, name) for name in SPLITS)
-    trials, overview = run_all(
-        spark, lambda: search_grid(prepare_ratings(train, "movie_id"), validation, grid), lambda: _overview(split)
+    trials, overview, users, movies = run_all(
+        spark,
+        lambda: search_grid(prepare_ratings(train, "movie_id"), validation, grid),
+        lambda: _overview(split),
+        split.select("user_id").distinct().count,
+        split.select("movie_id").distinct().count,
     )
+    write_report(spark, [("ratings", sum(overview[:-1])), ("users", users), ("movies", movies)], f"{folder}/sizes")
     best, rows = best_trial(trials), []
     for trial in trials:
         settings = trial.model.settings
@@ -138,14 +185,10 @@ def _overview(split: DataFrame) -> tuple:
     """
     is_test = F.col("split_name") == "test"
     tested, known = F.when(is_test, F.col("rating")), F.when(~is_test, F.col("rating"))
-    users, movies, *sizes, baseline_rmse = split.agg(
-        F.count_distinct("user_id"),
-        F.count_distinct("movie_id"),
+    return split.agg(
         *(F.count_if(F.col("split_name") == name) for name in SPLITS),
         F.sqrt(F.var_pop(tested) + (F.avg(tested) - F.avg(known)) ** 2),
     ).first()
-    logger.info("%d ratings from %d users on %d movies", sum(sizes), users, movies)
-    return *sizes, baseline_rmse
 
 
 def _unused_user_id(ratings: DataFrame, seed: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
-from clickloom.models.als import Trial, best_trial, prepare_ratings, search_grid
+from clickloom.models.als import Trial, best_trial, extend_to_all, prepare_ratings, search_grid
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.models.spectrum import leading_singular_values
@@ -75,7 +75,8 @@ def tune_news_recommenders(
 ) -> DataFrame:
     """Choose the size of both recommenders by their error on a held-out fifth of the pairs.
 
-    Each winner also recommends one unread article to every reader it has seen in training.
+    Each winner also recommends one unread article to every reader. Those whose pairs were all held out are folded
+    in for that; the reported errors are not affected.
     """
     folder, log = output_folder(spark, output, "tune_news_recommenders"), read_visits(spark, source)
     zeros = materialize(sample_unseen_pairs(log, ZERO_SHARE, seed))
@@ -87,7 +88,7 @@ def tune_news_recommenders(
         grid = AlsSettings(implicit=feedback == "implicit", seed=seed).grid(factors=factors, iterations=iterations)
         trials = search_grid(prepare_ratings(train, "news_id"), in_splits(ratings, "validation"), grid)
         best = best_trial(trials)
-        _submit(best.model, log, 1, f"{folder}/{feedback}")
+        _submit(extend_to_all(best.model, ratings), log, 1, f"{folder}/{feedback}")
 
         def report(trial: Trial) -> tuple:
             settings, train_rmse = trial.model.settings, trial.model.rmse(train)

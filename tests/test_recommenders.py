@@ -4,16 +4,15 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from clickloom.models.als import IndexedRatings, Trial, best_trial, prepare_ratings
+from clickloom.models.als import Trial, best_trial, fold_in, prepare_ratings
 from clickloom.models.factors import AlsSettings, FactorModel
-from clickloom.models.pooled_als import PooledRatings
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.plans.movies import recommendation as movies
-from clickloom.plans.movies.reports_sql import MOVIE_MEAN_ERRORS, USABLE
+from clickloom.plans.movies.reports_sql import MOST_RATED_MOVIES, MOVIE_MEAN_ERRORS, USABLE
 from clickloom.plans.news import recommendation as news
 from clickloom.plans.news.training_data_sql import HOLDOUTS, IMPLICIT_POSITIVES
 from tests.brute_force import visit_counts
-from tests.support import lines_in, rows_of, run_sql
+from tests.support import lines_in, rows_of, run_sql, write_source
 
 PAIRS = "user_id bigint, news_id bigint"
 SLOW_JOBS = (
@@ -23,6 +22,7 @@ SLOW_JOBS = (
     news.tune_news_recommenders,
     movies.tune_movie_recommender,
     movies.tune_movie_implicit,
+    movies.fold_in_new_raters,
 )
 
 
@@ -59,37 +59,57 @@ def test_places_equal_a_full_sort(handmade, table, block_size):
     assert rows_of(place_targets(model, seen, table(targets, PAIRS), block_size)) == expected != []
 
 
-@pytest.mark.parametrize("most_per_key", [1_000, 10], ids=["Spark ML", "pooled"])
-def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table, most_per_key):
+def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table):
     draw = np.random.default_rng(0)
     truth = draw.uniform(0.5, 1.5, (40, 2)) @ draw.uniform(0.5, 1.5, (2, 30))
     cells = [(user << 32, -item << 32, float(truth[user, item])) for user in range(40) for item in range(30)]
     train, test = ([cell for at, cell in enumerate(cells) if bool(at % 7) == keep] for keep in (True, False))
 
     schema = f"{PAIRS}, rating double"
-    model = prepare_ratings(table(train, schema), "news_id", most_per_key).fit(AlsSettings(2, 0.001, iterations=12))
+    model = prepare_ratings(table(train, schema), "news_id").fit(AlsSettings(2, 0.001, iterations=12))
     assert model.rmse(table([*test, (1, 1, 99.0)], schema)) < 0.1 * truth.std()
 
 
-@pytest.mark.parametrize("implicit", [False, True])
-@pytest.mark.parametrize("most_per_key, kind", [(200, IndexedRatings), (50, PooledRatings)])
-def test_both_solvers_minimise_the_same_loss_over_unmerged_ratings(table, no_broadcast, implicit, most_per_key, kind):
+@pytest.fixture(scope="module")
+def skewed(table):
+    """Ratings in which one user and one item hold over a third each, and their fits in one block and in eight."""
     draw = np.random.default_rng(1)
-    users, items = draw.integers(0, 12, 300), draw.choice([0, 0, 0, 1, 2, 3, 4, 5, 6], 300)
+    users, items = (np.where(np.arange(300) % 5 // 2 == side, 0, draw.integers(0, 60, 300)) for side in (0, 1))
     stars = np.where(users == 11, 0, draw.choice([-1, 0, 1, 1, 3], 300))
-    training = prepare_ratings(table(zip(users, items, stars), f"{PAIRS}, rating int"), "news_id", most_per_key)
-    assert isinstance(training, kind)
-
-    model = training.fit(AlsSettings(3, 0.1, iterations=2, implicit=implicit, confidence=2.0))
-    traits = np.array([factors for _, factors in rows_of(model.items.select("news_id", "item_factors"))])
-    assert (model.user_count, model.item_count) == (12, 7)
-    for user, fitted in rows_of(model.users.select("user_id", "user_factors")):
-        rated, given = traits[items[users == user]], stars[users == user]
-        if implicit:
-            left = traits.T @ traits + (rated.T * 2 * abs(given)) @ rated + 0.1 * sum(given > 0) * np.eye(3)
+    ratings = table(zip(users, items, stars), f"{PAIRS}, rating int")
+    grid = [AlsSettings(3, 0.1, 2), AlsSettings(4, 0.1, 2, implicit=True, confidence=2.0), AlsSettings(3, 0.1, 1)]
+    whole, spread = (prepare_ratings(ratings, "news_id", most_per_block) for most_per_block in (1_000, 22))
+    return (users, items, stars), ratings, spread, whole.fit_all(grid), spread.fit_all(grid)
+
+
+def test_hot_keys_are_spread_over_blocks_without_changing_the_fit(skewed):
+    *_, training, whole, spread = skewed
+    for side in ("user", "item"):
+        assert training.pairs.where(f"{side} = 0").select(f"{side}_block").distinct().count() > 1
+    for one, other in zip(whole, spread, strict=True):
+        for tables in ((one.users, other.users), (one.items, other.items)):
+            assert np.allclose(*([[key, *factors] for key, factors in rows_of(table)] for table in tables), atol=1e-6)
+    assert rows_of(spread[0].users) != rows_of(spread[2].users)
+
+
+@pytest.mark.parametrize("place", [0, 1], ids=["explicit", "implicit"])
+def test_fitted_and_folded_in_users_minimise_the_loss_over_unmerged_ratings(spark, skewed, tmp_path, place):
+    (users, items, stars), ratings, *_, models = skewed
+    models[place].save(str(tmp_path))
+    model = FactorModel.load(spark, str(tmp_path))
+    by_item, ridge = dict(rows_of(model.items)), 0.1 * np.eye(model.settings.factors)
+    traits = np.array(list(by_item.values()))
+    assert (model.user_count, model.item_count) == (len(set(users)), len(set(items)))
+
+    folded = rows_of(fold_in(model, ratings.where("user_id BETWEEN 1 AND 20")).users)
+    assert [user for user, _ in folded] == sorted(set(users) & set(range(1, 21)))
+    for user, fitted in rows_of(model.users) + folded:
+        rated, given = np.array([by_item[item] for item in items[users == user]]), stars[users == user]
+        if model.settings.implicit:
+            left = traits.T @ traits + (rated.T * 2 * abs(given)) @ rated + sum(given > 0) * ridge
             right = rated.T @ np.where(given > 0, 1 + 2 * given, 0)
         else:
-            left, right = rated.T @ rated + 0.1 * len(given) * np.eye(3), rated.T @ given
+            left, right = rated.T @ rated + len(given) * ridge, rated.T @ given
         assert fitted == pytest.approx(np.linalg.solve(left, right), abs=1e-5)
 
 
@@ -142,11 +162,52 @@ def test_news_tuning_picks_one_winner_per_feedback(sample, outcome):
     assert all(row.train_rmse < row.validation_rmse for row in report if row.feedback == "explicit")
 
 
+def test_readers_whose_pairs_are_all_held_out_get_a_line_too(spark, tmp_path):
+    source = write_source(tmp_path, news_visits=[(user, user, user % 10, 0, "", "", "") for user in range(100)])
+    news.tune_news_recommenders(spark, source, str(tmp_path / "out"), factors=(2,), iterations=(2,))
+    for feedback in ("explicit", "implicit"):
+        pairs = [tuple(map(int, line.split(","))) for line in lines_in(tmp_path / "out" / feedback / "submission")[1:]]
+        assert [user for user, article in pairs if article != user % 10] == list(range(100))
+
+
+def test_folded_in_raters_are_predicted_better_than_by_movie_means(sample, outcome):
+    held_out = f"""
+        WITH {USABLE},
+        marked AS (SELECT *, min(rated_epoch) OVER (PARTITION BY user_id) >= epoch(DATE '2013-01-01') AS is_new
+                   FROM usable),
+        means AS (SELECT movie_id, avg(rating) AS mean FROM marked WHERE NOT is_new GROUP BY movie_id)
+        SELECT user_id, movie_id, count(mean) FILTER (digit < 8) OVER (PARTITION BY user_id), mean, rating
+        FROM marked LEFT JOIN means USING (movie_id) WHERE is_new QUALIFY digit >= 8
+    """
+    rows, expected, errors = outcome(movies.fold_in_new_raters)[0], run_sql(sample, held_out).fetchall(), []
+    assert sorted(row[:3] for row in rows) == sorted({row[:3] for row in expected})
+    predictions = {row[:2]: row.predicted for row in rows}
+    for user, movie, known_rows, movie_mean, rating in expected:
+        assert (predictions[user, movie] is None) == (not known_rows or movie_mean is None)
+        if known_rows and movie_mean:
+            errors.append((predictions[user, movie] - rating, movie_mean - rating))
+    model_error, baseline_error = np.linalg.norm(errors, axis=0)
+    assert model_error < 0.9 * baseline_error
+
+
+def test_a_newcomer_gets_fifty_unrated_movies_that_are_better_than_average(spark, sample):
+    offered = run_sql(sample, f"SELECT movie_id, 3 FROM ({MOST_RATED_MOVIES}) WHERE place % 5 = 0").fetchall()
+    trained = f"WITH {USABLE} SELECT movie_id, avg(rating) FROM usable JOIN movies USING (movie_id) WHERE digit < 6"
+    rows = run_sql(sample, f"{trained} GROUP BY 1").fetchall()
+    means = {movie: stars for movie, stars in rows if (movie, 3) not in offered}
+    recommended = {row.movie_id for row in movies.recommend_movies(spark, sample, rated=dict(offered)).collect()}
+    assert len(recommended) == 50 and mean(means[movie] for movie in recommended) > mean(means.values())
+
+
 def test_the_tuned_rating_model_beats_the_mean(sample, outcome):
     best, *others = sorted(outcome(movies.tune_movie_recommender)[0], key=lambda row: row.validation_rmse)
     sizes = f"WITH {USABLE} SELECT count_if(digit < 6), count_if(digit IN (6, 7)), count_if(digit > 7) FROM usable"
     assert [(best.train_rows, best.validation_rows, best.test_rows)] == run_sql(sample, sizes).fetchall()
     assert best.baseline_rmse == pytest.approx(run_sql(sample, MOVIE_MEAN_ERRORS).fetchall()[0][3])
+    figures = "count(*), count(DISTINCT user_id), count(DISTINCT movie_id)"
+    counts = run_sql(sample, f"WITH {USABLE} SELECT {figures} FROM usable")
+    reported = [line.split("\t") for line in lines_in(outcome(movies.tune_movie_recommender)[1] / "sizes")]
+    assert reported == [[name, str(count)] for name, count in zip(("ratings", "users", "movies"), counts.fetchall()[0])]
     assert best.is_best and best.improvement_pct > 10
     assert [(row.is_best, row.test_rmse, row.improvement_pct) for row in others] == [(False, None, None)] * 7
 
