@@ -1,127 +1,85 @@
-"""The largest singular values of a sparse matrix that is too wide for a full decomposition.
+"""The largest singular values of a sparse matrix of any shape, by block Lanczos iteration with restarts.
 
-Neither method forms the matrix times its transpose, whose size is quadratic. Both only multiply the entries by a
-thin block of vectors.
+The matrix times its transpose, whose size is quadratic, is never formed: the entries are only joined to a thin
+block of vectors. The Krylov basis and its images are a table with one row per column. All that is fetched is the
+triangular factor of that table, which holds every angle and length among its few hundred vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import cycle, islice
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import uniform
-from clickloom.models.svd import VECTOR_SCHEMA, right_singular_vectors
 from clickloom.operators.joins import join_lookup
-from clickloom.operators.matrix import multiply_rows
-from clickloom.operators.ranking import index_ids
+from clickloom.operators.matrix import multiply_rows, triangular_factor
 from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.sources.tables import write_table
-from clickloom.workspace import materialize, scratch_folder
+from clickloom.workspace import scratch_folder
 
 # Singular values up to this share of the largest cannot be told from rounding noise and are left out.
 NEGLIGIBLE = 1e-6
 
-# With at most this many columns, a block of vectors (20 MB for twelve values) is broadcast; with more, joined.
-MAX_BROADCAST_COLUMNS = 50_000
-
 VECTORS_PER_VALUE = 4
-BLOCKS_PER_RESTART = 8
+BLOCKS_PER_RESTART = 6
 RESIDUAL_TOLERANCE = 5e-4
-CHANGE_TOLERANCE = 1e-6
 MAX_PASSES = 300
 
 
-def leading_singular_values(
-    stored_cells: DataFrame, count: int, max_broadcast_columns: int = MAX_BROADCAST_COLUMNS
-) -> list[float]:
-    """The ``count`` largest singular values of a matrix with one ``(row_id, col_id, entry_value)`` row per cell."""
-    columns = index_ids(stored_cells, "col_id", "position")
-    if not columns.count:
+def leading_singular_values(stored_cells: DataFrame, count: int) -> list[float]:
+    """The ``count`` largest singular values of a matrix with one ``(row_id, col_id, entry_value)`` row per cell.
+
+    The basis grows by a block per pass until the residuals bound the relative error of every squared value.
+    """
+    if stored_cells.isEmpty():
         return []
-    if columns.count <= max_broadcast_columns:
-        entry = F.struct(F.col("position").cast("int").alias("position"), "entry_value")
-        indexed = join_lookup(stored_cells, columns.rows, ["col_id"])
-        rows = indexed.groupBy("row_id").agg(F.collect_list(entry).alias("entries")).select("entries")
-        sigma = _block_lanczos(materialize(rows), columns.count, count)
-    else:
-        sigma = _subspace_iteration(stored_cells, columns.rows, count)
-    return [value for value in sigma.tolist() if value > NEGLIGIBLE * sigma[0]]
-
-
-def _block_lanczos(sparse_rows: DataFrame, width: int, count: int) -> np.ndarray:
-    """Grow a Krylov basis, one pass over the rows per block, until the residuals bound every value's error."""
-    block_size = VECTORS_PER_VALUE * count
-    basis, images = np.empty((width, 0)), np.empty((width, 0))
-    block = _new_directions(np.random.default_rng(DEFAULT_SEED).standard_normal((width, block_size)), basis)
+    block_size, folder = VECTORS_PER_VALUE * count, scratch_folder(stored_cells.sparkSession)
+    start = F.array(*(uniform(["row_id"], DEFAULT_SEED, f"start {at}") - 0.5 for at in range(block_size)))
+    vectors = stored_cells.select(F.col("col_id").alias("row_id")).distinct().withColumn("row_values", start)
+    kept, fresh = 0, block_size
+
     for _ in range(MAX_PASSES):
-        basis, images = np.hstack([basis, block]), np.hstack([images, _gram_times(sparse_rows, block)])
-        squares, coordinates = np.linalg.eigh(basis.T @ images)
-        squares, coordinates = squares[::-1][:block_size].clip(min=0), coordinates[:, ::-1][:, :block_size]
-        vectors, mapped = basis @ coordinates, images @ coordinates
-        residuals = mapped - vectors * squares
-
-        allowed = np.maximum(RESIDUAL_TOLERANCE * squares, 0.1 * NEGLIGIBLE**2 * squares[0])
-        converged = np.linalg.norm(residuals, axis=0) <= allowed
-        if basis.shape[1] >= BLOCKS_PER_RESTART * block_size:
-            basis, images = vectors, mapped
-        block = _new_directions(residuals, basis)
-        if converged[:count].all() or not block.shape[1]:
-            return np.sqrt(squares[:count])
+        # A row holds the kept vectors, their images, and the fresh vectors; their images are added to it.
+        vectors = write_table(vectors, f"{folder}/vectors")
+        block = vectors.withColumn("row_values", F.slice("row_values", 2 * kept + 1, fresh))
+        on_rows = write_table(_times(stored_cells, "col_id", block, fresh), f"{folder}/rows")
+        images = _times(stored_cells, "row_id", on_rows, fresh).toDF("row_id", "images")
+        extended = vectors.join(images, "row_id").select("row_id", F.concat("row_values", "images").alias("row_values"))
+        table = write_table(extended, f"{folder}/table")
+
+        # From here on a vector is a column of coefficients, and ``triangle`` times that has its length and angles.
+        triangle = triangular_factor(table, 2 * (kept + fresh))
+        old, old_images, new, new_images = np.split(np.eye(2 * (kept + fresh)), [kept, 2 * kept, 2 * kept + fresh], 1)
+        basis, mapped = np.hstack([old, new]), np.hstack([old_images, new_images])
+        frame = _orthonormalising(triangle @ basis)
+        squares, coordinates = np.linalg.eigh((triangle @ basis @ frame).T @ (triangle @ mapped @ frame))
+        squares, frame = squares[::-1].clip(min=0), frame @ coordinates[:, ::-1]
+        basis, mapped = basis @ frame, mapped @ frame
+
+        residuals = (mapped - basis * squares)[:, :block_size]
+        errors = np.linalg.norm(triangle @ residuals, axis=0)
+        is_open = errors > np.maximum(RESIDUAL_TOLERANCE * squares[:block_size], 0.1 * NEGLIGIBLE**2 * squares[0])
+        if not is_open[:count].any():
+            return np.sqrt(squares[:count][squares[:count] > NEGLIGIBLE**2 * squares[0]]).tolist()
+
+        directions = residuals[:, is_open] / errors[is_open]
+        directions = directions @ _orthonormalising(triangle @ directions)
+        kept = len(squares) if len(squares) < BLOCKS_PER_RESTART * block_size else 2 * block_size
+        vectors = multiply_rows(table, np.hstack([basis[:, :kept], mapped[:, :kept], directions]))
+        fresh = directions.shape[1]
     raise ArithmeticError(f"the singular values did not settle within {MAX_PASSES} passes")
 
 
-def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what ``block`` adds to ``basis``. Projecting twice removes the rounding error."""
-    block = block / np.maximum(np.linalg.norm(block, axis=0), np.finfo(float).tiny)
-    for _ in range(2):
-        directions, weights, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
-        block = directions[:, weights > 1e-8]
-    return block
-
-
-def _gram_times(sparse_rows: DataFrame, block: np.ndarray) -> np.ndarray:
-    """Transpose(A) times A times ``block``, as a sum of one partial result per partition."""
-    shared = sparse_rows.sparkSession.sparkContext.broadcast(block)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, vectors = shared.value.shape
-        total = np.zeros((width, vectors))
-        for batch in batches:
-            column, value = (field.to_numpy() for field in batch["entries"].flatten().flatten())
-            row = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths().to_numpy())
-            for at, vector in enumerate(shared.value.T):
-                image = np.bincount(row, value * vector[column], len(batch))
-                total[:, at] += np.bincount(column, value * image[row], width)
-        values = pa.ListArray.from_arrays(np.arange(width + 1, dtype=np.int32) * vectors, total.ravel())
-        yield pa.record_batch({"row_id": np.arange(width), "row_values": values})
-
-    partial = sparse_rows.mapInArrow(accumulate, VECTOR_SCHEMA)
-    summed = partial.groupBy("row_id").agg(_vector_sum(block.shape[1])).toArrow().sort_by("row_id")
-    shared.unpersist()
-    return summed["row_values"].combine_chunks().flatten().to_numpy().reshape(block.shape)
-
-
-def _subspace_iteration(cells: DataFrame, columns: DataFrame, count: int) -> np.ndarray:
-    """Multiply a distributed block by the matrix and its transpose in turn (Halko, Martinsson and Tropp, 2011)."""
-    size, folder = VECTORS_PER_VALUE * count, scratch_folder(cells.sparkSession)
-    start = F.array(*(uniform(["col_id"], DEFAULT_SEED, f"start {at}") - 0.5 for at in range(size)))
-    block, previous = columns.select(F.col("col_id").alias("row_id"), start.alias("row_values")), np.empty(0)
-    for side, other_side in islice(cycle([("col_id", "row_id"), ("row_id", "col_id")]), MAX_PASSES):
-        weighted = join_lookup(cells, block.withColumnRenamed("row_id", side), [side])
-        product = weighted.groupBy(F.col(other_side).alias("row_id")).agg(_vector_sum(size, "entry_value"))
-        image = write_table(product, f"{folder}/image")
-        sigma, v = right_singular_vectors(image, size, NEGLIGIBLE**2)
-        leading = sigma[:count]
-        if leading.shape == previous.shape and np.allclose(leading, previous, CHANGE_TOLERANCE, 0):
-            return leading
-        block, size, previous = write_table(multiply_rows(image, v / sigma), f"{folder}/block"), len(sigma), leading
-    raise ArithmeticError(f"the singular values did not settle within {MAX_PASSES} passes")
+def _times(cells: DataFrame, side: str, block: DataFrame, size: int) -> DataFrame:
+    """Multiply the matrix by a block with one vector per id of ``side``, giving one per id of the other side."""
+    weighted = join_lookup(cells, block.withColumnRenamed("row_id", side), [side])
+    sums = F.expr(f"array({', '.join(f'sum(entry_value * row_values[{at}])' for at in range(size))}) AS row_values")
+    return weighted.groupBy(F.col("row_id" if side == "col_id" else "col_id").alias("row_id")).agg(sums)
 
 
-def _vector_sum(size: int, weight: str = "1") -> Column:
-    return F.expr(f"array({', '.join(f'sum({weight} * row_values[{at}])' for at in range(size))}) AS row_values")
+def _orthonormalising(vectors: np.ndarray) -> np.ndarray:
+    """The coefficients that turn the vectors into an orthonormal basis of their span."""
+    _, weights, directions = np.linalg.svd(vectors, full_matrices=False)
+    independent = weights > 1e-6 * weights[0]
+    return directions[independent].T / weights[independent]

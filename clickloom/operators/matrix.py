@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.parsing import is_finite
+from clickloom.functions.parsing import DECIMAL, is_finite, matches
 from clickloom.sources.text import split_fields
 
 # How many numbers, in triangular factors, are merged in one place.
@@ -48,12 +48,20 @@ def dense_row_line(separator: str) -> Column:
     return F.concat_ws(separator, "row_id", F.col("row_values").cast("array<string>"))
 
 
-def parse_dense_rows(lines: DataFrame, separator: str, with_ids: bool = True) -> DataFrame:
-    """The inverse of ``dense_row_line``. Lines that hold only values take their ``line_id`` as row id."""
-    fields = lines.select("line_id", split_fields(F.col("raw_line"), separator).alias("fields"))
-    row_id = F.get("fields", 0) if with_ids else F.col("line_id")
-    values = F.slice("fields", 2 if with_ids else 1, F.size("fields"))
-    return fields.select(row_id.cast("long").alias("row_id"), values.cast("array<double>").alias("row_values"))
+def parse_dense_rows(lines: DataFrame, separator: str) -> DataFrame:
+    """The inverse of ``dense_row_line``."""
+    fields = lines.select(split_fields(F.col("raw_line"), separator).alias("fields"))
+    values = F.slice("fields", 2, F.size("fields")).cast("array<double>")
+    return fields.select(F.get("fields", 0).cast("long").alias("row_id"), values.alias("row_values"))
+
+
+def parse_bare_rows(lines: DataFrame) -> DataFrame:
+    """Rows from lines of finite decimals between spaces, under their ``line_id``. Other lines give null values."""
+    tokens = lines.select("line_id", F.regexp_extract_all("raw_line", F.lit("[^ ]+"), 0).alias("tokens"))
+    values = F.col("tokens").cast("array<double>")
+    is_numeric = (F.size("tokens") > 0) & F.forall("tokens", lambda token: matches(token, DECIMAL))
+    parsed = F.when(is_numeric, F.when(F.forall(values, is_finite), values))
+    return tokens.select(F.col("line_id").alias("row_id"), parsed.alias("row_values"))
 
 
 def multiply_rows(rows: DataFrame, small: np.ndarray) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Assembling a tall sparse matrix, decomposing it, and checking the decomposition."""
+"""Assembling a sparse matrix, decomposing it, and checking the decomposition."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.svd import Decomposition, FactorFolders, decompose
+from clickloom.models.svd import Decomposition, FactorFolders, decompose, decompose_rows
 from clickloom.operators import matrix
 from clickloom.sources.inputs import read_input
-from clickloom.sources.text import export_delimited, read_lines, write_lines
+from clickloom.sources.text import export_delimited, read_lines, read_plain_lines, write_lines
 from clickloom.workspace import materialize, output_folder
 
 # Shares of the largest singular value below which a component is left out: as unimportant, or as rounding noise.
@@ -23,9 +23,10 @@ logger = logging.getLogger(__name__)
 def matrix_row_vectors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Assemble the entries into dense rows, write them as space-separated text, and return them as read back."""
     path = f"{output_folder(spark, output, 'matrix_row_vectors')}/dense_rows"
-    rows, _ = _read_rows(spark, source)
+    entries = _read_entries(spark, source)
+    rows = matrix.row_vectors(matrix.sum_cells(entries), matrix.matrix_width(entries))
     write_lines(rows, matrix.dense_row_line(" "), path)
-    return matrix.parse_dense_rows(read_lines(spark, path), " ")
+    return matrix.parse_dense_rows(read_plain_lines(spark, path), " ")
 
 
 def svd_factors(
@@ -44,8 +45,23 @@ def svd_factors(
     """
     folder = output_folder(spark, output, "svd_factors")
     folders = FactorFolders(f"{u_output or folder}/u", f"{sigma_output or folder}/sigma", f"{v_output or folder}/v")
-    rows, width = _read_rows(spark, source)
-    decompose(materialize(rows), width, SIGNIFICANT, components).write(folders)
+    decompose(materialize(matrix.sum_cells(_read_entries(spark, source))), SIGNIFICANT, components).write(folders)
+    return Decomposition.read(spark, folders).loadings()
+
+
+def svd_dense_rows(
+    spark: SparkSession, source: str, output: str | None = None, *, width: int | None = None
+) -> DataFrame:
+    """Decompose a matrix given as text, one row of space-separated numbers per line, and write its factors.
+
+    ``source`` is a file or a folder of them. A row goes by its line number from 0. Lines that do not hold exactly
+    ``width`` finite numbers, by default the commonest count, are skipped but keep their number.
+    """
+    folder = output_folder(spark, output, "svd_dense_rows")
+    folders = FactorFolders(f"{folder}/u", f"{folder}/sigma", f"{folder}/v")
+    rows, size = materialize(matrix.parse_bare_rows(read_lines(spark, source))).dropna(), F.size("row_values")
+    width = width or rows.agg(F.mode(size, deterministic=True)).first()[0] or 0
+    decompose_rows(rows.where(size == width), width, SIGNIFICANT).write(folders)
     return Decomposition.read(spark, folders).loadings()
 
 
@@ -53,21 +69,16 @@ def svd_reconstruct(spark: SparkSession, source: str, output: str | None = None)
     """Write a full-rank decomposition, multiply the written factors back, and set each cell beside the original."""
     folder = output_folder(spark, output, "svd_reconstruct")
     folders = FactorFolders(f"{folder}/u", f"{folder}/sigma", f"{folder}/v")
-    rows, width = _read_rows(spark, source)
-    original = materialize(rows)
-    decompose(original, width, FULL_RANK).write(folders)
-
-    rebuilt = Decomposition.read(spark, folders).multiply_back()
-    both = materialize(original.toDF("row_id", "original").join(rebuilt.toDF("row_id", "rebuilt"), "row_id"))
-    cells = both.select("row_id", F.posexplode(F.arrays_zip("original", "rebuilt")).alias("col_id", "cell"))
-    cells = cells.select("row_id", "col_id", "cell.*")
+    original = materialize(matrix.sum_cells(_read_entries(spark, source)))
+    decompose(original, FULL_RANK).write(folders)
+
+    both = Decomposition.read(spark, folders).multiply_back().join(original, ["row_id", "col_id"], "left")
+    cells = materialize(both.selectExpr("row_id", "col_id", "coalesce(entry_value, 0D) AS original", "rebuilt"))
     largest = cells.agg(F.max(F.abs(F.col("original") - F.col("rebuilt"))).alias("difference"))
     (difference,) = export_delimited(largest, f"{folder}/largest_difference").first()
     logger.info("the rebuilt matrix differs from the original by at most %s", difference)
     return cells
 
 
-def _read_rows(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
-    entries = matrix.usable_entries(read_input(spark, source, "matrix_entries"))
-    width = matrix.matrix_width(entries)
-    return matrix.row_vectors(matrix.sum_cells(entries), width), width
+def _read_entries(spark: SparkSession, source: str) -> DataFrame:
+    return matrix.usable_entries(read_input(spark, source, "matrix_entries"))

@@ -5,7 +5,7 @@ from clickloom.models import spectrum, svd
 from clickloom.operators import matrix
 from clickloom.plans.learning import matrices, matrices_sql
 from clickloom.plans.news.recommendation import visit_matrix_singular_values
-from clickloom.sources.text import read_lines
+from clickloom.workspace import materialize
 from tests.brute_force import dense_matrix, visit_counts
 from tests.support import lines_in, rows_of, run_sql, write_file, write_source
 
@@ -62,10 +62,40 @@ def test_empty_and_zero_matrices_have_no_components(spark, tmp_path, entries, ce
     assert rows_of(matrices.svd_reconstruct(spark, source)) == cells
 
 
-def test_dense_rows_without_ids_keep_their_order(spark, tmp_path):
-    write_file(tmp_path / "rows.txt", "1 0 3\n0 0.5 -5\n")
-    rows = matrix.parse_dense_rows(read_lines(spark, str(tmp_path)), " ", with_ids=False)
-    assert rows_of(rows) == [(0, [1, 0, 3]), (1, [0, 0.5, -5])]
+def test_a_file_of_dense_rows_keeps_its_line_numbers(spark, tmp_path):
+    # The malformed lines are made up.
+    write_file(tmp_path / "rows.txt", " 3.  0 0 \n1 2\n\n0 -.5e1 +0\r\n1 NaN 1\n1 1e999 1\n1 x 1\n0 0 0\n")
+    result = matrices.svd_dense_rows(spark, str(tmp_path / "rows.txt"))
+    u, sigma, v = local_factors(result)
+    assert rows_of(result.where("side = 'U' AND component = 1").select("vector_id")) == [(0,), (3,), (7,)]
+    assert sigma == pytest.approx([5, 3]) and np.allclose(u * sigma @ v.T, [[3, 0, 0], [0, -5, 0], [0, 0, 0]])
+
+
+def assert_decomposes(factors, original):
+    u, sigma, v = factors
+    assert sigma == pytest.approx(np.linalg.svd(original, compute_uv=False)[: np.linalg.matrix_rank(original)])
+    assert np.allclose(u.T @ u, np.eye(len(sigma)), atol=1e-8) and np.allclose(v.T @ v, np.eye(len(sigma)), atol=1e-8)
+    assert np.allclose(u * sigma @ v.T, original, atol=1e-9)
+
+
+def test_thousands_of_columns_in_use_and_a_stray_high_one(spark, tmp_path):
+    original, draw = np.zeros((4, 20_001)), np.random.default_rng(5)
+    original[draw.integers(4, size=4_201), [*range(4_200), 20_000]] = draw.normal(size=4_201)
+    original[0, :4_200] += 1
+    entries = [(int(row), int(column), original[row, column]) for row, column in zip(*original.nonzero())]
+    cells = matrices.svd_reconstruct(spark, write_source(tmp_path, matrix_entries=entries), str(tmp_path))
+    assert np.allclose([row[2:] for row in rows_of(cells)], original.reshape(-1, 1), atol=1e-9)
+    folders = svd.FactorFolders(*(str(tmp_path / name) for name in ("u", "sigma", "v")))
+    assert_decomposes(local_factors(svd.Decomposition.read(spark, folders).loadings()), original)
+
+
+def test_panels_that_cannot_be_merged_are_rotated_until_they_are_orthogonal(table):
+    draw = np.random.default_rng(6)
+    left, right = (np.linalg.qr(draw.normal(size=(size, 7)))[0] for size in (30, 7))
+    original = left * np.logspace(0, -5, 7) @ right
+    factors = svd.decompose_rows(table(enumerate(original.tolist()), svd.VECTOR_SCHEMA), 7, 1e-6, panel_columns=3)
+    assert_decomposes(local_factors(factors.loadings()), original)
+    assert np.allclose([row[2] for row in rows_of(factors.multiply_back(tile_rows=4))], original.ravel())
 
 
 def test_the_visit_matrix_spectrum_matches_a_dense_decomposition(spark, sample, empty):
@@ -75,10 +105,12 @@ def test_the_visit_matrix_spectrum_matches_a_dense_decomposition(spark, sample,
     assert visit_matrix_singular_values(spark, empty).isEmpty()
 
 
-@pytest.mark.parametrize("limit", [1_000, 0], ids=["broadcast", "joined"])
-@pytest.mark.parametrize("sigma", [[9, 9, 4, *np.linspace(1, 0.1, 27)], [5, 2]], ids=["repeated", "low rank"])
-def test_both_methods_find_planted_singular_values(table, limit, sigma):
+PLANTED = {"repeated": [9, 9, 4, *np.linspace(1, 0.1, 27)], "low rank": [5, 2], "flat": np.linspace(1, 0.95, 120)}
+
+
+@pytest.mark.parametrize("sigma", PLANTED.values(), ids=PLANTED)
+def test_planted_singular_values_are_found(table, sigma):
     draw = np.random.default_rng(4)
-    left, right = (np.linalg.qr(draw.normal(size=(size, len(sigma))))[0] for size in (50, 30))
+    left, right = (np.linalg.qr(draw.normal(size=(size, len(sigma))))[0] for size in (150, 120))
     cells = [(row << 40, -column, value) for (row, column), value in np.ndenumerate(left * sigma @ right.T)]
-    assert spectrum.leading_singular_values(table(cells, CELLS), 3, limit) == pytest.approx(sigma[:3], rel=1e-4)
+    assert spectrum.leading_singular_values(materialize(table(cells, CELLS)), 3) == pytest.approx(sigma[:3], rel=1e-4)
