@@ -6,36 +6,61 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
+import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.matrix import triangular_factor
 from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.sizing import tasks_for
 
 ModelName = Literal["forest", "small_forest", "boosted_trees", "linear"]
 
-# A forest's scores are averages of labels, so they lie between 0 and 1; the small one is for quick trials. The
-# linear model is least squares without an intercept, solved from the normal equations after one pass.
-ESTIMATORS = {
+# A forest's scores are averages of labels, so they lie between 0 and 1; the small one is for quick trials.
+TREE_MODELS = {
     "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32),
     "small_forest": partial(RandomForestRegressor, numTrees=3, maxDepth=4, maxBins=32),
     "boosted_trees": partial(GBTRegressor, maxIter=3, maxDepth=5),
-    "linear": partial(LinearRegression, fitIntercept=False, maxIter=1_000, tol=1e-9),
 }
 
 # Every partition shuffles a histogram for every tree node, so one is added only for this many rows times trees.
 LEAST_WORK_PER_TASK = 120_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# Directions in which the features vary by less than this share of the strongest count as exactly collinear.
+COLLINEAR = 1e-12
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """Least squares without an intercept. A constant feature serves as one."""
+
+    coefficients: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: DataFrame) -> LinearModel:
+        """One pass reduces features and label to a triangle, which has one row and column per feature.
+
+        Of the weights that fit collinear features equally well, the shortest are taken.
+        """
+        rows = vectors.select(F.array_append(vector_to_array("_vector"), F.col("label")).alias("row_values"))
+        triangle = triangular_factor(rows, len(rows.first()[0]))
+        return cls(np.linalg.lstsq(triangle[:, :-1], triangle[:, -1], rcond=COLLINEAR)[0])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        terms = F.zip_with(vector_to_array("_vector"), F.lit(self.coefficients.tolist()), lambda x, weight: x * weight)
+        return rows.withColumn("score", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+
 
 @dataclass(frozen=True, eq=False)
 class Scorer:
     """A fitted model and the expression for its feature vector. Without training rows there is no model."""
 
     features: Column
-    model: Model | None
+    model: Model | LinearModel | None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, which is 0 throughout if there is no model."""
@@ -46,16 +71,16 @@ class Scorer:
 
 def fit_scorer(model: ModelName, stored_training: DataFrame, features: Column, seed: int = DEFAULT_SEED) -> Scorer:
     """Fit the named model to the ``label`` of the training rows."""
-    estimator = ESTIMATORS[model](featuresCol="_vector", predictionCol="score")
     rows = stored_training.count()
     if not rows:
         return Scorer(features, None)
-
     vectors = stored_training.select(F.col("label").cast("double"), features.alias("_vector"))
-    if estimator.hasParam("seed"):
-        # Trees draw per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
-        trees_at_once = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
-        tasks = tasks_for(vectors.sparkSession, rows, LEAST_WORK_PER_TASK // trees_at_once, MOST_ROWS_PER_TASK)
-        vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
-        estimator.setSeed(seed)
+    if model == "linear":
+        return Scorer(features, LinearModel.fit(vectors))
+
+    # Trees draw per partition and position. Fixing both lets a lost partition be rebuilt with the same draws.
+    estimator = TREE_MODELS[model](featuresCol="_vector", predictionCol="score", seed=seed)
+    trees_at_once = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
+    tasks = tasks_for(vectors.sparkSession, rows, LEAST_WORK_PER_TASK // trees_at_once, MOST_ROWS_PER_TASK)
+    vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
     return Scorer(features, estimator.fit(vectors))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.operators.joins import join_lookup
+from clickloom.operators.ranking import index_ids
 from clickloom.sources.feature_files import SPARSE_COLUMNS
 from clickloom.workspace import materialize
 
@@ -26,6 +28,22 @@ def sparse_width(examples: DataFrame) -> int:
     return (last_index or 0) + 1
 
 
+def with_trained_features(examples: DataFrame, is_training: Column) -> DataFrame:
+    """Give sparse examples a vector ``features`` of only the indices that occur in training, renumbered from 0.
+
+    Trees work on every position of a vector, so one high index must not widen it. Each example needs a unique key
+    among its other columns.
+    """
+    others = examples.drop(*SPARSE_COLUMNS).columns
+    entries = examples.select(*others, F.inline_outer(F.arrays_zip(*SPARSE_COLUMNS)))
+    trained = index_ids(entries.where(is_training).dropna(subset="feature_indices"), "feature_indices", "position")
+    entry = F.when(F.col("position").isNotNull(), F.expr("struct(int(position) AS position, feature_values)"))
+    placed = join_lookup(entries, trained.rows, ["feature_indices"], "left")
+    regrouped = placed.groupBy(others).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    renumbered = regrouped.selectExpr(*others, "entries.position AS feature_indices", "entries.feature_values")
+    return with_sparse_vectors(renumbered, max(trained.count, 1))
+
+
 def with_sparse_vectors(examples: DataFrame, width: int) -> DataFrame:
     """Replace the indices and values of sparse examples by a sparse vector, ``features``.
 

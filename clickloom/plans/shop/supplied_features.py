@@ -13,7 +13,7 @@ from clickloom.concurrency import run_all, run_each
 from clickloom.functions.behavior import PAIR
 from clickloom.models.purchases import compare_samples, submit_best_pairs
 from clickloom.models.regressors import ModelName, fit_scorer
-from clickloom.models.vectors import sparse_width, with_sparse_vectors
+from clickloom.models.vectors import with_trained_features
 from clickloom.operators.events import restrict_to_catalog
 from clickloom.operators.labels import purchase_targets
 from clickloom.operators.rules import keep_open_carts
@@ -38,7 +38,7 @@ def predict_from_sparse_files(
     """Train on the labelled sparse files, score the keyed ones, and submit the best pairs of catalog items."""
     layouts = (files.SPARSE_LABELED, files.SPARSE_KEYED)
     examples = union_all(run_each(spark, partial(load_examples, spark, source), layouts))
-    vectors = with_sparse_vectors(examples, sparse_width(examples))
+    vectors = with_trained_features(examples, F.col("label").isNotNull())
 
     scorer = fit_scorer(model, vectors.dropna(subset=["label"]), F.col("features"), seed)
     candidates = restrict_to_catalog(_first_lines(vectors.dropna(subset=PAIR)), read_catalog(spark, source))

@@ -4,13 +4,16 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from clickloom.models.regressors import fit_scorer
+from clickloom.models.vectors import dense_vector, with_trained_features
 from clickloom.operators.pair_features import TRAILING_FEATURES
 from clickloom.plans.learning.examples_sql import DENSE_EXAMPLES
 from clickloom.plans.shop import prediction, supplied_features
 from clickloom.plans.shop.season import TEST_DAY
 from clickloom.plans.shop.season_sql import LOG, trailing
 from clickloom.plans.shop.training_data_sql import PURCHASE_TARGETS
-from tests.support import lines_in, rows_of, run_sql, sample_data, write_file
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, lines_in, rows_of, run_sql, sample_data, write_file, write_source
 
 SLOW_JOBS = (
     prediction.predict_purchases_by_forest,
@@ -141,9 +144,36 @@ def test_dense_files_are_ranked_by_least_squares(spark, sample):
     assert rows_of(supplied_features.predict_from_dense_files(spark, sample).drop("place")) == expected != []
 
 
+def test_a_constant_feature_is_a_bias_and_collinear_ones_share_their_weight(table):
+    draw = np.random.default_rng(0)
+    x, y = draw.normal(size=(2, 300))
+    features, labels = np.column_stack([x, y, x + y, np.zeros(300), np.ones(300)]), (x + draw.normal(size=300) > -1) * 1
+    schema = ", ".join(f"{name} double" for name in ("label", *"abcde"))
+    rows = table(np.column_stack([labels, features]).tolist(), schema)
+    scorer, weights = fit_scorer("linear", rows, dense_vector("abcde")), np.linalg.lstsq(features, labels)[0]
+    assert scorer.model.coefficients == pytest.approx(weights, abs=1e-9) and weights[-1] > 0.5
+    assert sorted(row.score for row in scorer.score(rows).collect()) == pytest.approx(sorted(features @ weights))
+
+
+def test_only_the_indices_of_training_lines_widen_the_vectors(table):
+    rows = [(1, 1, [6, 500_000], [1.0, 2.0]), (2, 0, [], []), (3, None, [0, 500_000, 999_998], [3.0, 4.0, 5.0])]
+    examples = table(rows, "line_id int, label int, feature_indices array<int>, feature_values array<double>")
+    vectors = with_trained_features(examples, examples["label"].isNotNull()).orderBy("line_id").collect()
+    assert [row.features.toArray().tolist() for row in vectors] == [[1, 2], [0, 0], [0, 4]]
+
+
+def test_the_rows_of_the_test_day_never_affect_a_backtest_score(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    earlier = [event for event in tables["behavior_log"] if event[-1].date() < TEST_DAY]
+    blind = write_source(tmp_path, behavior_log=earlier, item_catalog=tables["item_catalog"])
+    backtest = partial(prediction.backtest_purchase_model, spark, open_carts_only=False, ratios=(3,), count=1_000)
+    scores = [backtest(source).select("user_id", "item_id", "score").collect() for source in (awkward, blind)]
+    assert len(earlier) < len(tables["behavior_log"]) and assert_same_rows(*scores) > 0
+
+
 def test_trees_learn_from_sparse_files_which_feature_matters(spark, tmp_path):
     write_file(tmp_path / "sparse_labeled" / "a.txt", "1 1:1 7:2\n0 1:1\n1 7:2\n0 2:5\n" * 5)
-    write_file(tmp_path / "sparse_keyed" / "a.txt", "1-10 1:1 9:3\n2-10 7:2\n2-10 1:1\n3-99 7:2\n")
+    write_file(tmp_path / "sparse_keyed" / "a.txt", "1-10 1:1 999999:3\n2-10 7:2\n2-10 1:1\n3-99 7:2\n")
     write_file(tmp_path / "catalog" / "a.csv", "10,,\n")
     assert rows_of(supplied_features.predict_from_sparse_files(spark, str(tmp_path))) == [(1, 2, 10, 1), (2, 1, 10, 0)]
 
