@@ -59,10 +59,10 @@ def purchase_gaps(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hours.groupBy(*keys).agg(mean_gap(F.min("hour"), F.max("hour"), F.count("*")).alias("gap_hours"))
 
 
-def weekly_counts(log: DataFrame, key: str, window: DayRange, promo_day: date) -> DataFrame:
+def weekly_counts(log: DataFrame, keys: Sequence[str], window: DayRange, promo_day: date) -> DataFrame:
     """Events in each of the window's last three weeks. The promotion day is untypical and counts in none."""
     events = blocks.as_events(filter_events(log, window))
-    return blocks.aggregate(events, [key], blocks.weekly_counts(window.next_day, promo_day))
+    return blocks.aggregate(events, keys, blocks.weekly_counts(window.next_day, promo_day))
 
 
 def weekday_buys(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.functions.dates import HOURS_PER_DAY, DayRange, day_number, hour_number
 from clickloom.operators.joins import join_lookup, key_set
+from clickloom.sizing import fits_broadcast, stored
+
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def filter_events(
@@ -37,15 +41,18 @@ def until(log: DataFrame, last_day: date) -> DataFrame:
     return log.where(event_day(log) <= last_day)
 
 
-def catalog_filter(catalog: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of catalog items; the catalog is prepared once, however often it is called."""
-    items = key_set(catalog, ["item_id"])
-    return lambda rows: join_lookup(rows, items, ["item_id"], "left_semi").select(rows.columns)
+def catalog_filter(catalog: DataFrame) -> Callable[..., DataFrame]:
+    """``restrict_to_catalog`` for repeated use: the catalog's distinct items are found and stored once."""
+    return partial(_with_listed_items, stored(key_set(catalog, ["item_id"])))
+
 
+def restrict_to_catalog(rows: DataFrame, catalog: DataFrame, summarize: Summary | None = None) -> DataFrame:
+    """The rows whose item is in the catalog. An item listed many times multiplies nothing.
 
-def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose item is in the catalog. An item listed many times multiplies nothing."""
-    return catalog_filter(catalog)(rows)
+    Pass an aggregation that keeps items apart as ``summarize`` to get its result instead. The events then meet the
+    catalog only if that takes no shuffle; a larger catalog is joined to the far fewer summed rows.
+    """
+    return _with_listed_items(key_set(catalog, ["item_id"]), rows, summarize)
 
 
 def distinct_pairs(log: DataFrame) -> DataFrame:
@@ -86,3 +93,12 @@ def assign_windows(log: DataFrame, windows: Mapping[str, DayRange]) -> DataFrame
     """Repeat each event for every window that holds its date, naming that window in ``window_name``."""
     names = [F.when(days.contains(event_day(log)), name) for name, days in windows.items()]
     return log.withColumn("window_name", F.explode(F.array(*names))).where(F.col("window_name").isNotNull())
+
+
+def _with_listed_items(items: DataFrame, rows: DataFrame, summarize: Summary | None = None) -> DataFrame:
+    def listed(some: DataFrame) -> DataFrame:
+        return join_lookup(some, items, ["item_id"], "left_semi", skew_like=rows).select(some.columns)
+
+    if summarize is None:
+        return listed(rows)
+    return summarize(listed(rows)) if fits_broadcast(items) else listed(summarize(rows))

@@ -13,6 +13,8 @@ from clickloom.functions.dates import DayRange
 from clickloom.operators.events import distinct_pairs, filter_events, restrict_to_catalog
 from clickloom.operators.joins import join_lookup, join_unskewed
 
+EVENTS_PER_RUN = 100_000
+
 
 def bought_pairs(log: DataFrame, day: date) -> DataFrame:
     """The distinct pairs bought on ``day``, in the catalog or not."""
@@ -21,7 +23,7 @@ def bought_pairs(log: DataFrame, day: date) -> DataFrame:
 
 def purchase_targets(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """The distinct catalog pairs bought on ``day``: what a prediction for that day should have named."""
-    return distinct_pairs(restrict_to_catalog(filter_events(log, DayRange.single(day), ["buy"]), catalog))
+    return restrict_to_catalog(filter_events(log, DayRange.single(day), ["buy"]), catalog, distinct_pairs)
 
 
 def label_pairs(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
@@ -30,16 +32,33 @@ def label_pairs(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
     return join_unskewed(pairs, buys, PAIR, "left").withColumn("label", F.coalesce("label", F.lit(0)))
 
 
-def label_by_events(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
+def label_by_events(pairs: DataFrame, log: DataFrame, day: date, distinct: bool = False) -> DataFrame:
     """One row for each event of a known pair on ``day``, labelled 1 for a buy and 0 for anything else.
 
-    Idle pairs give no row, and one pair can give both labels.
+    Idle pairs give no row, and one pair can give both labels. With ``distinct`` it gives each label once.
     """
     events = filter_events(log, DayRange.single(day)).select(*PAIR, did("buy").cast("int").alias("label"))
+    if distinct:
+        return join_unskewed(pairs, events.distinct(), PAIR)
     active = pairs.join(distinct_pairs(events), PAIR, "left_semi")
     return join_lookup(events, active, PAIR).select(*pairs.columns, "label")
 
 
+def numbered_events(pairs: DataFrame, log: DataFrame, day: date) -> DataFrame:
+    """The labelled events of ``label_by_events`` as ``(user_id, item_id, label, number)``, which is a unique key.
+
+    Repeated events are alike, so they are counted and generated again rather than sorted. A hot pair's numbers
+    are generated in runs that go to different tasks.
+    """
+    events = filter_events(log, DayRange.single(day)).groupBy(*PAIR, did("buy").cast("int").alias("label")).count()
+    last = F.col("count") - 1
+    runs = events.join(pairs.select(PAIR), PAIR, "left_semi")
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(EVENTS_PER_RUN)))
+    runs = runs.withColumn("start", starts).repartition(*PAIR, "start")
+    numbers = F.sequence("start", F.least(F.col("start") + EVENTS_PER_RUN - 1, last))
+    return runs.select(*PAIR, "label", F.explode(numbers).alias("number"))
+
+
 def has_activity(features: Sequence[str]) -> Column:
     """Whether any of the features is neither zero nor null."""
     return F.expr(" OR ".join(f"coalesce({name}, 0) != 0" for name in features))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.behavior import BEHAVIOR_CODES, PAIR, did
+from clickloom.functions.behavior import BEHAVIOR_CODES, PAIR, did, event_day
 from clickloom.functions.dates import DayRange, day_number, day_of_hour, hour_number, hour_start
 from clickloom.operators import feature_blocks as blocks
 from clickloom.operators.events import filter_events
+from clickloom.operators.joins import join_lookup
+from clickloom.workspace import materialize
 
 ACTIVITY_COUNTS = [*blocks.event_counts(), *blocks.active_days()]
 ACTIVITY_FEATURES = [*ACTIVITY_COUNTS, "conversion"]
@@ -21,6 +23,8 @@ PROFILE_FEATURES = [
     *("click_age_days", "buy_to_click_days", "fav_pending", "cart_pending", "gap_hours"),
 ]
 
+HISTORY_FEATURES = [*ACTIVITY_FEATURES, *blocks.weekday_buys(), *TRAILING_FEATURES, *RECENCY_FEATURES[:-1]]
+
 # Not profile features themselves, but needed to roll a profile up to users and items.
 ROLL_UP_COUNTS = ["fav_n", "cart_n"]
 
@@ -85,6 +89,34 @@ def pair_profile(log: DataFrame, window: DayRange, as_of: date) -> DataFrame:
     return profile.withColumn("conversion", conversion()).select(*PAIR, *PROFILE_FEATURES, *ROLL_UP_COUNTS)
 
 
+def pair_history(log: DataFrame, window: DayRange) -> DataFrame:
+    """The 40 ``HISTORY_FEATURES`` of every pair in the window, as they stand on the day after it."""
+    sums = blocks.event_counts() | blocks.active_days() | blocks.weekday_buys()
+    sums |= blocks.trailing_counts(window.next_day)
+    counts = _summarize(log, window, sums, _LAST_HOURS)
+    history = _with_recency(counts, filter_events(log, window), window.next_day, require_purchase=True)
+    return history.withColumn("conversion", conversion()).select(*PAIR, *HISTORY_FEATURES)
+
+
+def daily_ranks(log: DataFrame) -> DataFrame:
+    """Per user, day and clicked item: its clicks and favourites, and its rank by each. Equal counts share a rank.
+
+    Ranks are worked out on the few distinct counts of a user's day, so a crawler's items are never sorted.
+    """
+    user_day, counts = ["user_id", "event_day"], ["click_n", "fav_n"]
+    events = blocks.as_events(log.where(did("click", "fav"))).withColumn("event_day", event_day(log))
+    tallies = blocks.aggregate(events, [*user_day, "item_id"], blocks.event_counts(("click", "fav")))
+    items = materialize(clicked(tallies))
+
+    def rank(count: str) -> Column:
+        larger = Window.partitionBy(user_day).orderBy(F.desc(count)).rangeBetween(Window.unboundedPreceding, -1)
+        return 1 + F.coalesce(F.sum("count").over(larger), F.lit(0))
+
+    distinct_counts = items.groupBy(*user_day, *counts).count()
+    ranks = distinct_counts.withColumns({"click_rank": rank("click_n"), "fav_rank": rank("fav_n")})
+    return join_lookup(items, ranks, [*user_day, *counts]).select(*items.columns, "click_rank", "fav_rank")
+
+
 def clicked(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("click_n") > 0)
 

@@ -53,8 +53,8 @@ def active_not_bought(days: DayRange) -> Rule:
     return Rule(days, lambda count: (count() > 0) & (count("buy") == 0))
 
 
-def bought_and_carted(days: DayRange, carts_above: int) -> Rule:
-    return Rule(days, lambda count: (count("buy") > 0) & (count("cart") > carts_above))
+def bought_and_repeated(days: DayRange, behavior: str, events_above: int) -> Rule:
+    return Rule(days, lambda count: (count("buy") > 0) & (count(behavior) > events_above))
 
 
 def rule_candidates(log: DataFrame, rule: Rule) -> DataFrame:
@@ -74,12 +74,11 @@ def compare_rules(log: DataFrame, catalog: DataFrame, rules: Mapping[Any, Rule],
     """Score each rule against the catalog purchases of ``target``. All rules share one aggregation of the log."""
     day, truth = event_day(log), bought(DayRange.single(target))
     days_read = sorted({day_read for rule in (truth, *rules.values()) for day_read in rule.days.days()})
-    events = restrict_to_catalog(log.where(day.between(days_read[0], days_read[-1]) & day.isin(days_read)), catalog)
+    events = log.where(day.between(days_read[0], days_read[-1]) & day.isin(days_read))
 
     columns = {key: f"rule_{position}" for position, key in enumerate(rules)}
-    verdicts = events.groupBy(PAIR).agg(
-        truth.is_met(day).alias("is_actual"), *(rule.is_met(day).alias(columns[key]) for key, rule in rules.items())
-    )
+    tests = truth.is_met(day).alias("is_actual"), *(rule.is_met(day).alias(columns[key]) for key, rule in rules.items())
+    verdicts = restrict_to_catalog(events, catalog, lambda some: some.groupBy(PAIR).agg(*tests))
     conditions = {key: F.col(column) for key, column in columns.items()}
     return compare_conditions(verdicts, conditions, F.col("is_actual"), name)
 
@@ -149,7 +148,7 @@ def open_cart_candidates(log: DataFrame, catalog: DataFrame, rule_days: DayRange
 
 def by_conversion() -> list[Column]:
     """The order in which open-cart candidates are submitted."""
-    return [F.desc("conversion"), F.asc("user_id"), F.asc("item_id")]
+    return [-F.col("conversion"), *map(F.col, PAIR)]
 
 
 def _with_conversion_so_far(candidates: DataFrame, history: DataFrame, rule_days: DayRange) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,15 @@ from clickloom.functions.behavior import PAIR
 from clickloom.functions.dates import DayRange
 from clickloom.operators import entity_features as entities
 from clickloom.operators import pair_features
-from clickloom.operators.events import filter_events, restrict_to_catalog
+from clickloom.operators.events import catalog_filter, filter_events
+from clickloom.operators.feature_blocks import aggregate
 from clickloom.operators.joins import join_lookup
-from clickloom.operators.labels import label_pairs
+from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.rules import keep_open_carts
 from clickloom.operators.sampling import nested_samples
 from clickloom.plans.shop.season import PROMO_DAY, WINDOW_DAYS, read_catalog, read_log
 from clickloom.sources.tables import write_table
+from clickloom.workspace import materialize
 
 FeatureSetName = Literal["activity", "weekly", "profile"]
 
@@ -65,40 +68,49 @@ class FeatureBuilder:
     name: FeatureSetName
     window_days: int = WINDOW_DAYS
     promo_day: date = PROMO_DAY
+    _opening: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.name not in get_args(FeatureSetName):
             raise ValueError(f"the feature set must be one of {get_args(FeatureSetName)}, not {self.name!r}")
 
-    @cached_property
-    def log(self) -> DataFrame:
-        return read_log(self.spark, self.source)
+    def inputs(self) -> tuple[DataFrame, Callable[..., DataFrame]]:
+        """The log and the catalog's filter, prepared once even if several windows are built side by side."""
+        with self._opening:
+            return self._inputs
 
     @cached_property
-    def catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self.source)
+    def _inputs(self) -> tuple[DataFrame, Callable[..., DataFrame]]:
+        return read_log(self.spark, self.source), catalog_filter(read_catalog(self.spark, self.source))
 
     def build(self, target_day: date, labeled: bool = False) -> FeatureSet:
         """Write the three tables under ``features/<target day>``.
 
-        Pairs are labelled straight after they are grouped, when the join needs no shuffle of its own.
+        Events are grouped into pairs before their first shuffle. Pairs are labelled straight after that, when the
+        join needs no shuffle of its own.
         """
         window, folder = DayRange.before(target_day, self.window_days), f"{self.folder}/features/{target_day}"
-        log = filter_events(self.log, window)
-        if self.name == "profile":
-            events, pairs = log, pair_features.pair_profile(log, window, target_day)
-        else:
-            events = restrict_to_catalog(log, self.catalog)
-            pairs = pair_features.recent_activity(events, window)
-        pairs = write_table(label_pairs(pairs, self.log, target_day) if labeled else pairs, f"{folder}/pair_features")
+        whole_log, in_catalog = self.inputs()
+        log, is_profile = filter_events(whole_log, window), self.name == "profile"
+
+        def summarize(events: DataFrame) -> DataFrame:
+            if is_profile:
+                summary = pair_features.pair_profile(events, window, target_day)
+            else:
+                summary = pair_features.recent_activity(events, window)
+            return label_pairs(summary, whole_log, target_day) if labeled else summary
 
+        pairs = write_table(summarize(log) if is_profile else in_catalog(log, summarize), f"{folder}/pair_features")
         users, items = entities.user_activity(pairs), entities.item_profile(pairs, log)
-        if self.name == "profile":
+        if is_profile:
             pairs = pair_features.clicked(pairs).drop(*pair_features.ROLL_UP_COUNTS)
             items = items.select("item_id", *PROFILE_ITEM_FEATURES)
         elif self.name == "weekly":
-            users = users.join(entities.weekly_counts(events, "user_id", window, self.promo_day), "user_id")
-            items = items.join(entities.weekly_counts(log, "item_id", window, self.promo_day), "item_id")
+            by_week = partial(entities.weekly_counts, keys=PAIR, window=window, promo_day=self.promo_day)
+            weeks = materialize(in_catalog(log, by_week))
+            sums = {name: f"sum({name})" for name in weeks.drop(*PAIR).columns}
+            users = users.join(aggregate(weeks, ["user_id"], sums), "user_id")
+            items = items.join(aggregate(weeks, ["item_id"], sums), "item_id")
         return _store(pairs, users, items, folder)
 
     def training_samples(self, target_day: date, ratios: Sequence[float], seed: int) -> dict[float, DataFrame]:
@@ -108,9 +120,14 @@ class FeatureBuilder:
 
     def candidates(self, target_day: date, open_carts_only: bool) -> DataFrame:
         """The catalog pairs that could be bought on the target day."""
-        features = self.build(target_day)
-        pairs = restrict_to_catalog(features.pairs, self.catalog) if self.name == "profile" else features.pairs
-        return features.widen(keep_open_carts(pairs, self.log, target_day) if open_carts_only else pairs)
+        features, (log, in_catalog) = self.build(target_day), self.inputs()
+        pairs = in_catalog(features.pairs) if self.name == "profile" else features.pairs
+        return features.widen(keep_open_carts(pairs, log, target_day) if open_carts_only else pairs)
+
+    def targets(self, target_day: date) -> DataFrame:
+        """The catalog pairs that were bought on the target day."""
+        log, in_catalog = self.inputs()
+        return in_catalog(bought_pairs(log, target_day))
 
 
 def _store(pairs: DataFrame, users: DataFrame, items: DataFrame, folder: str) -> FeatureSet:

@@ -24,6 +24,11 @@ def pair_conversion(spark: SparkSession, source: str) -> DataFrame:
     return pair_features.clicked(counts).select(*PAIR, pair_features.conversion().alias("conversion"))
 
 
+def daily_item_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the items that each user clicked on a day by that day's clicks and favourites, to show relative interest."""
+    return pair_features.daily_ranks(read_log(spark, source))
+
+
 def pair_trailing_counts(
     spark: SparkSession, source: str, *, target_day: date = TEST_DAY, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def user_weekly_counts(
 ) -> DataFrame:
     """Count each user's behaviours in the three weeks before the target day, leaving out the promotion day."""
     window = DayRange.before(target_day, window_days)
-    return entity_features.weekly_counts(read_log(spark, source), "user_id", window, promo_day)
+    return entity_features.weekly_counts(read_log(spark, source), ["user_id"], window, promo_day)
 
 
 def user_promo_counts(
@@ -90,4 +95,4 @@ def item_weekly_counts(
 ) -> DataFrame:
     """Count each item's behaviours in the three weeks before the target day, leaving out the promotion day."""
     window = DayRange.before(target_day, window_days)
-    return entity_features.weekly_counts(read_log(spark, source), "item_id", window, promo_day)
+    return entity_features.weekly_counts(read_log(spark, source), ["item_id"], window, promo_day)

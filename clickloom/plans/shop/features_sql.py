@@ -32,12 +32,12 @@ def buy_gaps_of(events: str, keys: str) -> str:
     """
 
 
-def pair_recency_of(events: str) -> str:
+def pair_recency_of(events: str, as_of: str = "2014-12-18") -> str:
     return f"""
         SELECT user_id, item_id,
                coalesce(last_buy <= last_fav, false)::INTEGER AS fav_pending,
                coalesce(last_buy <= last_cart, false)::INTEGER AS cart_pending,
-               CASE WHEN last_buy > last_click THEN NULL ELSE DATE '2014-12-18' - last_click::DATE END
+               CASE WHEN last_buy > last_click THEN NULL ELSE DATE '{as_of}' - last_click::DATE END
                    AS click_age_days,
                last_click::DATE - (
                    SELECT max(event_day) FROM {events} AS buy
@@ -102,6 +102,14 @@ WITH {LOG}, history AS (SELECT * FROM log WHERE event_day <= '2014-12-17')
 {pair_recency_of("history")}
 """
 
+DAILY_ITEM_RANKS = """
+SELECT *, rank() OVER (PARTITION BY user_id, event_day ORDER BY click_n DESC) AS click_rank,
+       rank() OVER (PARTITION BY user_id, event_day ORDER BY fav_n DESC) AS fav_rank
+FROM (SELECT user_id, ts::DATE AS event_day, item_id,
+             count(*) FILTER (behavior = 1) AS click_n, count(*) FILTER (behavior = 2) AS fav_n
+      FROM behavior_log GROUP BY ALL HAVING click_n > 0)
+"""
+
 BEHAVIOR_TIMELINES = """
 SELECT user_id, item_id, behavior, list_sort(list(DISTINCT strftime(ts, '%Y-%m-%d %H'))) AS active_hours
 FROM behavior_log WHERE behavior BETWEEN 1 AND 4 GROUP BY ALL

@@ -21,7 +21,7 @@ from clickloom.models.regressors import ModelName, Scorer, fit_scorer
 from clickloom.models.vectors import dense_vector
 from clickloom.operators.events import filter_events, restrict_to_catalog
 from clickloom.operators.feature_blocks import TRAILING_SPANS
-from clickloom.operators.labels import label_pairs, purchase_targets
+from clickloom.operators.labels import label_pairs
 from clickloom.operators.pair_features import TRAILING_FEATURES, trailing_counts
 from clickloom.operators.sampling import DEFAULT_SEED, downsample_negatives
 from clickloom.plans.shop.feature_sets import FeatureBuilder, FeatureSetName
@@ -132,10 +132,10 @@ def predict_purchases_by_linear_model(
     labeled = materialize(label_pairs(active, log, training_window.next_day))
     sample = write_table(downsample_negatives(labeled, PAIR, ratio, seed), f"{folder}/training_sample")
     scorer = fit_scorer("linear", sample, dense_vector(TRAILING_FEATURES))
-    weights = scorer.model.coefficients.toArray().tolist() if scorer.model else [0.0] * len(TRAILING_FEATURES)
+    weights = scorer.model.coefficients.tolist() if scorer.model else [0.0] * len(TRAILING_FEATURES)
 
-    events = restrict_to_catalog(filter_events(log, scoring_window), read_catalog(spark, source))
-    best = submit_best_pairs(scorer, trailing_counts(events, scoring_window), count, folder)
+    candidates = restrict_to_catalog(log, read_catalog(spark, source), partial(trailing_counts, window=scoring_window))
+    best = submit_best_pairs(scorer, candidates, count, folder)
     return best.withColumn("weights", F.lit(weights))
 
 
@@ -161,14 +161,13 @@ def backtest_purchase_model(
     """
     folder = output_folder(spark, output, "backtest_purchases")
     builder = FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day)
-    targets = purchase_targets(builder.log, builder.catalog, test_day)
     samples, candidates = run_all(
         spark,
         lambda: builder.training_samples(test_day - timedelta(1), ratios, seed),
         lambda: builder.candidates(test_day, open_carts_only),
     )
     fit = partial(fit_scorer, model, features=_features_of(candidates, only_features), seed=seed)
-    return compare_samples(samples, fit, candidates, targets, folder, count)
+    return compare_samples(samples, fit, candidates, builder.targets(test_day), folder, count)
 
 
 def sweep_sampling_ratio(

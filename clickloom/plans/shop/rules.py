@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.behavior import PAIR, event_day
+from clickloom.concurrency import run_each
+from clickloom.functions.behavior import BEHAVIOR_CODES, PAIR, event_day
 from clickloom.functions.dates import DayRange
 from clickloom.operators import pair_features, rules
+from clickloom.operators.entity_features import count_events
 from clickloom.operators.evaluation import areas_under_curves, compare_sets, mark_hits
 from clickloom.operators.events import filter_events, restrict_to_catalog
 from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.ranking import top_per_group, top_rows
+from clickloom.operators.tables import union_all
 from clickloom.plans.shop.season import (
     FIRST_DAY,
+    FORECAST_DAY,
     PROMO_DAY,
     SUBMISSION_SIZE,
     TEST_DAY,
@@ -26,7 +31,7 @@ from clickloom.plans.shop.season import (
 )
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import literal_table, write_table
-from clickloom.sources.text import export_delimited, write_delimited, write_submission
+from clickloom.sources.text import export_delimited, write_delimited, write_report, write_submission
 from clickloom.workspace import materialize, output_folder
 
 RULE_SUBMISSION_SIZE = 500
@@ -117,9 +122,10 @@ def evaluate_cart_rules(
 def cart_rule_hits(spark: SparkSession, source: str, *, target_day: date = TEST_DAY, days: int = 1) -> DataFrame:
     """List the catalog pairs carted and not bought just before the target day, marking those then bought."""
     log, window = read_log(spark, source), DayRange.before(target_day, days)
-    trades = restrict_to_catalog(filter_events(log, window, ["cart", "buy"]), read_catalog(spark, source))
-    open_carts = rules.rule_candidates(trades, rules.carted_not_bought(window))
-    return mark_hits(open_carts, bought_pairs(log, target_day), PAIR)
+    trades = filter_events(log, window, ["cart", "buy"])
+    open_carts = partial(rules.rule_candidates, rule=rules.carted_not_bought(window))
+    listed = restrict_to_catalog(trades, read_catalog(spark, source), open_carts)
+    return mark_hits(listed, bought_pairs(log, target_day), PAIR)
 
 
 def repurchase_candidates(
@@ -128,8 +134,8 @@ def repurchase_candidates(
     """List the catalog pairs likely to buy again: those with a past buy and more than ``carts_above`` cart events."""
     history = DayRange(first_day, last_day)
     trades = filter_events(read_log(spark, source), history, ["cart", "buy"])
-    rule = rules.bought_and_carted(history, carts_above)
-    return rules.rule_candidates(restrict_to_catalog(trades, read_catalog(spark, source)), rule)
+    rule = rules.bought_and_repeated(history, "cart", carts_above)
+    return restrict_to_catalog(trades, read_catalog(spark, source), partial(rules.rule_candidates, rule=rule))
 
 
 def sweep_repurchase_rule(
@@ -143,12 +149,46 @@ def sweep_repurchase_rule(
 ) -> DataFrame:
     """Measure how well a past buy predicts another, for pairs carted more often than each threshold."""
     history = DayRange(first_day, target_day - timedelta(1))
-    contenders = {carts: rules.bought_and_carted(history, carts) for carts in thresholds}
+    contenders = {carts: rules.bought_and_repeated(history, "cart", carts) for carts in thresholds}
     trades = filter_events(read_log(spark, source), behaviors=["cart", "buy"])
     report = rules.compare_rules(trades, read_catalog(spark, source), contenders, target_day, "carts_above")
     return export_delimited(report, f"{output_folder(spark, output, 'sweep_repurchase_rule')}/report")
 
 
+def predict_repeat_purchases(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    target_day: date = FORECAST_DAY,
+    window_days: int = 30,
+    behaviors: tuple[str, ...] = tuple(BEHAVIOR_CODES),
+    thresholds: tuple[int, ...] = (0, 1, 2, 3),
+) -> DataFrame:
+    """Predict that earlier purchases recur where a behaviour was frequent, with one submission per behaviour.
+
+    Each behaviour's threshold is the one with the best F1 on the day before the target day, the lowest on a tie.
+    """
+    folder = output_folder(spark, output, "predict_repeat_purchases")
+    log, catalog, eve = read_log(spark, source), read_catalog(spark, source), target_day - timedelta(1)
+    trials = [(behavior, events) for behavior in dict.fromkeys(behaviors) for events in sorted(set(thresholds))]
+    contenders = dict(enumerate(rules.bought_and_repeated(DayRange.before(eve, window_days), *each) for each in trials))
+    scores = dict(zip(trials, sorted(rules.compare_rules(log, catalog, contenders, eve, "trial").collect())))
+    write_report(spark, (trial + figures[1:] for trial, figures in scores.items()), f"{folder}/report")
+
+    history = filter_events(log, DayRange.before(target_day, window_days))
+    buyers = materialize(restrict_to_catalog(history, catalog, count_events).where("buy_n > 0"))
+
+    def submit(behavior: str) -> DataFrame:
+        best = max((trial for trial in trials if trial[0] == behavior), key=lambda trial: scores[trial].f1)
+        predicted = buyers.where(F.col(f"{behavior}_n") > best[1])
+        write_submission(predicted, f"{folder}/submission_{behavior}", PAIR, order=PAIR)
+        figures = F.lit(BEHAVIOR_CODES[behavior]), *PAIR, f"{behavior}_n", F.lit(best[1]), F.lit(scores[best].f1)
+        return predicted.select(*figures).toDF("behavior", *PAIR, "event_rows", "events_above", "backtest_f1")
+
+    return union_all(run_each(spark, submit, dict.fromkeys(behaviors)))
+
+
 def top_pairs_by_activity(
     spark: SparkSession,
     source: str,
@@ -158,11 +198,13 @@ def top_pairs_by_activity(
     count: int = SUBMISSION_SIZE,
 ) -> DataFrame:
     """Rank catalog pairs by their activity score, overall and among open carts, as a baseline for the models."""
-    rankings = F.array(F.lit("overall"), F.when(pair_features.has_open_cart(), "open_cart"))
     scored = _activity_scores(spark, source, DayRange.before(target_day, window_days))
-    entrants = scored.select(F.explode(rankings).alias("ranking"), *PAIR, "score").dropna(subset=["ranking"])
-    best = top_per_group(entrants, ["ranking"], [F.desc("score"), *PAIR], count)
-    return best.select("ranking", "place", *PAIR, "score")
+    scored = materialize(scored.select(*PAIR, "score", pair_features.has_open_cart().alias("has_open_cart")))
+    rankings = {"overall": scored, "open_cart": scored.where("has_open_cart")}
+    return union_all(
+        top_rows(pairs, [-F.col("score"), *PAIR], count).select(F.lit(name).alias("ranking"), "place", *PAIR, "score")
+        for name, pairs in rankings.items()
+    )
 
 
 def activity_score_auc(
@@ -174,5 +216,6 @@ def activity_score_auc(
 
 
 def _activity_scores(spark: SparkSession, source: str, window: DayRange) -> DataFrame:
-    events = restrict_to_catalog(filter_events(read_log(spark, source), window), read_catalog(spark, source))
-    return pair_features.recent_activity(events, window).withColumn("score", pair_features.activity_score())
+    events, catalog = filter_events(read_log(spark, source), window), read_catalog(spark, source)
+    pairs = restrict_to_catalog(events, catalog, partial(pair_features.recent_activity, window=window))
+    return pairs.withColumn("score", pair_features.activity_score())

@@ -165,3 +165,25 @@ SELECT count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_posit
        CASE WHEN positives * negatives > 0 THEN (SELECT sum(pr) FROM trapezoids) END AS pr_auc
 FROM labeled
 """
+
+REPEAT_PURCHASES = f"""
+WITH {LOG},
+counts AS (
+    SELECT target, user_id, item_id, behavior, count(*) AS event_rows
+    FROM catalog_log JOIN (VALUES (DATE '2014-12-18'), (DATE '2014-12-19')) AS targets(target)
+        ON event_day BETWEEN target - 30 AND target - 1
+    GROUP BY target, user_id, item_id, behavior
+    QUALIFY bool_or(behavior = 4) OVER (PARTITION BY target, user_id, item_id)
+),
+bought AS (SELECT DISTINCT user_id, item_id, 1 AS hit FROM catalog_log WHERE behavior = 4 AND event_day = '2014-12-18'),
+chosen AS (
+    SELECT code AS behavior, n AS events_above,
+           2 * count(hit) / greatest(count(target) + (SELECT count(*) FROM bought), 1) AS backtest_f1
+    FROM (SELECT * FROM unnest([1, 2, 3, 4]) AS codes(code), unnest([0, 1, 2, 3]) AS thresholds(n))
+    LEFT JOIN (SELECT * FROM counts LEFT JOIN bought USING (user_id, item_id) WHERE target = '2014-12-18')
+        ON behavior = code AND event_rows > n
+    GROUP BY code, n QUALIFY row_number() OVER (PARTITION BY code ORDER BY backtest_f1 DESC, n) = 1
+)
+SELECT behavior, user_id, item_id, event_rows, events_above, backtest_f1
+FROM counts JOIN chosen USING (behavior) WHERE target = '2014-12-19' AND event_rows > events_above
+"""

@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all
+from clickloom.concurrency import run_all, run_each
 from clickloom.functions.behavior import PAIR
 from clickloom.functions.dates import DayRange
 from clickloom.operators import labels, pair_features, sampling
 from clickloom.operators.entity_features import count_events
 from clickloom.operators.events import distinct_pairs, filter_events, restrict_to_catalog
-from clickloom.operators.pair_features import PROFILE_FEATURES, TRAILING_FEATURES
+from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.operators.pair_features import HISTORY_FEATURES, PROFILE_FEATURES, TRAILING_FEATURES
 from clickloom.operators.sampling import DEFAULT_SEED
+from clickloom.operators.tables import union_all
 from clickloom.plans.shop.feature_sets import FeatureBuilder
 from clickloom.plans.shop.season import (
     FORECAST_DAY,
@@ -146,6 +148,71 @@ def export_dense_training_files(
     return examples.select(*PAIR, "label", full)
 
 
+def export_feature_csv(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    target_day: date = TEST_DAY,
+    window_days: int = HISTORY_DAYS,
+    train_share: float = 0.7,
+    ratio: float = 10,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Hand the 35 profile features to outside tools as comma-separated lines, split into ``train`` and ``test``.
+
+    ``labeled`` has a line for every target-day event of a training pair, led by 1 for a buy and by 0 otherwise, and
+    ``sample`` thins those to about ``ratio`` negatives per positive. The result counts each pair's sampled lines.
+    """
+    folder = output_folder(spark, output, "export_feature_csv")
+    builder = FeatureBuilder(spark, source, folder, "profile", window_days)
+    features = builder.build(target_day).widen()
+    split = sampling.random_split(features, PAIR, {"train": train_share, "test": 1 - train_share}, seed)
+    line = feature_files.dense_values(features, features.columns, ",", null="null").alias("csv_line")
+    lines = materialize(split.select(*PAIR, "split_name", line))
+
+    train, (log, _) = sampling.in_splits(lines, "train"), builder.inputs()
+    events = materialize(labels.numbered_events(train, log, target_day))
+    sample = sampling.downsample_negatives(events, [*PAIR, "number"], ratio, seed)
+
+    def write_labeled(chosen: DataFrame, name: str) -> None:
+        write_lines(join_lookup(chosen, train, PAIR), F.concat_ws(",", "label", "csv_line"), f"{folder}/{name}")
+
+    run_all(
+        spark,
+        lambda: write_lines(train, "csv_line", f"{folder}/train"),
+        lambda: write_lines(sampling.in_splits(lines, "test"), "csv_line", f"{folder}/test"),
+        lambda: write_labeled(events, "labeled"),
+        lambda: write_labeled(sample, "sample"),
+    )
+    tallies = F.expr("count_if(label = 1) AS positive_lines"), F.expr("count_if(label = 0) AS negative_lines")
+    return join_unskewed(lines, sample.groupBy(PAIR).agg(*tallies), PAIR, "left").fillna(0)
+
+
+def export_labeled_pair_features(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    first_day: date = TRAIN_DAY,
+    last_day: date = TEST_DAY,
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """Export, for each target day, 40 features of the known pairs active on it, once for each label that they earn."""
+    folder, log = output_folder(spark, output, "export_labeled_pair_features"), read_log(spark, source)
+
+    def export(day: date) -> DataFrame:
+        history = pair_features.pair_history(log, DayRange.before(day, window_days))
+        examples = labels.label_by_events(history, log, day, distinct=True)
+        values = feature_files.dense_values(examples, HISTORY_FEATURES, "-", null="null")
+        line = feature_files.dense_line(values, labeled=True, keyed=True).alias("feature_line")
+        lines = materialize(examples.select(F.lit(day).alias("target_day"), *PAIR, "label", line))
+        write_lines(lines, "feature_line", f"{folder}/{day}")
+        return lines
+
+    return union_all(run_each(spark, export, DayRange(first_day, last_day).days()))
+
+
 def label_active_pairs(
     spark: SparkSession, source: str, *, target_day: date = TEST_DAY, window_days: int = HISTORY_DAYS
 ) -> DataFrame:
@@ -169,7 +236,7 @@ def downsample_negatives(
     """Rebalance the labelled catalog pairs to about ``ratio`` negatives per positive, keeping every positive."""
     log = read_log(spark, source)
     history = filter_events(log, DayRange.before(target_day, window_days))
-    pairs = distinct_pairs(restrict_to_catalog(history, read_catalog(spark, source)))
+    pairs = restrict_to_catalog(history, read_catalog(spark, source), distinct_pairs)
     sample = sampling.downsample_negatives(materialize(labels.label_pairs(pairs, log, target_day)), PAIR, ratio, seed)
     return write_table(sample, f"{output_folder(spark, output, 'downsample_negatives')}/training_sample")
 

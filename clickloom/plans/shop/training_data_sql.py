@@ -7,7 +7,7 @@ from clickloom.plans.shop.features_sql import (
     user_activity_of,
     weekly_counts_of,
 )
-from clickloom.plans.shop.season_sql import LOG, aliased, bought_on, trailing
+from clickloom.plans.shop.season_sql import LOG, WEEKDAY_BUYS, aliased, bought_on, trailing
 
 
 def prefixed(query: str, key: str, prefix: str) -> str:
@@ -32,6 +32,24 @@ def plain_decimal(number: str) -> str:
     return f"rtrim(rtrim({rounded}::VARCHAR, '0'), '.')"
 
 
+def labeled_pair_lines(day: str) -> str:
+    history = f"(SELECT * FROM log WHERE event_day BETWEEN DATE '{day}' - 29 AND DATE '{day}' - 1)"
+    return f"""
+        SELECT DATE '{day}' AS target_day, user_id, item_id, label,
+               label || ',' || user_id || '-' || item_id || ','
+                     || concat_ws('-', *COLUMNS(* EXCLUDE (user_id, item_id, label))) AS feature_line
+        FROM (
+            SELECT user_id, item_id, label,
+                   coalesce(COLUMNS(* EXCLUDE (user_id, item_id, label, gap_hours))::VARCHAR, 'null')
+            FROM (SELECT * REPLACE ({plain_decimal("conversion")} AS conversion) FROM ({pair_activity_of(history)}))
+            JOIN (SELECT user_id, item_id, {WEEKDAY_BUYS}, {aliased(trailing(day))} FROM {history} GROUP BY ALL)
+                USING (user_id, item_id)
+            JOIN ({pair_recency_of(history, day)}) USING (user_id, item_id)
+            JOIN (SELECT DISTINCT user_id, item_id, (behavior = 4)::INTEGER AS label FROM log WHERE event_day = '{day}')
+                USING (user_id, item_id))
+    """
+
+
 CLICKED_PROFILES = f"""
 profiles AS (
     SELECT user_id, item_id, click_n, click_days, buy_n, buy_days, conversion,
@@ -87,6 +105,8 @@ SELECT user_id, item_id, label,
 FROM labeled WHERE label = 0 OR list_sum(counts) > 0
 """
 
+LABELED_PAIR_LINES = f"WITH {LOG} {labeled_pair_lines('2014-12-17')} UNION ALL {labeled_pair_lines('2014-12-18')}"
+
 EVENT_LABELS = f"""
 WITH {LOG},
 known AS (

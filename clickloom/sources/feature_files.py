@@ -97,9 +97,9 @@ def sparse_line(rows: DataFrame, head: Column, features: Sequence[str]) -> Colum
     return F.concat_ws(" ", head, *entries)
 
 
-def dense_values(rows: DataFrame, features: Sequence[str], separator: str = " ") -> Column:
-    """The feature part of a dense line. A null feature is written as 0, which is how the models read it."""
-    return F.concat_ws(separator, *(F.coalesce(number_text(rows.schema[name]), F.lit("0")) for name in features))
+def dense_values(rows: DataFrame, features: Sequence[str], separator: str = " ", null: str = "0") -> Column:
+    """The feature part of a dense line. By default a null feature is written as 0, which is how the models read it."""
+    return F.concat_ws(separator, *(F.coalesce(number_text(rows.schema[name]), F.lit(null)) for name in features))
 
 
 def dense_line(values: Column, *, labeled: bool, keyed: bool) -> Column:

@@ -6,7 +6,7 @@ import pytest
 
 from clickloom.functions.dates import DayRange
 from clickloom.operators import entity_features, events, geo, labels, pair_features, rules
-from clickloom.plans.shop.rules import predict_purchases_by_rule
+from clickloom.plans.shop import rules as rule_jobs
 from clickloom.plans.shop.season import read_log
 from clickloom.plans.shop.training_data import build_training_set
 from tests.support import lines_in, rows_of, write_file
@@ -47,6 +47,13 @@ def log(spark, tmp_path_factory):
     return read_log(spark, text_source(tmp_path_factory.mktemp("shop")))
 
 
+@pytest.fixture(scope="module")
+def shop(tmp_path_factory):
+    """The log followed by a target day on which an open cart, an unknown pair and an unlisted item are bought."""
+    buys = "".join(f"{pair},4,,100,2014-12-18 09\n" for pair in ("1,10", "6,11", "5,99"))
+    return text_source(tmp_path_factory.mktemp("shop"), LOG + buys)
+
+
 def test_filters_combine(log):
     clicks = events.filter_events(log, WINDOW, ["click"], skip_days=[RULE_DAY], user_id=1, item_id=10)
     assert [row.ts.day for row in clicks.orderBy("ts").collect()] == [10, 15]
@@ -60,11 +67,46 @@ def test_carted_and_not_bought(log):
 def test_each_exclusion_of_the_final_rule_removes_one_cart(spark, tmp_path):
     source, output = text_source(tmp_path / "in"), tmp_path / "out"
     for _ in range(2):
-        predicted = predict_purchases_by_rule(spark, source, str(output), rule_day=RULE_DAY)
+        predicted = rule_jobs.predict_purchases_by_rule(spark, source, str(output), rule_day=RULE_DAY)
     assert rows_of(predicted) == [(1, 10, 2 / 3, 1)]
     assert lines_in(output / "submission") == ["1,10"]
 
 
+def test_rules_are_scored_by_predicted_and_actual_pairs_and_hits(spark, shop):
+    assert [row[:4] for row in rows_of(rule_jobs.evaluate_cart_rules(spark, shop))] == [
+        ("bought", 1, 2, 0),
+        ("cart_not_bought", 4, 2, 1),
+        ("promo_not_bought", 0, 2, 0),
+        ("strict_1_day", 3, 2, 1),
+        ("strict_3_days", 2, 2, 0),
+    ]
+    swept = rule_jobs.sweep_repurchase_rule(spark, shop, thresholds=(0, 1))
+    assert rows_of(swept) == [(0, 1, 2, 1, 1, 0.5, 2 / 3), (1, 0, 2, 0, 0, 0, 0)]
+    daily = rows_of(rule_jobs.backtest_rule_daily(spark, shop, first_day=date(2014, 12, 16), count=1_001))
+    assert [row[1:4] for row in daily] == [(0, 1, 0), (1, 2, 1)]
+
+
+def test_activity_ranks_all_pairs_and_open_carts(spark, shop):
+    leaders = [(1, 1, 10, 30), (2, 2, 11, 14), (3, 3, 11, 14)]
+    ranked = rows_of(rule_jobs.top_pairs_by_activity(spark, shop, count=4))
+    assert [row[1:] for row in ranked] == [*leaders, (4, 4, 11, 7), *leaders, (4, 3, 10, 7)]
+
+
+def test_each_behaviour_gets_its_own_repurchase_threshold(spark, shop, tmp_path):
+    predicted = rule_jobs.predict_repeat_purchases(spark, shop, str(tmp_path))
+    assert rows_of(predicted) == [(1, 1, 10, 3, 0, 2 / 3), (3, 1, 10, 1, 0, 2 / 3), (4, 1, 10, 3, 1, 2 / 3)]
+    assert [lines_in(tmp_path / f"submission_{name}") for name in ("buy", "fav")] == [["1,10"], []]
+    report = lines_in(tmp_path / "report")
+    assert len(report) == 16 and f"buy\t0\t3\t2\t1\t{1 / 3}\t0.5\t0.4" in report
+
+
+def test_equal_counts_share_a_daily_rank(table):
+    behaviors = {10: [1, 1], 11: [1, 1, 2], 12: [1, 2, 2], 13: [2, 2, 2, 3]}
+    rows = [(1, item, code, None, None, datetime(2014, 12, 1)) for item, codes in behaviors.items() for code in codes]
+    ranks = rows_of(pair_features.daily_ranks(table(rows, "behavior_log")))
+    assert [row[2:] for row in ranks] == [(10, 2, 0, 1, 3), (11, 2, 1, 1, 2), (12, 1, 2, 3, 1)]
+
+
 def test_pair_counts(log):
     (activity,) = rows_of(pair_features.recent_activity(log, WINDOW).where(FIRST_PAIR))
     assert activity[2:11] == (3, 2, 0, 1, 3, 2, 0, 1, 2 / 3)
@@ -88,7 +130,7 @@ def test_a_click_in_the_hour_of_a_buy_leads_to_no_buy(log):
 
 
 def test_the_third_week_reaches_into_the_previous_month(log):
-    (weeks,) = rows_of(entity_features.weekly_counts(log, "user_id", WINDOW, PROMO_DAY).where("user_id = 1"))
+    (weeks,) = rows_of(entity_features.weekly_counts(log, ["user_id"], WINDOW, PROMO_DAY).where("user_id = 1"))
     assert weeks[1:4] == (2, 1, 1)
 
 
@@ -117,6 +159,7 @@ def test_labels_per_pair_and_per_event(log, table):
     pairs, day = table([(1, 10), (4, 11)], "user_id bigint, item_id bigint"), date(2014, 12, 15)
     assert rows_of(labels.label_pairs(pairs, log, day)) == [(1, 10, 1), (4, 11, 0)]
     assert rows_of(labels.label_by_events(pairs, log, day)) == [(1, 10, 0), (1, 10, 1)]
+    assert rows_of(labels.label_by_events(pairs, log, RULE_DAY, distinct=True)) == [(1, 10, 0), (4, 11, 0)]
 
 
 def test_events_on_and_after_the_target_day_change_labels_only(spark, tmp_path):
