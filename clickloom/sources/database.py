@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -72,7 +73,7 @@ class Database:
 
     def _ensure_unique_index(self, table: str, key: str) -> None:
         with self._connection() as connection:
-            if not _has_unique_index(connection, table):
+            if not _is_unique(connection, table, key):
                 index = f"{table.rpartition('.')[2]}_{key}_unique"
                 connection.createStatement().execute(f"CREATE UNIQUE INDEX {index} ON {table} ({self._quoted(key)})")
 
@@ -104,7 +105,8 @@ def default_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder}/database;create=true"
 
 
-def _has_unique_index(connection, table: str) -> bool:
+def _is_unique(connection, table: str, key: str) -> bool:
+    """Whether some unique index of the table covers the key column and no other."""
     catalog = connection.getMetaData()
     if catalog.storesUpperCaseIdentifiers():
         table = table.upper()
@@ -113,6 +115,9 @@ def _has_unique_index(connection, table: str) -> bool:
     schema, _, name = table.rpartition(".")
     indexes = catalog.getIndexInfo(None, schema or None, name, True, True)
     try:
-        return indexes.next()
+        columns = defaultdict(list)
+        while indexes.next():
+            columns[indexes.getString("INDEX_NAME")].append(indexes.getString("COLUMN_NAME"))
+        return [key] in columns.values()
     finally:
         indexes.close()

@@ -1,6 +1,7 @@
 """JDBC exchange against a Derby database that is embedded in the test's own process."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from clickloom.sources.database import URL_SETTING, Database, default_url
 from tests.support import rows_of
@@ -42,6 +43,15 @@ def test_a_task_that_is_repeated_after_its_commit_doubles_nothing(database, tabl
     assert rows_of(database.read_table("notes", key="seq")) == ROWS
 
 
+def test_an_index_on_another_column_does_not_stand_in_for_that_of_the_key(database, table):
+    with database._connection() as connection:
+        columns = 'id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "seq" BIGINT, UNIQUE ("seq", id)'
+        connection.createStatement().execute(f"CREATE TABLE notes ({columns})")
+    database.append(table([(1,)], "seq bigint"), "notes", key="seq")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database._insert(table([(1,)], "seq bigint"), "notes")
+
+
 def test_the_session_can_name_the_database(spark):
     session = spark.newSession()
     session.conf.set(URL_SETTING, "jdbc:derby:memory:named")
