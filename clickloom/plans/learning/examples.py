@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,11 @@ from clickloom.operators.sampling import DEFAULT_SEED, in_splits, random_split
 from clickloom.operators.tables import union_all
 from clickloom.sources import feature_files as files
 from clickloom.sources.inputs import load_examples, read_example_lines
-from clickloom.workspace import materialize
+from clickloom.sources.text import write_report
+from clickloom.workspace import materialize, output_folder
 
 TRAIN_SHARE = 0.6
 
-logger = logging.getLogger(__name__)
-
 
 def read_sparse_examples(spark: SparkSession, source: str) -> DataFrame:
     """Parse labelled and keyed sparse files into vectors; each layout's ``width`` is its largest index in use."""
@@ -51,22 +49,25 @@ def read_dense_examples(
 
 
 def train_logistic_classifier(
-    spark: SparkSession, source: str, *, penalty: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, output: str | None = None, *, penalty: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train logistic regression on 60% of the sparse examples, and measure its ranking of the other 40%."""
-    return _train_and_test(spark, source, logistic_probabilities, "probability", penalty, seed)
+    folder = output_folder(spark, output, "train_logistic_classifier")
+    return _train_and_test(spark, source, folder, logistic_probabilities, "probability", penalty, seed)
 
 
 def train_svm_classifier(
-    spark: SparkSession, source: str, *, penalty: float = 0.1, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, output: str | None = None, *, penalty: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a linear support vector machine on 60% of the sparse examples, and measure its ranking of the rest."""
-    return _train_and_test(spark, source, svm_margins, "margin", penalty, seed)
+    folder = output_folder(spark, output, "train_svm_classifier")
+    return _train_and_test(spark, source, folder, svm_margins, "margin", penalty, seed)
 
 
 def _train_and_test(
     spark: SparkSession,
     source: str,
+    folder: str,
     classify: Callable[[DataFrame, float], DataFrame],
     score: str,
     penalty: float,
@@ -78,7 +79,7 @@ def _train_and_test(
     scored = classify(split, penalty)
     test = areas_under_curves(in_splits(scored, "test"), score).first()
     tested = test.positives + test.negatives
-    logger.info("trained on %d examples and tested on %d", split.count() - tested, tested)
+    write_report(spark, [("train", split.count() - tested), ("test", tested)], f"{folder}/sizes")
     return scored.withColumns(
         {"test_roc_auc": F.lit(test.roc_auc).cast("double"), "test_pr_auc": F.lit(test.pr_auc).cast("double")}
     )

@@ -6,7 +6,7 @@ import pytest
 from clickloom.models.classifiers import logistic_probabilities
 from clickloom.plans.learning import examples, examples_sql
 from tests.brute_force import curve_areas
-from tests.support import run_sql
+from tests.support import lines_in, run_sql
 
 
 def sigmoid(margins):
@@ -22,9 +22,9 @@ def newton_weights(features, labels, penalty):
     return weights
 
 
-def checked_result(job, spark, source, score):
+def checked_result(job, spark, source, folder, score):
     """A job's result with the dense features of its lines, after checking the split and the reported areas."""
-    result = job(spark, source).toPandas().sort_values("line_id")
+    result = job(spark, source, str(folder)).toPandas().sort_values("line_id")
     lines = f"""
         SELECT line_id, label, feature_indices, feature_values, width FROM ({examples_sql.SPARSE_EXAMPLES})
         WHERE label IS NOT NULL ORDER BY line_id
@@ -37,20 +37,21 @@ def checked_result(job, spark, source, score):
 
     test = result[result.split_name == "test"]
     assert len(test) / len(result) == pytest.approx(0.4, abs=0.06)
+    assert lines_in(folder / "sizes") == [f"train\t{len(result) - len(test)}", f"test\t{len(test)}"]
     areas = curve_areas(test[score].to_numpy(), test.label.to_numpy())
     assert np.allclose(result[["test_roc_auc", "test_pr_auc"]], areas)
     assert areas[0] > 0.85
     return result, features, (result.split_name == "train").to_numpy()
 
 
-def test_logistic_regression_reaches_the_minimum(spark, sample):
-    result, features, train = checked_result(examples.train_logistic_classifier, spark, sample, "probability")
+def test_logistic_regression_reaches_the_minimum(spark, sample, tmp_path):
+    result, features, train = checked_result(examples.train_logistic_classifier, spark, sample, tmp_path, "probability")
     weights = newton_weights(features[train], result.label.to_numpy()[train], 0.1)
     assert np.abs(sigmoid(features @ weights) - result.probability).max() < 1e-3
 
 
-def test_the_support_vector_machine_reaches_the_minimum(spark, sample):
-    result, features, train = checked_result(examples.train_svm_classifier, spark, sample, "margin")
+def test_the_support_vector_machine_reaches_the_minimum(spark, sample, tmp_path):
+    result, features, train = checked_result(examples.train_svm_classifier, spark, sample, tmp_path, "margin")
     signed = features[train] * (2 * result.label.to_numpy()[train, None] - 1)
 
     def objective(weights):

@@ -4,13 +4,15 @@ from clickloom.operators.tables import ValidationError, require_unique
 from clickloom.plans.news import warehouse_sql
 from clickloom.plans.news.warehouse import load_news_warehouse
 from clickloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of, run_sql, write_file
+from tests.support import assert_matches_sql, lines_in, rows_of, run_sql, write_file
 
 
 def test_a_reload_doubles_nothing_and_holds_the_exported_values(spark, awkward, tmp_path):
     load_news_warehouse(spark, awkward, str(tmp_path), database="reloaded")
     counts = load_news_warehouse(spark, awkward, str(tmp_path), database="reloaded")
     assert_matches_sql(counts, awkward, warehouse_sql.WAREHOUSE_COUNTS)
+    described = lines_in(tmp_path / "tables")
+    assert len(described) == 19 and "visit_ages\tage_days\tbigint" in described
 
     loaded = sorted("\t".join(map(str, row)) for row in spark.table("reloaded.visits").collect())
     assert loaded == sorted(line for _, line in run_sql(awkward, warehouse_sql.EXPORTED_LINES).fetchall())
