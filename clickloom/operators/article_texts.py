@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.formatting import join_in_order
 from clickloom.operators.dictionary import mentioned_codes
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.operators.ranking import number_rows
 from clickloom.operators.visits import first_versions
 
 TEXT_COLUMNS = {"title": "news_title", "content": "news_content"}
@@ -16,13 +17,18 @@ PROFILE_SEPARATOR = "   "
 VISITS_PER_SEGMENT = 10_000
 
 
-def distinct_texts(visits: DataFrame) -> DataFrame:
-    """Every distinct title and content, as ``(text_kind, body)``. Null counts as the empty text."""
+def texts_read(visits: DataFrame) -> DataFrame:
+    """The title and the content of every visit, as ``(user_id, text_kind, body)``. Null counts as the empty text."""
     texts = [
         F.struct(F.lit(kind).alias("text_kind"), F.coalesce(column, F.lit("")).alias("body"))
         for kind, column in TEXT_COLUMNS.items()
     ]
-    return visits.select(F.inline(F.array(*texts))).distinct()
+    return visits.select("user_id", F.inline(F.array(*texts)))
+
+
+def distinct_texts(visits: DataFrame) -> DataFrame:
+    """Every distinct title and content, as ``(text_kind, body)``."""
+    return texts_read(visits).drop("user_id").distinct()
 
 
 def article_regions(visits: DataFrame, region_terms: DataFrame) -> DataFrame:
@@ -33,30 +39,34 @@ def article_regions(visits: DataFrame, region_terms: DataFrame) -> DataFrame:
 
 
 def profile_segments(visits: DataFrame, visits_per_segment: int = VISITS_PER_SEGMENT) -> DataFrame:
-    """Everything each reader read, in log order, in rows of bounded size.
+    """Everything each reader read, in log order, with ``visits_per_segment`` visits to a row but for the last.
 
-    A reader with up to ``visits_per_segment`` visits has one row, whose ``segment`` is null. A busier one has a
-    row for each stretch of that many log lines, in ascending ``segment``, and these are built in parallel.
+    A reader's segments count from 0. The visits are numbered on their keys alone and across tasks, so even one
+    reader's segments are built in parallel.
     """
-    busy = visits.groupBy("user_id").count().where(F.col("count") > visits_per_segment)
-    segment = F.when(F.col("count").isNotNull(), F.col("seq") - F.pmod("seq", F.lit(visits_per_segment)))
-    texts = join_lookup(visits, busy, ["user_id"], "left").select(
-        "user_id",
-        segment.alias("segment"),
-        "seq",
-        *(F.coalesce(column, F.lit("")).alias(name) for name, column in PROFILE_COLUMNS.items()),
-    )
+    key = ["user_id", "seq"]
+    numbered = number_rows(visits.select(key).distinct(), key, "number").rows
+    placed = join_lookup(numbered, numbered.groupBy("user_id").agg(F.min("number").alias("first")), ["user_id"])
+    segments = placed.selectExpr(*key, f"(number - first) div {visits_per_segment} AS segment")
+    texts = join_unskewed(visits, segments.where("segment > 0"), key, "left").fillna(0, ["segment"])
+    texts = texts.withColumns({name: F.coalesce(column, F.lit("")) for name, column in PROFILE_COLUMNS.items()})
     return texts.groupBy("user_id", "segment").agg(
         *(join_in_order("seq", name, PROFILE_SEPARATOR).alias(name) for name in PROFILE_COLUMNS)
     )
 
 
+def with_last_segment(stored_segments: DataFrame) -> DataFrame:
+    """Add the number of the reader's ``last`` segment."""
+    lasts = stored_segments.where("segment > 0").groupBy("user_id").agg(F.max("segment").alias("last"))
+    return join_lookup(stored_segments, lasts, ["user_id"], "left").fillna(0, ["last"])
+
+
 def join_segments(stored_segments: DataFrame) -> DataFrame:
-    """One row per reader. Only busy readers are shuffled again, and each must fit one Spark value of 2 GB."""
-    is_whole = F.col("segment").isNull()
+    """One row per reader. Only readers with several segments are grouped, and each must fit one value of 2 GB."""
+    segments = with_last_segment(stored_segments)
     joined = (
-        stored_segments.where(~is_whole)
+        segments.where("last > 0")
         .groupBy("user_id")
         .agg(*(join_in_order("segment", name, PROFILE_SEPARATOR).alias(name) for name in PROFILE_COLUMNS))
     )
-    return stored_segments.where(is_whole).drop("segment").unionByName(joined)
+    return segments.where("last = 0").select(joined.columns).unionByName(joined)

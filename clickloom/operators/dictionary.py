@@ -1,25 +1,24 @@
 """Finding the terms of a dictionary in texts that have no spaces between words.
 
-A small dictionary travels to the tasks that hold the texts. A large one is joined to the texts' substrings
-instead. Both ways give the same result.
+A small dictionary is compiled into the plan. A large one is joined to the texts' substrings instead. Both ways
+give the same result, and neither leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_lookup
 from clickloom.sizing import spread
 from clickloom.workspace import materialize
 
-# The largest dictionaries that are compiled into the plan, and sent to the tasks as a set.
+# The largest dictionaries that are compiled into the plan: as one test per term, and as one pattern.
 MAX_INLINE_TERMS = 256
-MAX_BROADCAST_WORDS = 1_000_000
+MAX_PATTERN_WORDS = 50_000
 
 
 def mentioned_codes(texts: DataFrame, key: str, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
@@ -40,49 +39,62 @@ def mentioned_codes(texts: DataFrame, key: str, terms: DataFrame, max_inline: in
     return every_text.groupBy(key).agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
-def segment(texts: DataFrame, key: str, lexicon: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """Cut each ``body`` into the lexicon's words, giving a ``(key, word)`` row for each distinct word of a text.
+def segment(texts: DataFrame, key: str, lexicon: DataFrame, max_pattern: int = MAX_PATTERN_WORDS) -> DataFrame:
+    """A ``(key, word)`` row for each distinct word of each ``body``."""
+    return with_words(texts, lexicon, max_pattern).select(key, F.explode(F.array_distinct("words")).alias("word"))
+
+
+def with_words(texts: DataFrame, lexicon: DataFrame, max_pattern: int = MAX_PATTERN_WORDS) -> DataFrame:
+    """Add ``words``: each ``body`` cut into the lexicon's words, in reading order. Null stands for no words.
 
     This is forward maximum matching: scanning from the left, the longest word that starts at the current
     character is taken, and a character that starts none is skipped.
     """
     terms = lexicon.select(F.col("word").alias("term")).where(F.col("term") != "")
-    few = terms.limit(max_broadcast + 1).toArrow()["term"].to_pylist()
-    if len(few) <= max_broadcast:
-        return _scan_for_words(spread(texts.select(key, "body"), "body"), set(few))
-
-    numbered = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), key, "body"))
-    matches = _occurrences(numbered, terms.distinct()).withColumn("end", F.col("start") + F.length("term"))
-    return _without_overlaps(matches).select("text_id", key, F.col("term").alias("word")).distinct().drop("text_id")
-
-
-def _scan_for_words(texts: DataFrame, words: set[str]) -> DataFrame:
-    lengths = defaultdict(set)
-    for word in words:
-        lengths[word[0]].add(len(word))
-    longest_first = {initial: sorted(options, reverse=True) for initial, options in lengths.items()}
-    shared = texts.sparkSession.sparkContext.broadcast((words, longest_first))
-
-    def words_in(text: str) -> list[str]:
-        known, lengths_by_initial = shared.value
-        found, resume_at = set(), 0
-        for start, initial in enumerate(text):
-            if start < resume_at:
-                continue
-            for length in lengths_by_initial.get(initial, ()):
-                candidate = text[start : start + length]
-                if candidate in known:
-                    found.add(candidate)
-                    resume_at = start + length
-                    break
-        return sorted(found)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([words_in(text or "") for text in batch["body"].to_pylist()], pa.list_(pa.string()))
-            yield batch.drop_columns("body").take(found.value_parent_indices()).append_column("word", found.flatten())
-
-    return texts.mapInArrow(scan, texts.drop("body").withColumn("word", F.lit(None).cast("string")).schema)
+    few = terms.limit(max_pattern + 1).toArrow()["term"].to_pylist()
+    if len(few) <= max_pattern:
+        pattern = _longest_of(sorted(set(few))) if few else "(?!)"
+        return spread(texts, "body").withColumn("words", F.regexp_extract_all("body", F.lit(pattern), 0))
+
+    numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    matches = _occurrences(numbered.select("text_id", "body"), terms.distinct())
+    longest = matches.groupBy("text_id", "start").agg(F.max("term").alias("term"))
+    listed = longest.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "term"))).alias("matches"))
+    words = listed.select("text_id", _without_overlaps().alias("words"))
+    return numbered.join(words, "text_id", "left").drop("text_id")
+
+
+def _without_overlaps() -> Column:
+    """Walk a text's ``matches`` from the left, and keep the terms of those that begin after the last one kept.
+
+    The state of the fold is copied at every step, so it holds one character per verdict rather than the terms.
+    """
+
+    def judge(state: Column, match: Column) -> Column:
+        is_free = match["start"] >= state["resume_at"]
+        resume_at = F.when(is_free, match["start"] + F.length(match["term"])).otherwise(state["resume_at"])
+        verdicts = F.concat(state["verdicts"], F.when(is_free, "y").otherwise("n"))
+        return F.struct(resume_at.alias("resume_at"), verdicts.alias("verdicts"))
+
+    verdicts = F.aggregate("matches", F.expr("struct(0 AS resume_at, '' AS verdicts)"), judge)["verdicts"]
+    kept = F.zip_with("matches", F.split(verdicts, ""), lambda match, verdict: F.when(verdict == "y", match["term"]))
+    return F.array_compact(kept)
+
+
+def _longest_of(words: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted, distinct words: a trie, so that its cost hardly grows with them."""
+    branches = [(initial, [word[1:] for word in group]) for initial, group in groupby(words, lambda word: word[:1])]
+    if not words[0]:
+        return f"(?:{_one_of(branches[1:])})?" if len(branches) > 1 else ""
+    return f"(?:{_one_of(branches)})"
+
+
+def _one_of(branches: Sequence[tuple[str, list[str]]]) -> str:
+    """Alternatives are tried in turn, so many of them are halved by a look at the next character."""
+    if len(branches) <= 4:
+        return "|".join(rf"\x{{{ord(initial):x}}}{_longest_of(rests)}" for initial, rests in branches)
+    lower, upper = branches[: len(branches) // 2], branches[len(branches) // 2 :]
+    return rf"(?=[\x00-\x{{{ord(lower[-1][0]):x}}}])(?:{_one_of(lower)})|{_one_of(upper)}"
 
 
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -103,20 +115,3 @@ def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .select(*texts.drop("body").columns, "start", F.left("window", "length").alias("term"))
     )
     return join_lookup(candidates, terms, ["term"])
-
-
-def _without_overlaps(matches: DataFrame) -> DataFrame:
-    """Walk each text's matches from the left, longest first, and keep those that begin after the last one kept."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        resume_at = (0, 0)
-        for batch in batches:
-            keep = []
-            for text_id, start, end in zip(*(batch[name].to_pylist() for name in ("text_id", "start", "end"))):
-                keep.append((text_id, start) >= resume_at)
-                if keep[-1]:
-                    resume_at = (text_id, end)
-            yield batch.filter(pa.array(keep, pa.bool_()))
-
-    in_reading_order = matches.repartition("text_id").sortWithinPartitions("text_id", "start", F.desc("end"))
-    return in_reading_order.mapInArrow(walk, matches.schema)

@@ -35,16 +35,24 @@ LEAST_ROWS_PER_TASK = 200_000
 MOST_ROWS_PER_TASK = 20_000_000
 
 
-def unseen_pairs(visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK) -> DataFrame:
-    """Every combination of a logged reader and a logged article that has no visit."""
-    by_block, _ = _unseen_by_block(visits, block_size)
-    return by_block.select("user_id", F.explode("news_ids").alias("news_id"))
+def unseen_pairs(
+    visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK, details: DataFrame | None = None
+) -> DataFrame:
+    """Every combination of a logged reader and a logged article that has no visit.
+
+    The narrow columns of ``details``, which has one row per article, travel with the blocks of articles. So they are
+    on the pairs without any join after the expansion.
+    """
+    by_block, _ = _unseen_by_block(visits, block_size, details)
+    places = by_block.select("user_id", "offered", F.explode("unseen_places").alias("place"))
+    return places.select("user_id", F.expr("offered[place] AS article")).select("user_id", "article.*")
 
 
 def unseen_lists(visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK) -> DataFrame:
     """For every reader, the number of ``unseen`` articles and their ascending ids, packed as ``id-id-id``."""
     by_block, blocks = _unseen_by_block(visits, block_size)
-    size, packed = F.size("news_ids").cast("long"), F.array_join("news_ids", ID_SEPARATOR)
+    news_ids = F.transform("unseen_places", lambda place: F.col("offered")[place]["news_id"])
+    size, packed = F.size("unseen_places").cast("long"), F.array_join(news_ids, ID_SEPARATOR)
     pieces = by_block.select("user_id", "block", size.alias("unseen"), packed.alias("news_ids"))
     if blocks == 1:
         return pieces.drop("block")
@@ -153,17 +161,24 @@ def _measure(visits: DataFrame, share: float) -> tuple[Numbered, int]:
     return articles, tasks_for(visits.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
 
 
-def _unseen_by_block(visits: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The ascending unvisited ``news_ids`` of every reader and ``block`` of articles, and the number of blocks."""
+def _unseen_by_block(visits: DataFrame, block_size: int, details: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """For every reader and ``block``, its ascending ``offered`` articles and the ``unseen_places`` among them.
+
+    The number of blocks is returned too.
+    """
     articles, tasks = _measure(visits, share=1.0)
     blocks = max(1, math.ceil(articles.count / block_size))
     tiling = Tiling(math.ceil(tasks / blocks), blocks)
 
-    placed = articles.rows.select("news_id", F.floor(F.col("position") / block_size).cast("int").alias("block"))
-    offered = placed.groupBy("block").agg(F.sort_array(F.collect_list("news_id")).alias("offered"))
+    block, place = f"int(position div {block_size}) AS block", f"int(position % {block_size}) AS place"
+    placed = articles.rows.selectExpr("news_id", block, place)
+    described = placed if details is None else placed.join(details, "news_id", "left")
+    article = F.struct(*described.drop("block", "place").columns)
+    offered = described.groupBy("block").agg(F.sort_array(F.collect_list(article)).alias("offered"))
     seen = join_lookup(visits.select("user_id", "news_id"), placed, ["news_id"])
-    readers = tiling.user_side(_readers(visits), seen, "news_id")
+    readers = tiling.user_side(_readers(visits), seen, "place")
 
     cells = readers.join(tiling.item_side(offered).hint("shuffle_hash"), "tile", "left")
-    unseen = F.coalesce(F.array_except("offered", "seen"), "offered")
-    return cells.select("user_id", "block", unseen.alias("news_ids")), blocks
+    places = F.sequence(F.lit(0), F.size("offered") - 1)
+    unseen = F.array_except(places, F.coalesce("seen", F.array())).alias("unseen_places")
+    return cells.select("user_id", "block", "offered", unseen), blocks

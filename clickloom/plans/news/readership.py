@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import readership
-from clickloom.operators.tables import duplicate_keys
+from clickloom.operators.events import filter_events
+from clickloom.operators.tables import duplicate_keys, union_all
 from clickloom.operators.visits import SITE_ZONE
 from clickloom.plans.news.site import read_visits
 from clickloom.sources.tables import stream_table
@@ -14,6 +15,9 @@ from clickloom.sources.text import export_delimited
 from clickloom.streaming.news import track_daily_visits, track_latest_visits
 from clickloom.workspace import output_folder
 
+LOOKUP_KEYS = {"reader": "user_id", "article": "news_id"}
+VISIT_COLUMNS = ("seq", "user_id", "news_id", "visit_epoch", "news_title", "news_content", "post_text")
+
 
 def article_features(
     spark: SparkSession, source: str, output: str | None = None, *, zone: str = SITE_ZONE
@@ -35,6 +39,29 @@ def export_visit_counts(spark: SparkSession, source: str, output: str | None = N
     return export_delimited(counts, f"{output_folder(spark, output, 'export_visit_counts')}/visit_counts")
 
 
+def lookup_visits(
+    spark: SparkSession,
+    source: str,
+    *,
+    reader: int | None = None,
+    article: int | None = None,
+    columns: tuple[str, ...] = VISIT_COLUMNS,
+) -> DataFrame:
+    """Return every visit of a reader, of an article or of both. Given neither, look up the busiest of each."""
+    log = read_visits(spark, source)
+
+    def busiest(key: str) -> int:
+        top = log.groupBy(key).count().orderBy(F.desc("count"), key).first()
+        return top[key] if top else 0
+
+    wanted = {kind: value for kind, value in zip(LOOKUP_KEYS, (reader, article)) if value is not None}
+    wanted = wanted or {kind: busiest(key) for kind, key in LOOKUP_KEYS.items()}
+    return union_all(
+        filter_events(log, **{LOOKUP_KEYS[kind]: value}).select(F.lit(kind).alias("lookup_kind"), *columns)
+        for kind, value in wanted.items()
+    )
+
+
 def repeat_readers(spark: SparkSession, source: str) -> DataFrame:
     """Find the readers who come back to an article they have already opened."""
     return readership.repeat_readers(read_visits(spark, source))

@@ -40,3 +40,11 @@ LATEST_VISITS = """
 SELECT user_id, seq, news_id, visit_epoch, count(*) OVER (PARTITION BY user_id) AS visits
 FROM news_visits QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY visit_epoch DESC, seq DESC) = 1
 """
+
+BUSIEST_READER_AND_ARTICLE_VISITS = """
+SELECT 'reader' AS lookup_kind, * FROM news_visits
+WHERE user_id = (SELECT user_id FROM news_visits GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+UNION ALL
+SELECT 'article', * FROM news_visits
+WHERE news_id = (SELECT news_id FROM news_visits GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+"""

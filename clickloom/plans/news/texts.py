@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
 from clickloom.functions.formatting import delimited_line, single_line
+from clickloom.models.similar_readers import ORDERS, similar_readers
 from clickloom.operators import article_texts
 from clickloom.operators.dictionary import segment
+from clickloom.operators.interests import reader_interests
 from clickloom.operators.vocabulary import number_vocabulary
 from clickloom.plans.news.site import read_visits
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import write_table
-from clickloom.sources.text import TAB, write_delimited, write_lines
+from clickloom.sources.text import TAB, write_lines, write_long_lines
 from clickloom.workspace import materialize, output_folder
 
 
@@ -57,16 +59,38 @@ def reader_text_segments(
     return write_table(segments, f"{output_folder(spark, output, 'reader_text_segments')}/profile_segments")
 
 
-def reader_text_profiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def reader_text_profiles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    visits_per_segment: int = article_texts.VISITS_PER_SEGMENT,
+) -> DataFrame:
     """Export all titles, and all contents, that each reader read as one line, for extracting interests.
 
-    A line must stay under 2 GB. Where a crawler has read more than that, use ``reader_text_segments``.
+    The exports hold lines of any length. A returned row must stay under 2 GB, so where a crawler has read more than
+    that, query ``profile_segments`` instead.
     """
     folder = output_folder(spark, output, "reader_text_profiles")
-    profiles = article_texts.join_segments(reader_text_segments(spark, source, folder))
+    stored = reader_text_segments(spark, source, folder, visits_per_segment=visits_per_segment)
+    segments, head = article_texts.with_last_segment(stored), F.when(F.col("segment") == 0, F.col("user_id"))
 
     def export(column: str) -> None:
-        write_delimited(profiles.select("user_id", column), f"{folder}/{column}")
+        pieces = segments.withColumn("piece", F.concat_ws(TAB, head, single_line(F.col(column), TAB)))
+        write_long_lines(pieces, "user_id", article_texts.PROFILE_SEPARATOR, f"{folder}/{column}")
 
     run_each(spark, export, article_texts.PROFILE_COLUMNS)
-    return profiles
+    return article_texts.join_segments(stored)
+
+
+def extract_reader_interests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write each reader's interests as weighted words, from the titles and from the contents read, in a folder each."""
+    reads, lexicon = article_texts.texts_read(read_visits(spark, source)), read_input(spark, source, "lexicon")
+    folder = output_folder(spark, output, "extract_reader_interests")
+    return write_table(reader_interests(reads, lexicon), f"{folder}/interests", ["text_kind"])
+
+
+def find_similar_readers(spark: SparkSession, source: str, *, count: int = 10, orders: int = ORDERS) -> DataFrame:
+    """Find the readers whose content interests are nearest to each reader's. More ``orders`` miss fewer of them."""
+    contents = article_texts.texts_read(read_visits(spark, source)).where(F.col("text_kind") == "content")
+    return similar_readers(reader_interests(contents, read_input(spark, source, "lexicon")), count, orders)

@@ -13,11 +13,15 @@ UNION
 SELECT 'content', coalesce(news_content, '') FROM news_visits
 """
 
-VOCABULARY = rf"""
-WITH alternatives AS (
+ALTERNATIVES = """
+alternatives AS (
     SELECT string_agg(regexp_escape(word), '|' ORDER BY length(word) DESC, word) AS longest_first
     FROM (SELECT DISTINCT word FROM lexicon WHERE word <> '')
-),
+)
+"""
+
+VOCABULARY = rf"""
+WITH {ALTERNATIVES},
 words AS (
     SELECT DISTINCT text_kind, unnest(regexp_extract_all(body, longest_first)) AS word
     FROM ({DISTINCT_TEXTS}), alternatives
@@ -30,6 +34,24 @@ WHERE word NOT IN (SELECT word FROM lexicon
   AND NOT regexp_full_match(word, '[a-zA-Z0-9\s\vμξγπрукнвш]|\d\d|\d*%|\d*\.\d*%?')
 """
 
+READER_INTERESTS = f"""
+WITH {ALTERNATIVES},
+reads AS (
+    SELECT user_id, 'title' AS text_kind, news_title AS body FROM news_visits
+    UNION ALL
+    SELECT user_id, 'content', news_content FROM news_visits
+),
+words AS (
+    SELECT text_kind, md5(body) AS digest, unnest(regexp_extract_all(body, longest_first)) AS word
+    FROM ({DISTINCT_TEXTS}), alternatives
+)
+SELECT *, occurrences * ln((SELECT count(DISTINCT user_id) FROM news_visits)
+                           / count(*) OVER (PARTITION BY text_kind, word)) AS weight
+FROM (SELECT text_kind, user_id, word, word_id, count(*) AS occurrences
+      FROM (SELECT user_id, text_kind, md5(body) AS digest FROM reads)
+      JOIN words USING (text_kind, digest) JOIN ({VOCABULARY}) USING (text_kind, word) GROUP BY ALL)
+"""
+
 JOINED_TEXTS = """
 string_agg(coalesce(news_title, ''), '   ' ORDER BY seq) AS titles,
 string_agg(coalesce(news_content, ''), '   ' ORDER BY seq) AS contents
@@ -39,8 +61,6 @@ READER_TEXT_PROFILES = f"SELECT user_id, {JOINED_TEXTS} FROM news_visits GROUP B
 
 READER_TEXT_SEGMENTS = f"""
 SELECT user_id, segment, {JOINED_TEXTS}
-FROM (SELECT *, CASE WHEN count(*) OVER (PARTITION BY user_id) > 10000 THEN seq - (seq % 10000 + 10000) % 10000 END
-                    AS segment
-      FROM news_visits)
+FROM (SELECT *, (dense_rank() OVER (PARTITION BY user_id ORDER BY seq) - 1) // 10000 AS segment FROM news_visits)
 GROUP BY user_id, segment
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all, run_each
+from clickloom.concurrency import run_each
 from clickloom.operators import unseen
 from clickloom.operators.feedback import ZERO_SHARE, explicit_ratings
 from clickloom.operators.holdouts import VISIT_KEY, last_visits, remove_holdouts
@@ -47,7 +47,7 @@ def implicit_positives(spark: SparkSession, source: str, output: str | None = No
 
 def unseen_article_lists(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export, for every reader, the packed list of all articles not yet visited: the candidates to recommend."""
-    lists = unseen.unseen_lists(read_visits(spark, source))
+    lists = materialize(unseen.unseen_lists(read_visits(spark, source)))
     folder = output_folder(spark, output, "unseen_article_lists")
     write_delimited(lists.select("user_id", "news_ids"), f"{folder}/candidates")
     return lists
@@ -66,27 +66,21 @@ def unseen_pairs_with_details(
 ) -> DataFrame:
     """Write every reader and article combination without a visit as a negative example, with the article's details.
 
-    ``pairs`` holds the combinations and ``articles`` each article's details once, so no content is stored per
-    reader; ``read_negatives`` puts them together. The result gives each content's length.
+    ``pairs`` holds the combinations with the publish time, the title and the content's length, and is returned.
+    ``articles`` holds each content once, so none is stored per reader; ``read_negatives`` puts them together.
     """
     folder, log = output_folder(spark, output, "unseen_pairs_with_details"), read_visits(spark, source)
-    details = first_versions(clean_visits(log, zone), ["post_ts", "news_title", "news_content"])
-    details = details.withColumn("content_chars", F.length("news_content").cast("long"))
-    run_all(
-        spark,
-        lambda: write_table(unseen.unseen_pairs(log), f"{folder}/pairs"),
-        lambda: write_table(details, f"{folder}/articles"),
-    )
-    return read_negatives(spark, folder, details=("post_ts", "news_title", "content_chars"))
-
-
-def read_negatives(
-    spark: SparkSession, folder: str, details: tuple[str, ...] = ("post_ts", "news_title", "news_content")
-) -> DataFrame:
-    """Read the output of ``unseen_pairs_with_details``: every pair, by default with its article's full content."""
-    articles = spark.read.parquet(f"{folder}/articles").select("news_id", *details)
-    pairs = spark.read.schema("user_id bigint, news_id bigint").parquet(f"{folder}/pairs")
-    return join_lookup(pairs, articles, ["news_id"]).select("user_id", "news_id", *details)
+    first = first_versions(clean_visits(log, zone), ["post_ts", "news_title", "news_content"])
+    articles = write_table(first, f"{folder}/articles")
+    details = articles.withColumn("content_chars", F.length("news_content").cast("long")).drop("news_content")
+    return write_table(unseen.unseen_pairs(log, details=details), f"{folder}/pairs")
+
+
+def read_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the output of ``unseen_pairs_with_details`` with each article's full content in place of its length."""
+    pairs = spark.read.parquet(f"{folder}/pairs").drop("content_chars")
+    contents = spark.read.parquet(f"{folder}/articles").select("news_id", "news_content")
+    return join_lookup(pairs, contents, ["news_id"]).select(*pairs.columns, "news_content")
 
 
 def sample_negative_pairs(

@@ -5,7 +5,7 @@ from clickloom.operators.article_texts import distinct_texts
 from clickloom.sources.tables import read_table
 from tests.support import rows_of, sample_data
 
-small_and_large = pytest.mark.parametrize("limit", [100, 0], ids=["sent to the tasks", "joined"])
+small_and_large = pytest.mark.parametrize("limit", [100, 0], ids=["in the plan", "joined"])
 
 
 @small_and_large

@@ -1,12 +1,17 @@
 """The news operators at their boundaries, on logs that are small enough to work out by hand."""
 
+import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import article_texts, holdouts, readership, visits
+from clickloom.plans.news.readership import lookup_visits
+from clickloom.plans.news.recommendation import popular_unseen_articles
+from clickloom.plans.news.texts import extract_reader_interests
 from tests.awkward import DAY, MIDNIGHT
-from tests.support import rows_of
+from tests.support import rows_of, write_source
 
 PUBLISHED = "2014年03月09日"
 
@@ -79,8 +84,44 @@ def test_daily_visits_have_a_population_variance_and_an_upper_median(log_of):
 
 def test_a_busy_reader_is_cut_into_segments_that_join_up_again(log_of):
     segments = article_texts.profile_segments(log_of(*((1 if seq % 5 else 2, 1, -seq) for seq in range(15))), 3)
-    assert max(len(row.titles.split()) for row in segments.collect()) == 3
+    assert [(row[1], len(row[2].split())) for row in rows_of(segments)] == [(0, 3), (1, 3), (2, 3), (3, 3), (0, 3)]
     assert rows_of(article_texts.join_segments(segments)) == [
         (1, "   ".join(f"t{seq}" for seq in range(15) if seq % 5), "   " * 11),
         (2, "t0   t5   t10", "   " * 2),
     ]
+
+
+def test_segments_follow_the_number_of_visits_however_sparse_the_log_is(log_of):
+    log = log_of(*[(1, 1, 0)] * 4, *[(2, 1, 0)] * 3).withColumn("seq", F.col("seq") * 1_000_003)
+    segments = article_texts.profile_segments(log, 3).drop("contents")
+    assert rows_of(segments) == [(1, 0, "t0   t1   t2"), (1, 1, "t3"), (2, 0, "t4   t5   t6")]
+
+
+@pytest.fixture(scope="module")
+def small_site(tmp_path_factory):
+    """Reader 1 reads article 10 twice and 11 once, reader 2 reads 10 and 12, and reader 3 reads 13, which is blank."""
+    texts = {10: "山水山的", 11: "水火", 12: "火火", 13: None}
+    visits = [(1, 10), (1, 10), (1, 11), (2, 10), (2, 12), (3, 13)]
+    return write_source(
+        tmp_path_factory.mktemp("site"),
+        news_visits=[(seq, user, article, 0, None, texts[article], None) for seq, (user, article) in enumerate(visits)],
+        lexicon=[("山", "n", False), ("山水", "n", False), ("水", "n", False), ("火", "n", False), ("的", "uj", False)],
+    )
+
+
+def test_visits_are_looked_up_by_any_id_or_for_the_busiest(spark, small_site):
+    busiest = lookup_visits(spark, small_site, columns=("seq",))
+    assert rows_of(busiest) == [*(("article", seq) for seq in (0, 1, 3)), *(("reader", seq) for seq in (0, 1, 2))]
+    assert rows_of(lookup_visits(spark, small_site, reader=2, columns=("news_id",))) == [("reader", 10), ("reader", 12)]
+
+
+def test_the_most_read_articles_are_offered_to_those_who_missed_them(spark, small_site):
+    assert rows_of(popular_unseen_articles(spark, small_site, count=1)) == [(1, 1, 12, 1), (2, 1, 11, 1), (3, 1, 10, 2)]
+
+
+def test_interests_count_every_reading_and_favour_rare_words(spark, small_site):
+    shared, rare = math.log(3 / 2), math.log(3)
+    expected = [(1, "山", 0, 2, shared), (1, "山水", 1, 2, shared), (1, "水", 2, 1, rare), (1, "火", 3, 1, shared)]
+    expected += [(2, "山", 0, 1, shared), (2, "山水", 1, 1, shared), (2, "火", 3, 2, shared)]
+    found = rows_of(extract_reader_interests(spark, small_site))
+    assert found == [("content", *row[:4], pytest.approx(row[3] * row[4])) for row in expected]

@@ -1,7 +1,9 @@
 """What the jobs leave on disk."""
 
+from collections import Counter
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from clickloom.plans.learning.examples import read_sparse_examples
 from clickloom.plans.news import cleaning, texts, warehouse
 from clickloom.plans.news import training_data as news_training_data
 from clickloom.plans.shop import loading, rules, training_data
+from clickloom.plans.shop.training_data_sql import PROFILE_FEATURE_SET
 from clickloom.sources import feature_files, text
 from clickloom.sources.inputs import read_example_lines
 from tests.support import lines_in, rows_of, run_sql, write_file
@@ -47,11 +50,38 @@ def test_the_rule_submission_is_one_file_in_place_order(spark, sample, tmp_path)
     assert len(predicted) == 40
 
 
-def test_a_huge_submission_continues_over_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text, "SUBMISSION_ROWS_PER_FILE", 40)
-    text.write_submission(spark.range(100).selectExpr("id", "-id AS place"), str(tmp_path), ["id"], ["place"])
-    assert len(list(tmp_path.glob("part-*"))) == 3
-    assert lines_in(tmp_path) == [str(number) for number in reversed(range(100))]
+def test_a_submission_that_is_sorted_by_many_tasks_is_one_file_with_one_header(spark, tmp_path, many_partitions):
+    for rows in (9_000, 5_000):
+        ranked = spark.range(rows).selectExpr("id", "-id AS place")
+        text.write_submission(ranked, str(tmp_path), ["id"], ["place"], ["n"])
+    assert len(list(tmp_path.glob("part-*"))) == 1
+    assert lines_in(tmp_path) == ["n", *map(str, reversed(range(5_000)))]
+
+
+def test_feature_csv_files_hold_the_profile_features_and_the_counted_sample(spark, sample, tmp_path):
+    rows = training_data.export_feature_csv(spark, sample, str(tmp_path), ratio=1).collect()
+    expected = {row[:2]: row for row in run_sql(sample, PROFILE_FEATURE_SET).fetchall()}
+    fields = [[float(field.replace("null", "nan")) for field in row.csv_line.split(",")] for row in rows]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    assert np.allclose(fields, np.array([expected[row[:2]] for row in rows], float), 0, 1e-9, equal_nan=True)
+    for split in ("train", "test"):
+        assert sorted(lines_in(tmp_path / split)) == sorted(row.csv_line for row in rows if row.split_name == split)
+
+    train = {row[:2]: row.csv_line for row in rows if row.split_name == "train"}
+    events = run_sql(sample, "SELECT user_id, item_id, behavior FROM behavior_log WHERE ts::DATE = '2014-12-18'")
+    labeled = Counter(f"{event[2] == 4:d},{train[event[:2]]}" for event in events.fetchall() if event[:2] in train)
+    counted = Counter({f"{label},{row.csv_line}": row[-1 - label] for row in rows for label in (0, 1)})
+    assert len(train) / len(rows) == pytest.approx(0.7, abs=0.02)
+    assert Counter(lines_in(tmp_path / "labeled")) == labeled > counted == Counter(lines_in(tmp_path / "sample"))
+    positives = sum(line.startswith("1") for line in labeled.elements())
+    assert sum(row.positive_lines for row in rows) == positives
+    assert sum(row.negative_lines for row in rows) == pytest.approx(positives, abs=4 * positives**0.5)
+
+
+def test_labelled_pair_lines_are_written_per_target_day(spark, sample, tmp_path):
+    rows = training_data.export_labeled_pair_features(spark, sample, str(tmp_path)).collect()
+    for day in ("2014-12-17", "2014-12-18"):
+        assert sorted(lines_in(tmp_path / day)) == sorted(row[-1] for row in rows if str(row.target_day) == day) != []
 
 
 def test_a_window_can_be_read_alone_with_all_log_columns(spark, awkward, tmp_path):
@@ -131,6 +161,6 @@ def test_text_exports_have_one_line_per_row(spark, awkward, tmp_path, kind):
     expected = sorted(f"{row.word_id}\t{row.word}" for row in vocabulary.collect())
     assert sorted(lines_in(tmp_path / "vocabulary" / f"text_kind={kind}")) == expected != []
 
-    profiles = texts.reader_text_profiles(spark, awkward, str(tmp_path)).collect()
+    profiles = texts.reader_text_profiles(spark, awkward, str(tmp_path), visits_per_segment=3).collect()
     expected = sorted(f"{row.user_id}\t{on_one_line(row[kind + 's'])}" for row in profiles)
     assert sorted(lines_in(tmp_path / f"{kind}s")) == expected

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.dates import DayRange
-from clickloom.operators import holdouts, pair_features, unseen, visits
+from clickloom.operators import dictionary, holdouts, pair_features, unseen, visits
+from clickloom.operators.article_texts import distinct_texts
 from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.rules import open_cart_candidates
 from clickloom.plans.news.site import read_visits
+from clickloom.plans.shop import feature_sets
 from clickloom.plans.shop.rules import top_pairs_by_activity
 from clickloom.plans.shop.season import PROMO_DAY, read_catalog, read_log
-from clickloom.sources.tables import append_batch, table_path
-from tests.support import plan_of
+from clickloom.sources.tables import append_batch, read_table, table_path
+from tests.support import NO_BROADCAST, plan_of, session_settings
 
 DAY = date(2014, 12, 18)
 
@@ -49,11 +51,35 @@ def test_counting_ages_never_reads_the_texts_even_through_a_salted_join(spark, s
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
-    for top in (holdouts.last_visits(read_visits(spark, sample), 2), top_pairs_by_activity(spark, sample)):
-        assert any("WindowGroupLimit" in step and "Partial" in step for step in plan_of(top).splitlines())
+    steps = plan_of(holdouts.last_visits(read_visits(spark, sample), 2)).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+    assert plan_of(top_pairs_by_activity(spark, sample, count=1_001)).count("TakeOrderedAndProject") == 2
 
 
-@pytest.mark.parametrize("operator", [unseen.unseen_pairs, unseen.unseen_lists])
+@pytest.mark.parametrize("settings, is_joined_first", [(NO_BROADCAST, False), ({}, True)], ids=["large", "small"])
+def test_events_meet_the_catalog_only_if_that_needs_no_shuffle(
+    spark, sample, tmp_path, monkeypatch, settings, is_joined_first
+):
+    plans = []
+    monkeypatch.setattr(feature_sets, "write_table", lambda rows, _: plans.append(plan_of(rows)) or rows)
+    with session_settings(spark, settings):
+        feature_sets.FeatureBuilder(spark, sample, str(tmp_path), "activity").build(DAY)
+    before_any_shuffle = plans[0].partition("behavior_log.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "partial_count" in before_any_shuffle and ("LeftSemi" in before_any_shuffle) == is_joined_first
+
+
+@pytest.mark.parametrize("limit", [50_000, 0], ids=["one pattern", "joined"])
+def test_segmentation_stays_in_the_jvm(spark, awkward, limit):
+    texts, lexicon = distinct_texts(read_visits(spark, awkward)), read_table(spark, awkward, "lexicon")
+    plan = plan_of(dictionary.segment(texts, "text_kind", lexicon, limit))
+    assert not any(step in plan for step in ("Python", "Arrow", "Pandas"))
+
+
+def unseen_pairs_with_titles(log):
+    return unseen.unseen_pairs(log, details=visits.first_versions(log, ["news_title"]))
+
+
+@pytest.mark.parametrize("operator", [unseen.unseen_pairs, unseen.unseen_lists, unseen_pairs_with_titles])
 def test_unseen_articles_need_no_cross_join_and_are_not_shuffled(spark, sample, no_broadcast, operator):
     plan = plan_of(operator(read_visits(spark, sample)))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
