@@ -37,11 +37,11 @@ JOB_MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that start with ``(spark, source)``, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -50,11 +50,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="clickloom", description="Behaviour-log analytics and recommendation.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, allow_abbrev=False)
@@ -69,9 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES) -> None:
     """Run one job and show the first rows of its result. A job that writes nothing itself has its result stored."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
