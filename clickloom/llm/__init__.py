@@ -1,8 +1 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, privacy, mixing and tokenizing."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -25,9 +25,7 @@ from clickloom.llm.patience import align
 LICENSE_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
 MATCHES = pa.list_(
-    pa.struct(
-        {"license": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
-    )
+    pa.struct({"license": "string", "category": "string", "coverage": "double", "start": "int64", "end": "int64"})
 )
 
 

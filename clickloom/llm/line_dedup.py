@@ -167,5 +167,5 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         return "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2])), spans
 
-    pairs = zip(texts, repeats)
-    return pa.array([cut(text.as_py(), places.as_py()) if text.is_valid else (None, []) for text, places in pairs], OUTCOME)
+    rows = [cut(text.as_py(), found.as_py()) if text.is_valid else (None, []) for text, found in zip(texts, repeats)]
+    return pa.array(rows, OUTCOME)

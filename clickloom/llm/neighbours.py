@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import bucket, each_bucket, keyed_hash, uniform
-from clickloom.llm.arrays import matrix_of, run_starts
+from clickloom.llm.arrays import matrix_of
 from clickloom.llm.columns import constant_array
 from clickloom.llm.kmeans_tree import KMeansTree, fit_tree
 from clickloom.operators.ranking import top_per_group
@@ -73,7 +73,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
         return literal_table(vectors.sparkSession, [], RESULT)
     queries = materialize(usable_vectors(queries).where(F.size("vector") == index.width))
     calibration = calibrate(index, queries, k, recall)
-    log.info("visiting %d of %d leaves for a recall of %.3f", calibration.visits, len(index.leaf_sizes), calibration.recall)
+    log.info("%s for %d leaves", calibration, len(index.leaf_sizes))
     return search(index, queries, k, calibration.visits)
 
 
@@ -130,7 +130,8 @@ def calibrate(index: TreeIndex, queries: DataFrame, k: int, recall: float, trial
 
     scanned = index.rows.mapInArrow(scan, "query_id long, vec_id long, score double, leaf long")
     truth = defaultdict(list)
-    for query, leaf in top_per_group(scanned, ["query_id"], ["score", "vec_id"], k).select("query_id", "leaf").collect():
+    nearest = top_per_group(scanned, ["query_id"], ["score", "vec_id"], k)
+    for query, leaf in nearest.select("query_id", "leaf").collect():
         truth[query].append(leaf)
     if not truth:
         return Calibration(1, 1.0)

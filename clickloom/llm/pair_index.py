@@ -85,7 +85,8 @@ class _PairIndex:
 
     def _enter(self, positions: np.ndarray) -> None:
         """Look up the pairs that now start at these positions, and add them to their lists."""
-        self.rank_at[positions] = ranks = self.table.rank_of(self.symbols[positions], self.symbols[self.after[positions]])
+        ranks = self.table.rank_of(self.symbols[positions], self.symbols[self.after[positions]])
+        self.rank_at[positions] = ranks
         order = np.argsort(ranks)
         positions, ranks = positions[order], ranks[order]
         starts = np.flatnonzero(run_starts(ranks)).tolist()

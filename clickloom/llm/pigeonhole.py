@@ -126,7 +126,7 @@ class SegmentIndex:
 
 
 def allocate(probes: Partition, lengths: ListLengths, is_indexed: bool) -> Lookups:
-    """Spend each view's units on its cheapest lookups. ``is_indexed`` says that the lists hold the probes themselves."""
+    """Spend each view's units on its cheapest lookups. With ``is_indexed``, the lists hold the probes too."""
     subset_at, has_subset = lengths.find(probes.subset)
     deletion_at, has_deletion = lengths.find(probes.deletion)
     segments = len(probes.view)

@@ -62,7 +62,8 @@ def judge_documents(
 
     judged = with_distance(join_lookup(counted, models, ["own"], "left"), len(FEATURES))
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(confidence, len(FEATURES)))
-    return judged.select("doc_id", *REPORTED, "base_failed", kept.alias("kept"), F.round("distance", 6).alias("distance"))
+    verdicts = judged.withColumns({"kept": kept, "distance": F.round("distance", 6)})
+    return verdicts.select("doc_id", *REPORTED, "base_failed", "kept", "distance")
 
 
 def _peer_group(columns: tuple[str, ...]) -> Column:
@@ -71,8 +72,8 @@ def _peer_group(columns: tuple[str, ...]) -> Column:
 
 def _judging_groups(passing: DataFrame, min_peers: int) -> DataFrame:
     """For every language and source, ``own``, the narrowest ``group`` of peers that is large enough."""
-    levels = passing.groupBy("own", "peers").count().select("own", "count", F.posexplode("peers").alias("level", "group"))
-    levels = materialize(levels)
+    counts = passing.groupBy("own", "peers").count()
+    levels = materialize(counts.select("own", "count", F.posexplode("peers").alias("level", "group")))
     sized = join_lookup(levels, levels.groupBy("group").agg(F.sum("count").alias("size")), ["group"])
     usable = sized.where((F.col("size") >= min_peers) | (F.col("level") == len(PEER_LEVELS) - 1))
     return usable.groupBy("own").agg(F.min_by("group", "level").alias("group"))

@@ -151,7 +151,8 @@ def _visits(blocks: DataFrame, postings: DataFrame, similarity: Similarity) -> D
 
     known = F.collect_list(F.struct("signature", "all_subsets", "all_deletions", "inner")).alias("shared")
     informed = blocks.join(postings.groupBy("block").agg(known).hint("merge"), "block")
-    asked = informed.mapInArrow(requests, "signature long, deleted boolean, inner boolean, nodes array<long>, source long")
+    schema = "signature long, deleted boolean, inner boolean, nodes array<long>, source long"
+    asked = informed.mapInArrow(requests, schema)
 
     # Two inner blocks are connected throughout, so they are never even paired.
     sides = F.when(F.col("inner"), F.lit([False])).otherwise(F.lit([False, True]))

@@ -48,7 +48,7 @@ def test_every_wording_is_recognised_as_its_own_licence():
     "text, expected",
     [
         ("\n".join(f" * {line}" for line in wordings.MIT_GRANT.upper().replace("SELL", "rent").split(",")), ["MIT"]),
-        (wordings.BSD_TWO_CLAUSES + wordings.BSD_THIRD_CLAUSE.replace("the copyright holder", "Acme"), ["BSD-3-Clause"]),
+        (wordings.BSD_TWO_CLAUSES + wordings.BSD_THIRD_CLAUSE.replace("copyright holder", "Acme"), ["BSD-3-Clause"]),
         (wordings.MIT_GRANT * 2, ["MIT", "MIT"]),
         ("All rights reserved. All rights reserved.", ["All-Rights-Reserved"] * 2),
         ("Released under the MIT licence. Licensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),

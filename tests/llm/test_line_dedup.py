@@ -64,7 +64,8 @@ def test_a_passage_is_found_in_the_middle_of_lines(documents, length, most_left)
 def test_odd_rows_stay_as_they_are(odd, documents):
     result = remove_repeats(odd)
     assert rows_of(result.select(odd.columns[:5])) == in_order(odd_rows())
-    assert rows_of(result.select("removed_chars", "removed_spans", "row", "cut").distinct()) == [(0, [], "mine", "mine")]
+    added = result.select("removed_chars", "removed_spans", "row", "cut").distinct()
+    assert rows_of(added) == [(0, [], "mine", "mine")]
     assert remove_repeats(documents([])).isEmpty()
 
 

@@ -56,7 +56,7 @@ def test_rates_equal_raking_a_dense_table_and_the_sample_meets_the_targets(docs,
         assert reached == pytest.approx(wanted, abs=0.01)
     copies = Counter(row.doc_id for row in drawn)
     assert all(abs(copies[row.doc_id] - row.rate) < 1 and row.epoch < copies[row.doc_id] for row in drawn)
-    assert sorted(sample_mixture(docs.repartition(3), mixture).select("doc_id").collect()) == sorted(zip(copies.elements()))
+    assert Counter(row.doc_id for row in sample_mixture(docs.repartition(3), mixture).collect()) == copies
 
 
 def test_unreachable_targets_are_reported_and_unwanted_categories_go(docs):
@@ -92,4 +92,5 @@ def test_topics_go_by_the_most_keywords(documents):
 def test_the_job_draws_half_the_words_without_python(spark, sample):
     drawn, texts = jobs.mix_sources(spark, sample), spark.read.parquet(f"{sample}/documents.parquet").collect()
     assert not any(step in plan_of(drawn) for step in ("Python", "Arrow", "RDD"))
-    assert drawn.agg(F.sum("n_tokens")).first()[0] == pytest.approx(sum(len(row.text.split()) for row in texts) / 2, 0.15)
+    words = sum(len(row.text.split()) for row in texts)
+    assert drawn.agg(F.sum("n_tokens")).first()[0] == pytest.approx(words / 2, rel=0.15)

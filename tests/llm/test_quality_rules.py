@@ -58,7 +58,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_mask_themselves_from_the_
         return np.einsum("ij,jk,ik->i", spoilt - centre, np.linalg.inv(spread), spoilt - centre)
 
     measured = with_distance(points.where("`group` = 1").join(fitted, "group"), 3).select("distance").collect()
-    robust, plain, limit = distances(*models[1]), distances(spoilt.mean(0), np.cov(spoilt.T)), chi_square_quantile(0.999, 3)
+    robust, plain = distances(*models[1]), distances(spoilt.mean(0), np.cov(spoilt.T))
+    limit = chi_square_quantile(0.999, 3)
     assert sorted(distance for (distance,) in measured) == pytest.approx(sorted(robust))
     assert spoilt[np.argsort(robust)[:3_750]].mean(axis=0) == pytest.approx(models[1][0], abs=0.02)
     assert (robust[4_000:] > limit).all() and (robust[:4_000] > limit).mean() < 0.005 and (plain[4_000:] < limit).all()
@@ -72,7 +73,8 @@ def test_each_language_and_source_has_its_own_norm(table, no_broadcast):
     rows += as_rows(map(markup, range(40)), source="code", first_id=100)
     rows += as_rows([prose(7, 90)], source="tiny", first_id=200) + as_rows([prose(8, 90)], "eo", first_id=201)
     rows += as_rows([*(junk(seed, 90) for seed in range(8)), markup(0)], first_id=1_000)
-    rows += as_rows([prose(9, 90)], source="code", first_id=1_100) + as_rows([junk(1, 90)], source="tiny", first_id=1_200)
+    rows += as_rows([prose(9, 90)], source="code", first_id=1_100)
+    rows += as_rows([junk(1, 90)], source="tiny", first_id=1_200)
     kept = judge_documents(table(rows, DOCUMENTS), support=0.55).select("doc_id", "kept")
     assert rows_of(kept) == [(row[0], row[0] < 1_000) for row in rows]
 
