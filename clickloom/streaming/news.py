@@ -6,25 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.visits import SITE_ZONE, visit_day
-from clickloom.streaming.runner import maintain_table
+from clickloom.streaming.runner import maintain_daily_table, maintain_table
 
 
 def track_daily_visits(visits: DataFrame, output: str, zone: str = SITE_ZONE, follow: bool = False) -> DataFrame:
-    """Keep the visits and the exact number of distinct readers per article and day.
-
-    A streaming aggregate cannot count distinct values, so a reader's first visit of the day is picked out
-    beforehand and counted alongside all visits.
-    """
+    """Keep the visits and the exact number of distinct readers per article and day."""
     keys = ["news_id", "visit_day"]
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "user_id").count()
+
+    def total(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(keys).agg(F.sum("count").alias("visits"), F.count_distinct("user_id").alias("readers"))
+
     dated = visits.select("news_id", visit_day(zone).alias("visit_day"), "user_id")
-    every_visit = dated.select(*keys, F.lit(False).alias("is_new_reader"))
-    first_visits = dated.dropDuplicates().select(*keys, F.lit(True).alias("is_new_reader"))
-    totals = (
-        every_visit.unionByName(first_visits)
-        .groupBy(keys)
-        .agg(F.count_if(~F.col("is_new_reader")).alias("visits"), F.count_if("is_new_reader").alias("readers"))
-    )
-    return maintain_table(totals, keys, output, follow=follow)
+    return maintain_daily_table(dated, keys, "visit_day", tally, total, output, follow=follow)
 
 
 def track_latest_visits(visits: DataFrame, output: str, follow: bool = False) -> DataFrame:

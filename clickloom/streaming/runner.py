@@ -6,8 +6,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickloom.concurrency import run_all
 from clickloom.sources.keyed_table import KeyedTable
+from clickloom.sources.tables import append_batch
 
 # State that grows with the log must not live on the executors' heap.
 STATE_SETTINGS = {
@@ -34,16 +37,47 @@ def process_batches(
         query.stop()
 
 
-def maintain_table(
-    totals: DataFrame, keys: Sequence[str], output: str, deleted: Column | None = None, follow: bool = False
-) -> DataFrame:
+def maintain_table(totals: DataFrame, keys: Sequence[str], output: str, follow: bool = False) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the table under ``output``, and return that table.
 
     The rows carry totals, not increments, so applying a batch twice does no harm.
     """
     table = KeyedTable(totals.sparkSession, f"{output}/table", totals.schema, keys)
     with _settings(totals.sparkSession, STATE_SETTINGS):
-        process_batches(totals, lambda changes, _: table.upsert(changes, deleted), f"{output}/checkpoint", follow)
+        process_batches(totals, lambda changes, _: table.upsert(changes), f"{output}/checkpoint", follow)
+    return table.read()
+
+
+def maintain_daily_table(
+    stream: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    tally: Callable[[DataFrame], DataFrame],
+    total: Callable[[DataFrame], DataFrame],
+    output: str,
+    deleted: Column | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep a table of totals per ``keys``, one of which is ``day``, however late rows come and without stream state.
+
+    Each batch's ``tally`` is added to a ledger stored by date. The keys that it touched are then given their
+    ``total`` from the ledger's folders of just those dates. Both steps can be repeated without harm.
+    """
+    spark, ledger = stream.sparkSession, f"{output}/ledger"
+    table = KeyedTable(spark, f"{output}/table", total(tally(stream)).schema, keys)
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        tallies = tally(rows)
+        _, days = run_all(
+            spark, lambda: append_batch(tallies, ledger, batch, [day]), tallies.select(day).distinct().collect
+        )
+        if days:
+            folders = [f"{ledger}/{day}={date}" for (date,) in days]
+            entries = spark.read.schema(tallies.schema).option("basePath", ledger).parquet(*folders)
+            touched = entries.where(F.col("batch") == batch).select(*keys).distinct()
+            table.upsert(total(entries).join(touched.hint("shuffle_hash"), list(keys), "left_semi"), deleted)
+
+    process_batches(stream, apply, f"{output}/checkpoint", follow)
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.behavior import PAIR, did, event_day
 from clickloom.operators.events import catalog_filter
 from clickloom.sources.tables import append_batch, read_batches, table_path
-from clickloom.streaming.runner import maintain_table, process_batches
+from clickloom.streaming.runner import maintain_daily_table, process_batches
 
 
 def archive_catalog_events(events: DataFrame, catalog: DataFrame, output: str, follow: bool = False) -> DataFrame:
@@ -28,11 +28,15 @@ def archive_catalog_events(events: DataFrame, catalog: DataFrame, output: str, f
 
 def track_open_carts(events: DataFrame, output: str, follow: bool = False) -> DataFrame:
     """Keep each day's list of the pairs carted and not bought that day. A buy, however late, takes its pair off."""
-    behaviors = ("cart", "click", "buy")
-    totals = (
-        events.where(did(*behaviors))
-        .groupBy(event_day(events).alias("event_day"), *PAIR)
-        .agg(*(F.count_if(did(behavior)).alias(f"{behavior}_n") for behavior in behaviors))
-    )
-    carted = totals.where(F.col("cart_n") > 0)
-    return maintain_table(carted, ["event_day", *PAIR], output, F.col("buy_n") > 0, follow).drop("buy_n")
+    keys, behaviors = ["event_day", *PAIR], ("cart", "click", "buy")
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*(F.count_if(did(name)).alias(f"{name}_n") for name in behaviors))
+
+    def total(tallies: DataFrame) -> DataFrame:
+        sums = tallies.groupBy(keys).agg(*(F.sum(f"{name}_n").alias(f"{name}_n") for name in behaviors))
+        return sums.where(F.col("cart_n") > 0)
+
+    dated = events.where(did(*behaviors)).select(event_day(events).alias("event_day"), *PAIR, "behavior")
+    listed = maintain_daily_table(dated, keys, "event_day", tally, total, output, F.col("buy_n") > 0, follow)
+    return listed.drop("buy_n")
