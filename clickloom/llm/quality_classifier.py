@@ -2,8 +2,8 @@
 
 A bounded sample of labelled texts is turned into TF-IDF vectors, and their truncated singular value decomposition
 gives the latent space (Deerwester et al., 1990). The projection and the labelled vectors are broadcast. Every
-document is then compared with every labelled vector, block by block, and its nearest ones vote with their cosines
-as weights. Scoring is one pass over the texts, without a shuffle.
+document is then compared with every labelled vector, block by block, and its nearest ones vote with weights that
+rise steeply with their cosines. Scoring is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import keyed_hash
 from clickloom.llm.arrays import list_array, matrix_of, slices
-from clickloom.llm.terms import TERMS, count_terms
+from clickloom.llm.terms import STUTTER_TERM, TERMS, count_terms
 from clickloom.workspace import materialize
 
 MAX_EXAMPLES = 8_192
@@ -26,6 +26,12 @@ MAX_EXAMPLES = 8_192
 # Documents per block of the cosine product.
 BLOCK_ROWS = 256
 
+# A vote weighs its cosine to this power, so that two close examples of a rare kind outvote many distant ones.
+SHARPNESS = 8
+
+# Most long texts double a word somewhere, so the rarity of that term underrates what it tells.
+STUTTER_EMPHASIS = 3
+
 # The score of every document if nothing is labelled.
 UNINFORMED_SCORE = 0.5
 
@@ -63,6 +69,7 @@ def fit_neighbours(
     marks = np.bincount(copies, marks[has_words]) / np.bincount(copies)
 
     rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
+    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
     weighted = _unit_rows(np.sqrt(counts) * rarity)
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     basis = directions[:, ::-1][:, : min(dimensions, len(counts))]
@@ -93,7 +100,7 @@ def _vote(counts: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndar
         # The margin keeps rounding, which depends on a row's place in its block, from deciding a tie.
         cutoffs = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-9)
         rows, voters = np.nonzero(cosines >= cutoffs[:, None])
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** SHARPNESS
         totals = np.bincount(rows, weights, len(counts))
         np.divide(np.bincount(rows, weights * model.labels[voters], len(counts)), totals, scores, where=totals > 0)
     return scores.round(9)

@@ -44,9 +44,10 @@ def is_held_out() -> Column:
 
 
 def with_quality_score(docs: DataFrame, source: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """Add ``score``, learnt from those of the source's quality labels that are not held out."""
-    labels = read_corpus_table(docs.sparkSession, source, "labels").where(~is_held_out())
-    model = fit_neighbours(docs, labels.select("doc_id", F.col("quality").alias("label")), max_examples)
+    """Add ``score``, learnt from the source's own documents and those of their labels that are not held out."""
+    examples, labels = (read_corpus_table(docs.sparkSession, source, name) for name in ("documents", "labels"))
+    learnable = labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    model = fit_neighbours(examples, learnable, max_examples)
     return score_documents(spread(docs, "doc_id"), model)
 
 

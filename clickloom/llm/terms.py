@@ -12,6 +12,7 @@ WORD_TERMS = 512
 SHAPE_TERMS = 509
 REPETITION_TERMS = 3
 TERMS = WORD_TERMS + SHAPE_TERMS + REPETITION_TERMS
+STUTTER_TERM = TERMS - 1
 
 PHRASE_WORDS = 4
 

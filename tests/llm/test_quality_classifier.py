@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import jobs, recipe
-from clickloom.llm.quality_classifier import fit_neighbours, score_documents
+from clickloom.llm.quality_classifier import SHARPNESS, fit_neighbours, score_documents
 from clickloom.llm.terms import count_terms
 from tests.llm.corpus import junk, prose
 from tests.support import rows_of
@@ -31,11 +31,18 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(documents, model)
         vector = np.sqrt(counts) @ model.projection
         cosines = model.vectors @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:9]
-        expected.append(np.average(model.labels[nearest], weights=cosines[nearest]))
+        expected.append(np.average(model.labels[nearest], weights=cosines[nearest] ** SHARPNESS))
     assert scores_of(documents(texts), model) == pytest.approx(expected, abs=1e-8)
     assert any(0 < score < 1 for score in expected)
 
 
+def test_two_examples_of_a_kind_outvote_the_distant_majority(documents, table):
+    texts = [junk(seed, 90) if seed < 8 else prose(seed, 90) for seed in range(70)]
+    model = fit_neighbours(documents(texts), table([(at, int(at >= 8)) for at in range(70)], LABELS))
+    *spoilt, clean = scores_of(documents([*(junk(seed, 90) for seed in range(100, 104)), prose(104, 90)]), model)
+    assert max(spoilt) < recipe.QUALITY_THRESHOLD < clean
+
+
 def test_the_end_of_a_long_text_counts(documents, model):
     assert scores_of(documents([prose(1, 3_000), prose(1, 3_000) + " " + junk(0, 30_000)]), model) == [1, 0]
 
