@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -17,9 +18,9 @@ Result = TypeVar("Result")
 
 
 def run_all(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions concurrently, in the caller's job group, and return their results in order."""
+    """Run the actions concurrently, in the caller's job group and context, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import closing
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 COPY_BUFFER_BYTES = 1 << 20
 
+# The scratch folders made so far within the innermost ``materialize_and_tidy``.
+_made_here: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may fall back to a temporary one."""
@@ -40,11 +44,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that is removed again when the application ends."""
+    """Make a new, empty folder that is removed again, at the latest when the application ends."""
     folder = f"{shared_folder(spark)}/clickloom/scratch/{uuid.uuid4().hex}"
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _made_here.get([]).append(folder)
     return folder
 
 
@@ -59,6 +64,21 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     return spark.read.schema(read_as or rows.schema).parquet(table)
 
 
+def materialize_and_tidy(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``build``, and remove the scratch folders that it made on the way."""
+    made: list[str] = []
+    token = _made_here.set(made)
+    try:
+        rows = build()
+    finally:
+        _made_here.reset(token)
+    result = materialize(rows)
+    for folder in made:
+        filesystem, path = _locate(rows.sparkSession, folder)
+        filesystem.delete(path, True)
+    return result
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists, on any file system that Spark can read."""
     filesystem, path = _locate(spark, location)

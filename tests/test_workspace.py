@@ -4,7 +4,14 @@ from urllib.parse import urlparse
 import pytest
 
 from clickloom.concurrency import run_each
-from clickloom.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder
+from clickloom.workspace import (
+    SHARED_FOLDER_SETTING,
+    exists,
+    materialize,
+    materialize_and_tidy,
+    output_folder,
+    shared_folder,
+)
 
 
 def session_on(master, settings):
@@ -21,6 +28,17 @@ def test_scratch_tables_and_unnamed_outputs_go_under_the_shared_folder(spark):
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
 
 
+def test_tidying_removes_only_the_tables_made_on_the_way(spark):
+    earlier, steps = materialize(spark.range(5)), []
+
+    def build():
+        steps.extend(run_each(spark, materialize, [earlier.limit(2), earlier.limit(1)]))
+        return steps[0].union(steps[1])
+
+    assert (materialize_and_tidy(build).count(), earlier.count()) == (3, 5)
+    assert [exists(spark, step.inputFiles()[0]) for step in steps] == [False, False]
+
+
 def test_the_configured_folder_is_used_for_checkpoints_too():
     cluster = session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared"})
     assert shared_folder(cluster) == cluster.sparkContext.getCheckpointDir() == "hdfs:///shared"
