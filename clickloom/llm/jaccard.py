@@ -25,7 +25,7 @@ from clickloom.llm.screening import find_suspects, text_tag
 from clickloom.llm.segment_join import BLOCK_SHINGLES, all_links, spanning_links
 from clickloom.llm.shingles import text_shingles
 from clickloom.sizing import spread
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, materialize_and_tidy
 
 NEAR_DUPLICATE = Similarity(percent=75, width=5)
 
@@ -83,11 +83,15 @@ def similar_pairs(
 
 def _grouped_members(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Every row's ``doc_id``, ``text_key``, ``n_shingles`` and its component as ``group``, null for an empty set."""
-    members, sets = _members_and_sets(docs, similarity)
-    roots = connected_components(spanning_links(sets, similarity, block_shingles))
-    linked = join_narrow(sets.select("node", "text_key"), roots, ["node"]).drop("node")
-    group = F.when(F.col("n_shingles") > 0, F.coalesce(F.unhex(F.hex("root")), "text_key"))
-    return materialize(join_narrow(members, linked, ["text_key"], "left").withColumn("group", group).drop("root"))
+
+    def build() -> DataFrame:
+        members, sets = _members_and_sets(docs, similarity)
+        roots = connected_components(spanning_links(sets, similarity, block_shingles))
+        linked = join_narrow(sets.select("node", "text_key"), roots, ["node"]).drop("node")
+        group = F.when(F.col("n_shingles") > 0, F.coalesce(F.unhex(F.hex("root")), "text_key"))
+        return join_narrow(members, linked, ["text_key"], "left").withColumn("group", group).drop("root")
+
+    return materialize_and_tidy(build)
 
 
 def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
