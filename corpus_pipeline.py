@@ -7,12 +7,14 @@ table stays empty. Results are stored between the stages, so a lost executor cos
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import jaccard, pii, recipe
 from clickloom.sizing import spread
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize_and_tidy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the source folder."""
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_and_tidy(partial(stage, spark, docs, sf_dir))
     return docs
 
 
