@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all, run_each
 from clickloom.functions.hashing import each_bucket, uniform
-from clickloom.models.als_step import FACTORS, GRAM, MESSAGE_SCHEMA, SUMS, HalfStep
+from clickloom.models.als_step import (
+    CHUNK_SCHEMA,
+    FACTORS,
+    GRAM,
+    MESSAGE_SCHEMA,
+    RATING_SUMS,
+    RATING_TYPES,
+    SUMS,
+    HalfStep,
+    pack_block,
+)
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.sizing import tasks_for
@@ -31,8 +41,6 @@ MOST_RATINGS_PER_BLOCK = 4_000_000
 # The messages are stored this often, so a lost executor costs at most that many iterations.
 ITERATIONS_PER_CHECKPOINT = 5
 
-RATING_SUMS = ("ratings", "positives", "total", "strength")
-
 
 @dataclass(frozen=True)
 class TrainingRatings:
@@ -92,16 +100,18 @@ class TrainingRatings:
         return replace(model, users=users.toDF("user_id", "user_factors"), user_count=count)
 
     def _side(self, own: str, other: str) -> DataFrame:
-        """The pairs in the blocks of side ``own``, each with the ``reader`` block that holds it on the other side."""
-        columns = self.pairs.select(f"{own}_block", own, f"{own}_share", other, f"{other}_block", *RATING_SUMS)
-        return self._by_block(columns.toDF("block", "key", "share", "other", "reader", *RATING_SUMS))
+        """The chunks of side ``own``, partitioned by block."""
+        columns = self.pairs.select(f"{own}_block", own, other, f"{other}_block", f"{own}_share", *RATING_SUMS)
+        blocks = self._by_block(columns.toDF("block", *RATING_TYPES)).groupBy("block")
+        return self._by_block(blocks.applyInArrow(pack_block, CHUNK_SCHEMA))
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.blocks, "block")
+        """Spark would shuffle two tables of a single partition each again before it cogroups them."""
+        return rows.repartitionById(max(self.blocks, 2), "block")
 
     def _half_step(self, side: DataFrame, messages: DataFrame, step: HalfStep) -> DataFrame:
         both = side.groupBy("block").cogroup(self._by_block(messages).groupBy("block"))
-        return both.applyInArrow(lambda ratings, inbox: step.run(ratings, inbox), MESSAGE_SCHEMA)
+        return both.applyInArrow(lambda chunks, inbox: step.run(chunks, inbox), MESSAGE_SCHEMA)
 
     def _announce(self, side: str, factors: DataFrame, step: HalfStep) -> DataFrame:
         """The messages that tell the other side's blocks of these ``(id, numbers)``."""
@@ -118,7 +128,7 @@ class TrainingRatings:
             parts = factors.mapInArrow(gram, "numbers array<double>")
             everywhere = {"block": each_bucket(self.blocks), "kind": F.lit(GRAM), "id": F.lit(0)}
             messages = messages.unionByName(parts.withColumns(everywhere))
-        return messages.select("block", "kind", "id", "numbers")
+        return messages.select("block", "kind", F.array("id").alias("ids"), "numbers")
 
 
 @dataclass(frozen=True)
@@ -132,7 +142,7 @@ class Trial:
 def prepare_ratings(ratings: DataFrame, item: str, most_per_block: int = MOST_RATINGS_PER_BLOCK) -> TrainingRatings:
     """Get ``(user_id, <item>, rating)`` rows ready for any number of fits. This is where hot keys are found."""
     rating = F.col("rating").cast("double")
-    sums = F.count("*"), F.count_if(rating > 0), F.sum(rating), F.sum(F.abs(rating))
+    sums = F.count("*").cast("double"), F.count_if(rating > 0).cast("double"), F.sum(rating), F.sum(F.abs(rating))
     keys = F.col("user_id").alias("user"), F.col(item).alias("item")
     pairs = placed = materialize(ratings.groupBy(*keys).agg(*sums).toDF("user", "item", *RATING_SUMS))
     count = pairs.count()
@@ -192,8 +202,10 @@ def _factors(messages: DataFrame, step: HalfStep) -> tuple[DataFrame, int]:
         ids, factors, _ = step.receive(parts)
         return pa.table({"id": ids, "numbers": list(factors)})
 
-    whole = messages.where(F.col("kind") == FACTORS).select("id", "numbers").distinct()
+    width = sum(model.factors for model in step.models)
+    entries = messages.where(F.col("kind") == FACTORS).select("numbers", F.posexplode("ids").alias("place", "id"))
+    whole = entries.select("id", F.slice("numbers", F.col("place") * width + 1, width).alias("numbers")).distinct()
     parts = messages.where((F.col("kind") == SUMS) & (F.col("block") == 0))
-    spread = parts.groupBy("id").applyInArrow(solve, "id bigint, numbers array<double>")
+    spread = parts.groupBy("block").applyInArrow(solve, "id bigint, numbers array<double>")
     table = materialize(whole.union(spread).select("id", F.col("numbers").cast("array<float>").alias("factors")))
     return table, table.count()

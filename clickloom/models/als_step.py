@@ -21,12 +21,30 @@ import pyarrow.compute as pc
 
 from clickloom.models.factors import AlsSettings
 
-MESSAGE_SCHEMA = "block int, kind int, id bigint, numbers array<double>"
+# The columns of a block. ``reader`` is the block that holds the pair on the other side, and ``share`` is the pair's
+# part of its key if that is spread, else 0.
+RATING_TYPES = {"key": "long", "other": "long", "reader": "int", "share": "double"}
+RATING_SUMS = ("ratings", "positives", "total", "strength")
+RATING_TYPES |= dict.fromkeys(RATING_SUMS, "double")
 
-# A message holds a key's factors, part of a spread key's sums, or part of the Gram matrix of a side's factors.
+# Ratings and messages travel as lists, since a row apiece would cost more than the arithmetic does.
+CHUNK_SCHEMA = f"block int, chunk struct<{', '.join(f'{name}: array<{kind}>' for name, kind in RATING_TYPES.items())}>"
+MESSAGE_SCHEMA = "block int, kind int, ids array<long>, numbers array<double>"
+
+# A message holds the factors of keys, parts of the sums of spread keys, or part of the Gram matrix of a side.
 FACTORS, SUMS, GRAM = range(3)
 
-RATINGS_AT_ONCE = 16_384
+RATINGS_PER_CHUNK = 16_384
+
+
+def pack_block(ratings: pa.Table) -> pa.Table:
+    """Sort a block's ratings by key, and cut them into chunks between keys."""
+    ratings = ratings.sort_by("key")
+    starts = np.flatnonzero(np.r_[True, np.diff(ratings["key"].to_numpy()) != 0])
+    cuts = starts[np.unique(starts // RATINGS_PER_CHUNK, return_index=True)[1]]
+    offsets = np.append(cuts, len(ratings)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, ratings[name].combine_chunks()) for name in RATING_TYPES]
+    return pa.table({"block": ratings["block"].take(cuts), "chunk": pa.StructArray.from_arrays(lists, RATING_TYPES)})
 
 
 @dataclass(frozen=True)
@@ -36,42 +54,37 @@ class HalfStep:
     models: Sequence[AlsSettings]
     blocks: int
 
-    def run(self, ratings: pa.Table, inbox: pa.Table) -> pa.Table:
+    def run(self, chunks: pa.Table, inbox: pa.Table) -> pa.Table:
         """The messages for the other side's blocks."""
-        if not len(ratings):
+        if not len(chunks):
             return inbox.slice(0, 0)
         ids, fixed, gram = self.receive(inbox)
-        keys = ratings["key"].to_numpy()
-        order = np.argsort(keys, kind="stable")
-        columns = {name: ratings[name].to_numpy()[order] for name in ratings.column_names}
-        starts = np.flatnonzero(np.r_[True, np.diff(columns["key"]) != 0])
-        cuts = starts[np.unique(starts // RATINGS_AT_ONCE, return_index=True)[1]]
-
         outbox, own_gram, fixed = [], np.zeros_like(gram), np.ascontiguousarray(fixed.T)
-        for part in map(slice, cuts, [*cuts[1:], len(keys)]):
-            some = {name: values[part] for name, values in columns.items()}
-            own, firsts, numbers = np.unique(some["key"], return_index=True, return_inverse=True)
-            shares = np.bincount(numbers, some["share"])
-            sums = self._sums(some, fixed.take(np.searchsorted(ids, some["other"]), axis=1), firsts)
+        for chunk in chunks["chunk"]:
+            pairs = {name: values.values.to_numpy() for name, values in chunk.items()}
+            own, firsts, numbers = np.unique(pairs["key"], return_index=True, return_inverse=True)
+            shares = np.add.reduceat(pairs["share"], firsts)
             is_spread = shares > 0
+            sums = self._sums(pairs, fixed.take(np.searchsorted(ids, pairs["other"]), axis=1), firsts)
             sums += np.where(is_spread, shares, 1.0)[:, None] * gram
 
             factors = self.solve(sums)
             own_gram += self.gram(factors[~is_spread])
-            senders, readers = np.divmod(np.unique(numbers * self.blocks + some["reader"]), self.blocks)
-            senders, readers = senders[~is_spread[senders]], readers[~is_spread[senders]]
+            routes = (pairs["reader"].astype(np.int64) * len(own) + numbers)[~is_spread[numbers]]
+            readers, senders = np.divmod(np.unique(routes), len(own))
             outbox.append(_messages(readers, FACTORS, own[senders], factors[senders]))
             outbox.append(self._to_all(SUMS, own[is_spread], sums[is_spread]))
         if any(model.implicit for model in self.models):
             outbox.append(self._to_all(GRAM, np.zeros(1, np.int64), own_gram[None]))
-        return pa.concat_tables(outbox)
+        return pa.concat_tables(outbox).combine_chunks()
 
     def receive(self, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending ids that a block was sent, their factors, and the Gram matrix of their whole side."""
 
         def of_kind(kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
             sent = inbox.filter(pc.field("kind") == kind)
-            return sent["id"].to_numpy(), pc.list_flatten(sent["numbers"]).to_numpy().reshape(len(sent), width)
+            ids, numbers = (pc.list_flatten(sent[name]).to_numpy() for name in ("ids", "numbers"))
+            return ids, numbers.reshape(len(ids), width)
 
         *_, (_, last_factors, last_sums) = self._layout()
         ids, factors = of_kind(FACTORS, last_factors.stop)
@@ -124,7 +137,7 @@ class HalfStep:
             yield model, factors, sums
 
     def _to_all(self, kind: int, ids: np.ndarray, numbers: np.ndarray) -> pa.Table:
-        senders, readers = np.divmod(np.arange(len(ids) * self.blocks), self.blocks)
+        readers, senders = np.indices((self.blocks, len(ids))).reshape(2, self.blocks * len(ids))
         return _messages(readers, kind, ids[senders], numbers[senders])
 
 
@@ -138,6 +151,13 @@ def _loss_terms(pairs: dict[str, np.ndarray], model: AlsSettings) -> tuple[np.nd
 
 
 def _messages(blocks: np.ndarray, kind: int, ids: np.ndarray, numbers: np.ndarray) -> pa.Table:
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * numbers.shape[1]
-    columns = {"block": blocks.astype(np.int32), "kind": np.full(len(ids), kind, np.int32), "id": ids}
-    return pa.table(columns | {"numbers": pa.ListArray.from_arrays(offsets, numbers.ravel())})
+    """One message for each of the ascending ``blocks``, from one id and one row of numbers per entry."""
+    readers, starts = np.unique(blocks, return_index=True)
+    offsets = np.append(starts, len(ids)).astype(np.int32)
+    columns = {
+        "block": readers.astype(np.int32),
+        "kind": np.full(len(readers), kind, np.int32),
+        "ids": pa.ListArray.from_arrays(offsets, ids),
+        "numbers": pa.ListArray.from_arrays(offsets * numbers.shape[1], numbers.ravel()),
+    }
+    return pa.table(columns)
