@@ -24,7 +24,8 @@ TOPIC_KEYWORDS = {
 def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
     """The topic whose keywords occur most often in the whole text, the first listed on a tie; else ``general``."""
     known = sorted({word for words in keywords.values() for word in words})
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_any_word(known)), 0)
+    long_enough = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\p{{L}}{{{min(map(len, known))},}}"), 0)
+    words = F.filter(long_enough, lambda word: F.lower(word).isin(known))
 
     def best(found: Column) -> Column:
         def hits(listed: Sequence[str]) -> Column:
@@ -35,8 +36,3 @@ def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KE
         return F.element_at(F.lit([GENERAL, *keywords]), place.cast("int"))
 
     return let(words, best)
-
-
-def _any_word(words: Sequence[str]) -> str:
-    quoted = "|".join(rf"\Q{word}\E" for word in words)
-    return rf"(?<![\p{{L}}\p{{N}}])(?iu:{quoted})(?![\p{{L}}\p{{N}}])"
