@@ -1,9 +1,9 @@
 """Mixing a corpus to target token shares along several dimensions at once, by iterative proportional fitting.
 
-Tokens are summed per cell, that is per combination of categories such as source, language and topic. Every category
-has a factor, and a cell is sampled at the product of its factors, up to a ceiling. Raking rescales the factors of
-one dimension after another until all marginals meet their targets (Deming and Stephan, 1940). The cells stay in
-Spark, only marginals are fetched, and the documents are never shuffled.
+Tokens are summed per cell, that is per combination of categories such as source, language and topic, and every cell
+has a weight. Raking rescales the weights along one dimension after another until all marginals meet their targets
+(Deming and Stephan, 1940). A cell's documents are then sampled at its weight, up to a ceiling. The cells are a table
+throughout, so a dimension can have any number of categories.
 """
 
 from __future__ import annotations
@@ -11,15 +11,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_each
 from clickloom.functions.hashing import uniform
 from clickloom.llm.columns import WORD, constant_array, text_or_empty
+from clickloom.operators.joins import join_lookup
 from clickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,48 +30,39 @@ UNKNOWN = "(unknown)"
 class Marginal:
     """The token shares wanted along one column.
 
-    ``shares`` names categories and their weights, which are scaled to sum to 1; the other categories together get
-    the weight ``rest``. Without ``shares``, a category's weight is its tokens to the power ``smoothing``: 1 keeps
-    the natural mix and 0 makes it even. The ``largest`` categories then have a target each and the others share one.
+    ``shares`` names categories and their weights, and all other categories together have the weight ``rest``.
+    Without ``shares``, a category's weight is its tokens to the power ``smoothing``: 1 keeps the natural mix and 0
+    makes it even. Either way the weights are scaled to sum to 1.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     rest: float = 0.0
     smoothing: float = 1.0
-    largest: int = 1_000
 
     def __post_init__(self) -> None:
         if min([self.rest, *(self.shares or {}).values()]) < 0:
             raise ValueError(f"the shares of {self.column} must not be negative")
 
+    def category(self) -> Column:
+        """A document's category: its value or, with ``shares``, that value's place among them and 0 for the rest."""
+        value = F.coalesce(F.col(self.column).cast("string"), F.lit(UNKNOWN))
+        return value if self.shares is None else F.array_position(constant_array(self.shares, "string"), value)
 
-@dataclass
-class Dimension:
-    """The state of raking along one column. Place 0 of the lists is for all categories that are not named."""
-
-    column: str
-    categories: list[str]
-    targets: list[float]
-    factors: list[float]
-
-    def place(self) -> Column:
-        return F.array_position(constant_array(self.categories, "string"), _category(self.column)).cast("int")
+    def weight(self, category: Column, tokens: Column) -> Column:
+        if self.shares is None:
+            return tokens**self.smoothing
+        return constant_array([self.rest, *self.shares.values()], "double")[category]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling rates. ``gap`` is the largest relative miss of a target in the last sweep."""
+    """The calibrated ``rates`` per cell. ``gap`` is the largest relative miss of a target in the last sweep."""
 
-    dimensions: Sequence[Dimension]
-    max_epochs: float
+    marginals: Sequence[Marginal]
+    rates: DataFrame
     gap: float
 
-    def rate(self) -> Column:
-        """How many times a document is expected in the mixture."""
-        factors = (constant_array(dimension.factors, "double")[dimension.place()] for dimension in self.dimensions)
-        return F.least(reduce(mul, factors), F.lit(float(self.max_epochs)))
-
 
 def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
@@ -86,73 +75,75 @@ def fit_mixture(
     max_epochs: float = 1.0,
     tokens: Column | None = None,
     tolerance: float = 1e-3,
-    max_sweeps: int = 50,
+    max_sweeps: int = 30,
 ) -> Mixture:
     """Rake sampling rates so that ``budget`` times the corpus's tokens are drawn in the wanted shares.
 
     No rate exceeds ``max_epochs``. Tokens are words unless ``tokens`` counts them otherwise, so null and empty
     texts weigh nothing. A named category without tokens leaves its share to the others. Targets that cannot all
-    be met are approached until the marginals stop moving; the miss is logged and kept in ``Mixture.gap``.
+    be met are approached until the rates stop moving, and the remaining gap is logged.
     """
-    if budget <= 0 or max_epochs <= 0:
-        raise ValueError("budget and max_epochs must be positive")
-    keys = [_category(marginal.column).alias(marginal.column) for marginal in marginals]
-    cells = docs.groupBy(*keys).agg(F.sum(word_count() if tokens is None else tokens).alias("_tokens"))
-    cells = materialize(cells.where(F.col("_tokens") > 0))
-    wanted = budget * (cells.agg(F.sum("_tokens")).first()[0] or 0)
-    dimensions = run_each(docs.sparkSession, lambda marginal: _dimension(cells, marginal, wanted), marginals)
-    dimensions[0].factors = [budget] * len(dimensions[0].factors)
-
-    gap, reached = 0.0, {}
-    for _ in range(max_sweeps if wanted else 0):
-        gap = movement = 0.0
-        for dimension in dimensions:
-            drawn = F.col("_tokens") * Mixture(dimensions, max_epochs, gap).rate()
-            for place, total in cells.groupBy(dimension.place().alias("place")).agg(F.sum(drawn)).collect():
-                target = dimension.targets[place]
-                # Rounding keeps the order in which Spark adds from changing the sample.
-                dimension.factors[place] *= float(f"{target / total:.9g}") if total else 1.0
-                if target:
-                    gap = max(gap, abs(total / target - 1))
-                    movement = max(movement, abs(total - reached.get((dimension.column, place), 0)) / target)
-                    reached[dimension.column, place] = total
-        if gap <= tolerance or movement <= tolerance / 10:
+    if budget <= 0 or max_epochs <= 0 or max_sweeps < 1:
+        raise ValueError("budget, max_epochs and max_sweeps must be positive")
+    keys, rate = _keys(marginals), F.least("weight", F.lit(float(max_epochs)))
+    size = F.coalesce(F.sum(word_count() if tokens is None else tokens), F.lit(0)).alias("tokens")
+    cells = sizes = materialize(docs.groupBy(*_categories(marginals)).agg(size))
+    for key, marginal in zip(keys, marginals):
+        cells = join_lookup(cells, _targets(sizes, key, marginal, budget), [key], skew_like=sizes)
+    cells = materialize(cells.withColumn("weight", F.lit(float(budget))))
+
+    misses = F.array_max(F.array(*(f"{key}_miss" for key in keys)))
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("earlier", rate)
+        for key in keys:
+            cells = materialize(_rake(cells, key, rate))
+        largest = cells.agg(F.max(misses), F.max(F.abs(rate - F.col("earlier")))).first()
+        gap, movement = (figure or 0.0 for figure in largest)
+        if gap <= tolerance or movement <= tolerance * budget / 10:
             break
     if gap > tolerance:
         log.warning("the corpus cannot meet all target shares; the largest miss is %.1f%%", 100 * gap)
-    return Mixture(dimensions, max_epochs, gap)
+    return Mixture(marginals, cells.select(*keys, rate.alias("rate")), gap)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Draw the mixture: one row per drawn copy, with its ``rate`` and its ``epoch`` from 0.
+    """Draw the mixture from the documents that it was fitted to: one row per copy, with ``rate`` and ``epoch``.
 
-    A document at rate 1.3 comes once, and again with probability 0.3. The draw is a hash of id and text, so it
-    survives retries, and rows that repeat both share their fate. Null and empty texts are drawn at their cell's
-    rate. Input columns named ``rate`` or ``epoch`` are replaced.
+    A document at rate 1.3 comes in epoch 0, and in epoch 1 with probability 0.3. The draw is a hash of id and text,
+    so it survives retries, and rows that repeat both share their fate. Null and empty texts are drawn at their
+    cell's rate. Input columns named ``rate`` or ``epoch`` are replaced.
     """
-    copies = F.floor(F.col("rate") + uniform(["doc_id", "text"], seed, "mixture")).cast("int")
+    draw = uniform(["doc_id", "text"], seed, "mixture").alias("draw")
+    rows = docs.select(F.struct("*").alias("row"), draw, *_categories(mixture.marginals))
+    copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
-    return docs.withColumn("rate", mixture.rate()).withColumn("epoch", F.explode(epochs))
+    drawn = join_lookup(rows, mixture.rates, _keys(mixture.marginals), "left").withColumn("epoch", F.explode(epochs))
+    others = (F.col("row")[name].alias(name) for name in docs.drop("rate", "epoch").columns)
+    return drawn.select(*others, "rate", "epoch")
 
 
-def _category(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
+def _keys(marginals: Sequence[Marginal]) -> list[str]:
+    return [f"key{place}" for place in range(len(marginals))]
 
 
-def _dimension(cells: DataFrame, marginal: Marginal, wanted: float) -> Dimension:
-    """Turn a marginal into token targets for the categories that the corpus holds."""
-    sizes = cells.groupBy(F.col(marginal.column).alias("category")).agg(F.sum("_tokens").alias("size"))
-    if marginal.shares is None:
-        named = dict(sizes.orderBy(F.desc("size"), "category").limit(marginal.largest).collect())
-    else:
-        named = dict(sorted(sizes.where(F.col("category").isin(*marginal.shares)).collect()))
-    others = (cells.agg(F.sum("_tokens")).first()[0] or 0) - sum(named.values())
+def _categories(marginals: Sequence[Marginal]) -> list[Column]:
+    return [marginal.category().alias(key) for marginal, key in zip(marginals, _keys(marginals))]
 
-    if marginal.shares is None:
-        weights = [size**marginal.smoothing if size else 0.0 for size in (others, *named.values())]
-    else:
-        weights = [marginal.rest if others else 0.0, *(marginal.shares[category] for category in named)]
-    if wanted and not any(weights):
+
+def _targets(cells: DataFrame, key: str, marginal: Marginal, budget: float) -> DataFrame:
+    """The tokens wanted of each category of one dimension; null for a category that has none."""
+    sizes = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
+    weight = F.when(F.col("tokens") > 0, marginal.weight(F.col(key), F.col("tokens")))
+    all_tokens, all_weight = sizes.agg(F.sum("tokens"), F.sum(weight)).first()
+    if all_tokens and not all_weight:
         raise ValueError(f"no wanted category of {marginal.column} has any tokens")
-    targets = [wanted * weight / sum(weights) if weight else 0.0 for weight in weights]
-    return Dimension(marginal.column, list(named), targets, [1.0] * len(targets))
+    return sizes.select(key, (weight * (budget * all_tokens / all_weight if all_tokens else 0)).alias(f"{key}_target"))
+
+
+def _rake(cells: DataFrame, key: str, rate: Column) -> DataFrame:
+    """Scale the weights of each category of one dimension by its target over what it gets now."""
+    reached = cells.groupBy(key).agg(F.sum(F.col("tokens") * rate).alias("reached"))
+    factor = F.coalesce(F.try_divide(f"{key}_target", "reached"), F.lit(1.0))
+    miss = F.abs(F.try_divide("reached", f"{key}_target") - 1)
+    raked = join_lookup(cells, reached, [key]).withColumns({"weight": F.col("weight") * factor, f"{key}_miss": miss})
+    return raked.drop("reached")

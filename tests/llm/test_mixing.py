@@ -61,17 +61,25 @@ def test_rates_equal_raking_a_dense_table_and_the_sample_meets_the_targets(docs,
 
 def test_unreachable_targets_are_reported_and_unwanted_categories_go(docs):
     mixture = fit_mixture(docs, [Marginal("source", {"a": 1, "b": 1})], budget=0.8, tokens=F.col("size"))
-    rates = dict(docs.select("source", mixture.rate()).distinct().collect())
-    assert rates == pytest.approx({"a": 0.6, "b": 1, "c": 0}, abs=0.01)
+    rates = dict(sample_mixture(docs, mixture).select("source", "rate").distinct().collect())
+    assert rates == pytest.approx({"a": 0.6, "b": 1}, abs=0.01)
     assert mixture.gap == pytest.approx(1 - (1 / 6) / 0.4, abs=0.02)
 
 
-def test_categories_beyond_the_largest_share_one_target(docs):
-    mixture = fit_mixture(docs, [Marginal("source", smoothing=0, largest=1)], budget=0.4, tokens=F.col("size"))
-    rates = dict(docs.select("source", mixture.rate()).distinct().collect())
+def test_unnamed_categories_share_one_target(docs):
+    mixture = fit_mixture(docs, [Marginal("source", {"a": 1}, rest=1)], budget=0.4, tokens=F.col("size"))
+    rates = dict(sample_mixture(docs, mixture).select("source", "rate").distinct().collect())
     assert rates == pytest.approx({"a": 0.3, "b": 0.6, "c": 0.6}, abs=0.01)
 
 
+def test_every_one_of_thousands_of_categories_gets_its_own_target(docs, no_broadcast):
+    sites = docs.withColumn("site", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 5_000))
+    mixture = fit_mixture(sites, [Marginal("site", smoothing=0)], budget=2, max_epochs=99, tokens=F.col("size"))
+    sizes = dict(sites.groupBy("site").sum("size").collect())
+    rates = dict(sample_mixture(sites, mixture).select("site", "rate").distinct().collect())
+    assert [sizes[site] * rates[site] for site in sizes] == pytest.approx([2 * np.mean(list(sizes.values()))] * 5_001)
+
+
 def test_odd_rows_are_drawn_like_others(odd, documents):
     marginals = [Marginal("source"), Marginal("lang")]
     drawn = sample_mixture(odd, fit_mixture(odd, marginals, budget=1.0))
