@@ -1,28 +1,31 @@
 """Encoding and decoding with a byte-level BPE vocabulary in the JSON format of the tokenizers library.
 
-A task cuts its texts into pieces at white space and encodes each distinct piece once. The vocabulary's own
-normaliser and splitter turn a piece into words, so that every Unicode character is classed exactly as the library
-classes it, and ``pair_index`` merges all those words together. Decoding is a built-in expression. Nothing is shuffled.
+A task cuts its texts into pieces at white space, turns each distinct piece into words, and has ``pair_index`` merge
+all distinct words together. Normalising, and classing characters beyond Latin, is left to the library, whose Unicode
+tables define the result. Decoding is a built-in expression. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-from clickloom.llm.arrays import list_array, offsets_of, ranges, slices, utf8_bytes
+from clickloom.llm.arrays import list_array, slices, utf8_bytes
 from clickloom.llm.columns import constant_array
-from clickloom.llm.pair_index import NO_SYMBOL, MergeTable, merge_table, merge_words
+from clickloom.llm.pair_index import merge_table, merge_words
 
 # The texts of a task are encoded together up to this many bytes. More would share more words, and take more memory.
 BYTES_AT_ONCE = 8 << 20
@@ -33,15 +36,25 @@ WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 # Bytes that stand for themselves in a byte-level vocabulary. The others take the code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# The supported ways to split a text into words: with the white space, as byte-level splitters do, and without it.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Characters that every version of Unicode and every regular-expression engine classes alike.
+LATIN = r"\t\n\r -~À-ɏ"
+
+WORD_LISTS = pa.list_(pa.string())
+
 
 class Vocabulary(NamedTuple):
-    """``tokens`` by id, the ids of ``special`` ones, rows of ``merges``, and the JSON of normaliser and splitter."""
+    """``tokens`` by id, the ids of ``special`` ones, rows of ``merges``, and how texts become words."""
 
     tokens: list[str]
     special: dict[str, int]
     merges: np.ndarray
     word_end: str
-    splitter: str
+    normalizer: str
+    word_pattern: str
     decodes_bytes: bool
 
 
@@ -51,9 +64,8 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     model, added, decoder = spec["model"], spec["added_tokens"], (spec["decoder"] or {}).get("type")
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")]
     options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [spec["pre_tokenizer"] or {}]
-    is_byte_level = steps[-1].get("type") == "ByteLevel" and not steps[-1]["add_prefix_space"]
-    if model["type"] != "BPE" or not is_byte_level or any(options) or decoder not in (None, "ByteLevel"):
+    pattern = _word_pattern(spec["pre_tokenizer"] or {})
+    if model["type"] != "BPE" or not pattern or any(options) or decoder not in (None, "ByteLevel"):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
 
     special = {token["content"]: token["id"] for token in added}
@@ -65,7 +77,8 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
         special=special,
         merges=np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32),
         word_end=model.get("end_of_word_suffix") or "",
-        splitter=json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
+        normalizer=json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
+        word_pattern=pattern,
         decodes_bytes=decoder is not None,
     )
 
@@ -94,8 +107,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
         spellings = constant_array(vocabulary.tokens, "string")
         return F.array_join(F.transform(token_ids, lambda number: F.get(spellings, number)), " ")
 
-    others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
-    byte_of = {byte: byte for byte in PRINTABLE_BYTES} | dict(enumerate(others, 256))
+    byte_of = {ord(character): byte for byte, character in enumerate(_byte_alphabet())}
 
     def in_hex(token: str) -> str:
         return (token.encode() if token in vocabulary.special else token.translate(byte_of).encode("latin-1")).hex()
@@ -109,54 +121,62 @@ class Encoder:
     """Encodes batches of texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.table: MergeTable = merge_table(vocabulary.merges)
-        splitter = Tokenizer.from_str(vocabulary.splitter)
-        self.normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
-        self.split = splitter.pre_tokenizer.pre_tokenize_str
-
-        # A special token passes as a word of one character from beyond the byte alphabet.
-        self.stand_ins = {token: chr(code) for code, token in enumerate(vocabulary.special, 512)}
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self.table = merge_table(vocabulary.merges)
+        normalizer = Tokenizer.from_str(vocabulary.normalizer).normalizer
+        self.normalize = str if normalizer is None else normalizer.normalize_str
+        self.split_latin = regex.compile(vocabulary.word_pattern).findall
+        self.split_any = Split(Regex(vocabulary.word_pattern), "removed", invert=True).pre_tokenize_str
+
+        # A special token passes as a word that no splitter makes: its id between a letter and a space.
+        self.special_words = {token: f"x{number} " for token, number in vocabulary.special.items()}
+        self.special_ids = pa.array([[number] for number in vocabulary.special.values()], pa.list_(pa.int32()))
+        longest_first = [re.escape(token) for token in sorted(vocabulary.special, key=len, reverse=True)]
+        self.special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self.unusual = "|".join([f"[^{LATIN}]", *longest_first])
+
         ids = {token: number for number, token in enumerate(vocabulary.tokens)}
         self.inner_ids, self.last_ids = (
-            np.array([*(ids.get(chr(code) + end, NO_SYMBOL) for code in range(512)), *vocabulary.special.values()])
-            for end in ("", vocabulary.word_end)
+            np.array([ids[character + end] for character in _byte_alphabet()]) for end in ("", vocabulary.word_end)
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces, text_starts = _cut_at_white_space(texts)
-        pieces = pieces.dictionary_encode()
-        ids, piece_starts = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False))
-        codes = pieces.indices.to_numpy()
-        lengths = np.diff(piece_starts)[codes]
-        return list_array(ids[ranges(piece_starts[codes], lengths)], np.diff(offsets_of(lengths)[text_starts]))
-
-    def _encode_pieces(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pieces end to end, and where each piece's start."""
-        words_by_piece = list(map(self._words, pieces))
-        words = list(chain.from_iterable(words_by_piece))
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        symbols, lasts = self.inner_ids[characters], np.cumsum(lengths) - 1
-        symbols[lasts] = self.last_ids[characters[lasts]]
-
-        ids, lengths = merge_words(symbols, lengths, self.table)
-        word_counts = np.fromiter(map(len, words_by_piece), np.int64, len(pieces))
-        return ids.astype(np.int32), offsets_of(lengths)[offsets_of(word_counts)]
-
-    def _words(self, piece: str) -> tuple[str, ...]:
-        words = []
-        for place, part in enumerate(self.special.split(piece)):
-            words += self.stand_ins[part] if place % 2 else [word for word, _ in self.split(self.normalize(part))]
-        return tuple(words)
-
+        return _expanded(_cut_at_white_space(texts), lambda pieces: _expanded(self._words(pieces), self._merge))
 
-def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where ASCII white space follows anything but white space, which no word spans.
+    def _words(self, pieces: pa.Array) -> pa.Array:
+        """Latin pieces are normalised in one call and split here, which is several times faster than one by one."""
+        is_unusual = pc.match_substring_regex(pieces, self.unusual)
+        latin, unusual = (pieces.filter(chosen).to_numpy(False) for chosen in (pc.invert(is_unusual), is_unusual))
+        sources = map(self.split_latin, self.normalize("\0".join(latin)).split("\0")), map(self._any_words, unusual)
+        words = (next(sources[kind]) for kind in is_unusual.to_numpy(False).tolist())
+        return pa.array(words, WORD_LISTS, size=len(pieces))
 
-    Returns the pieces, and the number of pieces before each text followed by their total.
-    """
+    def _any_words(self, piece: str) -> list[str]:
+        words = []
+        for place, part in enumerate(self.special.split(piece)):
+            if place % 2:
+                words.append(self.special_words[part])
+            else:
+                words += [word for word, _ in self.split_any(self.normalize(part))]
+        return words
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        content, offsets = utf8_bytes(words)
+        symbols, lasts = self.inner_ids[content], offsets[1:] - 1
+        symbols[lasts] = self.last_ids[content[lasts]]
+        ids, lengths = merge_words(symbols, np.diff(offsets), self.table)
+        special = self.special_ids.take(pc.index_in(words, pa.array(self.special_words.values(), pa.string())))
+        return pc.coalesce(special, list_array(ids.astype(np.int32), lengths))
+
+
+def _expanded(lists: pa.Array, expand: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Put a list of ids in place of every element of the lists. ``expand`` sees each distinct element once."""
+    elements = lists.flatten().dictionary_encode()
+    ids = expand(elements.dictionary).take(elements.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+def _cut_at_white_space(texts: pa.Array) -> pa.Array:
+    """Each text as a list of pieces, cut where ASCII white space follows anything else, which no word spans."""
     content, offsets = utf8_bytes(texts)
     is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
@@ -165,4 +185,23 @@ def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_edge[cuts[~may_follow_space]] = is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
-    return pieces, np.searchsorted(edges, offsets)
+    return pa.LargeListArray.from_arrays(np.searchsorted(edges, offsets), pieces)
+
+
+def _word_pattern(splitter: dict) -> str | None:
+    """The pattern by which a pre-tokenizer splits, or None if it is of no supported kind."""
+    match splitter.get("pretokenizers", [splitter]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return SPACED_WORDS
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if pattern in (SPACED_WORDS, BARE_WORDS):
+            return pattern
+    return None
+
+
+def _byte_alphabet() -> list[str]:
+    """The character that stands for each byte."""
+    spare = count(256)
+    return [chr(byte if byte in PRINTABLE_BYTES else next(spare)) for byte in range(256)]
