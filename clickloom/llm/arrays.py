@@ -8,10 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 # Work on words needs some twenty times the memory of their text, so a task takes its texts in slices of this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -26,6 +30,15 @@ class Words(NamedTuple):
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` to Python at a time, unless the session names a size. No result depends on it.
+
+    At Spark's default, a batch of texts takes tens of megabytes on either side, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null text has no words."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

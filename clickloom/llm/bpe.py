@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from clickloom.llm.arrays import list_array, slices, utf8_bytes
+from clickloom.llm.arrays import limit_batches, list_array, slices, utf8_bytes
 from clickloom.llm.columns import constant_array
 from clickloom.llm.pair_index import merge_table, merge_words
 
 # The texts of a task are encoded together up to this many bytes. More would share more words, and take more memory.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
+
+# Only this many pieces are Python strings at a time.
+PIECES_AT_ONCE = 8_192
 
 # Every white-space character beyond ASCII has one of these as its last byte but one.
 WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
@@ -89,6 +92,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A special token that the text spells out is encoded as that token. Null and empty texts get no ids. Every row
     stays, with its other columns.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,7 +144,11 @@ class Encoder:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return _expanded(_cut_at_white_space(texts), lambda pieces: _expanded(self._words(pieces), self._merge))
+        return _expanded(_cut_at_white_space(texts), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        parts = (pieces.slice(start, PIECES_AT_ONCE) for start in range(0, max(len(pieces), 1), PIECES_AT_ONCE))
+        return _expanded(pa.concat_arrays(list(map(self._words, parts))), self._merge)
 
     def _words(self, pieces: pa.Array) -> pa.Array:
         """Latin pieces are normalised in one call and split here, which is several times faster than one by one."""

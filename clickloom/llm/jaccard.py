@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import text_slices
+from clickloom.llm.arrays import limit_batches, text_slices
 from clickloom.llm.columns import digest, sortable_id, text_or_empty
 from clickloom.llm.components import connected_components
 from clickloom.llm.lookups import join_narrow
@@ -107,6 +107,7 @@ def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
             shingles = text_shingles(batch["text"], similarity.width).to_lists()
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
+    limit_batches(docs.sparkSession)
     docs = spread(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     keyed = docs.select("doc_id", _text_key(), "text")
     members = materialize(keyed.mapInArrow(sized, "doc_id long, text_key binary, n_shingles long"))

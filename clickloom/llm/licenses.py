@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from clickloom.llm.arrays import limit_batches
 from clickloom.llm.license_templates import CATEGORIES, Template, standard_templates
 from clickloom.llm.patience import align
 
@@ -46,6 +47,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     text without a match, as null and empty ones are, has an empty list, null names and a coverage of 0. Every row
     stays, with its other columns; the four new ones replace any of the same names.
     """
+    limit_batches(docs.sparkSession)
     scanner = Scanner(standard_templates() if templates is None else templates, min_coverage)
 
     def scan(texts: pa.Array) -> pa.Array:

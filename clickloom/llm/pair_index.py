@@ -26,7 +26,7 @@ class MergeTable(NamedTuple):
     merged: np.ndarray
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         places = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[places] == wanted, self.ranks[places], NO_RANK)
 
@@ -57,10 +57,10 @@ class _PairIndex:
     def __init__(self, symbols: np.ndarray, word_starts: np.ndarray, table: MergeTable):
         edge = len(symbols)
         self.table = table
-        self.symbols = np.append(symbols.astype(np.int64), NO_SYMBOL)
+        self.symbols = np.append(symbols, NO_SYMBOL).astype(np.int32)
         self.after, self.before = np.arange(1, edge + 2), np.arange(-1, edge)
         self.after[word_starts - 1] = self.before[word_starts] = edge
-        self.rank_at = np.full(edge + 1, NO_RANK)
+        self.rank_at = np.full(edge + 1, NO_RANK, np.int32)
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
         self._enter(np.arange(edge))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import keyed_hash
-from clickloom.llm.arrays import list_array, matrix_of, slices
+from clickloom.llm.arrays import limit_batches, list_array, matrix_of, slices
 from clickloom.llm.terms import STUTTER_TERM, TERMS, count_terms
 from clickloom.workspace import materialize
 
@@ -82,6 +82,7 @@ def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9,
     The score depends on ``text`` alone, all of it. Examples that tie with the last neighbour vote too. A text that
     resembles no example, such as a null or empty one, gets the share of label 1 among all examples.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> pa.Array:

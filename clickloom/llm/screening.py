@@ -22,7 +22,7 @@ from clickloom.llm.shingles import text_shingles
 from clickloom.sizing import shuffle_partitions
 
 # How many signatures a task sorts at a time, before and after the shuffle.
-SIGNATURES_AT_ONCE = 1_500_000
+SIGNATURES_AT_ONCE = 750_000
 
 # ``need`` is set in one entry per view: how many of its subsets other texts must hold for it to have a partner.
 ENTRY = np.dtype([("signature", np.uint64), ("view", np.int64), ("need", np.int32)])
