@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from clickloom.llm.arrays import gathered, offsets_of, ranges, run_starts, scramble, split_words, text_slices
+from clickloom.llm.arrays import (
+    gathered,
+    limit_batches,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    split_words,
+    text_slices,
+)
 from clickloom.llm.columns import WORD, sortable_id
 from clickloom.llm.lookups import join_narrow
 from clickloom.sizing import spread
@@ -32,12 +41,15 @@ from clickloom.sizing import spread
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[\x20\x09\x0B-\x0D]*\n"}
 
 # A task settles repeats among this many units itself, so it sends a common digest once rather than once per document.
-UNITS_AT_ONCE = 1_000_000
+UNITS_AT_ONCE = 500_000
 
 DIGEST = ("high", "low")
 DOCUMENT = ("id", "text_hash")
-PRECEDENCE = ("rank", *DOCUMENT, "start")
-UNIT = np.dtype([(name, np.int64) for name in (*DIGEST, *PRECEDENCE, "end")])
+OCCURRENCE = (*DOCUMENT, "place")
+PRECEDENCE = ("rank", *OCCURRENCE)
+
+# A unit's ``place`` holds the number of its first word in the upper half, and its length in the lower.
+UNIT = np.dtype([(name, np.int64) for name in (*DIGEST, *PRECEDENCE)])
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 OUTCOME = pa.struct([("text", pa.string()), ("spans", SPANS)])
@@ -67,6 +79,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     Every row stays, with its other columns; the two new ones replace any of the same names. Null and empty texts
     are returned as they are. Rows that repeat both id and text are one document, and all get its result.
     """
+    limit_batches(docs.sparkSession)
     keys = [sortable_id().alias("id"), F.xxhash64("text").alias("text_hash")]
     ranked = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(np.iinfo(np.int64).max))
     texts = spread(docs.select(*keys, ranked.cast("long").alias("rank"), "text"), "id")
@@ -96,10 +109,12 @@ def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
             yield from _settle_locally(chunk).to_batches(100_000)
 
     found = texts.mapInArrow(find, ", ".join(f"`{name}` long" for name in UNIT.names) + ", repeated boolean")
-    earliest = F.first(F.struct(*DOCUMENT, "start")).over(
+    earliest = F.first(F.struct(*OCCURRENCE)).over(
         Window.partitionBy(*DIGEST).orderBy(*PRECEDENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return found.withColumn("is_later", earliest != F.struct(*DOCUMENT, "start")).where("repeated OR is_later")
+    later = found.withColumn("is_later", earliest != F.struct(*OCCURRENCE)).where("repeated OR is_later")
+    start = F.shiftright("place", 32)
+    return later.select(*DOCUMENT, start.alias("start"), (start + F.col("place") % (1 << 32)).alias("end"))
 
 
 def _find_units(batch: pa.RecordBatch, units: Units) -> np.ndarray:
@@ -121,7 +136,7 @@ def _find_units(batch: pa.RecordBatch, units: Units) -> np.ndarray:
     found, owners, content = np.empty(len(starts), UNIT), documents[starts], memoryview(hashes)
     digests = b"".join(xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
     found["high"], found["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    found["start"], found["end"] = starts - document_starts[owners], ends - document_starts[owners]
+    found["place"] = (starts - document_starts[owners]) << 32 | (ends - starts)
     for name in ("rank", *DOCUMENT):
         found[name] = batch[name].to_numpy()[owners]
     return found
@@ -138,10 +153,10 @@ def _winnow(words: np.ndarray, document_starts: np.ndarray, length: int, passage
 
 def _settle_locally(found: np.ndarray) -> pa.Table:
     """Mark the units that repeat an earlier one of these, and give them digests that spread them over all tasks."""
-    found = found[np.lexsort([found[name] for name in reversed((*DIGEST, *PRECEDENCE))])]
-    is_first = run_starts(found["high"], found["low"])
-    firsts = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
-    repeated = np.logical_or.reduce([found[name] != found[name][firsts] for name in (*DOCUMENT, "start")])
+    order = np.lexsort([found[name] for name in reversed((*DIGEST, *PRECEDENCE))])
+    is_first, earliest = run_starts(found["high"][order], found["low"][order]), np.empty_like(order)
+    earliest[order] = order[is_first][np.cumsum(is_first) - 1]
+    repeated = np.logical_or.reduce([found[name] != found[name][earliest] for name in OCCURRENCE])
     for part, source in zip(DIGEST, DOCUMENT):
         found[part][repeated] = found[source][repeated]
     return pa.table({name: found[name] for name in UNIT.names} | {"repeated": repeated})
