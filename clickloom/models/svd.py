@@ -132,7 +132,7 @@ def decompose(
 
     panels = run_each(spark, panel, range(0, columns.count, panel_columns))
     rows, width = stored_cells.select("row_id").distinct(), 0 if last is None else last + 1
-    return _assemble(_orthogonalise(panels, panel_columns), rows, width, cutoff, components)
+    return _assemble(panels, rows, width, cutoff, components, panel_columns)
 
 
 def decompose_rows(
@@ -148,7 +148,7 @@ def decompose_rows(
         return _first_rotation(rows, row_vectors(ones, size), size)
 
     panels = run_each(spark, panel, range(0, width, panel_columns))
-    return _assemble(_orthogonalise(panels, panel_columns), stored_rows.select("row_id"), width, cutoff, None)
+    return _assemble(panels, stored_rows.select("row_id"), width, cutoff, None, panel_columns)
 
 
 @dataclass(frozen=True)
@@ -210,21 +210,23 @@ def _side_by_side(panels: list[_Panel]) -> Iterator[DataFrame]:
 
 
 def _assemble(
-    panels: list[_Panel], rows: DataFrame, width: int, cutoff: float, components: int | None
+    panels: list[_Panel], rows: DataFrame, width: int, cutoff: float, components: int | None, panel_columns: int
 ) -> Decomposition:
-    """Order and scale the columns, and give every one of ``rows`` and of the ``width`` columns a vector."""
-    sides = rows, rows.sparkSession.range(width).toDF("row_id")
+    """Orthogonalise, order and scale the panels, and give all ``rows`` and ``width`` columns a vector."""
+    columns, is_whole = rows.sparkSession.range(width).toDF("row_id"), len(panels) == 1
+    panels = _orthogonalise(panels, panel_columns)
     lengths = np.concatenate([np.empty(0), *(panel.lengths for panel in panels)])
     order = np.argsort(-lengths, kind="stable")[: np.sum(lengths > cutoff * lengths.max(initial=0.0))][:components]
     zeros = F.array_repeat(F.lit(0.0), len(order))
     if not len(order):
-        u, v = (ids.withColumn("row_values", zeros) for ids in sides)
+        u, v = (ids.withColumn("row_values", zeros) for ids in (rows, columns))
         return Decomposition(u, [], v)
 
-    def completed(ids: DataFrame, vectors: DataFrame, divisors: np.ndarray) -> DataFrame:
+    def finished(vectors: DataFrame, divisors: np.ndarray) -> DataFrame:
         picked = F.expr(f"array({', '.join(f'row_values[{at}] / {divisors[at]:.17e}' for at in order)})")
-        joined = ids.join(vectors.hint("merge"), "row_id", "left")
-        return joined.withColumn("row_values", F.nvl2("row_values", picked, zeros))
+        return vectors.withColumn("row_values", F.nvl2("row_values", picked, zeros))
 
-    u, v = map(completed, sides, _side_by_side(panels), (lengths, np.ones(len(lengths))))
+    u, v = _side_by_side(panels)
+    u = finished(u if is_whole else rows.join(u.hint("merge"), "row_id", "left"), lengths)
+    v = finished(columns.join(v.hint("merge"), "row_id", "left"), np.ones(len(lengths)))
     return Decomposition(u, lengths[order].tolist(), v)
