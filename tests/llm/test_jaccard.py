@@ -96,6 +96,12 @@ def test_pairs_equal_those_of_comparing_all_pairs(runs, run, percent, width):
     assert runs[run].result() == links_among({texts.index(text): shingles_of(text, width) for text in texts}, percent)
 
 
+def test_the_same_rows_stay_when_nothing_may_be_broadcast(documents, no_broadcast):
+    sets = dict(enumerate(map(shingles_of, hard_texts())))
+    kept = jaccard.drop_near_duplicates(documents(hard_texts())).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(set(smallest_reachable(sets, links_among(sets)).values()))
+
+
 def test_the_job_matches_its_statement(runs):
     assert runs["sample"].result() > 0
 
