@@ -106,9 +106,13 @@ def _join_blocks(members: DataFrame, similarity: Similarity, block_shingles: int
 
 
 def _pack(members: DataFrame, block_shingles: int) -> DataFrame:
-    """One row per ``block``, with its ``members``, and as its ``crowd`` their label if they all have the same."""
-    weights = members.select("node", "near", (F.col("label") == F.col("near")).alias("linked"), _weight())
-    filled = running_totals(weights, ["near", "linked", "node"], {"filled": "weight"})
+    """One row per ``block``, with its ``members``, and as its ``crowd`` their label if they all have the same.
+
+    Sets are packed band by band, so that a common signature, which belongs to one band, is in few blocks.
+    """
+    band, linked = F.floor(F.log2(F.size("shingles"))), F.col("label") == F.col("near")
+    weights = members.select("node", band.alias("band"), "near", linked.alias("linked"), _weight())
+    filled = running_totals(weights, ["band", "near", "linked", "node"], {"filled": "weight"})
     placed = filled.select("node", F.expr(f"(filled - weight) div {block_shingles}").alias("block"))
     crowd = F.when(F.min("label") == F.max("label"), F.min("label")).alias("crowd")
     return join_narrow(members, placed, ["node"]).groupBy("block").agg(crowd, _listed().alias("members"))
