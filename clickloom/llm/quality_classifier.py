@@ -60,20 +60,11 @@ def fit_neighbours(
     chosen = known.join(ids, "doc_id").orderBy(keyed_hash(["doc_id"], seed, "examples"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")
-    examples = texts.mapInArrow(_with_terms, "label double, terms array<int>").toArrow()
-
-    counts, marks = matrix_of(examples["terms"], TERMS), examples["label"].to_numpy()
-    prior = float(np.sort(marks).mean()) if len(marks) else UNINFORMED_SCORE
-    has_words = counts.any(axis=1)
-    counts, copies = np.unique(counts[has_words], axis=0, return_inverse=True)
-    marks = np.bincount(copies, marks[has_words]) / np.bincount(copies)
-
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
-    weighted = _unit_rows(np.sqrt(counts) * rarity)
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
-    basis = directions[:, ::-1][:, : min(dimensions, len(counts))]
-    return NeighbourModel(rarity[:, None] * basis, _unit_rows(weighted @ basis), marks, prior)
+    termed = texts.mapInArrow(_with_terms, "label double, terms array<int>")
+    examples = termed.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("copies"))
+    examples = examples.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order")
+    marks, copies = examples["label"].to_numpy(), examples["copies"].to_numpy()
+    return _latent_model(matrix_of(examples["terms"], TERMS), marks, copies, dimensions)
 
 
 def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9, name: str = "score") -> DataFrame:
@@ -93,6 +84,23 @@ def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9,
     return docs.withColumn(name, F.arrow_udf(score, "double")("text"))
 
 
+def _latent_model(counts: np.ndarray, labels: np.ndarray, copies: np.ndarray, dimensions: int) -> NeighbourModel:
+    """The examples' TF-IDF vectors are made block by block, so only their counts are ever held whole."""
+    prior = float(np.average(labels, weights=copies)) if len(labels) else UNINFORMED_SCORE
+    worded = np.flatnonzero(counts.any(axis=1))
+    rarity = 1 + np.log((1 + len(worded)) / (1 + np.count_nonzero(counts, axis=0)))
+    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
+
+    def weighted() -> Iterator[np.ndarray]:
+        blocks = np.array_split(worded, 1 + len(worded) // BLOCK_ROWS)
+        return (_unit_rows(np.sqrt(counts[block]) * rarity) for block in blocks)
+
+    _, directions = np.linalg.eigh(sum(block.T @ block for block in weighted()))
+    basis = directions[:, ::-1][:, : min(dimensions, len(worded))].copy()
+    vectors = np.vstack([_unit_rows(block @ basis) for block in weighted()])
+    return NeighbourModel(rarity[:, None] * basis, vectors, labels[worded], prior)
+
+
 def _vote(counts: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndarray:
     scores = np.full(len(counts), model.prior)
     if len(model.labels):
