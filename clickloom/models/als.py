@@ -14,22 +14,14 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all, run_each
+from clickloom.concurrency import run_each
 from clickloom.functions.hashing import each_bucket, uniform
-from clickloom.models.als_step import (
-    CHUNK_SCHEMA,
-    FACTORS,
-    GRAM,
-    MESSAGE_SCHEMA,
-    RATING_SUMS,
-    RATING_TYPES,
-    SUMS,
-    HalfStep,
-    pack_block,
-)
+from clickloom.models.als_step import CHUNK_SCHEMA, FACTORS, GRAM, RATING_SUMS, RATING_TYPES, HalfStep, pack_block
+from clickloom.models.block_exchange import deliver, to_rows, to_tables
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.sizing import tasks_for
@@ -38,8 +30,8 @@ from clickloom.workspace import materialize
 LEAST_RATINGS_PER_BLOCK = 40_000
 MOST_RATINGS_PER_BLOCK = 4_000_000
 
-# The messages are stored this often, so a lost executor costs at most that many iterations.
-ITERATIONS_PER_CHECKPOINT = 5
+# The messages are checkpointed this often, so a lost executor costs at most that many iterations.
+ITERATIONS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -66,20 +58,20 @@ class TrainingRatings:
 
         by_user, by_item = self._side("user", "item").persist(), self._side("item", "user").persist()
         try:
-            run_all(self.pairs.sparkSession, by_user.count, by_item.count)
             for iteration in range(1, max(stops) + 1):
                 from_items = self._half_step(by_item, from_users, step)
-                if iteration in stops:
-                    from_items = results[iteration, "item"] = materialize(from_items)
                 from_users = self._half_step(by_user, from_items, step)
-                if iteration in stops or iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                    from_users = results[iteration, "user"] = materialize(from_users)
+                if iteration in stops:
+                    results |= {(iteration, "item"): from_items, (iteration, "user"): from_users}
+                if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                    from_users.checkpoint()
+                    from_users.count()
+            spark = self.pairs.sparkSession
+            tables = dict(zip(results, run_each(spark, lambda sent: _factors(spark, sent, step), results.values())))
         finally:
             by_user.unpersist()
             by_item.unpersist()
 
-        wanted = [(iteration, side) for iteration, side in results if iteration in stops]
-        tables = dict(zip(wanted, run_each(self.pairs.sparkSession, lambda key: _factors(results[key], step), wanted)))
         offsets = dict(zip(models, accumulate((model.factors for model in models), initial=0)))
 
         def model_of(settings: AlsSettings) -> FactorModel:
@@ -96,24 +88,28 @@ class TrainingRatings:
         step = HalfStep([model.settings], self.blocks)
         items = model.items.select(F.col(model.item).alias("id"), F.col("item_factors").alias("numbers"))
         solved = self._half_step(self._side("user", "item"), self._announce("item", items, step), step)
-        users, count = _factors(materialize(solved), step)
+        users, count = _factors(self.pairs.sparkSession, solved, step)
         return replace(model, users=users.toDF("user_id", "user_factors"), user_count=count)
 
-    def _side(self, own: str, other: str) -> DataFrame:
-        """The chunks of side ``own``, partitioned by block."""
+    def _side(self, own: str, other: str) -> RDD:
+        """The chunks of side ``own``, in their blocks."""
         columns = self.pairs.select(f"{own}_block", own, other, f"{other}_block", f"{own}_share", *RATING_SUMS)
-        blocks = self._by_block(columns.toDF("block", *RATING_TYPES)).groupBy("block")
-        return self._by_block(blocks.applyInArrow(pack_block, CHUNK_SCHEMA))
+        chunks = columns.toDF("block", *RATING_TYPES).groupBy("block").applyInArrow(pack_block, CHUNK_SCHEMA)
+        return deliver(to_tables(chunks), self.blocks)
+
+    def _half_step(self, side: RDD, messages: RDD, step: HalfStep) -> RDD:
+        """Both are partitioned alike, so their union brings a block's chunks and messages together in place."""
 
-    def _by_block(self, rows: DataFrame) -> DataFrame:
-        """Spark would shuffle two tables of a single partition each again before it cogroups them."""
-        return rows.repartitionById(max(self.blocks, 2), "block")
+        def run(received: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
+            chunks, inbox = [], []
+            for _, table in received:
+                (chunks if "chunk" in table.column_names else inbox).append(table)
+            if chunks:
+                yield step.run(pa.concat_tables(chunks), _merged(inbox))
 
-    def _half_step(self, side: DataFrame, messages: DataFrame, step: HalfStep) -> DataFrame:
-        both = side.groupBy("block").cogroup(self._by_block(messages).groupBy("block"))
-        return both.applyInArrow(lambda chunks, inbox: step.run(chunks, inbox), MESSAGE_SCHEMA)
+        return deliver(side.union(messages).mapPartitions(run), self.blocks)
 
-    def _announce(self, side: str, factors: DataFrame, step: HalfStep) -> DataFrame:
+    def _announce(self, side: str, factors: DataFrame, step: HalfStep) -> RDD:
         """The messages that tell the other side's blocks of these ``(id, numbers)``."""
         factors = factors.withColumn("numbers", F.col("numbers").cast("array<double>"))
         readers = self.pairs.select(side, "item_block" if side == "user" else "user_block").distinct()
@@ -128,7 +124,7 @@ class TrainingRatings:
             parts = factors.mapInArrow(gram, "numbers array<double>")
             everywhere = {"block": each_bucket(self.blocks), "kind": F.lit(GRAM), "id": F.lit(0)}
             messages = messages.unionByName(parts.withColumns(everywhere))
-        return messages.select("block", "kind", F.array("id").alias("ids"), "numbers")
+        return deliver(to_tables(messages.selectExpr("block", "kind", "array(id) AS ids", "numbers")), self.blocks)
 
 
 @dataclass(frozen=True)
@@ -195,17 +191,18 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=lambda trial: (trial.validation_rmse is None, trial.validation_rmse, trial.model.settings))
 
 
-def _factors(messages: DataFrame, step: HalfStep) -> tuple[DataFrame, int]:
+def _factors(spark: SparkSession, messages: RDD, step: HalfStep) -> tuple[DataFrame, int]:
     """The stored ``(id, factors)`` of the side that sent the messages, and their number."""
 
-    def solve(parts: pa.Table) -> pa.Table:
-        ids, factors, _ = step.receive(parts)
-        return pa.table({"id": ids, "numbers": list(factors)})
+    def read(received: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
+        if inbox := [table for _, table in received]:
+            ids, factors, _ = step.receive(_merged(inbox))
+            yield pa.table({"id": ids, "factors": list(factors.astype("float32"))})
 
-    width = sum(model.factors for model in step.models)
-    entries = messages.where(F.col("kind") == FACTORS).select("numbers", F.posexplode("ids").alias("place", "id"))
-    whole = entries.select("id", F.slice("numbers", F.col("place") * width + 1, width).alias("numbers")).distinct()
-    parts = messages.where((F.col("kind") == SUMS) & (F.col("block") == 0))
-    spread = parts.groupBy("block").applyInArrow(solve, "id bigint, numbers array<double>")
-    table = materialize(whole.union(spread).select("id", F.col("numbers").cast("array<float>").alias("factors")))
+    copies = to_rows(spark, messages.mapPartitions(read), "id bigint, factors array<float>")
+    table = materialize(copies.dropDuplicates(["id"]))
     return table, table.count()
+
+
+def _merged(inbox: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(inbox).combine_chunks()

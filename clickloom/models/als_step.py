@@ -29,9 +29,9 @@ RATING_TYPES |= dict.fromkeys(RATING_SUMS, "double")
 
 # Ratings and messages travel as lists, since a row apiece would cost more than the arithmetic does.
 CHUNK_SCHEMA = f"block int, chunk struct<{', '.join(f'{name}: array<{kind}>' for name, kind in RATING_TYPES.items())}>"
-MESSAGE_SCHEMA = "block int, kind int, ids array<long>, numbers array<double>"
 
-# A message holds the factors of keys, parts of the sums of spread keys, or part of the Gram matrix of a side.
+# A message has a ``block``, a ``kind``, ``ids`` and their ``numbers`` end to end. These are the factors of keys,
+# parts of the sums of spread keys, or part of the Gram matrix of a side.
 FACTORS, SUMS, GRAM = range(3)
 
 RATINGS_PER_CHUNK = 16_384
@@ -56,8 +56,6 @@ class HalfStep:
 
     def run(self, chunks: pa.Table, inbox: pa.Table) -> pa.Table:
         """The messages for the other side's blocks."""
-        if not len(chunks):
-            return inbox.slice(0, 0)
         ids, fixed, gram = self.receive(inbox)
         outbox, own_gram, fixed = [], np.zeros_like(gram), np.ascontiguousarray(fixed.T)
         for chunk in chunks["chunk"]:

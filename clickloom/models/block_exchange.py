@@ -1,0 +1,43 @@
+"""Arrow tables addressed to numbered blocks, for an iteration of dozens of short shuffles.
+
+Planning a query for every half-step of a fit takes far longer than the step itself, so, as in Spark ML, the loop
+runs on an RDD whose partitions are the blocks. What comes before and after it stays in DataFrames.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
+
+
+def to_tables(rows: DataFrame) -> RDD[pa.Table]:
+    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"content": [pickle.dumps(pa.table(batch))]}) for batch in batches)
+
+    return rows.mapInArrow(pickled, "content binary").rdd.map(lambda row: pickle.loads(row.content))
+
+
+def to_rows(spark: SparkSession, tables: RDD[pa.Table], schema: str) -> DataFrame:
+    def unpickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                yield from pickle.loads(content.as_py()).to_batches()
+
+    contents = spark.createDataFrame(tables.map(lambda table: (pickle.dumps(table),)), "content binary")
+    return contents.mapInArrow(unpickled, schema)
+
+
+def deliver(tables: RDD[pa.Table], blocks: int) -> RDD[tuple[int, pa.Table]]:
+    """Send the rows of the tables to the partitions that their column ``block`` names."""
+
+    def addressed(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+        order = np.argsort(table["block"].to_numpy(), kind="stable")
+        targets, starts = np.unique(table["block"].to_numpy()[order], return_index=True)
+        return zip(targets.tolist(), map(table.take, np.split(order, starts[1:])))
+
+    return tables.flatMap(addressed).partitionBy(blocks)
