@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
 from clickloom.functions.hashing import each_bucket, uniform
-from clickloom.models.als_step import CHUNK_SCHEMA, FACTORS, GRAM, RATING_SUMS, RATING_TYPES, HalfStep, pack_block
-from clickloom.models.block_exchange import deliver, to_rows, to_tables
+from clickloom.models.als_step import FACTORS, GRAM, RATING_COLUMNS, RATING_SUMS, HalfStep, pack_block
+from clickloom.models.block_exchange import deliver, groups_to_tables, to_rows, to_tables
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.sizing import tasks_for
 from clickloom.workspace import materialize
 
-LEAST_RATINGS_PER_BLOCK = 40_000
+LEAST_RATINGS_PER_BLOCK = 25_000
 MOST_RATINGS_PER_BLOCK = 4_000_000
 
 # The messages are checkpointed this often, so a lost executor costs at most that many iterations.
@@ -94,8 +94,8 @@ class TrainingRatings:
     def _side(self, own: str, other: str) -> RDD:
         """The chunks of side ``own``, in their blocks."""
         columns = self.pairs.select(f"{own}_block", own, other, f"{other}_block", f"{own}_share", *RATING_SUMS)
-        chunks = columns.toDF("block", *RATING_TYPES).groupBy("block").applyInArrow(pack_block, CHUNK_SCHEMA)
-        return deliver(to_tables(chunks), self.blocks)
+        chunks = groups_to_tables(columns.toDF("block", *RATING_COLUMNS).groupBy("block"), pack_block)
+        return deliver(chunks, self.blocks)
 
     def _half_step(self, side: RDD, messages: RDD, step: HalfStep) -> RDD:
         """Both are partitioned alike, so their union brings a block's chunks and messages together in place."""

@@ -23,17 +23,14 @@ from clickloom.models.factors import AlsSettings
 
 # The columns of a block. ``reader`` is the block that holds the pair on the other side, and ``share`` is the pair's
 # part of its key if that is spread, else 0.
-RATING_TYPES = {"key": "long", "other": "long", "reader": "int", "share": "double"}
 RATING_SUMS = ("ratings", "positives", "total", "strength")
-RATING_TYPES |= dict.fromkeys(RATING_SUMS, "double")
-
-# Ratings and messages travel as lists, since a row apiece would cost more than the arithmetic does.
-CHUNK_SCHEMA = f"block int, chunk struct<{', '.join(f'{name}: array<{kind}>' for name, kind in RATING_TYPES.items())}>"
+RATING_COLUMNS = ("key", "other", "reader", "share", *RATING_SUMS)
 
 # A message has a ``block``, a ``kind``, ``ids`` and their ``numbers`` end to end. These are the factors of keys,
 # parts of the sums of spread keys, or part of the Gram matrix of a side.
 FACTORS, SUMS, GRAM = range(3)
 
+# Ratings and messages travel as lists, since a row apiece would cost more than the arithmetic does.
 RATINGS_PER_CHUNK = 16_384
 
 
@@ -43,8 +40,8 @@ def pack_block(ratings: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.r_[True, np.diff(ratings["key"].to_numpy()) != 0])
     cuts = starts[np.unique(starts // RATINGS_PER_CHUNK, return_index=True)[1]]
     offsets = np.append(cuts, len(ratings)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, ratings[name].combine_chunks()) for name in RATING_TYPES]
-    return pa.table({"block": ratings["block"].take(cuts), "chunk": pa.StructArray.from_arrays(lists, RATING_TYPES)})
+    lists = [pa.ListArray.from_arrays(offsets, ratings[name].combine_chunks()) for name in RATING_COLUMNS]
+    return pa.table({"block": ratings["block"].take(cuts), "chunk": pa.StructArray.from_arrays(lists, RATING_COLUMNS)})
 
 
 @dataclass(frozen=True)
@@ -64,7 +61,7 @@ class HalfStep:
             shares = np.add.reduceat(pairs["share"], firsts)
             is_spread = shares > 0
             sums = self._sums(pairs, fixed.take(np.searchsorted(ids, pairs["other"]), axis=1), firsts)
-            sums += np.where(is_spread, shares, 1.0)[:, None] * gram
+            sums += np.outer(gram, np.where(is_spread, shares, 1.0)).T
 
             factors = self.solve(sums)
             own_gram += self.gram(factors[~is_spread])
@@ -80,7 +77,7 @@ class HalfStep:
         """The ascending ids that a block was sent, their factors, and the Gram matrix of their whole side."""
 
         def of_kind(kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-            sent = inbox.filter(pc.field("kind") == kind)
+            sent = inbox.filter(pc.equal(inbox["kind"], kind))
             ids, numbers = (pc.list_flatten(sent[name]).to_numpy() for name in ("ids", "numbers"))
             return ids, numbers.reshape(len(ids), width)
 
@@ -101,13 +98,12 @@ class HalfStep:
         """A model's sums are the upper triangle of its normal equations, their right side, and the penalty's weight."""
         solved = []
         for model, _, place in self._layout():
-            size, own = model.factors, sums[:, place]
-            entries = np.zeros((size, size), int)
-            entries[np.triu_indices(size)] = np.arange(size * (size + 1) // 2)
-            matrices = own[:, np.maximum(entries, entries.T)]
-            matrices[:, range(size), range(size)] += model.regularisation * np.maximum(own[:, -1:], 1)
-            solved.append(np.linalg.solve(matrices, own[:, -1 - size : -1, None])[:, :, 0])
-        return np.hstack(solved)
+            size, own = model.factors, sums[:, place].T
+            systems = np.zeros((size, size + 1, len(sums)))
+            systems[np.triu_indices(size)], systems[:, size] = own[: -1 - size], own[-1 - size : -1]
+            systems[np.diag_indices(size)] += model.regularisation * np.maximum(own[-1], 1)
+            solved.append(solve_positive_definite(systems))
+        return np.vstack(solved).T
 
     def _sums(self, ratings: dict[str, np.ndarray], rated: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """``rated`` has the other side's factors in one column per rating, and a key's ratings start at ``firsts``."""
@@ -139,6 +135,23 @@ class HalfStep:
         return _messages(readers, kind, ids[senders], numbers[senders])
 
 
+def solve_positive_definite(systems: np.ndarray) -> np.ndarray:
+    """Solve by Cholesky's method, in place. The axes are row, column and system; the last column is the right side.
+
+    Only the upper triangles are read. Working across the systems is several times faster than a call for each.
+    """
+    size = len(systems)
+    for row in range(size):
+        systems[row, row:] -= np.einsum("rs,rcs->cs", systems[:row, row], systems[:row, row:])
+        if (systems[row, row] <= 0).any():
+            raise np.linalg.LinAlgError("the normal equations are singular; raise the regularisation")
+        systems[row, row:] /= np.sqrt(systems[row, row])
+    for row in reversed(range(size)):
+        systems[row, size] /= systems[row, row]
+        systems[:row, size] -= systems[:row, row] * systems[row, size]
+    return systems[:, size]
+
+
 def _loss_terms(pairs: dict[str, np.ndarray], model: AlsSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A pair adds ``weight * p^2 - 2 * target * p`` to the loss for a prediction p, and ``support`` to the penalty."""
     if not model.implicit:

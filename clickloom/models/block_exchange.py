@@ -7,12 +7,12 @@ runs on an RDD whose partitions are the blocks. What comes before and after it s
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 
 def to_tables(rows: DataFrame) -> RDD[pa.Table]:
@@ -22,6 +22,16 @@ def to_tables(rows: DataFrame) -> RDD[pa.Table]:
     return rows.mapInArrow(pickled, "content binary").rdd.map(lambda row: pickle.loads(row.content))
 
 
+def groups_to_tables(groups: GroupedData, pack: Callable[[pa.Table], pa.Table]) -> RDD[pa.Table]:
+    """One table for each row that ``pack`` makes of a group."""
+
+    def pickled(group: pa.Table) -> pa.Table:
+        packed = pack(group)
+        return pa.table({"content": [pickle.dumps(packed.take([row])) for row in range(len(packed))]})
+
+    return groups.applyInArrow(pickled, "content binary").rdd.map(lambda row: pickle.loads(row.content))
+
+
 def to_rows(spark: SparkSession, tables: RDD[pa.Table], schema: str) -> DataFrame:
     def unpickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from clickloom.models.als import Trial, best_trial, fold_in, prepare_ratings
+from clickloom.models.als_step import solve_positive_definite
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.plans.movies import recommendation as movies
@@ -113,6 +114,19 @@ def test_fitted_and_folded_in_users_minimise_the_loss_over_unmerged_ratings(spar
         assert fitted == pytest.approx(np.linalg.solve(left, right), abs=1e-5)
 
 
+@pytest.mark.parametrize("size, count", [(1, 3), (12, 50), (4, 0)])
+def test_many_small_systems_are_solved_as_one_by_one(size, count):
+    draws = np.random.default_rng(0).normal(size=(count, size, 20))
+    matrices, sides = draws @ draws.mT, draws[:, :, :1]
+    systems = np.concatenate([np.triu(matrices), sides], axis=2).transpose(1, 2, 0).copy()
+    assert np.allclose(solve_positive_definite(systems).T, np.linalg.solve(matrices, sides)[:, :, 0])
+
+
+def test_singular_normal_equations_are_refused():
+    with pytest.raises(np.linalg.LinAlgError):
+        solve_positive_definite(np.ones((2, 3, 1)))
+
+
 def test_the_smaller_settings_win_a_tie():
     grid = AlsSettings().grid(factors=(12, 8), iterations=(20, 10))
     errors = (0.5, 0.5, 0.5, None)
