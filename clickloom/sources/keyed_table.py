@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete, so readers see the
 table either before or after it. An upsert stores just the changed rows, at a cost that does not grow with the
-table, and reading lays them over the latest snapshot. Folders older than that snapshot are no longer read; they
+table, and reading lays them over the latest snapshot. Changes are merged among themselves until they amount to a
+good part of the snapshot, and only then is the table rewritten. Folders that were merged are no longer read; they
 are left for the owner's retention policy, as a slow reader may still be using them.
 """
 
@@ -20,6 +21,12 @@ from clickloom.workspace import matching_paths
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+MERGED = "merged"
+
+# The table is rewritten once the changed rows number this share of the snapshot's.
+REWRITE_SHARE = 0.25
+
+Version = tuple[int, str]
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,7 +42,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     precedence: Column | None = None
-    changes_per_snapshot: int = 16
+    changes_per_merge: int = 16
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -43,21 +50,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
-        versions = self._live_versions()
-        if not versions:
-            return literal_table(self.spark, [], self.schema)
-        stored_schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        rows = self.spark.read.schema(stored_schema).parquet(*(self._folder(*version) for version in versions))
-        if len(versions) > 1:
-            rank = F.col("_version") if self.precedence is None else F.struct(self.precedence, "_version")
-            others = [name for name in rows.columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, rank).alias(name) for name in others))
-        return rows.where(~F.col("_deleted")).select(self.schema.names)
+        return self._latest_rows(self._live_versions()).where(~F.col("_deleted")).select(self.schema.names)
 
     def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``changes``, which has one row per key; rows that meet ``deleted`` remove their key."""
         self._write(CHANGES, changes, deleted)
-        if len(self._live_versions()) > self.changes_per_snapshot:
+        versions = self._live_versions()
+        if len(versions) <= self.changes_per_merge:
+            return
+        snapshot = [(number, kind) for number, kind in versions if kind == SNAPSHOT]
+        later = versions[len(snapshot) :]
+        if self._stored_rows(later).count() < REWRITE_SHARE * self._stored_rows(snapshot).count():
+            self._store(self._next_number(), MERGED, self._latest_rows(later))
+        else:
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
@@ -68,22 +73,42 @@ class KeyedTable:
         """Fold all changes into a snapshot, which can be read without a shuffle."""
         self.replace(self.read())
 
+    def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        if not versions:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(*version) for version in versions))
+
+    def _latest_rows(self, versions: Sequence[Version]) -> DataFrame:
+        """The stored row that prevails for each key, which may be the mark of a deletion."""
+        rows = self._stored_rows(versions)
+        if len(versions) <= 1:
+            return rows
+        rank = F.col("_version") if self.precedence is None else F.struct(self.precedence, "_version")
+        others = [name for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, rank).alias(name) for name in others))
+
     def _write(self, kind: str, rows: DataFrame, deleted: Column | None = None) -> None:
-        number = max((number for number, _ in self._live_versions()), default=0) + 1
+        number = self._next_number()
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        stored = rows.select(
-            *self.schema.names, F.lit(number).cast("long").alias("_version"), is_deleted.alias("_deleted")
-        )
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marks = F.lit(number).cast("long").alias("_version"), is_deleted.alias("_deleted")
+        self._store(number, kind, rows.select(*self.schema.names, *marks))
+
+    def _store(self, number: int, kind: str, rows: DataFrame) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(number, kind), mode="overwrite")
 
-    def _live_versions(self) -> list[tuple[int, str]]:
-        """The latest complete snapshot, if there is one, and the complete changes after it."""
-        markers = matching_paths(self.spark, f"{self.path}/*-{{{SNAPSHOT},{CHANGES}}}/_SUCCESS")
+    def _next_number(self) -> int:
+        return max((number for number, _ in self._live_versions()), default=0) + 1
+
+    def _live_versions(self) -> list[Version]:
+        """Of the complete folders: the latest snapshot, the latest merge after it, and the changes after both."""
+        markers = matching_paths(self.spark, f"{self.path}/*-{{{SNAPSHOT},{MERGED},{CHANGES}}}/_SUCCESS")
         names = (marker.split("/")[-2].split("-") for marker in markers)
         versions = sorted((int(number), kind) for number, kind in names)
         base = max((number for number, kind in versions if kind == SNAPSHOT), default=0)
-        return [(number, kind) for number, kind in versions if number >= base]
+        merge = max((number for number, kind in versions if kind != CHANGES), default=0)
+        return [(number, kind) for number, kind in versions if number == base or number >= merge]
 
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.path}/{number:09d}-{kind}"

@@ -13,7 +13,7 @@ SCHEMA = "key int, value string"
 
 @pytest.fixture
 def stored(spark, table, tmp_path):
-    return KeyedTable(spark, str(tmp_path), table([], SCHEMA).schema, ["key"], changes_per_snapshot=2)
+    return KeyedTable(spark, str(tmp_path), table([], SCHEMA).schema, ["key"], changes_per_merge=2)
 
 
 def test_inserts_updates_and_deletes_survive_compaction(stored, table, tmp_path):
@@ -30,6 +30,21 @@ def test_inserts_updates_and_deletes_survive_compaction(stored, table, tmp_path)
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
 
 
+def test_a_few_changes_are_merged_without_rewriting_the_table(stored, table, tmp_path):
+    expected = dict.fromkeys(range(100), "old")
+    stored.replace(table(expected.items(), SCHEMA))
+    for changes in ({1: "gone"}, {2: "gone", 3: "new"}, {2: "back", 100: "added"}):
+        stored.upsert(table(changes.items(), SCHEMA), deleted=F.col("value") == "gone")
+        expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
+        assert sorted(map(tuple, stored.read().collect())) == sorted(expected.items())
+    assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
+
+    many = dict.fromkeys(range(50, 100), "new")
+    stored.upsert(table(many.items(), SCHEMA))
+    assert sorted(map(tuple, stored.read().collect())) == sorted((expected | many).items())
+    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+
+
 def test_an_unfinished_write_is_invisible_and_no_obstacle(stored, table, tmp_path):
     stored.replace(table([(1, "old")], SCHEMA))
     # Made-up debris of a write that was stopped.
