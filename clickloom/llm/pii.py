@@ -2,8 +2,9 @@
 
 A pattern finds candidates, each candidate is validated (check digits, ranges, the calendar), and a valid one is
 replaced by another valid value of the same format under a keyed permutation. Equal values get equal pseudonyms in
-every document, however they are punctuated, and different values never share one. No table of values is kept, so
-nothing is shuffled. A text keeps its length, and with it every offset.
+every document, however they are punctuated, and different values never share one. Only a date such as 31/12/2020 is
+not always linked with its other spellings. No table of values is kept, so nothing is shuffled. A text keeps its
+length, and with it every offset.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from clickloom.llm.feistel import Feistel
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
+# Three days in five are after the twelfth, so the chance of meeting none in this many steps is below 1e-25.
+LONGEST_WALK = 64
+
 # A character is replaced by another of the same alphabet.
 LETTERS_AND_DIGITS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 # For credentials the alphabets are finer, so that a hexadecimal one stays hexadecimal.
@@ -177,22 +181,32 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return let(F.split(value, r"\."), pseudonym)
 
 
-def _date_in(layout: str) -> Callable[[Column, Feistel], Column]:
-    """A real day becomes another real day, the same one in every layout."""
+def _date(value: Column, cipher: Feistel) -> Column:
+    """A real day becomes another real day, the same one in every layout but one.
+
+    Where the year comes last, the day is first if dots follow it or if it is too high for a month. In that last
+    case the pseudonym must be read the same way, so the permutation is applied until the day is high again.
+    """
     high, low = DAY_RADICES
+    is_year_first, is_dotted = value.rlike(r"^\d{4}"), value.contains(".")
+    needs_high_day = ~is_year_first & ~is_dotted & (F.substring(value, 1, 2) > "12")
 
-    def written(new: Column) -> Column:
-        return F.date_format(F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")), layout)
+    def reordered(fields: Column, if_month_first: str) -> Column:
+        order = F.when(is_year_first, "$1-$2-$3").when(is_dotted | needs_high_day, "$3-$2-$1").otherwise(if_month_first)
+        return F.regexp_replace(fields, r"(\d+)\D(\d+)\D(\d+)", order)
 
-    def of_value(value: Column, cipher: Feistel) -> Column:
-        def pseudonym(day: Column) -> Column:
-            new = cipher.permute(F.array(F.floor(day / low), day % low), F.lit(list(DAY_RADICES)), "date")
-            return F.when(day.between(0, high * low - 1), let(new, written))
+    def walk(day: Column, step: Column) -> Column:
+        number = F.datediff(day, F.lit(FIRST_DAY))
+        digits = cipher.permute(F.array(F.floor(number / low), number % low), F.lit([high, low]), "date")
+        following = let(digits, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")))
+        return F.when((step == 1) | (F.dayofmonth(day) <= 12), following).otherwise(day)
 
-        fields = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        return let(F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY)), pseudonym)
+    def pseudonym(day: Column) -> Column:
+        new = F.aggregate(F.sequence(F.lit(1), F.when(needs_high_day, LONGEST_WALK).otherwise(1)), day, walk)
+        written = _refill(value, _digits(reordered(new.cast("string"), "$2-$3-$1")))
+        return F.when(F.datediff(day, F.lit(FIRST_DAY)).between(0, high * low - 1), written)
 
-    return of_value
+    return let(reordered(value, "$3-$1-$2").try_cast("date"), pseudonym)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -269,9 +283,12 @@ FORMATS = (
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}-\d{2}-\d{2}", _date_in("yyyy-MM-dd"), after=rf"(?:(?=T\d)|{END})"),
-    Format("date", r"\d{2}/\d{2}/\d{4}", _date_in("MM/dd/yyyy")),
-    Format("date", r"\d{2}\.\d{2}\.\d{4}", _date_in("dd.MM.yyyy")),
+    Format(
+        "date",
+        r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}",
+        _date,
+        after=rf"(?:(?=T\d)|{END})",
+    ),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _north_american_phone),
     Format("phone", r"\+[2-9]\d{0,14}(?: ?\(\d{1,4}\) ?\d{1,8})?(?:[ .-]\d{1,8}){0,5}", _international_phone),
 )
