@@ -7,8 +7,6 @@ table stays empty. Results are stored between the stages, so a lost executor cos
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of the source folder."""
-    docs = recipe.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_and_tidy(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents`` of the source folder.
+
+    A stage's table is freed as soon as the next one is stored, so at most two copies of the corpus lie on disk.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return recipe.read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_and_tidy(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
