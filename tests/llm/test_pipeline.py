@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from clickloom.workspace import materialize
+from clickloom.workspace import exists, materialize
 from tests.llm.corpus import links_among, shingles_of, smallest_reachable
 from tests.support import in_order, rows_of
 
@@ -51,6 +51,20 @@ def test_a_whole_run_repeats_the_stages(traces):
     assert traces["whole"] == in_order(map(tuple, traces["sample"][-1]))
 
 
+def test_a_stage_table_is_freed_once_the_next_is_stored(spark, sample, monkeypatch):
+    files, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        files.append(docs.inputFiles()[0])
+        present.append([exists(spark, file) for file in files])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, sample).count() == spark.read.parquet(f"{sample}/documents.parquet").count()
+    assert present[-1] == [True, False, True]
+    assert [exists(spark, file) for file in files] == [True, False, False]
+
+
 def test_odd_rows_pass_with_their_own_columns(traces):
     before, good, distinct, private, mixed, tokens = traces["odd"]
     assert len(before) == len(good) == len(distinct) + 1
