@@ -62,9 +62,7 @@ def fit_neighbours(
     texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")
     termed = texts.mapInArrow(_with_terms, "label double, terms array<int>")
     examples = termed.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("copies"))
-    examples = examples.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order")
-    marks, copies = examples["label"].to_numpy(), examples["copies"].to_numpy()
-    return _latent_model(matrix_of(examples["terms"], TERMS), marks, copies, dimensions)
+    return _latent_model(materialize(examples.withColumn("order", F.xxhash64("terms"))), dimensions)
 
 
 def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9, name: str = "score") -> DataFrame:
@@ -84,21 +82,48 @@ def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9,
     return docs.withColumn(name, F.arrow_udf(score, "double")("text"))
 
 
-def _latent_model(counts: np.ndarray, labels: np.ndarray, copies: np.ndarray, dimensions: int) -> NeighbourModel:
-    """The examples' TF-IDF vectors are made block by block, so only their counts are ever held whole."""
-    prior = float(np.average(labels, weights=copies)) if len(labels) else UNINFORMED_SCORE
-    worded = np.flatnonzero(counts.any(axis=1))
-    rarity = 1 + np.log((1 + len(worded)) / (1 + np.count_nonzero(counts, axis=0)))
-    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
-
-    def weighted() -> Iterator[np.ndarray]:
-        blocks = np.array_split(worded, 1 + len(worded) // BLOCK_ROWS)
-        return (_unit_rows(np.sqrt(counts[block]) * rarity) for block in blocks)
+def _latent_model(examples: DataFrame, dimensions: int) -> NeighbourModel:
+    """The term counts stay on the executors; only the projection and the short latent vectors are fetched.
 
-    _, directions = np.linalg.eigh(sum(block.T @ block for block in weighted()))
-    basis = directions[:, ::-1][:, : min(dimensions, len(worded))].copy()
-    vectors = np.vstack([_unit_rows(block @ basis) for block in weighted()])
-    return NeighbourModel(rarity[:, None] * basis, vectors, labels[worded], prior)
+    The bounded sample streams through one task in a fixed order, so that rounding does not depend on partitioning.
+    """
+    has_terms, share = F.array_max("terms") > 0, F.expr("round(sum(label * copies) / sum(copies), 12)")
+    count, prior = examples.agg(F.count_if(has_terms), F.coalesce(share, F.lit(UNINFORMED_SCORE))).first()
+    worded, width = examples.where(has_terms).select("order", "label", "terms"), min(dimensions, count)
+    rarity = _rarity(worded, count)
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                block = batch.slice(start, BLOCK_ROWS)
+                yield block.drop_columns("terms"), _unit_rows(np.sqrt(matrix_of(block["terms"], TERMS)) * rarity)
+
+    def leading_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((TERMS, TERMS))
+        for _, vectors in weighted(batches):
+            gram += vectors.T @ vectors
+        yield pa.record_batch({"loading": np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :width].ravel()})
+
+    loadings = worded.repartition(1).sortWithinPartitions("order").mapInArrow(leading_directions, "loading double")
+    basis = loadings.toArrow()["loading"].to_numpy().reshape(TERMS, width)
+
+    def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, vectors in weighted(batches):
+            latent = _unit_rows(vectors @ basis)
+            yield block.append_column("vector", list_array(latent.ravel(), np.full(len(block), width)))
+
+    voters = worded.mapInArrow(projected, "`order` long, label double, vector array<double>").toArrow().sort_by("order")
+    vectors, labels = matrix_of(voters["vector"], width), voters["label"].to_numpy()
+    return NeighbourModel(rarity[:, None] * basis, vectors, labels, prior)
+
+
+def _rarity(examples: DataFrame, count: int) -> np.ndarray:
+    """The inverse document frequency of every term among ``count`` examples."""
+    held = examples.select(F.posexplode("terms").alias("term", "uses")).where(F.col("uses") > 0)
+    holders = dict(held.groupBy("term").count().collect())
+    rarity = 1 + np.log([(1 + count) / (1 + holders.get(term, 0)) for term in range(TERMS)])
+    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
+    return rarity
 
 
 def _vote(counts: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndarray:
