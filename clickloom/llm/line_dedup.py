@@ -59,13 +59,13 @@ OUTCOME = pa.struct([("text", pa.string()), ("spans", SPANS)])
 class Units:
     """What is compared.
 
-    A line or paragraph counts from ``min_words`` on; shorter ones, such as headings and licence notices, recur
-    innocently. A repeat of ``passage_words`` is found at any position, and removed but for at most a fifth of that
+    Every line or paragraph with a word counts, unless a caller spares those under ``min_words``.
+    A repeat of ``passage_words`` is found at any position, and removed but for at most a fifth of that
     many words at either end. None compares whole lines or paragraphs only.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
 

@@ -21,16 +21,27 @@ def without_spans(text, spans):
     return text
 
 
-def test_lines_equal_a_scan_in_order_when_texts_are_shuffled(documents, no_broadcast):
-    draw, pool = random.Random(0), [prose(seed, 1 + seed % 9) for seed in range(150)]
-    texts = ["".join(line + "\n" for line in [*draw.choices(pool, k=4), "a footer of all"]) for _ in range(90)]
+def without_repeated_lines(texts, min_words=1):
     seen, expected = set(), []
     for text in texts:
         expected.append("")
         for line in text.splitlines(keepends=True):
-            expected[-1] += line * (line not in seen or len(line.split()) < 3)
-            seen.add(line)
-    assert texts_of(remove_repeats(documents(texts), Units(min_words=3, passage_words=None))) == expected
+            expected[-1] += line * (line.strip() not in seen or len(line.split()) < min_words)
+            seen.add(line.strip())
+    return expected
+
+
+@pytest.mark.parametrize("units, min_words", [(Units(), 1), (Units(min_words=3, passage_words=None), 3)])
+def test_lines_equal_a_scan_in_order_when_texts_are_shuffled(documents, no_broadcast, units, min_words):
+    draw, pool = random.Random(0), [prose(seed, 1 + seed % 9) for seed in range(150)]
+    texts = ["".join(line + "\n" for line in [*draw.choices(pool, k=4), "a footer of all"]) for _ in range(90)]
+    assert texts_of(remove_repeats(documents(texts), units)) == without_repeated_lines(texts, min_words)
+
+
+def test_the_job_cuts_short_boilerplate_and_copies_made_of_short_lines(spark, documents, tmp_path):
+    texts = ["Home\nfirst story\nShare this page", "Home\nsecond story\nShare this page"]
+    documents([*texts, texts[0]]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts_of(jobs.remove_repeated_text(spark, str(tmp_path))) == [texts[0], "second story\n", ""]
 
 
 def test_units_are_normalised_and_offsets_are_those_of_the_original(documents):
@@ -54,6 +65,8 @@ def test_a_passage_is_found_in_the_middle_of_lines(documents, length, most_left)
     passages = [[f"p{kind}w{at}" for at in range(length)] for kind in range(20)]
     texts = [f"{prose(at, 30 + at)} {' '.join(passages[at % 20])} {prose(-1 - at - 99, 25)}" for at in range(60)]
     cleaned = texts_of(remove_repeats(documents(texts)))
+    # Some texts end in the same line of one word, which goes like any other repeated line.
+    texts = without_repeated_lines(texts)
     assert cleaned[:20] == texts[:20] and (length > 39 or cleaned == texts)
     for at in range(20, 60):
         passage = set(passages[at % 20])
