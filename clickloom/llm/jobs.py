@@ -45,7 +45,7 @@ def search_embeddings(
 
 
 def remove_repeated_text(
-    spark: SparkSession, source: str, *, min_words: int = 1, passage_words: int = 50
+    spark: SparkSession, source: str, *, min_words: int = 1, passage_words: int = 40
 ) -> DataFrame:
     """Cut repeated lines and passages out of the documents, keeping each one's first occurrence."""
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")

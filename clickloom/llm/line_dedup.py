@@ -1,17 +1,20 @@
 """Removal of repeated text by hashing units: normalise them, group their digests, keep each one's earliest occurrence.
 
 The units are lines or paragraphs. A passage that is pasted into the middle of a line changes that line's digest, so
-there is a second kind of unit: stretches of a fixed number of words, which start at places chosen by their content
-(winnowing; Schleimer et al., 2003). Every copy of a long enough passage holds the same stretches wherever it sits.
+every window of a fixed number of words is compared too. A digest per word would outweigh the text, so this takes two
+passes. Each window picks a seed within it by content alone (winnowing; Schleimer et al., 2003), and neighbouring
+windows with the same seed form one unit, a stretch. Equal windows have equal seeds, so they lie either in equal
+stretches, which the first pass settles, or in contested ones, which share a seed but differ, as at the ends of a
+repeat. The second pass hashes every window of the contested stretches.
 
 Units are compared as sequences of words, after Unicode compatibility normalisation and lower-casing, by 128-bit
-digests. Only digests and positions are shuffled.
+digests; the upper half of a stretch's digest is that of its seed. Only digests and positions are grouped.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -37,6 +40,7 @@ from clickloom.llm.arrays import (
 from clickloom.llm.columns import WORD, sortable_id
 from clickloom.llm.lookups import join_narrow
 from clickloom.sizing import spread
+from clickloom.workspace import materialize
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[\x20\x09\x0B-\x0D]*\n"}
 
@@ -60,13 +64,13 @@ class Units:
     """What is compared.
 
     Every line or paragraph with a word counts, unless a caller spares those under ``min_words``.
-    A repeat of ``passage_words`` is found at any position, and removed but for at most a fifth of that
-    many words at either end. None compares whole lines or paragraphs only.
+    A repeat of ``passage_words`` or more is found at any position and removed from end to end. None compares whole
+    lines or paragraphs only.
     """
 
     kind: Literal["line", "paragraph"] = "line"
     min_words: int = 1
-    passage_words: int | None = 50
+    passage_words: int | None = 40
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -83,9 +87,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     keys = [sortable_id().alias("id"), F.xxhash64("text").alias("text_hash")]
     ranked = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(np.iinfo(np.int64).max))
     texts = spread(docs.select(*keys, ranked.cast("long").alias("rank"), "text"), "id")
-    places = F.collect_list(F.struct("start", "end"))
-    merge = F.arrow_udf(_merged, from_arrow_type(SPANS))
-    repeats = _repeated_units(texts, units).groupBy(*DOCUMENT).agg(merge(places).alias("repeats"))
+    repeats = _repeated_spans(texts, units)
 
     rows = join_narrow(docs.select(F.struct("*").alias("row"), *keys), repeats, DOCUMENT, "left", F.size("repeats"))
     affected_text = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
@@ -100,40 +102,83 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     return rows.select(F.inline(F.array(result)))
 
 
-def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The occurrences that are not the earliest of their digest, with ``start`` and ``end`` in words."""
+def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
+    """The ``repeats`` of every document that has any, as spans of words."""
+    marked = materialize(_mark_units(texts, lambda batch: _find_units(batch, units)).where("repeated OR contested"))
+    repeated = marked.where("repeated")
+    if units.passage_words:
+        contested = _spans_by_document(marked.where("NOT repeated"), "spans")
+        suspects = join_narrow(texts, contested, DOCUMENT, "inner", F.size("spans"))
+        windows = _mark_units(suspects, lambda batch: _find_windows(batch, units.passage_words))
+        repeated = repeated.union(windows.where("repeated"))
+    return _spans_by_document(repeated, "repeats")
+
+
+def _spans_by_document(marked: DataFrame, name: str) -> DataFrame:
+    start = F.shiftright("place", 32)
+    spans = F.collect_list(F.struct(start.alias("start"), (start + F.col("place") % (1 << 32)).alias("end")))
+    return marked.groupBy(*DOCUMENT).agg(F.arrow_udf(_merged, from_arrow_type(SPANS))(spans).alias(name))
+
+
+def _mark_units(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """An occurrence is ``repeated`` unless it is its digest's earliest, and ``contested`` if another has its seed."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_find_units(batch, units) for batch in text_slices(batches))
-        for chunk in gathered(found, UNITS_AT_ONCE):
+        for chunk in gathered(map(units_of, text_slices(batches)), UNITS_AT_ONCE):
             yield from _settle_locally(chunk).to_batches(100_000)
 
-    found = texts.mapInArrow(find, ", ".join(f"`{name}` long" for name in UNIT.names) + ", repeated boolean")
+    columns = [*(f"`{name}` long" for name in UNIT.names), "repeated boolean", "contested boolean"]
+    found = texts.mapInArrow(find, ", ".join(columns))
+    seed = Window.partitionBy("high").orderBy("low", *PRECEDENCE)
+    seed = seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differs = F.min("low").over(seed) != F.max("low").over(seed)
+    found = found.withColumn("contested", F.max("contested").over(seed) | differs)
     earliest = F.first(F.struct(*OCCURRENCE)).over(
         Window.partitionBy(*DIGEST).orderBy(*PRECEDENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    later = found.withColumn("is_later", earliest != F.struct(*OCCURRENCE)).where("repeated OR is_later")
-    start = F.shiftright("place", 32)
-    return later.select(*DOCUMENT, start.alias("start"), (start + F.col("place") % (1 << 32)).alias("end"))
+    repeated = F.col("repeated") | (earliest != F.struct(*OCCURRENCE))
+    return found.select(*OCCURRENCE, repeated.alias("repeated"), "contested")
 
 
 def _find_units(batch: pa.RecordBatch, units: Units) -> np.ndarray:
     lines = pc.split_pattern_regex(batch["text"].fill_null(""), SEPARATORS[units.kind])
-    words = split_words(lines.flatten())
+    hashes, owners = _hash_words(lines.flatten())
+    document_starts = offsets_of(np.bincount(pc.list_parent_indices(lines).to_numpy()[owners], minlength=len(batch)))
+
+    line_starts = offsets_of(np.bincount(owners))
+    counted = np.flatnonzero(np.diff(line_starts) >= max(units.min_words, 1))
+    found = _digest(batch, hashes, document_starts, line_starts[counted], line_starts[counted + 1])
+    if not units.passage_words or len(hashes) < units.passage_words:
+        return found
+    starts, ends, seeds = _winnow(hashes, document_starts, units.passage_words)
+    stretches = _digest(batch, hashes, document_starts, starts, ends)
+    stretches["high"] = seeds.view(np.int64)
+    return np.concatenate([found, stretches])
+
+
+def _find_windows(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """Every window of ``length`` words within the ``spans`` of each text."""
+    hashes, owners = _hash_words(batch["text"])
+    document_starts = offsets_of(np.bincount(owners, minlength=len(batch)))
+    firsts, ends = (side.to_numpy() for side in batch["spans"].flatten().flatten())
+    offsets = document_starts[pc.list_parent_indices(batch["spans"]).to_numpy()]
+    starts = ranges(offsets + firsts, np.maximum(ends - firsts - length + 1, 0))
+    return _digest(batch, hashes, document_starts, starts, starts + length)
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every normalised word, and the text that it is in."""
+    words = split_words(texts)
     normalised = words._replace(vocabulary=pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))
-    hashes = normalised.vocabulary_hashes()[words.codes]
-    documents = pc.list_parent_indices(lines).to_numpy()[words.owners]
-    document_starts = offsets_of(np.bincount(documents, minlength=len(batch)))
-
-    line_starts = offsets_of(np.bincount(words.owners))
-    long_lines = np.flatnonzero(np.diff(line_starts) >= max(units.min_words, 1))
-    starts, ends = line_starts[long_lines], line_starts[long_lines + 1]
-    if units.passage_words and len(hashes) >= units.passage_words:
-        length = units.passage_words - units.passage_words // 5
-        stretches = _winnow(hashes, document_starts, length, units.passage_words)
-        starts, ends = np.concatenate([starts, stretches]), np.concatenate([ends, stretches + length])
-
-    found, owners, content = np.empty(len(starts), UNIT), documents[starts], memoryview(hashes)
+    return normalised.vocabulary_hashes()[words.codes], words.owners
+
+
+def _digest(
+    batch: pa.RecordBatch, words: np.ndarray, document_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """The units from ``starts`` to ``ends``, which count through the words of the whole batch."""
+    found, content = np.empty(len(starts), UNIT), memoryview(words)
+    owners = np.searchsorted(document_starts, starts, side="right") - 1
     digests = b"".join(xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
     found["high"], found["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     found["place"] = (starts - document_starts[owners]) << 32 | (ends - starts)
@@ -142,24 +187,36 @@ def _find_units(batch: pa.RecordBatch, units: Units) -> np.ndarray:
     return found
 
 
-def _winnow(words: np.ndarray, document_starts: np.ndarray, length: int, passage: int) -> np.ndarray:
-    """Within every ``passage`` words of a document, the start of the ``length`` words with the lowest hash."""
-    sums = np.cumulative_sum(words, include_initial=True)
-    lowest = sliding_window_view(scramble(sums[length:] - sums[:-length]), passage - length + 1).argmin(axis=1)
-    passages = ranges(document_starts[:-1], np.maximum(np.diff(document_starts) - passage + 1, 0))
-    chosen = passages + lowest[passages]
-    return chosen[run_starts(chosen)]
+def _winnow(words: np.ndarray, document_starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and seeds of the stretches. A window's seed is the lowest hash of three quarters of it."""
+    length, sums = window - window // 4, np.cumulative_sum(words, include_initial=True)
+    hashes = scramble(sums[length:] - sums[:-length])
+    lowest = sliding_window_view(hashes, window - length + 1).argmin(axis=1)
+    windows = ranges(document_starts[:-1], np.maximum(np.diff(document_starts) - window + 1, 0))
+    chosen = windows + lowest[windows]
+    firsts = np.flatnonzero(run_starts(chosen))
+    starts = windows[firsts]
+    return starts, starts + np.diff(firsts, append=len(windows)) + window - 1, hashes[chosen[firsts]]
 
 
 def _settle_locally(found: np.ndarray) -> pa.Table:
-    """Mark the units that repeat an earlier one of these, and give them digests that spread them over all tasks."""
+    """Mark what is repeated or contested among these units, and spread all but one of each seed over all tasks."""
     order = np.lexsort([found[name] for name in reversed((*DIGEST, *PRECEDENCE))])
-    is_first, earliest = run_starts(found["high"][order], found["low"][order]), np.empty_like(order)
-    earliest[order] = order[is_first][np.cumsum(is_first) - 1]
+
+    def first_with_same(*names: str) -> np.ndarray:
+        is_first, first = run_starts(*(found[name][order] for name in names)), np.empty_like(order)
+        first[order] = order[is_first][np.cumsum(is_first) - 1]
+        return first
+
+    earliest, leader = first_with_same(*DIGEST), first_with_same("high")
     repeated = np.logical_or.reduce([found[name] != found[name][earliest] for name in OCCURRENCE])
-    for part, source in zip(DIGEST, DOCUMENT):
-        found[part][repeated] = found[source][repeated]
-    return pa.table({name: found[name] for name in UNIT.names} | {"repeated": repeated})
+    differs = found["low"] != found["low"][leader]
+    # The leader alone keeps the seed, and so tells the units of other tasks that it is contested.
+    contested = differs.copy()
+    contested[leader[differs]] = True
+    found["high"][differs] ^= found["low"][differs]
+    found["high"][repeated], found["low"][repeated] = (found["id"] ^ found["text_hash"])[repeated], 0
+    return pa.table({name: found[name] for name in UNIT.names} | {"repeated": repeated, "contested": contested})
 
 
 def _merged(places: pa.Array) -> pa.Array:

@@ -60,7 +60,7 @@ def test_paragraphs_are_compared_whole_however_they_are_wrapped(documents):
     assert texts_of(remove_repeats(docs, Units("paragraph", 1, None))) == ["a b\nc d\n\ne", "c d"]
 
 
-@pytest.mark.parametrize("length, most_left", [(39, 39), (50, 10), (120, 20)])
+@pytest.mark.parametrize("length, most_left", [(39, 39), (40, 0), (50, 0), (120, 0)])
 def test_a_passage_is_found_in_the_middle_of_lines(documents, length, most_left):
     passages = [[f"p{kind}w{at}" for at in range(length)] for kind in range(20)]
     texts = [f"{prose(at, 30 + at)} {' '.join(passages[at % 20])} {prose(-1 - at - 99, 25)}" for at in range(60)]
@@ -74,6 +74,21 @@ def test_a_passage_is_found_in_the_middle_of_lines(documents, length, most_left)
         assert set(words_of(texts[at])) - passage == set(words_of(cleaned[at])) - passage
 
 
+def test_overlapping_excerpts_equal_a_scan_of_every_window(documents, no_broadcast):
+    draw, story = random.Random(0), words_of(prose(0, 9_000))
+    excerpts = [story[start : start + draw.randint(30, 90)] for start in draw.choices(range(8_900), k=400)]
+    texts = [[*first, f"own{at}", *second] for at, (first, second) in enumerate(zip(excerpts[::2], excerpts[1::2]))]
+    seen, expected = set(), []
+    for words in texts:
+        cut = set()
+        for at in range(len(words) - 39):
+            window = tuple(words[at : at + 40])
+            cut.update(range(at, at + 40) if window in seen else ())
+            seen.add(window)
+        expected.append([word for at, word in enumerate(words) if at not in cut])
+    assert list(map(words_of, texts_of(remove_repeats(documents(map(" ".join, texts)))))) == expected
+
+
 def test_odd_rows_stay_as_they_are(odd, documents):
     result = remove_repeats(odd)
     assert rows_of(result.select(odd.columns[:5])) == in_order(odd_rows())
@@ -90,5 +105,5 @@ def test_no_long_passage_is_left_twice_in_the_sample(spark, sample):
         edges = [0, *(edge for span in spans for edge in span), None]
         for start, end in zip(edges[0::2], edges[1::2]):
             words = words_of(original[doc_id][start:end])
-            passages += [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
+            passages += [hash(tuple(words[at : at + 40])) for at in range(len(words) - 39)]
     assert len(set(passages)) == len(passages) > 100_000
