@@ -2,27 +2,38 @@
 
 Readers are sorted by words drawn from their own vectors with shared random numbers, so that similar readers tend to
 draw the same and end up close together. The order is cut into blocks of bounded size, and the cosines within a block
-are one exact matrix product. Several independent orders give a pair several chances to meet.
+are one exact matrix product. Several independent orders give a pair several chances to meet. How many it takes
+depends on the table, so a sample of readers is scored against everyone, and orders are added until its lists are good.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import uniform
+from clickloom.functions.hashing import each_bucket, uniform
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import number_rows, top_per_group
 from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.sizing import tasks_for
 from clickloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 READERS_PER_BLOCK = 1_024
 ORDERS = 8
 
+# A list is good if its similarities sum to this share of the best possible. Nine in ten readers are to get a good one;
+# the sample is held to more, which a table that falls short reaches by chance less than once in a hundred tries.
+GOOD_SUM = 0.9
+SAMPLED_READERS = 256
+GOOD_IN_SAMPLE = 0.95
+
 PAIR_COLUMNS = ["user_id", "neighbor_id", "similarity"]
 
 # A block's vectors are made dense for this many words at a time.
@@ -35,27 +46,78 @@ def similar_readers(
     """From ``(user_id, word_id, weight)`` rows, up to ``count`` rows of ``(user_id, place, neighbor_id, similarity)``.
 
     The choice of neighbours is approximate and their similarities are exact and positive. Every reader who shares a
-    weighted word with anyone gets at least one.
+    weighted word with anyone gets at least one. The search adds ``orders`` orders at a time until, going by a sample,
+    nine in ten of those readers have 90% of the best possible sum of similarities.
     """
+    if orders < 1:
+        raise ValueError(f"orders must be at least 1, not {orders}")
     weights = materialize(weights.where(F.col("weight") > 0).select("user_id", "word_id", "weight"))
-    draws = F.array(*(_drawn_word(number, seed) for number in range(orders + 1))).alias("draws")
     bag = F.collect_list(F.struct("word_id", "weight")).alias("bag")
-    vectors = materialize(weights.groupBy("user_id").agg(bag, draws))
+    vectors = materialize(weights.groupBy("user_id").agg(bag, _draws(0, orders, seed)))
     readers = vectors.count()
-
-    keys = vectors.select("user_id", "draws", F.posexplode(F.slice("draws", 1, orders)).alias("order", "first"))
-    keys = keys.selectExpr("user_id", "order", "first", "draws[order + 1] AS second")
-    numbered = number_rows(keys, ["order", "first", "second", F.xxhash64("user_id", "order")], "number").rows
     blocks = max(1, -(-readers // block_size))
-    seats = numbered.select("user_id", F.expr(f"number * {blocks} div {max(readers, 1)}").alias("block"))
-    found = materialize(_best_within_blocks(seats, vectors, count, orders * blocks))
 
+    def search(drawn: DataFrame, done: int) -> DataFrame:
+        keys = drawn.select("user_id", "draws", F.posexplode(F.slice("draws", 1, orders)).alias("order", "first"))
+        keys = keys.selectExpr("user_id", f"order + {done} AS turn", "first", "draws[order + 1] AS second")
+        numbered = number_rows(keys, ["turn", "first", "second", F.xxhash64("user_id", "turn")], "number").rows
+        seats = numbered.select("user_id", F.expr(f"number * {blocks} div {max(readers, 1)}").alias("block"))
+        return _best_within_blocks(seats, vectors, count, orders * blocks)
+
+    found = materialize(search(vectors, 0))
     last_resort = _best_within_blocks(_seats_for_the_unmatched(weights, vectors, found), vectors, count, blocks)
-    pairs = found.union(last_resort).groupBy("user_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    best = _best_of(found.union(last_resort), count)
+    if blocks == 1:
+        return best
+
+    best, ideal, done = materialize(best), _ideal_sums(vectors, count, blocks, seed), orders
+    while not _is_good_enough(best, ideal, done):
+        if done >= 2 * blocks:
+            # By now, comparing all pairs costs no more than the orders so far did.
+            return _best_of(_best_within_blocks(_seats_for_all(vectors, blocks), vectors, count, 2 * blocks**2), count)
+        drawn = materialize(weights.groupBy("user_id").agg(_draws(done, orders, seed)))
+        best = materialize(_best_of(best.select(PAIR_COLUMNS).union(search(drawn, done)), count))
+        done += orders
+    return best
+
+
+def _best_of(pairs: DataFrame, count: int) -> DataFrame:
+    pairs = pairs.groupBy("user_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(pairs, ["user_id"], [F.desc("similarity"), "neighbor_id"], count)
     return best.select("user_id", "place", "neighbor_id", "similarity")
 
 
+def _ideal_sums(vectors: DataFrame, count: int, blocks: int, seed: int) -> DataFrame:
+    """The sum of the true best similarities, for a sample of the readers who share a word with anyone."""
+    words = vectors.select("user_id", F.explode("bag.word_id").alias("word_id"))
+    shared = words.groupBy("word_id").count().where("count > 1").select("word_id")
+    sharing = join_lookup(words, shared, ["word_id"], "left_semi").select("user_id").distinct()
+    sample = materialize(sharing.orderBy(uniform(["user_id"], seed, "sample"), "user_id").limit(SAMPLED_READERS))
+    homes = vectors.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"))
+    seats = homes.union(sample.withColumn("block", each_bucket(blocks))).distinct()
+    pairs = _best_within_blocks(seats, vectors, count, blocks).join(F.broadcast(sample), "user_id", "left_semi")
+    return materialize(_best_of(pairs, count).groupBy("user_id").agg(F.sum("similarity").alias("ideal")))
+
+
+def _is_good_enough(best: DataFrame, ideal: DataFrame, orders: int) -> bool:
+    sums = best.join(F.broadcast(ideal), "user_id").groupBy("user_id", "ideal").agg(F.sum("similarity").alias("sum"))
+    good, sampled = sums.where(F.col("sum") >= GOOD_SUM * F.col("ideal")).count(), ideal.count()
+    log.info("after %d orders, %d of %d sampled readers have a good list", orders, good, sampled)
+    return good >= GOOD_IN_SAMPLE * sampled
+
+
+def _seats_for_all(vectors: DataFrame, blocks: int) -> DataFrame:
+    """Deal the readers into half blocks, and make a block of every two of those."""
+    halves = 2 * blocks
+    seats = vectors.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(halves)).alias("own"))
+    seats = seats.withColumn("other", each_bucket(halves)).where("own != other")
+    return seats.selectExpr("user_id", f"least(own, other) * {halves} + greatest(own, other) AS block")
+
+
+def _draws(first: int, orders: int, seed: int) -> Column:
+    return F.array(*(_drawn_word(first + number, seed) for number in range(orders + 1))).alias("draws")
+
+
 def _drawn_word(number: int, seed: int) -> Column:
     """One of a reader's words, in proportion to its squared weight: the winner of a race of exponential clocks."""
     clock = -F.log1p(-uniform(["word_id"], seed, f"word {number}"))

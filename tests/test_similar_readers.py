@@ -37,6 +37,15 @@ def test_small_blocks_still_find_nearly_the_best(weights):
     assert np.mean(shares_of_the_best(similar_readers(weights, 10, block_size=50), weights) > 0.9) > 0.95
 
 
+@pytest.mark.parametrize("own_weight, orders", [(2.0, 1), (100.0, 3)])
+def test_the_search_goes_on_until_nine_in_ten_lists_are_good(table, own_weight, orders):
+    # A heavy word of one's own decides the orders, so two readers of one topic meet mostly by chance.
+    rows = [(user, *entry) for user in range(90) for entry in ((100 + user, own_weight), (user // 3, 1.0), (99, 0.1))]
+    hidden = table(rows, "user_id long, word_id long, weight double")
+    found = similar_readers(hidden, 10, orders=orders, block_size=30)
+    assert np.mean(shares_of_the_best(found, hidden) >= 0.9) >= 0.9
+
+
 def test_a_single_faint_shared_word_is_enough_for_a_neighbour(table):
     rows = [(user, *entry) for user in range(41) for entry in ((100 + user, 1.0), (user // 2, 1e-3), (99, 0.0))]
     found = similar_readers(table(rows, "user_id long, word_id long, weight double"), 3, orders=1, block_size=2)
