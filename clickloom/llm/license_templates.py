@@ -14,7 +14,8 @@ class Template:
     """One wording of a licence.
 
     ``keywords`` are the words that set it apart from its neighbours, such as a name or a version; a match must align
-    all of them. Texts are searched around the first, so that one should be rare in prose.
+    all of them. Texts are searched around the first that is no number, so that one should be rare in prose. A text
+    that is unmistakable as a whole needs none, and is then found whichever of its words were edited.
     """
 
     license: str
@@ -85,10 +86,10 @@ UNLICENSE_GRANT = "This is free and unencumbered software released into the publ
 
 def standard_templates() -> list[Template]:
     return [
-        Template("MIT", "permissive", "sublicense", MIT_GRANT),
-        Template("ISC", "permissive", "hereby fee", ISC_GRANT),
-        Template("BSD-2-Clause", "permissive", "redistribution", BSD_TWO_CLAUSES),
-        Template("BSD-3-Clause", "permissive", "redistribution endorse", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+        Template("MIT", "permissive", "", MIT_GRANT),
+        Template("ISC", "permissive", "", ISC_GRANT),
+        Template("BSD-2-Clause", "permissive", "", BSD_TWO_CLAUSES),
+        Template("BSD-3-Clause", "permissive", "", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
         Template("Apache-2.0", "permissive", "apache 2.0", APACHE_HEADER),
         Template("MPL-2.0", "copyleft", "mozilla 2.0", MOZILLA_HEADER),
         Template("Unlicense", "public_domain", "unencumbered", UNLICENSE_GRANT),
@@ -115,7 +116,7 @@ def _gnu_templates() -> Iterator[Template]:
     for short_name, kind, versions in GNU_LICENSES:
         for version in versions:
             license, keywords = f"{short_name}-{float(version)}", f"gnu {kind} {version}"
-            yield Template(license, "copyleft", keywords, GNU_HEADER.format(kind, version))
+            yield Template(license, "copyleft", f"{kind} {version}", GNU_HEADER.format(kind, version))
             yield from _notices(license, "copyleft", keywords, f"GNU {kind} General Public License, version {version}")
 
 

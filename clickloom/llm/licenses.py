@@ -1,6 +1,6 @@
 """Finding licence texts and notices in documents by patience alignment against templates.
 
-Each place where a template's first keyword occurs is aligned with the template on both sides, and the share of the
+Each place where one of a template's cue words occurs is aligned with the template on both sides, and the share of the
 template's words that find a partner is its coverage. So a notice is found anywhere in a text of any length, also
 when it is reflowed, wrapped in comment marks, lightly edited or given twice. Nothing is shuffled.
 """
@@ -78,37 +78,40 @@ class Scanner:
         self.by_cue = defaultdict(list)
         for template in templates:
             words, keywords = _words(template.text), _words(template.keywords)
-            if not keywords or not set(keywords) <= set(words):
-                raise ValueError(f"the keywords of a {template.license} template must be words of its text")
-            self.by_cue[keywords[0]].append((template, words, set(keywords)))
-        self.cue_pattern = rf"(?:^|[^a-z])(?:{'|'.join(map(re.escape, self.by_cue))})(?:[^a-z]|$)"
+            if not words or not set(keywords) <= set(words):
+                raise ValueError(f"a {template.license} template needs a text that holds all of its keywords")
+            for cue in _cues(words, keywords, min_coverage):
+                self.by_cue[words[cue]].append((template, words, cue, set(keywords)))
+        spellings = "|".join(map(re.escape, self.by_cue)).replace("licens", "licen[cs]")
+        self.cue_pattern = rf"(?:^|[^a-z])(?:{spellings})(?:[^a-z]|$)"
 
     def scan(self, text: str) -> list[Match]:
-        """Where templates compete for the same words, the one that aligns most and misses least wins."""
+        """Of competing matches, the one that aligns most and misses least wins, and then the tightest."""
         words = _words(text)
         candidates = []
-        for place, cue in enumerate(words):
-            for template, wording, keywords in self.by_cue.get(cue, ()):
-                aligned = self._aligned(words, place, wording, keywords)
+        for place, word in enumerate(words):
+            for template, wording, cue, keywords in self.by_cue.get(word, ()):
+                aligned = self._aligned(words, place, wording, cue, keywords)
                 if aligned:
-                    candidates.append((2 * len(aligned) - len(wording), len(aligned) / len(wording), aligned, template))
+                    merit = 2 * len(aligned) - len(wording), len(aligned) / len(wording), aligned[0] - aligned[-1]
+                    candidates.append((merit, aligned, template))
         if not candidates:
             return []
 
         spans, taken, matches = [word.span() for word in LICENSE_WORD.finditer(text)], set(), []
-        for _, coverage, aligned, template in sorted(candidates, key=lambda found: found[:2], reverse=True):
+        for (_, coverage, _), aligned, template in sorted(candidates, key=lambda found: found[0], reverse=True):
             if 2 * len(taken.intersection(aligned)) < len(aligned):
                 taken.update(aligned)
                 start, end = spans[aligned[0]][0], spans[aligned[-1]][1]
                 matches.append(Match(template.license, template.category, coverage, start, end))
         return sorted(matches, key=lambda match: match.start)
 
-    def _aligned(self, words: list[str], place: int, wording: list[str], keywords: set[str]) -> list[int]:
+    def _aligned(self, words: list[str], place: int, wording: list[str], cue: int, keywords: set[str]) -> list[int]:
         """The positions in the text that align when the cue is at ``place``, or none if they make no match."""
-        cue = wording.index(words[place])
         before, after = wording[:cue], wording[cue + 1 :]
         start, end = max(0, place - _reach(before)), place + 1 + _reach(after)
-        if not keywords.issubset(words[start:end]):
+        nearby = set(words[start:end])
+        if not keywords <= nearby or sum(word in nearby for word in wording) / len(wording) < self.min_coverage:
             return []
         aligned = [place - 1 - at for at, _ in reversed(align(words[start:place][::-1], before[::-1]))]
         aligned += [place, *(place + 1 + at for at, _ in align(words[place + 1 : end], after))]
@@ -116,6 +119,18 @@ class Scanner:
         return aligned if is_match else []
 
 
+def _cues(wording: list[str], keywords: list[str], min_coverage: float) -> list[int]:
+    """Positions in a template of which every match holds at least one.
+
+    A keyword is such a position, though a bare number is too common to search for. Otherwise it takes one word more
+    than a match may miss. Those that are long and occur once in the template come first, as likely the rarest.
+    """
+    if names := [keyword for keyword in keywords if not keyword[0].isdigit()]:
+        return [wording.index(names[0])]
+    needed = sum(aligned / len(wording) >= min_coverage for aligned in range(1, len(wording) + 1))
+    return sorted(range(len(wording)), key=lambda at: (wording.count(wording[at]), -len(wording[at])))[:needed]
+
+
 def _reach(wording: Sequence[str]) -> int:
     """How many words of a text may hold these, allowing for names and numbering that were put in."""
     return len(wording) + (len(wording) + 1) // 3

@@ -63,6 +63,30 @@ def test_edited_repeated_and_lookalike_wordings(text, expected):
     assert licenses_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    "name, text",
+    [
+        ("MIT", wordings.MIT_GRANT),
+        ("ISC", wordings.ISC_GRANT),
+        ("BSD-2-Clause", wordings.BSD_TWO_CLAUSES),
+        ("BSD-3-Clause", wordings.BSD_TWO_CLAUSES + wordings.BSD_THIRD_CLAUSE),
+    ],
+)
+def test_no_single_edit_hides_a_full_licence_text(name, text):
+    # These corrupted licence texts are made up for the test.
+    words = text.split()
+    for at, word in enumerate(words):
+        assert licenses_in(" ".join([*words[:at], "smudge", *words[at + 1 :]])) == [name], word
+
+
+def test_other_spellings_of_a_rare_word_reach_the_alignment(documents):
+    # These altered licence texts are made up for the test.
+    texts = [wordings.MIT_GRANT.replace("sublicense", word) for word in ("sub-license", "sub license", "sublicence")]
+    texts += [wordings.GNU_HEADER.format("", version).replace("GNU", "G.N.U.") for version in ("3", "9")]
+    found = scan_licenses(documents(texts)).select("doc_id", "license")
+    assert rows_of(found) == list(enumerate(["MIT", "MIT", "MIT", "GPL-3.0", None]))
+
+
 def test_the_strictest_licence_governs_and_offsets_are_in_code_points(documents):
     text = f"😀 Released under the MIT License.\n{prose(0, 40_000)}\nAll rights reserved."
     (row,) = scan_licenses(documents([text])).collect()
