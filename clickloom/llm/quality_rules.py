@@ -21,13 +21,14 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # The transformed statistics, each with the spread that is harmless in any corpus. A logarithm or a root evens out
-# the variance of a rate. Length itself is not among them: a long text is no worse for being rare.
+# the variance of a rate. Length itself is not among them: a long text is no worse for being rare. Among peers that
+# repeat nothing, the default confidence allows up to 35% of duplicate lines alone, or 27% of repeated words alone.
 FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_upper_words / n_words)": 0.10,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.20,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.14,
+    "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
 
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -79,6 +79,18 @@ def test_each_language_and_source_has_its_own_norm(table, no_broadcast):
     assert rows_of(kept) == [(row[0], row[0] < 1_000) for row in rows]
 
 
+def test_duplicate_lines_or_repeated_words_alone_reject_a_text_unless_its_peers_have_them(table):
+    def song(seed):
+        return "\n".join([prose(seed, 120), *["hiluso anbe"] * 11])
+
+    # The repetitive texts are made up for the test: 48% of a song's lines, and 29% of the echo's words.
+    echo = " ".join(words_of(f"{prose(70, 29)} {prose(71, 142)} {prose(70, 29)}"))
+    rows = as_rows(prose(seed, 200) for seed in range(60)) + as_rows(map(song, range(40)), source="songs", first_id=100)
+    rows += as_rows([song(50), echo], first_id=1_000)
+    judged = judge_documents(table(rows, DOCUMENTS)).select("doc_id", "base_failed", "kept")
+    assert rows_of(judged) == [(row[0], False, row[0] < 1_000) for row in rows]
+
+
 def test_odd_rows_get_a_verdict_each(odd, documents):
     judged = judge_documents(odd).collect()
     assert Counter(row.doc_id for row in judged) == Counter(row[0] for row in odd_rows())
