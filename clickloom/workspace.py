@@ -85,6 +85,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, which means the same to other libraries as the location does to Spark."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     filesystem, path = _locate(spark, pattern)
