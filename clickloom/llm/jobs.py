@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import jaccard, licenses, line_dedup, mixing, neighbours, pii, quality_rules, sharding
+from clickloom.llm import (
+    hard_negatives,
+    jaccard,
+    lexical_index,
+    lexical_search,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    pii,
+    quality_rules,
+    sharding,
+    token_files,
+)
 from clickloom.llm.pigeonhole import Similarity
 from clickloom.llm.quality_classifier import MAX_EXAMPLES
 from clickloom.llm.recipe import (
+    ANCHOR_EVERY,
+    BYTE_VOCABULARY_FILE,
     QUALITY_THRESHOLD,
     draw_mixture,
     is_held_out,
     read_corpus_table,
     session_secret,
+    shared_vocabulary,
     with_quality_score,
     with_tokens,
 )
@@ -86,5 +102,36 @@ def apply_quality_rules(spark: SparkSession, source: str, *, confidence: float =
     return quality_rules.judge_documents(read_corpus_table(spark, source, "documents"), confidence=confidence)
 
 
+def mine_hard_negatives(
+    spark: SparkSession, source: str, *, anchor_every: int = ANCHOR_EVERY, positives: int = 5, negatives: int = 3
+) -> DataFrame:
+    """Pair each embedding whose id is divisible by ``anchor_every`` with its positives and their hard negatives."""
+    embeddings, rule = read_corpus_table(spark, source, "embeddings"), hard_negatives.MiningRule(positives, negatives)
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0, rule)
+
+
+def export_token_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    vocabulary_file: str | None = None,
+    sequence_length: int = token_files.SequenceLayout.length,
+    end_id: int = token_files.SequenceLayout.end_id,
+) -> DataFrame:
+    """Write the corpus as equal-length token sequences, and return each document's place and checksum as read back."""
+    folder = f"{output_folder(spark, output, 'export_token_files')}/tokens"
+    docs, layout = read_corpus_table(spark, source, "documents"), token_files.SequenceLayout(sequence_length, end_id)
+    token_files.write_token_files(docs, folder, vocabulary_file or shared_vocabulary(BYTE_VOCABULARY_FILE), layout)
+    stored = token_files.read_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
+
+
+def search_benchmark_items(spark: SparkSession, source: str, *, count: int = 20) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, to show where it may have leaked into the corpus."""
+    index = lexical_index.build_index(read_corpus_table(spark, source, "documents"))
+    return lexical_search.search(index, read_corpus_table(spark, source, "benchmark"), count)
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_corpus_table(spark, source, "documents").select("doc_id", "text"), "doc_id")

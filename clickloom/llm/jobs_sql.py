@@ -52,3 +52,33 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (row)
 """
+
+BEST_DOCUMENTS_BY_BM25 = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, row_number() OVER () AS row, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT 'item', 0, item_id, text FROM benchmark
+), counted AS (
+    SELECT kind, row, id, term, count(*) AS tf
+    FROM (
+        SELECT kind, row, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+), postings AS (
+    SELECT row, id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY row) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM counted WHERE kind = 'document'
+), corpus AS (
+    SELECT count(DISTINCT row) AS docs, sum(tf) AS terms FROM postings
+), scored AS (
+    SELECT item.id AS item_id, doc_id, sum(
+        item.tf * floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * postings.tf) // (1000 * postings.tf + 12 * (75 + (25 * n * docs) // terms)))
+    )::BIGINT AS score
+    FROM counted item JOIN postings USING (term), corpus
+    WHERE kind = 'item' GROUP BY item.id, postings.row, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""

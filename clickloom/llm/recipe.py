@@ -31,6 +31,10 @@ SECRET_SETTING = "spark.clickloom.pii.secret"
 TRIAL_SECRET = "a public secret, for trial runs only"
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+
+# Hard negatives are mined for the embeddings whose id is divisible by this.
+ANCHOR_EVERY = 50
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -64,9 +68,13 @@ def session_secret(spark: SparkSession) -> str:
     return secret or TRIAL_SECRET
 
 
+def shared_vocabulary(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
 def with_tokens(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded_sha256``. The default vocabulary is in ``$TOKENIZER_DIR``."""
-    vocabulary = bpe.load_vocabulary(vocabulary_file or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    vocabulary = bpe.load_vocabulary(vocabulary_file or shared_vocabulary(VOCABULARY_FILE))
     decoded = bpe.decode(F.col("token_ids"), vocabulary)
     figures = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
     return bpe.encode_documents(docs, vocabulary).withColumns(figures)

@@ -7,6 +7,11 @@ import re
 from collections.abc import Iterable
 from itertools import combinations
 
+import duckdb
+
+from clickloom.sources.tables import table_path
+from tests.support import in_order
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 SYLLABLES = "an be ci do el fa gu hi jo ka lu me no pi ra so tu vi wa ze".split()
@@ -88,3 +93,11 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple]) -> dict[int
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)
     return {node: min(group) for node, group in groups.items()}
+
+
+def corpus_sql(source: str, statement: str) -> list[tuple]:
+    """DuckDB's answer over the corpus tables of a source folder."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark", "embeddings"):
+        connection.read_parquet(table_path(source, name)).create_view(name)
+    return in_order(connection.sql(statement).fetchall())
