@@ -1,10 +1,11 @@
 """Format-preserving pseudonyms for personal data, in built-in functions only.
 
-A pattern finds candidates, each candidate is validated (check digits, ranges, the calendar), and a valid one is
-replaced by another valid value of the same format under a keyed permutation. Equal values get equal pseudonyms in
-every document, however they are punctuated, and different values never share one. Only a date such as 31/12/2020 is
-not always linked with its other spellings. No table of values is kept, so nothing is shuffled. A text keeps its
-length, and with it every offset.
+A pattern finds runs of number groups. Every stretch of a run that has the shape of a value is validated (check
+digits, ranges, the calendar), and of the valid ones a set without overlaps is chosen, so a number beside a value does
+not hide it. Each is replaced by another valid value of the same format under a keyed permutation. Equal values get
+equal pseudonyms in every document, however they are punctuated, and different values never share one. Only dates such
+as 31/12/2020 and 3/7/1985 are not always linked with their other spellings. No table of values is kept, so nothing is
+shuffled. A text keeps its length, and with it every offset.
 """
 
 from __future__ import annotations
@@ -24,19 +25,28 @@ from clickloom.llm.feistel import Feistel
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
-# Three days in five are after the twelfth, so the chance of meeting none in this many steps is below 1e-25.
-LONGEST_WALK = 64
+# At least one day in five fits any layout, so the chance of meeting none in this many steps is below 1e-24.
+LONGEST_WALK = 256
 
 # A character is replaced by another of the same alphabet.
-LETTERS_AND_DIGITS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+ACCENTED = ("àáâãäåæçèéêëìíîïðñòóôõö", "øùúûüýþ")
+ADDRESS_ALPHABETS = (string.digits, string.ascii_lowercase, *ACCENTED)
 # For credentials the alphabets are finer, so that a hexadecimal one stays hexadecimal.
 CREDENTIAL_ALPHABETS = (string.digits, "abcdef", string.ascii_lowercase[6:], string.ascii_uppercase)
 
-CREDENTIAL_LEAD = r"(?i:password|passwd|secret|token|api_key|apikey) ?= ?[\"']?|\bAKIA"
+CREDENTIAL_LEAD = r"(?i:password|passwd|secret|token|api_key|apikey)[\"']? ?[=:] ?[\"']?|\bAKIA"
 
-# A number starts and ends where no word and no longer number goes on.
+# The Latin letters, digits and signs of a host name, and those of a mailbox.
+HOST = r"A-Za-zÀ-ÖØ-öø-ɏ0-9\-"
+MAILBOX = f"{HOST}._%+"
+
+# A number starts and ends where no word, no longer number and no mailbox goes on.
 START = r"(?<![A-Za-z0-9_])(?<![0-9][.-])"
-END = r"(?![A-Za-z0-9_])(?![.-][0-9])"
+END = rf"(?![A-Za-z0-9_])(?![.-][0-9])(?![{MAILBOX}]{{0,64}}+@)"
+
+# A number may start or end at these signs within a run, and spans at most this many of the groups between them.
+BETWEEN_GROUPS = "[ /]"
+MOST_GROUPS = 9
 
 
 @dataclass(frozen=True)
@@ -49,19 +59,28 @@ class Format:
     before: str = START
     after: str = END
 
+    @property
+    def in_context(self) -> str:
+        return f"{self.before}(?:{self.pattern}){self.after}"
+
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_pii`` and ``pii_kinds``, the kinds found in reading order.
 
     Every row stays, with its other columns; those two replace columns of the same names. Null and empty texts are
-    returned as they are, and so is any candidate that fails validation. Keys derived from ``secret`` are literals
-    of the query plan, so guard event logs as you guard the secret.
+    returned as they are, and so is any candidate that fails validation. A text of any length is searched whole, and an
+    empty table stays empty. Keys derived from ``secret`` are literals of the query plan, so guard event logs as you
+    guard the secret.
     """
     return _replace_all(docs, Feistel(secret))
 
 
 def reidentify(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo ``pseudonymize`` under the same secret."""
+    """Undo ``pseudonymize`` under the same secret.
+
+    A pseudonym directly beside other digits can by chance form another valid value with them. Where that reading
+    takes precedence, the stretch is not restored; the pseudonym on its own always is.
+    """
     return _replace_all(docs, Feistel(secret, inverse=True))
 
 
@@ -69,32 +88,71 @@ def _replace_all(docs: DataFrame, cipher: Feistel) -> DataFrame:
     if not cipher.secret:
         raise ValueError("pseudonyms need a secret")
     text = F.col("text")
-    candidate = "|".join(f"{form.before}(?:{form.pattern}){form.after}" for form in FORMATS)
-
-    def replace(value: Column) -> Column:
-        def outcome(form: Format) -> Column:
-            result = F.struct(form.pseudonym(value, cipher).alias("new"), F.lit(form.kind).alias("kind"))
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), result)
-
-        return F.coalesce(*map(outcome, FORMATS))
-
-    def rewrite(values: Column) -> Column:
-        def assemble(outcomes: Column) -> Column:
-            chosen = F.zip_with(outcomes["new"], values, lambda new, old: F.coalesce(new, old))
-            kinds = F.filter(outcomes, lambda outcome: outcome["new"].isNotNull())["kind"]
-            return F.struct(_interleave(F.split(text, candidate), chosen).alias("text"), kinds.alias("kinds"))
+    names, numbers = ("|".join(form.in_context for form in forms) for forms in (NAMES, NUMBERS))
+    run = rf"{names}|(?:{numbers})(?:{BETWEEN_GROUPS}(?:{numbers}|(?:[0-9A-Z]{{4}}|\d++(?:[.-]\d++)*+){END}))*+"
 
-        return let(F.transform(values, replace), assemble)
+    def rewrite(runs: Column) -> Column:
+        new = _interleave(F.split(text, run), runs["new"])
+        return F.struct(new.alias("text"), F.flatten(runs["kinds"]).alias("kinds"))
 
     # Every candidate needs one of these, and looking for them is far cheaper than looking for candidates.
-    may_hold_any = text.rlike("[0-9@=]") | text.contains("AKIA")
+    may_hold_any = text.rlike("[0-9@=:]") | text.contains("AKIA")
+    rewritten = let(F.transform(_matches(text, run), lambda found: _rewrite_run(found, cipher)), rewrite)
     untouched = F.struct(text, F.array().cast("array<string>").alias("kinds"))
-    result = F.when(may_hold_any, let(F.regexp_extract_all(text, F.lit(candidate), 0), rewrite)).otherwise(untouched)
+    result = F.when(may_hold_any, rewritten).otherwise(untouched)
     found = F.col("pii_kinds")
     columns = {"text": found["text"], "pii_kinds": found["kinds"], "n_pii": F.size(found["kinds"])}
     return docs.withColumn("pii_kinds", result).withColumns(columns)
 
 
+def _rewrite_run(run: Column, cipher: Feistel) -> Column:
+    """The run with its chosen values replaced, as ``new``, and their ``kinds``. A name is a single group."""
+
+    def rewritten(groups: Column) -> Column:
+        def joined(first: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(groups, first, stop - first), "")
+
+        def readings_from(first: Column) -> Column:
+            stops = F.sequence(first + 1, F.least(first + MOST_GROUPS, F.size(groups) + 1))
+            return F.transform(stops, lambda stop: _reading(joined(first, stop), first, stop, F.size(groups), cipher))
+
+        def take_if_free(taken: Column, reading: Column) -> Column:
+            clashes = F.exists(taken, lambda old: (old["first"] < reading["stop"]) & (reading["first"] < old["stop"]))
+            placed = F.struct(*(reading[name].alias(name) for name in ("first", "stop", "new", "kind")))
+            return F.when(clashes, taken).otherwise(F.array_append(taken, placed))
+
+        def assembled(chosen: Column) -> Column:
+            gaps = F.zip_with(F.array_prepend(chosen["stop"], 1), F.array_append(chosen["first"], end), joined)
+            return F.struct(_interleave(gaps, chosen["new"]).alias("new"), chosen["kind"].alias("kinds"))
+
+        end, nothing = F.size(groups) + 1, F.array().cast("array<struct<first:int, stop:int, new:string, kind:string>>")
+        readings = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), readings_from)))
+        return let(F.sort_array(F.aggregate(F.sort_array(readings), nothing, take_if_free)), assembled)
+
+    is_name = run.rlike(f"^(?:{'|'.join(form.pattern for form in NAMES)})$")
+    return let(F.when(is_name, F.array(run)).otherwise(F.split(run, f"(?<={BETWEEN_GROUPS})")), rewritten)
+
+
+def _reading(stretch: Column, first: Column, stop: Column, groups: Column, cipher: Feistel) -> Column:
+    """What becomes of the groups from ``first`` to before ``stop``, or null if they are no valid value.
+
+    Readings sort by precedence: by format, then from the left, then the longer first.
+    """
+
+    def read(value: Column) -> Column:
+        def outcome(precedence: int, form: Format) -> Column:
+            order = F.lit(precedence).alias("precedence"), first.alias("first"), (first - stop).alias("shortness")
+            new = F.concat(form.pseudonym(value, cipher), F.substr(stretch, F.length(value) + 1))
+            reading = F.struct(*order, stop.alias("stop"), new.alias("new"), F.lit(form.kind).alias("kind"))
+            return F.when(value.rlike(f"^(?:{form.pattern})$"), reading)
+
+        shaped = F.coalesce(*(outcome(*numbered) for numbered in enumerate(NAMES + NUMBERS)))
+        return let(shaped, lambda found: F.when(found["new"].isNotNull(), found))
+
+    # Every group but the last ends in the sign that separates it from the next.
+    return let(F.when(stop > groups, stretch).otherwise(F.regexp_replace(stretch, ".$", "")), read)
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
     """Keeps the first digit, which names the network, and gets a new Luhn check digit."""
 
@@ -182,41 +240,52 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """A real day becomes another real day, the same one in every layout but one.
+    """A real day becomes another real day, the same one in every layout that can write any day.
 
     Where the year comes last, the day is first if dots follow it or if it is too high for a month. In that last
-    case the pseudonym must be read the same way, so the permutation is applied until the day is high again.
+    case the pseudonym must be read the same way, and a day or month of one digit must stay one. So the permutation
+    is applied until the day fits the layout again.
     """
     high, low = DAY_RADICES
     is_year_first, is_dotted = value.rlike(r"^\d{4}"), value.contains(".")
-    needs_high_day = ~is_year_first & ~is_dotted & (F.substring(value, 1, 2) > "12")
+    needs_high_day = ~is_year_first & ~is_dotted & value.rlike(r"^(?:1[3-9]|[2-9]\d)")
 
     def reordered(fields: Column, if_month_first: str) -> Column:
         order = F.when(is_year_first, "$1-$2-$3").when(is_dotted | needs_high_day, "$3-$2-$1").otherwise(if_month_first)
         return F.regexp_replace(fields, r"(\d+)\D(\d+)\D(\d+)", order)
 
+    iso = reordered(value, "$3-$1-$2")
+    needs_low_month, needs_low_day = iso.rlike(r"-\d-"), iso.rlike(r"-\d$")
+
     def walk(day: Column, step: Column) -> Column:
         number = F.datediff(day, F.lit(FIRST_DAY))
         digits = cipher.permute(F.array(F.floor(number / low), number % low), F.lit([high, low]), "date")
         following = let(digits, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")))
-        return F.when((step == 1) | (F.dayofmonth(day) <= 12), following).otherwise(day)
+        is_too_wide = ((F.dayofmonth(day) > 9) & needs_low_day) | ((F.month(day) > 9) & needs_low_month)
+        is_misread = (F.dayofmonth(day) <= 12) & needs_high_day
+        return F.when((step == 1) | is_too_wide | is_misread, following).otherwise(day)
 
     def pseudonym(day: Column) -> Column:
-        new = F.aggregate(F.sequence(F.lit(1), F.when(needs_high_day, LONGEST_WALK).otherwise(1)), day, walk)
-        written = _refill(value, _digits(reordered(new.cast("string"), "$2-$3-$1")))
+        steps = F.when(needs_high_day | needs_low_day | needs_low_month, LONGEST_WALK).otherwise(1)
+        new = F.aggregate(F.sequence(F.lit(1), steps), day, walk).cast("string")
+        fields = (F.when(is_low, short).otherwise(full) for is_low, short, full in widths)
+        fitted = F.regexp_replace(new, F.lit(r"-(\d(\d))-(\d(\d))"), F.concat(*fields))
+        written = _refill(value, _digits(reordered(fitted, "$2-$3-$1")))
         return F.when(F.datediff(day, F.lit(FIRST_DAY)).between(0, high * low - 1), written)
 
-    return let(reordered(value, "$3-$1-$2").try_cast("date"), pseudonym)
+    widths = (needs_low_month, "-$2", "-$1"), (needs_low_day, "-$4", "-$3")
+    return let(iso.try_cast("date"), pseudonym)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps punctuation, the case of each letter and the top-level domain. Case does not affect the link."""
+    """Keeps punctuation, rare letters, the case of each letter and the top-level domain. Case does not break a link."""
+    small = "".join(ADDRESS_ALPHABETS[1:])
 
     def in_old_case(old: Column, new: Column) -> Column:
-        return F.when(old.between("A", "Z"), F.upper(new)).otherwise(new)
+        return F.when(F.lit(small.upper()).contains(old), F.upper(new)).otherwise(new)
 
-    name = F.lower(F.regexp_replace(value, r"\.[A-Za-z]+$", ""))
-    new = _permute_characters(name, LETTERS_AND_DIGITS, cipher, "email")
+    name = F.translate(F.regexp_replace(value, r"\.[A-Za-z]+$", ""), small.upper(), small)
+    new = _permute_characters(name, ADDRESS_ALPHABETS, cipher, "email")
     whole = F.concat_ws(".", new, F.substring_index(value, ".", -1))
     return F.array_join(F.zip_with(_matches(value, "."), _matches(whole, "."), in_old_case), "")
 
@@ -269,26 +338,27 @@ def _interleave(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
-# Where several patterns match at one place, the first listed wins.
-FORMATS = (
+# Values that need no validation.
+NAMES = (
     Format("credential", rf"(?:{CREDENTIAL_LEAD})[A-Za-z0-9_+/-]{{8,}}+", _credential, before="", after="(?!@)"),
-    Format(
-        "email",
-        r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,16}[A-Za-z]{2,24}",
-        _email,
-        before="(?<![A-Za-z0-9._%+-])",
-        after="",
-    ),
+    Format("email", rf"[{MAILBOX}]++@(?:[{HOST}]++\.){{1,16}}[A-Za-z]{{2,24}}", _email, f"(?<![{MAILBOX}])", after=""),
+)
+
+CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+
+# Where valid values overlap, the first listed wins. The cards of the large networks start with 3 to 6.
+NUMBERS = (
     Format("iban", r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("card", f"(?=[3-6])(?:{CARD})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format(
         "date",
-        r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}",
+        r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)\d{4}",
         _date,
         after=rf"(?:(?=T\d)|{END})",
     ),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _north_american_phone),
     Format("phone", r"\+[2-9]\d{0,14}(?: ?\(\d{1,4}\) ?\d{1,8})?(?:[ .-]\d{1,8}){0,5}", _international_phone),
+    Format("card", CARD, _card),
 )
