@@ -12,7 +12,6 @@ from clickloom.llm import (
     lexical_search,
     licenses,
     line_dedup,
-    mixing,
     neighbours,
     pii,
     quality_rules,
@@ -71,7 +70,7 @@ def remove_repeated_text(
 def mix_sources(spark: SparkSession, source: str, *, budget: float = 0.5, max_epochs: float = 1.0) -> DataFrame:
     """Draw ``budget`` times the corpus's words, at target shares of sources, languages and topics."""
     drawn = draw_mixture(read_corpus_table(spark, source, "documents"), budget, max_epochs)
-    return drawn.select("doc_id", "source", "lang", "topic", mixing.word_count().alias("n_tokens"), "rate", "epoch")
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "epoch", "fit")
 
 
 def link_near_duplicates(spark: SparkSession, source: str, *, percent: int = 75, width: int = 5) -> DataFrame:

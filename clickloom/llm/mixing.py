@@ -11,10 +11,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import run_each
 from clickloom.functions.hashing import uniform
 from clickloom.llm.columns import WORD, constant_array, text_or_empty
 from clickloom.operators.joins import join_lookup
@@ -57,11 +60,16 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated ``rates`` per cell. ``gap`` is the largest relative miss of a target in the last sweep."""
+    """The calibrated ``rates`` per cell. ``gap`` is the largest relative miss of a target in the last sweep.
+
+    The ``outcome`` is ``infeasible`` if the rates came to rest short of the targets, and ``unfinished`` if a limit on
+    the sweeps stopped them while they were still moving.
+    """
 
     marginals: Sequence[Marginal]
     rates: DataFrame
     gap: float
+    outcome: Literal["met", "infeasible", "unfinished"]
 
 
 def word_count() -> Column:
@@ -75,45 +83,51 @@ def fit_mixture(
     max_epochs: float = 1.0,
     tokens: Column | None = None,
     tolerance: float = 1e-3,
-    max_sweeps: int = 30,
+    max_sweeps: int | None = None,
 ) -> Mixture:
     """Rake sampling rates so that ``budget`` times the corpus's tokens are drawn in the wanted shares.
 
     No rate exceeds ``max_epochs``. Tokens are words unless ``tokens`` counts them otherwise, so null and empty
     texts weigh nothing. A named category without tokens leaves its share to the others. Targets that cannot all
-    be met are approached until the rates stop moving, and the remaining gap is logged.
+    be met are approached until the rates stop moving, and the remaining gap is logged. Long texts are counted whole,
+    and an empty table meets any targets.
     """
-    if budget <= 0 or max_epochs <= 0 or max_sweeps < 1:
+    if budget <= 0 or max_epochs <= 0 or (max_sweeps is not None and max_sweeps < 1):
         raise ValueError("budget, max_epochs and max_sweeps must be positive")
     keys, rate = _keys(marginals), F.least("weight", F.lit(float(max_epochs)))
     size = F.coalesce(F.sum(word_count() if tokens is None else tokens), F.lit(0)).alias("tokens")
     cells = sizes = materialize(docs.groupBy(*_categories(marginals)).agg(size))
-    for key, marginal in zip(keys, marginals):
-        cells = join_lookup(cells, _targets(sizes, key, marginal, budget), [key], skew_like=sizes)
+    wanted = run_each(docs.sparkSession, lambda pair: _targets(sizes, *pair, budget), zip(keys, marginals))
+    for key, targets in zip(keys, wanted):
+        cells = cells.join(targets, key)
     cells = materialize(cells.withColumn("weight", F.lit(float(budget))))
 
     misses = F.array_max(F.array(*(f"{key}_miss" for key in keys)))
-    for _ in range(max_sweeps):
+    for sweep in count(1):
         cells = cells.withColumn("earlier", rate)
         for key in keys:
-            cells = materialize(_rake(cells, key, rate))
+            cells = _rake(cells, key, rate)
+        cells = materialize(cells)
         largest = cells.agg(F.max(misses), F.max(F.abs(rate - F.col("earlier")))).first()
         gap, movement = (figure or 0.0 for figure in largest)
-        if gap <= tolerance or movement <= tolerance * budget / 10:
+        outcome = "met" if gap <= tolerance else "infeasible" if movement <= tolerance * budget / 10 else "unfinished"
+        if outcome != "unfinished" or sweep == max_sweeps:
             break
-    if gap > tolerance:
-        log.warning("the corpus cannot meet all target shares; the largest miss is %.1f%%", 100 * gap)
-    return Mixture(marginals, cells.select(*keys, rate.alias("rate")), gap)
+    if outcome != "met":
+        log.warning("the mixture is %s after %d sweeps; the largest miss is %.1f%%", outcome, sweep, 100 * gap)
+    return Mixture(marginals, cells.select(*keys, rate.alias("rate")), gap, outcome)
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, mixture: Mixture, seed: int = 0, identity: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
     """Draw the mixture from the documents that it was fitted to: one row per copy, with ``rate`` and ``epoch``.
 
-    A document at rate 1.3 comes in epoch 0, and in epoch 1 with probability 0.3. The draw is a hash of id and text,
-    so it survives retries, and rows that repeat both share their fate. Null and empty texts are drawn at their
+    A document at rate 1.3 comes in epoch 0, and in epoch 1 with probability 0.3. The draw hashes the ``identity``,
+    so it survives retries, and rows that repeat it share their fate. Null and empty texts are drawn at their
     cell's rate. Input columns named ``rate`` or ``epoch`` are replaced.
     """
-    draw = uniform(["doc_id", "text"], seed, "mixture").alias("draw")
+    draw = uniform(identity, seed, "mixture").alias("draw")
     rows = docs.select(F.struct("*").alias("row"), draw, *_categories(mixture.marginals))
     copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
@@ -145,5 +159,5 @@ def _rake(cells: DataFrame, key: str, rate: Column) -> DataFrame:
     reached = cells.groupBy(key).agg(F.sum(F.col("tokens") * rate).alias("reached"))
     factor = F.coalesce(F.try_divide(f"{key}_target", "reached"), F.lit(1.0))
     miss = F.abs(F.try_divide("reached", f"{key}_target") - 1)
-    raked = join_lookup(cells, reached, [key]).withColumns({"weight": F.col("weight") * factor, f"{key}_miss": miss})
+    raked = cells.join(reached, key).withColumns({"weight": F.col("weight") * factor, f"{key}_miss": miss})
     return raked.drop("reached")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import bpe, mixing
 from clickloom.llm.quality_classifier import MAX_EXAMPLES, fit_neighbours, score_documents
-from clickloom.llm.topics import keyword_topic
+from clickloom.llm.topics import learn_topics, word_profile
 from clickloom.sizing import spread
 from clickloom.sources.tables import table_path
+from clickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +56,23 @@ def with_quality_score(docs: DataFrame, source: str, max_examples: int = MAX_EXA
     return score_documents(spread(docs, "doc_id"), model)
 
 
-def draw_mixture(docs: DataFrame, budget: float = 0.5, max_epochs: float = 1.0) -> DataFrame:
-    """Give the documents a ``topic`` by their keywords, and draw ``TARGET_MIX`` from them."""
-    docs = spread(docs, "doc_id").withColumn("topic", keyword_topic(F.col("text")))
-    return mixing.sample_mixture(docs, mixing.fit_mixture(docs, TARGET_MIX, budget, max_epochs))
+def draw_mixture(docs: DataFrame, budget: float = 0.5, max_epochs: float = 1.0, with_rows: bool = False) -> DataFrame:
+    """Draw ``TARGET_MIX``: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``rate``, ``epoch`` and ``fit``.
+
+    The documents' own ``topic`` column is used if they have one, and otherwise topics are learnt from them. ``fit``
+    is the outcome of the raking. The texts are read once or, if the result is to have each whole ``row``, twice.
+    """
+    docs, has_topics = spread(docs, "doc_id"), "topic" in docs.columns
+    subject = F.col("topic") if has_topics else word_profile(F.col("text")).alias("profile")
+    facts = "doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang", mixing.word_count().alias("n_tokens")
+    described = materialize(docs.select(*facts, subject))
+    whole = docs.select(F.struct("*").alias("row"), *facts, subject)
+    if not has_topics:
+        model = learn_topics(described)
+        described, whole = materialize(model.assign(described)), model.assign(whole)
+    mixture = mixing.fit_mixture(described, TARGET_MIX, budget, max_epochs, tokens=F.col("n_tokens"))
+    drawn = mixing.sample_mixture(whole if with_rows else described, mixture, identity=["doc_id", "text_hash"])
+    return drawn.drop("text_hash").withColumn("fit", F.lit(mixture.outcome))
 
 
 def session_secret(spark: SparkSession) -> str:

@@ -1,38 +1,118 @@
-"""A coarse topic for corpora that come without one, from the keywords that a text uses."""
+"""Topics for corpora that come without any: spherical k-means on hashed words, in built-in functions only.
+
+A text's profile counts its longer words in a few dozen hashed terms. The average profile of its language is taken
+off, or else the clusters would just be the languages. Profiles are integers, so every sum is exact and the topics do
+not depend on how the corpus is partitioned.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.columns import let
+from clickloom.llm.columns import constant_array, let
+from clickloom.operators.joins import join_lookup
+from clickloom.workspace import materialize
+
+TOPICS = 8
+TERMS = 64
+
+# Shorter words are mostly grammar.
+CONTENT_WORD = r"\p{L}{5,}"
 
+# The length of a profile, and that of a centre.
+UNIT = 10_000
+
+# The clustering has settled when a pass raises the summed likeness to the centres by less than this share.
+TOLERANCE = 0.03
+
+# The topic of a text that has nothing to set it apart.
 GENERAL = "general"
 
-# Lower-case words that point to each topic.
-TOPIC_KEYWORDS = {
-    "commerce": ("price", "shipping", "discount", "checkout", "invoice", "customer"),
-    "computing": ("software", "password", "token", "server", "database", "compiler"),
-    "health": ("patient", "disease", "treatment", "symptoms", "clinical", "medicine"),
-    "law": ("license", "licensed", "copyright", "rights", "liability", "plaintiff"),
-    "science": ("theorem", "experiment", "hypothesis", "equation", "molecule", "species"),
-}
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The ``usual`` profile of each ``language``, and the directions in which the topics depart from that."""
+
+    languages: DataFrame
+    centres: list[list[int]]
+
+    def assign(self, profiled: DataFrame) -> DataFrame:
+        """Replace ``profile`` by ``topic``, in rows that also have a ``lang``."""
+        best = _nearest(self.centres)
+        name = let(best, lambda found: F.when(found["likeness"] != 0, F.concat(F.lit("topic "), found["number"])))
+        named = _with_departure(profiled, self.languages).withColumn("topic", F.coalesce(name, F.lit(GENERAL)))
+        return named.select(*profiled.drop("profile").columns, "topic")
+
+
+def word_profile(text: Column) -> Column:
+    """The roots of the terms' shares of the whole text, times ``UNIT``. Null for a text without a longer word."""
+
+    def shares(letters: Column) -> Column:
+        def root(term: Column) -> Column:
+            others = F.octet_length(F.replace(letters, term))
+            return (UNIT * F.sqrt(1 - others / F.octet_length(letters))).cast("int")
+
+        return F.when(letters != "", F.transform(constant_array(map(chr, range(TERMS)), "string"), root))
+
+    # With one character per word, a term is counted by deleting it.
+    words = F.regexp_extract_all(F.lower(text), F.lit(CONTENT_WORD), 0)
+    return let(F.array_join(F.transform(words, lambda word: F.char(F.pmod(F.hash(word), F.lit(TERMS)))), ""), shares)
+
+
+def learn_topics(stored_profiles: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Cluster all rows of ``(lang, profile)``, starting from those with the lowest hashes, until the gain is small.
+
+    A null language is a language. There are fewer topics if there are fewer different profiles, and none if none.
+    """
+    worded = stored_profiles.select("lang", "profile").dropna(subset="profile")
+    usual = F.expr(f"array({', '.join(f'int(sum(profile[{term}]) / count(*))' for term in range(TERMS))}) AS usual")
+    languages = materialize(worded.groupBy(_language()).agg(usual))
+    departures = materialize(_with_departure(worded, languages).select("departure")).dropna()
+    lowest = departures.distinct().orderBy(F.xxhash64("departure")).limit(topics)
+    centres, likeness = [departure for (departure,) in lowest.collect()], 0.0
+
+    while centres:
+        terms = departures.select(_nearest(centres)["number"].alias("number"), "departure")
+        sums = terms.select("number", F.posexplode("departure")).groupBy("number", "pos").agg(F.sum("col"))
+        totals = defaultdict(list)
+        for number, _, total in sorted(sums.collect()):
+            totals[number].append(total)
+        lengths = [math.hypot(*total) or 1 for total in totals.values()]
+        centres = [[round(UNIT * part / length) for part in total] for total, length in zip(totals.values(), lengths)]
+        earlier, likeness = likeness, sum(lengths)
+        if likeness <= (1 + TOLERANCE) * earlier:
+            break
+    return TopicModel(languages, centres)
+
+
+def _language() -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
+
+
+def _with_departure(profiled: DataFrame, languages: DataFrame) -> DataFrame:
+    """Add the direction from the language's usual profile to the row's own, or null if there is none."""
+
+    def scaled(difference: Column) -> Column:
+        def by(length: Column) -> Column:
+            return F.when(length > 0, F.transform(difference, lambda part: (part * UNIT / length).cast("int")))
+
+        return let(F.sqrt(_dot(difference, difference)), by)
+
+    joined = join_lookup(profiled.select("*", _language()), languages, ["language"], "left")
+    return joined.withColumn("departure", let(F.zip_with("profile", "usual", lambda own, usual: own - usual), scaled))
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The topic whose keywords occur most often in the whole text, the first listed on a tie; else ``general``."""
-    known = sorted({word for words in keywords.values() for word in words})
-    long_enough = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\p{{L}}{{{min(map(len, known))},}}"), 0)
-    words = F.filter(long_enough, lambda word: F.lower(word).isin(known))
+def _nearest(centres: list[list[int]]) -> Column:
+    def scored(centre: Column, place: Column) -> Column:
+        return F.struct(_dot(F.col("departure"), centre).alias("likeness"), (place + 1).alias("number"))
 
-    def best(found: Column) -> Column:
-        def hits(listed: Sequence[str]) -> Column:
-            return F.size(F.filter(found, lambda word: F.lower(word).isin(*listed)))
+    return F.array_max(F.transform(constant_array(centres, "array<int>"), scored))
 
-        counts = F.array(F.lit(0), *map(hits, keywords.values()))
-        place = let(counts, lambda counted: F.array_position(counted, F.array_max(counted)))
-        return F.element_at(F.lit([GENERAL, *keywords]), place.cast("int"))
 
-    return let(words, best)
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0), lambda total, product: total + product)

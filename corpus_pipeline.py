@@ -16,29 +16,45 @@ from clickloom.workspace import materialize_and_tidy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null and empty texts score as the average labelled document does."""
+    """Drop what the classifier rejects, going by the whole text, so repeated rows stay or go together.
+
+    Null and empty texts score as the average labelled document does.
+    """
     scored = recipe.with_quality_score(_packed(docs, "doc_id", "text"), sf_dir)
     return scored.where(F.col("score") >= recipe.QUALITY_THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of every group of near duplicates. Texts without words all stay."""
+    """Keep the row with the smallest id of every group of near duplicates. A null id comes last.
+
+    Of repeated rows one stays, but texts without words all do.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data. Every row stays and every text keeps its length, so ``n_chars`` still holds."""
+    """Replace personal data. Every row stays and every text keeps its length, so ``n_chars`` still holds.
+
+    Null and empty texts are returned as they are, and repeated rows get the same pseudonyms.
+    """
     rewritten = pii.pseudonymize(_packed(spread(docs, "doc_id"), "text"), recipe.session_secret(spark))
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words at the target shares, no row twice. A null source or language is a category."""
-    return recipe.draw_mixture(_packed(docs, "doc_id", "text", "source", "lang")).select("row.*")
+    """Draw half of the words at the target shares, no row twice. Topics are learnt unless there is such a column.
+
+    A null source, language or topic is a category. Null and empty texts weigh nothing and are drawn at the rate of
+    their like, and repeated rows stay or go together.
+    """
+    return recipe.draw_mixture(docs, with_rows=True).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, none for a null or empty text, and the digest of what they decode to."""
+    """Give each row its token ids, none for a null or empty text, and the digest of what they decode to.
+
+    No text is truncated, and repeated rows are all encoded.
+    """
     tokenized = recipe.with_tokens(spread(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_sha256")
 

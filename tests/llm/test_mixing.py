@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import jobs
 from clickloom.llm.mixing import UNKNOWN, Marginal, fit_mixture, sample_mixture
-from clickloom.llm.topics import keyword_topic
+from clickloom.llm.recipe import TARGET_MIX, draw_mixture
+from clickloom.llm.topics import GENERAL, learn_topics, word_profile
+from clickloom.workspace import materialize
+from tests.llm.corpus import prose
 from tests.support import plan_of, rows_of
 
 TARGETS = (
@@ -63,7 +66,11 @@ def test_unreachable_targets_are_reported_and_unwanted_categories_go(docs):
     mixture = fit_mixture(docs, [Marginal("source", {"a": 1, "b": 1})], budget=0.8, tokens=F.col("size"))
     rates = dict(sample_mixture(docs, mixture).select("source", "rate").distinct().collect())
     assert rates == pytest.approx({"a": 0.6, "b": 1}, abs=0.01)
-    assert mixture.gap == pytest.approx(1 - (1 / 6) / 0.4, abs=0.02)
+    assert mixture.gap == pytest.approx(1 - (1 / 6) / 0.4, abs=0.02) and mixture.outcome == "infeasible"
+
+
+def test_a_fit_that_was_cut_short_says_so(docs):
+    assert fit_mixture(docs, TARGETS, max_epochs=9, tokens=F.col("size"), max_sweeps=1).outcome == "unfinished"
 
 
 def test_unnamed_categories_share_one_target(docs):
@@ -91,10 +98,34 @@ def test_odd_rows_are_drawn_like_others(odd, documents):
         assert sample_mixture(blank, fit_mixture(blank, marginals, budget=1.0)).count() == len(texts)
 
 
-def test_topics_go_by_the_most_keywords(documents):
-    texts = ["The SERVER, the price and the database.", "price server", "priceless servers", None]
-    topics = documents(texts).select("doc_id", keyword_topic(F.col("text")))
-    assert [topic for _, topic in rows_of(topics)] == ["computing", "commerce", "general", "general"]
+def test_learnt_topics_are_the_planted_ones_and_not_the_languages(table):
+    draw, rows = random.Random(0), [(900, None, "en"), (901, "", None), (902, "so it is", "de")]
+    for doc_id in range(300):
+        lang, subject = ("en", "de", None)[doc_id // 100], doc_id % 4
+        common, special = ([f"{word}words" for word in prose(seed, 30).split()] for seed in (str(lang), subject))
+        rows.append((doc_id, " ".join(draw.choices(common, k=300) + draw.choices(special, k=150)).title(), lang))
+    docs = table(rows, "doc_id long, text string, lang string")
+    profiled = materialize(docs.select("doc_id", "lang", word_profile(F.col("text")).alias("profile")))
+    model = learn_topics(profiled)
+    topics = dict(model.assign(profiled).select("doc_id", "topic").collect())
+    assert {topics.pop(doc_id) for doc_id in (900, 901, 902)} == {GENERAL}
+    assert len({(topic, doc_id % 4) for doc_id, topic in topics.items()}) == len(set(topics.values())) >= 4
+    assert learn_topics(profiled.repartition(5)).centres == model.centres
+
+
+def test_a_supplied_topic_is_used(docs):
+    assert rows_of(draw_mixture(docs).select("topic", "fit").distinct()) == [(None, "met"), ("x", "met")]
+
+
+def test_the_job_calibrates_all_three_marginals(spark, sample):
+    # At this budget every document is drawn, so its rate is known.
+    drawn = jobs.mix_sources(spark, sample, budget=20, max_epochs=999).where("epoch = 0").toPandas()
+    assert len(drawn) == spark.read.parquet(f"{sample}/documents.parquet").count() and set(drawn.fit) == {"met"}
+    assert drawn.topic.value_counts(normalize=True).max() < 0.3
+    for marginal in TARGET_MIX:
+        weights = drawn.groupby(marginal.column).n_tokens.sum() ** marginal.smoothing
+        reached = (drawn.n_tokens * drawn.rate).groupby(drawn[marginal.column]).sum()
+        assert np.allclose(reached, 20 * drawn.n_tokens.sum() * weights / weights.sum(), rtol=2e-3)
 
 
 def test_the_job_draws_half_the_words_without_python(spark, sample):

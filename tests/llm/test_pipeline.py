@@ -69,7 +69,9 @@ def test_odd_rows_pass_with_their_own_columns(traces):
     before, good, distinct, private, mixed, tokens = traces["odd"]
     assert len(before) == len(good) == len(distinct) + 1
     assert set(before) == set(distinct) == set(private) >= set(mixed)
-    assert len(tokens) == len(mixed) > 0
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    expected = [(row.doc_id, library.encode(row.text or "", add_special_tokens=False).ids) for row in mixed]
+    assert in_order((row.doc_id, row.token_ids) for row in tokens) == in_order(expected) != []
 
 
 def test_an_empty_table_stays_empty(traces):
