@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -110,6 +111,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         form = {"type": contents[0], "nargs": "+"}
     elif container is Mapping:
         form = {"type": key_and_value, "nargs": "+", "action": _CollectPairs, "metavar": "KEY=VALUE"}
+    elif container is Callable:
+        form = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     else:
         form = {"type": annotation}
 

@@ -17,13 +17,13 @@ PROFILE_SEPARATOR = "   "
 VISITS_PER_SEGMENT = 10_000
 
 
-def texts_read(visits: DataFrame) -> DataFrame:
-    """The title and the content of every visit, as ``(user_id, text_kind, body)``. Null counts as the empty text."""
+def texts_read(visits: DataFrame, key: str = "user_id") -> DataFrame:
+    """The title and the content of every visit, as ``(key, text_kind, body)``. Null counts as the empty text."""
     texts = [
         F.struct(F.lit(kind).alias("text_kind"), F.coalesce(column, F.lit("")).alias("body"))
         for kind, column in TEXT_COLUMNS.items()
     ]
-    return visits.select("user_id", F.inline(F.array(*texts)))
+    return visits.select(key, F.inline(F.array(*texts)))
 
 
 def distinct_texts(visits: DataFrame) -> DataFrame:
@@ -31,6 +31,11 @@ def distinct_texts(visits: DataFrame) -> DataFrame:
     return texts_read(visits).drop("user_id").distinct()
 
 
+def first_readings(visits: DataFrame) -> DataFrame:
+    """The ``distinct_texts``, each with the smallest ``seq`` that has it as ``first_seq``."""
+    return texts_read(visits, "seq").groupBy("text_kind", "body").agg(F.min("seq").alias("first_seq"))
+
+
 def article_regions(visits: DataFrame, region_terms: DataFrame) -> DataFrame:
     """Each article's ``region_codes``, ascending and joined by ``-``, going by its content as first logged."""
     contents = first_versions(visits, ["news_content"]).withColumnRenamed("news_content", "body")

@@ -20,6 +20,9 @@ from clickloom.workspace import materialize
 MAX_INLINE_TERMS = 256
 MAX_PATTERN_WORDS = 50_000
 
+# Patterns branch on this many leading characters and list the rests, so that no word is too long to build or match.
+TRIE_DEPTH = 12
+
 
 def mentioned_codes(texts: DataFrame, key: str, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
     """For each row of ``(key, body)``, the ascending ``codes`` of the ``(term, code)`` rows found in its body.
@@ -39,33 +42,70 @@ def mentioned_codes(texts: DataFrame, key: str, terms: DataFrame, max_inline: in
     return every_text.groupBy(key).agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
-def segment(texts: DataFrame, key: str, lexicon: DataFrame, max_pattern: int = MAX_PATTERN_WORDS) -> DataFrame:
-    """A ``(key, word)`` row for each distinct word of each ``body``."""
-    return with_words(texts, lexicon, max_pattern).select(key, F.explode(F.array_distinct("words")).alias("word"))
-
-
 def with_words(texts: DataFrame, lexicon: DataFrame, max_pattern: int = MAX_PATTERN_WORDS) -> DataFrame:
     """Add ``words``: each ``body`` cut into the lexicon's words, in reading order. Null stands for no words.
 
     This is forward maximum matching: scanning from the left, the longest word that starts at the current
     character is taken, and a character that starts none is skipped.
     """
-    terms = lexicon.select(F.col("word").alias("term")).where(F.col("term") != "")
-    few = terms.limit(max_pattern + 1).toArrow()["term"].to_pylist()
-    if len(few) <= max_pattern:
-        pattern = _longest_of(sorted(set(few))) if few else "(?!)"
+    if pattern := _lexicon_pattern(lexicon, max_pattern):
         return spread(texts, "body").withColumn("words", F.regexp_extract_all("body", F.lit(pattern), 0))
+    return _with_matches(texts, lexicon).withColumn("words", F.col("matches.term")).drop("matches")
+
+
+def with_slots(texts: DataFrame, lexicon: DataFrame, max_pattern: int = MAX_PATTERN_WORDS) -> DataFrame:
+    """Add ``slots``: for each code point of ``body``, the piece that starts there, or the empty string within one.
+
+    The pieces are the words of ``with_words``, the runs of letters between those, and all other characters singly.
+    """
+    if pattern := _lexicon_pattern(lexicon, max_pattern):
+        pieces = F.regexp_extract_all("body", F.lit(rf"{pattern}|\p{{L}}(?:(?!{pattern})\p{{L}})*+|(?s:.)"), 0)
+        return spread(texts, "body").withColumn("slots", in_slots(pieces))
+
+    def since_previous(match: Column, place: Column) -> Column:
+        previous = F.get("matches", place - 1)
+        skipped = match["start"] - F.coalesce(previous["start"] + F.length(previous["term"]), F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), skipped), in_slots(F.array(match["term"])))
+
+    listed = F.coalesce(F.flatten(F.transform("matches", since_previous)), F.array())
+    skipped = F.zip_with(F.split("body", ""), listed, lambda character, slot: F.nvl2(slot, F.lit(" "), character))
+    unlisted = in_slots(F.regexp_extract_all(F.array_join(skipped, ""), F.lit(r"\p{L}+|(?s:.)"), 0))
+    slots = F.zip_with(listed, unlisted, lambda word, other: F.coalesce(word, other))
+    return _with_matches(texts, lexicon).withColumn("slots", slots).drop("matches")
+
 
+def in_slots(pieces: Column) -> Column:
+    """Pad consecutive pieces of a text with empty strings, so that each one's index is that of its first code point."""
+    return F.flatten(F.transform(pieces, lambda piece: F.concat(F.array(piece), _blanks(F.length(piece) - 1))))
+
+
+def _blanks(count: Column) -> Column:
+    return F.array_repeat(F.lit(""), count)
+
+
+def _terms(lexicon: DataFrame) -> DataFrame:
+    return lexicon.select(F.col("word").alias("term")).where(F.col("term") != "")
+
+
+def _lexicon_pattern(lexicon: DataFrame, max_words: int) -> str | None:
+    """A pattern for the longest word at a place, or None if there are too many words."""
+    few = _terms(lexicon).limit(max_words + 1).toArrow()["term"].to_pylist()
+    if len(few) > max_words:
+        return None
+    return _longest_of(sorted(set(few)), TRIE_DEPTH) if few else "(?!)"
+
+
+def _with_matches(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the ``start`` and ``term`` of the words that a scan takes, as ``matches``, by joining."""
     numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    matches = _occurrences(numbered.select("text_id", "body"), terms.distinct())
+    matches = _occurrences(numbered.select("text_id", "body"), _terms(lexicon).distinct())
     longest = matches.groupBy("text_id", "start").agg(F.max("term").alias("term"))
     listed = longest.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "term"))).alias("matches"))
-    words = listed.select("text_id", _without_overlaps().alias("words"))
-    return numbered.join(words, "text_id", "left").drop("text_id")
+    return numbered.join(listed.withColumn("matches", _without_overlaps()), "text_id", "left").drop("text_id")
 
 
 def _without_overlaps() -> Column:
-    """Walk a text's ``matches`` from the left, and keep the terms of those that begin after the last one kept.
+    """Walk a text's ``matches`` from the left, and keep those that begin after the last one kept.
 
     The state of the fold is copied at every step, so it holds one character per verdict rather than the terms.
     """
@@ -77,24 +117,28 @@ def _without_overlaps() -> Column:
         return F.struct(resume_at.alias("resume_at"), verdicts.alias("verdicts"))
 
     verdicts = F.aggregate("matches", F.expr("struct(0 AS resume_at, '' AS verdicts)"), judge)["verdicts"]
-    kept = F.zip_with("matches", F.split(verdicts, ""), lambda match, verdict: F.when(verdict == "y", match["term"]))
+    kept = F.zip_with("matches", F.split(verdicts, ""), lambda match, verdict: F.when(verdict == "y", match))
     return F.array_compact(kept)
 
 
-def _longest_of(words: Sequence[str]) -> str:
+def _longest_of(words: Sequence[str], depth: int) -> str:
     """A pattern for the longest of some sorted, distinct words: a trie, so that its cost hardly grows with them."""
+    if not depth or len(words) == 1:
+        return f"(?:{'|'.join(map(_escaped, sorted(words, key=len, reverse=True)))})"
     branches = [(initial, [word[1:] for word in group]) for initial, group in groupby(words, lambda word: word[:1])]
-    if not words[0]:
-        return f"(?:{_one_of(branches[1:])})?" if len(branches) > 1 else ""
-    return f"(?:{_one_of(branches)})"
+    return f"(?:{_one_of(branches, depth)})" if words[0] else f"(?:{_one_of(branches[1:], depth)})?"
 
 
-def _one_of(branches: Sequence[tuple[str, list[str]]]) -> str:
+def _one_of(branches: Sequence[tuple[str, list[str]]], depth: int) -> str:
     """Alternatives are tried in turn, so many of them are halved by a look at the next character."""
     if len(branches) <= 4:
-        return "|".join(rf"\x{{{ord(initial):x}}}{_longest_of(rests)}" for initial, rests in branches)
+        return "|".join(_escaped(initial) + _longest_of(rests, depth - 1) for initial, rests in branches)
     lower, upper = branches[: len(branches) // 2], branches[len(branches) // 2 :]
-    return rf"(?=[\x00-\x{{{ord(lower[-1][0]):x}}}])(?:{_one_of(lower)})|{_one_of(upper)}"
+    return rf"(?=[\x00-{_escaped(lower[-1][0])}])(?:{_one_of(lower, depth)})|{_one_of(upper, depth)}"
+
+
+def _escaped(word: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in word)
 
 
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:

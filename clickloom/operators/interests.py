@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.dictionary import with_words
 from clickloom.operators.joins import join_lookup
+from clickloom.operators.segmentation import Segmenter
 from clickloom.operators.vocabulary import number_vocabulary
 from clickloom.sizing import spread
 from clickloom.workspace import materialize
 
+TEXT = ["text_kind", "digest"]
+WORD = ["text_kind", "word_id"]
+
+
+@dataclass(frozen=True)
+class Interests:
+    """Each distinct text's ``bags`` of counted words, the readers' ``totals`` of those, and the words' ``rarities``.
+
+    A word's rarity is the logarithm of all readers over those who have the word, and its ``weight`` in a text or for
+    a reader is its occurrences times that.
+    """
+
+    bags: DataFrame
+    totals: DataFrame
+    rarities: DataFrame
 
-def reader_interests(reads: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """From one ``(user_id, text_kind, body)`` row per text read, each reader's meaningful words of each kind.
+    def of_readers(self) -> DataFrame:
+        weight = (F.col("occurrences") * F.col("rarity")).alias("weight")
+        weighted = join_lookup(self.totals, self.rarities, WORD)
+        return weighted.select("text_kind", "user_id", "word", "word_id", "occurrences", weight)
 
-    A word's ``weight`` is its ``occurrences`` times the logarithm of all readers over those who have the word. Each
-    distinct text is segmented once, and readers are joined to it by its digest.
+    def of_texts(self, texts: DataFrame, key: str) -> DataFrame:
+        """``(key, word_id, weight)`` for rows of ``(key, text_kind, body)``, whose texts are among those read."""
+        digests = materialize(texts.select(key, "text_kind", _digest()))
+        counts = join_lookup(digests, self.bags, TEXT).select(key, "text_kind", F.inline("bag"))
+        return join_lookup(counts, self.rarities, WORD).selectExpr(key, "word_id", "count * rarity AS weight")
+
+
+def measure_interests(reads: DataFrame, segmenter: Segmenter) -> Interests:
+    """Count the kept words of one ``(user_id, text_kind, body)`` row per text read.
+
+    Each distinct text is segmented once, and readers are joined to it by its digest.
     """
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    texts = with_words(reads.select("text_kind", "body").distinct(), lexicon)
-    words = texts.select("text_kind", digest, "words").withColumn("word", F.explode("words"))
-    counts = materialize(words.groupBy("text_kind", "digest", "word").count())
-    vocabulary, word = number_vocabulary(counts.select("text_kind", "word"), lexicon), ["text_kind", "word_id"]
-    meaningful = join_lookup(counts, vocabulary, ["text_kind", "word"])
-    bags = meaningful.groupBy("text_kind", "digest").agg(F.collect_list(F.struct("word_id", "count")).alias("bag"))
-
-    times_read = materialize(reads.groupBy("text_kind", digest, "user_id").agg(F.count("*").alias("times")))
+    texts = reads.select("text_kind", "body").distinct().select("*", _digest())
+    counts = materialize(segmenter.count_words(texts))
+    vocabulary = number_vocabulary(counts)
+    numbered = join_lookup(counts, vocabulary, ["text_kind", "word"])
+    bags = materialize(numbered.groupBy(TEXT).agg(F.collect_list(F.struct("word_id", "count")).alias("bag")))
+
+    times_read = materialize(reads.groupBy("text_kind", _digest(), "user_id").agg(F.count("*").alias("times")))
     totals = materialize(
-        join_lookup(spread(times_read, "user_id"), bags, ["text_kind", "digest"], skew_like=times_read)
+        join_lookup(spread(times_read, "user_id"), bags, TEXT, skew_like=times_read)
         .select("text_kind", "user_id", "times", F.inline("bag"))
-        .groupBy(*word, "user_id")
+        .groupBy(*WORD, "user_id")
         .agg(F.sum(F.col("times") * F.col("count")).alias("occurrences"))
     )
     readers = reads.select("user_id").distinct().count()
-    rarities = totals.groupBy(word).agg(F.log(readers / F.count("*")).alias("rarity")).join(vocabulary, word)
-    weight = (F.col("occurrences") * F.col("rarity")).alias("weight")
-    return join_lookup(totals, rarities, word).select("text_kind", "user_id", "word", "word_id", "occurrences", weight)
+    rarities = totals.groupBy(WORD).agg(F.log(readers / F.count("*")).alias("rarity")).join(vocabulary, WORD)
+    return Interests(bags, totals, materialize(rarities))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("body", 256)).alias("digest")

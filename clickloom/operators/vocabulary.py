@@ -1,12 +1,10 @@
-"""Words: counting them in spaced text, and numbering the meaningful ones of a segmented corpus."""
+"""Words: counting them in spaced text, and numbering those of a segmented corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.parsing import matches
-from clickloom.operators.joins import join_unskewed
 from clickloom.operators.ranking import number_rows
 from clickloom.sizing import spread
 
@@ -14,13 +12,6 @@ from clickloom.sizing import spread
 WHITESPACE = r"[ \t\n\r\f]"
 SPACES_AND_LINE_BREAKS = r"[ \n\r]"
 
-# Word classes that say nothing about a topic: particles, interjections, adverbs, punctuation, foreign words.
-STOP_TAGS = ("x", "zg", "uj", "ul", "e", "d", "uz", "y", "w", "en")
-
-# Tokens that are noise: a lone letter, digit or space, a two-digit number, a percentage or a decimal.
-NOISE = r"[a-zA-Z0-9\sμξγπрукнвш]|\d\d|\d*%|\d*\.\d*%?"
-DELETE_CHARACTER = "\x7f"
-
 
 def count_words(texts: DataFrame, separators: str = WHITESPACE) -> DataFrame:
     """How often each word occurs in the ``text`` column. Case and attached punctuation matter."""
@@ -34,17 +25,9 @@ def count_letters(words: DataFrame) -> DataFrame:
     return letters.groupBy("letter").agg(F.count("*").alias("occurrences"))
 
 
-def meaningful_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Those distinct words that are not noise and have no lexicon entry as a stop word or in a stop class."""
-    word = F.col("word")
-    stop_words = lexicon.where(F.col("is_stop") | F.col("tag").isin(*STOP_TAGS)).select("word").distinct()
-    tidy = words.where(~matches(word, NOISE) & ~word.startswith(DELETE_CHARACTER))
-    return join_unskewed(tidy, stop_words, ["word"], "left_anti").select(words.columns)
-
-
-def number_vocabulary(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Number the distinct meaningful words of each ``text_kind`` from 0, in code point order."""
-    numbered = number_rows(meaningful_words(words.distinct(), lexicon), ["text_kind", "word"], "number")
+def number_vocabulary(words: DataFrame) -> DataFrame:
+    """Number the distinct words of each ``text_kind`` from 0, in code point order."""
+    numbered = number_rows(words.select("text_kind", "word").distinct(), ["text_kind", "word"], "number")
     one_per_kind = numbered.rows.groupBy("text_kind").agg(F.min("number").alias("start"))
     word_id = (F.col("number") - F.col("start")).alias("word_id")
     return numbered.rows.join(F.broadcast(one_per_kind), "text_kind").select("text_kind", "word", word_id)

@@ -9,8 +9,8 @@ from clickloom.concurrency import run_each
 from clickloom.functions.formatting import delimited_line, single_line
 from clickloom.models.similar_readers import ORDERS, similar_readers
 from clickloom.operators import article_texts
-from clickloom.operators.dictionary import segment
-from clickloom.operators.interests import reader_interests
+from clickloom.operators.interests import measure_interests
+from clickloom.operators.segmentation import STOP_TAGS, STRAY_VOWELS, Segmenter, Tokenizer
 from clickloom.operators.vocabulary import number_vocabulary
 from clickloom.plans.news.site import read_visits
 from clickloom.sources.inputs import read_input
@@ -33,18 +33,44 @@ def distinct_article_texts(spark: SparkSession, source: str, output: str | None
     return texts
 
 
-def build_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def build_vocabulary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tokenizer: Tokenizer | None = None,
+    stop_words: tuple[str, ...] = (),
+    stop_tags: tuple[str, ...] = STOP_TAGS,
+) -> DataFrame:
     """Segment titles and contents into words, and write a numbered vocabulary of the meaningful ones for each kind.
 
-    The log repeats an article on every visit, so texts are made distinct before they are segmented.
+    The words are those of the lexicon, or whatever your own ``tokenizer`` finds. ``stop_words`` go as well as those
+    that the lexicon marks. The log repeats an article on every visit, so texts are made distinct first.
     """
-    lexicon = read_input(spark, source, "lexicon")
-    words = segment(article_texts.distinct_texts(read_visits(spark, source)), "text_kind", lexicon)
-    vocabulary = number_vocabulary(words, lexicon)
-    line = delimited_line(vocabulary.select("word_id", "word").schema, TAB)
-    folder = output_folder(spark, output, "build_vocabulary")
-    write_lines(vocabulary, line, f"{folder}/vocabulary", split_by=["text_kind"])
-    return vocabulary
+    segmenter = Segmenter(read_input(spark, source, "lexicon"), tokenizer, stop_words, stop_tags)
+    words = segmenter.count_words(article_texts.distinct_texts(read_visits(spark, source)))
+    return _write_vocabulary(words, output_folder(spark, output, "build_vocabulary"))
+
+
+def segment_and_tag_texts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tokenizer: Tokenizer | None = None,
+    stop_words: tuple[str, ...] = STRAY_VOWELS,
+    stop_tags: tuple[str, ...] = STOP_TAGS,
+) -> DataFrame:
+    """Write every word of the distinct titles and contents with its position and tags, and a vocabulary of those kept.
+
+    Runs of letters that the lexicon lacks, such as new names, are words too. A text goes by the first visit to it.
+    """
+    folder = output_folder(spark, output, "segment_and_tag_texts")
+    segmenter = Segmenter(read_input(spark, source, "lexicon"), tokenizer, stop_words, stop_tags)
+    texts = article_texts.first_readings(read_visits(spark, source))
+    words = write_table(segmenter.tag_words(texts), f"{folder}/words")
+    _write_vocabulary(words.where("kept"), folder)
+    return words
 
 
 def reader_text_segments(
@@ -83,14 +109,31 @@ def reader_text_profiles(
     return article_texts.join_segments(stored)
 
 
-def extract_reader_interests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def extract_reader_interests(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tokenizer: Tokenizer | None = None,
+    stop_words: tuple[str, ...] = (),
+    stop_tags: tuple[str, ...] = STOP_TAGS,
+) -> DataFrame:
     """Write each reader's interests as weighted words, from the titles and from the contents read, in a folder each."""
-    reads, lexicon = article_texts.texts_read(read_visits(spark, source)), read_input(spark, source, "lexicon")
+    segmenter = Segmenter(read_input(spark, source, "lexicon"), tokenizer, stop_words, stop_tags)
+    interests = measure_interests(article_texts.texts_read(read_visits(spark, source)), segmenter)
     folder = output_folder(spark, output, "extract_reader_interests")
-    return write_table(reader_interests(reads, lexicon), f"{folder}/interests", ["text_kind"])
+    return write_table(interests.of_readers(), f"{folder}/interests", ["text_kind"])
 
 
 def find_similar_readers(spark: SparkSession, source: str, *, count: int = 10, orders: int = ORDERS) -> DataFrame:
     """Find the readers whose content interests are nearest to each reader's. More ``orders`` miss fewer of them."""
     contents = article_texts.texts_read(read_visits(spark, source)).where(F.col("text_kind") == "content")
-    return similar_readers(reader_interests(contents, read_input(spark, source, "lexicon")), count, orders)
+    interests = measure_interests(contents, Segmenter(read_input(spark, source, "lexicon")))
+    return similar_readers(interests.of_readers(), count, orders)
+
+
+def _write_vocabulary(words: DataFrame, folder: str) -> DataFrame:
+    vocabulary = number_vocabulary(words)
+    line = delimited_line(vocabulary.select("word_id", "word").schema, TAB)
+    write_lines(vocabulary, line, f"{folder}/vocabulary", split_by=["text_kind"])
+    return vocabulary

@@ -20,18 +20,47 @@ alternatives AS (
 )
 """
 
-VOCABULARY = rf"""
+IS_KEPT = r"""
+word NOT IN (SELECT word FROM lexicon WHERE is_stop OR tag IN ('x', 'zg', 'uj', 'ul', 'e', 'd', 'uz', 'y', 'w', 'en'))
+AND NOT starts_with(word, chr(127))
+AND NOT regexp_full_match(word, '[a-zA-Z0-9\s\vμξγπрукнвш]|\d\d|\d*%|\d*\.\d*%?')
+"""
+
+VOCABULARY = f"""
 WITH {ALTERNATIVES},
 words AS (
     SELECT DISTINCT text_kind, unnest(regexp_extract_all(body, longest_first)) AS word
     FROM ({DISTINCT_TEXTS}), alternatives
 )
 SELECT text_kind, word, row_number() OVER (PARTITION BY text_kind ORDER BY word) - 1 AS word_id
-FROM words
-WHERE word NOT IN (SELECT word FROM lexicon
-                   WHERE is_stop OR tag IN ('x', 'zg', 'uj', 'ul', 'e', 'd', 'uz', 'y', 'w', 'en'))
-  AND NOT starts_with(word, chr(127))
-  AND NOT regexp_full_match(word, '[a-zA-Z0-9\s\vμξγπрукнвш]|\d\d|\d*%|\d*\.\d*%?')
+FROM words WHERE {IS_KEPT}
+"""
+
+TAGGED_WORDS = rf"""
+WITH {ALTERNATIVES},
+texts AS (
+    SELECT 'title' AS text_kind, min(seq) AS first_seq, news_title AS body FROM news_visits GROUP BY ALL
+    UNION ALL
+    SELECT 'content', min(seq), news_content FROM news_visits GROUP BY ALL
+),
+pieces AS (
+    SELECT text_kind, first_seq, unnest(cut) AS piece, generate_subscripts(cut, 1) AS number
+    FROM (SELECT *, regexp_extract_all(body, concat(longest_first || '|', '(?s:.)')) AS cut FROM texts, alternatives)
+),
+placed AS (
+    SELECT *, 1 + sum(length(piece)) OVER so_far - length(piece) AS start_at,
+           count(*) FILTER (listed OR NOT is_letter) OVER so_far AS run
+    FROM (SELECT *, piece IN (SELECT word FROM lexicon) AS listed, regexp_full_match(piece, '\pL') AS is_letter
+          FROM pieces)
+    WINDOW so_far AS (PARTITION BY text_kind, first_seq ORDER BY number)
+),
+words AS (
+    SELECT text_kind, first_seq, min(start_at)::INTEGER AS start_at, string_agg(piece, '' ORDER BY number) AS word,
+           listed
+    FROM placed WHERE listed OR is_letter GROUP BY text_kind, first_seq, run, listed
+)
+SELECT words.*, coalesce(tags, []) AS tags, {IS_KEPT} AND word NOT IN ('ê', 'é', 'è', 'á', 'à', 'í', 'ü', 'ú') AS kept
+FROM words LEFT JOIN (SELECT word, list_sort(list_distinct(list(tag))) AS tags FROM lexicon GROUP BY word) USING (word)
 """
 
 READER_INTERESTS = f"""

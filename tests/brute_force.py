@@ -34,3 +34,17 @@ def dense_matrix(cells: dict[tuple[int, int], float]) -> np.ndarray:
     matrix = np.zeros((rows.max() + 1, columns.max() + 1))
     matrix[rows, columns] = list(cells.values())
     return matrix
+
+
+def scan_pieces(text: str, words: set[str]) -> list[tuple[int, str]]:
+    """A text as its longest listed words, the runs of letters between them and single others, with their positions."""
+    pieces, at, in_run, longest = [], 0, False, max(map(len, words), default=0)
+    while at < len(text):
+        word = next((text[at:end] for end in range(at + longest, at, -1) if text[at:end] in words), None)
+        was_in_run, in_run = in_run, not word and text[at].isalpha()
+        if was_in_run and in_run:
+            pieces[-1] = pieces[-1][0], pieces[-1][1] + text[at]
+        else:
+            pieces.append((at + 1, word or text[at]))
+        at += len(word or text[at])
+    return pieces

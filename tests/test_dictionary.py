@@ -1,18 +1,25 @@
+import random
+
 import pytest
 
 from clickloom.operators import dictionary
 from clickloom.operators.article_texts import distinct_texts
 from clickloom.sources.tables import read_table
+from tests.brute_force import scan_pieces
 from tests.support import rows_of, sample_data
 
-small_and_large = pytest.mark.parametrize("limit", [100, 0], ids=["in the plan", "joined"])
+small_and_large = pytest.mark.parametrize("limit", [1_000, 0], ids=["in the plan", "joined"])
+
+
+def distinct_words(texts, key, lexicon, limit):
+    return dictionary.with_words(texts, lexicon, limit).selectExpr(key, "explode(array_distinct(words))")
 
 
 @small_and_large
 def test_the_longest_word_wins_and_hides_those_that_overlap_it(table, limit):
     words = ["北京", "北京大学", "大学生", "生", "𠀀𠀁", "ab", "abcd", "\n生", "北京", ""]
     texts = [(1, "北京大学生"), (2, "x大学生𠀀𠀁𠀀"), (3, "abcAB\n生abc"), (4, None), (5, ""), (6, "。")]
-    found = dictionary.segment(table(texts, "id int, body string"), "id", table(zip(words), "word string"), limit)
+    found = distinct_words(table(texts, "id int, body string"), "id", table(zip(words), "word string"), limit)
     assert rows_of(found) == [(1, "北京大学"), (1, "生"), (2, "大学生"), (2, "𠀀𠀁"), (3, "\n生"), (3, "ab")]
 
 
@@ -25,5 +32,24 @@ def test_nested_and_overlapping_terms_all_count(table, limit):
 
 def test_both_ways_segment_whole_articles_alike(spark):
     visits, lexicon = (read_table(spark, sample_data("sf0.001"), name) for name in ("news_visits", "lexicon"))
-    sent, joined = (dictionary.segment(distinct_texts(visits), "text_kind", lexicon, limit) for limit in (10**6, 0))
+    sent, joined = (distinct_words(distinct_texts(visits), "text_kind", lexicon, limit) for limit in (10**6, 0))
     assert rows_of(sent) == rows_of(joined) != []
+
+
+@small_and_large
+def test_no_word_is_too_long_or_too_deeply_nested(table, limit):
+    long_word = "".join(map(chr, range(0x4E00, 0x4E00 + 800)))
+    lexicon = table(zip([long_word, long_word[:400], *("a" * length for length in range(1, 600, 2))]), "word string")
+    texts = table([(1, f"{long_word}{long_word[:-1]}"), (2, "a" * 640)], "id int, body string")
+    found = dictionary.with_words(texts, lexicon, limit).select("id", "words")
+    assert rows_of(found) == [(1, [long_word, long_word[:400]]), (2, ["a" * 599, "a" * 41])]
+
+
+@small_and_large
+@pytest.mark.parametrize("words", [[], ["ab", "abc", "b", "c1", "1 ", "文𠀀", "\n"]], ids=["no words", "overlapping"])
+def test_slots_hold_the_pieces_of_a_plain_scan(table, limit, words):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("abc1 文𠀀é\u0301\n", k=length)) for length in range(60)] + ["é" * 50_000]
+    cut = dictionary.with_slots(table(enumerate(texts), "id int, body string"), table(zip(words), "word string"), limit)
+    found = [[(at, piece) for at, piece in enumerate(slots, 1) if piece] for *_, slots in rows_of(cut)]
+    assert found == [scan_pieces(text, set(words)) for text in texts]

@@ -71,7 +71,7 @@ def test_events_meet_the_catalog_only_if_that_needs_no_shuffle(
 @pytest.mark.parametrize("limit", [50_000, 0], ids=["one pattern", "joined"])
 def test_segmentation_stays_in_the_jvm(spark, awkward, limit):
     texts, lexicon = distinct_texts(read_visits(spark, awkward)), read_table(spark, awkward, "lexicon")
-    plan = plan_of(dictionary.segment(texts, "text_kind", lexicon, limit))
+    plan = "".join(plan_of(cut(texts, lexicon, limit)) for cut in (dictionary.with_words, dictionary.with_slots))
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas"))
 
 
