@@ -25,6 +25,6 @@ def bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def each_bucket(buckets: int) -> Column:
+def each_bucket(buckets: int | Column) -> Column:
     """Generate the numbers 0 to ``buckets - 1``, one row each."""
     return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))

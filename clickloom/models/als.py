@@ -1,130 +1,96 @@
-"""Fitting factor models by alternating least squares, for any 64-bit ids and however skewed the ratings are.
+"""Fitting factor models by alternating least squares, for any 64-bit ids.
 
-Spark ML's ALS keeps all ratings of a user or item in one task, so it cannot take one that holds a third of a large
-table. Here the ratings are cut into blocks of bounded size once for each side, with hot keys spread over several.
-A half-step (``als_step``) is then a single shuffle of factors. The starting factors are hashes of the ids, so the
-fit does not depend on the number of blocks.
+The ``blocked`` solver is Spark ML's, on ids that are numbered densely first. It keeps all ratings of a user or item
+in one task. Where one holds too many for that, choose the ``salted`` solver, which is slower and has no such limit.
+Both minimise the same loss.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from typing import Literal
 
-import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_each
-from clickloom.functions.hashing import each_bucket, uniform
-from clickloom.models.als_step import FACTORS, GRAM, RATING_COLUMNS, RATING_SUMS, HalfStep, pack_block
-from clickloom.models.block_exchange import deliver, groups_to_tables, to_rows, to_tables
+from clickloom.concurrency import run_all, run_each
 from clickloom.models.factors import AlsSettings, FactorModel
+from clickloom.models.salted_als import SaltedRatings
 from clickloom.operators.joins import join_lookup, join_unskewed
+from clickloom.operators.ranking import Numbered, index_ids
 from clickloom.sizing import tasks_for
+from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
 
-LEAST_RATINGS_PER_BLOCK = 25_000
-MOST_RATINGS_PER_BLOCK = 4_000_000
+Solver = Literal["blocked", "salted"]
 
-# The messages are checkpointed this often, so a lost executor costs at most that many iterations.
-ITERATIONS_PER_CHECKPOINT = 10
+# Every iteration sends each user's factors to all item blocks that the user has rated in, and the other way round.
+# So small inputs get few blocks, and as users far outnumber items, item blocks are the costlier kind.
+LEAST_RATINGS_PER_USER_BLOCK = 100_000
+LEAST_RATINGS_PER_ITEM_BLOCK = 400_000
+MOST_RATINGS_PER_BLOCK = 20_000_000
 
 
 @dataclass(frozen=True)
-class TrainingRatings:
-    """One stored row per user and item: the sums that the loss depends on, and its block on either side."""
+class IndexedRatings:
+    """Stored ratings under the dense 32-bit ids that Spark ML needs."""
 
     item: str
-    pairs: DataFrame
-    blocks: int
+    rows: DataFrame
+    count: int
+    nonzero: int
+    users: Numbered
+    items: Numbered
+
+    @classmethod
+    def of(cls, ratings: DataFrame, item: str) -> IndexedRatings:
+        users, items, counts = run_all(
+            ratings.sparkSession,
+            lambda: index_ids(ratings, "user_id", "user"),
+            lambda: index_ids(ratings, item, "item"),
+            ratings.agg(F.count("*"), F.count_if(F.col("rating") != 0)).first,
+        )
+        indexed = join_lookup(join_lookup(ratings, items.rows, [item]), users.rows, ["user_id"], skew_like=ratings)
+        rows = indexed.selectExpr("int(user) AS user", "int(item) AS item", "float(rating) AS rating")
+        return cls(item, materialize(rows), *counts, users, items)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        return self.fit_all([settings])[0]
-
-    def fit_all(self, grid: Sequence[AlsSettings]) -> list[FactorModel]:
-        """Fit all settings in the same passes. Those that differ only in their iterations share one fit."""
-        models = list(dict.fromkeys(replace(settings, iterations=0) for settings in grid))
-        stops = {settings.iterations for settings in grid}
-        if min(stops) < 1:
-            raise ValueError("a fit needs at least one iteration")
-        step, results = HalfStep(models, self.blocks), {}
-        start = (uniform(["id"], model.seed, f"factor {at}") - 0.5 for model in models for at in range(model.factors))
-        users = self.pairs.select(F.col("user").alias("id")).distinct()
-        from_users = self._announce("user", users.withColumn("numbers", F.array(*start)), step)
-
-        by_user, by_item = self._side("user", "item").persist(), self._side("item", "user").persist()
-        try:
-            for iteration in range(1, max(stops) + 1):
-                from_items = self._half_step(by_item, from_users, step)
-                from_users = self._half_step(by_user, from_items, step)
-                if iteration in stops:
-                    results |= {(iteration, "item"): from_items, (iteration, "user"): from_users}
-                if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                    from_users.checkpoint()
-                    from_users.count()
-            spark = self.pairs.sparkSession
-            tables = dict(zip(results, run_each(spark, lambda sent: _factors(spark, sent, step), results.values())))
-        finally:
-            by_user.unpersist()
-            by_item.unpersist()
-
-        offsets = dict(zip(models, accumulate((model.factors for model in models), initial=0)))
-
-        def model_of(settings: AlsSettings) -> FactorModel:
-            own = F.slice("factors", offsets[replace(settings, iterations=0)] + 1, settings.factors)
-            (users, user_count), (items, item_count) = (tables[settings.iterations, side] for side in ("user", "item"))
-            users = users.select(F.col("id").alias("user_id"), own.alias("user_factors"))
-            items = items.select(F.col("id").alias(self.item), own.alias("item_factors"))
-            return FactorModel(self.item, settings, users, items, user_count, item_count)
-
-        return list(map(model_of, grid))
-
-    def fit_users(self, model: FactorModel) -> FactorModel:
-        """The model's items with the best factors for these users. All rated items must be in the model."""
-        step = HalfStep([model.settings], self.blocks)
-        items = model.items.select(F.col(model.item).alias("id"), F.col("item_factors").alias("numbers"))
-        solved = self._half_step(self._side("user", "item"), self._announce("item", items, step), step)
-        users, count = _factors(self.pairs.sparkSession, solved, step)
-        return replace(model, users=users.toDF("user_id", "user_factors"), user_count=count)
-
-    def _side(self, own: str, other: str) -> RDD:
-        """The chunks of side ``own``, in their blocks."""
-        columns = self.pairs.select(f"{own}_block", own, other, f"{other}_block", f"{own}_share", *RATING_SUMS)
-        chunks = groups_to_tables(columns.toDF("block", *RATING_COLUMNS).groupBy("block"), pack_block)
-        return deliver(chunks, self.blocks)
-
-    def _half_step(self, side: RDD, messages: RDD, step: HalfStep) -> RDD:
-        """Both are partitioned alike, so their union brings a block's chunks and messages together in place."""
-
-        def run(received: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
-            chunks, inbox = [], []
-            for _, table in received:
-                (chunks if "chunk" in table.column_names else inbox).append(table)
-            if chunks:
-                yield step.run(pa.concat_tables(chunks), _merged(inbox))
-
-        return deliver(side.union(messages).mapPartitions(run), self.blocks)
-
-    def _announce(self, side: str, factors: DataFrame, step: HalfStep) -> RDD:
-        """The messages that tell the other side's blocks of these ``(id, numbers)``."""
-        factors = factors.withColumn("numbers", F.col("numbers").cast("array<double>"))
-        readers = self.pairs.select(side, "item_block" if side == "user" else "user_block").distinct()
-        messages = join_unskewed(readers.toDF("id", "block"), factors, ["id"]).withColumn("kind", F.lit(FACTORS))
-        if any(model.implicit for model in step.models):
-
-            def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                blocks = (batch["numbers"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
-                if parts := list(map(step.gram, blocks)):
-                    yield pa.record_batch({"numbers": [sum(parts)]})
-
-            parts = factors.mapInArrow(gram, "numbers array<double>")
-            everywhere = {"block": each_bucket(self.blocks), "kind": F.lit(GRAM), "id": F.lit(0)}
-            messages = messages.unionByName(parts.withColumns(everywhere))
-        return deliver(to_tables(messages.selectExpr("block", "kind", "array(id) AS ids", "numbers")), self.blocks)
+        """Spark ML checkpoints to the shared folder as it goes, so a lost executor costs only a few iterations.
+
+        An implicit rating of 0 says no more than a missing one, so it is left out, and ids with no other get zeros.
+        """
+        spark = self.rows.sparkSession
+        rows, count = (self.rows.where("rating != 0"), self.nonzero) if settings.implicit else (self.rows, self.count)
+        if count:
+            fitted = ALS(
+                rank=settings.factors,
+                maxIter=settings.iterations,
+                regParam=settings.regularisation,
+                implicitPrefs=settings.implicit,
+                alpha=settings.confidence,
+                seed=settings.seed,
+                numUserBlocks=tasks_for(spark, count, LEAST_RATINGS_PER_USER_BLOCK, MOST_RATINGS_PER_BLOCK),
+                numItemBlocks=tasks_for(spark, count, LEAST_RATINGS_PER_ITEM_BLOCK, MOST_RATINGS_PER_BLOCK),
+            ).fit(rows)
+            of_users, of_items = fitted.userFactors, fitted.itemFactors
+        else:
+            of_users = of_items = literal_table(spark, [], "id int, features array<float>")
+
+        def store(factors: DataFrame, ids: Numbered, side: str) -> DataFrame:
+            named = ids.rows.join(factors.toDF(side, f"{side}_factors"), side, "left").drop(side)
+            return materialize(named.withColumn(f"{side}_factors", _or_zeros(f"{side}_factors", settings)))
+
+        users, items = run_all(
+            spark, lambda: store(of_users, self.users, "user"), lambda: store(of_items, self.items, "item")
+        )
+        return FactorModel(self.item, settings, users, items, self.users.count, self.items.count)
+
+
+TrainingRatings = IndexedRatings | SaltedRatings
+
+SOLVERS = {"blocked": IndexedRatings, "salted": SaltedRatings}
 
 
 @dataclass(frozen=True)
@@ -135,24 +101,11 @@ class Trial:
     validation_rmse: float | None
 
 
-def prepare_ratings(ratings: DataFrame, item: str, most_per_block: int = MOST_RATINGS_PER_BLOCK) -> TrainingRatings:
-    """Get ``(user_id, <item>, rating)`` rows ready for any number of fits. This is where hot keys are found."""
-    rating = F.col("rating").cast("double")
-    sums = F.count("*").cast("double"), F.count_if(rating > 0).cast("double"), F.sum(rating), F.sum(F.abs(rating))
-    keys = F.col("user_id").alias("user"), F.col(item).alias("item")
-    pairs = placed = materialize(ratings.groupBy(*keys).agg(*sums).toDF("user", "item", *RATING_SUMS))
-    count = pairs.count()
-    blocks = tasks_for(ratings.sparkSession, count, LEAST_RATINGS_PER_BLOCK, most_per_block)
-    fair_share = max(1, math.ceil(count / blocks))
-
-    for own, other in (("user", "item"), ("item", "user")):
-        # Fewer keys than there are blocks can exceed a block's fair share, which bounds the broadcast.
-        hot = pairs.groupBy(own).count().where(F.col("count") > fair_share)
-        part = F.pmod(F.xxhash64(other), F.coalesce(F.ceil(F.col("count") / fair_share), F.lit(1)))
-        block, share = F.pmod(F.hash(own) + part, F.lit(blocks)).cast("int"), F.coalesce(1 / F.col("count"), F.lit(0.0))
-        placed = placed.join(F.broadcast(hot), own, "left")
-        placed = placed.withColumns({f"{own}_block": block, f"{own}_share": share}).drop("count")
-    return TrainingRatings(item, materialize(placed), blocks)
+def prepare_ratings(ratings: DataFrame, item: str, solver: Solver = "blocked") -> TrainingRatings:
+    """Get ``(user_id, <item>, rating)`` rows ready for any number of fits. They are read several times."""
+    if solver not in SOLVERS:
+        raise ValueError(f"the solver must be one of {tuple(SOLVERS)}, not {solver!r}")
+    return SOLVERS[solver].of(ratings, item)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
@@ -161,7 +114,9 @@ def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
     Ratings of items that the model lacks are left out, and so are users who have no others.
     """
     known = join_lookup(ratings, model.items.select(model.item), [model.item], "left_semi")
-    return prepare_ratings(known, model.item).fit_users(model)
+    solved = SaltedRatings.of(known, model.item).best_factors("user", model.items, model.settings)
+    users = materialize(solved.toDF("user_id", "user_factors"))
+    return replace(model, users=users, user_count=users.count())
 
 
 def extend_to_all(model: FactorModel, ratings: DataFrame) -> FactorModel:
@@ -172,9 +127,8 @@ def extend_to_all(model: FactorModel, ratings: DataFrame) -> FactorModel:
 
     def with_zeros(factors: DataFrame) -> DataFrame:
         key, vector = factors.columns
-        zeros = F.array_repeat(F.lit(0).cast("float"), model.settings.factors)
         everyone = join_unskewed(ratings.select(key).distinct(), factors, [key], "left")
-        return materialize(everyone.withColumn(vector, F.coalesce(vector, zeros)))
+        return materialize(everyone.withColumn(vector, _or_zeros(vector, model.settings)))
 
     newcomers = fold_in(model, join_lookup(ratings, model.users.select("user_id"), ["user_id"], "left_anti"))
     users, items = run_each(ratings.sparkSession, with_zeros, [model.users.union(newcomers.users), model.items])
@@ -182,8 +136,13 @@ def extend_to_all(model: FactorModel, ratings: DataFrame) -> FactorModel:
 
 
 def search_grid(training: TrainingRatings, validation: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
-    """Fit all settings together and measure each model on the validation ratings."""
-    return run_each(validation.sparkSession, lambda model: Trial(model, model.rmse(validation)), training.fit_all(grid))
+    """Fit all settings side by side and measure each model on the validation ratings."""
+
+    def try_settings(settings: AlsSettings) -> Trial:
+        model = training.fit(settings)
+        return Trial(model, model.rmse(validation))
+
+    return run_each(validation.sparkSession, try_settings, grid)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -191,18 +150,5 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=lambda trial: (trial.validation_rmse is None, trial.validation_rmse, trial.model.settings))
 
 
-def _factors(spark: SparkSession, messages: RDD, step: HalfStep) -> tuple[DataFrame, int]:
-    """The stored ``(id, factors)`` of the side that sent the messages, and their number."""
-
-    def read(received: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
-        if inbox := [table for _, table in received]:
-            ids, factors, _ = step.receive(_merged(inbox))
-            yield pa.table({"id": ids, "factors": list(factors.astype("float32"))})
-
-    copies = to_rows(spark, messages.mapPartitions(read), "id bigint, factors array<float>")
-    table = materialize(copies.dropDuplicates(["id"]))
-    return table, table.count()
-
-
-def _merged(inbox: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(inbox).combine_chunks()
+def _or_zeros(factors: str, settings: AlsSettings) -> Column:
+    return F.coalesce(factors, F.array_repeat(F.lit(0).cast("float"), settings.factors))

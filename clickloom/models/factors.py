@@ -31,6 +31,10 @@ class AlsSettings:
     confidence: float = 1.0
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError("a fit needs at least one iteration")
+
     def grid(self, **choices: Sequence) -> list[AlsSettings]:
         """These settings with every combination of the choices."""
         return [replace(self, **dict(zip(choices, values))) for values in product(*choices.values())]

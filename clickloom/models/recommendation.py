@@ -1,66 +1,101 @@
 """Exact rankings of each user's unseen items under a factor model.
 
-Users are cut into shards and items into blocks. One task scores a shard against a block as a matrix product,
-masks what its users have seen, and reduces the scores on the spot, so no row is ever made per user and item, and
-the size of a task does not depend on the size of either table.
+Users are cut into shards and items into blocks. One task takes a shard and a block, masks what its users have seen,
+and reduces the scores on the spot, so no row is ever made per user and item, and the size of a task does not depend
+on the size of either table.
+
+For top lists the blocks go from the longest item vectors to the shortest. A score is at most the product of two
+norms, so a user is not even sent to a block that cannot improve the list found so far, and within a block
+``top_scores`` stops at the same bound.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.functions.hashing import bucket
 from clickloom.models.factors import FactorModel
-from clickloom.operators.ranking import top_per_group
+from clickloom.models.top_scores import LARGEST_SLICE, ROUNDING, ItemsByNorm, seen_places
+from clickloom.operators.joins import join_unskewed
+from clickloom.operators.ranking import number_rows, top_per_group
 from clickloom.operators.tiles import Tiling
 from clickloom.sizing import tasks_for
+from clickloom.workspace import materialize
 
 ITEMS_PER_BLOCK = 50_000
 LEAST_USERS_PER_SHARD = 2_000
 MOST_USERS_PER_SHARD = 200_000
 SCORES_IN_MEMORY = 1 << 21
 
-# Maps some users, a block's ascending item ids and their scores (minus infinity where seen) to output columns.
-Reducer = Callable[[pa.Table, np.ndarray, np.ndarray], list[np.ndarray]]
+# After each pass, this many times as many blocks have been searched as before it.
+BLOCK_GROWTH = 8
+
+# Maps a shard of users and a block of items, neither of them empty, to batches of output columns.
+TileScorer = Callable[[pa.Table, pa.Table], Iterator[list[np.ndarray]]]
 
 
 def recommend(
-    model: FactorModel, seen: DataFrame, count: int, users: DataFrame | None = None, block_size: int = ITEMS_PER_BLOCK
+    model: FactorModel,
+    seen: DataFrame,
+    count: int,
+    users: DataFrame | None = None,
+    block_size: int = ITEMS_PER_BLOCK,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """The ``count`` best items outside ``seen`` for every user of the model, or only for ``users``.
 
-    Gives ``(user_id, place, <item>, score)``; the smaller item id wins a tie.
+    Gives ``(user_id, place, <item>, score)``; the smaller item id wins a tie. The number of pairs whose score had to
+    be computed is added to ``scored``.
     """
-
-    def best_in_block(shard: pa.Table, item_ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        rows, picks = np.arange(len(shard)), []
-        for _ in range(min(count, len(item_ids))):
-            best = scores.argmax(axis=1)
-            picks.append((shard["user_id"].to_numpy(), item_ids[best], scores[rows, best]))
-            scores[rows, best] = -np.inf
-        user, item, score = map(np.concatenate, zip(*picks))
-        unseen = score > -np.inf
-        return [user[unseen], item[unseen], score[unseen]]
-
     if count < 1:
         raise ValueError("a recommendation list needs at least one place")
     item = model.item
+
+    def best_in_tile(shard: pa.Table, offered: pa.Table) -> Iterator[list[np.ndarray]]:
+        items = ItemsByNorm(offered[item].to_numpy(), _matrix(offered["item_factors"]))
+        for some in _in_steps(shard, SCORES_IN_MEMORY // LARGEST_SLICE):
+            factors, bars = _matrix(some["user_factors"]), some["bar"].to_numpy()
+            ids, scores = items.best(factors, seen_places(some, items.ids), bars, count)
+            rows, places = np.nonzero(scores > -np.inf)
+            yield [some["user_id"].to_numpy()[rows], ids[rows, places], scores[rows, places]]
+        if scored is not None:
+            scored.add(items.scored)
+
+    def search(seekers: DataFrame, size: int, first: int, blocks: int) -> DataFrame:
+        """Each seeker meets as many of the ``blocks`` from ``first`` on as its ``reach`` says."""
+        offered = by_norm.withColumn("block", F.col("block") - first).where(F.col("block").between(0, blocks - 1))
+        placed = seen.select("user_id", item).join(offered.select(item, "block"), item)
+        tiling = Tiling(_shards(seekers, size), blocks)
+        sides = tiling.user_side(seekers, placed, item, F.col("reach")), tiling.item_side(offered)
+        return score_tiles(*sides, best_in_tile, f"user_id bigint, {item} bigint, score double")
+
+    def leaders(shortlists: DataFrame) -> DataFrame:
+        return top_per_group(shortlists, ["user_id"], [F.desc("score"), item], count)
+
+    audience, size = model.users, model.user_count
     if users is not None:
-        model = replace(model, users=model.users.join(users, "user_id", "left_semi"), user_count=users.count())
-    schema = f"user_id bigint, {item} bigint, score double"
-    shortlists = _score_tiles(model, model.users, seen, best_in_block, schema, block_size)
-    placed = top_per_group(shortlists, ["user_id"], [F.desc("score"), item], count)
-    return placed.select("user_id", "place", item, "score")
+        audience, size = audience.join(users, "user_id", "left_semi"), users.count()
+    by_norm, ceilings = _blocks_by_norm(model, block_size)
+    found, first = search(audience.withColumns({"bar": F.lit(-math.inf), "reach": F.lit(1)}), size, 0, 1), 1
+
+    while ahead := ceilings[first : first * BLOCK_GROWTH]:
+        lists = materialize(leaders(found))
+        audience, found = materialize(_with_reach(audience, lists, count, ahead)), lists.drop("place")
+        size, reach = audience.agg(F.count("*"), F.max("reach")).first()
+        if not size:
+            break
+        found, first = found.unionByName(search(audience, size, first, reach)), first * BLOCK_GROWTH
+    return leaders(found).select("user_id", "place", item, "score")
 
 
 def place_targets(
@@ -72,49 +107,67 @@ def place_targets(
     """
     item = model.item
 
-    def count_better(shard: pa.Table, item_ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        target = shard[item].to_numpy()[:, None]
-        bar = shard["prediction"].to_numpy().astype(np.float32)[:, None]
-        better = ((scores > bar) & (item_ids != target)) | ((scores == bar) & (item_ids < target))
-        return [shard["user_id"].to_numpy(), better.sum(axis=1)]
+    def count_better(shard: pa.Table, offered: pa.Table) -> Iterator[list[np.ndarray]]:
+        item_ids, item_factors = offered[item].to_numpy(), _matrix(offered["item_factors"])
+        for some in _in_steps(shard, max(1, SCORES_IN_MEMORY // len(item_ids))):
+            scores = (_matrix(some["user_factors"]) @ item_factors.T).astype(np.float32)
+            scores[seen_places(some, item_ids)] = -np.inf
+            target, bar = some[item].to_numpy()[:, None], some["prediction"].to_numpy().astype(np.float32)[:, None]
+            better = ((scores > bar) & (item_ids != target)) | ((scores == bar) & (item_ids < target))
+            yield [some["user_id"].to_numpy(), better.sum(axis=1)]
 
     pair = ["user_id", item]
     unseen_targets = targets.select(pair).join(seen.select(pair).distinct(), pair, "left_anti")
     audience = model.predict(unseen_targets).join(model.users, "user_id")
-    counts = _score_tiles(model, audience, seen, count_better, "user_id bigint, better bigint", block_size)
+    tiling = Tiling(_shards(audience, model.user_count), max(1, math.ceil(model.item_count / block_size)))
+    placed, offered = (rows.withColumn("block", bucket(item, tiling.blocks)) for rows in (seen, model.items))
+    sides = tiling.user_side(audience, placed, item), tiling.item_side(offered)
+    counts = score_tiles(*sides, count_better, "user_id bigint, better bigint")
     return counts.groupBy("user_id").agg((F.sum("better") + 1).alias("place"))
 
 
-def _score_tiles(
-    model: FactorModel, audience: DataFrame, seen: DataFrame, reducer: Reducer, schema: str, block_size: int
-) -> DataFrame:
-    item, output = model.item, to_arrow_schema(StructType.fromDDL(schema))
-    blocks = max(1, math.ceil(model.item_count / block_size))
-    shards = tasks_for(audience.sparkSession, model.user_count, LEAST_USERS_PER_SHARD, MOST_USERS_PER_SHARD)
-    tiling, block = Tiling(shards, blocks), bucket(item, blocks)
-    users = tiling.user_side(audience, seen.withColumn("block", block), item)
-    items = tiling.item_side(model.items.withColumn("block", block))
+def score_tiles(users: DataFrame, items: DataFrame, scorer: TileScorer, schema: str) -> DataFrame:
+    """Apply ``scorer`` to every tile of the two sides of a ``Tiling``."""
+    output = to_arrow_schema(StructType.fromDDL(schema))
 
     def score_tile(shard: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(shard) or not len(offered):
-            return output.empty_table()
-
-        def matrix(factors: pa.ChunkedArray) -> np.ndarray:
-            return pc.list_flatten(factors).to_numpy().astype(np.float64).reshape(len(factors), -1)
-
-        offered = offered.sort_by(item)
-        item_ids, item_factors = offered[item].to_numpy(), matrix(offered["item_factors"])
-        results, step = [], max(1, SCORES_IN_MEMORY // len(item_ids))
-        for start in range(0, len(shard), step):
-            some = shard.slice(start, step)
-            # Rounding to the factors' own precision makes items with equal factors tie exactly.
-            scores = (matrix(some["user_factors"]) @ item_factors.T).astype(np.float32)
-            seen_ids = pc.list_flatten(some["seen"]).to_numpy()
-            rows = np.repeat(np.arange(len(some)), pc.list_value_length(some["seen"]).fill_null(0).to_numpy())
-            columns = np.searchsorted(item_ids, seen_ids).clip(max=len(item_ids) - 1)
-            modelled = item_ids[columns] == seen_ids
-            scores[rows[modelled], columns[modelled]] = -np.inf
-            results.append(pa.table(reducer(some, item_ids, scores), schema=output))
-        return pa.concat_tables(results)
+        parts = scorer(shard, offered) if len(shard) and len(offered) else []
+        return pa.concat_tables([output.empty_table(), *(pa.table(columns, schema=output) for columns in parts)])
 
     return users.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(score_tile, schema)
+
+
+def _blocks_by_norm(model: FactorModel, block_size: int) -> tuple[DataFrame, list[float]]:
+    """The items with their ``block``, and for each block a number that none of its norms exceeds."""
+    if model.item_count <= block_size:
+        return model.items.withColumn("block", F.lit(0)), [math.inf]
+    measured = model.items.withColumn("norm", _norm("item_factors"))
+    numbered = number_rows(measured, [F.desc("norm"), model.item], "number").rows
+    placed = numbered.withColumn("block", F.expr(f"int(number div {block_size})"))
+    ceilings = [norm * ROUNDING for _, norm in sorted(placed.groupBy("block").max("norm").collect())]
+    return placed.drop("norm", "number"), ceilings
+
+
+def _with_reach(audience: DataFrame, lists: DataFrame, count: int, ceilings: list[float]) -> DataFrame:
+    """The users who can still gain, with the ``bar`` to meet and their ``reach``: how many blocks may meet it."""
+    bars = lists.where(F.col("place") == count).select("user_id", F.col("score").alias("bar"))
+    measured = audience.select("user_id", "user_factors", _norm("user_factors").alias("norm"))
+    barred = join_unskewed(measured, bars, ["user_id"], "left").fillna(-math.inf, ["bar"])
+    hopeful = F.filter(F.lit(ceilings), lambda ceiling: (ceiling * F.col("norm")).cast("float") >= F.col("bar"))
+    return barred.withColumn("reach", F.size(hopeful)).where("reach > 0").drop("norm")
+
+
+def _norm(factors: str) -> Column:
+    return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, factor: total + factor.cast("double") * factor))
+
+
+def _shards(users: DataFrame, size: int) -> int:
+    return tasks_for(users.sparkSession, size, LEAST_USERS_PER_SHARD, MOST_USERS_PER_SHARD)
+
+
+def _in_steps(users: pa.Table, step: int) -> Iterator[pa.Table]:
+    return (users.slice(start, step) for start in range(0, len(users), step))
+
+
+def _matrix(factors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(factors).to_numpy().astype(np.float64).reshape(len(factors), -1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,11 @@ from clickloom.sources.text import split_fields
 # How many numbers, in triangular factors, are merged in one place.
 MERGE_CELLS = 1 << 22
 
+# How many numbers a task makes at a time to add them up.
+TERMS_AT_ONCE = 1 << 20
+
+VECTOR_SCHEMA = "row_id bigint, row_values array<double>"
+
 
 def usable_entries(entries: DataFrame) -> DataFrame:
     """The entries that have a place in the matrix and a finite value."""
@@ -69,13 +74,36 @@ def multiply_rows(rows: DataFrame, small: np.ndarray) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(small)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs, outputs = shared.value.shape
         for batch in batches:
-            product = batch["row_values"].flatten().to_numpy().reshape(len(batch), inputs) @ shared.value
-            values = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * outputs, product.ravel())
-            yield pa.record_batch({"row_id": batch["row_id"], "row_values": values})
+            vectors = batch["row_values"].flatten().to_numpy().reshape(len(batch), len(shared.value))
+            yield _vector_batch(batch["row_id"], vectors @ shared.value)
+
+    return rows.mapInArrow(multiply, VECTOR_SCHEMA)
 
-    return rows.mapInArrow(multiply, "row_id bigint, row_values array<double>")
+
+def sum_vectors(
+    rows: DataFrame,
+    terms: Callable[[pa.RecordBatch], np.ndarray],
+    width: int,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> DataFrame:
+    """Per ``row_id``, ``finish`` of the sum of the vectors that ``terms`` makes, ``width`` numbers for each input row.
+
+    Vectors are added up batch by batch before the shuffle, which leaves one per id if the rows come sorted. After it
+    they stream past in the order of their ids, so no task ever holds all of one id.
+    """
+
+    def before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, TERMS_AT_ONCE // width)
+        parts = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+        return (_vector_batch(*sums) for sums in _running_sums((part["row_id"], terms(part)) for part in parts))
+
+    def after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((batch["row_id"], batch["row_values"].flatten().to_numpy().reshape(-1, width)) for batch in batches)
+        return (_vector_batch(ids, finish(sums)) for ids, sums in _running_sums(parts))
+
+    partial_sums = rows.mapInArrow(before, VECTOR_SCHEMA)
+    return partial_sums.repartition("row_id").sortWithinPartitions("row_id").mapInArrow(after, VECTOR_SCHEMA)
 
 
 def triangular_factor(stored_rows: DataFrame, width: int, merge_cells: int = MERGE_CELLS) -> np.ndarray:
@@ -100,3 +128,24 @@ def triangular_factor(stored_rows: DataFrame, width: int, merge_cells: int = MER
         triangles = triangles.repartition(remaining).mapInArrow(reduce_rows, schema)
     stacked = triangles.toArrow()["row_values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return np.linalg.qr(stacked, mode="r")
+
+
+def _running_sums(parts: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up each part's vectors by id. The greatest id is carried over, as the next part may go on with it."""
+    carried = None
+    for ids, vectors in parts:
+        ids = ids.to_numpy()
+        if carried:
+            ids, vectors = np.concatenate([carried[0], ids]), np.vstack([carried[1], vectors])
+        order = np.argsort(ids, kind="stable")
+        ids, firsts = np.unique(ids[order], return_index=True)
+        sums = np.add.reduceat(vectors[order], firsts)
+        yield ids[:-1], sums[:-1]
+        carried = ids[-1:], sums[-1:]
+    if carried:
+        yield carried
+
+
+def _vector_batch(ids: pa.Array | np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    return pa.record_batch({"row_id": ids, "row_values": pa.ListArray.from_arrays(offsets, vectors.ravel())})

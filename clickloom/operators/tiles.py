@@ -21,10 +21,14 @@ class Tiling:
     shards: int
     blocks: int
 
-    def user_side(self, users: DataFrame, seen: DataFrame, item: str) -> DataFrame:
-        """Each user once per block, with the ``seen`` items of that block, from ``(user_id, block, <item>)`` rows."""
+    def user_side(self, users: DataFrame, seen: DataFrame, item: str, reach: Column | None = None) -> DataFrame:
+        """Each user once per block, with the ``seen`` items of that block, from ``(user_id, block, <item>)`` rows.
+
+        Given a ``reach`` of 1 or more, a user goes to only that many blocks, from the first on.
+        """
         seen_in_block = seen.groupBy("user_id", "block").agg(F.collect_set(item).alias("seen"))
-        cells = users.withColumn("block", each_bucket(self.blocks)).join(seen_in_block, ["user_id", "block"], "left")
+        visiting = users.withColumn("block", each_bucket(self.blocks if reach is None else reach))
+        cells = visiting.join(seen_in_block, ["user_id", "block"], "left")
         return self._by_tile(cells, bucket("user_id", self.shards))
 
     def item_side(self, items: DataFrame) -> DataFrame:

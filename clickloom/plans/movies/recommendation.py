@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all
-from clickloom.models.als import best_trial, fold_in, prepare_ratings, search_grid
+from clickloom.models.als import Solver, best_trial, fold_in, prepare_ratings, search_grid
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import recommend
 from clickloom.operators.evaluation import improvement_pct
@@ -43,10 +43,12 @@ def tune_movie_recommender(
     regularisations: tuple[float, ...] = REGULARISATIONS,
     iterations: tuple[int, ...] = ITERATIONS,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Pick the rating model with the lowest validation error, and test it against always predicting the mean."""
     grid = AlsSettings(seed=seed).grid(factors=factors, regularisation=regularisations, iterations=iterations)
-    return _tuning_report(_read_split_ratings(spark, source), grid, output_folder(spark, output, "tune_movies"))
+    ratings = _read_split_ratings(spark, source)
+    return _tuning_report(ratings, grid, solver, output_folder(spark, output, "tune_movies"))
 
 
 def tune_movie_implicit(
@@ -58,11 +60,12 @@ def tune_movie_implicit(
     iterations: tuple[int, ...] = ITERATIONS,
     like_threshold: float = LIKE_THRESHOLD,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Turn ratings into likes, pick the best implicit-feedback model, and test it against predicting the mean."""
     grid = AlsSettings(implicit=True, seed=seed).grid(factors=factors, iterations=iterations)
     likes = binarize(_read_split_ratings(spark, source), like_threshold)
-    return _tuning_report(likes, grid, output_folder(spark, output, "tune_movies")).drop("regularisation")
+    return _tuning_report(likes, grid, solver, output_folder(spark, output, "tune_movies")).drop("regularisation")
 
 
 def recommend_movies(
@@ -73,11 +76,12 @@ def recommend_movies(
     count: int = 50,
     from_likes: bool = False,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Recommend titles to a new user who has ``rated`` a few movies, given as stars per movie id."""
     newcomer_ratings = literal_table(spark, rated.items(), "movie_id bigint, rating double")
     ratings, movies = read_input(spark, source, "movie_ratings"), read_input(spark, source, "movies")
-    return recommend_for_newcomer(ratings, movies, newcomer_ratings, count, from_likes, seed)
+    return recommend_for_newcomer(ratings, movies, newcomer_ratings, count, from_likes, seed, solver)
 
 
 def recommend_for_newcomer(
@@ -87,6 +91,7 @@ def recommend_for_newcomer(
     count: int = 50,
     from_likes: bool = False,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Train with a newcomer's ``(movie_id, rating)`` rows added, and return the best listed movies not among them.
 
@@ -103,7 +108,7 @@ def recommend_for_newcomer(
     else:
         grid = AlsSettings(seed=seed).grid(factors=FACTORS, regularisation=REGULARISATIONS, iterations=ITERATIONS)
 
-    training = prepare_ratings(in_splits(split, "train").select(own.columns).unionByName(own), "movie_id")
+    training = prepare_ratings(in_splits(split, "train").select(own.columns).unionByName(own), "movie_id", solver)
     model = best_trial(search_grid(training, in_splits(split, "validation"), grid)).model
 
     unlisted = model.items.join(movies, "movie_id", "left_anti")
@@ -122,6 +127,7 @@ def fold_in_new_raters(
     regularisation: float = 0.1,
     iterations: int = 20,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Store a model of the established users, add the newcomers without retraining, and predict their test ratings.
 
@@ -132,7 +138,7 @@ def fold_in_new_raters(
     established = materialize(early.select("user_id").distinct())
     old, new = (join_lookup(ratings, established, ["user_id"], how) for how in ("left_semi", "left_anti"))
     settings = AlsSettings(factors, regularisation, iterations, seed=seed)
-    prepare_ratings(old, "movie_id").fit(settings).save(f"{folder}/model")
+    prepare_ratings(old, "movie_id", solver).fit(settings).save(f"{folder}/model")
 
     new, model = materialize(new), FactorModel.load(spark, f"{folder}/model")
     return predict_for_newcomers(model, in_splits(new, "train", "validation"), in_splits(new, "test"))
@@ -155,13 +161,13 @@ def _read_split_ratings(spark: SparkSession, source: str) -> DataFrame:
     return split_by_time_digit(usable_ratings(read_input(spark, source, "movie_ratings")))
 
 
-def _tuning_report(split: DataFrame, grid: Sequence[AlsSettings], folder: str) -> DataFrame:
+def _tuning_report(split: DataFrame, grid: Sequence[AlsSettings], solver: Solver, folder: str) -> DataFrame:
     """One row per setting. Only the winner meets the test ratings, so they play no part in the choice."""
     spark = split.sparkSession
     train, validation, test = (in_splits(split, name) for name in SPLITS)
     trials, overview, users, movies = run_all(
         spark,
-        lambda: search_grid(prepare_ratings(train, "movie_id"), validation, grid),
+        lambda: search_grid(prepare_ratings(train, "movie_id", solver), validation, grid),
         lambda: _overview(split),
         split.select("user_id").distinct().count,
         split.select("movie_id").distinct().count,

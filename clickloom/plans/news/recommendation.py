@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
-from clickloom.models.als import Trial, best_trial, extend_to_all, prepare_ratings, search_grid
+from clickloom.models.als import Solver, Trial, best_trial, extend_to_all, prepare_ratings, search_grid
+from clickloom.models.content_match import recommend_by_content
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import place_targets, recommend
 from clickloom.models.spectrum import leading_singular_values
+from clickloom.operators.article_texts import texts_read
 from clickloom.operators.feedback import ZERO_SHARE, explicit_ratings, implicit_ratings
 from clickloom.operators.holdouts import last_visits, remove_holdouts
+from clickloom.operators.interests import measure_interests
 from clickloom.operators.readership import reader_totals, visit_counts
 from clickloom.operators.sampling import DEFAULT_SEED, in_splits, random_split
+from clickloom.operators.segmentation import Segmenter, Tokenizer
 from clickloom.operators.unseen import most_popular_unseen, sample_unseen_pairs
+from clickloom.operators.visits import first_versions
 from clickloom.plans.news.site import read_visits
+from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import literal_table, write_table
 from clickloom.sources.text import write_submission
 from clickloom.workspace import materialize, output_folder
@@ -40,11 +46,12 @@ def recommend_news_explicit(
     factors: int = AlsSettings.factors,
     iterations: int = AlsSettings.iterations,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Recommend unread articles to every reader from a factor model of visit counts, and write the submission."""
     folder, log = output_folder(spark, output, "recommend_news_explicit"), read_visits(spark, source)
     ratings = explicit_ratings(log, sample_unseen_pairs(log, ZERO_SHARE, seed))
-    return _train_and_submit(ratings, AlsSettings(factors, iterations=iterations, seed=seed), count, folder)
+    return _train_and_submit(ratings, AlsSettings(factors, iterations=iterations, seed=seed), solver, count, folder)
 
 
 def recommend_news_implicit(
@@ -56,12 +63,28 @@ def recommend_news_implicit(
     factors: int = AlsSettings.factors,
     iterations: int = AlsSettings.iterations,
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Recommend unread articles to every reader from an implicit-feedback factor model, and write the submission."""
     folder, log = output_folder(spark, output, "recommend_news_implicit"), read_visits(spark, source)
     ratings = implicit_ratings(log, sample_unseen_pairs(log, ZERO_SHARE, seed))
     settings = AlsSettings(factors, iterations=iterations, implicit=True, seed=seed)
-    return _train_and_submit(ratings, settings, count, folder).drop("place")
+    return _train_and_submit(ratings, settings, solver, count, folder).drop("place")
+
+
+def recommend_news_by_content(
+    spark: SparkSession, source: str, output: str | None = None, *, count: int = 3, tokenizer: Tokenizer | None = None
+) -> DataFrame:
+    """Recommend the unread articles whose words best match each reader's interests, and write the submission.
+
+    An article goes by its content as first logged. It needs no other readers, so this also serves fresh news.
+    """
+    folder, log = output_folder(spark, output, "recommend_news_by_content"), read_visits(spark, source)
+    segmenter = Segmenter(read_input(spark, source, "lexicon"), tokenizer)
+    interests = measure_interests(texts_read(log).where(F.col("text_kind") == "content"), segmenter)
+    texts = first_versions(log, ["news_content"]).selectExpr("news_id", "'content' text_kind", "news_content body")
+    best = recommend_by_content(interests.of_readers(), interests.of_texts(texts, "news_id"), log, count)
+    return _write_lists(best, folder)
 
 
 def tune_news_recommenders(
@@ -72,6 +95,7 @@ def tune_news_recommenders(
     factors: tuple[int, ...] = (8, 12),
     iterations: tuple[int, ...] = (10, 20),
     seed: int = DEFAULT_SEED,
+    solver: Solver = "blocked",
 ) -> DataFrame:
     """Choose the size of both recommenders by their error on a held-out fifth of the pairs.
 
@@ -86,7 +110,7 @@ def tune_news_recommenders(
         ratings = materialize(random_split(RATINGS_OF_FEEDBACK[feedback](log, zeros), READER_AND_ARTICLE, shares, seed))
         train = in_splits(ratings, "train")
         grid = AlsSettings(implicit=feedback == "implicit", seed=seed).grid(factors=factors, iterations=iterations)
-        trials = search_grid(prepare_ratings(train, "news_id"), in_splits(ratings, "validation"), grid)
+        trials = search_grid(prepare_ratings(train, "news_id", solver), in_splits(ratings, "validation"), grid)
         best = best_trial(trials)
         _submit(extend_to_all(best.model, ratings), log, 1, f"{folder}/{feedback}")
 
@@ -103,7 +127,9 @@ def tune_news_recommenders(
     )
 
 
-def evaluate_news_holdout(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def evaluate_news_holdout(
+    spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED, solver: Solver = "blocked"
+) -> DataFrame:
     """Train the implicit recommender without each reader's last two visits, and see where it ranks the last one.
 
     ``candidates`` counts the articles that the model could have recommended to the reader, and ``place`` is the
@@ -112,7 +138,7 @@ def evaluate_news_holdout(spark: SparkSession, source: str, *, seed: int = DEFAU
     log = read_visits(spark, source)
     held_out = materialize(last_visits(log, 2))
     train = materialize(implicit_ratings(remove_holdouts(log, held_out)))
-    model = prepare_ratings(train, "news_id").fit(AlsSettings(implicit=True, seed=seed))
+    model = prepare_ratings(train, "news_id", solver).fit(AlsSettings(implicit=True, seed=seed))
 
     last_read = held_out.where(F.col("nth_last") == 1).select(READER_AND_ARTICLE)
     candidates = model.item_count - F.coalesce("articles", F.lit(0))
@@ -133,14 +159,18 @@ def visit_matrix_singular_values(spark: SparkSession, source: str, *, count: int
     return literal_table(spark, rows, "component int, sigma double, energy_share double")
 
 
-def _train_and_submit(ratings: DataFrame, settings: AlsSettings, count: int, folder: str) -> DataFrame:
+def _train_and_submit(ratings: DataFrame, settings: AlsSettings, solver: Solver, count: int, folder: str) -> DataFrame:
     stored = materialize(ratings)
-    model = prepare_ratings(stored, "news_id").fit(settings)
+    model = prepare_ratings(stored, "news_id", solver).fit(settings)
     return _submit(model, stored.where(F.col("rating") > 0), count, folder)
 
 
 def _submit(model: FactorModel, visited: DataFrame, count: int, folder: str) -> DataFrame:
-    recommendations = write_table(recommend(model, visited, count), f"{folder}/recommendations")
+    return _write_lists(recommend(model, visited, count), folder)
+
+
+def _write_lists(best: DataFrame, folder: str) -> DataFrame:
+    recommendations = write_table(best, f"{folder}/recommendations")
     order = ["user_id", "place"]
     write_submission(recommendations, f"{folder}/submission", READER_AND_ARTICLE, order, SUBMISSION_HEADER)
     return recommendations

@@ -4,10 +4,11 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from clickloom.concurrency import run_each
 from clickloom.models.als import Trial, best_trial, fold_in, prepare_ratings
-from clickloom.models.als_step import solve_positive_definite
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.recommendation import place_targets, recommend
+from clickloom.models.salted_als import SaltedRatings
 from clickloom.plans.movies import recommendation as movies
 from clickloom.plans.movies.reports_sql import MOST_RATED_MOVIES, MOVIE_MEAN_ERRORS, USABLE
 from clickloom.plans.news import recommendation as news
@@ -60,43 +61,48 @@ def test_places_equal_a_full_sort(handmade, table, block_size):
     assert rows_of(place_targets(model, seen, table(targets, PAIRS), block_size)) == expected != []
 
 
-def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table):
+@pytest.mark.parametrize("solver", ["blocked", "salted"])
+def test_planted_factors_are_recovered_under_ids_that_collide_in_32_bits(table, solver):
     draw = np.random.default_rng(0)
     truth = draw.uniform(0.5, 1.5, (40, 2)) @ draw.uniform(0.5, 1.5, (2, 30))
     cells = [(user << 32, -item << 32, float(truth[user, item])) for user in range(40) for item in range(30)]
     train, test = ([cell for at, cell in enumerate(cells) if bool(at % 7) == keep] for keep in (True, False))
 
     schema = f"{PAIRS}, rating double"
-    model = prepare_ratings(table(train, schema), "news_id").fit(AlsSettings(2, 0.001, iterations=12))
+    model = prepare_ratings(table(train, schema), "news_id", solver).fit(AlsSettings(2, 0.001, iterations=12))
     assert model.rmse(table([*test, (1, 1, 99.0)], schema)) < 0.1 * truth.std()
 
 
 @pytest.fixture(scope="module")
 def skewed(table):
-    """Ratings in which one user and one item hold over a third each, and their fits in one block and in eight."""
+    """Ratings in which one user and one item hold over a third each, and their fits by each solver."""
     draw = np.random.default_rng(1)
     users, items = (np.where(np.arange(300) % 5 // 2 == side, 0, draw.integers(0, 60, 300)) for side in (0, 1))
     stars = np.where(users == 11, 0, draw.choice([-1, 0, 1, 1, 3], 300))
     ratings = table(zip(users, items, stars), f"{PAIRS}, rating int")
     grid = [AlsSettings(3, 0.1, 2), AlsSettings(4, 0.1, 2, implicit=True, confidence=2.0), AlsSettings(3, 0.1, 1)]
-    whole, spread = (prepare_ratings(ratings, "news_id", most_per_block) for most_per_block in (1_000, 22))
-    return (users, items, stars), ratings, spread, whole.fit_all(grid), spread.fit_all(grid)
+    ways = {solver: prepare_ratings(ratings, "news_id", solver) for solver in ("blocked", "salted")}
+    ways["spread"] = SaltedRatings.of(ratings, "news_id", pairs_per_part=10)
+    fits = {name: run_each(ratings.sparkSession, training.fit, grid) for name, training in ways.items()}
+    return (users, items, stars), ratings, ways["spread"], fits
 
 
-def test_hot_keys_are_spread_over_blocks_without_changing_the_fit(skewed):
-    *_, training, whole, spread = skewed
+def test_hot_keys_are_spread_over_parts_without_changing_the_fit(skewed):
+    *_, training, fits = skewed
     for side in ("user", "item"):
-        assert training.pairs.where(f"{side} = 0").select(f"{side}_block").distinct().count() > 1
-    for one, other in zip(whole, spread, strict=True):
+        sizes = [size for _, size in training.pairs.where(f"{side} = 0").groupBy(f"{side}_part").count().collect()]
+        assert len(sizes) >= 5 and max(sizes) <= 20
+    for one, other in zip(fits["salted"], fits["spread"], strict=True):
         for tables in ((one.users, other.users), (one.items, other.items)):
             assert np.allclose(*([[key, *factors] for key, factors in rows_of(table)] for table in tables), atol=1e-6)
-    assert rows_of(spread[0].users) != rows_of(spread[2].users)
+    assert rows_of(fits["spread"][0].users) != rows_of(fits["spread"][2].users)
 
 
+@pytest.mark.parametrize("way", ["blocked", "spread"])
 @pytest.mark.parametrize("place", [0, 1], ids=["explicit", "implicit"])
-def test_fitted_and_folded_in_users_minimise_the_loss_over_unmerged_ratings(spark, skewed, tmp_path, place):
-    (users, items, stars), ratings, *_, models = skewed
-    models[place].save(str(tmp_path))
+def test_fitted_and_folded_in_users_minimise_the_loss_over_unmerged_ratings(spark, skewed, tmp_path, place, way):
+    (users, items, stars), ratings, _, fits = skewed
+    fits[way][place].save(str(tmp_path))
     model = FactorModel.load(spark, str(tmp_path))
     by_item, ridge = dict(rows_of(model.items)), 0.1 * np.eye(model.settings.factors)
     traits = np.array(list(by_item.values()))
@@ -114,17 +120,9 @@ def test_fitted_and_folded_in_users_minimise_the_loss_over_unmerged_ratings(spar
         assert fitted == pytest.approx(np.linalg.solve(left, right), abs=1e-5)
 
 
-@pytest.mark.parametrize("size, count", [(1, 3), (12, 50), (4, 0)])
-def test_many_small_systems_are_solved_as_one_by_one(size, count):
-    draws = np.random.default_rng(0).normal(size=(count, size, 20))
-    matrices, sides = draws @ draws.mT, draws[:, :, :1]
-    systems = np.concatenate([np.triu(matrices), sides], axis=2).transpose(1, 2, 0).copy()
-    assert np.allclose(solve_positive_definite(systems).T, np.linalg.solve(matrices, sides)[:, :, 0])
-
-
-def test_singular_normal_equations_are_refused():
-    with pytest.raises(np.linalg.LinAlgError):
-        solve_positive_definite(np.ones((2, 3, 1)))
+def test_an_unknown_solver_is_refused(table):
+    with pytest.raises(ValueError, match="blocked"):
+        prepare_ratings(table([], f"{PAIRS}, rating int"), "news_id", "fastest")
 
 
 def test_the_smaller_settings_win_a_tie():
