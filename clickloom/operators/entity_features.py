@@ -49,8 +49,13 @@ def item_profile(pair_counts: DataFrame, log: DataFrame) -> DataFrame:
 
     ``log`` holds the events that ``pair_counts`` was made from; only its buys are read.
     """
+    return item_profile_with(pair_counts, purchase_gaps(log, ["item_id"]))
+
+
+def item_profile_with(pair_counts: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The same, given the items' ``purchase_gaps``."""
     profile = blocks.aggregate(pair_counts, ["item_id"], ITEM_REACH | EVENT_TOTALS | ITEM_BUYERS | ITEM_RATIOS)
-    return profile.join(purchase_gaps(log, ["item_id"]), "item_id", "left").fillna(0.0, ["gap_hours"])
+    return profile.join(gaps, "item_id", "left").fillna(0.0, ["gap_hours"])
 
 
 def purchase_gaps(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -170,6 +170,11 @@ def _with_recency(latest: DataFrame, log: DataFrame, as_of: date, require_purcha
     Buys are few, so their hours are collected apart; the aggregation of all events keeps its fixed-size state.
     """
     buys = log.where(did("buy")).groupBy(PAIR).agg(F.collect_set(hour_number(F.col("ts"))).alias("buy_hours"))
+    return add_recency(latest.join(buys, PAIR, "left"), as_of, require_purchase)
+
+
+def add_recency(pairs: DataFrame, as_of: date, require_purchase: bool = True) -> DataFrame:
+    """Add the recency features to pairs that have their ``last_<behaviour>`` hours and their ``buy_hours``."""
     buy_hours, last_click = F.col("buy_hours"), F.col("last_click")
     last_buy = F.array_max(buy_hours)
     buy_before_click = F.array_max(F.filter(buy_hours, lambda hour: hour < last_click))
@@ -180,7 +185,7 @@ def _with_recency(latest: DataFrame, log: DataFrame, as_of: date, require_purcha
     def pending(hour: Column) -> Column:
         return F.when(hour >= last_buy if require_purchase else no_buy_after(hour), 1).otherwise(0)
 
-    return latest.join(buys, PAIR, "left").withColumns(
+    return pairs.withColumns(
         {
             "fav_pending": pending(F.col("last_fav")),
             "cart_pending": pending(F.col("last_cart")),

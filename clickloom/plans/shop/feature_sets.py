@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from threading import Lock
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickloom.concurrency import run_all
 from clickloom.functions.behavior import PAIR
@@ -20,7 +20,7 @@ from clickloom.operators.events import catalog_filter, filter_events
 from clickloom.operators.feature_blocks import aggregate
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.labels import bought_pairs, label_pairs
-from clickloom.operators.rules import keep_open_carts
+from clickloom.operators.pair_partials import PairPartials
 from clickloom.operators.sampling import nested_samples
 from clickloom.plans.shop.season import PROMO_DAY, WINDOW_DAYS, read_catalog, read_log
 from clickloom.sources.tables import write_table
@@ -101,28 +101,29 @@ class FeatureBuilder:
             return label_pairs(summary, whole_log, target_day) if labeled else summary
 
         pairs = write_table(summarize(log) if is_profile else in_catalog(log, summarize), f"{folder}/pair_features")
-        users, items = entities.user_activity(pairs), entities.item_profile(pairs, log)
-        if is_profile:
-            pairs = pair_features.clicked(pairs).drop(*pair_features.ROLL_UP_COUNTS)
-            items = items.select("item_id", *PROFILE_ITEM_FEATURES)
-        elif self.name == "weekly":
+        weeks = None
+        if self.name == "weekly":
             by_week = partial(entities.weekly_counts, keys=PAIR, window=window, promo_day=self.promo_day)
             weeks = materialize(in_catalog(log, by_week))
+        return self.roll_up(target_day, pairs, entities.purchase_gaps(log, ["item_id"]), weeks)
+
+    def roll_up(self, target_day: date, pairs: DataFrame, gaps: DataFrame, weeks: DataFrame | None) -> FeatureSet:
+        """Write the user and item tables that follow from the pairs, the items' gaps and any weekly pair counts."""
+        users, items = entities.user_activity(pairs), entities.item_profile_with(pairs, gaps)
+        if self.name == "profile":
+            pairs = pair_features.clicked(pairs).drop(*pair_features.ROLL_UP_COUNTS)
+            items = items.select("item_id", *PROFILE_ITEM_FEATURES)
+        if weeks is not None:
             sums = {name: f"sum({name})" for name in weeks.drop(*PAIR).columns}
             users = users.join(aggregate(weeks, ["user_id"], sums), "user_id")
             items = items.join(aggregate(weeks, ["item_id"], sums), "item_id")
-        return _store(pairs, users, items, folder)
-
-    def training_samples(self, target_day: date, ratios: Sequence[float], seed: int) -> dict[float, DataFrame]:
-        """For each ratio, all pairs bought on the target day and that many times as many others."""
-        features = self.build(target_day, labeled=True)
-        return nested_samples(features.pairs, PAIR, ratios, seed, features.widen)
-
-    def candidates(self, target_day: date, open_carts_only: bool) -> DataFrame:
-        """The catalog pairs that could be bought on the target day."""
-        features, (log, in_catalog) = self.build(target_day), self.inputs()
-        pairs = in_catalog(features.pairs) if self.name == "profile" else features.pairs
-        return features.widen(keep_open_carts(pairs, log, target_day) if open_carts_only else pairs)
+        folder = f"{self.folder}/features/{target_day}"
+        stored = run_all(
+            self.spark,
+            lambda: write_table(_prefixed(users, "u_"), f"{folder}/user_features"),
+            lambda: write_table(_prefixed(items, "i_"), f"{folder}/item_features"),
+        )
+        return FeatureSet(pairs, *stored)
 
     def targets(self, target_day: date) -> DataFrame:
         """The catalog pairs that were bought on the target day."""
@@ -130,13 +131,45 @@ class FeatureBuilder:
         return in_catalog(bought_pairs(log, target_day))
 
 
-def _store(pairs: DataFrame, users: DataFrame, items: DataFrame, folder: str) -> FeatureSet:
-    stored = run_all(
-        pairs.sparkSession,
-        lambda: write_table(_prefixed(users, "u_"), f"{folder}/user_features"),
-        lambda: write_table(_prefixed(items, "i_"), f"{folder}/item_features"),
-    )
-    return FeatureSet(pairs, *stored)
+class TrainAndScore:
+    """The examples for predicting a target day: those to learn from, labelled by its eve, and those to score.
+
+    Both windows, the labels and the open carts all come from one scan and one shuffle of the log.
+    """
+
+    def __init__(self, builder: FeatureBuilder, target_day: date):
+        self._builder, self._scoring = builder, DayRange.before(target_day, builder.window_days)
+        self._training, self._eve = self._scoring.shifted(-1), DayRange.before(target_day, 1)
+        promo_day = builder.promo_day if builder.name == "weekly" else None
+        self._layout = PairPartials([self._training, self._scoring], promo_day, builder.name == "profile")
+        self._summarizing = Lock()
+
+    def training_set(self) -> FeatureSet:
+        return self._features(self._training, (self._layout.count("buy", self._eve) > 0).cast("int").alias("label"))
+
+    def training_samples(self, ratios: Sequence[float], seed: int) -> dict[float, DataFrame]:
+        """For each ratio, all pairs bought on the eve and that many times as many others."""
+        features = self.training_set()
+        return nested_samples(features.pairs, PAIR, ratios, seed, features.widen)
+
+    def candidates(self, open_carts_only: bool) -> DataFrame:
+        """The catalog pairs that could be bought on the target day, or those carted and not bought on its eve."""
+        is_open = (self._layout.count("cart", self._eve) > 0) & (self._layout.count("buy", self._eve) == 0)
+        features, (_, in_catalog) = self._features(self._scoring, is_open.alias("is_open")), self._builder.inputs()
+        pairs = features.pairs.where("is_open") if open_carts_only else features.pairs
+        return features.widen(in_catalog(pairs) if self._builder.name == "profile" else pairs).drop("is_open")
+
+    def _features(self, window: DayRange, mark: Column) -> FeatureSet:
+        with self._summarizing:
+            partials, layout = self._partials, self._layout
+        pairs = (layout.profile if layout.with_recency else layout.activity)(partials, window, mark)
+        weeks = layout.weekly_counts(partials, window) if layout.promo_day else None
+        return self._builder.roll_up(window.next_day, pairs, layout.item_gaps(partials, window), weeks)
+
+    @cached_property
+    def _partials(self) -> DataFrame:
+        (log, in_catalog), summarize = self._builder.inputs(), self._layout.summarize
+        return materialize(summarize(log) if self._builder.name == "profile" else in_catalog(log, summarize))
 
 
 def _prefixed(features: DataFrame, prefix: str) -> DataFrame:

@@ -7,7 +7,7 @@ without the open-cart rule as a gate. The other jobs are the combinations in reg
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ from clickloom.operators.feature_blocks import TRAILING_SPANS
 from clickloom.operators.labels import label_pairs
 from clickloom.operators.pair_features import TRAILING_FEATURES, trailing_counts
 from clickloom.operators.sampling import DEFAULT_SEED, downsample_negatives
-from clickloom.plans.shop.feature_sets import FeatureBuilder, FeatureSetName
+from clickloom.plans.shop.feature_sets import FeatureBuilder, FeatureSetName, TrainAndScore
 from clickloom.plans.shop.season import (
     FORECAST_DAY,
     PROMO_DAY,
@@ -61,20 +61,20 @@ def predict_purchases_by_model(
     for the same arguments are used as they are, whether to recover from a stop or to try another model on them.
     """
     folder = output_folder(spark, output, "predict_purchases")
-    builder = FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day)
+    examples = TrainAndScore(FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day), target_day)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{folder}/{name}_{feature_set}_{window_days}_days_before_{target_day}_promo_{promo_day}"
         return spark.read.parquet(path) if resume and is_complete(spark, path) else write_table(build(), path)
 
     def train() -> Scorer:
-        eve, name = target_day - timedelta(1), f"training_sample/ratio_{ratio:g}_seed_{seed}"
-        sample = stored(name, lambda: builder.training_samples(eve, [ratio], seed)[ratio])
+        name = f"training_sample/ratio_{ratio:g}_seed_{seed}"
+        sample = stored(name, lambda: examples.training_samples([ratio], seed)[ratio])
         return fit_scorer(model, sample, _features_of(sample, only_features), seed)
 
     def scoring_set() -> DataFrame:
         name = "scoring_set/open_carts" if open_carts_only else "scoring_set/all_pairs"
-        return stored(name, lambda: builder.candidates(target_day, open_carts_only))
+        return stored(name, lambda: examples.candidates(open_carts_only))
 
     return submit_best_pairs(*run_all(spark, train, scoring_set), count, folder)
 
@@ -161,10 +161,9 @@ def backtest_purchase_model(
     """
     folder = output_folder(spark, output, "backtest_purchases")
     builder = FeatureBuilder(spark, source, folder, feature_set, window_days, promo_day)
+    examples = TrainAndScore(builder, test_day)
     samples, candidates = run_all(
-        spark,
-        lambda: builder.training_samples(test_day - timedelta(1), ratios, seed),
-        lambda: builder.candidates(test_day, open_carts_only),
+        spark, lambda: examples.training_samples(ratios, seed), lambda: examples.candidates(open_carts_only)
     )
     fit = partial(fit_scorer, model, features=_features_of(candidates, only_features), seed=seed)
     return compare_samples(samples, fit, candidates, builder.targets(test_day), folder, count)
