@@ -1,18 +1,9 @@
-"""The full singular value decomposition of a matrix with any number of rows and columns.
-
-The method is one-sided block Jacobi. The columns in use are cut into panels of bounded width, and pairs of panels
-are rotated until all columns are orthogonal; their lengths are then the singular values. The same rotations turn
-the identity into V. A rotation comes from the triangular factor of one or two panels, so no local matrix grows with
-the input, and a matrix that fits one panel is done after a single rotation.
-"""
+"""The singular value decomposition of a sparse or dense matrix, its stored form, and its product."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all, run_each
+from clickloom.concurrency import run_all
 from clickloom.functions.hashing import bucket, each_bucket
-from clickloom.operators.joins import join_lookup
-from clickloom.operators.matrix import dense_row_line, multiply_rows, parse_dense_rows, row_vectors, triangular_factor
-from clickloom.operators.ranking import index_ids
+from clickloom.models.range_finder import identity, singular_triplets
+from clickloom.models.thin_matrix import PANEL_COLUMNS, Thin, Triplets, orthogonalise
+from clickloom.operators.matrix import dense_row_line, parse_dense_rows
 from clickloom.sources.tables import literal_table
 from clickloom.sources.text import TAB, read_delimited, read_plain_lines, write_delimited, write_lines
-from clickloom.workspace import materialize
-
-PANEL_COLUMNS = 1_024
-
-# Lengths and products below this share of the longest column are rounding noise.
-NOISE = 1e-14
-
-# Two columns count as orthogonal up to this cosine.
-ORTHOGONAL = 1e-10
 
 # The rows of U and of V that one task multiplies back at a time.
 TILE_ROWS = 2_048
 
-VECTOR_SCHEMA = "row_id bigint, row_values array<double>"
 SIGMA_SCHEMA = "component int, sigma double"
 
 
@@ -61,6 +42,10 @@ class Decomposition:
     sigma: list[float]
     v: DataFrame
 
+    @classmethod
+    def of(cls, triplets: Triplets) -> Decomposition:
+        return cls(triplets.units.rows, triplets.lengths.tolist(), triplets.companion.rows)
+
     def write(self, folders: FactorFolders) -> None:
         """Write the three factors as tab-separated lines, each led by its row, component or column number."""
         spark = self.u.sparkSession
@@ -115,118 +100,17 @@ def decompose(
 ) -> Decomposition:
     """Decompose a matrix with one entry per cell, keeping the singular values above ``cutoff`` times the largest.
 
-    Columns without an entry cost nothing and get zero loadings. A row is stored only in the panels that it touches.
+    The cost follows the rank or, if given, the number of leading ``components``. Columns without an entry cost nothing
+    and get zero loadings.
     """
-    spark = stored_cells.sparkSession
-    columns, (last,) = run_all(
-        spark, lambda: index_ids(stored_cells, "col_id", "position"), stored_cells.agg(F.max("col_id")).first
-    )
-    placed = join_lookup(stored_cells, columns.rows, ["col_id"])
-    identity = columns.rows.selectExpr("bigint(col_id) AS row_id", "position", "1D AS entry_value")
-
-    def panel(start: int) -> _Panel:
-        width, place = min(panel_columns, columns.count - start), (F.col("position") - start).cast("int")
-        is_inside = place.between(0, width - 1)
-        inside = (entries.where(is_inside).withColumn("col_id", place) for entries in (placed, identity))
-        return _first_rotation(*(row_vectors(entries, width) for entries in inside), width)
-
-    panels = run_each(spark, panel, range(0, columns.count, panel_columns))
-    rows, width = stored_cells.select("row_id").distinct(), 0 if last is None else last + 1
-    return _assemble(panels, rows, width, cutoff, components, panel_columns)
+    if components is not None and components < 1:
+        raise ValueError("a decomposition needs at least one component")
+    return Decomposition.of(singular_triplets(stored_cells, cutoff, components, panel_columns))
 
 
 def decompose_rows(
     stored_rows: DataFrame, width: int, cutoff: float, panel_columns: int = PANEL_COLUMNS
 ) -> Decomposition:
     """The same for a matrix of dense row vectors of the given width."""
-    spark = stored_rows.sparkSession
-
-    def panel(start: int) -> _Panel:
-        size = min(panel_columns, width - start)
-        ones = spark.range(0, size, 1, 1).selectExpr(f"id + {start} AS row_id", "int(id) col_id", "1D entry_value")
-        rows = stored_rows.withColumn("row_values", F.slice("row_values", start + 1, size))
-        return _first_rotation(rows, row_vectors(ones, size), size)
-
-    panels = run_each(spark, panel, range(0, width, panel_columns))
-    return _assemble(panels, stored_rows.select("row_id"), width, cutoff, None, panel_columns)
-
-
-@dataclass(frozen=True)
-class _Panel:
-    """Some columns of V as ``basis``, and the matrix times them, orthogonal with these ``lengths``, as ``rows``."""
-
-    rows: DataFrame
-    basis: DataFrame
-    lengths: np.ndarray
-
-
-def _first_rotation(rows: DataFrame, basis: DataFrame, width: int) -> _Panel:
-    rows = materialize(rows)
-    return next(_rotated(rows, basis, triangular_factor(rows, width), width))
-
-
-def _rotated(rows: DataFrame, basis: DataFrame, triangle: np.ndarray, first_width: int) -> Iterator[_Panel]:
-    """Two panels with the longer and the shorter of the orthogonal columns. Columns that vanish are dropped."""
-    _, lengths, rotation = np.linalg.svd(triangle, full_matrices=False)
-    for part in np.split(np.flatnonzero(lengths > NOISE * lengths.max(initial=0.0)), [first_width]):
-        yield _Panel(multiply_rows(rows, rotation[part].T), multiply_rows(basis, rotation[part].T), lengths[part])
-
-
-def _orthogonalise(panels: list[_Panel], panel_columns: int) -> list[_Panel]:
-    """Sweep over all pairs of panels until none needs a rotation. Pairs with one sum of places run side by side."""
-
-    def rotate(pair: tuple[int, int]) -> bool:
-        first, second = (panels[place] for place in pair)
-        if not len(first.lengths) or not len(second.lengths):
-            return False
-        rows, basis = (materialize(side) for side in _side_by_side([first, second]))
-        split = len(first.lengths)
-        triangle = triangular_factor(rows, split + len(second.lengths))
-        longer = np.maximum.outer(first.lengths, second.lengths)
-        allowed = ORTHOGONAL * np.outer(first.lengths, second.lengths) + 10 * NOISE * longer.max() * longer
-        if (np.abs(triangle[:, :split].T @ triangle[:, split:]) <= allowed).all():
-            return False
-        panels[pair[0]], panels[pair[1]] = _rotated(rows, basis, triangle, panel_columns)
-        return True
-
-    has_moved = True
-    while has_moved:
-        panels, has_moved = [panel for panel in panels if len(panel.lengths)], False
-        pairs = list(combinations(range(len(panels)), 2))
-        for total in sorted(set(map(sum, pairs))):
-            disjoint = [pair for pair in pairs if sum(pair) == total]
-            has_moved |= any(run_each(panels[0].rows.sparkSession, rotate, disjoint))
-    return panels
-
-
-def _side_by_side(panels: list[_Panel]) -> Iterator[DataFrame]:
-    """The panels' rows joined into wider vectors, and then their bases. A row that a panel lacks is zero there."""
-    zeros = [F.array_repeat(F.lit(0.0), len(panel.lengths)) for panel in panels]
-    values = F.concat(*(F.coalesce(f"part{place}", absent) for place, absent in enumerate(zeros)))
-    for tables in zip(*((panel.rows, panel.basis) for panel in panels)):
-        parts = (table.toDF("row_id", f"part{place}") for place, table in enumerate(tables))
-        joined = reduce(lambda left, right: left.join(right, "row_id", "full"), parts)
-        yield joined.select("row_id", values.alias("row_values"))
-
-
-def _assemble(
-    panels: list[_Panel], rows: DataFrame, width: int, cutoff: float, components: int | None, panel_columns: int
-) -> Decomposition:
-    """Orthogonalise, order and scale the panels, and give all ``rows`` and ``width`` columns a vector."""
-    columns, is_whole = rows.sparkSession.range(width).toDF("row_id"), len(panels) == 1
-    panels = _orthogonalise(panels, panel_columns)
-    lengths = np.concatenate([np.empty(0), *(panel.lengths for panel in panels)])
-    order = np.argsort(-lengths, kind="stable")[: np.sum(lengths > cutoff * lengths.max(initial=0.0))][:components]
-    zeros = F.array_repeat(F.lit(0.0), len(order))
-    if not len(order):
-        u, v = (ids.withColumn("row_values", zeros) for ids in (rows, columns))
-        return Decomposition(u, [], v)
-
-    def finished(vectors: DataFrame, divisors: np.ndarray) -> DataFrame:
-        picked = F.expr(f"array({', '.join(f'row_values[{at}] / {divisors[at]:.17e}' for at in order)})")
-        return vectors.withColumn("row_values", F.nvl2("row_values", picked, zeros))
-
-    u, v = _side_by_side(panels)
-    u = finished(u if is_whole else rows.join(u.hint("merge"), "row_id", "left"), lengths)
-    v = finished(columns.join(v.hint("merge"), "row_id", "left"), np.ones(len(lengths)))
-    return Decomposition(u, lengths[order].tolist(), v)
+    basis = identity(stored_rows.sparkSession, width)
+    return Decomposition.of(orthogonalise(Thin(stored_rows, width), basis, cutoff, panel_columns))

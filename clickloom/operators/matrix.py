@@ -75,8 +75,7 @@ def multiply_rows(rows: DataFrame, small: np.ndarray) -> DataFrame:
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["row_values"].flatten().to_numpy().reshape(len(batch), len(shared.value))
-            yield _vector_batch(batch["row_id"], vectors @ shared.value)
+            yield _vector_batch(batch["row_id"], _vectors_of(batch, len(shared.value)) @ shared.value)
 
     return rows.mapInArrow(multiply, VECTOR_SCHEMA)
 
@@ -94,12 +93,12 @@ def sum_vectors(
     """
 
     def before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, TERMS_AT_ONCE // width)
+        step = max(1, TERMS_AT_ONCE // max(width, 1))
         parts = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
         return (_vector_batch(*sums) for sums in _running_sums((part["row_id"], terms(part)) for part in parts))
 
     def after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((batch["row_id"], batch["row_values"].flatten().to_numpy().reshape(-1, width)) for batch in batches)
+        parts = ((batch["row_id"], _vectors_of(batch, width)) for batch in batches)
         return (_vector_batch(ids, finish(sums)) for ids, sums in _running_sums(parts))
 
     partial_sums = rows.mapInArrow(before, VECTOR_SCHEMA)
@@ -146,6 +145,10 @@ def _running_sums(parts: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tupl
         yield carried
 
 
+def _vectors_of(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return batch["row_values"].flatten().to_numpy().reshape(len(batch), width)
+
+
 def _vector_batch(ids: pa.Array | np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
     return pa.record_batch({"row_id": ids, "row_values": pa.ListArray.from_arrays(offsets, vectors.ravel())})

@@ -65,12 +65,17 @@ def svd_dense_rows(
     return Decomposition.read(spark, folders).loadings()
 
 
-def svd_reconstruct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write a full-rank decomposition, multiply the written factors back, and set each cell beside the original."""
+def svd_reconstruct(
+    spark: SparkSession, source: str, output: str | None = None, *, components: int | None = None
+) -> DataFrame:
+    """Write a decomposition, multiply the written factors back, and set each cell beside the original.
+
+    At full rank this checks the factors. With fewer ``components`` it gives the closest matrix of that rank.
+    """
     folder = output_folder(spark, output, "svd_reconstruct")
     folders = FactorFolders(f"{folder}/u", f"{folder}/sigma", f"{folder}/v")
     original = materialize(matrix.sum_cells(_read_entries(spark, source)))
-    decompose(original, FULL_RANK).write(folders)
+    decompose(original, FULL_RANK, components).write(folders)
 
     both = Decomposition.read(spark, folders).multiply_back().join(original, ["row_id", "col_id"], "left")
     cells = materialize(both.selectExpr("row_id", "col_id", "coalesce(entry_value, 0D) AS original", "rebuilt"))

@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from clickloom.models import spectrum, svd
+from clickloom.models import range_finder, spectrum, svd, thin_matrix
 from clickloom.operators import matrix
 from clickloom.plans.learning import matrices, matrices_sql
 from clickloom.plans.news.recommendation import visit_matrix_singular_values
@@ -50,7 +51,7 @@ def test_text_entries_are_decomposed_into_three_named_folders(spark, tmp_path):
 def test_a_tiny_singular_value_survives_a_tree_of_merges(table):
     draw, sigma = np.random.default_rng(3), [1, 1e-3, 1e-9]
     left, right = (np.linalg.qr(draw.normal(size=(size, 3)))[0] for size in (200, 3))
-    rows = table(enumerate((left * sigma @ right).tolist()), svd.VECTOR_SCHEMA).repartition(7)
+    rows = table(enumerate((left * sigma @ right).tolist()), matrix.VECTOR_SCHEMA).repartition(7)
     triangle = matrix.triangular_factor(rows, 3, merge_cells=1)
     assert np.linalg.svd(triangle, compute_uv=False) == pytest.approx(sigma, rel=1e-6, abs=0)
 
@@ -93,11 +94,48 @@ def test_panels_that_cannot_be_merged_are_rotated_until_they_are_orthogonal(tabl
     draw = np.random.default_rng(6)
     left, right = (np.linalg.qr(draw.normal(size=(size, 7)))[0] for size in (30, 7))
     original = left * np.logspace(0, -5, 7) @ right
-    factors = svd.decompose_rows(table(enumerate(original.tolist()), svd.VECTOR_SCHEMA), 7, 1e-6, panel_columns=3)
+    factors = svd.decompose_rows(table(enumerate(original.tolist()), matrix.VECTOR_SCHEMA), 7, 1e-6, panel_columns=3)
     assert_decomposes(local_factors(factors.loadings()), original)
     assert np.allclose([row[2] for row in rows_of(factors.multiply_back(tile_rows=4))], original.ravel())
 
 
+def stored_cells(spark, dense):
+    rows, columns = dense.nonzero()
+    cells = pa.table({"row_id": rows, "col_id": columns.astype(np.int32), "entry_value": dense[rows, columns]})
+    return materialize(spark.createDataFrame(cells))
+
+
+def test_twenty_components_of_fifty_thousand_columns_need_only_thin_blocks(spark, monkeypatch):
+    draw, original, widths = np.random.default_rng(7), np.zeros((200, 50_000)), []
+    for _ in range(2):
+        original[draw.integers(200, size=50_000), np.arange(50_000)] = draw.uniform(0.5, 1.5, 50_000)
+    original /= np.arange(1, 201)[:, None]
+    factor = thin_matrix.triangular_factor
+    monkeypatch.setattr(thin_matrix, "triangular_factor", lambda rows, size: widths.append(size) or factor(rows, size))
+
+    found = svd.decompose(stored_cells(spark, original), 1e-6, components=20)
+    u, v = (np.stack(side.toArrow().sort_by("row_id")["row_values"].to_numpy()) for side in (found.u, found.v))
+    sigma = np.sqrt(np.linalg.eigvalsh(original @ original.T))[::-1]
+    assert found.sigma == pytest.approx(sigma[:20], rel=1e-8)
+    assert np.allclose(u.T @ u, np.eye(20), atol=1e-8) and np.allclose(v.T @ v, np.eye(20), atol=1e-8)
+    for residual in (original @ v - u * found.sigma, original.T @ u - v * found.sigma):
+        assert np.linalg.norm(residual, axis=0).max() < 1e-6 * sigma[0]
+    assert max(widths) <= 200
+
+
+def test_the_sketch_doubles_until_it_has_caught_a_range_with_tiny_directions(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    left, right = (np.linalg.qr(draw.normal(size=(size, 5)))[0] for size in (20, 60))
+    original = left * np.logspace(0, -5.5, 5) @ right.T
+    monkeypatch.setattr(range_finder, "FIRST_SKETCH", 4)
+    assert_decomposes(local_factors(svd.decompose(stored_cells(spark, original), 1e-6).loadings()), original)
+
+
+def test_a_wide_matrix_of_zeros_has_no_components(table):
+    found = svd.decompose(table([(3, 99, 0.0)], CELLS), 1e-6, components=2)
+    assert (found.sigma, rows_of(found.u), found.v.count()) == ([], [(3, [])], 100)
+
+
 def test_the_visit_matrix_spectrum_matches_a_dense_decomposition(spark, sample, empty):
     sigma = np.linalg.svd(dense_matrix(visit_counts(sample)), compute_uv=False)
     expected = np.column_stack([np.arange(1, 13), sigma[:12], sigma[:12] ** 2 / (sigma**2).sum()])
