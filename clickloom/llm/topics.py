@@ -30,22 +30,18 @@ UNIT = 10_000
 # The clustering has settled when a pass raises the summed likeness to the centres by less than this share.
 TOLERANCE = 0.03
 
-# The topic of a text that has nothing to set it apart.
-GENERAL = "general"
-
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The ``usual`` profile of each ``language``, and the directions in which the topics depart from that."""
+    """The ``usual`` profile of each ``language``, and how the topics depart from that, the strongest first."""
 
     languages: DataFrame
     centres: list[list[int]]
 
     def assign(self, profiled: DataFrame) -> DataFrame:
-        """Replace ``profile`` by ``topic``, in rows that also have a ``lang``."""
-        best = _nearest(self.centres)
-        name = let(best, lambda found: F.when(found["likeness"] != 0, F.concat(F.lit("topic "), found["number"])))
-        named = _with_departure(profiled, self.languages).withColumn("topic", F.coalesce(name, F.lit(GENERAL)))
+        """Replace ``profile`` by ``topic``, in rows that also have a ``lang``. A null profile gets the first topic."""
+        name = F.concat(F.lit("topic "), F.coalesce(_nearest(self.centres), F.lit(1)))
+        named = _with_departure(profiled, self.languages).withColumn("topic", name)
         return named.select(*profiled.drop("profile").columns, "topic")
 
 
@@ -77,13 +73,14 @@ def learn_topics(stored_profiles: DataFrame, topics: int = TOPICS) -> TopicModel
     centres, likeness = [departure for (departure,) in lowest.collect()], 0.0
 
     while centres:
-        terms = departures.select(_nearest(centres)["number"].alias("number"), "departure")
+        terms = departures.select(_nearest(centres).alias("number"), "departure")
         sums = terms.select("number", F.posexplode("departure")).groupBy("number", "pos").agg(F.sum("col"))
         totals = defaultdict(list)
         for number, _, total in sorted(sums.collect()):
             totals[number].append(total)
-        lengths = [math.hypot(*total) or 1 for total in totals.values()]
-        centres = [[round(UNIT * part / length) for part in total] for total, length in zip(totals.values(), lengths)]
+        ranked = sorted(totals.values(), key=lambda total: -math.hypot(*total))
+        lengths = [math.hypot(*total) or 1 for total in ranked]
+        centres = [[round(UNIT * part / length) for part in total] for total, length in zip(ranked, lengths)]
         earlier, likeness = likeness, sum(lengths)
         if likeness <= (1 + TOLERANCE) * earlier:
             break
@@ -109,9 +106,9 @@ def _with_departure(profiled: DataFrame, languages: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[int]]) -> Column:
     def scored(centre: Column, place: Column) -> Column:
-        return F.struct(_dot(F.col("departure"), centre).alias("likeness"), (place + 1).alias("number"))
+        return F.struct(-_dot(F.col("departure"), centre), (place + 1).alias("number"))
 
-    return F.array_max(F.transform(constant_array(centres, "array<int>"), scored))
+    return F.array_min(F.transform(constant_array(centres, "array<int>"), scored))["number"]
 
 
 def _dot(left: Column, right: Column) -> Column:

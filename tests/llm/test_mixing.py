@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.llm import jobs
 from clickloom.llm.mixing import UNKNOWN, Marginal, fit_mixture, sample_mixture
 from clickloom.llm.recipe import TARGET_MIX, draw_mixture
-from clickloom.llm.topics import GENERAL, learn_topics, word_profile
+from clickloom.llm.topics import learn_topics, word_profile
 from clickloom.workspace import materialize
 from tests.llm.corpus import prose
 from tests.support import plan_of, rows_of
@@ -108,7 +108,7 @@ def test_learnt_topics_are_the_planted_ones_and_not_the_languages(table):
     profiled = materialize(docs.select("doc_id", "lang", word_profile(F.col("text")).alias("profile")))
     model = learn_topics(profiled)
     topics = dict(model.assign(profiled).select("doc_id", "topic").collect())
-    assert {topics.pop(doc_id) for doc_id in (900, 901, 902)} == {GENERAL}
+    assert {topics.pop(doc_id) for doc_id in (900, 901, 902)} == {"topic 1"}
     assert len({(topic, doc_id % 4) for doc_id, topic in topics.items()}) == len(set(topics.values())) >= 4
     assert learn_topics(profiled.repartition(5)).centres == model.centres
 
