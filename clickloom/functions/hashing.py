@@ -20,7 +20,7 @@ def uniform(keys: Sequence[str], seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(keyed_hash(keys, seed, purpose), 64 - MANTISSA_BITS) / float(1 << MANTISSA_BITS)
 
 
-def bucket(key: str, buckets: int) -> Column:
+def bucket(key: str, buckets: int | Column) -> Column:
     """Spread keys evenly over the numbers 0 to ``buckets - 1``."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 

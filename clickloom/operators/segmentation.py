@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.parsing import matches
 from clickloom.operators.dictionary import in_slots, with_slots, with_words
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.sizing import spread
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
@@ -48,6 +48,7 @@ class Segmenter:
     """How texts become words, and which of those are dropped. Without a ``tokenizer`` the lexicon's words are matched.
 
     The methods take rows with a ``body`` and keep their other columns. A null or empty text has no words.
+    They use outer generators: for a plain one Spark would push a test for words down to the scan, and segment twice.
     """
 
     lexicon: DataFrame
@@ -55,18 +56,19 @@ class Segmenter:
     stop_words: Sequence[str] = ()
     stop_tags: Sequence[str] = STOP_TAGS
 
-    def count_words(self, texts: DataFrame) -> DataFrame:
-        """The ``count`` of each kept ``word`` among the texts that agree on all other columns.
+    def kept_words(self, texts: DataFrame) -> DataFrame:
+        """Each kept ``word`` of the texts that agree on all other columns, once for each tag that it came with.
 
         Without a tokenizer these are listed words only.
         """
-        others = texts.drop("body").columns
-        if self.tokenizer:
-            words = self._tokens(texts)
-        else:
-            words = with_words(texts, self.lexicon).select(*others, F.explode("words").alias("word"), _no_tag())
-        counts = self._judged(materialize(words.groupBy(*others, "word", "tag").count()))
-        return counts.where("kept").groupBy(*others, "word").agg(F.sum("count").alias("count"))
+        judged = self._judged(self._words(texts).distinct(), join_unskewed)
+        return judged.where("kept").select(*texts.drop("body").columns, "word")
+
+    def count_words(self, texts: DataFrame) -> DataFrame:
+        """The same words, each once and with the ``count`` of its kept occurrences."""
+        word = [*texts.drop("body").columns, "word"]
+        counts = self._judged(materialize(self._words(texts).groupBy(*word, "tag").count()))
+        return counts.where("kept").groupBy(word).agg(F.sum("count").alias("count"))
 
     def tag_words(self, texts: DataFrame) -> DataFrame:
         """A row per occurrence: ``start_at``, ``word``, whether it is ``listed``, its ``tags`` and if it is ``kept``.
@@ -77,16 +79,22 @@ class Segmenter:
         if self.tokenizer:
             words = self._judged(self._tokens(texts))
         else:
-            slots = with_slots(texts, self.lexicon).select(*others, F.posexplode("slots").alias("slot", "word"))
+            slots = with_slots(texts, self.lexicon).select(*others, F.posexplode_outer("slots").alias("slot", "word"))
             pieces = slots.where("word != ''").select(*others, F.expr("slot + 1 AS start_at"), "word", _no_tag())
             words = self._judged(pieces).where(F.col("listed") | F.col("word").rlike(r"^\p{L}"))
         return words.select(*others, "start_at", "word", "listed", "tags", "kept")
 
+    def _words(self, texts: DataFrame) -> DataFrame:
+        if self.tokenizer:
+            return self._tokens(texts).drop("start_at")
+        listed = with_words(texts, self.lexicon).withColumn("word", F.explode_outer("words"))
+        return listed.where("word != ''").select(*texts.drop("body").columns, "word", _no_tag())
+
     def _tokens(self, texts: DataFrame) -> DataFrame:
         tokens = spread(texts, "body").withColumn("body", self.tokenizer(F.col("body")))
-        return tokens.select(*texts.drop("body").columns, F.inline("body")).where("word != ''")
+        return tokens.select(*texts.drop("body").columns, F.inline_outer("body")).where("word != ''")
 
-    def _judged(self, words: DataFrame) -> DataFrame:
+    def _judged(self, words: DataFrame, join: Callable[..., DataFrame] = join_lookup) -> DataFrame:
         """A word is dropped as noise, as a stop word of the caller or of the lexicon, or for any one of its tags."""
         stops = literal_table(words.sparkSession, zip(self.stop_words), "word string")
         rows = self.lexicon.selectExpr("word", "tag", "is_stop", "true AS listed")
@@ -100,7 +108,7 @@ class Segmenter:
         is_noise = matches(word, NOISE) | word.startswith(DELETE_CHARACTER)
         is_dropped = F.col("is_stop").eqNullSafe(True) | F.arrays_overlap(tags, stop_tags) | is_noise
         verdicts = {"listed": F.col("listed").eqNullSafe(True), "tags": tags, "kept": ~is_dropped}
-        return join_lookup(words, entries, ["word"], "left").withColumns(verdicts)
+        return join(words, entries, ["word"], "left").withColumns(verdicts)
 
 
 def pattern_tokenizer(patterns: Mapping[str, str]) -> Tokenizer:

@@ -48,7 +48,7 @@ def build_vocabulary(
     that the lexicon marks. The log repeats an article on every visit, so texts are made distinct first.
     """
     segmenter = Segmenter(read_input(spark, source, "lexicon"), tokenizer, stop_words, stop_tags)
-    words = segmenter.count_words(article_texts.distinct_texts(read_visits(spark, source)))
+    words = segmenter.kept_words(article_texts.distinct_texts(read_visits(spark, source)))
     return _write_vocabulary(words, output_folder(spark, output, "build_vocabulary"))
 
 
