@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and broadcast, and every row is stored un
 queries, one scan finds the true neighbours, and the number of leaves to visit is widened until best-bin-first
 traversal reaches the wanted share of them. All queries then visit that many leaves.
 
-Leaves are packed into cells of bounded size, a large leaf into several, and queries into blocks. A task handles one
+Leaves are packed into cells of bounded size, a large leaf into several, and the queries that probe a cell into
+blocks. So a cell is shipped once per block of its own visitors, and not at all if it has none. A task handles one
 cell and one block, and computes distances only between a query and the leaves that it visits.
 """
 
@@ -23,11 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import run_each
 from clickloom.functions.hashing import bucket, each_bucket, keyed_hash, uniform
 from clickloom.llm.arrays import matrix_of
 from clickloom.llm.columns import constant_array
 from clickloom.llm.kmeans_tree import KMeansTree, fit_tree
+from clickloom.llm.lookups import join_narrow
 from clickloom.operators.ranking import top_per_group
+from clickloom.operators.tables import union_all
 from clickloom.sizing import tasks_for
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
@@ -42,6 +46,9 @@ QUERIES_AT_ONCE = 256
 
 RESULT = "query_id long, rank int, vec_id long, score double"
 
+# The cells that a query probes, each with the leaves to visit there.
+ROUTES = pa.list_(pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int64())}))
+
 
 @dataclass(frozen=True)
 class TreeIndex:
@@ -65,16 +72,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     """The ``k`` nearest rows found for each query, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A row with the query's own id is no
-    candidate. The score is the distance in double precision, and ties go to the smaller id. See ``usable_vectors``
-    and ``build_index`` for the rows that take no part; without rows or queries the result is empty.
+    candidate, and neither is a vector of another length. The score is the distance in double precision, and ties go
+    to the smaller id. See ``usable_vectors`` for the rows that take no part; without rows or queries there is no row.
     """
-    index = build_index(usable_vectors(vectors))
-    if index is None:
-        return literal_table(vectors.sparkSession, [], RESULT)
-    queries = materialize(usable_vectors(queries).where(F.size("vector") == index.width))
-    calibration = calibrate(index, queries, k, recall)
-    log.info("%s for %d leaves", calibration, len(index.leaf_sizes))
-    return search(index, queries, k, calibration.visits)
+    spark = vectors.sparkSession
+    vectors, queries = run_each(spark, lambda rows: materialize(usable_vectors(rows)), [vectors, queries])
+
+    def among_length(width: int) -> DataFrame:
+        index, asking = build_index(vectors, width), queries.where(F.size("vector") == width)
+        if index is None:
+            return nothing
+        calibration = calibrate(index, asking, k, recall)
+        log.info("%s for %d leaves of length %d", calibration, len(index.leaf_sizes), width)
+        return search(index, asking, k, calibration.visits)
+
+    nothing, widths = literal_table(spark, [], RESULT), queries.select(F.size("vector")).distinct().collect()
+    return union_all(run_each(spark, among_length, [width for (width,) in widths]) or [nothing])
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -89,18 +102,21 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, sample_values: int = 1 << 22, branching: int = 32, leaf_size: int = 48, seed: int = 0
+    stored_vectors: DataFrame,
+    width: int,
+    sample_values: int = 1 << 22,
+    branching: int = 32,
+    leaf_size: int = 48,
+    seed: int = 0,
 ) -> TreeIndex | None:
-    """Index all usable vectors of the commonest length, or return None if there are none.
+    """Index all usable vectors of length ``width``, or return None if there are none.
 
     The tree is fitted on as many vectors as hold ``sample_values`` numbers, and a leaf holds ``leaf_size`` of those.
     """
-    vectors = materialize(vectors)
-    commonest = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if commonest is None:
+    vectors = stored_vectors.where(F.size("vector") == width)
+    count = vectors.count()
+    if not count:
         return None
-    width, count = commonest
-    vectors = vectors.where(F.size("vector") == width)
     sample = matrix_of(_sample(vectors, count, max(1, sample_values // width), seed)["vector"], width)
     tree = fit_tree(np.unique(sample, axis=0), branching, leaf_size, seed)
     shared = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
@@ -156,33 +172,38 @@ def search(
     shared, sizes, width = index.tree, index.leaf_sizes, index.width
     first_cell, cell_count = _pack_leaves(sizes, cell_rows)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(tree: KMeansTree, point: np.ndarray) -> list[tuple[int, list[int]]]:
+        leaves_by_cell, reached = defaultdict(list), 0
+        for turn, leaf in enumerate(tree.best_bins(point)):
+            if turn >= visits and reached > k:
+                break
+            reached += sizes[leaf]
+            for cell in range(first_cell[leaf], first_cell[leaf] + cell_count[leaf]):
+                leaves_by_cell[cell].append(leaf)
+        return list(leaves_by_cell.items())
+
+    def with_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = KMeansTree(*shared.value)
         for batch in batches:
-            for row, point in enumerate(matrix_of(batch["vector"], width)):
-                leaves_by_cell, reached = defaultdict(list), 0
-                for turn, leaf in enumerate(tree.best_bins(point)):
-                    if turn >= visits and reached > k:
-                        break
-                    reached += sizes[leaf]
-                    for cell in range(first_cell[leaf], first_cell[leaf] + cell_count[leaf]):
-                        leaves_by_cell[cell].append(leaf)
-                copies = batch.take([row] * len(leaves_by_cell)).append_column("cell", pa.array(leaves_by_cell.keys()))
-                yield copies.append_column("leaves", pa.array(leaves_by_cell.values()))
+            for some in (batch.slice(start, QUERIES_AT_ONCE) for start in range(0, len(batch), QUERIES_AT_ONCE)):
+                routes = [route(tree, point) for point in matrix_of(some["vector"], width)]
+                yield some.append_column("route", pa.array(routes, ROUTES))
 
     def scan(probes: pa.Table, cell: pa.Table) -> pa.Table:
         return _scan_cell(probes, cell, width, k)
 
-    count = queries.count()
-    blocks, cells = max(1, math.ceil(count / block_queries)), first_cell[-1] + cell_count[-1]
     spark, leaf = queries.sparkSession, F.col("leaf")
-    dealt = queries.repartition(tasks_for(spark, count, least=64, most=block_queries))
-    probes = dealt.mapInArrow(probe, "vec_id long, vector array<double>, cell long, leaves array<long>")
+    dealt = queries.repartition(tasks_for(spark, queries.count(), least=64, most=block_queries))
+    schema = "vec_id long, vector array<double>, route array<struct<cell: long, leaves: array<long>>>"
+    probes = materialize(dealt.mapInArrow(with_routes, schema)).select("vec_id", "vector", F.inline("route"))
+    demand = materialize(probes.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).cast("int").alias("blocks")))
     part = F.pmod(F.xxhash64("vec_id"), constant_array(cell_count, "long")[leaf])
     rows = index.rows.withColumn("cell", constant_array(first_cell, "long")[leaf] + part)
 
-    tasks = tasks_for(spark, cells * blocks, least=1, most=64)
+    probes, rows = (join_narrow(side, demand.toDF("cell", "blocks"), ["cell"]) for side in (probes, rows))
+    blocks = F.col("blocks")
     sides = probes.withColumn("block", bucket("vec_id", blocks)), rows.withColumn("block", each_bucket(blocks))
+    tasks = tasks_for(spark, demand.agg(F.sum(blocks)).first()[0] or 0, least=1, most=64)
     asking, asked = (side.repartition(tasks, "cell", "block").groupBy("cell", "block") for side in sides)
     found = asking.cogroup(asked).applyInArrow(scan, "query_id long, vec_id long, score double")
     best = top_per_group(found, ["query_id"], ["score", "vec_id"], k)

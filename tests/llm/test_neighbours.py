@@ -30,7 +30,7 @@ def clustered(table):
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = neighbours.usable_vectors(table(vectors.items(), VECTORS))
-    return vectors, rows, neighbours.build_index(rows, sample_values=8 * 800, branching=4, leaf_size=16)
+    return vectors, rows, neighbours.build_index(rows, 8, sample_values=8 * 800, branching=4, leaf_size=16)
 
 
 def test_traversal_starts_at_the_own_leaf_and_reaches_every_leaf_once():
@@ -65,6 +65,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(table):
     assert rows_of(found) == [(0, 1, 5, 0.0), (0, 2, 4, 1.0), (0, 3, 9, 1.0)]
 
 
+def test_each_length_is_searched_among_its_own_kind(table):
+    rows = table(enumerate([[1.0, 0.0], [1.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.0, 2.0], [1.0, 3.0, 0.0]]), VECTORS)
+    queries = rows.where("vec_id IN (0, 2)").union(table([(9, [1.0])], VECTORS))
+    assert rows_of(neighbours.nearest_neighbours(rows, queries)) == [(0, 1, 1, 1.0), (2, 1, 3, 2.0), (2, 2, 4, 3.0)]
+
+
 @pytest.mark.parametrize("rows, queries", [([], "true"), ([(0, [1.0])], "true"), ([(1, [1.0]), (2, [2.0])], "false")])
 def test_nothing_to_search_gives_no_rows(table, rows, queries):
     vectors = table(rows, VECTORS)
