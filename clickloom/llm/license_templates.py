@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 # From the least restrictive terms to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 
+# The formula that closes a copyright line. On its own it grants nothing.
+RESERVATION = "All-Rights-Reserved"
+
+# The licences whose whole official texts are in the folder ``license_texts``, by category.
+WHOLE_TEXTS = {
+    "public_domain": ("CC0-1.0",),
+    "permissive": ("Apache-2.0",),
+    "copyleft": ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"),
+}
+
 
 @dataclass(frozen=True)
 class Template:
@@ -38,7 +49,12 @@ CC_CATEGORIES = {
 }
 
 # The GNU licences: short name, the word before "General Public License", and versions.
-GNU_LICENSES = (("GPL", "", ("2", "3")), ("LGPL", "Lesser", ("2.1", "3")), ("AGPL", "Affero", ("3",)))
+GNU_LICENSES = (
+    ("GPL", "", ("2", "3")),
+    ("LGPL", "Library", ("2",)),
+    ("LGPL", "Lesser", ("2.1", "3")),
+    ("AGPL", "Affero", ("3",)),
+)
 
 MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -48,6 +64,13 @@ persons to whom the Software is furnished to do so, subject to the following con
 and this permission notice shall be included in all copies or substantial portions of the Software.
 """
 
+MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -66,6 +89,16 @@ Neither the name of the copyright holder nor the names of its contributors may b
 derived from this software without specific prior written permission.
 """
 
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at
@@ -87,13 +120,17 @@ UNLICENSE_GRANT = "This is free and unencumbered software released into the publ
 def standard_templates() -> list[Template]:
     return [
         Template("MIT", "permissive", "", MIT_GRANT),
+        Template("MIT", "permissive", "", MIT_GRANT + MIT_DISCLAIMER),
         Template("ISC", "permissive", "", ISC_GRANT),
         Template("BSD-2-Clause", "permissive", "", BSD_TWO_CLAUSES),
         Template("BSD-3-Clause", "permissive", "", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+        Template("BSD-2-Clause", "permissive", "", BSD_TWO_CLAUSES + BSD_DISCLAIMER),
+        Template("BSD-3-Clause", "permissive", "", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
+        *(Template(name, category, "", whole_text(name)) for category, names in WHOLE_TEXTS.items() for name in names),
         Template("Apache-2.0", "permissive", "apache 2.0", APACHE_HEADER),
         Template("MPL-2.0", "copyleft", "mozilla 2.0", MOZILLA_HEADER),
         Template("Unlicense", "public_domain", "unencumbered", UNLICENSE_GRANT),
-        Template("All-Rights-Reserved", "proprietary", "reserved", "All rights reserved"),
+        Template(RESERVATION, "proprietary", "reserved", "All rights reserved"),
         *_notices("MIT", "permissive", "mit", "MIT License"),
         *_notices("ISC", "permissive", "isc", "ISC License"),
         *_notices("BSD-2-Clause", "permissive", "bsd 2", "BSD 2-Clause License"),
@@ -106,6 +143,10 @@ def standard_templates() -> list[Template]:
     ]
 
 
+def whole_text(license: str) -> str:
+    return files(__package__).joinpath("license_texts", f"{license}.txt").read_text(encoding="utf-8")
+
+
 def _notices(license: str, category: str, keywords: str, name: str) -> Iterator[Template]:
     yield Template(license, category, f"spdx {license}", f"SPDX-License-Identifier: {license}")
     for form in NOTICE_FORMS:

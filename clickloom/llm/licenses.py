@@ -1,15 +1,17 @@
 """Finding licence texts and notices in documents by patience alignment against templates.
 
-Each place where one of a template's cue words occurs is aligned with the template on both sides, and the share of the
-template's words that find a partner is its coverage. So a notice is found anywhere in a text of any length, also
-when it is reflowed, wrapped in comment marks, lightly edited or given twice. Nothing is shuffled.
+A text is aligned with a template on both sides of a likely place, and the share of the template's words that find a
+partner is its coverage. For a short template that is any place with one of its cue words. For a whole licence it is
+a place on which many shared phrases agree. So a licence is found anywhere in a text of any length, also when it is
+reflowed, wrapped in comment marks, lightly edited or given twice. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,15 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clickloom.llm.arrays import limit_batches
-from clickloom.llm.license_templates import CATEGORIES, Template, standard_templates
+from clickloom.llm.license_templates import CATEGORIES, RESERVATION, Template, standard_templates
 from clickloom.llm.patience import align
 
 # A version such as 2.1 is one word.
 LICENSE_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
-MATCHES = pa.list_(
-    pa.struct({"license": "string", "category": "string", "coverage": "double", "start": "int64", "end": "int64"})
-)
+# A template of more words than this is located by its phrases, as it would have too many cue words.
+LONG_TEMPLATE = 120
+
+# A reservation of rights this close to a licence, in code points, is that licence's copyright line.
+COPYRIGHT_REACH = 400
+
+MATCH_FIELDS = {"license": "string", "category": "string", "coverage": "double", "start": "int64", "end": "int64"}
+MATCHES = pa.list_(pa.struct(MATCH_FIELDS | {"overridden": "bool"}))
 
 
 class Match(NamedTuple):
@@ -38,25 +45,27 @@ class Match(NamedTuple):
     coverage: float
     start: int
     end: int
+    overridden: bool = False
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """Add ``license_matches`` in reading order, and the ``license``, ``category`` and ``coverage`` that govern.
 
-    The governing match is that of the most restrictive category, then of the highest coverage, then the first. A
-    text without a match, as null and empty ones are, has an empty list, null names and a coverage of 0. Every row
-    stays, with its other columns; the four new ones replace any of the same names.
+    The governing match is that of the most restrictive category, then of the highest coverage, then the first. But
+    "All rights reserved" beside a licence is ``overridden`` by it. A text without a match, as null and empty ones are,
+    has an empty list, null names and a coverage of 0. Every row stays, with its other columns, so an empty table stays
+    empty; the four new columns replace any of the same names.
     """
     limit_batches(docs.sparkSession)
     scanner = Scanner(standard_templates() if templates is None else templates, min_coverage)
 
     def scan(texts: pa.Array) -> pa.Array:
-        has_cue = pc.match_substring_regex(texts, scanner.cue_pattern, ignore_case=True).to_pylist()
+        has_cue = pc.match_substring_regex(pc.utf8_lower(texts), scanner.cue_pattern).to_pylist()
         return pa.array([scanner.scan(text.as_py()) if cue else [] for text, cue in zip(texts, has_cue)], MATCHES)
 
     matches = F.col("license_matches")
     strictness = F.transform(
-        matches,
+        F.filter(matches, lambda match: ~match["overridden"]),
         lambda match: F.struct(
             F.array_position(F.lit(list(CATEGORIES)), match["category"]),
             match["coverage"],
@@ -75,26 +84,27 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self.min_coverage = min_coverage
-        self.by_cue = defaultdict(list)
+        self.by_cue, self.long_ones, telling = defaultdict(list), [], set()
         for template in templates:
             words, keywords = _words(template.text), _words(template.keywords)
             if not words or not set(keywords) <= set(words):
                 raise ValueError(f"a {template.license} template needs a text that holds all of its keywords")
-            for cue in _cues(words, keywords, min_coverage):
-                self.by_cue[words[cue]].append((template, words, cue, set(keywords)))
-        spellings = "|".join(map(re.escape, self.by_cue)).replace("licens", "licen[cs]")
+            if len(words) > LONG_TEMPLATE:
+                self.long_ones.append(_LongTemplate(template, words, set(keywords)))
+                telling |= _telling_words(words, min_coverage)
+            else:
+                for cue in _cues(words, keywords, min_coverage):
+                    self.by_cue[words[cue]].append((template, words, cue, set(keywords)))
+        spellings = "|".join(map(re.escape, sorted(telling.union(self.by_cue)))).replace("licens", "licen[cs]")
         self.cue_pattern = rf"(?:^|[^a-z])(?:{spellings})(?:[^a-z]|$)"
 
     def scan(self, text: str) -> list[Match]:
         """Of competing matches, the one that aligns most and misses least wins, and then the tightest."""
-        words = _words(text)
-        candidates = []
-        for place, word in enumerate(words):
-            for template, wording, cue, keywords in self.by_cue.get(word, ()):
-                aligned = self._aligned(words, place, wording, cue, keywords)
-                if aligned:
-                    merit = 2 * len(aligned) - len(wording), len(aligned) / len(wording), aligned[0] - aligned[-1]
-                    candidates.append((merit, aligned, template))
+        words, candidates = _words(text), []
+        for place, template, wording, cue, keywords in self._starting_points(words):
+            if aligned := self._aligned(words, place, wording, cue, keywords):
+                merit = 2 * len(aligned) - len(wording), len(aligned) / len(wording), aligned[0] - aligned[-1]
+                candidates.append((merit, aligned, template))
         if not candidates:
             return []
 
@@ -104,7 +114,15 @@ class Scanner:
                 taken.update(aligned)
                 start, end = spans[aligned[0]][0], spans[aligned[-1]][1]
                 matches.append(Match(template.license, template.category, coverage, start, end))
-        return sorted(matches, key=lambda match: match.start)
+        return _with_overrides(sorted(matches, key=lambda match: match.start))
+
+    def _starting_points(self, words: list[str]) -> Iterator[tuple[int, Template, list[str], int, set[str]]]:
+        yield from ((place, *cued) for place, word in enumerate(words) for cued in self.by_cue.get(word, ()))
+        counts = Counter(words)
+        for long in self.long_ones:
+            needed = self.min_coverage * len(long.words)
+            if len(words) >= needed and (long.counts & counts).total() >= needed:
+                yield from ((place, long.template, long.words, cue, long.keywords) for place, cue in long.locate(words))
 
     def _aligned(self, words: list[str], place: int, wording: list[str], cue: int, keywords: set[str]) -> list[int]:
         """The positions in the text that align when the cue is at ``place``, or none if they make no match."""
@@ -119,6 +137,56 @@ class Scanner:
         return aligned if is_match else []
 
 
+class _LongTemplate:
+    """A whole licence text, with the count of each word and the place of each three-word phrase that it has once."""
+
+    def __init__(self, template: Template, words: list[str], keywords: set[str]):
+        self.template, self.words, self.keywords, self.counts = template, words, keywords, Counter(words)
+
+    @cached_property
+    def phrases(self) -> dict[tuple[str, ...], int]:
+        uses = Counter(_phrases(self.words))
+        return {phrase: at for at, phrase in enumerate(_phrases(self.words)) if uses[phrase] == 1}
+
+    def locate(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """A position in the text and its partner here, for each stretch of the text that may be a copy.
+
+        Within a copy, shared phrases lie at nearly one shift from their places in the template.
+        """
+        shared = [(place, self.phrases[found]) for place, found in enumerate(_phrases(words)) if found in self.phrases]
+        while shared:
+            shift, _ = Counter(place - at for place, at in shared).most_common(1)[0]
+            agreeing = [(place, at) for place, at in shared if place - at == shift]
+            yield agreeing[len(agreeing) // 2]
+            shared = [(place, at) for place, at in shared if 3 * abs(place - at - shift) > len(self.words)]
+
+
+def _phrases(words: list[str]) -> Iterator[tuple[str, ...]]:
+    return zip(words, words[1:], words[2:])
+
+
+def _telling_words(wording: list[str], min_coverage: float) -> set[str]:
+    """The longest words of a template, as many as make up more of it than a match may miss."""
+    chosen, left = set(), len(wording)
+    for word, uses in sorted(Counter(wording).items(), key=lambda counted: -len(counted[0])):
+        if left / len(wording) < min_coverage:
+            break
+        chosen.add(word)
+        left -= uses
+    return chosen
+
+
+def _with_overrides(matches: list[Match]) -> list[Match]:
+    """Mark the reservations in every run of neighbouring matches that also has a licence."""
+    runs: list[list[Match]] = []
+    for match in matches:
+        if not runs or match.start > max(earlier.end for earlier in runs[-1][-2:]) + COPYRIGHT_REACH:
+            runs.append([])
+        runs[-1].append(match)
+    licensed = {match for run in runs if any(other.license != RESERVATION for other in run) for match in run}
+    return [match._replace(overridden=match.license == RESERVATION and match in licensed) for match in matches]
+
+
 def _cues(wording: list[str], keywords: list[str], min_coverage: float) -> list[int]:
     """Positions in a template of which every match holds at least one.
 

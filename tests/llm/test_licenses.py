@@ -5,9 +5,9 @@ import pytest
 
 from clickloom.llm import jobs
 from clickloom.llm import license_templates as wordings
-from clickloom.llm.licenses import Scanner, scan_licenses
+from clickloom.llm.licenses import Scanner, _words, scan_licenses
 from clickloom.llm.patience import align, longest_increasing
-from tests.llm.corpus import prose
+from tests.llm.corpus import edited, prose
 from tests.support import rows_of
 
 SCANNER = Scanner(wordings.standard_templates(), 0.8)
@@ -95,6 +95,29 @@ def test_the_strictest_licence_governs_and_offsets_are_in_code_points(documents)
     assert found == ["Released under the MIT License", "All rights reserved"]
 
 
+@pytest.mark.parametrize("template", [long.template for long in SCANNER.long_ones], ids=lambda found: found.license)
+def test_an_edited_whole_text_has_the_coverage_of_aligning_it_without_any_cue(template):
+    # This corrupted licence text is made up for the test.
+    text, wording = edited(template.text, len(template.text.split()) // 12, seed=0), _words(template.text)
+    (match,) = SCANNER.scan(text)
+    assert match.license == template.license and match.end - match.start > 0.97 * len(text)
+    assert match.coverage == pytest.approx(len(align(_words(text), wording)) / len(wording), abs=0.005)
+
+
+def test_a_licence_overrides_the_copyright_lines_beside_it(documents):
+    lines = "".join(f"Copyright (c) 20{year} The Regents of Example. All rights reserved.\n" for year in range(10, 30))
+    bsd = wordings.BSD_TWO_CLAUSES + wordings.BSD_THIRD_CLAUSE + wordings.BSD_DISCLAIMER
+    licences = [("BSD-3-Clause", bsd.replace("COPYRIGHT HOLDER", "REGENT")), ("Apache-2.0", wordings.APACHE_HEADER)]
+    licences += [(name, wordings.whole_text(name)) for names in wordings.WHOLE_TEXTS.values() for name in names]
+    found = scan_licenses(documents([head + text for _, text in licences for head in ("", lines)]))
+    assert [name for _, name in rows_of(found.select("doc_id", "license"))] == [n for n, _ in licences for _ in "12"]
+
+
+def test_whole_texts_in_a_row_are_told_apart():
+    names = ["LGPL-3.0", "GPL-3.0", "LGPL-2.1", "LGPL-2.0", "LGPL-2.0"]
+    assert licenses_in("".join(map(wordings.whole_text, names))) == names
+
+
 def test_own_templates_and_thresholds(documents):
     own = [wordings.Template("House", "proprietary", "acme", "For use within Acme only")]
     docs = documents(["for use at acme only", "All rights reserved"])
