@@ -2,7 +2,8 @@
 
 What is usual differs between languages and sources, and junk would distort a plain mean and covariance. So each
 language and source gets a minimum-covariance-determinant estimate from all its documents that pass the fixed rules,
-and a document is judged by its Mahalanobis distance from that. Texts are read once and never shuffled.
+and a document is judged by its Mahalanobis distance from that, allowing for the wider scatter of a short text.
+Texts are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.columns import text_or_empty
-from clickloom.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distance
-from clickloom.llm.text_statistics import text_statistics
+from clickloom.llm.robust_covariance import allow_for_noise, chi_square_quantile, fit_mcd, sigma_points, with_distance
+from clickloom.llm.text_statistics import REPEAT_WINDOW, text_statistics
 from clickloom.operators.joins import join_lookup
 from clickloom.sizing import spread
 from clickloom.workspace import materialize
@@ -20,61 +21,56 @@ from clickloom.workspace import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# The transformed statistics, each with the spread that is harmless in any corpus. A logarithm or a root evens out
-# the variance of a rate. Length itself is not among them: a long text is no worse for being rare. Among peers that
-# repeat nothing, the default confidence allows up to 35% of duplicate lines alone, or 27% of repeated words alone.
+# Each transformed statistic, and its sampling variance in one document. Rates are rooted, which makes that variance
+# a quarter over the number of trials even at a rate of zero, where most documents lie. Length itself is not among
+# them: a long text is no worse for being rare.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.04,
-    "sqrt(n_upper_words / n_words)": 0.10,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.14,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
+    "ln(word_chars / n_words)": "1 / word_chars",
+    "sqrt(n_symbols / n_words)": "1 / (4 * n_words)",
+    "sqrt(n_upper_words / n_words)": "1 / (4 * n_words)",
+    "asin(sqrt(n_dup_lines / n_lines))": "1 / (4 * n_lines)",
+    "asin(sqrt(n_repeat_words / n_words))": f"{REPEAT_WINDOW} / (4 * n_words)",
 }
 
-REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The standard deviation that is added to every statistic, whatever the data.
+RIDGE = 0.01
+
+# A language's fit only lends its sources a few points, so it may stop at this much gain in the log determinant.
+ROUGH_FIT = 1.0
 
-# From the narrowest set of peers to the widest.
-PEER_LEVELS = (("lang", "source"), ("lang",), ())
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def judge_documents(
-    docs: DataFrame, support: float = 0.75, confidence: float = 0.999, min_peers: int = 30
-) -> DataFrame:
+def judge_documents(docs: DataFrame, support: float = 0.75, confidence: float = 0.999) -> DataFrame:
     """One row per input row: ``doc_id``, its counts, ``base_failed``, ``kept`` and its squared ``distance``.
 
     ``base_failed`` marks texts of under 20 words, null and empty ones among them, and texts of which over 30% is
     repeated; they are not kept and have no distance. Any other is kept if its distance is within the chi-square
-    quantile ``confidence``. Where a language and source have fewer than ``min_peers`` documents, the whole language
-    stands in, and failing that the whole corpus. A null language or source is a value like any other. Repeated
-    rows each count and get the same verdict, and columns besides these four are ignored.
+    quantile ``confidence``. Each source's documents are fitted together with ten stand-ins for their whole language,
+    so the fewer a source has, the more its language decides. A null language or source is a value like any other.
+    Long texts are counted whole, repeated rows each count and get the same verdict, an empty table gives no rows, and
+    columns besides these four are ignored.
     """
-    peers = F.array(*map(_peer_group, PEER_LEVELS)).alias("peers")
+    peers = _peer_group("lang").alias("language"), _peer_group("lang", "source").alias("group")
     counted = spread(docs.select("doc_id", "lang", "source", "text"), "doc_id")
-    counted = counted.select("doc_id", peers, F.inline(F.array(text_statistics(text_or_empty()))))
+    counted = counted.select("doc_id", *peers, F.inline(F.array(text_statistics(text_or_empty()))))
     fails = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    point = F.when(~fails, F.array(*map(F.expr, FEATURES)))
-    counted = materialize(counted.withColumns({"base_failed": fails, "point": point, "own": F.col("peers")[0]}))
-
-    passing = counted.where(~F.col("base_failed"))
-    judges = materialize(_judging_groups(passing, min_peers))
-    memberships = passing.select(F.explode("peers").alias("group"), "point")
-    points = materialize(join_lookup(memberships, judges.select("group").distinct(), ["group"], "left_semi"))
-    models = join_lookup(judges, fit_mcd(points, list(FEATURES.values()), support), ["group"])
-
-    judged = with_distance(join_lookup(counted, models, ["own"], "left"), len(FEATURES))
+    point, noise = (F.when(~fails, F.array(*map(F.expr, terms))) for terms in (FEATURES, FEATURES.values()))
+    counted = materialize(counted.withColumns({"base_failed": fails, "point": point, "noise": noise}))
+
+    passing, ridge = counted.where(~F.col("base_failed")), [RIDGE] * len(FEATURES)
+    languages = fit_mcd(passing.selectExpr("language AS `group`", "point", "noise"), ridge, support, ROUGH_FIT)
+    lent = languages.select(F.col("group").alias("language"), sigma_points(len(FEATURES)).alias("points"))
+    stand_ins = join_lookup(passing.select("language", "group").distinct(), lent, ["language"])
+    points = passing.select("group", "point", "noise").union(stand_ins.selectExpr("`group`", "explode(points)", "NULL"))
+    models = fit_mcd(materialize(points), ridge, support)
+
+    modelled = allow_for_noise(join_lookup(counted, models, ["group"], "left"), len(FEATURES))
+    judged = with_distance(modelled, len(FEATURES))
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(confidence, len(FEATURES)))
     verdicts = judged.withColumns({"kept": kept, "distance": F.round("distance", 6)})
     return verdicts.select("doc_id", *REPORTED, "base_failed", "kept", "distance")
 
 
-def _peer_group(columns: tuple[str, ...]) -> Column:
-    return F.xxhash64(F.to_json(F.struct(F.lit(len(columns)).alias("level"), *columns)))
-
-
-def _judging_groups(passing: DataFrame, min_peers: int) -> DataFrame:
-    """For every language and source, ``own``, the narrowest ``group`` of peers that is large enough."""
-    counts = passing.groupBy("own", "peers").count()
-    levels = materialize(counts.select("own", "count", F.posexplode("peers").alias("level", "group")))
-    sized = join_lookup(levels, levels.groupBy("group").agg(F.sum("count").alias("size")), ["group"])
-    usable = sized.where((F.col("size") >= min_peers) | (F.col("level") == len(PEER_LEVELS) - 1))
-    return usable.groupBy("own").agg(F.min_by("group", "level").alias("group"))
+def _peer_group(*columns: str) -> Column:
+    return F.xxhash64(F.to_json(F.struct(*columns)))

@@ -3,14 +3,14 @@
 A concentration step (Rousseeuw and Van Driessen, 1999) refits mean and covariance on the share of a group's points
 nearest to the current fit, which never raises the determinant. Here a step is one aggregation over all points:
 moments are summed per narrow band of distance, and the nearest bands are then added up. So no group is ever sorted
-or gathered, however large. As in the regularised form of Boudt et al. (2020), a fixed variance is added to every
-coordinate, which keeps the fit defined when most points agree in one.
+or gathered, however large. As in the regularised form of Boudt et al. (2020), the diagonal is raised, which keeps
+the fit defined when most points agree in a coordinate: by the group's own typical measuring error, and a small ridge.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,26 +21,25 @@ from clickloom.workspace import materialize
 # Squared distances within one band differ by about one part in this many.
 BANDS_PER_LOG_UNIT = 64
 
-MODEL_COLUMNS = ("centre", "factor", "log_det")
+MODEL_COLUMNS = ("centre", "factor", "log_det", "blur")
 
 
-def fit_mcd(
-    points: DataFrame, floors: Sequence[float], support: float = 0.75, tolerance: float = 0.01, max_steps: int = 30
-) -> DataFrame:
+def fit_mcd(points: DataFrame, floors: Sequence[float], support: float = 0.75, tolerance: float = 0.05) -> DataFrame:
     """Fit every ``group`` of ``points``, whose column ``point`` holds one double per entry of ``floors``.
 
-    ``support`` is the share of each group that its fit rests on, and ``floors`` are the standard deviations added
-    to the coordinates. Two starts, the coordinate-wise median and the mean, are concentrated until no log
+    ``support`` is the share of each group that its fit rests on, and ``floors`` are the standard deviations of the
+    ridge. If points have a column ``noise`` with the variances of their measuring errors, the group's geometric mean
+    of those is added too. Two starts, the coordinate-wise median and the mean, are concentrated until no log
     determinant falls by more than ``tolerance``, and the smaller determinant wins. The result has one row per
-    group: its ``centre``, the rows of the Cholesky ``factor`` of its covariance end to end, and ``log_det``.
+    group: its ``centre``, the rows of the Cholesky ``factor`` of its covariance end to end, ``log_det``, and as
+    ``blur`` the variances that were added.
     """
     if not 0.5 <= support < 1:
         raise ValueError(f"support must be at least 0.5 and below 1, not {support}")
-    models = materialize(_starts(points, floors))
-    for _ in range(max_steps):
-        models = materialize(_concentrate(join_lookup(points, models, ["group"]), floors, support))
-        if not models.agg(F.bool_or(F.col("gain") > tolerance)).first()[0]:
-            break
+    models, is_gaining = materialize(_starts(points, floors)), True
+    while is_gaining:
+        models = materialize(_concentrate(join_lookup(points, models, ["group"]), len(floors), support))
+        (is_gaining,) = models.agg(F.bool_or(F.col("gain") > tolerance)).first()
     best = F.min_by(F.struct(*MODEL_COLUMNS), F.struct(F.round("log_det", 9), "start"))
     return models.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
@@ -54,6 +53,26 @@ def with_distance(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("distance", F.expr(" + ".join(f"{z} * {z}" for z in solved))).drop(*solved)
 
 
+def allow_for_noise(rows: DataFrame, width: int) -> DataFrame:
+    """Widen each row's model by as much as the row's own ``noise`` exceeds the ``blur`` that the model has already."""
+
+    def covariance(i: int, j: int) -> str:
+        fitted = " + ".join(f"factor[{_packed(i, k)}] * factor[{_packed(j, k)}]" for k in range(j + 1))
+        return f"{fitted} + greatest(noise[{i}] - blur[{i}], 0)" if i == j else fitted
+
+    return _with_factor(rows, width, covariance)
+
+
+def sigma_points(width: int) -> Column:
+    """Two points per coordinate that together have exactly the centre and the covariance of the row's model."""
+
+    def point(axis: int, step: float) -> str:
+        offsets = (f" + {step}D * factor[{_packed(i, axis)}]" if i >= axis else "" for i in range(width))
+        return f"array({', '.join(f'centre[{i}]{offset}' for i, offset in enumerate(offsets))})"
+
+    return F.array(*(F.expr(point(axis, sign * math.sqrt(width))) for axis in range(width) for sign in (1, -1)))
+
+
 def chi_square_share(value: float, degrees: int) -> float:
     """The share of a chi-square distribution below ``value``, by the series of the incomplete gamma function."""
     half, shape = value / 2, degrees / 2
@@ -71,34 +90,38 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Medians are read from counts on a grid a tenth of a floor wide, so that they do not depend on partitioning."""
     step = F.lit([floor / 10 for floor in floors])[F.col("axis")]
-    values = points.select("group", F.posexplode("point").alias("axis", "value"))
-    counts = values.groupBy("group", "axis", (F.rint(F.col("value") / step) * step).alias("value")).count()
+    noise = F.get("noise", F.col("axis")) if "noise" in points.columns else F.lit(None).cast("double")
+    values = points.select("*", F.posexplode("point").alias("axis", "value")).withColumn("log_noise", F.log(noise))
+    counts = values.groupBy("group", "axis", (F.rint(F.col("value") / step) * step).alias("value")).agg(
+        F.count("*").alias("count"), F.count("log_noise").alias("measured"), F.sum("log_noise").alias("log_noise")
+    )
+    blur = F.expr("coalesce(exp(try_divide(sum(log_noise), sum(measured))), 0)") + (10 * step) ** 2
     axis = Window.partitionBy("group", "axis")
     is_upper_half = 2 * F.sum("count").over(axis.orderBy("value")) >= F.sum("count").over(axis)
     centres = (
         counts.withColumn("upper", F.when(is_upper_half, F.col("value")))
         .groupBy("group", "axis")
-        .agg(F.min("upper").alias("median"), F.expr("sum(value * count) / sum(count)").alias("mean"))
+        .agg(F.min("upper").alias("median"), F.expr("sum(value * count) / sum(count) AS mean"), blur.alias("blur"))
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "median", "mean"))).alias("axes"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "median", "mean", "blur"))).alias("axes"))
     )
     return centres.select(
         "group",
         F.posexplode(F.array("axes.median", "axes.mean")).alias("start", "centre"),
-        F.lit([float(floors[i]) if i == j else 0.0 for i, j in _triangle(len(floors))]).alias("factor"),
-        F.lit(math.inf).alias("log_det"),
+        F.array(*(F.sqrt(F.col("axes.blur")[i]) * int(i == j) for i, j in _triangle(len(floors)))).alias("factor"),
+        F.col("axes.blur").alias("blur"),
+        F.lit(math.inf).alias("lowest"),
     )
 
 
-def _concentrate(modelled: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    """One step for every group and start. ``gain`` is by how much it lowered the log determinant."""
-    width = len(floors)
+def _concentrate(modelled: DataFrame, width: int, support: float) -> DataFrame:
+    """One step for every group and start. ``gain`` is by how much it beat the ``lowest`` log determinant so far."""
     moments = {f"m{i}": f"point[{i}]" for i in range(width)}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _triangle(width)}
     band = F.floor(BANDS_PER_LOG_UNIT * F.log(F.col("distance") + 1e-3)).alias("band")
     bands = (
         with_distance(modelled, width)
-        .groupBy("group", "start", "log_det", band)
+        .groupBy("group", "start", "blur", "lowest", band)
         .agg(F.count("*").alias("size"), *(F.expr(f"sum({term})").alias(name) for name, term in moments.items()))
     )
 
@@ -108,27 +131,39 @@ def _concentrate(modelled: DataFrame, floors: Sequence[float], support: float) -
     weight = _clipped((F.ceil(support * F.sum("size").over(fit)) - nearer) / F.col("size"))
     means = (
         bands.withColumn("weight", weight)
-        .groupBy("group", "start", "log_det")
+        .groupBy("group", "start", "blur", "lowest")
         .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * size)").alias(name) for name in moments))
     )
 
     # Trimming shrinks the covariance of normal data by a known factor.
     consistency = support / chi_square_share(chi_square_quantile(support, width), width + 2)
-    for i, j in _triangle(width):
-        rest = f"{consistency}D * (m{i}_{j} - m{i} * m{j})" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-        entry = f"sqrt({rest} + {floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
-        means = means.withColumn(f"l{i}_{j}", F.expr(entry))
-    log_det = 2 * sum(F.log(f"l{i}_{i}") for i in range(width))
+
+    def covariance(i: int, j: int) -> str:
+        return f"{consistency}D * (m{i}_{j} - m{i} * m{j})" + (f" + blur[{i}]" if i == j else "")
+
+    means = _with_factor(means, width, covariance)
+    log_det = 2 * sum(F.log(F.col("factor")[_packed(i, i)]) for i in range(width))
     return means.select(
         "group",
         "start",
         F.array(*(f"m{i}" for i in range(width))).alias("centre"),
-        F.array(*(f"l{i}_{j}" for i, j in _triangle(width))).alias("factor"),
+        "factor",
         log_det.alias("log_det"),
-        (F.col("log_det") - log_det).alias("gain"),
+        "blur",
+        F.least("lowest", log_det).alias("lowest"),
+        (F.col("lowest") - log_det).alias("gain"),
     )
 
 
+def _with_factor(rows: DataFrame, width: int, covariance: Callable[[int, int], str]) -> DataFrame:
+    """Set ``factor`` to the Cholesky factor of the matrix whose entries ``covariance`` gives as SQL."""
+    for i, j in _triangle(width):
+        rest = covariance(i, j) + "".join(f" - _l{i}_{k} * _l{j}_{k}" for k in range(j))
+        rows = rows.withColumn(f"_l{i}_{j}", F.expr(f"sqrt({rest})" if i == j else f"({rest}) / _l{j}_{j}"))
+    entries = [f"_l{i}_{j}" for i, j in _triangle(width)]
+    return rows.withColumn("factor", F.array(*entries)).drop(*entries)
+
+
 def _clipped(value: Column) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -45,7 +46,7 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_mask_themselves_from_the_
     fitted = fit_mcd(points, [0.01] * 3, tolerance=1e-3)
 
     models = {}
-    for group, centre, packed, log_det in fitted.collect():
+    for group, centre, packed, log_det, _ in fitted.collect():
         factor = np.zeros((3, 3))
         factor[np.tril_indices(3)] = packed
         models[group] = np.array(centre), factor @ factor.T
@@ -65,6 +66,26 @@ def test_the_estimate_ignores_a_fifth_of_outliers_that_mask_themselves_from_the_
     assert (robust[4_000:] > limit).all() and (robust[:4_000] > limit).mean() < 0.005 and (plain[4_000:] < limit).all()
 
 
+def test_small_groups_get_the_subset_of_an_exhaustive_search(table):
+    draw = np.random.default_rng(1)
+    clouds = [np.vstack([draw.normal(size=(9, 2)) @ [[1, 1], [0, 1]], draw.normal(9, 6, (3, 2))]) for _ in range(12)]
+    rows = [(group, point) for group, cloud in enumerate(clouds) for point in cloud.tolist()]
+    fitted = fit_mcd(table(rows, "`group` int, point array<double>"), [1e-3] * 2, tolerance=1e-6)
+    for (_, centre, *_), cloud in zip(rows_of(fitted), clouds, strict=True):
+        best = min(map(np.array, combinations(cloud, 9)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert centre == pytest.approx(best.mean(axis=0))
+
+
+def test_a_document_that_is_odd_only_in_a_correlation_is_rejected(documents):
+    def marked(seed, capitals, symbols):
+        words = enumerate(prose(seed, 1_000).split())
+        return " ".join((word.upper() if at < capitals else word) + "#" * (at < symbols) for at, word in words)
+
+    # These marked-up texts are made up for the test: among the peers, capitals and symbols go together.
+    texts = [marked(seed, 20 + 3 * seed, 20 + 3 * seed) for seed in range(100)] + [marked(100, 60, 280)]
+    assert [kept for _, kept in rows_of(judge_documents(documents(texts)).select("doc_id", "kept"))] == [1] * 100 + [0]
+
+
 def test_each_language_and_source_has_its_own_norm(table, no_broadcast):
     def markup(seed):
         return " ".join(f"<{word}>" for word in prose(seed, 80).split())

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -13,6 +14,19 @@ def test_shares_differ_by_at_most_one_slot(shards, size):
     assert len(shares) == shards and max(shares.values()) - min(shares.values()) <= 1
 
 
+@pytest.mark.parametrize("shards, size", [([3], 5), ([0, 1, 2], 7), ([2, 5, 11, 40], 101)])
+def test_the_table_equals_taking_turns_through_written_out_preferences(shards, size):
+    wishes, owners = {}, [None] * size
+    for shard in shards:
+        rest, start = divmod(int(hashlib.sha256(f"0/{shard}".encode()).hexdigest(), 16), size)
+        wishes[shard] = [(start + step * (rest % (size - 1) + 1)) % size for step in range(size)]
+        assert sorted(wishes[shard]) == list(range(size))
+    for turn in range(size):
+        shard = shards[turn % len(shards)]
+        owners[min((slot for slot in range(size) if owners[slot] is None), key=wishes[shard].index)] = shard
+    assert fill_table(shards, size) == owners
+
+
 def test_retiring_a_shard_leaves_nearly_all_other_slots_alone():
     before, after = fill_table(range(20)), fill_table(reversed([shard for shard in range(20) if shard != 7]))
     assert sum(old != new for old, new in zip(before, after) if old != 7) < 0.01 * len(before)
