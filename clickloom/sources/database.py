@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,11 @@ from clickloom.workspace import materialize, scratch_folder
 URL_SETTING = "spark.clickloom.jdbc.url"
 APPEND_ATTEMPTS = 3
 
+# How to ask for the one row after so many others, and the databases that do not take the standard's way.
+SKIP_BY_STANDARD = "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY"
+SKIP_BY_LIMIT = "LIMIT 1 OFFSET {}"
+LIMIT_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlite:")
+
 logger = logging.getLogger(__name__)
 
 
@@ -31,14 +37,18 @@ class Database:
     rows_per_trip: int = 2_000
 
     def read_table(self, table: str, key: str) -> DataFrame:
-        """Read a whole table in parallel, as ranges of the integer column ``key``."""
+        """Read a whole table in parallel, as ranges of the integer column ``key`` that hold equally many rows.
+
+        The ranges are open at both ends, and null keys go with the first, so no row is missed.
+        """
         column = self._quoted(key)
-        lowest, highest = self._load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        if lowest is None:
+        cuts = self._quantiles(table, column)
+        if not cuts:
             return self._load(dbtable=table)
-        return self._load(
-            dbtable=table, partitionColumn=key, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-        )
+        inner = (f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts))
+        ranges = [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
+        properties = {"fetchsize": str(self.rows_per_trip), **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def read_query(self, query: str, key: str | None = None) -> DataFrame:
         """Have the database run ``query``. A large result should name an integer ``key`` to be read in parallel."""
@@ -63,6 +73,26 @@ class Database:
                     raise
                 logger.warning("appending to %s failed; sending the missing rows again", table, exc_info=True)
 
+    def _quantiles(self, table: str, column: str) -> list[int]:
+        """The last key of every range but the last. Together the probes take the database once along its key order.
+
+        Each range gets an even share of the rows that are left, so a key with very many does not use up the others'.
+        """
+        cuts, rest = [], f"FROM {table} WHERE {column} IS NOT NULL"
+        skip = SKIP_BY_LIMIT if self.url.startswith(LIMIT_DIALECTS) else SKIP_BY_STANDARD
+        with self._connection() as connection:
+            left = _number(connection, f"SELECT COUNT(*) {rest}")
+            for ranges in range(self.connections, 1, -1):
+                probe = f"SELECT {column} {rest} ORDER BY {column} {skip.format(max(0, left // ranges - 1))}"
+                if (cut := _number(connection, probe)) is None:
+                    break
+                left -= _number(connection, f"SELECT COUNT(*) {rest} AND {column} <= {cut}")
+                if left <= 0:
+                    break
+                cuts.append(cut)
+                rest = f"FROM {table} WHERE {column} > {cut}"
+        return cuts
+
     def _load(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.rows_per_trip)
         return reader.options(**self.properties, **options).load()
@@ -105,6 +135,13 @@ def default_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder}/database;create=true"
 
 
+def _number(connection, query: str) -> int | None:
+    """The first value of the query's result, if it has a row."""
+    with closing(connection.createStatement()) as statement:
+        rows = statement.executeQuery(query)
+        return rows.getLong(1) if rows.next() else None
+
+
 def _is_unique(connection, table: str, key: str) -> bool:
     """Whether some unique index of the table covers the key column and no other."""
     catalog = connection.getMetaData()

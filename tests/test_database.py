@@ -56,3 +56,20 @@ def test_the_session_can_name_the_database(spark):
     session = spark.newSession()
     session.conf.set(URL_SETTING, "jdbc:derby:memory:named")
     assert default_url(session) == "jdbc:derby:memory:named"
+
+
+@pytest.mark.parametrize(
+    "keys, sizes",
+    [
+        ([*range(299), 2**62], [100, 100, 100]),
+        ([*range(50), *[50] * 150, *range(51, 151), None], [201, 50, 50]),
+        ([7, 7], [2]),
+        ([], [0]),
+    ],
+    ids=["an outlying key", "a hot key", "one key", "no rows"],
+)
+def test_ranges_are_cut_at_quantiles_of_the_key(database, table, keys, sizes):
+    database._insert(table(zip(keys), "seq bigint").coalesce(1), "numbers")
+    stored = database.read_table("numbers", key="seq")
+    assert list(map(len, stored.rdd.glom().collect())) == sizes
+    assert rows_of(stored.where("seq > 6")) == sorted((key,) for key in keys if key and key > 6)
