@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_lookup
+from clickloom.workspace import materialize
 
 
 def is_blank(geohash: str) -> Column:
@@ -41,3 +44,57 @@ def fill_item_geohashes(catalog: DataFrame, item_prefixes: DataFrame) -> DataFra
     geohash = F.when(was_missing, F.coalesce("shared_prefix", F.lit(""))).otherwise(F.col("item_geohash"))
     located = join_lookup(catalog, item_prefixes.select("item_id", "shared_prefix"), ["item_id"], "left")
     return located.select("item_id", geohash.alias("item_geohash"), "category_id", was_missing.alias("was_missing"))
+
+
+def user_areas(located_buys: DataFrame, share: float) -> DataFrame:
+    """Each user's ``user_area``: the longest prefix that ``share`` of the user's buys have, repeats counted."""
+    places = located_buys.groupBy("user_id", "user_geohash").count()
+    votes = _with_prefixes(places, "user_geohash").groupBy("user_id", "prefix").agg(F.sum("count").alias("votes"))
+    return _areas(votes, "user_id", share).toDF("user_id", "user_area")
+
+
+def buyer_areas(located_buys: DataFrame, share: float) -> DataFrame:
+    """Each item's ``buyer_area``: the longest prefix under which ``share`` of its buyers bought it at least once."""
+    places = located_buys.select("item_id", "user_id", "user_geohash").distinct()
+    buyers = F.count_distinct("user_id").alias("votes")
+    votes = _with_prefixes(places, "user_geohash").groupBy("item_id", "prefix").agg(buyers)
+    return _areas(votes, "item_id", share).toDF("item_id", "buyer_area")
+
+
+def item_places(catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every distinct ``place`` of an item's outlets or, if none is located, its ``buyer_area``."""
+    outlets = materialize(catalog.where(~is_blank("item_geohash")).select("item_id", "item_geohash").distinct())
+    unplaced = areas.join(outlets.select("item_id").distinct(), "item_id", "left_anti")
+    return outlets.union(unplaced).toDF("item_id", "place")
+
+
+def with_nearest_place(stored_pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the item's ``nearest_place`` to the ``user_area``, the smallest if several are, and their ``shared_chars``.
+
+    A busy item has both many users and many outlets, so those never meet. Each prefix of an item's places is stored
+    with the smallest place under it, and an area looks up its own few prefixes.
+    """
+    key = ["item_id", "user_area"]
+    smallest = _with_prefixes(places, "place").groupBy("item_id", "prefix").agg(F.min("place").alias("place"))
+    probes = _with_prefixes(materialize(stored_pairs.select(key).dropna().distinct()), "user_area")
+    length = F.length("prefix")
+    nearest = F.max_by("place", length).alias("nearest_place"), F.max(length).alias("shared_chars")
+    answers = join_lookup(probes, smallest, ["item_id", "prefix"]).groupBy(key).agg(*nearest)
+    return join_lookup(stored_pairs, answers, key, "left").select(*stored_pairs.columns, *answers.columns[len(key) :])
+
+
+def _with_prefixes(rows: DataFrame, geohash: str) -> DataFrame:
+    """Each row once for every ``prefix`` of its geohash, the empty one included."""
+    lengths = rows.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.length(geohash))))
+    return lengths.withColumn("prefix", F.left(geohash, "prefix"))
+
+
+def _areas(votes: DataFrame, key: str, share: float) -> DataFrame:
+    """Per key, the longest and then smallest prefix with that share of the empty prefix's votes, if there is one."""
+    if not 0 < share <= 1:
+        raise ValueError(f"a share must be above 0 and at most 1, not {share}")
+    votes, exact = materialize(votes), Fraction(share).limit_denominator(1_000_000)
+    totals = votes.where("prefix = ''").selectExpr(key, "votes AS total")
+    is_enough = F.col("votes") * exact.denominator >= F.col("total") * exact.numerator
+    covering = join_lookup(votes.where("prefix != ''"), totals, [key]).where(is_enough)
+    return covering.groupBy(key).agg(F.min(F.struct(-F.length("prefix"), "prefix"))["prefix"])

@@ -6,16 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.behavior import PAIR
+from clickloom.concurrency import run_all
+from clickloom.functions.behavior import PAIR, did
 from clickloom.functions.dates import DayRange
 from clickloom.operators import geo, sketches
 from clickloom.operators.entity_features import weekday_buys
-from clickloom.operators.events import add_calendar_columns, filter_events, restrict_to_catalog
+from clickloom.operators.events import (
+    add_calendar_columns,
+    catalog_filter,
+    distinct_pairs,
+    filter_events,
+    restrict_to_catalog,
+)
+from clickloom.operators.joins import join_lookup
 from clickloom.operators.pair_features import click_to_buy_delays
-from clickloom.plans.shop.season import PROMO_DAY, TEST_DAY, read_catalog, read_log
+from clickloom.plans.shop.season import PROMO_DAY, TEST_DAY, TRAIN_DAY, WINDOW_DAYS, read_catalog, read_log
 from clickloom.sources.tables import write_table
 from clickloom.sources.text import export_delimited
-from clickloom.workspace import output_folder
+from clickloom.workspace import materialize, output_folder
 
 
 def filter_buys_with_calendar(
@@ -66,3 +74,31 @@ def fill_item_geohash(spark: SparkSession, source: str, output: str | None = Non
     evidence = restrict_to_catalog(located, catalog.where(geo.is_blank("item_geohash")))
     prefixes = write_table(geo.shared_prefixes(evidence, "item_id"), f"{folder}/item_prefixes")
     return write_table(geo.fill_item_geohashes(catalog, prefixes), f"{folder}/filled_catalog")
+
+
+def build_geo_features(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    target_day: date = TRAIN_DAY,
+    window_days: int = WINDOW_DAYS,
+    share: float = 0.8,
+) -> DataFrame:
+    """Find where users usually buy and where items' buyers are, and how near each catalog pair's item is to its user.
+
+    An area is the smallest that covers ``share`` of the located buys, or buyers, in the window before the target day.
+    """
+    folder, catalog = output_folder(spark, output, "build_geo_features"), read_catalog(spark, source)
+    log = filter_events(read_log(spark, source), DayRange.before(target_day, window_days))
+    in_catalog, located = catalog_filter(catalog), log.where(did("buy") & ~geo.is_blank("user_geohash"))
+    buys = materialize(in_catalog(located.select(*PAIR, "user_geohash")))
+    pairs, of_users, of_items = run_all(
+        spark,
+        lambda: materialize(in_catalog(log, distinct_pairs)),
+        lambda: write_table(geo.user_areas(buys, share), f"{folder}/user_areas"),
+        lambda: write_table(geo.buyer_areas(buys, share), f"{folder}/buyer_areas"),
+    )
+    placed = join_lookup(join_lookup(pairs, of_users, ["user_id"], "left"), of_items, ["item_id"], "left", pairs)
+    areas = materialize(placed.select(*PAIR, "user_area", "buyer_area"))
+    return write_table(geo.with_nearest_place(areas, geo.item_places(catalog, of_items)), f"{folder}/geo_features")

@@ -52,3 +52,32 @@ SELECT item_id, coalesce(nullif(item_geohash, ''), shared_prefix, '') AS item_ge
        nullif(item_catalog.item_geohash, '') IS NULL AS was_missing
 FROM item_catalog LEFT JOIN ({shared_prefixes_by("item_id")}) USING (item_id)
 """
+
+GEO_FEATURES = f"""
+WITH {LOG},
+recent AS (SELECT * FROM catalog_log WHERE event_day BETWEEN '2014-11-18' AND '2014-12-16'),
+located AS (
+    SELECT user_id, item_id, unnest([left(user_geohash, n) FOR n IN range(1, length(user_geohash) + 1)]) AS prefix,
+           count(*) OVER (PARTITION BY user_id) AS buys, count(DISTINCT user_id) OVER (PARTITION BY item_id) AS buyers
+    FROM recent WHERE behavior = 4 AND user_geohash <> ''
+),
+user_areas AS (
+    SELECT user_id, first(prefix ORDER BY length(prefix) DESC, prefix) AS user_area
+    FROM (SELECT user_id, prefix FROM located GROUP BY ALL HAVING 5 * count(*) >= 4 * max(buys)) GROUP BY user_id
+),
+buyer_areas AS (
+    SELECT item_id, first(prefix ORDER BY length(prefix) DESC, prefix) AS buyer_area
+    FROM (SELECT item_id, prefix FROM located GROUP BY ALL HAVING 5 * count(DISTINCT user_id) >= 4 * max(buyers))
+    GROUP BY item_id
+),
+compared AS (
+    SELECT *, CASE WHEN user_area IS NOT NULL THEN coalesce(item_geohash, buyer_area) END AS place,
+           len([n FOR n IN range(1, length(place) + 1) IF left(place, n) = left(user_area, n)])::INTEGER AS shared
+    FROM (SELECT DISTINCT user_id, item_id FROM recent)
+    LEFT JOIN user_areas USING (user_id) LEFT JOIN buyer_areas USING (item_id)
+    LEFT JOIN (SELECT DISTINCT item_id, item_geohash FROM item_catalog WHERE item_geohash <> '') USING (item_id)
+)
+SELECT user_id, item_id, user_area, buyer_area, first(place ORDER BY shared DESC, place) AS nearest_place,
+       max(shared) AS shared_chars
+FROM compared GROUP BY ALL
+"""
