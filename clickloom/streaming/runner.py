@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all
 from clickloom.sources.keyed_table import KeyedTable
 from clickloom.sources.tables import append_batch
+from clickloom.workspace import matching_paths
 
 # State that grows with the log must not live on the executors' heap.
 STATE_SETTINGS = {
@@ -68,11 +68,8 @@ def maintain_daily_table(
 
     def apply(rows: DataFrame, batch: int) -> None:
         tallies = tally(rows)
-        _, days = run_all(
-            spark, lambda: append_batch(tallies, ledger, batch, [day]), tallies.select(day).distinct().collect
-        )
-        if days:
-            folders = [f"{ledger}/{day}={date}" for (date,) in days]
+        append_batch(tallies, ledger, batch, [day])
+        if folders := [path.rpartition("/")[0] for path in matching_paths(spark, f"{ledger}/{day}=*/batch={batch}")]:
             entries = spark.read.schema(tallies.schema).option("basePath", ledger).parquet(*folders)
             touched = entries.where(F.col("batch") == batch).select(*keys).distinct()
             table.upsert(total(entries).join(touched.hint("shuffle_hash"), list(keys), "left_semi"), deleted)
