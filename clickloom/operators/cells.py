@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import batched
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_lookup
+from clickloom.workspace import materialize
 
 CELL_KEY = ["row_key", "col_family", "qualifier"]
+CELL_SCHEMA = "row_key string, col_family string, qualifier string, cell_value string, seq bigint"
+
+# Up to this many keys become a filter that Parquet holds against its statistics and Bloom filters. More are joined.
+MAX_PUSHED_KEYS = 1_000
+
+# Of a longer list than this, Parquet holds only the smallest and the greatest key against a page's statistics.
+KEYS_PER_TEST = 10
 
 
 def current_cells(puts: DataFrame) -> DataFrame:
@@ -30,6 +42,22 @@ def keys_where(cells: DataFrame, family: str, qualifier: str, value: str) -> Dat
     return cells.where(is_named & (F.col("cell_value") == value)).select("row_key")
 
 
-def fetch_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """All cells of the given row keys."""
+def fetch_rows(cells: DataFrame, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
+    """All cells of the given distinct row keys."""
+    few = [key for (key,) in keys.select("row_key").take(max_pushed + 1)]
+    if len(few) <= max_pushed:
+        tests = (F.col("row_key").isin(*some) for some in batched(few, KEYS_PER_TEST))
+        return cells.where(reduce(or_, tests, F.lit(False)))
     return join_lookup(cells, keys.select("row_key"), ["row_key"], "left_semi")
+
+
+def get_rows(cells: DataFrame, requests: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
+    """The cells of every requested ``row_key``, and for a key that has none one row that is not ``found``.
+
+    Keys are compared exactly. One that is requested several times counts once, and a null one is never found.
+    """
+    keys = materialize(requests.select("row_key").distinct())
+    found = materialize(fetch_rows(cells, keys, max_pushed).select(*CELL_KEY, "cell_value"))
+    missing = keys.join(found.select("row_key").distinct(), "row_key", "left_anti")
+    answers = found.selectExpr("row_key", "true AS found", "col_family", "qualifier", "cell_value")
+    return answers.union(missing.selectExpr("row_key", "false", "''", "''", "NULL"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,12 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
     )
 
 
+def would_change(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> Column:
+    """Whether ``update_where`` would give a row any value that it does not have already."""
+    same = (value.cast(rows.schema[name].dataType).eqNullSafe(F.col(name)) for name, value in assignments.items())
+    return F.when(condition, ~reduce(and_, same, F.lit(True))).otherwise(False)
+
+
 def consecutive_batches(rows: DataFrame, sequence: str, batches: int) -> list[DataFrame]:
     """Cut a table into equal ranges of the integer column ``sequence``. Every row is in exactly one."""
     if batches < 1:

@@ -54,6 +54,20 @@ def clean_visits(visits: DataFrame, zone: str = SITE_ZONE, repair_any_early: boo
     return cleaned.select(*visits.columns, "visit_ts", "post_ts", "post_epoch", "age_days", "post_source")
 
 
+def with_publish_times(visits: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """Add ``visit_ts`` and ``post_ts`` as they stand after the first two steps of ``clean_visits``."""
+    stand_ins = oldest_undated_visits(visits).toDF("news_id", "_imputed")
+    post = F.coalesce(parse_publish_time(F.col("post_text")), to_wall_clock(F.col("_imputed"), zone))
+    times = to_wall_clock(F.col("visit_epoch"), zone).alias("visit_ts"), post.alias("post_ts")
+    return join_lookup(visits, stand_ins, ["news_id"], "left").select(*visits.columns, *times)
+
+
+def publish_time_corrections(dated: DataFrame) -> DataFrame:
+    """The third step, as a table: its earliest visit as ``post_ts`` for each article that was read a day too early."""
+    is_impossible = (F.col("post_ts") - F.col("visit_ts")).cast("long") >= SECONDS_PER_DAY
+    return dated.groupBy("news_id").agg(F.when(F.bool_or(is_impossible), F.min("visit_ts")).alias("post_ts")).dropna()
+
+
 def oldest_undated_visits(visits: DataFrame) -> DataFrame:
     """Each article's earliest ``visit_epoch`` among its rows without a readable publish time."""
     undated = visits.where(parse_publish_time(F.col("post_text")).isNull())

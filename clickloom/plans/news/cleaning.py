@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.dates import to_wall_clock
 from clickloom.functions.parsing import parse_publish_time
 from clickloom.operators import visits
-from clickloom.operators.tables import consecutive_batches
+from clickloom.operators.joins import join_lookup
+from clickloom.operators.tables import consecutive_batches, require_unique
 from clickloom.operators.visits import SITE_ZONE
 from clickloom.plans.news.site import read_visits
+from clickloom.sources.file_set import CopyOnWriteTable
 from clickloom.sources.keyed_table import KeyedTable
-from clickloom.sources.tables import write_table
+from clickloom.sources.tables import SCHEMAS, write_table
 from clickloom.streaming.ingest import load_deliveries
-from clickloom.workspace import output_folder
+from clickloom.workspace import materialize, output_folder
 
 TEXTS = ("news_title", "news_content")
+DATED_VISITS = f"{SCHEMAS['news_visits']}, visit_ts timestamp_ntz, post_ts timestamp_ntz"
 
 
 def ingest_visit_files(
@@ -52,6 +56,46 @@ def clean_visit_log(
     return stored.select(columns)
 
 
+def repair_stored_visits(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    corrections: str | None = None,
+    zone: str = SITE_ZONE,
+) -> DataFrame:
+    """Correct publish times in the stored visit table, rewriting only the files concerned, and list the changed rows.
+
+    ``corrections`` is a Parquet table of ``news_id`` and ``post_ts``. Without one, an article that was read a day or
+    more before its publication gets its earliest visit. A table that does not exist yet is made from the log.
+    """
+    path = f"{output_folder(spark, output, 'repair_stored_visits')}/dated_visits"
+    table = CopyOnWriteTable(spark, path, StructType.fromDDL(DATED_VISITS))
+    if not table.exists():
+        table.create(visits.with_publish_times(read_visits(spark, source), zone), ["news_id", "seq"])
+    wanted = spark.read.parquet(corrections) if corrections else visits.publish_time_corrections(table.read())
+    return correct_publish_times(table, wanted)
+
+
+def correct_publish_times(table: CopyOnWriteTable, corrections: DataFrame) -> DataFrame:
+    """Give all stored rows of each ``news_id`` its ``post_ts``, and return those that changed, as read back.
+
+    A null time corrects nothing, and two different times for one article are an error.
+    """
+    wanted = materialize(corrections.selectExpr("news_id", "post_ts AS corrected").dropna().distinct())
+    require_unique(wanted, ["news_id"], "the corrected time of an article")
+
+    def with_corrections(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, wanted, ["news_id"], "left")
+
+    before, after = table.rewrite(
+        lambda rows: with_corrections(rows).where("corrected != post_ts"),
+        lambda rows: with_corrections(rows).withColumn("post_ts", F.coalesce("corrected", "post_ts")),
+    )
+    old = before.selectExpr("seq", "user_id", "news_id", "post_ts AS old_post_ts")
+    return old.join(after.selectExpr("seq", "post_ts AS new_post_ts"), "seq").where("old_post_ts != new_post_ts")
+
+
 def upsert_oldest_visits(
     spark: SparkSession, source: str, output: str | None = None, *, batches: int = 3, zone: str = SITE_ZONE
 ) -> DataFrame:

@@ -47,6 +47,11 @@ FROM lines LEFT JOIN good ON good.line_id = lines.line_id
 
 CLEAN_VISITS = f"WITH {CLEANED} SELECT seq, user_id, news_id, visit_ts, post_ts, age_days, post_source FROM cleaned"
 
+REPAIRED_VISITS = f"""
+WITH {CLEANED}
+SELECT seq, user_id, news_id, filled_ts AS old_post_ts, post_ts AS new_post_ts FROM cleaned WHERE filled_ts <> post_ts
+"""
+
 OLDEST_UNDATED_VISITS = f"""
 WITH {CLEANED}
 SELECT news_id, min(visit_epoch) AS visit_epoch, min(visit_ts) AS visit_ts

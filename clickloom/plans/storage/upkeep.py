@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.operators import cells
 from clickloom.operators.tables import consecutive_batches, profile_keys, union_all
 from clickloom.sources.inputs import read_input
 from clickloom.sources.keyed_table import KeyedTable
-from clickloom.workspace import materialize, output_folder
+from clickloom.sources.tables import literal_table
+from clickloom.workspace import output_folder
 
 PROFILED_KEYS = {
     "behavior_log": ("user_id", "item_id", "category_id"),
@@ -23,11 +25,10 @@ def upsert_cells(spark: SparkSession, source: str, output: str | None = None, *,
     """Apply puts, batch by batch, to the wide-column table, so that each cell holds its latest value.
 
     The put with the larger ``seq`` always wins, so batches may come in any order, and a stopped run is run again.
+    Only the key ranges that gathered many changes are rewritten. ``output`` can be the source of scans and gets.
     """
-    puts = read_input(spark, source, "cell_puts")
-    path = f"{output_folder(spark, output, 'upsert_cells')}/cells"
-    table = KeyedTable(spark, path, cells.current_cells(puts).schema, cells.CELL_KEY, precedence=F.col("seq"))
-    for batch in consecutive_batches(puts, "seq", batches):
+    table = _cell_table(spark, output_folder(spark, output, "upsert_cells"))
+    for batch in consecutive_batches(read_input(spark, source, "cell_puts"), "seq", batches):
         table.upsert(cells.current_cells(batch))
     table.compact()
     return table.read()
@@ -45,10 +46,24 @@ def scan_cells(
 ) -> DataFrame:
     """Fetch all cells of the rows in a key range whose named cell currently holds ``value``.
 
-    The range is applied while reading the puts, so files outside it can be skipped.
+    ``source`` is the output of ``upsert_cells``, of which little more than the range is read. A source with only puts
+    is loaded into a new table first.
     """
-    current = materialize(cells.current_cells(cells.in_key_range(read_input(spark, source, "cell_puts"), start, stop)))
-    return cells.fetch_rows(current, cells.keys_where(current, family, qualifier, value)).drop("seq")
+    in_range = cells.in_key_range(_stored_cells(spark, source), start, stop)
+    return cells.fetch_rows(in_range, cells.keys_where(in_range, family, qualifier, value)).drop("seq")
+
+
+def get_cell_rows(
+    spark: SparkSession, source: str, *, keys: tuple[str, ...] = (), key_table: str | None = None
+) -> DataFrame:
+    """Fetch whole rows of the wide-column table by their keys, and report the keys that are not there.
+
+    Name a few ``keys``, or a Parquet ``key_table`` with any number as ``row_key``. ``source`` is as for a scan.
+    """
+    requests = literal_table(spark, zip(keys), "row_key string")
+    if key_table:
+        requests = requests.union(spark.read.parquet(key_table).select("row_key"))
+    return cells.get_rows(_stored_cells(spark, source), requests)
 
 
 def profile_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -57,3 +72,13 @@ def profile_tables(spark: SparkSession, source: str) -> DataFrame:
         profile_keys(read_input(spark, source, table), keys).select(F.lit(table).alias("table_name"), "*")
         for table, keys in PROFILED_KEYS.items()
     )
+
+
+def _cell_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = StructType.fromDDL(cells.CELL_SCHEMA)
+    return KeyedTable(spark, f"{folder}/cells", schema, cells.CELL_KEY, precedence=F.col("seq"))
+
+
+def _stored_cells(spark: SparkSession, source: str) -> DataFrame:
+    table = _cell_table(spark, source)
+    return table.read() if table.exists() else upsert_cells(spark, source, batches=1)

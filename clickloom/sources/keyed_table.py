@@ -1,35 +1,35 @@
 """A Parquet table with one row per key that takes upserts and survives a stop at any moment.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it complete, so readers see the
-table either before or after it. An upsert stores just the changed rows, at a cost that does not grow with the
-table, and reading lays them over the latest snapshot. Changes are merged among themselves until they amount to a
-good part of the snapshot, and only then is the table rewritten. Folders that were merged are no longer read; they
-are left for the owner's retention policy, as a slow reader may still be using them.
+The *base* files hold ranges of keys in order, with statistics and a Bloom filter, so that a scan or a lookup skips
+most of them. An upsert stores just the changed rows, and reading lays those over the base. From time to time the
+changes are compacted: a range that has gathered a good share of them is rewritten, the other changes are merged
+among themselves, and a range without any is not touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sources.tables import literal_table
-from clickloom.workspace import matching_paths
+from clickloom.operators.joins import join_lookup
+from clickloom.operators.ranking import running_totals
+from clickloom.sources.file_set import ROWS_PER_FILE, FileSet, Version
+from clickloom.workspace import materialize, scratch_scope
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-MERGED = "merged"
-
-# The table is rewritten once the changed rows number this share of the snapshot's.
+# A range is rewritten once the changed rows in it number this share of its own.
 REWRITE_SHARE = 0.25
 
-Version = tuple[int, str]
+# What a reader can skip at a time: a row group by its statistics or Bloom filter, and a page by its statistics.
+BASE_LAYOUT = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.row.count.limit": 1_000,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
 
 
-@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table at ``path`` for one writer at a time. It starts empty.
 
@@ -37,78 +37,103 @@ class KeyedTable:
     written later. With a precedence taken from the rows themselves, the order of the writes does not matter.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    precedence: Column | None = None
-    changes_per_merge: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: Column | None = None,
+        changes_per_merge: int = 16,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        self.files, self.schema, self.keys, self.precedence = FileSet(spark, path), schema, list(keys), precedence
+        self.changes_per_merge, self.rows_per_file = changes_per_merge, rows_per_file
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_versions())
+        return bool(self.files.current())
 
     def read(self) -> DataFrame:
-        """The table as of its last complete write."""
-        return self._latest_rows(self._live_versions()).where(~F.col("_deleted")).select(self.schema.names)
+        """The table as of its last complete write. A filter on the keys reaches the files."""
+        base, _, changes = _parts(self.files.current())
+        rows = self._stored_rows(base + changes)
+        return (self._prevailing(rows) if changes else rows).where(~F.col("_deleted")).select(self.schema.names)
 
     def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``changes``, which has one row per key; rows that meet ``deleted`` remove their key."""
-        self._write(CHANGES, changes, deleted)
-        versions = self._live_versions()
-        if len(versions) <= self.changes_per_merge:
-            return
-        snapshot = [(number, kind) for number, kind in versions if kind == SNAPSHOT]
-        later = versions[len(snapshot) :]
-        if self._stored_rows(later).count() < REWRITE_SHARE * self._stored_rows(snapshot).count():
-            self._store(self._next_number(), MERGED, self._latest_rows(later))
-        else:
+        base, ranges, earlier = _parts(self.files.current())
+        is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        marks = F.lit(self.files.next_number()).cast("long").alias("_version"), is_deleted.alias("_deleted")
+        pending = earlier + self.files.write(changes.select(*self.schema.names, *marks))
+        self.files.commit(base=base, ranges=ranges, changes=pending)
+        if len({name.partition("/")[0] for name in pending}) > self.changes_per_merge:
             self.compact()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be derived from ``read()``."""
-        self._write(SNAPSHOT, rows)
-
-    def compact(self) -> None:
-        """Fold all changes into a snapshot, which can be read without a shuffle."""
-        self.replace(self.read())
-
-    def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        if not versions:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(*version) for version in versions))
-
-    def _latest_rows(self, versions: Sequence[Version]) -> DataFrame:
-        """The stored row that prevails for each key, which may be the mark of a deletion."""
-        rows = self._stored_rows(versions)
-        if len(versions) <= 1:
-            return rows
+    def compact(self, share: float = REWRITE_SHARE) -> None:
+        """Rewrite the ranges whose changes number at least ``share`` of their rows, and merge the other changes."""
+        base, range_files, pending = _parts(self.files.current())
+        if not pending:
+            return
+        changes, ranges = self._prevailing(self._stored_rows(pending)), self._ranges(range_files)
+        with scratch_scope(self.files.spark):
+            due, waiting = [], []
+            if base:
+                placed = self._with_range(changes, ranges)
+                sizes = placed.groupBy("_base", "_rows").count().collect()
+                due = [name for name, rows, changed in sizes if changed >= share * rows]
+                changes, others = placed.where(F.col("_base").isin(due)), placed.where(~F.col("_base").isin(due))
+                if len(due) < len(sizes):
+                    waiting = self.files.write(others.drop("_base", "_rows"))
+                changes = self._prevailing(self._stored_rows(due).unionByName(changes.drop("_base", "_rows")))
+            if due or not base:
+                written, added = self._write_base(changes.where(~F.col("_deleted")))
+                range_files = self.files.write(ranges.where(~F.col("_base").isin(due)).unionByName(added))
+                base = sorted(set(base) - set(due)) + written
+        self.files.commit(base=base, ranges=range_files, changes=waiting)
+
+    def _write_base(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The names of the new files that have rows, and those files' ranges."""
+        # Parquet writes no Bloom filter for a column that it encodes by dictionary.
+        leading = self.keys[0]
+        bloom = {f"parquet.bloom.filter.enabled#{leading}": True, f"parquet.enable.dictionary#{leading}": False}
+        ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys)
+        written = self.files.write(ordered, maxRecordsPerFile=self.rows_per_file, **BASE_LAYOUT, **bloom)
+        by_file = self.files.read(written, self.schema).groupBy(F.col("_file").alias("_base"))
+        ranges = by_file.agg(F.min(F.struct(self.keys)).alias("first"), F.count("*").alias("_rows"))
+        listed = ranges.select("first.*", "_base", "_rows").toArrow()
+        return listed["_base"].to_pylist(), self.files.spark.createDataFrame(listed, self._range_schema())
+
+    def _range_schema(self) -> StructType:
+        keys = StructType([self.schema[key] for key in self.keys]).toNullable()
+        return keys.add("_base", "string").add("_rows", "long")
+
+    def _ranges(self, names: Iterable[str]) -> DataFrame:
+        """A row per base file: its first key, its name as ``_base``, and its number of ``_rows``."""
+        return self.files.read(names, self._range_schema()).drop("_file")
+
+    def _with_range(self, changes: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Sort the first keys of the ranges in among the changes; a change falls into the last range that began.
+
+        Keys before all others go to the first range.
+        """
+        both = ranges.withColumn("_begins", F.lit(1)).unionByName(changes, allowMissingColumns=True)
+        counted = materialize(both.fillna(0, ["_begins"]))
+        numbered = materialize(running_totals(counted, [*self.keys, F.desc("_begins")], {"_number": "_begins"}))
+        starts = numbered.where("_begins = 1").select("_number", "_base", "_rows")
+        placed = numbered.where("_begins = 0").select(*changes.columns, F.expr("greatest(_number, 1) AS _number"))
+        return join_lookup(placed, starts, ["_number"]).drop("_number")
+
+    def _stored_rows(self, names: Iterable[str]) -> DataFrame:
+        marked = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        return self.files.read(names, marked).drop("_file")
+
+    def _prevailing(self, rows: DataFrame) -> DataFrame:
+        """The stored row that counts for each key, which may be the mark of a deletion."""
         rank = F.col("_version") if self.precedence is None else F.struct(self.precedence, "_version")
         others = [name for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, rank).alias(name) for name in others))
+        return rows.groupBy(self.keys).agg(*(F.max_by(name, rank).alias(name) for name in others))
 
-    def _write(self, kind: str, rows: DataFrame, deleted: Column | None = None) -> None:
-        number = self._next_number()
-        is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        marks = F.lit(number).cast("long").alias("_version"), is_deleted.alias("_deleted")
-        self._store(number, kind, rows.select(*self.schema.names, *marks))
-
-    def _store(self, number: int, kind: str, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(number, kind), mode="overwrite")
-
-    def _next_number(self) -> int:
-        return max((number for number, _ in self._live_versions()), default=0) + 1
-
-    def _live_versions(self) -> list[Version]:
-        """Of the complete folders: the latest snapshot, the latest merge after it, and the changes after both."""
-        markers = matching_paths(self.spark, f"{self.path}/*-{{{SNAPSHOT},{MERGED},{CHANGES}}}/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        versions = sorted((int(number), kind) for number, kind in names)
-        base = max((number for number, kind in versions if kind == SNAPSHOT), default=0)
-        merge = max((number for number, kind in versions if kind != CHANGES), default=0)
-        return [(number, kind) for number, kind in versions if number == base or number >= merge]
-
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:09d}-{kind}"
+
+def _parts(version: Version) -> tuple[list[str], list[str], list[str]]:
+    return tuple(list(version.get(part, [])) for part in ("base", "ranges", "changes"))

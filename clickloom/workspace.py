@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from contextlib import closing
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 COPY_BUFFER_BYTES = 1 << 20
 
-# The scratch folders made so far within the innermost ``materialize_and_tidy``.
+# The scratch folders made so far within the innermost ``materialize_and_tidy`` or ``scratch_scope``.
 _made_here: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -79,6 +79,59 @@ def materialize_and_tidy(build: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that were made within."""
+    token = _made_here.set(made := [])
+    try:
+        yield
+    finally:
+        _made_here.reset(token)
+        for folder in made:
+            filesystem, path = _locate(spark, folder)
+            filesystem.delete(path, True)
+
+
+class OwnFolders:
+    """Makes folders of data files under ``parent`` and remembers them, so that it can remove those and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._made = spark, parent, {}
+
+    def fill(self, write: Callable[[str], None]) -> list[str]:
+        """Have ``write`` make a new folder, and return the names of its data files, relative to the parent."""
+        folder = uuid.uuid4().hex
+        write(f"{self._parent}/{folder}")
+        paths = matching_paths(self._spark, f"{self._parent}/{folder}/part-*")
+        self._made[folder] = [f"{folder}/{path.rpartition('/')[2]}" for path in paths]
+        return list(self._made[folder])
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        for folder, names in list(self._made.items()):
+            self._made[folder] = kept = [name for name in names if name in needed]
+            for name in set(names) - set(kept) if kept else [folder]:
+                filesystem, path = _locate(self._spark, f"{self._parent}/{name}")
+                filesystem.delete(path, True)
+            if not kept:
+                del self._made[folder]
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file that appears whole or not at all."""
+    filesystem, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as output:
+        output.write(text.encode())
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(f"another writer has made {location}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as content:
+        return bytes(content.readAllBytes()).decode()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists, on any file system that Spark can read."""
     filesystem, path = _locate(spark, location)

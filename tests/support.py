@@ -101,6 +101,21 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the scans passed on when the table was collected: those that no index of a file ruled out."""
+
+    def count(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        if step.nodeName().startswith("Scan"):
+            return step.metrics().apply("numOutputRows").value()
+        return sum(count(step.children().apply(place)) for place in range(step.children().size()))
+
+    return count(collected._jdf.queryExecution().executedPlan())
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return in_order(map(tuple, table.collect()))
 

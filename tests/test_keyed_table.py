@@ -1,22 +1,28 @@
+import random
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import cells
 from clickloom.operators.tables import consecutive_batches
 from clickloom.plans.news import cleaning, cleaning_sql, warehouse, warehouse_sql
 from clickloom.plans.storage import upkeep, upkeep_sql
+from clickloom.sources.file_set import FileSet
 from clickloom.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_file, write_source
+from tests.support import assert_matches_sql, rows_of, rows_scanned, write_file, write_source
 
 SCHEMA = "key int, value string"
+IS_GONE = "value = 'gone'"
 
 
 @pytest.fixture
 def stored(spark, table, tmp_path):
-    return KeyedTable(spark, str(tmp_path), table([], SCHEMA).schema, ["key"], changes_per_merge=2)
+    return KeyedTable(spark, str(tmp_path), table([], SCHEMA).schema, ["key"], changes_per_merge=2, rows_per_file=20)
 
 
-def test_inserts_updates_and_deletes_survive_compaction(stored, table, tmp_path):
+def test_inserts_updates_and_deletes_survive_compaction(stored, table):
     steps = [
         ([(1, "a"), (2, "b")], [(1, "a"), (2, "b")]),
         ([(1, None), (2, "gone")], [(1, None)]),
@@ -25,35 +31,97 @@ def test_inserts_updates_and_deletes_survive_compaction(stored, table, tmp_path)
     ]
     assert rows_of(stored.read()) == []
     for changes, expected in steps:
-        stored.upsert(table(changes, SCHEMA), deleted=F.col("value") == "gone")
+        stored.upsert(table(changes, SCHEMA), deleted=F.expr(IS_GONE))
+        assert rows_of(stored.read()) == expected
+    assert len(stored.files.current()["base"]) == 1
+
+    for changes, expected in (([(1, "gone"), (2, "gone")], []), ([(None, "again")], [(None, "again")])):
+        stored.upsert(table(changes, SCHEMA), deleted=F.expr(IS_GONE))
+        stored.compact()
         assert rows_of(stored.read()) == expected
-    assert len(list(tmp_path.glob("*-snapshot"))) == 1
 
 
-def test_a_few_changes_are_merged_without_rewriting_the_table(stored, table, tmp_path):
-    expected = dict.fromkeys(range(100), "old")
-    stored.replace(table(expected.items(), SCHEMA))
-    for changes in ({1: "gone"}, {2: "gone", 3: "new"}, {2: "back", 100: "added"}):
-        stored.upsert(table(changes.items(), SCHEMA), deleted=F.col("value") == "gone")
+def test_only_a_range_with_many_changes_is_rewritten(stored, table, no_broadcast):
+    expected, bases = {}, []
+    few = {-1: "first", 2: "gone", 42: "new", 500: "last"}
+    for changes in (dict.fromkeys(range(0, 200, 2), "old"), few, dict.fromkeys(range(80, 120), "new") | {90: "gone"}):
+        stored.upsert(table(changes.items(), SCHEMA), deleted=F.expr(IS_GONE))
+        stored.compact()
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
-        assert sorted(map(tuple, stored.read().collect())) == sorted(expected.items())
-    assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
+        assert rows_of(stored.read()) == sorted(expected.items())
+        bases.append(set(stored.files.current()["base"]))
+    assert bases[0] == bases[1] and (len(bases[0]), len(bases[0] - bases[2]), len(bases[2])) == (5, 1, 6)
+    assert stored.files.read(stored.files.current()["changes"], stored.schema).count() == len(few)
+
+    by_file = stored.files.read(bases[2], stored.schema).groupBy("_file").agg(F.min("key"), F.max("key"))
+    edges = [key for ends in rows_of(by_file.drop("_file")) for key in ends]
+    assert edges == sorted(edges)
 
-    many = dict.fromkeys(range(50, 100), "new")
-    stored.upsert(table(many.items(), SCHEMA))
-    assert sorted(map(tuple, stored.read().collect())) == sorted((expected | many).items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+
+def test_over_fifty_batches_the_files_on_disk_rise_and_fall_in_a_fixed_cycle(spark, table, tmp_path):
+    stored, counts = KeyedTable(spark, str(tmp_path), table([], SCHEMA).schema, ["key"]), []
+    for batch in range(50):
+        stored.upsert(table([(key, str(batch)) for key in range(10)], SCHEMA).coalesce(1))
+        counts.append(len(list(tmp_path.glob("data/*/part-*"))))
+    cycle = stored.changes_per_merge + 1
+    assert counts[20 + cycle :] == counts[20:-cycle] and max(counts) < 25 and stored.files.superseded() == []
+    assert rows_of(stored.read()) == [(key, "49") for key in range(10)]
+
+
+def test_a_writer_expires_its_own_files_and_only_lists_those_of_others(spark, tmp_path):
+    earlier, later = (FileSet(spark, str(tmp_path), kept_versions=1) for _ in range(2))
+    for writer in (earlier, later, later):
+        writer.commit(rows=writer.write(spark.range(1, numPartitions=1)))
+    assert (len(list(tmp_path.glob("data/*"))), len(later.superseded())) == (2, 1)
 
 
 def test_an_unfinished_write_is_invisible_and_no_obstacle(stored, table, tmp_path):
-    stored.replace(table([(1, "old")], SCHEMA))
+    stored.upsert(table([(1, "old")], SCHEMA))
     # Made-up debris of a write that was stopped.
-    write_file(tmp_path / "000000002-snapshot" / "part-00000.parquet", "cut off")
+    write_file(tmp_path / "data" / "stopped" / "part-00000.parquet", "cut off")
+    write_file(tmp_path / "versions" / "000000002.json.stopped.draft", '{"changes": ["stop')
     assert rows_of(stored.read()) == [(1, "old")]
-    stored.replace(table([(1, "new")], SCHEMA))
+    stored.upsert(table([(1, "new")], SCHEMA))
     assert rows_of(stored.read()) == [(1, "new")]
 
 
+@pytest.fixture(scope="module")
+def cell_store(spark, tmp_path_factory):
+    """The folder of a table with 20,000 rows of two cells each, and one later put that is not compacted yet."""
+    root = tmp_path_factory.mktemp("cells")
+    puts = [(seq, f"{seq // 2:05d}", ("state", "details")[seq % 2], None, "live") for seq in range(40_000)]
+    random.Random(0).shuffle(puts)
+    for name, batch in (("all", puts), ("late", [(40_000, "10001", "state", "", "gone")])):
+        upkeep.upsert_cells(spark, write_source(root / name, cell_puts=batch), str(root / "store"), batches=1)
+    return root / "store"
+
+
+def test_scans_and_gets_skip_most_of_the_stored_table(spark, table, cell_store):
+    scan = upkeep.scan_cells(spark, str(cell_store), start="10000", stop="10003")
+    assert [key for key, *_ in rows_of(scan)] == ["10000", "10000", "10002", "10002"]
+    assert rows_scanned(scan) < 2_500
+
+    keys = table(zip(f"{number:05d}" for number in (*range(7, 20), 19_000)), "row_key string")
+    fetched = cells.fetch_rows(upkeep._stored_cells(spark, str(cell_store)), keys)
+    assert len(rows_of(fetched)) == 28 and rows_scanned(fetched) < 2_500
+
+
+def test_a_bloom_filter_rules_out_an_absent_key_within_the_range(spark, cell_store):
+    (base,) = FileSet(spark, f"{cell_store}/cells").current()["base"]
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{cell_store}/cells/data/{base}', 'row_key', ?)"
+    assert [duckdb.execute(probe, [key]).fetchall() for key in ("12345", "12345~")] == [[(False,)], [(True,)]]
+
+
+def test_gets_answer_from_the_table_alone_and_report_missing_keys(spark, table, cell_store, tmp_path):
+    requests = table(zip(["10001", "10001 ", None]), "row_key string")
+    requests.write.parquet(str(tmp_path / "keys"))
+    expected = [(None, False, "", "", None), ("10001", True, "details", "", "live")]
+    expected += [("10001", True, "state", "", "gone"), ("10001 ", False, "", "", None)]
+    answers = upkeep.get_cell_rows(spark, str(cell_store), keys=("10001",), key_table=str(tmp_path / "keys"))
+    assert rows_of(answers) == expected
+    assert rows_of(cells.get_rows(upkeep._stored_cells(spark, str(cell_store)), requests, max_pushed=1)) == expected
+
+
 @pytest.mark.parametrize(
     "job, name, statement",
     [
