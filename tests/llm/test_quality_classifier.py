@@ -6,18 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import jobs, recipe
-from clickloom.llm.quality_classifier import SHARPNESS, fit_neighbours, score_documents
-from clickloom.llm.terms import count_terms
+from clickloom.llm.quality_classifier import SHARPNESS, STUTTER_EMPHASIS, fit_neighbours, score_documents
+from clickloom.llm.terms import STUTTER_TERM, count_terms
 from tests.llm.corpus import junk, prose
 from tests.support import rows_of
 
 LABELS = "doc_id long, label int"
+EXAMPLES = [prose(seed, 40 + seed) if seed < 120 else junk(seed, seed - 60) for seed in range(200)]
 
 
 @pytest.fixture(scope="module")
 def model(documents, table):
-    texts = [prose(seed, 40 + seed) if seed < 120 else junk(seed, seed - 60) for seed in range(200)]
-    return fit_neighbours(documents(texts), table([(at, int(at < 120)) for at in range(200)], LABELS))
+    return fit_neighbours(documents(EXAMPLES), table([(at, int(at < 120)) for at in range(200)], LABELS))
 
 
 def scores_of(docs, model):
@@ -36,6 +36,16 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(documents, model)
     assert any(0 < score < 1 for score in expected)
 
 
+def test_the_latent_space_is_that_of_a_dense_decomposition(model):
+    counts = count_terms(pa.array(EXAMPLES))
+    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
+    rarity[STUTTER_TERM] *= STUTTER_EMPHASIS
+    weighted = np.sqrt(counts) * rarity
+    directions = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True), full_matrices=False).Vh[:48]
+    expected, found = weighted @ directions.T, np.sqrt(counts) @ model.projection
+    assert np.allclose(found @ found.T, expected @ expected.T)
+
+
 def test_two_examples_of_a_kind_outvote_the_distant_majority(documents, table):
     texts = [junk(seed, 90) if seed < 8 else prose(seed, 90) for seed in range(70)]
     model = fit_neighbours(documents(texts), table([(at, int(at >= 8)) for at in range(70)], LABELS))
