@@ -70,9 +70,9 @@ def repair_stored_visits(
     more before its publication gets its earliest visit. A table that does not exist yet is made from the log.
     """
     path = f"{output_folder(spark, output, 'repair_stored_visits')}/dated_visits"
-    table = CopyOnWriteTable(spark, path, StructType.fromDDL(DATED_VISITS))
+    table = CopyOnWriteTable(spark, path, StructType.fromDDL(DATED_VISITS), order=["news_id", "seq"])
     if not table.exists():
-        table.create(visits.with_publish_times(read_visits(spark, source), zone), ["news_id", "seq"])
+        table.create(visits.with_publish_times(read_visits(spark, source), zone))
     wanted = spark.read.parquet(corrections) if corrections else visits.publish_time_corrections(table.read())
     return correct_publish_times(table, wanted)
 

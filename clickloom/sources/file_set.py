@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.sources.tables import literal_table
-from clickloom.workspace import OwnFolders, matching_paths, publish_text, read_text
+from clickloom.workspace import OwnFolders, OwnTexts, matching_paths, read_text
 
 # The files of this many versions stay, for readers that began before the latest write.
 KEPT_VERSIONS = 3
@@ -38,7 +38,7 @@ class FileSet:
         if kept_versions < 1:
             raise ValueError("the latest version must be kept")
         self.spark, self.path, self.kept_versions = spark, path, kept_versions
-        self._own = OwnFolders(spark, f"{path}/data")
+        self._own, self._own_lists = OwnFolders(spark, f"{path}/data"), OwnTexts(spark, kept_versions)
 
     def current(self) -> Version:
         """The latest version, which is empty before the first write."""
@@ -60,7 +60,7 @@ class FileSet:
 
     def commit(self, **version: Sequence[str]) -> None:
         """Make these files the table, and expire those of this writer that the kept versions no longer need."""
-        publish_text(self.spark, f"{self.path}/versions/{self.next_number():09d}.json", json.dumps(version))
+        self._own_lists.publish(f"{self.path}/versions/{self.next_number():09d}.json", json.dumps(version))
         self._own.keep_only(self._needed())
 
     def superseded(self) -> list[str]:
@@ -79,18 +79,28 @@ class FileSet:
 
 
 class CopyOnWriteTable:
-    """A table that takes updates and deletes by rewriting just the files in which a row changes."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.files, self.schema = FileSet(spark, path), schema
+    """A table that takes updates and deletes by rewriting just the files in which a row changes.
+
+    The closer the rows of a change lie in ``order``, the less it rewrites. Rewritten files keep that order and their
+    bounded size, so later changes stay as cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        order: Sequence[str],
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        self.files, self.schema, self.order, self.rows_per_file = FileSet(spark, path), schema, order, rows_per_file
 
     def exists(self) -> bool:
         return bool(self.files.current())
 
-    def create(self, rows: DataFrame, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Make ``rows`` the table. The closer the rows of a change lie in this ``order``, the less it rewrites."""
-        clustered = rows.select(self.schema.names).repartitionByRange(*order).sortWithinPartitions(*order)
-        self.files.commit(rows=self.files.write(clustered, maxRecordsPerFile=rows_per_file))
+    def create(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table."""
+        self.files.commit(rows=self._write(rows.select(self.schema.names).repartitionByRange(*self.order)))
 
     def read(self) -> DataFrame:
         return self._rows(self.files.current().get("rows", [])).drop("_file")
@@ -107,9 +117,12 @@ class CopyOnWriteTable:
         before = self._rows(sorted(touched)).drop("_file")
         if not touched:
             return before, before
-        written = self.files.write(change(before).select(self.schema.names))
+        written = self._write(change(before).select(self.schema.names))
         self.files.commit(rows=[name for name in live if name not in touched] + written)
         return before, self._rows(written).drop("_file")
 
+    def _write(self, rows: DataFrame) -> list[str]:
+        return self.files.write(rows.sortWithinPartitions(*self.order), maxRecordsPerFile=self.rows_per_file)
+
     def _rows(self, names: Iterable[str]) -> DataFrame:
         return self.files.read(names, self.schema)

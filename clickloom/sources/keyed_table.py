@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.ranking import running_totals
+from clickloom.sizing import fits_broadcast
 from clickloom.sources.file_set import ROWS_PER_FILE, FileSet, Version
 from clickloom.workspace import materialize, scratch_scope
 
@@ -55,10 +56,19 @@ class KeyedTable:
         return bool(self.files.current())
 
     def read(self) -> DataFrame:
-        """The table as of its last complete write. A filter on the keys reaches the files."""
+        """The table as of its last complete write. A filter on the keys reaches the files.
+
+        Where the later write wins and the keys of the waiting changes fit a broadcast, the base is not shuffled.
+        """
         base, _, changes = _parts(self.files.current())
-        rows = self._stored_rows(base + changes)
-        return (self._prevailing(rows) if changes else rows).where(~F.col("_deleted")).select(self.schema.names)
+        rows, pending = self._stored_rows(base), self._stored_rows(changes)
+        changed = pending.select(F.struct(self.keys).alias("_key"))
+        if base and changes and self.precedence is None and fits_broadcast(changed):
+            unchanged = rows.join(F.broadcast(changed), F.struct(self.keys) == F.col("_key"), "left_anti")
+            rows = unchanged.unionByName(self._prevailing(pending))
+        elif changes:
+            rows = self._prevailing(rows.unionByName(pending))
+        return rows.where(~F.col("_deleted")).select(self.schema.names)
 
     def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``changes``, which has one row per key; rows that meet ``deleted`` remove their key."""
@@ -88,7 +98,7 @@ class KeyedTable:
                 changes = self._prevailing(self._stored_rows(due).unionByName(changes.drop("_base", "_rows")))
             if due or not base:
                 written, added = self._write_base(changes.where(~F.col("_deleted")))
-                range_files = self.files.write(ranges.where(~F.col("_base").isin(due)).unionByName(added))
+                range_files = self.files.write(ranges.where(~F.col("_base").isin(due)).unionByName(added).coalesce(1))
                 base = sorted(set(base) - set(due)) + written
         self.files.commit(base=base, ranges=range_files, changes=waiting)
 

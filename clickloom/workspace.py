@@ -116,14 +116,24 @@ class OwnFolders:
                 del self._made[folder]
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new small file that appears whole or not at all."""
-    filesystem, path = _locate(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    with closing(filesystem.create(draft, False)) as output:
-        output.write(text.encode())
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(f"another writer has made {location}")
+class OwnTexts:
+    """Publishes small files one after another, and removes its own again once ``kept`` newer ones are out."""
+
+    def __init__(self, spark: SparkSession, kept: int):
+        self._spark, self._kept, self._made = spark, kept, []
+
+    def publish(self, location: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        filesystem, path = _locate(self._spark, location)
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(filesystem.create(draft, False)) as output:
+            output.write(text.encode())
+        if filesystem.exists(path) or not filesystem.rename(draft, path):
+            raise FileExistsError(f"another writer has made {location}")
+        self._made.append(location)
+        if len(self._made) > self._kept:
+            filesystem, path = _locate(self._spark, self._made.pop(0))
+            filesystem.delete(path, False)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

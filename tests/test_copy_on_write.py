@@ -1,6 +1,8 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators.tables import ValidationError
 from clickloom.plans.news import cleaning, warehouse
@@ -11,8 +13,8 @@ from tests.support import rows_of, write_source
 
 def test_only_the_files_in_which_a_row_changes_are_rewritten(spark, table, tmp_path):
     visits = table([(seq, 1, 1, 0, "old", "", None) for seq in range(100)], "news_visits")
-    stored = CopyOnWriteTable(spark, f"{tmp_path}/my table/visits", visits.schema)
-    stored.create(visits, ["seq"], rows_per_file=10)
+    stored = CopyOnWriteTable(spark, f"{tmp_path}/my table/visits", visits.schema, ["seq"], rows_per_file=10)
+    stored.create(visits)
 
     def files_replaced(delete_if, update_if):
         before = set(stored.files.current()["rows"])
@@ -29,6 +31,17 @@ def test_only_the_files_in_which_a_row_changes_are_rewritten(spark, table, tmp_p
     assert rows_of(stored.read().select("seq", "news_title")) == expected
 
 
+def test_files_stay_ordered_and_bounded_after_a_change_that_shuffles(spark, tmp_path):
+    rows = spark.range(100).withColumn("price", F.lit(1))
+    stored = CopyOnWriteTable(spark, str(tmp_path), rows.schema, ["id"], rows_per_file=10)
+    stored.create(rows)
+    stored.rewrite(lambda rows: rows.where("id < 50"), lambda rows: rows.orderBy(F.hash("id")).replace(1, 2, "price"))
+
+    files = [pq.read_table(tmp_path / "data" / name)["id"].to_pylist() for name in stored.files.current()["rows"]]
+    assert all(ids == sorted(ids) and len(ids) <= 10 for ids in files)
+    assert rows_of(stored.read()) == [(number, 2 if number < 50 else 1) for number in range(100)]
+
+
 @pytest.fixture
 def site(tmp_path):
     """Article 1 was read exactly a day before its publication, and article 2 a second less than that."""

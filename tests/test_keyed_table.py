@@ -11,7 +11,7 @@ from clickloom.plans.storage import upkeep, upkeep_sql
 from clickloom.sources.file_set import FileSet
 from clickloom.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, rows_scanned, write_file, write_source
+from tests.support import assert_matches_sql, plan_of, rows_of, rows_scanned, write_file, write_source
 
 SCHEMA = "key int, value string"
 IS_GONE = "value = 'gone'"
@@ -66,6 +66,16 @@ def test_over_fifty_batches_the_files_on_disk_rise_and_fall_in_a_fixed_cycle(spa
     cycle = stored.changes_per_merge + 1
     assert counts[20 + cycle :] == counts[20:-cycle] and max(counts) < 25 and stored.files.superseded() == []
     assert rows_of(stored.read()) == [(key, "49") for key in range(10)]
+    assert len(list(tmp_path.glob("versions/*.json"))) == stored.files.kept_versions
+
+
+def test_a_few_waiting_changes_are_laid_over_the_base_without_shuffling_it(stored, table):
+    stored.upsert(table([(key, "old") for key in (None, 1, 2)], SCHEMA))
+    stored.compact()
+    stored.upsert(table([(None, "new"), (2, "gone"), (9, "new")], SCHEMA), deleted=F.expr(IS_GONE))
+
+    assert "LeftAnti, BuildRight" in plan_of(stored.read())
+    assert rows_of(stored.read()) == [(None, "new"), (1, "old"), (9, "new")]
 
 
 def test_a_writer_expires_its_own_files_and_only_lists_those_of_others(spark, tmp_path):
