@@ -29,6 +29,10 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * DIGEST_BYTES))
 
 
+def text_key() -> Column:
+    return digest(text_or_empty()).alias("text_key")
+
+
 def sortable_id() -> Column:
     """``doc_id`` as a key for joins and orderings, in which a null id equals another and comes last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

@@ -5,7 +5,7 @@ null, empty or blank text has an empty set and links with nothing, not even its
 64-bit hashes.
 
 Equal texts are joined once, as one class. ``screening`` rules out the classes that can have no partner, and
-``segment_join`` links the rest. Only the texts that pass the screening are shuffled.
+``segment_join`` links the rest. One copy of each of those is picked on narrow rows, so nothing is grouped by text.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import limit_batches, text_slices
-from clickloom.llm.columns import digest, sortable_id, text_or_empty
+from clickloom.llm.columns import sortable_id, text_key
 from clickloom.llm.components import connected_components
 from clickloom.llm.lookups import join_narrow
 from clickloom.llm.pigeonhole import Similarity
-from clickloom.llm.screening import find_suspects, text_tag
+from clickloom.llm.screening import screen
 from clickloom.llm.segment_join import BLOCK_SHINGLES, all_links, spanning_links
 from clickloom.llm.shingles import text_shingles
 from clickloom.sizing import spread
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     judged = join_narrow(documents, groups.where("rows > 1"), ["group"]).withColumn("stays", identity == F.col("first"))
     verdicts = materialize(judged.where("NOT stays OR count > 1").select("id", "text_key", "stays"))
 
-    rows = docs.select(F.struct("*").alias("row"), sortable_id().alias("id"), _text_key())
+    rows = docs.select(F.struct("*").alias("row"), sortable_id().alias("id"), text_key())
     kept = join_narrow(rows, verdicts, ["id", "text_key"], "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
         copies = join_narrow(rows, repeated, ["id", "text_key"], "left_semi")
@@ -97,29 +97,20 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, block_shingles: in
 def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """A narrow row per input row, and the numbered sets of the distinct texts that may have a partner."""
 
-    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sizes = text_shingles(batch["text"], similarity.width).sizes
-            yield batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
-
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles = text_shingles(batch["text"], similarity.width).to_lists()
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
     limit_batches(docs.sparkSession)
-    docs = spread(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    keyed = docs.select("doc_id", _text_key(), "text")
-    members = materialize(keyed.mapInArrow(sized, "doc_id long, text_key binary, n_shingles long"))
-    suspects = find_suspects(docs, similarity, members.agg(F.sum("n_shingles")).first()[0] or 0)
-
-    texts = join_narrow(docs.select("text", text_tag().alias("tag")), suspects, ["tag"]).drop("tag").distinct()
-    sets = texts.select(_text_key(), "surplus", "text")
-    sets = sets.mapInArrow(shingled, "text_key binary, surplus long, shingles array<long>")
-    typical = (F.col("surplus") / F.greatest(F.size("shingles"), F.lit(1))).alias("typical")
-    numbered = sets.select(F.monotonically_increasing_id().alias("node"), "text_key", typical, "shingles")
-    return members, materialize(numbered.where(F.size("shingles") > 0))
-
-
-def _text_key() -> Column:
-    return digest(text_or_empty()).alias("text_key")
+    members, suspects = screen(docs, similarity)
+    rows = spread(docs.select(sortable_id().alias("id"), "text"), "id").select("*", text_key())
+    texts = join_narrow(rows, suspects, ["id", "text_key"]).select("text_key", "surplus", "text")
+    sets = texts.mapInArrow(shingled, "text_key binary, surplus long, shingles array<long>")
+    typical = (F.col("surplus") / F.size("shingles")).alias("typical")
+    sets = materialize(sets.select(F.monotonically_increasing_id().alias("node"), "text_key", typical, "shingles"))
+    if sets.count() > suspects.count():
+        # Rows that repeat both id and text can only be told apart now that they are numbered.
+        firsts = sets.groupBy("text_key").agg(F.min("node").alias("node")).select("node")
+        sets = materialize(join_narrow(sets, firsts, ["node"]))
+    return members, sets

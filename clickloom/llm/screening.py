@@ -1,4 +1,4 @@
-"""The first pass of the Jaccard join: rule out every text that has a free allocation.
+"""The one pass of the Jaccard join over all texts: size every set, and rule out those with a free allocation.
 
 A segment whose subset no other text holds costs nothing to probe. A text with more such segments than the number of
 shingles in which it may differ from a partner has no partner, so it needs neither indexing nor probing. That is most
@@ -8,22 +8,30 @@ of a corpus, and only twelve bytes per segment are shuffled to learn it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.llm.arrays import gathered, list_array, run_starts, text_slices
+from clickloom.llm.arrays import list_array, run_starts, text_slices
+from clickloom.llm.columns import sortable_id, text_key
 from clickloom.llm.pigeonhole import Partition, Similarity
-from clickloom.llm.shingles import text_shingles
-from clickloom.sizing import shuffle_partitions
+from clickloom.llm.shingles import Sets, text_shingles
+from clickloom.sizing import shuffle_partitions, spread
+from clickloom.workspace import materialize
 
 # How many signatures a task sorts at a time, before and after the shuffle.
 SIGNATURES_AT_ONCE = 750_000
 
+# For sizing the buckets: prose has a signature per this many bytes at most, and a row weighs this many signatures.
+BYTES_PER_SIGNATURE = 6
+ROW_WEIGHT = 4
+
 # ``need`` is set in one entry per view: how many of its subsets other texts must hold for it to have a partner.
 ENTRY = np.dtype([("signature", np.uint64), ("view", np.int64), ("need", np.int32)])
 NOT_SET = np.iinfo(np.int32).max
@@ -31,39 +39,63 @@ NOT_SET = np.iinfo(np.int32).max
 # Stands for the holders of a signature that a task has already seen to be shared.
 SEVERAL = 0
 
+# A narrow row per document travels with the signatures, so that both come of one reading of the texts.
+MEMBER = {"doc_id": pa.int64(), "text_key": pa.binary(), "tag": pa.int64(), "n_shingles": pa.int64()}
+LISTS = {"signatures": pa.list_(pa.int32())} | dict.fromkeys(("holders", "views", "needs"), pa.list_(pa.int64()))
+DEALT = pa.schema({"bucket": pa.int64()} | LISTS | MEMBER)
+TALLIED = pa.schema(dict.fromkeys(("view", "need", "shared"), pa.int64()) | MEMBER)
+
+
+class Screened(NamedTuple):
+    """Two stored tables.
 
-def text_tag() -> Column:
-    """63 bits per text; a view adds one. Texts with equal tags pool their counts, which can only add suspects."""
-    return F.shiftright(F.xxhash64("text"), 1)
+    ``members`` has every row's ``doc_id``, ``text_key`` and ``n_shingles``. ``suspects`` has the ``text_key`` of each
+    text that may link with a different one, the smallest ``id`` of its copies, and its ``surplus`` of shared segments.
+    """
 
+    members: DataFrame
+    suspects: DataFrame
 
-def find_suspects(docs: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
-    """The ``tag`` of every text that may link with a different one, and its ``surplus`` of shared segments."""
-    buckets = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(total_shingles / SIGNATURES_AT_ONCE))
+
+def screen(docs: DataFrame, similarity: Similarity) -> Screened:
+    """Texts go by a ``tag`` of 63 bits, and a view adds one. Equal tags pool their counts, which only adds suspects."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    weight = rows * ROW_WEIGHT + (size or 0) / BYTES_PER_SIGNATURE
+    buckets = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(weight / SIGNATURES_AT_ONCE))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (_entries(batch, similarity) for batch in text_slices(batches))
-        return (_packed(chunk, buckets) for chunk in gathered(entries, SIGNATURES_AT_ONCE))
-
-    packed = "bucket long, signatures array<int>, holders array<long>, views array<long>, needs array<long>"
-    tallies = (
-        docs.select("text", text_tag().alias("tag"))
-        .mapInArrow(deal, packed)
-        .groupBy("bucket")
-        .applyInArrow(_tally, "view long, need long")
-    )
-    surplus = F.count_if(F.isnull("need")) - F.min("need")
-    suspects = tallies.groupBy("view").agg(surplus.alias("surplus")).where(F.col("surplus") >= 0)
-    return suspects.groupBy(F.shiftright("view", 1).alias("tag")).agg(F.max("surplus").alias("surplus"))
-
-
-def _entries(batch: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
-    cut = Partition(text_shingles(batch["text"], similarity.width), similarity)
+        entries = np.empty(0, ENTRY)
+        for batch in text_slices(batches):
+            sets = text_shingles(batch["text"], similarity.width)
+            yield _padded(dict(zip(batch.column_names, batch.columns), n_shingles=sets.sizes), DEALT)
+            entries = np.concatenate([entries, _entries(sets, batch["tag"].to_numpy(), similarity)])
+            if len(entries) >= SIGNATURES_AT_ONCE:
+                yield _packed(entries, buckets)
+                entries = np.empty(0, ENTRY)
+        if len(entries):
+            yield _packed(entries, buckets)
+
+    tag = F.shiftright(F.xxhash64("text"), 1).alias("tag")
+    keyed = spread(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").select("*", text_key(), tag)
+    placed = keyed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "tag", F.spark_partition_id()), F.lit(buckets)))
+    dealt = placed.mapInArrow(deal, from_arrow_schema(DEALT))
+    tallies = materialize(dealt.groupBy("bucket").applyInArrow(_tally, from_arrow_schema(TALLIED)))
+
+    surplus = (F.coalesce(F.sum("shared"), F.lit(0)) - F.min("need")).alias("surplus")
+    views = tallies.where(F.isnotnull("view")).groupBy("view").agg(surplus).where("surplus >= 0")
+    tags = views.groupBy(F.shiftright("view", 1).alias("tag")).agg(F.max("surplus").alias("surplus"))
+    texts = tallies.where("n_shingles > 0").groupBy("tag", "text_key").agg(F.min(sortable_id()).alias("id"))
+    members = tallies.where(F.isnotnull("n_shingles")).select("doc_id", "text_key", "n_shingles")
+    return Screened(members, materialize(texts.join(tags, "tag").drop("tag")))
+
+
+def _entries(sets: Sets, tags: np.ndarray, similarity: Similarity) -> np.ndarray:
+    cut = Partition(sets, similarity)
     views = cut.view[cut.filled]
     partner = np.where(cut.guest, cut.top, similarity.largest_partner(cut.size))
     entries = np.empty(len(views), ENTRY)
     entries["signature"] = cut.subset[cut.filled]
-    entries["view"] = (batch["tag"].to_numpy()[cut.owner] << 1 | cut.guest)[views]
+    entries["view"] = (tags[cut.owner] << 1 | cut.guest)[views]
     entries["need"] = NOT_SET
     entries["need"][run_starts(views)] = np.bincount(views) - similarity.max_difference(cut.size, partner)
     return entries
@@ -91,17 +123,23 @@ def _packed(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
         "views": list_array(views.view(np.int64), n_views[used]),
         "needs": list_array(needs, n_views[used]),
     }
-    return pa.record_batch(columns)
+    return _padded(columns, DEALT)
 
 
 def _tally(bucket: pa.Table) -> pa.Table:
-    """Pass on each view's need, and add a row without one for every shared signature that a view holds."""
-    columns = (pc.list_flatten(bucket[name]).to_numpy() for name in ("signatures", "holders", "views", "needs"))
-    signatures, holders, views, needs = columns
+    """Pass on the members and each view's need, and count the ``shared`` signatures that each view holds."""
+    signatures, holders, views, needs = (pc.list_flatten(bucket[name]).to_numpy() for name in LISTS)
     _, holders, _, is_shared = _by_signature(signatures, holders)
-    credited = holders[is_shared]
-    needs = pa.concat_arrays([pa.array(needs), pa.nulls(len(credited), pa.int64())])
-    return pa.table({"view": np.concatenate([views, credited]), "need": needs})
+    credited, shared = np.unique(holders[is_shared], return_counts=True)
+    members = {name: bucket[name].filter(bucket["n_shingles"].is_valid()).combine_chunks() for name in MEMBER}
+    parts = members, {"view": views, "need": needs}, {"view": credited, "shared": shared}
+    return pa.Table.from_batches(_padded(part, TALLIED) for part in parts)
+
+
+def _padded(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch with the columns of ``schema``, of which those that are not given are null."""
+    rows = max(map(len, columns.values()))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema=schema)
 
 
 def _by_signature(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:

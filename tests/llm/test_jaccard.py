@@ -9,7 +9,7 @@ from clickloom.llm import jaccard, jobs, jobs_sql
 from clickloom.llm.arrays import scramble
 from clickloom.llm.components import connected_components
 from clickloom.llm.pigeonhole import Block, Partition, SegmentIndex, Similarity, allocate, verified_links
-from clickloom.llm.screening import find_suspects
+from clickloom.llm.screening import screen
 from clickloom.llm.shingles import Sets, text_shingles
 from tests.llm.corpus import DOCUMENTS, edited, links_among, odd_rows, prose, shingles_of, smallest_reachable
 from tests.support import assert_matches_sql, in_order, rows_of
@@ -81,7 +81,14 @@ def test_the_allocation_steers_clear_of_a_common_passage():
 def test_screening_keeps_only_texts_with_a_possible_partner(documents):
     texts = [f"{prose(seed, 100)}\na footer that all of these share" for seed in range(200)]
     docs = documents([*texts, *[texts[0]] * 5, edited(texts[1], 1, 0)]).repartition(3)
-    assert find_suspects(docs, Similarity(), 20_000).count() == 2
+    assert rows_of(screen(docs, Similarity()).suspects.select("id")) == [(1,), (205,)]
+
+
+def test_screening_sizes_every_row_and_picks_one_copy_of_a_suspect(documents):
+    texts = [edited(prose(0, 100), 1, 0), *[prose(0, 100)] * 50, None, "a b"]
+    members, suspects = screen(documents(texts).repartition(3), Similarity())
+    assert rows_of(members.drop("text_key")) == list(enumerate(len(shingles_of(text)) for text in texts))
+    assert rows_of(suspects.select("id")) == [(0,), (1,)]
 
 
 def test_components_equal_those_of_comparing_all_pairs(runs):
