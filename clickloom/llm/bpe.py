@@ -26,6 +26,7 @@ from tokenizers.pre_tokenizers import Split
 from clickloom.llm.arrays import limit_batches, list_array, slices, utf8_bytes
 from clickloom.llm.columns import constant_array
 from clickloom.llm.pair_index import merge_table, merge_words
+from clickloom.llm.workers import frugal
 
 # The texts of a task are encoded together up to this many bytes. More would share more words, and take more memory.
 BYTES_AT_ONCE = 4 << 20
@@ -90,11 +91,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` for the whole ``text``, in place of any column of that name. No special tokens are added.
 
     A special token that the text spells out is encoded as that token. Null and empty texts get no ids. Every row
-    stays, with its other columns.
+    stays, with its other columns, even a repeated one, and an empty table stays empty.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
+    @frugal
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(*shared.value))
         return (encoder.encode(texts[part]) for texts in batches for part in slices(texts, BYTES_AT_ONCE))

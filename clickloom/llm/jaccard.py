@@ -24,6 +24,7 @@ from clickloom.llm.pigeonhole import Similarity
 from clickloom.llm.screening import screen
 from clickloom.llm.segment_join import BLOCK_SHINGLES, all_links, spanning_links
 from clickloom.llm.shingles import text_shingles
+from clickloom.llm.workers import frugal
 from clickloom.sizing import spread
 from clickloom.workspace import materialize, materialize_and_tidy
 
@@ -36,7 +37,8 @@ def link_documents(
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Rows are told apart by their texts, so an id that is used twice may lie in two components. A row without an id
-    links like any other; a component of only such rows has a null id. Columns besides id and text are ignored.
+    links like any other; a component of only such rows has a null id. A text of any length is shingled whole, an empty
+    table gives no rows, and columns besides id and text are ignored.
     """
     members = _grouped_members(docs, similarity, block_shingles)
     groups = members.groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("rows"))
@@ -97,6 +99,7 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, block_shingles: in
 def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """A narrow row per input row, and the numbered sets of the distinct texts that may have a partner."""
 
+    @frugal
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles = text_shingles(batch["text"], similarity.width).to_lists()

@@ -17,6 +17,9 @@ from clickloom.llm.arrays import offsets_of, run_starts
 NO_RANK = -1
 NO_SYMBOL = -1
 
+# Looking a pair up takes several times the memory of listing it, so the index is filled this many at a time.
+PAIRS_AT_ONCE = 1 << 18
+
 
 class MergeTable(NamedTuple):
     """Packed ``pairs`` of token ids in ascending order, their ``ranks``, and by rank the ``merged`` token."""
@@ -58,12 +61,13 @@ class _PairIndex:
         edge = len(symbols)
         self.table = table
         self.symbols = np.append(symbols, NO_SYMBOL).astype(np.int32)
-        self.after, self.before = np.arange(1, edge + 2), np.arange(-1, edge)
+        self.after, self.before = np.arange(1, edge + 2, dtype=np.int32), np.arange(-1, edge, dtype=np.int32)
         self.after[word_starts - 1] = self.before[word_starts] = edge
         self.rank_at = np.full(edge + 1, NO_RANK, np.int32)
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._enter(np.arange(edge))
+        for start in range(0, edge, PAIRS_AT_ONCE):
+            self._enter(np.arange(start, min(start + PAIRS_AT_ONCE, edge), dtype=np.int32))
 
     def apply(self, rank: int) -> None:
         """Merge the pair wherever it still stands. Entries that other merges have overtaken are dropped here."""

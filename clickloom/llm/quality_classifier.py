@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from clickloom.functions.hashing import keyed_hash
 from clickloom.llm.arrays import limit_batches, list_array, matrix_of, slices
 from clickloom.llm.terms import STUTTER_TERM, TERMS, count_terms
+from clickloom.llm.workers import frugal
 from clickloom.workspace import materialize
 
 MAX_EXAMPLES = 8_192
 
 # Documents per block of the cosine product.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 128
 
 # A vote weighs its cosine to this power, so that two close examples of a rare kind outvote many distant ones.
 SHARPNESS = 8
@@ -69,15 +70,17 @@ def score_documents(docs: DataFrame, model: NeighbourModel, neighbours: int = 9,
     """Add the column ``name``, in place of any other: the weighted share of label 1 among the nearest examples.
 
     The score depends on ``text`` alone, all of it. Examples that tie with the last neighbour vote too. A text that
-    resembles no example, such as a null or empty one, gets the share of label 1 among all examples.
+    resembles no example, such as a null or empty one, gets the share of label 1 among all examples. Every row stays,
+    even a repeated one, and an empty table stays empty.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def score(texts: pa.Array) -> pa.Array:
+    @frugal
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = NeighbourModel(*shared.value)
-        scores = [_vote(count_terms(texts[block]), fitted, neighbours) for block in _blocks(texts)]
-        return pa.array(np.concatenate([np.empty(0), *scores]))
+        for texts in batches:
+            yield from (pa.array(_vote(count_terms(texts[block]), fitted, neighbours)) for block in _blocks(texts))
 
     return docs.withColumn(name, F.arrow_udf(score, "double")("text"))
 
@@ -98,6 +101,7 @@ def _latent_model(examples: DataFrame, dimensions: int) -> NeighbourModel:
                 block = batch.slice(start, BLOCK_ROWS)
                 yield block.drop_columns("terms"), _unit_rows(np.sqrt(matrix_of(block["terms"], TERMS)) * rarity)
 
+    @frugal
     def leading_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((TERMS, TERMS))
         for _, vectors in weighted(batches):

@@ -22,6 +22,7 @@ from clickloom.llm.arrays import list_array, run_starts, text_slices
 from clickloom.llm.columns import sortable_id, text_key
 from clickloom.llm.pigeonhole import Partition, Similarity
 from clickloom.llm.shingles import Sets, text_shingles
+from clickloom.llm.workers import frugal
 from clickloom.sizing import shuffle_partitions, spread
 from clickloom.workspace import materialize
 
@@ -63,6 +64,7 @@ def screen(docs: DataFrame, similarity: Similarity) -> Screened:
     weight = rows * ROW_WEIGHT + (size or 0) / BYTES_PER_SIGNATURE
     buckets = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(weight / SIGNATURES_AT_ONCE))
 
+    @frugal
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = np.empty(0, ENTRY)
         for batch in text_slices(batches):

@@ -19,6 +19,7 @@ from clickloom.llm.arrays import list_array, ranges, run_starts
 from clickloom.llm.lookups import join_narrow
 from clickloom.llm.pigeonhole import Block, Partition, SegmentIndex, Similarity, allocate, verified_links
 from clickloom.llm.shingles import sets_from_lists
+from clickloom.llm.workers import frugal
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.ranking import running_totals
 from clickloom.workspace import materialize
@@ -64,6 +65,7 @@ def spanning_links(sets: DataFrame, similarity: Similarity, block_shingles: int
 def _hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``node`` in a crowd, the most ``typical`` set that leads two of its lists, and whether they link."""
 
+    @frugal
     def lowest_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
@@ -90,6 +92,7 @@ def _hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _join_blocks(members: DataFrame, similarity: Similarity, block_shingles: int, spanning: bool) -> DataFrame:
+    @frugal
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, visiting in zip(batch["members"], batch["visitors"]):
@@ -124,6 +127,7 @@ def _shared_postings(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     A posting is ``inner`` if its block belongs to the crowd that holds the signature most densely.
     """
 
+    @frugal
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, members in enumerate(batch["members"]):
@@ -147,6 +151,7 @@ def _shared_postings(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 def _visits(blocks: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a ``node`` and another ``block`` that holds part of a list which the node's allocation reads."""
 
+    @frugal
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, members, shared in zip(batch["block"], batch["members"], batch["shared"]):
