@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import bpe, mixing
+from clickloom.llm.columns import text_or_empty, words_of
 from clickloom.llm.quality_classifier import MAX_EXAMPLES, fit_neighbours, score_documents
 from clickloom.llm.topics import learn_topics, word_profile
 from clickloom.sizing import spread
@@ -62,11 +63,12 @@ def draw_mixture(docs: DataFrame, budget: float = 0.5, max_epochs: float = 1.0,
     The documents' own ``topic`` column is used if they have one, and otherwise topics are learnt from them. ``fit``
     is the outcome of the raking. The texts are read once or, if the result is to have each whole ``row``, twice.
     """
-    docs, has_topics = spread(docs, "doc_id"), "topic" in docs.columns
-    subject = F.col("topic") if has_topics else word_profile(F.col("text")).alias("profile")
-    facts = "doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang", mixing.word_count().alias("n_tokens")
-    described = materialize(docs.select(*facts, subject))
-    whole = docs.select(F.struct("*").alias("row"), *facts, subject)
+    has_topics, words = "topic" in docs.columns, words_of(text_or_empty()).alias("words")
+    facts = ["doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang", *(["topic"] if has_topics else [])]
+    worded = spread(docs, "doc_id").select(F.struct("*").alias("row"), *facts, words)
+    counted = worded.withColumn("n_tokens", F.size("words").cast("long"))
+    whole = (counted if has_topics else counted.withColumn("profile", word_profile(F.col("words")))).drop("words")
+    described = materialize(whole.drop("row"))
     if not has_topics:
         model = learn_topics(described)
         described, whole = materialize(model.assign(described)), model.assign(whole)

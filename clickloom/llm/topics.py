@@ -1,12 +1,13 @@
 """Topics for corpora that come without any: spherical k-means on hashed words, in built-in functions only.
 
-A text's profile counts its longer words in a few dozen hashed terms. The average profile of its language is taken
-off, or else the clusters would just be the languages. Profiles are integers, so every sum is exact and the topics do
-not depend on how the corpus is partitioned.
+A text's profile counts the stems of its longer words in a few dozen hashed terms. The average profile of its language
+is taken off, or else the clusters would just be the languages. Profiles are integers, so every sum is exact and the
+topics do not depend on how the corpus is partitioned.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from dataclasses import dataclass
@@ -19,10 +20,10 @@ from clickloom.operators.joins import join_lookup
 from clickloom.workspace import materialize
 
 TOPICS = 8
-TERMS = 64
+TERMS = 32
 
-# Shorter words are mostly grammar.
-CONTENT_WORD = r"\p{L}{5,}"
+# A word goes by this many of its first characters. Shorter words are mostly grammar, and do not count.
+STEM_LENGTH = 5
 
 # The length of a profile, and that of a centre.
 UNIT = 10_000
@@ -45,8 +46,12 @@ class TopicModel:
         return named.select(*profiled.drop("profile").columns, "topic")
 
 
-def word_profile(text: Column) -> Column:
-    """The roots of the terms' shares of the whole text, times ``UNIT``. Null for a text without a longer word."""
+def word_profile(words: Column) -> Column:
+    """The roots of the terms' shares of all of a text's words, times ``UNIT``. Null if there is no longer word."""
+
+    def term_of(word: Column) -> Column:
+        stem = F.lower(F.substring(word, 1, STEM_LENGTH))
+        return F.when(F.length(word) >= STEM_LENGTH, F.char(F.pmod(F.xxhash64(stem), F.lit(TERMS))))
 
     def shares(letters: Column) -> Column:
         def root(term: Column) -> Column:
@@ -56,8 +61,7 @@ def word_profile(text: Column) -> Column:
         return F.when(letters != "", F.transform(constant_array(map(chr, range(TERMS)), "string"), root))
 
     # With one character per word, a term is counted by deleting it.
-    words = F.regexp_extract_all(F.lower(text), F.lit(CONTENT_WORD), 0)
-    return let(F.array_join(F.transform(words, lambda word: F.char(F.pmod(F.hash(word), F.lit(TERMS)))), ""), shares)
+    return let(F.array_join(F.transform(words, term_of), ""), shares)
 
 
 def learn_topics(stored_profiles: DataFrame, topics: int = TOPICS) -> TopicModel:
@@ -92,24 +96,25 @@ def _language() -> Column:
 
 
 def _with_departure(profiled: DataFrame, languages: DataFrame) -> DataFrame:
-    """Add the direction from the language's usual profile to the row's own, or null if there is none."""
-
-    def scaled(difference: Column) -> Column:
-        def by(length: Column) -> Column:
-            return F.when(length > 0, F.transform(difference, lambda part: (part * UNIT / length).cast("int")))
-
-        return let(F.sqrt(_dot(difference, difference)), by)
+    """Add the direction of the part of a profile that is at right angles to the usual one, or null if there is none.
 
+    The part along the usual profile only tells how long a text is.
+    """
     joined = join_lookup(profiled.select("*", _language()), languages, ["language"], "left")
-    return joined.withColumn("departure", let(F.zip_with("profile", "usual", lambda own, usual: own - usual), scaled))
+    compared = joined.withColumn("along", F.expr(_dot("profile", "usual")) / F.expr(_dot("usual", "usual")))
+    offset = F.zip_with("profile", "usual", lambda own, usual: own - usual * F.col("along"))
+    measured = compared.withColumn("offset", offset).withColumn("length", F.sqrt(F.expr(_dot("offset", "offset"))))
+    scaled = F.transform("offset", lambda part: (part * UNIT / F.col("length")).cast("int"))
+    return measured.withColumn("departure", F.when(F.col("length") > 0, scaled))
 
 
 def _nearest(centres: list[list[int]]) -> Column:
-    def scored(centre: Column, place: Column) -> Column:
-        return F.struct(-_dot(F.col("departure"), centre), (place + 1).alias("number"))
-
-    return F.array_min(F.transform(constant_array(centres, "array<int>"), scored))["number"]
+    """The number of the centre that is most like the row's ``departure``, counted from 1."""
+    listed = f"from_json('{json.dumps(centres)}', 'array<array<int>>')"
+    scored = f"struct(-({_dot('departure', 'centre')}), place + 1 AS number)"
+    return F.expr(f"array_min(transform({listed}, (centre, place) -> {scored})).number")
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0), lambda total, product: total + product)
+def _dot(left: str, right: str) -> str:
+    """Written out term by term, which Spark evaluates many times faster than a fold."""
+    return " + ".join(f"{left}[{term}] * {right}[{term}]" for term in range(TERMS))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import jobs
+from clickloom.llm.columns import words_of
 from clickloom.llm.mixing import UNKNOWN, Marginal, fit_mixture, sample_mixture
 from clickloom.llm.recipe import TARGET_MIX, draw_mixture
 from clickloom.llm.topics import learn_topics, word_profile
@@ -105,7 +106,7 @@ def test_learnt_topics_are_the_planted_ones_and_not_the_languages(table):
         common, special = ([f"{word}words" for word in prose(seed, 30).split()] for seed in (str(lang), subject))
         rows.append((doc_id, " ".join(draw.choices(common, k=300) + draw.choices(special, k=150)).title(), lang))
     docs = table(rows, "doc_id long, text string, lang string")
-    profiled = materialize(docs.select("doc_id", "lang", word_profile(F.col("text")).alias("profile")))
+    profiled = materialize(docs.select("doc_id", "lang", word_profile(words_of(F.col("text"))).alias("profile")))
     model = learn_topics(profiled)
     topics = dict(model.assign(profiled).select("doc_id", "topic").collect())
     assert {topics.pop(doc_id) for doc_id in (900, 901, 902)} == {"topic 1"}
