@@ -81,7 +81,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     in code points of the original text, and takes the white space after it along.
 
     Every row stays, with its other columns; the two new ones replace any of the same names. Null and empty texts
-    are returned as they are. Rows that repeat both id and text are one document, and all get its result.
+    are returned as they are. Rows that repeat both id and text are one document, and all get its result. A text of
+    any length is compared whole, and an empty table stays empty.
     """
     limit_batches(docs.sparkSession)
     keys = [sortable_id().alias("id"), F.xxhash64("text").alias("text_hash")]

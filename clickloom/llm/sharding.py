@@ -44,7 +44,8 @@ def assign_shards(docs: DataFrame, shards: Iterable[int], table_size: int = TABL
     """Add each document's ``slot`` and ``shard``, in place of any columns of those names. Nothing is shuffled.
 
     The slot is a hash of ``doc_id``, so copies of one text and documents of one source spread evenly. Rows with
-    the same id all stay and share a shard. A row without an id is placed by its text, which may be null too.
+    the same id all stay and share a shard. A row without an id is placed by its whole text, which may be null or
+    empty too. An empty table stays empty.
     """
     owners = constant_array(fill_table(shards, table_size, seed), "int")
     table = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(owners).alias("slot", "shard"))
