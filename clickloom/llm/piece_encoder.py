@@ -1,10 +1,11 @@
-"""Encoding texts with the tokenizers library, which sees each distinct word of a task only once."""
+"""Encoding texts with the tokenizers library, which is asked only about words that were not met before."""
 
 from __future__ import annotations
 
 import json
 import os
 import string
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,16 @@ from tokenizers import Tokenizer
 
 from clickloom.llm.arrays import utf8_bytes
 
-# The remembered pieces and their ids are forgotten once they take this much memory.
-REMEMBERED_BYTES = 16 << 20
+# Once the remembered pieces and their ids take this much memory, the less used half is forgotten.
+REMEMBERED_BYTES = 24 << 20
+
+# What a remembered piece takes besides its bytes and ids: two offsets.
+PIECE_OVERHEAD = 12
 
 # The library's results are large objects, so it gets this many pieces at a time.
 PIECES_AT_ONCE = 4_096
 
-SENTENCE_MARKS = ",.;:!?"
+WORD_BYTES = (string.ascii_letters + string.digits).encode()
 ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -29,7 +33,7 @@ def encodes_piecewise(tokenizer_json: str) -> bool:
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     sees_context = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-    spans_a_cut = any(set(token["content"]) & set(string.whitespace + SENTENCE_MARKS) for token in added)
+    spans_a_cut = any(set(token["content"]) & set(string.whitespace) for token in added)
     return is_byte_level and not (spec["normalizer"] or spec["model"].get("dropout") or sees_context or spans_a_cut)
 
 
@@ -42,14 +46,16 @@ class PieceEncoder:
         self.tokenizer, self.piecewise = Tokenizer.from_str(tokenizer_json), piecewise
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self.uses = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids end. A null text has none."""
         content, offsets = utf8_bytes(texts)
         is_edge = np.zeros(len(content) + 1, bool)
         if self.piecewise:
-            is_edge[_cuts(content)] = True
+            is_edge[_cuts(content, offsets, self.added)] = True
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
@@ -59,7 +65,7 @@ class PieceEncoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self.pieces.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            self._forget_half()
         # Hashing the few new pieces is cheaper than hashing the many remembered ones.
         asked_as = pc.index_in(self.pieces, pieces)
         places = np.full(len(pieces), -1)
@@ -70,25 +76,38 @@ class PieceEncoder:
         parts = (unknown.slice(start, PIECES_AT_ONCE) for start in range(0, len(unknown), PIECES_AT_ONCE))
         self.ids = pa.concat_arrays([self.ids, *map(self._ask_library, parts)])
         self.pieces = pa.concat_arrays([self.pieces, unknown])
+        self.uses = np.pad(self.uses, (0, len(unknown)))
+        self.uses[places] += 1
         return self.ids.take(places)
 
     def _ask_library(self, pieces: pa.Array) -> pa.ListArray:
         encodings = self.tokenizer.encode_batch_fast(pieces.to_numpy(False).tolist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    def _forget(self) -> None:
-        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+    def _forget_half(self) -> None:
+        sizes = pc.binary_length(self.pieces).to_numpy() + 4 * self.ids.value_lengths().to_numpy() + PIECE_OVERHEAD
+        by_use = np.argsort(-self.uses, kind="stable")
+        kept = by_use[np.cumsum(sizes[by_use]) <= REMEMBERED_BYTES // 2]
+        self.pieces, self.ids, self.uses = self.pieces.take(kept), self.ids.take(kept), self.uses[kept] // 2
+
 
+def _cuts(content: np.ndarray, text_starts: np.ndarray, added_tokens: Sequence[bytes]) -> np.ndarray:
+    """Places that no token spans, and that change no token beside them.
 
-def _cuts(content: np.ndarray) -> np.ndarray:
-    """Places that no token spans: white space after a character that is surely none, and a mark after a word."""
+    They lie before white space that follows a character which is surely none, before a mark that follows a word, and
+    on both sides of a line feed that precedes a word of the same text.
+    """
 
-    def one_of(characters: str) -> np.ndarray:
-        return np.isin(np.arange(256), list(characters.encode()))
+    def one_of(values: Iterable[int]) -> np.ndarray:
+        return np.isin(np.arange(256), list(values))
 
-    places = np.flatnonzero(one_of(string.whitespace + SENTENCE_MARKS)[content[2:]]) + 2
+    marks = set(string.punctuation.encode()).difference(*added_tokens)
+    places = np.flatnonzero(one_of(marks | set(string.whitespace.encode()))[content[2:-1]]) + 2
     here, before, lead = content[places], content[places - 1], content[places - 2]
-    # There is no white space among the two-byte characters from U+00C0 on.
+    # There is no white space among the two-byte characters from U+00C0 on, and up to U+00FF all are letters but two.
     follows_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead < 0xE0))
-    follows_word = one_of(string.ascii_letters + string.digits)[before]
-    return places[follows_word | (follows_visible & (here <= 0x20))]
+    follows_word = one_of(WORD_BYTES)[before] | ((lead == 0xC3) & ~one_of("×÷".encode())[before])
+    word_starts = {*WORD_BYTES, *range(0xC3, 0xE0)} - {token[0] for token in added_tokens}
+    feeds = places[(here == 0x0A) & one_of(word_starts)[content[places + 1]]]
+    feeds = feeds[~np.isin(feeds + 1, text_starts)]
+    return np.concatenate([places[follows_word | (follows_visible & (here <= 0x20))], feeds, feeds + 1])

@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from clickloom.llm.arrays import limit_batches, list_array, text_slices
 from clickloom.llm.piece_encoder import PieceEncoder, encodes_piecewise
+from clickloom.llm.workers import once_per_worker
 from clickloom.operators.ranking import running_totals
 from clickloom.sizing import tasks_for
 from clickloom.sources.tables import write_table
@@ -38,6 +39,9 @@ TOKENS_PER_FILE = 1 << 28
 
 MOST_FILES_PER_TASK = 4
 
+# Every call of the encoder goes through all pieces that it remembers, so it gets this much text at a time.
+BYTES_AT_ONCE = 4 << 20
+
 
 @dataclass(frozen=True)
 class SequenceLayout:
@@ -76,16 +80,15 @@ def write_token_files(
     if layout.length < 1:
         raise ValueError("a sequence needs at least one position")
     spark, tokenizer_json = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    root, piecewise = qualified(spark, folder), encodes_piecewise(tokenizer_json)
+    shared_encoder = once_per_worker(spark, PieceEncoder, tokenizer_json, encodes_piecewise(tokenizer_json))
     largest_id = max(*Tokenizer.from_str(tokenizer_json).get_vocab().values(), layout.end_id, layout.pad_id)
     id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
-    subfolder = f"sequences-{uuid.uuid4().hex}"
+    root, subfolder = qualified(spark, folder), f"sequences-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices, encoder = text_slices(batches), None
+        slices = text_slices(batches, BYTES_AT_ONCE)
         for first in slices:
-            encoder = encoder or PieceEncoder(tokenizer_json, piecewise)
-            position = first["position"][0].as_py()
+            encoder, position = shared_encoder(), first["position"][0].as_py()
             name = f"{subfolder}/{position:020d}-{uuid.uuid4().hex}.arrows"
             runs = (_encoded(batch, encoder, layout, id_type) for batch in chain([first], slices))
             sizes = _write_stream(root, name, _sequences(_up_to(runs, tokens_per_file), layout))

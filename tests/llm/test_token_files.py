@@ -1,11 +1,11 @@
 import json
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,7 +17,7 @@ from tests.llm.corpus import odd_rows, prose
 from tests.llm.test_bpe import TRICKY, ids_of
 from tests.support import rows_of, session_settings
 
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0 　,.;:!?'×aZ7é文", "'s", "'ll", "word", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0 　,.;:!?'$|<×÷aZ7éя文", "\n", "'s", "'ll", "word", "<|endoftext|>", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +46,18 @@ def read_back(spark, folder):
     return [(row.doc_id, np.frombuffer(row.id_bytes, "<u4").tolist()) for row in rows]
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1_000, deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@example(["0\n\n", "0"])
 def test_pieces_encode_as_the_whole_text_does(encoder, library, texts):
     assert encoded(encoder, texts) == [ids_of(library, text) for text in texts]
 
 
+def test_every_run_of_three_fragments_encodes_as_a_whole(encoder, library):
+    texts = ["to" + "".join(fragments) + "z" for fragments in product(FRAGMENTS, repeat=3)]
+    assert encoded(encoder, texts) == [ids_of(library, text) for text in texts]
+
+
 def test_forgetting_the_remembered_pieces_changes_no_id(encoder, library, monkeypatch):
     monkeypatch.setattr(piece_encoder, "REMEMBERED_BYTES", 3_000)
     for text in (prose(seed, 100) for seed in range(6)):
