@@ -1,4 +1,4 @@
-"""What a Python worker keeps between its tasks, and what it gives back.
+"""What an executor and its Python workers keep between tasks, and what they give back.
 
 Spark reuses a worker for as long as the application runs, and the worker's memory counts against its executor's.
 """
@@ -32,6 +32,15 @@ def frugal(task: Task) -> Task:
     return run
 
 
+def shrink_heaps(spark: SparkSession) -> None:
+    """Ask the idle executors to collect their garbage, before work that needs the memory in Python instead.
+
+    A JVM otherwise keeps all the heap that an earlier shuffle made it take. No result depends on this.
+    """
+    executors = len(spark._jsc.sc().statusTracker().getExecutorInfos())
+    spark.range(executors, numPartitions=executors).selectExpr("java_method('java.lang.System', 'gc')").collect()
+
+
 def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """A function that gives a task ``build(*arguments)``, which successive tasks of a worker share.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import jaccard, pii, recipe
+from clickloom.llm.workers import shrink_heaps
 from clickloom.sizing import spread
 from clickloom.workspace import materialize_and_tidy
 
@@ -55,6 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     No text is truncated, and repeated rows are all encoded.
     """
+    shrink_heaps(spark)
     tokenized = recipe.with_tokens(spread(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_sha256")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickloom.llm.workers import frugal, once_per_worker
+from clickloom.llm.workers import frugal, once_per_worker, shrink_heaps
 
 MEMORY_FIGURES = Path("/proc/self/statm")
 
@@ -25,6 +25,16 @@ def test_a_frugal_task_gives_back_what_it_freed_between_what_it_kept():
     assert len(kept) == 40 and resident_bytes() < at_work - 100_000_000
 
 
+def test_shrinking_the_heaps_collects_garbage(spark):
+    def collections():
+        collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        return sum(collector.getCollectionCount() for collector in collectors)
+
+    before = collections()
+    shrink_heaps(spark)
+    assert collections() > before
+
+
 def test_the_tasks_of_a_worker_share_what_it_built(spark):
     shared = once_per_worker(spark, lambda prefix: f"{prefix} {uuid.uuid4()}", "made")
 
