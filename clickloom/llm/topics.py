@@ -2,14 +2,14 @@
 
 A text's profile counts the stems of its longer words in a few dozen hashed terms. The average profile of its language
 is taken off, or else the clusters would just be the languages. Profiles are integers, so every sum is exact and the
-topics do not depend on how the corpus is partitioned.
+topics do not depend on how the corpus is partitioned. For the arithmetic each term is a column of its own, because
+Spark compiles sums of columns but interprets functions over arrays.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ UNIT = 10_000
 # The clustering has settled when a pass raises the summed likeness to the centres by less than this share.
 TOLERANCE = 0.03
 
+PROFILE, USUAL, DEPARTURE = ([f"_{name}{term}" for term in range(TERMS)] for name in ("profile", "usual", "departure"))
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -41,7 +43,7 @@ class TopicModel:
 
     def assign(self, profiled: DataFrame) -> DataFrame:
         """Replace ``profile`` by ``topic``, in rows that also have a ``lang``. A null profile gets the first topic."""
-        name = F.concat(F.lit("topic "), F.coalesce(_nearest(self.centres), F.lit(1)))
+        name = F.concat(F.lit("topic "), _nearest(self.centres) if self.centres else F.lit(1))
         named = _with_departure(profiled, self.languages).withColumn("topic", name)
         return named.select(*profiled.drop("profile").columns, "topic")
 
@@ -72,17 +74,16 @@ def learn_topics(stored_profiles: DataFrame, topics: int = TOPICS) -> TopicModel
     worded = stored_profiles.select("lang", "profile").dropna(subset="profile")
     usual = F.expr(f"array({', '.join(f'int(sum(profile[{term}]) / count(*))' for term in range(TERMS))}) AS usual")
     languages = materialize(worded.groupBy(_language()).agg(usual))
-    departures = materialize(_with_departure(worded, languages).select("departure")).dropna()
-    lowest = departures.distinct().orderBy(F.xxhash64("departure")).limit(topics)
-    centres, likeness = [departure for (departure,) in lowest.collect()], 0.0
+    measured = _with_departure(worded, languages).selectExpr("*", f"sqrt({_dot(DEPARTURE, DEPARTURE)}) AS length")
+    directions = (f"int({part} * {UNIT} / greatest(length, 1)) AS {part}" for part in DEPARTURE)
+    departures = materialize(measured.selectExpr("length", *directions)).where("length >= 1").drop("length")
+    lowest = departures.distinct().orderBy(F.xxhash64(*DEPARTURE)).limit(topics)
+    centres, likeness = list(map(list, lowest.collect())), 0.0
 
+    points = departures.selectExpr(*map(_as_number, DEPARTURE, DEPARTURE))
     while centres:
-        terms = departures.select(_nearest(centres).alias("number"), "departure")
-        sums = terms.select("number", F.posexplode("departure")).groupBy("number", "pos").agg(F.sum("col"))
-        totals = defaultdict(list)
-        for number, _, total in sorted(sums.collect()):
-            totals[number].append(total)
-        ranked = sorted(totals.values(), key=lambda total: -math.hypot(*total))
+        sums = points.withColumn("number", _nearest(centres)).groupBy("number").sum(*DEPARTURE)
+        ranked = sorted((total for _, *total in sorted(sums.collect())), key=lambda total: -math.hypot(*total))
         lengths = [math.hypot(*total) or 1 for total in ranked]
         centres = [[round(UNIT * part / length) for part in total] for total, length in zip(ranked, lengths)]
         earlier, likeness = likeness, sum(lengths)
@@ -96,25 +97,29 @@ def _language() -> Column:
 
 
 def _with_departure(profiled: DataFrame, languages: DataFrame) -> DataFrame:
-    """Add the direction of the part of a profile that is at right angles to the usual one, or null if there is none.
+    """Add the part of each profile that is at right angles to its language's usual one; zeros for a null profile.
 
     The part along the usual profile only tells how long a text is.
     """
     joined = join_lookup(profiled.select("*", _language()), languages, ["language"], "left")
-    compared = joined.withColumn("along", F.expr(_dot("profile", "usual")) / F.expr(_dot("usual", "usual")))
-    offset = F.zip_with("profile", "usual", lambda own, usual: own - usual * F.col("along"))
-    measured = compared.withColumn("offset", offset).withColumn("length", F.sqrt(F.expr(_dot("offset", "offset"))))
-    scaled = F.transform("offset", lambda part: (part * UNIT / F.col("length")).cast("int"))
-    return measured.withColumn("departure", F.when(F.col("length") > 0, scaled))
+    elements = [f"get({array}, {term})" for array in ("profile", "usual") for term in range(TERMS)]
+    flat = joined.selectExpr("*", *map(_as_number, elements, PROFILE + USUAL))
+    compared = flat.selectExpr("*", f"({_dot(PROFILE, USUAL)}) / greatest({_dot(USUAL, USUAL)}, 1) AS _along")
+    parts = (f"{own} - _along * {usual} AS {part}" for own, usual, part in zip(PROFILE, USUAL, DEPARTURE))
+    return compared.selectExpr("*", *parts)
 
 
 def _nearest(centres: list[list[int]]) -> Column:
-    """The number of the centre that is most like the row's ``departure``, counted from 1."""
-    listed = f"from_json('{json.dumps(centres)}', 'array<array<int>>')"
-    scored = f"struct(-({_dot('departure', 'centre')}), place + 1 AS number)"
-    return F.expr(f"array_min(transform({listed}, (centre, place) -> {scored})).number")
+    """The number of the centre that is most like the row's departure, counted from 1. The first wins a tie."""
+    unlikeness = (f"-({_dot(DEPARTURE, centre)})" for centre in centres)
+    scored = (f"struct({value}, {number} AS number)" for number, value in enumerate(unlikeness, 1))
+    return F.expr(f"array_min(array({', '.join(scored)})).number")
+
+
+def _as_number(value: str, name: str) -> str:
+    """A double that is never null, so that the compiled sums need no checks."""
+    return f"coalesce(double({value}), 0D) AS {name}"
 
 
-def _dot(left: str, right: str) -> str:
-    """Written out term by term, which Spark evaluates many times faster than a fold."""
-    return " + ".join(f"{left}[{term}] * {right}[{term}]" for term in range(TERMS))
+def _dot(left: Iterable, right: Iterable) -> str:
+    return " + ".join(f"{first} * {second}" for first, second in zip(left, right))
