@@ -80,6 +80,17 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words and where the texts start, in code points of all texts end to end, each followed by the total."""
+    content, texts_at = utf8_bytes(texts)
+    is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    may_start = np.append(True, is_space)
+    may_start[texts_at] = True
+    words_at = np.flatnonzero(may_start & np.append(~is_space, True))
+    continuations = np.flatnonzero((content & 0xC0) == 0x80)
+    return words_at - np.searchsorted(continuations, words_at), texts_at - np.searchsorted(continuations, texts_at)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit integers one to one onto random-looking ones (the SplitMix64 finaliser)."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -60,11 +60,23 @@ def search_embeddings(
 
 
 def remove_repeated_text(
-    spark: SparkSession, source: str, *, min_words: int = 1, passage_words: int = 40
+    spark: SparkSession,
+    source: str,
+    *,
+    min_words: int = 1,
+    passage_words: int = 40,
+    cut_marks: bool = False,
+    spare_under_words: int = line_dedup.Sparing.under_words,
+    spare_under_occurrences: int = line_dedup.Sparing.under_occurrences,
 ) -> DataFrame:
-    """Cut repeated lines and passages out of the documents, keeping each one's first occurrence."""
+    """Cut repeated lines and passages out of the documents, keeping each one's first occurrence.
+
+    Lines without a letter or digit, such as closing braces, stay unless ``cut_marks`` is set. So do lines that are
+    both shorter than ``spare_under_words`` and rarer than ``spare_under_occurrences``, by default none.
+    """
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
-    return line_dedup.remove_repeats(docs, line_dedup.Units("line", min_words, passage_words))
+    sparing = line_dedup.Sparing(not cut_marks, spare_under_words, spare_under_occurrences)
+    return line_dedup.remove_repeats(docs, line_dedup.Units("line", min_words, passage_words), sparing=sparing)
 
 
 def mix_sources(spark: SparkSession, source: str, *, budget: float = 0.5, max_epochs: float = 1.0) -> DataFrame:

@@ -8,15 +8,15 @@ stretches, which the first pass settles, or in contested ones, which share a see
 repeat. The second pass hashes every window of the contested stretches.
 
 Units are compared as sequences of words, after Unicode compatibility normalisation and lower-casing, by 128-bit
-digests; the upper half of a stretch's digest is that of its seed. Only digests and positions are grouped.
+digests; the upper half of a stretch's digest is that of its seed. Only digests and positions are grouped. The
+positions are offsets in the original text, so cutting it needs no further look at its words.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from clickloom.llm.arrays import (
+    Words,
     gathered,
     limit_batches,
     offsets_of,
@@ -36,8 +37,9 @@ from clickloom.llm.arrays import (
     scramble,
     split_words,
     text_slices,
+    word_offsets,
 )
-from clickloom.llm.columns import WORD, sortable_id
+from clickloom.llm.columns import let, sortable_id
 from clickloom.llm.lookups import join_narrow
 from clickloom.sizing import spread
 from clickloom.workspace import materialize
@@ -52,11 +54,15 @@ DOCUMENT = ("id", "text_hash")
 OCCURRENCE = (*DOCUMENT, "place")
 PRECEDENCE = ("rank", *OCCURRENCE)
 
-# A unit's ``place`` holds the number of its first word in the upper half, and its length in the lower.
-UNIT = np.dtype([(name, np.int64) for name in (*DIGEST, *PRECEDENCE)])
+# A unit's ``place`` holds the offset of its first code point in the upper half, and its length in the lower.
+# ``words`` counts a line's words that have a letter or digit, and is ``PASSAGE`` for a stretch or a window.
+UNIT = np.dtype([(name, np.int64) for name in (*DIGEST, *PRECEDENCE, "words")])
+PASSAGE = -1
 
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-OUTCOME = pa.struct([("text", pa.string()), ("spans", SPANS)])
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("occurrences", pa.int64())]))
+
+UTF32_BYTES = 4
+UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 @dataclass(frozen=True)
@@ -73,12 +79,34 @@ class Units:
     passage_words: int | None = 40
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Sparing:
+    """Repeated lines or paragraphs that stay. This is decided after all are counted, and by default none does.
+
+    ``marks`` spares those without a letter or digit, such as the closing braces of code. Those of fewer than
+    ``under_words`` words with one are spared if they occur fewer than ``under_occurrences`` times, which tells a
+    short phrase that recurs by chance from boilerplate. A spared line still goes as part of a repeated passage.
+    """
+
+    marks: bool = False
+    under_words: int = 0
+    under_occurrences: int = 10
+
+    def applies(self) -> Column:
+        is_chance = (F.col("words") < self.under_words) & (F.col("occurrences") < self.under_occurrences)
+        return is_chance | (F.lit(self.marks) & (F.col("words") == 0))
+
+
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None, sparing: Sparing = Sparing()
+) -> DataFrame:
     """Cut every unit that occurred before out of ``text``, and add ``removed_spans`` and ``removed_chars``.
 
     Occurrences are ordered by the integer ``rank`` of their document if one is given, then by ``doc_id``, nulls
     last in both, then by position, so a repeat within one document goes too. Each span is a ``start`` and ``end``
-    in code points of the original text, and takes the white space after it along.
+    in code points of the original text, and takes the white space after it along. A span of whole repeated lines or
+    paragraphs has their ``kind``, and the ``occurrences`` in all documents of the rarest of them. Any other is of
+    the kind ``passage`` and has no count, as its windows may each recur elsewhere.
 
     Every row stays, with its other columns; the two new ones replace any of the same names. Null and empty texts
     are returned as they are. Rows that repeat both id and text are one document, and all get its result. A text of
@@ -88,41 +116,75 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     keys = [sortable_id().alias("id"), F.xxhash64("text").alias("text_hash")]
     ranked = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(np.iinfo(np.int64).max))
     texts = spread(docs.select(*keys, ranked.cast("long").alias("rank"), "text"), "id")
-    repeats = _repeated_spans(texts, units)
+    repeats = _repeated_spans(texts, units, sparing)
+
+    def described(span: Column) -> Column:
+        kind = F.when(span["occurrences"].isNull(), "passage").otherwise(units.kind)
+        return span.withField("kind", kind)
 
     rows = join_narrow(docs.select(F.struct("*").alias("row"), *keys), repeats, DOCUMENT, "left", F.size("repeats"))
-    affected_text = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
-    rows = rows.withColumn("cut", F.arrow_udf(_cut, from_arrow_type(OUTCOME))(affected_text, "repeats"))
-    text = F.coalesce("cut.text", "row.text")
+    original, spans = F.col("row.text"), F.coalesce("repeats", F.array().cast(from_arrow_type(SPANS)))
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     result = (
         F.col("row")
-        .withField("text", text)
-        .withField("removed_spans", F.col("cut.spans"))
-        .withField("removed_chars", F.coalesce(F.length("row.text") - F.length(text), F.lit(0)).cast("long"))
+        .withField("text", F.when(F.col("repeats").isNull(), original).otherwise(_without(original, F.col("repeats"))))
+        .withField("removed_spans", F.transform(spans, described))
+        .withField("removed_chars", removed)
     )
     return rows.select(F.inline(F.array(result)))
 
 
-def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
-    """The ``repeats`` of every document that has any, as spans of words."""
+def _repeated_spans(texts: DataFrame, units: Units, sparing: Sparing) -> DataFrame:
+    """The ``repeats`` of every document that has any."""
     marked = materialize(_mark_units(texts, lambda batch: _find_units(batch, units)).where("repeated OR contested"))
-    repeated = marked.where("repeated")
+    repeated, is_passage = marked.where("repeated"), F.col("words") == PASSAGE
+    going = _with_occurrences(repeated.where(~is_passage)).where(~sparing.applies())
     if units.passage_words:
-        contested = _spans_by_document(marked.where("NOT repeated"), "spans")
+        contested = _spans_by_document(marked.where("NOT repeated").withColumn("occurrences", F.lit(0)), "spans")
         suspects = join_narrow(texts, contested, DOCUMENT, "inner", F.size("spans"))
         windows = _mark_units(suspects, lambda batch: _find_windows(batch, units.passage_words))
-        repeated = repeated.union(windows.where("repeated"))
-    return _spans_by_document(repeated, "repeats")
+        passages = repeated.where(is_passage).union(windows.where("repeated"))
+        going = going.select(*OCCURRENCE, "occurrences").union(passages.select(*OCCURRENCE, F.lit(0)))
+    return _spans_by_document(going, "repeats")
+
+
+def _with_occurrences(repeated_lines: DataFrame) -> DataFrame:
+    """Each later occurrence once, with the number of all occurrences of its line, the earliest included."""
+    later = repeated_lines.select(*DIGEST, *OCCURRENCE, "words").distinct()
+    return join_narrow(later, later.groupBy(*DIGEST).agg((F.count("*") + 1).alias("occurrences")), DIGEST)
 
 
 def _spans_by_document(marked: DataFrame, name: str) -> DataFrame:
+    """Merge units that have their ``occurrences``, or 0 if they were not counted."""
     start = F.shiftright("place", 32)
-    spans = F.collect_list(F.struct(start.alias("start"), (start + F.col("place") % (1 << 32)).alias("end")))
-    return marked.groupBy(*DOCUMENT).agg(F.arrow_udf(_merged, from_arrow_type(SPANS))(spans).alias(name))
+    span = F.struct(start.alias("start"), (start + F.col("place") % (1 << 32)).alias("end"), "occurrences")
+    merge = F.arrow_udf(_merged, from_arrow_type(SPANS))
+    return marked.groupBy(*DOCUMENT).agg(merge(F.collect_list(span)).alias(name))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """Take ordered spans out of a text.
+
+    In UTF-8 every piece would have to be sought from the start of the text, so they are cut from its UTF-32 form.
+    Each gets a byte order mark for the decoder to drop, which keeps one that belongs to the text.
+    """
+
+    def kept(encoded: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            cut = encoded.substr((start * UTF32_BYTES + 1).cast("int"), ((end - start) * UTF32_BYTES).cast("int"))
+            return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), cut), "UTF-32")
+
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text).cast("long"))
+        return F.concat_ws("", F.zip_with(starts, ends, piece))
+
+    return let(F.encode(text, "UTF-32"), kept)
 
 
 def _mark_units(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """An occurrence is ``repeated`` unless it is its digest's earliest, and ``contested`` if another has its seed."""
+    """An occurrence is ``repeated`` unless it is its digest's earliest, and ``contested`` if another has its seed.
+
+    Only lines and paragraphs keep their digest.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gathered(map(units_of, text_slices(batches)), UNITS_AT_ONCE):
@@ -138,51 +200,67 @@ def _mark_units(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarra
         Window.partitionBy(*DIGEST).orderBy(*PRECEDENCE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     repeated = F.col("repeated") | (earliest != F.struct(*OCCURRENCE))
-    return found.select(*OCCURRENCE, repeated.alias("repeated"), "contested")
+    salt = F.when(F.col("repeated"), F.col("id").bitwiseXOR(F.col("text_hash"))).otherwise(0)
+    halves = {"high": F.col("high").bitwiseXOR(salt), "low": F.col("low")}
+    digest = [F.when(F.col("words") != PASSAGE, half).alias(name) for name, half in halves.items()]
+    return found.select(*digest, *OCCURRENCE, "words", repeated.alias("repeated"), "contested")
+
+
+class _Layout(NamedTuple):
+    """The offsets of a batch's words and texts in code points, and the number of words before each text."""
+
+    words_at: np.ndarray
+    texts_at: np.ndarray
+    document_starts: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Layout:
+        words_at, texts_at = word_offsets(batch["text"])
+        return cls(words_at, texts_at, np.searchsorted(words_at, texts_at))
 
 
 def _find_units(batch: pa.RecordBatch, units: Units) -> np.ndarray:
-    lines = pc.split_pattern_regex(batch["text"].fill_null(""), SEPARATORS[units.kind])
-    hashes, owners = _hash_words(lines.flatten())
-    document_starts = offsets_of(np.bincount(pc.list_parent_indices(lines).to_numpy()[owners], minlength=len(batch)))
+    words = split_words(pc.split_pattern_regex(batch["text"].fill_null(""), SEPARATORS[units.kind]).flatten())
+    hashes, layout = _hash_words(words), _Layout.of(batch)
 
-    line_starts = offsets_of(np.bincount(owners))
+    line_starts = offsets_of(np.bincount(words.owners))
     counted = np.flatnonzero(np.diff(line_starts) >= max(units.min_words, 1))
-    found = _digest(batch, hashes, document_starts, line_starts[counted], line_starts[counted + 1])
+    found = _digest(batch, hashes, layout, line_starts[counted], line_starts[counted + 1])
+    is_spelt = pc.match_substring_regex(words.vocabulary, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    found["words"] = np.bincount(words.owners[is_spelt[words.codes]], minlength=len(line_starts))[counted]
     if not units.passage_words or len(hashes) < units.passage_words:
         return found
-    starts, ends, seeds = _winnow(hashes, document_starts, units.passage_words)
-    stretches = _digest(batch, hashes, document_starts, starts, ends)
+    starts, ends, seeds = _winnow(hashes, layout.document_starts, units.passage_words)
+    stretches = _digest(batch, hashes, layout, starts, ends)
     stretches["high"] = seeds.view(np.int64)
     return np.concatenate([found, stretches])
 
 
 def _find_windows(batch: pa.RecordBatch, length: int) -> np.ndarray:
     """Every window of ``length`` words within the ``spans`` of each text."""
-    hashes, owners = _hash_words(batch["text"])
-    document_starts = offsets_of(np.bincount(owners, minlength=len(batch)))
-    firsts, ends = (side.to_numpy() for side in batch["spans"].flatten().flatten())
-    offsets = document_starts[pc.list_parent_indices(batch["spans"]).to_numpy()]
-    starts = ranges(offsets + firsts, np.maximum(ends - firsts - length + 1, 0))
-    return _digest(batch, hashes, document_starts, starts, starts + length)
+    layout, spans = _Layout.of(batch), batch["spans"].flatten()
+    offsets = layout.texts_at[pc.list_parent_indices(batch["spans"]).to_numpy()]
+    firsts, ends = (layout.words_at.searchsorted(offsets + spans.field(side).to_numpy()) for side in ("start", "end"))
+    starts = ranges(firsts, np.maximum(ends - firsts - length + 1, 0))
+    return _digest(batch, _hash_words(split_words(batch["text"])), layout, starts, starts + length)
 
 
-def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every normalised word, and the text that it is in."""
-    words = split_words(texts)
+def _hash_words(words: Words) -> np.ndarray:
+    """The hash of every word, once it is normalised."""
     normalised = words._replace(vocabulary=pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")))
-    return normalised.vocabulary_hashes()[words.codes], words.owners
+    return normalised.vocabulary_hashes()[words.codes]
 
 
 def _digest(
-    batch: pa.RecordBatch, words: np.ndarray, document_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    batch: pa.RecordBatch, words: np.ndarray, layout: _Layout, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
     """The units from ``starts`` to ``ends``, which count through the words of the whole batch."""
     found, content = np.empty(len(starts), UNIT), memoryview(words)
-    owners = np.searchsorted(document_starts, starts, side="right") - 1
+    owners = np.searchsorted(layout.document_starts, starts, side="right") - 1
     digests = b"".join(xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
     found["high"], found["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    found["place"] = (starts - document_starts[owners]) << 32 | (ends - starts)
+    first, last = layout.words_at[starts], np.minimum(layout.words_at[ends], layout.texts_at[owners + 1])
+    found["place"], found["words"] = (first - layout.texts_at[owners]) << 32 | (last - first), PASSAGE
     for name in ("rank", *DOCUMENT):
         found[name] = batch[name].to_numpy()[owners]
     return found
@@ -216,29 +294,25 @@ def _settle_locally(found: np.ndarray) -> pa.Table:
     contested = differs.copy()
     contested[leader[differs]] = True
     found["high"][differs] ^= found["low"][differs]
-    found["high"][repeated], found["low"][repeated] = (found["id"] ^ found["text_hash"])[repeated], 0
+    # What is settled is salted by its document. Only a line still needs its digest, to be counted.
+    for half in DIGEST:
+        found[half][repeated & (found["words"] == PASSAGE)] = 0
+    found["high"][repeated] ^= (found["id"] ^ found["text_hash"])[repeated]
     return pa.table({name: found[name] for name in UNIT.names} | {"repeated": repeated, "contested": contested})
 
 
-def _merged(places: pa.Array) -> pa.Array:
-    """Join each document's overlapping and adjacent spans."""
-
-    def merge(spans: pa.StructArray) -> list[tuple[int, int]]:
-        starts, ends = (np.sort(side.to_numpy()) for side in spans.flatten())
-        is_apart = starts[1:] > ends[:-1]
-        return list(zip(starts[np.r_[True, is_apart]].tolist(), ends[np.r_[is_apart, True]].tolist()))
-
-    return pa.array([merge(spans.values) for spans in places], SPANS)
-
-
-def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Turn spans of words into spans of code points, and take them out of the text."""
-
-    def cut(text: str, places: list[dict]) -> tuple[str, list[tuple[int, int]]]:
-        offsets = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-        spans = [(offsets[place["start"]], offsets[place["end"]]) for place in places]
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        return "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2])), spans
-
-    rows = [cut(text.as_py(), found.as_py()) if text.is_valid else (None, []) for text, found in zip(texts, repeats)]
-    return pa.array(rows, OUTCOME)
+def _merged(units: pa.Array) -> pa.Array:
+    """Join each document's overlapping and adjacent units. A span that counted lines fill takes their least count."""
+    owners = pc.list_parent_indices(units).to_numpy()
+    starts, ends, occurrences = (field.to_numpy().astype(np.int64) for field in units.flatten().flatten())
+    order = np.lexsort([starts, owners])
+    starts, ends, occurrences = starts[order], ends[order], occurrences[order]
+    reached = np.append(-1, np.maximum.accumulate(owners << 32 | ends))[:-1]
+    firsts = np.flatnonzero((owners << 32 | starts) > reached)
+
+    is_line, span_ends = occurrences > 0, np.maximum.reduceat(ends, firsts)
+    is_passage = np.add.reduceat((ends - starts) * is_line, firsts) < span_ends - starts[firsts]
+    least = np.minimum.reduceat(np.where(is_line, occurrences, np.iinfo(np.int64).max), firsts)
+    fields = pa.array(starts[firsts]), pa.array(span_ends), pa.array(least, mask=is_passage)
+    offsets = pa.array(offsets_of(np.bincount(owners[firsts], minlength=len(units))), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(SPANS.value_type)))

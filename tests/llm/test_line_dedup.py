@@ -1,12 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import jobs
-from clickloom.llm.line_dedup import Units, remove_repeats
+from clickloom.llm.line_dedup import Sparing, Units, remove_repeats
 from tests.llm.corpus import odd_rows, prose, words_of
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 EVERY_LINE = Units(min_words=1, passage_words=None)
 
@@ -16,7 +17,7 @@ def texts_of(result):
 
 
 def without_spans(text, spans):
-    for start, end in reversed(spans):
+    for start, end, *_ in reversed(spans):
         text = text[:start] + text[end:]
     return text
 
@@ -47,7 +48,41 @@ def test_the_job_cuts_short_boilerplate_and_copies_made_of_short_lines(spark, do
 def test_units_are_normalised_and_offsets_are_those_of_the_original(documents):
     result = remove_repeats(documents(["Café ﬁne\nkeep", "😀 x\r\n  CAFÉ\tfine\r\nlast"]), EVERY_LINE)
     outcome = rows_of(result.select("doc_id", "text", "removed_spans", "removed_chars"))
-    assert outcome == [(0, "Café ﬁne\nkeep", [], 0), (1, "😀 x\r\n  last", [(7, 19)], 12)]
+    assert outcome == [(0, "Café ﬁne\nkeep", [], 0), (1, "😀 x\r\n  last", [(7, 19, 2, "line")], 12)]
+
+
+def test_spans_tell_their_kind_and_how_often_their_rarest_line_occurs(documents):
+    passage = " ".join(f"w{at}" for at in range(45))
+    texts = [f"menu\nlog in\na {passage} b", "menu\nlog in\nown\nmenu", f"c {passage} d"]
+    result = remove_repeats(documents(texts).union(documents(texts)))
+    expected = [[], [(0, 12, 2, "line"), (16, 20, 3, "line")], [(2, len(passage) + 3, None, "passage")]]
+    assert rows_of(result.select("doc_id", "removed_spans")) == in_order(2 * list(enumerate(expected)))
+    assert "Arrow" not in plan_of(result)
+
+
+def test_sparing_equals_a_scan_that_knows_every_count(documents, no_broadcast, many_partitions):
+    draw, pool = random.Random(1), [prose(seed, 1 + seed % 6) for seed in range(120)]
+    lines = [[*draw.choices(pool, k=4), "} ;", "Home"] for _ in range(90)]
+    counts, seen, expected = Counter(line for text in lines for line in text), set(), []
+    for text in lines:
+        expected.append("")
+        for line in text:
+            is_spared = line == "} ;" or (len(line.split()) < 4 and counts[line] < 4)
+            expected[-1] += f"{line}\n" * (line not in seen or is_spared)
+            seen.add(line)
+    docs = documents("\n".join(text) + "\n" for text in lines)
+    assert texts_of(remove_repeats(docs, EVERY_LINE, sparing=Sparing(True, 4, 4))) == expected
+
+
+def test_the_job_keeps_closing_braces_unless_they_are_in_a_copied_passage(spark, documents, tmp_path):
+    code = "".join(f"if (a{at}) {{\n  b{at}();\n}}\n" for at in range(10))
+    documents([code, code]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts_of(jobs.remove_repeated_text(spark, str(tmp_path))) == [code, ""]
+
+
+def test_a_long_text_is_cut_in_many_places_and_keeps_its_byte_order_marks(documents):
+    own = [f"\ufeff😀{at}\n" for at in range(30_000)]
+    assert texts_of(remove_repeats(documents(["é\n", "é\n".join(own)]), EVERY_LINE)) == ["é\n", "".join(own)]
 
 
 def test_a_rank_decides_before_the_id(documents):
@@ -102,7 +137,7 @@ def test_no_long_passage_is_left_twice_in_the_sample(spark, sample):
     passages = []
     for doc_id, text, spans, _ in jobs.remove_repeated_text(spark, sample).collect():
         assert without_spans(original[doc_id], spans) == text
-        edges = [0, *(edge for span in spans for edge in span), None]
+        edges = [0, *(edge for span in spans for edge in span[:2]), None]
         for start, end in zip(edges[0::2], edges[1::2]):
             words = words_of(original[doc_id][start:end])
             passages += [hash(tuple(words[at : at + 40])) for at in range(len(words) - 39)]
