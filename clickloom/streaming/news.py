@@ -11,16 +11,13 @@ from clickloom.streaming.runner import maintain_daily_table, maintain_table
 
 def track_daily_visits(visits: DataFrame, output: str, zone: str = SITE_ZONE, follow: bool = False) -> DataFrame:
     """Keep the visits and the exact number of distinct readers per article and day."""
-    keys = ["news_id", "visit_day"]
-
-    def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "user_id").count()
+    keys, counts = ["news_id", "visit_day"], [F.count("*").alias("count")]
 
     def total(tallies: DataFrame) -> DataFrame:
         return tallies.groupBy(keys).agg(F.sum("count").alias("visits"), F.count_distinct("user_id").alias("readers"))
 
     dated = visits.select("news_id", visit_day(zone).alias("visit_day"), "user_id")
-    return maintain_daily_table(dated, keys, "visit_day", tally, total, output, follow=follow)
+    return maintain_daily_table(dated, keys, "visit_day", counts, total, output, per=["user_id"], follow=follow)
 
 
 def track_latest_visits(visits: DataFrame, output: str, follow: bool = False) -> DataFrame:

@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.sizing import fits_broadcast
 from clickloom.sources.keyed_table import KeyedTable
-from clickloom.sources.tables import append_batch
-from clickloom.workspace import matching_paths
+from clickloom.streaming.ledger import DailyLedger
 
 # State that grows with the log must not live on the executors' heap.
 STATE_SETTINGS = {
@@ -52,27 +52,36 @@ def maintain_daily_table(
     stream: DataFrame,
     keys: Sequence[str],
     day: str,
-    tally: Callable[[DataFrame], DataFrame],
+    counts: Sequence[Column],
     total: Callable[[DataFrame], DataFrame],
     output: str,
+    *,
+    per: Sequence[str] = (),
     deleted: Column | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a table of totals per ``keys``, one of which is ``day``, however late rows come and without stream state.
 
-    Each batch's ``tally`` is added to a ledger stored by date. The keys that it touched are then given their
-    ``total`` from the ledger's folders of just those dates. Both steps can be repeated without harm.
+    Each batch's ``counts``, by the keys and any finer columns ``per``, are added to a ledger. The keys that it touched
+    are then given their ``total`` from the ledger; if they fit a broadcast, no other key's rows are shuffled. Both
+    steps can be repeated without harm.
     """
-    spark, ledger = stream.sparkSession, f"{output}/ledger"
+    spark, keys, tally_keys = stream.sparkSession, list(keys), [*keys, *per]
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(tally_keys).agg(*counts)
+
+    ledger = DailyLedger(spark, output, tally(stream).schema, tally_keys, day)
     table = KeyedTable(spark, f"{output}/table", total(tally(stream)).schema, keys)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        tallies = tally(rows)
-        append_batch(tallies, ledger, batch, [day])
-        if folders := [path.rpartition("/")[0] for path in matching_paths(spark, f"{ledger}/{day}=*/batch={batch}")]:
-            entries = spark.read.schema(tallies.schema).option("basePath", ledger).parquet(*folders)
-            touched = entries.where(F.col("batch") == batch).select(*keys).distinct()
-            table.upsert(total(entries).join(touched.hint("shuffle_hash"), list(keys), "left_semi"), deleted)
+        if posting := ledger.post(tally(rows), batch):
+            touched = posting.added.select(keys)
+            if fits_broadcast(touched):
+                changes = total(posting.history.join(F.broadcast(touched), keys, "left_semi"))
+            else:
+                changes = total(posting.history).join(touched.distinct().hint("shuffle_hash"), keys, "left_semi")
+            table.upsert(changes, deleted)
 
     process_batches(stream, apply, f"{output}/checkpoint", follow)
     return table.read()

@@ -29,14 +29,12 @@ def archive_catalog_events(events: DataFrame, catalog: DataFrame, output: str, f
 def track_open_carts(events: DataFrame, output: str, follow: bool = False) -> DataFrame:
     """Keep each day's list of the pairs carted and not bought that day. A buy, however late, takes its pair off."""
     keys, behaviors = ["event_day", *PAIR], ("cart", "click", "buy")
-
-    def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(keys).agg(*(F.count_if(did(name)).alias(f"{name}_n") for name in behaviors))
+    counts, is_bought = [F.count_if(did(name)).alias(f"{name}_n") for name in behaviors], F.col("buy_n") > 0
 
     def total(tallies: DataFrame) -> DataFrame:
         sums = tallies.groupBy(keys).agg(*(F.sum(f"{name}_n").alias(f"{name}_n") for name in behaviors))
         return sums.where(F.col("cart_n") > 0)
 
     dated = events.where(did(*behaviors)).select(event_day(events).alias("event_day"), *PAIR, "behavior")
-    listed = maintain_daily_table(dated, keys, "event_day", tally, total, output, F.col("buy_n") > 0, follow)
+    listed = maintain_daily_table(dated, keys, "event_day", counts, total, output, deleted=is_bought, follow=follow)
     return listed.drop("buy_n")
