@@ -4,14 +4,15 @@ Users are cut into shards and items into blocks. One task takes a shard and a bl
 and reduces the scores on the spot, so no row is ever made per user and item, and the size of a task does not depend
 on the size of either table.
 
-For top lists the blocks go from the longest item vectors to the shortest. A score is at most the product of two
-norms, so a user is not even sent to a block that cannot improve the list found so far, and within a block
-``top_scores`` stops at the same bound.
+The blocks go from the longest item vectors to the shortest. A score is at most the product of two norms, so a user
+is not even sent to a block that cannot improve the list found so far, or cannot beat the item to be placed. Within a
+block ``top_scores`` stops at the same bound.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from clickloom.functions.hashing import bucket
 from clickloom.models.factors import FactorModel
 from clickloom.models.top_scores import LARGEST_SLICE, ROUNDING, ItemsByNorm, seen_places
-from clickloom.operators.joins import join_unskewed
+from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import number_rows, top_per_group
 from clickloom.operators.tiles import Tiling
 from clickloom.sizing import tasks_for
@@ -74,7 +75,7 @@ def recommend(
     def search(seekers: DataFrame, size: int, first: int, blocks: int) -> DataFrame:
         """Each seeker meets as many of the ``blocks`` from ``first`` on as its ``reach`` says."""
         offered = by_norm.withColumn("block", F.col("block") - first).where(F.col("block").between(0, blocks - 1))
-        placed = seen.select("user_id", item).join(offered.select(item, "block"), item)
+        placed = _seen_by_block(seen, offered, item)
         tiling = Tiling(_shards(seekers, size), blocks)
         sides = tiling.user_side(seekers, placed, item, F.col("reach")), tiling.item_side(offered)
         return score_tiles(*sides, best_in_tile, f"user_id bigint, {item} bigint, score double")
@@ -90,7 +91,7 @@ def recommend(
 
     while ahead := ceilings[first : first * BLOCK_GROWTH]:
         lists = materialize(leaders(found))
-        audience, found = materialize(_with_reach(audience, lists, count, ahead)), lists.drop("place")
+        audience, found = materialize(_still_seeking(audience, lists, count, ahead)), lists.drop("place")
         size, reach = audience.agg(F.count("*"), F.max("reach")).first()
         if not size:
             break
@@ -99,30 +100,37 @@ def recommend(
 
 
 def place_targets(
-    model: FactorModel, seen: DataFrame, targets: DataFrame, block_size: int = ITEMS_PER_BLOCK
+    model: FactorModel,
+    seen: DataFrame,
+    targets: DataFrame,
+    block_size: int = ITEMS_PER_BLOCK,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """The ``place`` from 1 that each user's one target item takes among the user's unseen items.
 
-    A target that was seen, or whose user or item is unknown to the model, gives no row.
+    A target that was seen, or whose user or item is unknown to the model, gives no row. The higher a target scores,
+    the fewer items are compared with it; at a score of zero or less, all are. The number of pairs whose score had to
+    be computed is added to ``scored``.
     """
     item = model.item
 
     def count_better(shard: pa.Table, offered: pa.Table) -> Iterator[list[np.ndarray]]:
-        item_ids, item_factors = offered[item].to_numpy(), _matrix(offered["item_factors"])
-        for some in _in_steps(shard, max(1, SCORES_IN_MEMORY // len(item_ids))):
-            scores = (_matrix(some["user_factors"]) @ item_factors.T).astype(np.float32)
-            scores[seen_places(some, item_ids)] = -np.inf
-            target, bar = some[item].to_numpy()[:, None], some["prediction"].to_numpy().astype(np.float32)[:, None]
-            better = ((scores > bar) & (item_ids != target)) | ((scores == bar) & (item_ids < target))
-            yield [some["user_id"].to_numpy(), better.sum(axis=1)]
+        items = ItemsByNorm(offered[item].to_numpy(), _matrix(offered["item_factors"]))
+        for some in _in_steps(shard, SCORES_IN_MEMORY // LARGEST_SLICE):
+            factors, bars = _matrix(some["user_factors"]), some["bar"].to_numpy()
+            better = items.count_ahead(factors, seen_places(some, items.ids), bars, some[item].to_numpy())
+            yield [some["user_id"].to_numpy(), better]
+        if scored is not None:
+            scored.add(items.scored)
 
     pair = ["user_id", item]
     unseen_targets = targets.select(pair).join(seen.select(pair).distinct(), pair, "left_anti")
-    audience = model.predict(unseen_targets).join(model.users, "user_id")
-    tiling = Tiling(_shards(audience, model.user_count), max(1, math.ceil(model.item_count / block_size)))
-    placed, offered = (rows.withColumn("block", bucket(item, tiling.blocks)) for rows in (seen, model.items))
-    sides = tiling.user_side(audience, placed, item), tiling.item_side(offered)
-    counts = score_tiles(*sides, count_better, "user_id bigint, better bigint")
+    barred = model.predict(unseen_targets).select(*pair, F.col("prediction").cast("float").alias("bar"))
+    by_norm, ceilings = _blocks_by_norm(model, block_size)
+    audience = _with_reach(barred.join(model.users, "user_id"), ceilings)
+    tiling = Tiling(_shards(audience, model.user_count), len(ceilings))
+    seekers = tiling.user_side(audience, _seen_by_block(seen, by_norm, item), item, F.col("reach"))
+    counts = score_tiles(seekers, tiling.item_side(by_norm), count_better, "user_id bigint, better bigint")
     return counts.groupBy("user_id").agg((F.sum("better") + 1).alias("place"))
 
 
@@ -140,7 +148,7 @@ def score_tiles(users: DataFrame, items: DataFrame, scorer: TileScorer, schema:
 def _blocks_by_norm(model: FactorModel, block_size: int) -> tuple[DataFrame, list[float]]:
     """The items with their ``block``, and for each block a number that none of its norms exceeds."""
     if model.item_count <= block_size:
-        return model.items.withColumn("block", F.lit(0)), [math.inf]
+        return model.items.withColumn("block", F.lit(0)), [sys.float_info.max]
     measured = model.items.withColumn("norm", _norm("item_factors"))
     numbered = number_rows(measured, [F.desc("norm"), model.item], "number").rows
     placed = numbered.withColumn("block", F.expr(f"int(number div {block_size})"))
@@ -148,13 +156,22 @@ def _blocks_by_norm(model: FactorModel, block_size: int) -> tuple[DataFrame, lis
     return placed.drop("norm", "number"), ceilings
 
 
-def _with_reach(audience: DataFrame, lists: DataFrame, count: int, ceilings: list[float]) -> DataFrame:
+def _still_seeking(audience: DataFrame, lists: DataFrame, count: int, ceilings: list[float]) -> DataFrame:
     """The users who can still gain, with the ``bar`` to meet and their ``reach``: how many blocks may meet it."""
     bars = lists.where(F.col("place") == count).select("user_id", F.col("score").alias("bar"))
-    measured = audience.select("user_id", "user_factors", _norm("user_factors").alias("norm"))
-    barred = join_unskewed(measured, bars, ["user_id"], "left").fillna(-math.inf, ["bar"])
+    barred = join_unskewed(audience.select("user_id", "user_factors"), bars, ["user_id"], "left")
+    return _with_reach(barred.fillna(-math.inf, ["bar"]), ceilings).where("reach > 0")
+
+
+def _with_reach(barred: DataFrame, ceilings: list[float]) -> DataFrame:
+    """Add each user's ``reach``: how many blocks, from the first on, may hold a score that meets the ``bar``."""
     hopeful = F.filter(F.lit(ceilings), lambda ceiling: (ceiling * F.col("norm")).cast("float") >= F.col("bar"))
-    return barred.withColumn("reach", F.size(hopeful)).where("reach > 0").drop("norm")
+    return barred.withColumn("norm", _norm("user_factors")).withColumn("reach", F.size(hopeful)).drop("norm")
+
+
+def _seen_by_block(seen: DataFrame, offered: DataFrame, item: str) -> DataFrame:
+    """The seen pairs of the offered items with their ``block``. An item that most users have seen is salted."""
+    return join_lookup(seen.select("user_id", item), offered.select(item, "block"), [item])
 
 
 def _norm(factors: str) -> Column:

@@ -1,4 +1,4 @@
-"""Each user's highest scores among the items of one tile."""
+"""Each user's highest scores among the items of one tile, and how many of them come before a given item."""
 
 from __future__ import annotations
 
@@ -67,13 +67,7 @@ class ItemsByNorm:
             active = active[(norms[active] * ceiling).astype(np.float32) >= bars[active]]
             if not len(active):
                 break
-            # Rounding to the factors' own precision makes items with equal factors tie exactly.
-            products = (users[active] @ self.factors[part].T).astype(np.float32)
-            self.scored += products.size
-            rows, places = (column[(seen[1] >= part.start) & (seen[1] < part.stop)] for column in seen)
-            is_active = np.isin(rows, active)
-            products[np.searchsorted(active, rows[is_active]), places[is_active] - part.start] = -np.inf
-
+            products = self._products(users, active, part, seen)
             gains = products.max(axis=1) >= bars[active]
             gaining, (columns, values) = active[gains], take_best(products[gains], min(count, products.shape[1]))
             values[values < bars[gaining, None]] = -np.inf
@@ -83,6 +77,35 @@ class ItemsByNorm:
             ids[gaining], scores[gaining] = (np.take_along_axis(both, kept, 1) for both in (all_ids, all_scores))
         return ids, scores
 
+    def count_ahead(
+        self, users: np.ndarray, seen: tuple[np.ndarray, np.ndarray], bars: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """How many unseen items come before each user's target, whose score is the user's bar.
+
+        The smaller id wins a tie. The target need not be one of these items.
+        """
+        ahead, norms, active = np.zeros(len(users), np.int64), np.linalg.norm(users, axis=1), np.arange(len(users))
+        for part, ceiling in zip(self.slices, self.ceilings):
+            active = active[(norms[active] * ceiling).astype(np.float32) >= bars[active]]
+            if not len(active):
+                break
+            products, ids = self._products(users, active, part, seen), self.ids[part]
+            bar, target = bars[active, None], targets[active, None]
+            ahead[active] += (((products > bar) & (ids != target)) | ((products == bar) & (ids < target))).sum(axis=1)
+        return ahead
+
+    def _products(
+        self, users: np.ndarray, active: np.ndarray, part: slice, seen: tuple[np.ndarray, np.ndarray]
+    ) -> np.ndarray:
+        """The scores of the active users for one slice of the items, with minus infinity for what they have seen."""
+        # Rounding to the factors' own precision makes items with equal factors tie exactly.
+        products = (users[active] @ self.factors[part].T).astype(np.float32)
+        self.scored += products.size
+        rows, places = (column[(seen[1] >= part.start) & (seen[1] < part.stop)] for column in seen)
+        is_active = np.isin(rows, active)
+        products[np.searchsorted(active, rows[is_active]), places[is_active] - part.start] = -np.inf
+        return products
+
 
 def _slices(items: int) -> Iterator[slice]:
     start, size = 0, FIRST_SLICE

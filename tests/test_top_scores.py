@@ -1,4 +1,4 @@
-"""Top lists that skip most of the items, and those by content, against a full sort."""
+"""Top lists and places that skip most of the items, and lists by content, against a full sort."""
 
 import math
 from collections import Counter, defaultdict
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from clickloom.models.content_match import recommend_by_content
 from clickloom.models.factors import AlsSettings, FactorModel
-from clickloom.models.recommendation import recommend
+from clickloom.models.recommendation import place_targets, recommend
 from clickloom.models.top_scores import ItemsByNorm
 from clickloom.plans.news.recommendation import recommend_news_by_content
 from clickloom.plans.news.texts_sql import READER_INTERESTS
@@ -19,6 +19,8 @@ from clickloom.workspace import materialize
 from tests.brute_force import scan_pieces, visit_counts
 from tests.support import lines_in, rows_of, run_sql
 
+PAIRS = "user_id long, item_id long"
+
 
 def fully_sorted(scores, ids, count):
     """Per row, the best ``(id, score)`` pairs whose score is finite."""
@@ -38,26 +40,65 @@ def test_pruning_loses_no_tie_even_at_the_bound(seed, factors, items, count, bar
     assert [[pair for pair in zip(*row) if pair[1] > -np.inf] for row in found] == expected
 
 
-@pytest.mark.parametrize("block_size", [50_000, 500])
-def test_few_of_a_hundred_thousand_items_are_scored(spark, table, block_size):
+@settings(max_examples=150, deadline=None)
+@given(st.integers(0), st.integers(1, 3), st.integers(1, 400))
+def test_counting_the_items_ahead_loses_no_tie(seed, factors, items):
+    draw = np.random.default_rng(seed)
+    users, traits = (draw.integers(-3, 4, (size, factors)).astype(float) for size in (12, items))
+    search, seen = ItemsByNorm(draw.permutation(items) - 50, traits), draw.random((12, items)) < draw.random((12, 1))
+    scores, chosen = users @ search.factors.T, (np.arange(12), draw.integers(items, size=12))
+    seen[chosen], targets = False, search.ids[chosen[1]]
+    lists = fully_sorted(np.where(seen, -np.inf, scores), search.ids, items)
+    expected = [[item for item, _ in pairs].index(target) for pairs, target in zip(lists, targets)]
+    assert search.count_ahead(users, np.nonzero(seen), scores[chosen], targets).tolist() == expected
+
+
+def stored_model(spark, tastes, traits):
+    def stored(factors, *names):
+        rows = pa.table([range(len(factors)), list(np.asarray(factors, np.float32))], names=names)
+        return materialize(spark.createDataFrame(rows))
+
+    users, items = stored(tastes, "user_id", "user_factors"), stored(traits, "item_id", "item_factors")
+    return FactorModel("item_id", AlsSettings(factors=len(tastes[0])), users, items, len(tastes), len(traits))
+
+
+@pytest.fixture(scope="module")
+def large_catalog(spark, table):
+    """A model of 100,000 items, the best item of every second user as seen, and all scores of unseen items."""
     draw = np.random.default_rng(0)
     tastes = draw.normal(size=(60, 12)).astype(np.float32)
     traits = (draw.normal(size=(100_000, 12)) * draw.lognormal(0, 0.6, (100_000, 1))).astype(np.float32)
     scores = (tastes.astype(float) @ traits.astype(float).T).astype(np.float32)
     seen = [(user, int(scores[user].argmax())) for user in range(0, 60, 2)]
     scores[tuple(zip(*seen))] = -np.inf
+    return stored_model(spark, tastes, traits), table(seen, PAIRS), scores
 
-    def stored(factors, *names):
-        return materialize(spark.createDataFrame(pa.table([range(len(factors)), list(factors)], names=names)))
 
-    users, items = stored(tastes, "user_id", "user_factors"), stored(traits, "item_id", "item_factors")
-    model, scored = FactorModel("item_id", AlsSettings(), users, items, 60, 100_000), spark.sparkContext.accumulator(0)
-    found = recommend(model, table(seen, "user_id long, item_id long"), 10, block_size=block_size, scored=scored)
+@pytest.mark.parametrize("block_size", [50_000, 500])
+def test_few_of_a_hundred_thousand_items_are_scored(spark, large_catalog, block_size):
+    (model, seen, scores), scored = large_catalog, spark.sparkContext.accumulator(0)
+    found = recommend(model, seen, 10, block_size=block_size, scored=scored)
     lists = enumerate(fully_sorted(scores, np.arange(100_000), 10))
     assert rows_of(found) == [(user, place, *pair) for user, pairs in lists for place, pair in enumerate(pairs, 1)]
     assert scored.value < 0.03 * scores.size
 
 
+@pytest.mark.parametrize("block_size", [100_000, 10_000])
+def test_a_high_place_is_found_among_few_of_the_items(spark, table, large_catalog, no_broadcast, block_size):
+    (model, seen, scores), scored = large_catalog, spark.sparkContext.accumulator(0)
+    lists = enumerate(fully_sorted(scores, np.arange(100_000), 60))
+    targets = table([(user, int(pairs[user][0])) for user, pairs in lists], PAIRS)
+    assert rows_of(place_targets(model, seen, targets, block_size, scored)) == [(user, user + 1) for user in range(60)]
+    assert scored.value < 0.06 * scores.size
+
+
+@pytest.mark.parametrize("block_size", [10, 1])
+def test_targets_that_score_zero_or_less_are_placed_too(spark, table, block_size):
+    model = stored_model(spark, [[0], [-1], [2]], [[3], [0], [1], [-2]])
+    found = place_targets(model, table([], PAIRS), table([(0, 2), (1, 0), (2, 1)], PAIRS), block_size)
+    assert rows_of(found) == [(0, 3), (1, 4), (2, 3)]
+
+
 def nearest_by_content(readers, articles, seen, count):
     rows = []
     for user, taste in sorted(readers.items()):
