@@ -103,12 +103,14 @@ def fit_mixture(
     cells = materialize(cells.withColumn("weight", F.lit(float(budget))))
 
     misses = F.array_max(F.array(*(f"{key}_miss" for key in keys)))
+    # No target holds the rate of a cell without tokens, so it drifts for as long as the targets disagree.
+    moves = F.when(F.col("tokens") > 0, F.abs(rate - F.col("earlier")))
     for sweep in count(1):
         cells = cells.withColumn("earlier", rate)
         for key in keys:
             cells = _rake(cells, key, rate)
         cells = materialize(cells)
-        largest = cells.agg(F.max(misses), F.max(F.abs(rate - F.col("earlier")))).first()
+        largest = cells.agg(F.max(misses), F.max(moves)).first()
         gap, movement = (figure or 0.0 for figure in largest)
         outcome = "met" if gap <= tolerance else "infeasible" if movement <= tolerance * budget / 10 else "unfinished"
         if outcome != "unfinished" or sweep == max_sweeps:

@@ -70,6 +70,12 @@ def test_unreachable_targets_are_reported_and_unwanted_categories_go(docs):
     assert mixture.gap == pytest.approx(1 - (1 / 6) / 0.4, abs=0.02) and mixture.outcome == "infeasible"
 
 
+def test_cells_without_tokens_do_not_hold_up_targets_that_disagree(table):
+    cells = table([("web", "en", 6_000), ("news", "de", 150), ("web", "fr", 0)], "source string, lang string, size int")
+    targets = [Marginal("source", {"web": 9, "news": 1}), Marginal("lang", {"en": 19, "de": 1})]
+    assert fit_mixture(cells, targets, tokens=F.col("size"), max_sweeps=5).outcome == "infeasible"
+
+
 def test_a_fit_that_was_cut_short_says_so(docs):
     assert fit_mixture(docs, TARGETS, max_epochs=9, tokens=F.col("size"), max_sweeps=1).outcome == "unfinished"
 
