@@ -1,14 +1,17 @@
 """Fitting factor models by alternating least squares, for any 64-bit ids.
 
-The ``blocked`` solver is Spark ML's, on ids that are numbered densely first. It keeps all ratings of a user or item
-in one task. Where one holds too many for that, choose the ``salted`` solver, which is slower and has no such limit.
-Both minimise the same loss.
+The ``blocked`` solver is Spark ML's, on ids that are numbered densely first. In every iteration it shuffles each
+user's factors once per block of items. The ``broadcast`` solver shuffles none, but needs the items to be few. By
+default, ``auto`` chooses between those two by the size of the ratings. Both keep all ratings of a user in one task,
+and the blocked one those of an item too. Where one holds too many for that, choose the ``salted`` solver, which is
+slower and has no such limit. All minimise the same loss, each from a random start of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Literal
 
 from pyspark.ml.recommendation import ALS
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_all, run_each
+from clickloom.models.broadcast_als import RatingsByUser, equations_fit_a_task
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.models.salted_als import SaltedRatings
 from clickloom.operators.joins import join_lookup, join_unskewed
@@ -24,7 +28,7 @@ from clickloom.sizing import tasks_for
 from clickloom.sources.tables import literal_table
 from clickloom.workspace import materialize
 
-Solver = Literal["blocked", "salted"]
+Solver = Literal["auto", "blocked", "broadcast", "salted"]
 
 # Every iteration sends each user's factors to all item blocks that the user has rated in, and the other way round.
 # So small inputs get few blocks, and as users far outnumber items, item blocks are the costlier kind.
@@ -87,10 +91,42 @@ class IndexedRatings:
         )
         return FactorModel(self.item, settings, users, items, self.users.count, self.items.count)
 
+    def fit_each(self, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+        return run_each(self.rows.sparkSession, self.fit, grid)
 
-TrainingRatings = IndexedRatings | SaltedRatings
 
-SOLVERS = {"blocked": IndexedRatings, "salted": SaltedRatings}
+@dataclass(frozen=True)
+class SizedRatings:
+    """Ratings that go to the broadcast solver once they fill more than one block, provided the items are few."""
+
+    item: str
+    rows: DataFrame
+    count: int
+    item_count: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, item: str) -> SizedRatings:
+        return cls(item, ratings, *ratings.agg(F.count("*"), F.count_distinct(item)).first())
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        return self.fit_each([settings])[0]
+
+    def fit_each(self, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+        can_broadcast = self.count > LEAST_RATINGS_PER_ITEM_BLOCK and equations_fit_a_task(self.item_count, grid)
+        return (self._by_user if can_broadcast else self._indexed).fit_each(grid)
+
+    @cached_property
+    def _by_user(self) -> RatingsByUser:
+        return RatingsByUser.of(self.rows, self.item)
+
+    @cached_property
+    def _indexed(self) -> IndexedRatings:
+        return IndexedRatings.of(self.rows, self.item)
+
+
+TrainingRatings = SizedRatings | IndexedRatings | RatingsByUser | SaltedRatings
+
+SOLVERS = {"auto": SizedRatings, "blocked": IndexedRatings, "broadcast": RatingsByUser, "salted": SaltedRatings}
 
 
 @dataclass(frozen=True)
@@ -101,7 +137,7 @@ class Trial:
     validation_rmse: float | None
 
 
-def prepare_ratings(ratings: DataFrame, item: str, solver: Solver = "blocked") -> TrainingRatings:
+def prepare_ratings(ratings: DataFrame, item: str, solver: Solver = "auto") -> TrainingRatings:
     """Get ``(user_id, <item>, rating)`` rows ready for any number of fits. They are read several times."""
     if solver not in SOLVERS:
         raise ValueError(f"the solver must be one of {tuple(SOLVERS)}, not {solver!r}")
@@ -137,12 +173,8 @@ def extend_to_all(model: FactorModel, ratings: DataFrame) -> FactorModel:
 
 def search_grid(training: TrainingRatings, validation: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
     """Fit all settings side by side and measure each model on the validation ratings."""
-
-    def try_settings(settings: AlsSettings) -> Trial:
-        model = training.fit(settings)
-        return Trial(model, model.rmse(validation))
-
-    return run_each(validation.sparkSession, try_settings, grid)
+    models = training.fit_each(grid)
+    return run_each(validation.sparkSession, lambda model: Trial(model, model.rmse(validation)), models)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -6,6 +6,7 @@ other side's factors, sums the equations of each salted part of a key, adds up t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import run_each
 from clickloom.functions.hashing import uniform
 from clickloom.models.factors import AlsSettings, FactorModel
 from clickloom.operators.joins import join_lookup
@@ -60,6 +62,9 @@ class SaltedRatings:
         named = users.toDF("user_id", "user_factors"), items.toDF(self.item, "item_factors")
         return FactorModel(self.item, settings, *named, users.count(), items.count())
 
+    def fit_each(self, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+        return run_each(self.pairs.sparkSession, self.fit, grid)
+
     def best_factors(self, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
         """The id and factors of every key of ``side``, given the other side's ids and factors as ``fixed``."""
         other, size = OTHER_SIDE[side], settings.factors

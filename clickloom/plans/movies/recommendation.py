@@ -43,7 +43,7 @@ def tune_movie_recommender(
     regularisations: tuple[float, ...] = REGULARISATIONS,
     iterations: tuple[int, ...] = ITERATIONS,
     seed: int = DEFAULT_SEED,
-    solver: Solver = "blocked",
+    solver: Solver = "auto",
 ) -> DataFrame:
     """Pick the rating model with the lowest validation error, and test it against always predicting the mean."""
     grid = AlsSettings(seed=seed).grid(factors=factors, regularisation=regularisations, iterations=iterations)
@@ -127,7 +127,7 @@ def fold_in_new_raters(
     regularisation: float = 0.1,
     iterations: int = 20,
     seed: int = DEFAULT_SEED,
-    solver: Solver = "blocked",
+    solver: Solver = "auto",
 ) -> DataFrame:
     """Store a model of the established users, add the newcomers without retraining, and predict their test ratings.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -116,6 +117,25 @@ def rows_scanned(collected: DataFrame) -> int:
     return count(collected._jdf.queryExecution().executedPlan())
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run the action, and return Spark's records of the stages that it ran, with figures like their shuffled bytes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, stages))
+    return [records.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return in_order(map(tuple, table.collect()))
 
