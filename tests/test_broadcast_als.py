@@ -81,3 +81,10 @@ def many_ratings(monkeypatch):
 def test_a_rating_model_tuned_on_many_ratings_beats_the_mean(spark, sample, many_ratings):
     best, *others = sorted(movies.tune_movie_recommender(spark, sample).collect(), key=lambda row: row.validation_rmse)
     assert best.is_best and best.improvement_pct > 10 and len(others) == 7
+
+
+def test_a_newcomer_among_many_raters_gets_fifty_unrated_movies(spark, sample, many_ratings):
+    counts = spark.read.parquet(f"{sample}/movie_ratings.parquet").groupBy("movie_id").count()
+    rated = {movie: 3.0 for movie, _ in counts.orderBy("count", "movie_id").tail(10)}
+    recommended = {row.movie_id for row in movies.recommend_movies(spark, sample, rated=rated).collect()}
+    assert len(recommended - set(rated)) == 50
