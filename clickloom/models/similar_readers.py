@@ -9,14 +9,16 @@ depends on the table, so a sample of readers is scored against everyone, and ord
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.hashing import each_bucket, uniform
+from clickloom.models.top_scores import take_best
+from clickloom.models.word_bags import BagPacker
 from clickloom.operators.joins import join_lookup, join_unskewed
 from clickloom.operators.ranking import number_rows, top_per_group
 from clickloom.operators.sampling import DEFAULT_SEED
@@ -52,31 +54,32 @@ def similar_readers(
     if orders < 1:
         raise ValueError(f"orders must be at least 1, not {orders}")
     weights = materialize(weights.where(F.col("weight") > 0).select("user_id", "word_id", "weight"))
-    bag = F.collect_list(F.struct("word_id", "weight")).alias("bag")
-    vectors = materialize(weights.groupBy("user_id").agg(bag, _draws(0, orders, seed)))
+    packer = BagPacker.suited_to(weights)
+    vectors = materialize(packer.pack(weights, "user_id"))
+    best_within = partial(_best_within_blocks, vectors, packer, count)
     readers = vectors.count()
     blocks = max(1, -(-readers // block_size))
 
-    def search(drawn: DataFrame, done: int) -> DataFrame:
+    def search(done: int) -> DataFrame:
+        drawn = materialize(weights.groupBy("user_id").agg(_draws(done, orders, seed)))
         keys = drawn.select("user_id", "draws", F.posexplode(F.slice("draws", 1, orders)).alias("order", "first"))
         keys = keys.selectExpr("user_id", f"order + {done} AS turn", "first", "draws[order + 1] AS second")
         numbered = number_rows(keys, ["turn", "first", "second", F.xxhash64("user_id", "turn")], "number").rows
         seats = numbered.select("user_id", F.expr(f"number * {blocks} div {max(readers, 1)}").alias("block"))
-        return _best_within_blocks(seats, vectors, count, orders * blocks)
+        return best_within(seats, orders * blocks)
 
-    found = materialize(search(vectors, 0))
-    last_resort = _best_within_blocks(_seats_for_the_unmatched(weights, vectors, found), vectors, count, blocks)
+    found = materialize(search(0))
+    last_resort = best_within(_seats_for_the_unmatched(weights, vectors, found), blocks)
     best = _best_of(found.union(last_resort), count)
     if blocks == 1:
         return best
 
-    best, ideal, done = materialize(best), _ideal_sums(vectors, count, blocks, seed), orders
+    best, ideal, done = materialize(best), _ideal_sums(weights, vectors, packer, count, blocks, seed), orders
     while not _is_good_enough(best, ideal, done):
         if done >= 2 * blocks:
             # By now, comparing all pairs costs no more than the orders so far did.
-            return _best_of(_best_within_blocks(_seats_for_all(vectors, blocks), vectors, count, 2 * blocks**2), count)
-        drawn = materialize(weights.groupBy("user_id").agg(_draws(done, orders, seed)))
-        best = materialize(_best_of(best.select(PAIR_COLUMNS).union(search(drawn, done)), count))
+            return _best_of(best_within(_seats_for_all(vectors, blocks), 2 * blocks**2), count)
+        best = materialize(_best_of(best.select(PAIR_COLUMNS).union(search(done)), count))
         done += orders
     return best
 
@@ -87,15 +90,18 @@ def _best_of(pairs: DataFrame, count: int) -> DataFrame:
     return best.select("user_id", "place", "neighbor_id", "similarity")
 
 
-def _ideal_sums(vectors: DataFrame, count: int, blocks: int, seed: int) -> DataFrame:
+def _ideal_sums(
+    weights: DataFrame, vectors: DataFrame, packer: BagPacker, count: int, blocks: int, seed: int
+) -> DataFrame:
     """The sum of the true best similarities, for a sample of the readers who share a word with anyone."""
-    words = vectors.select("user_id", F.explode("bag.word_id").alias("word_id"))
+    words = weights.select("user_id", "word_id")
     shared = words.groupBy("word_id").count().where("count > 1").select("word_id")
     sharing = join_lookup(words, shared, ["word_id"], "left_semi").select("user_id").distinct()
     sample = materialize(sharing.orderBy(uniform(["user_id"], seed, "sample"), "user_id").limit(SAMPLED_READERS))
     homes = vectors.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"))
     seats = homes.union(sample.withColumn("block", each_bucket(blocks))).distinct()
-    pairs = _best_within_blocks(seats, vectors, count, blocks).join(F.broadcast(sample), "user_id", "left_semi")
+    found = _best_within_blocks(vectors, packer, count, seats, blocks)
+    pairs = found.join(F.broadcast(sample), "user_id", "left_semi")
     return materialize(_best_of(pairs, count).groupBy("user_id").agg(F.sum("similarity").alias("ideal")))
 
 
@@ -134,12 +140,10 @@ def _seats_for_the_unmatched(weights: DataFrame, vectors: DataFrame, found: Data
     return partners.selectExpr("explode(array(user_id, best.other)) AS user_id", "user_id AS block")
 
 
-def _best_within_blocks(seats: DataFrame, vectors: DataFrame, count: int, blocks: int) -> DataFrame:
+def _best_within_blocks(vectors: DataFrame, packer: BagPacker, count: int, seats: DataFrame, blocks: int) -> DataFrame:
     def best_in_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("user_id")
-        users, rows = block["user_id"].to_numpy(), pc.list_parent_indices(block["bag"]).to_numpy()
-        words, values = (field.to_numpy() for field in pc.list_flatten(block["bag"]).flatten())
-        values = values / np.sqrt(np.bincount(rows, values * values))[rows]
+        users, (rows, words, values) = block["user_id"].to_numpy(), packer.unit_entries(block["bag"])
         slabs, columns = np.divmod(np.unique(words, return_inverse=True)[1], WORDS_AT_ONCE)
 
         cosines = np.zeros((len(users), len(users)))
@@ -150,11 +154,10 @@ def _best_within_blocks(seats: DataFrame, vectors: DataFrame, count: int, blocks
         np.fill_diagonal(cosines, 0)
 
         # Rounding makes equal vectors tie exactly, wherever they sit in a block.
-        cosines = cosines.astype(np.float32).astype(np.float64)
-        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-        readers, places = np.nonzero(np.take_along_axis(cosines, nearest, axis=1))
-        others = nearest[readers, places]
-        return pa.table([users[readers], users[others], cosines[readers, others]], names=PAIR_COLUMNS)
+        nearest, scores = take_best(cosines.astype(np.float32), min(count, len(users)))
+        readers, places = np.nonzero(scores > 0)
+        pairs = [users[readers], users[nearest[readers, places]], scores[readers, places].astype(np.float64)]
+        return pa.table(pairs, names=PAIR_COLUMNS)
 
     tasks = tasks_for(vectors.sparkSession, blocks, least=1, most=16)
     seated = join_unskewed(vectors.select("user_id", "bag"), seats, ["user_id"]).repartition(tasks, "block")
