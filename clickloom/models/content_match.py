@@ -11,14 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.concurrency import run_all
+from clickloom.concurrency import run_each
 from clickloom.functions.hashing import bucket
 from clickloom.models.recommendation import score_tiles
 from clickloom.models.top_scores import seen_places, take_best
+from clickloom.models.word_bags import BagPacker
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.tiles import Tiling
 from clickloom.sizing import tasks_for
@@ -39,19 +39,21 @@ def recommend_by_content(
     """
     if count < 1:
         raise ValueError("a recommendation list needs at least one place")
+    readers, articles = readers.where(F.col("weight") > 0), materialize(articles.where(F.col("weight") > 0))
+    packer = BagPacker.suited_to(articles)
 
     def best_in_tile(shard: pa.Table, offered: pa.Table) -> Iterator[list[np.ndarray]]:
         offered = offered.sort_by("news_id")
         news_ids = offered["news_id"].to_numpy()
         # Rounding makes articles with one text tie exactly, wherever they sit in a tile.
-        cosines = _cosines(shard["bag"], offered["bag"]).astype(np.float32)
+        cosines = _cosines(packer, shard["bag"], offered["bag"]).astype(np.float32)
         cosines[seen_places(shard, news_ids)] = 0
         columns, scores = take_best(cosines, min(count, len(news_ids)))
         rows, places = np.nonzero(scores > 0)
         yield [shard["user_id"].to_numpy()[rows], news_ids[columns[rows, places]], scores[rows, places]]
 
-    spark = readers.sparkSession
-    readers, articles = run_all(spark, lambda: _packed(readers, "user_id"), lambda: _packed(articles, "news_id"))
+    spark, packed = readers.sparkSession, (packer.pack(readers, "user_id"), packer.pack(articles, "news_id"))
+    readers, articles = run_each(spark, materialize, packed)
     shards = tasks_for(spark, readers.count(), max(1, tile_side // 4), tile_side)
     tiling = Tiling(shards, max(1, math.ceil(articles.count() / tile_side)))
     seen, offered = (rows.withColumn("block", bucket("news_id", tiling.blocks)) for rows in (visits, articles))
@@ -61,14 +63,9 @@ def recommend_by_content(
     return placed.select("user_id", "place", "news_id", "score")
 
 
-def _packed(weights: DataFrame, key: str) -> DataFrame:
-    bag = F.collect_list(F.struct("word_id", "weight")).alias("bag")
-    return materialize(weights.where(F.col("weight") > 0).groupBy(key).agg(bag))
-
-
-def _cosines(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+def _cosines(packer: BagPacker, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """Only the words that occur on both sides are multiplied."""
-    sides = [_unit_entries(bags.combine_chunks()) for bags in (left, right)]
+    sides = [packer.unit_entries(bags) for bags in (left, right)]
     shared, cosines = np.intersect1d(sides[0][1], sides[1][1]), np.zeros((len(left), len(right)))
     for start in range(0, len(shared), WORDS_AT_ONCE):
         some = shared[start : start + WORDS_AT_ONCE]
@@ -78,9 +75,3 @@ def _cosines(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
             dense[rows[inside], np.searchsorted(some, words[inside])] = values[inside]
         cosines += first @ second.T
     return cosines
-
-
-def _unit_entries(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = pc.list_parent_indices(bags).to_numpy()
-    words, weights = (field.to_numpy() for field in bags.flatten().flatten())
-    return rows, words, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]

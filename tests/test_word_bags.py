@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from clickloom.models import word_bags
+from clickloom.models.content_match import recommend_by_content
 from clickloom.models.similar_readers import similar_readers
 from clickloom.workspace import materialize
 from tests.support import bytes_shuffled, session_settings
@@ -37,3 +38,10 @@ def test_any_ids_and_weights_come_back_bit_for_bit(spark, table, monkeypatch, un
 def test_the_search_for_similar_readers_shuffles_few_bytes_per_word(spark):
     readers = weighted_words(spark, "user_id", 100)
     assert bytes_shuffled(spark, lambda: similar_readers(readers, 3).collect()) < 25 * readers.count()
+
+
+def test_matching_by_content_shuffles_few_bytes_per_word(spark, table):
+    readers, articles = weighted_words(spark, "user_id", 100), weighted_words(spark, "news_id", 40)
+    seen = table([(0, 0)], "user_id long, news_id long")
+    shuffled = bytes_shuffled(spark, lambda: recommend_by_content(readers, articles, seen, 3).collect())
+    assert shuffled < 8 * (readers.count() + articles.count())
