@@ -88,3 +88,9 @@ def test_a_newcomer_among_many_raters_gets_fifty_unrated_movies(spark, sample, m
     rated = {movie: 3.0 for movie, _ in counts.orderBy("count", "movie_id").tail(10)}
     recommended = {row.movie_id for row in movies.recommend_movies(spark, sample, rated=rated).collect()}
     assert len(recommended - set(rated)) == 50
+
+
+def test_a_like_model_tuned_on_many_ratings_beats_predicting_nothing(spark, sample, many_ratings):
+    tested = spark.read.parquet(f"{sample}/movie_ratings.parquet").where("rated_epoch % 10 > 7")
+    (best,) = movies.tune_movie_implicit(spark, sample).where("is_best").collect()
+    assert best.test_rmse < tested.selectExpr("sqrt(avg(int(rating >= 4)))").first()[0]
