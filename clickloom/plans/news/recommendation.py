@@ -46,7 +46,7 @@ def recommend_news_explicit(
     factors: int = AlsSettings.factors,
     iterations: int = AlsSettings.iterations,
     seed: int = DEFAULT_SEED,
-    solver: Solver = "blocked",
+    solver: Solver = "auto",
 ) -> DataFrame:
     """Recommend unread articles to every reader from a factor model of visit counts, and write the submission."""
     folder, log = output_folder(spark, output, "recommend_news_explicit"), read_visits(spark, source)
@@ -63,7 +63,7 @@ def recommend_news_implicit(
     factors: int = AlsSettings.factors,
     iterations: int = AlsSettings.iterations,
     seed: int = DEFAULT_SEED,
-    solver: Solver = "blocked",
+    solver: Solver = "auto",
 ) -> DataFrame:
     """Recommend unread articles to every reader from an implicit-feedback factor model, and write the submission."""
     folder, log = output_folder(spark, output, "recommend_news_implicit"), read_visits(spark, source)
@@ -95,7 +95,7 @@ def tune_news_recommenders(
     factors: tuple[int, ...] = (8, 12),
     iterations: tuple[int, ...] = (10, 20),
     seed: int = DEFAULT_SEED,
-    solver: Solver = "blocked",
+    solver: Solver = "auto",
 ) -> DataFrame:
     """Choose the size of both recommenders by their error on a held-out fifth of the pairs.
 
@@ -128,7 +128,7 @@ def tune_news_recommenders(
 
 
 def evaluate_news_holdout(
-    spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED, solver: Solver = "blocked"
+    spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED, solver: Solver = "auto"
 ) -> DataFrame:
     """Train the implicit recommender without each reader's last two visits, and see where it ranks the last one.
 

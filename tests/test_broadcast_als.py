@@ -94,3 +94,9 @@ def test_a_like_model_tuned_on_many_ratings_beats_predicting_nothing(spark, samp
     tested = spark.read.parquet(f"{sample}/movie_ratings.parquet").where("rated_epoch % 10 > 7")
     (best,) = movies.tune_movie_implicit(spark, sample).where("is_best").collect()
     assert best.test_rmse < tested.selectExpr("sqrt(avg(int(rating >= 4)))").first()[0]
+
+
+def test_news_models_tuned_on_many_visits_have_one_winner_per_feedback(spark, sample, many_ratings):
+    report = news.tune_news_recommenders(spark, sample).collect()
+    assert sorted(row.feedback for row in report if row.is_best) == ["explicit", "implicit"]
+    assert [row.train_rmse < row.validation_rmse for row in report if row.feedback == "explicit"] == [True] * 4
