@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.segmentation import Segmenter
 from clickloom.operators.vocabulary import number_vocabulary
-from clickloom.sizing import spread
+from clickloom.sizing import fits_broadcast, tasks_for
 from clickloom.workspace import materialize
 
 TEXT = ["text_kind", "digest"]
 WORD = ["text_kind", "word_id"]
 
+# Bounds on the entries of bags that one task sums.
+LEAST_ENTRIES_PER_TASK = 50_000
+MOST_ENTRIES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Interests:
@@ -53,16 +57,41 @@ def measure_interests(reads: DataFrame, segmenter: Segmenter) -> Interests:
     bags = materialize(numbered.groupBy(TEXT).agg(F.collect_list(F.struct("word_id", "count")).alias("bag")))
 
     times_read = materialize(reads.groupBy("text_kind", _digest(), "user_id").agg(F.count("*").alias("times")))
-    totals = materialize(
-        join_lookup(spread(times_read, "user_id"), bags, TEXT, skew_like=times_read)
-        .select("text_kind", "user_id", "times", F.inline("bag"))
-        .groupBy(*WORD, "user_id")
-        .agg(F.sum(F.col("times") * F.col("count")).alias("occurrences"))
-    )
+    totals = materialize(_sum_bags(times_read, bags))
     readers = reads.select("user_id").distinct().count()
     rarities = totals.groupBy(WORD).agg(F.log(readers / F.count("*")).alias("rarity")).join(vocabulary, WORD)
     return Interests(bags, totals, materialize(rarities))
 
 
+def _sum_bags(times_read: DataFrame, bags: DataFrame) -> DataFrame:
+    """Each reader's ``occurrences`` of each word.
+
+    Readers are dealt out before their bags are opened, to as many tasks as the words call for. So words are not
+    shuffled one by one, and a reader's stay together. Only a reader who alone exceeds a task is summed in parts.
+    """
+    sizes = join_lookup(times_read, bags.select(*TEXT, F.size("bag").alias("entries")), TEXT)
+    loads = sizes.groupBy("user_id").agg(F.sum("entries").alias("entries"))
+    entries, heaviest = (figure or 0 for figure in loads.agg(F.sum("entries"), F.max("entries")).first())
+    tasks = tasks_for(bags.sparkSession, entries, LEAST_ENTRIES_PER_TASK, MOST_ENTRIES_PER_TASK)
+
+    def summed(reads: DataFrame, *keys: str) -> DataFrame:
+        if fits_broadcast(bags):
+            dealt = join_lookup(reads.repartition(tasks, *keys), bags, TEXT)
+        else:
+            dealt = join_lookup(reads, bags, TEXT, skew_like=times_read).repartition(tasks, *keys)
+        return (
+            dealt.sortWithinPartitions("user_id", "text_kind")
+            .select("text_kind", "user_id", "times", F.inline("bag"))
+            .groupBy(*WORD, "user_id")
+            .agg(F.sum(F.col("times") * F.col("count")).alias("occurrences"))
+        )
+
+    if heaviest <= MOST_ENTRIES_PER_TASK:
+        return summed(times_read, "user_id")
+    crawlers = materialize(loads.where(F.col("entries") > MOST_ENTRIES_PER_TASK).select("user_id"))
+    light, heavy = (join_lookup(times_read, crawlers, ["user_id"], how) for how in ("left_anti", "left_semi"))
+    return summed(light, "user_id").unionByName(summed(heavy, "user_id", "digest"))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("body", 256)).alias("digest")

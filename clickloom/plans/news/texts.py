@@ -16,6 +16,7 @@ from clickloom.plans.news.site import read_visits
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import write_table
 from clickloom.sources.text import TAB, write_lines, write_long_lines
+from clickloom.task_size import in_small_tasks
 from clickloom.workspace import materialize, output_folder
 
 
@@ -109,6 +110,7 @@ def reader_text_profiles(
     return article_texts.join_segments(stored)
 
 
+@in_small_tasks("news_visits")
 def extract_reader_interests(
     spark: SparkSession,
     source: str,

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources.feature_files import LAYOUTS, Layout, parse_dense, parse_sparse
 from clickloom.sources.feeds import FEED_OF_TABLE, parse_feed
-from clickloom.sources.tables import KEEP_EVERY_FILE, SCHEMAS, has_table, read_table, stream_table
+from clickloom.sources.tables import KEEP_EVERY_FILE, SCHEMAS, has_table, read_table, stream_table, table_path
 from clickloom.sources.text import located_lines, read_lines, without_carriage_return
-from clickloom.workspace import exists, materialize
+from clickloom.workspace import exists, materialize, stored_bytes
 
 LANDING_TABLE = "landing_lines"
 EXAMPLE_TABLE = "example_lines"
@@ -47,6 +47,13 @@ def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     return parsed.where("accepted").select(columns)
 
 
+def input_bytes(spark: SparkSession, source: str, table: str) -> int:
+    """The size of the files that ``read_input`` reads, 0 if there are none."""
+    feed = FEED_OF_TABLE.get(table)
+    is_table = feed is None or has_table(spark, source, table)
+    return stored_bytes(spark, table_path(source, table) if is_table else f"{source}/{feed.name}")
+
+
 def read_texts(spark: SparkSession, source: str) -> DataFrame:
     """The ``text`` column of the table ``documents`` or, where there is none, the lines of the folder's files."""
     if has_table(spark, source, "documents"):

@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 COPY_BUFFER_BYTES = 1 << 20
 
+# For tables of text lines that resemble each other. Spark's default looks too short a way back to find the repeats.
+LINE_COMPRESSION = "zstd"
+
 # The scratch folders made so far within the innermost ``materialize_and_tidy`` or ``scratch_scope``.
 _made_here: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -53,14 +56,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, optionally under another schema.
 
     Unlike a cache, the table survives lost executors, and its readers get column pruning and its true size.
     """
     spark = rows.sparkSession
     table = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(table)
+    rows.write.parquet(table, compression=compression)
     return spark.read.schema(read_as or rows.schema).parquet(table)
 
 
@@ -148,6 +151,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files and folders that match a glob pattern."""
+    filesystem, path = _locate(spark, pattern)
+    matches = filesystem.globStatus(path) or []
+    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, which means the same to other libraries as the location does to Spark."""
     filesystem, path = _locate(spark, location)
