@@ -16,6 +16,7 @@ from clickloom.sources.inputs import read_feed_lines
 from clickloom.sources.tables import stream_table, table_path, write_table
 from clickloom.streaming.ingest import load_deliveries
 from clickloom.streaming.shop import archive_catalog_events, track_open_carts
+from clickloom.task_size import in_small_tasks
 from clickloom.workspace import output_folder
 
 
@@ -45,6 +46,7 @@ def ingest_catalog_files(spark: SparkSession, source: str, output: str | None =
     return all_lines(rows, rejects).select("line_id", "accepted", *CATALOG_FEED.columns)
 
 
+@in_small_tasks("behavior_log", store=True)
 def split_feature_windows(
     spark: SparkSession,
     source: str,

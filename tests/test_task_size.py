@@ -9,6 +9,10 @@ from tests.support import assert_same_rows, rows_of, session_settings, stages_of
 
 FILES = 24
 
+JOBS = [
+    "split-feature-windows",
+]
+
 
 @pytest.fixture(scope="module")
 def many_files(spark, sample, tmp_path_factory):
@@ -42,3 +46,11 @@ def test_a_job_inherits_the_callers_settings_and_leaves_them_alone(spark, many_f
     assert result.sparkSession is spark and rows_of(result) == [(0,), (1,), (2,)]
     assert [inside[name] for name in task_size.BYTE_SETTINGS] == ["1024", "20000"]
     assert inside["spark.sql.session.timeZone"] == "Asia/Tokyo" and int(inside["spark.sql.shuffle.partitions"]) > FILES
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_large_log_gives_the_same_rows_from_small_tasks(spark, many_files, monkeypatch, name):
+    job = find_jobs()[name]
+    expected = rows_of(job(spark, many_files))
+    rows, tasks = run_as_large(spark, many_files, monkeypatch, job)
+    assert assert_same_rows(rows, expected) and tasks >= FILES
