@@ -23,6 +23,7 @@ from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.pair_partials import PairPartials
 from clickloom.operators.sampling import nested_samples
 from clickloom.plans.shop.season import PROMO_DAY, WINDOW_DAYS, read_catalog, read_log
+from clickloom.sizing import fits_broadcast
 from clickloom.sources.tables import write_table
 from clickloom.workspace import materialize
 
@@ -46,10 +47,16 @@ class FeatureSet:
     items: DataFrame
 
     def widen(self, pairs: DataFrame | None = None) -> DataFrame:
-        """Add user and item features to all of ``self.pairs``, or to a selection from them. A label stays last."""
-        with_users = join_lookup(self.pairs if pairs is None else pairs, self.users, ["user_id"], skew_like=self.pairs)
-        merged = join_lookup(with_users, self.items, ["item_id"], skew_like=self.pairs)
-        columns = [*self.pairs.columns, *self.users.columns[1:], *self.items.columns[1:]]
+        """Add user and item features to all of ``self.pairs``, or to a selection from them. A label stays last.
+
+        Columns that were added to the pairs are kept. A table that can be broadcast is joined after one that cannot,
+        so that its columns are not shuffled.
+        """
+        merged = pairs = self.pairs if pairs is None else pairs
+        for lookup in sorted((self.users, self.items), key=fits_broadcast):
+            merged = join_lookup(merged, lookup, lookup.columns[:1], skew_like=self.pairs)
+        added = pairs.drop(*self.pairs.columns).columns
+        columns = [*self.pairs.columns, *added, *self.users.columns[1:], *self.items.columns[1:]]
         return merged.select(sorted(columns, key=lambda name: name == "label"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from clickloom.plans.shop.season import (
 from clickloom.sources import feature_files
 from clickloom.sources.tables import write_table
 from clickloom.sources.text import export_delimited, write_lines
-from clickloom.workspace import materialize, output_folder
+from clickloom.task_size import in_small_tasks
+from clickloom.workspace import LINE_COMPRESSION, materialize, output_folder
 
 # All the days that the log holds before the test day.
 HISTORY_DAYS = 30
@@ -148,6 +150,7 @@ def export_dense_training_files(
     return examples.select(*PAIR, "label", full)
 
 
+@in_small_tasks("behavior_log")
 def export_feature_csv(
     spark: SparkSession,
     source: str,
@@ -166,27 +169,32 @@ def export_feature_csv(
     """
     folder = output_folder(spark, output, "export_feature_csv")
     builder = FeatureBuilder(spark, source, folder, "profile", window_days)
-    features = builder.build(target_day).widen()
-    split = sampling.random_split(features, PAIR, {"train": train_share, "test": 1 - train_share}, seed)
-    line = feature_files.dense_values(features, features.columns, ",", null="null").alias("csv_line")
-    lines = materialize(split.select(*PAIR, "split_name", line))
-
-    train, (log, _) = sampling.in_splits(lines, "train"), builder.inputs()
-    events = materialize(labels.numbered_events(train, log, target_day))
+    features, (log, _) = builder.build(target_day), builder.inputs()
+    shares = {"train": train_share, "test": 1 - train_share}
+    split = partial(sampling.random_split, keys=PAIR, weights=shares, seed=seed)
+    events = materialize(labels.numbered_events(sampling.in_splits(split(features.pairs), "train"), log, target_day))
     sample = sampling.downsample_negatives(events, [*PAIR, "number"], ratio, seed)
 
+    # Pairs are tallied while they are narrow, so only the lines of those with events are ever joined.
+    counts = F.expr("count_if(label = 1) AS positive_lines"), F.expr("count_if(label = 0) AS negative_lines")
+    tallies = union_all([sample, events.select(PAIR)]).groupBy(PAIR).agg(F.struct(*counts).alias("tally"))
+    wide = features.widen(join_unskewed(features.pairs, tallies, PAIR, "left"))
+    line = feature_files.dense_values(wide, wide.drop("tally").columns, ",", null="null")
+    lines = split(wide).select(*PAIR, "split_name", line.alias("csv_line"), "tally")
+    lines = materialize(lines, compression=LINE_COMPRESSION)
+    active = materialize(lines.dropna(subset="tally").select(*PAIR, "csv_line"))
+
     def write_labeled(chosen: DataFrame, name: str) -> None:
-        write_lines(join_lookup(chosen, train, PAIR), F.concat_ws(",", "label", "csv_line"), f"{folder}/{name}")
+        write_lines(join_lookup(chosen, active, PAIR), F.concat_ws(",", "label", "csv_line"), f"{folder}/{name}")
 
     run_all(
         spark,
-        lambda: write_lines(train, "csv_line", f"{folder}/train"),
+        lambda: write_lines(sampling.in_splits(lines, "train"), "csv_line", f"{folder}/train"),
         lambda: write_lines(sampling.in_splits(lines, "test"), "csv_line", f"{folder}/test"),
         lambda: write_labeled(events, "labeled"),
         lambda: write_labeled(sample, "sample"),
     )
-    tallies = F.expr("count_if(label = 1) AS positive_lines"), F.expr("count_if(label = 0) AS negative_lines")
-    return join_unskewed(lines, sample.groupBy(PAIR).agg(*tallies), PAIR, "left").fillna(0)
+    return lines.select(*PAIR, "split_name", "csv_line", "tally.*").fillna(0)
 
 
 def export_labeled_pair_features(
