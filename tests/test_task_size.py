@@ -11,6 +11,8 @@ FILES = 24
 
 JOBS = [
     "split-feature-windows",
+    "activity-score-auc",
+    "pair-activity",
 ]
 
 
