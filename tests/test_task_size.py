@@ -13,6 +13,7 @@ JOBS = [
     "split-feature-windows",
     "activity-score-auc",
     "pair-activity",
+    "build-training-set",
 ]
 
 
