@@ -14,6 +14,7 @@ JOBS = [
     "activity-score-auc",
     "pair-activity",
     "build-training-set",
+    "top-pairs-by-activity",
 ]
 
 
