@@ -15,6 +15,7 @@ JOBS = [
     "pair-activity",
     "build-training-set",
     "top-pairs-by-activity",
+    "backtest-purchase-model",
 ]
 
 
