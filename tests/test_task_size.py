@@ -59,3 +59,8 @@ def test_a_large_log_gives_the_same_rows_from_small_tasks(spark, many_files, mon
     expected = rows_of(job(spark, many_files))
     rows, tasks = run_as_large(spark, many_files, monkeypatch, job)
     assert assert_same_rows(rows, expected) and tasks >= FILES
+
+
+def test_a_forest_gets_its_features_from_small_tasks(spark, many_files, monkeypatch):
+    rows, tasks = run_as_large(spark, many_files, monkeypatch, find_jobs()["predict-purchases-by-forest"])
+    assert [row[0] for row in rows] == list(range(1, 462)) and tasks >= FILES
