@@ -17,7 +17,7 @@ from clickloom.plans.news.site import read_visits
 from clickloom.sources.inputs import read_feed_lines
 from clickloom.sources.tables import write_table
 from clickloom.sources.text import export_delimited, write_delimited
-from clickloom.workspace import materialize, output_folder
+from clickloom.workspace import LINE_COMPRESSION, materialize, output_folder
 
 # The role of a reader's last and second-last visit.
 HOLDOUTS = {1: "validation", 2: "train_positive"}
@@ -47,7 +47,7 @@ def implicit_positives(spark: SparkSession, source: str, output: str | None = No
 
 def unseen_article_lists(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export, for every reader, the packed list of all articles not yet visited: the candidates to recommend."""
-    lists = materialize(unseen.unseen_lists(read_visits(spark, source)))
+    lists = materialize(unseen.unseen_lists(read_visits(spark, source)), compression=LINE_COMPRESSION)
     folder = output_folder(spark, output, "unseen_article_lists")
     write_delimited(lists.select("user_id", "news_ids"), f"{folder}/candidates")
     return lists

@@ -1,5 +1,6 @@
 """Exports of long lines should move and store little besides the lines themselves."""
 
+from clickloom.plans.news.training_data import unseen_article_lists
 from clickloom.plans.shop.training_data import build_profile_feature_set, export_feature_csv
 from tests import support
 
@@ -10,3 +11,9 @@ def test_feature_lines_add_little_to_the_shuffles_of_their_features(spark, sampl
         for job in (build_profile_feature_set, export_feature_csv)
     )
     assert lines < 1.5 * features
+
+
+def test_unseen_lists_are_written_at_full_size_only_once(spark, tmp_path):
+    stages = support.stages_of(spark, lambda: unseen_article_lists(spark, support.sample_data("sf0.1"), str(tmp_path)))
+    exported = sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    assert sum(stage.outputBytes() for stage in stages) < 1.05 * exported
