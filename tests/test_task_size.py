@@ -16,6 +16,7 @@ JOBS = [
     "build-training-set",
     "top-pairs-by-activity",
     "backtest-purchase-model",
+    "user-geohash-prefix",
 ]
 
 
