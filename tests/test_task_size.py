@@ -17,6 +17,7 @@ JOBS = [
     "top-pairs-by-activity",
     "backtest-purchase-model",
     "user-geohash-prefix",
+    "export-labeled-pair-features",
 ]
 
 
