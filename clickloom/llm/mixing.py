@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.concurrency import run_each
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # The name by which targets refer to the documents whose category is null.
 UNKNOWN = "(unknown)"
 
+# Up to this many cells are raked without a shuffle, which would cost every sweep several tasks per shuffle partition.
+CELLS_IN_ONE_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Marginal:
@@ -96,10 +99,12 @@ def fit_mixture(
         raise ValueError("budget, max_epochs and max_sweeps must be positive")
     keys, rate = _keys(marginals), F.least("weight", F.lit(float(max_epochs)))
     size = F.coalesce(F.sum(word_count() if tokens is None else tokens), F.lit(0)).alias("tokens")
-    cells = sizes = materialize(docs.groupBy(*_categories(marginals)).agg(size))
+    sizes = materialize(docs.groupBy(*_categories(marginals)).agg(size))
+    are_few = sizes.count() <= CELLS_IN_ONE_TASK
+    cells = sizes = sizes.coalesce(1) if are_few else sizes
     wanted = run_each(docs.sparkSession, lambda pair: _targets(sizes, *pair, budget), zip(keys, marginals))
     for key, targets in zip(keys, wanted):
-        cells = cells.join(targets, key)
+        cells = cells.join(F.broadcast(targets) if are_few else targets, key)
     cells = materialize(cells.withColumn("weight", F.lit(float(budget))))
 
     misses = F.array_max(F.array(*(f"{key}_miss" for key in keys)))
@@ -108,7 +113,7 @@ def fit_mixture(
     for sweep in count(1):
         cells = cells.withColumn("earlier", rate)
         for key in keys:
-            cells = _rake(cells, key, rate)
+            cells = _rake(cells, key, rate, are_few)
         cells = materialize(cells)
         largest = cells.agg(F.max(misses), F.max(moves)).first()
         gap, movement = (figure or 0.0 for figure in largest)
@@ -156,10 +161,13 @@ def _targets(cells: DataFrame, key: str, marginal: Marginal, budget: float) -> D
     return sizes.select(key, (weight * (budget * all_tokens / all_weight if all_tokens else 0)).alias(f"{key}_target"))
 
 
-def _rake(cells: DataFrame, key: str, rate: Column) -> DataFrame:
+def _rake(cells: DataFrame, key: str, rate: Column, are_few: bool) -> DataFrame:
     """Scale the weights of each category of one dimension by its target over what it gets now."""
-    reached = cells.groupBy(key).agg(F.sum(F.col("tokens") * rate).alias("reached"))
+    reached = F.sum(F.col("tokens") * rate)
+    if are_few:
+        cells = cells.coalesce(1).withColumn("reached", reached.over(Window.partitionBy(key)))
+    else:
+        cells = cells.join(cells.groupBy(key).agg(reached.alias("reached")), key)
     factor = F.coalesce(F.try_divide(f"{key}_target", "reached"), F.lit(1.0))
     miss = F.abs(F.try_divide("reached", f"{key}_target") - 1)
-    raked = cells.join(reached, key).withColumns({"weight": F.col("weight") * factor, f"{key}_miss": miss})
-    return raked.drop("reached")
+    return cells.withColumns({"weight": F.col("weight") * factor, f"{key}_miss": miss}).drop("reached")

@@ -1,4 +1,4 @@
-"""What an executor and its Python workers keep between tasks, and what they give back.
+"""What Spark's driver, an executor and its Python workers keep between tasks, and what they give back.
 
 Spark reuses a worker for as long as the application runs, and the worker's memory counts against its executor's.
 """
@@ -6,13 +6,19 @@ Spark reuses a worker for as long as the application runs, and the worker's memo
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
+from threading import Event, Thread
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 Task = Callable[[Iterator], Iterator]
+Job = Callable[..., DataFrame]
+
+SECONDS_BETWEEN_TRIMS = 1
 
 
 def frugal(task: Task) -> Task:
@@ -25,9 +31,34 @@ def frugal(task: Task) -> Task:
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-            trim(0)
+        _trim_python()
+
+    return run
+
+
+def frugal_driver(job: Job) -> Job:
+    """Have Spark's driver return the memory that it freed to the system, before and during a job of ``(spark, ...)``.
+
+    Beside its heap, a JVM keeps the most that its compilers and threads ever took from the C library. After some
+    hundred plans, that leaves the heap no room to grow for a job of many tasks. No result depends on this.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        def keep_trimming() -> None:
+            while _trim_jvm(spark) and not done.is_set():
+                done.wait(SECONDS_BETWEEN_TRIMS)
+
+        gc.collect()
+        _trim_python()
+        spark._jvm.java.lang.System.gc()
+        done, trimmer = Event(), Thread(target=keep_trimming, daemon=True)
+        trimmer.start()
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            done.set()
+            trimmer.join()
 
     return run
 
@@ -56,3 +87,25 @@ def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callabl
         return held["built"]
 
     return get
+
+
+def _trim_python() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def _trim_jvm(spark: SparkSession) -> bool:
+    """Trim the C heap of the driver's JVM, and tell whether it has that command, which older ones lack."""
+    lang = spark._jvm.java.lang
+    # Py4J does not find the method on the class that implements it, so it is taken from the interface.
+    methods = lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    command = spark.sparkContext._gateway.new_array(lang.Object, invoke.getParameterCount())
+    command[0] = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    command[1] = "systemTrimNativeHeap"
+    try:
+        invoke.invoke(lang.management.ManagementFactory.getPlatformMBeanServer(), command)
+    except Py4JJavaError:
+        return False
+    return True

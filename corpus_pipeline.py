@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import jaccard, pii, recipe
-from clickloom.llm.workers import shrink_heaps
+from clickloom.llm.workers import frugal_driver, shrink_heaps
 from clickloom.sizing import spread
 from clickloom.workspace import materialize_and_tidy
 
 
+@frugal_driver
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, going by the whole text, so repeated rows stay or go together.
 
@@ -25,6 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return scored.where(F.col("score") >= recipe.QUALITY_THRESHOLD).select("row.*")
 
 
+@frugal_driver
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of every group of near duplicates. A null id comes last.
 
@@ -33,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return jaccard.drop_near_duplicates(docs)
 
 
+@frugal_driver
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data. Every row stays and every text keeps its length, so ``n_chars`` still holds.
 
@@ -42,6 +45,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+@frugal_driver
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the words at the target shares, no row twice. Topics are learnt unless there is such a column.
 
@@ -51,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return recipe.draw_mixture(docs, with_rows=True).select("row.*")
 
 
+@frugal_driver
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, none for a null or empty text, and the digest of what they decode to.
 

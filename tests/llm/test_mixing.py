@@ -5,14 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.llm import jobs
+from clickloom.llm import jobs, mixing
 from clickloom.llm.columns import words_of
 from clickloom.llm.mixing import UNKNOWN, Marginal, fit_mixture, sample_mixture
 from clickloom.llm.recipe import TARGET_MIX, draw_mixture
 from clickloom.llm.topics import learn_topics, word_profile
 from clickloom.workspace import materialize
 from tests.llm.corpus import prose
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 
 TARGETS = (
     Marginal("source", {"a": 2, "b": 1, "c": 1}),
@@ -80,6 +80,26 @@ def test_a_fit_that_was_cut_short_says_so(docs):
     assert fit_mixture(docs, TARGETS, max_epochs=9, tokens=F.col("size"), max_sweeps=1).outcome == "unfinished"
 
 
+def test_few_cells_are_raked_without_a_task_per_shuffle_partition(spark, docs, many_partitions):
+    def tasks_so_far():
+        return spark._jsc.sc().taskScheduler().nextTaskId()
+
+    partitions, before = 50, tasks_so_far()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        fit_mixture(docs, TARGETS, max_epochs=9, tokens=F.col("size"), max_sweeps=2)
+    assert tasks_so_far() - before < 2 * partitions
+
+
+def test_cells_that_are_too_many_for_one_task_get_the_same_rates(docs, no_broadcast, monkeypatch):
+    def rates():
+        mixture = fit_mixture(docs, TARGETS, max_epochs=9, tokens=F.col("size"), max_sweeps=2)
+        return {tuple(cell): rate for *cell, rate in mixture.rates.collect()}
+
+    in_one_task = rates()
+    monkeypatch.setattr(mixing, "CELLS_IN_ONE_TASK", 11)
+    assert len(in_one_task) == 12 and rates() == pytest.approx(in_one_task, rel=1e-12)
+
+
 def test_unnamed_categories_share_one_target(docs):
     mixture = fit_mixture(docs, [Marginal("source", {"a": 1}, rest=1)], budget=0.4, tokens=F.col("size"))
     rates = dict(sample_mixture(docs, mixture).select("source", "rate").distinct().collect())

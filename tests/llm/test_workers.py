@@ -1,4 +1,5 @@
 import os
+import time
 import uuid
 from pathlib import Path
 
@@ -6,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
+from clickloom.llm import jaccard
 from clickloom.llm.workers import frugal, once_per_worker, shrink_heaps
 
 MEMORY_FIGURES = Path("/proc/self/statm")
 
 
-def resident_bytes():
-    return int(MEMORY_FIGURES.read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+def resident_bytes(figures=MEMORY_FIGURES):
+    return int(figures.read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
 
 
 @pytest.mark.skipif(not MEMORY_FIGURES.exists(), reason="resident memory is read from the proc file system")
@@ -25,6 +28,28 @@ def test_a_frugal_task_gives_back_what_it_freed_between_what_it_kept():
     assert len(kept) == 40 and resident_bytes() < at_work - 100_000_000
 
 
+def test_the_jvm_gives_back_what_it_freed_while_a_pipeline_stage_runs(spark, monkeypatch):
+    memory, block = spark._jvm.org.apache.spark.unsafe.Platform, 120_000
+    allocate, fill, free = memory.allocateMemory, memory.setMemory, memory.freeMemory
+    figures = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/statm")
+
+    def shrinks_after_freeing(docs):
+        addresses = [allocate(block) for _ in range(1_500)]
+        for address in addresses:
+            fill(address, 1, block)
+        kept, goal, deadline = addresses[::50], resident_bytes(figures) - 100_000_000, time.monotonic() + 10
+        for address in set(addresses) - set(kept):
+            free(address)
+        while not (has_shrunk := resident_bytes(figures) < goal) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for address in kept:
+            free(address)
+        return has_shrunk
+
+    monkeypatch.setattr(jaccard, "drop_near_duplicates", shrinks_after_freeing)
+    assert corpus_pipeline.drop_near_duplicates(spark, None, "")
+
+
 def test_shrinking_the_heaps_collects_garbage(spark):
     def collections():
         collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
