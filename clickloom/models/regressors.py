@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 from typing import Literal
 
 import numpy as np
@@ -19,9 +21,13 @@ from clickloom.sizing import tasks_for
 
 ModelName = Literal["forest", "small_forest", "boosted_trees", "linear"]
 
+# Each row remembers its node in every tree, so that no pass walks deep trees from their roots. The trees stay the same.
+# A dozen passes leave too short a lineage to be worth a checkpoint.
+REMEMBER_NODES = {"cacheNodeIds": True, "checkpointInterval": -1}
+
 # A forest's scores are averages of labels, so they lie between 0 and 1; the small one is for quick trials.
 TREE_MODELS = {
-    "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32),
+    "forest": partial(RandomForestRegressor, numTrees=100, maxDepth=10, maxBins=32, **REMEMBER_NODES),
     "small_forest": partial(RandomForestRegressor, numTrees=3, maxDepth=4, maxBins=32),
     "boosted_trees": partial(GBTRegressor, maxIter=3, maxDepth=5),
 }
@@ -30,6 +36,11 @@ TREE_MODELS = {
 LEAST_WORK_PER_TASK = 120_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# A forest that remembers nodes caches some 2 KB per row. Beyond this size it keeps all cores busy by itself, so such
+# forests take turns rather than push each other out of the cache.
+LARGE_FOREST_ROWS_PER_CORE = 100_000
+_large_forest_turn = Lock()
+
 # Directions in which the features vary by less than this share of the strongest count as exactly collinear.
 COLLINEAR = 1e-12
 
@@ -83,4 +94,6 @@ def fit_scorer(model: ModelName, stored_training: DataFrame, features: Column, s
     trees_at_once = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
     tasks = tasks_for(vectors.sparkSession, rows, LEAST_WORK_PER_TASK // trees_at_once, MOST_ROWS_PER_TASK)
     vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("_vector", "label"))
-    return Scorer(features, estimator.fit(vectors))
+    is_large = rows > LARGE_FOREST_ROWS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    with _large_forest_turn if is_large and estimator.getCacheNodeIds() else nullcontext():
+        return Scorer(features, estimator.fit(vectors))

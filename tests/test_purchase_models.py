@@ -1,9 +1,14 @@
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
+from threading import Barrier, BrokenBarrierError
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
+from clickloom.concurrency import run_each
+from clickloom.models import regressors
 from clickloom.models.regressors import fit_scorer
 from clickloom.models.vectors import dense_vector, with_trained_features
 from clickloom.operators.pair_features import TRAILING_FEATURES
@@ -105,6 +110,30 @@ def test_the_gated_forest_ranks_only_open_carts(sample, outcome):
     assert all(2 / (1 + ratio) < np.mean([row.score for row in rows]) < 1 for ratio, rows in lists.items())
 
 
+def test_the_forest_remembers_the_nodes_of_its_rows_and_grows_the_same_trees(table, monkeypatch):
+    values = np.random.default_rng(0).integers(0, [2, 9, 9, 9], size=(100, 4))
+    rows = table(values.tolist(), "label int, a int, b int, c int")
+    forest = fit_scorer("forest", rows, dense_vector("abc")).model
+    monkeypatch.setitem(regressors.TREE_MODELS, "forest", partial(RandomForestRegressor, numTrees=100, maxDepth=10))
+    plain = fit_scorer("forest", rows, dense_vector("abc")).model
+    assert forest.getCacheNodeIds() and not plain.getCacheNodeIds()
+    assert forest.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize("rows_per_core, take_turns", [(0, True), (2, False)])
+def test_only_large_forests_take_turns(spark, table, monkeypatch, rows_per_core, take_turns):
+    meeting, rows = Barrier(2), table([(0, 0), (1, 1)], "label int, a int")
+
+    def wait_for_the_other(estimator, vectors):
+        with suppress(BrokenBarrierError):
+            meeting.wait(timeout=3 if take_turns else 60)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", wait_for_the_other)
+    monkeypatch.setattr(regressors, "LARGE_FOREST_ROWS_PER_CORE", rows_per_core)
+    run_each(spark, partial(fit_scorer, "forest", features=dense_vector("a")), [rows, rows])
+    assert meeting.broken == take_turns
+
+
 def test_boosted_trees_beat_chance_on_the_test_day(sample, outcome):
     clicked = catalog_pairs(sample, "2014-11-19", "2014-12-17", "bool_or(behavior = 1)")
     result, folder = outcome(prediction.backtest_boosted_trees)
