@@ -20,20 +20,28 @@ LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skew_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skew_like: DataFrame | None = None,
+    *,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to a ``lookup`` with one or a few rows per key.
 
     The lookup is broadcast if it is within the session's broadcast threshold. Otherwise both tables are shuffled
     with the hot keys salted. Finding those takes another pass over the keys of ``facts``; where that is costly,
-    pass a stored table with the same hot keys as ``skew_like``.
+    pass a stored table with the same hot keys as ``skew_like``. A ``hashed`` lookup spares the sort of the shuffled
+    facts, but each of its shuffle partitions has to fit in memory.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"a lookup join must be one of {LOOKUP_JOIN_TYPES}, not {how!r}")
     keys, lookup = list(keys), measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, _hot_keys(facts if skew_like is None else skew_like, keys), keys, how)
+    hot_keys = _hot_keys(facts if skew_like is None else skew_like, keys)
+    return _salted_join(facts, lookup, hot_keys, keys, how, hashed)
 
 
 def join_unskewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,7 +58,9 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measured(rows.select(*keys).distinct())
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str, hashed: bool = False
+) -> DataFrame:
     """Cut each hot key's facts into slices, and give every slice its own copy of the key's lookup rows.
 
     A row's slice follows from the partition it comes from. That spreads even identical rows, and a retried task
@@ -61,6 +71,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys:
     salt = F.when(reduce(or_, map(F.isnull, keys)), origin).otherwise(origin % slices)
     salted_facts = facts.join(hot, keys, "left").withColumn("_salt", salt)
     salted_lookup = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    if hashed:
+        salted_lookup = salted_lookup.hint("shuffle_hash")
     return salted_facts.drop("_slices").join(salted_lookup.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.behavior import PAIR, did, event_day
@@ -98,11 +100,11 @@ def unsatisfied_carts(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     A substitute is any item in the category of the cart event; a null category has none. Buys only satisfy carts
     that agree with them in the ``scope`` columns.
     """
-    buys, user_day = trades.where(did("buy")), [*scope, "event_day", "user_id"]
-    open_carts = trades.where(did("cart"))
-    for key in ([*user_day, "category_id"], [*user_day, "item_id"]):
-        open_carts = join_lookup(open_carts, key_set(buys, key), key, "left_anti", skew_like=trades)
-    return open_carts.select(*user_day, "item_id").distinct()
+    category, pair = ([*scope, "event_day", "user_id", column] for column in ("category_id", "item_id"))
+    is_open = did("cart") & ~_has_buy(category).over(Window.partitionBy(category))
+    marked = trades.withColumn("is_open", is_open).where(F.col("is_open") | did("buy"))
+    pairs = marked.groupBy(pair).agg((F.bool_or("is_open") & ~_has_buy(pair)).alias("is_open"))
+    return pairs.where("is_open").select(pair)
 
 
 def promo_buyers(log: DataFrame, promo_day: date) -> DataFrame:
@@ -125,23 +127,26 @@ def exclude_users(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(candidates, listed, ["user_id"], "left_anti").select(candidates.columns)
 
 
-def open_cart_candidates(log: DataFrame, catalog: DataFrame, rule_days: DayRange, promo_day: date) -> DataFrame:
+def open_cart_candidates(
+    log: DataFrame, catalog: DataFrame, rule_days: DayRange, promo_day: date, trades: DataFrame | None = None
+) -> DataFrame:
     """The best of the rules, for each of ``rule_days``: ``(event_day, user_id, item_id, conversion)``.
 
     Candidates are the day's unsatisfied carts of catalog items, less the users who have so far bought only on the
     promotion day, and less the pairs without a click so far. ``conversion`` is the pair's buys per click so far.
-    No day sees a later event. The log is read twice, once for trades and once for conversion, however many days
-    are asked for.
+    No day sees a later event. The log is shuffled once for trades and once for conversion, however many days are
+    asked for. A caller that has the catalog's ``daily_trades`` for these days passes them as ``trades``.
     """
     history = until(log, rule_days.last)
-    trades = daily_trades(history, rule_days, catalog)
+    trades = daily_trades(history, rule_days, catalog) if trades is None else until(trades, rule_days.last)
 
     day = F.col("event_day")
     bargain_hunters = promo_buyers(trades, promo_day).select(
         "user_id", F.coalesce("first_regular_buy", F.lit(rule_days.next_day)).alias("only_bargains_until")
     )
     only_bargains_so_far = ((day >= promo_day) & (day < F.col("only_bargains_until"))).eqNullSafe(True)
-    carts = join_lookup(unsatisfied_carts(trades), bargain_hunters, ["user_id"], "left", skew_like=trades)
+    unsatisfied = unsatisfied_carts(trades.where(rule_days.contains(day)))
+    carts = join_lookup(unsatisfied, bargain_hunters, ["user_id"], "left", skew_like=trades)
     candidates = materialize(carts.where(~only_bargains_so_far).select("event_day", *PAIR))
     return _with_conversion_so_far(candidates, history, rule_days)
 
@@ -151,25 +156,26 @@ def by_conversion() -> list[Column]:
     return [-F.col("conversion"), *map(F.col, PAIR)]
 
 
+def _has_buy(key: Sequence[str]) -> Column:
+    """Whether the trades that agree in ``key`` include a buy. As in a join, a key with a null matches nothing."""
+    return F.bool_or(reduce(and_, map(F.isnotnull, key), did("buy")))
+
+
 def _with_conversion_so_far(candidates: DataFrame, history: DataFrame, rule_days: DayRange) -> DataFrame:
-    """Count each pair's clicks and buys before any shuffle, so that a hot pair is one row per partition.
+    """Add each candidate's buys per click up to its day, shuffling the history at most once.
 
-    All days up to the first rule day are counted as one, so a candidate meets at most one row per rule day.
+    For one day, the events are counted per pair before they meet the candidates. Counts per pair and day would need
+    a second shuffle for the join, so for several days the events look up their pair first, and only matches count.
     """
     events = history.where(did("click", "buy"))
-    if fits_broadcast(candidates):
-        events = events.join(F.broadcast(candidates.select(PAIR)), PAIR, "left_semi")
-    first_day = F.lit(rule_days.first)
     tallies = F.count_if(did("click")).alias("clicks"), F.count_if(did("buy")).alias("buys")
     if rule_days.length == 1:
-        # Grouped by the pair alone, the counts need no second shuffle for the join.
-        counts = events.groupBy(PAIR).agg(*tallies).withColumn("known_on", first_day)
+        if fits_broadcast(candidates):
+            events = events.join(F.broadcast(candidates.select(PAIR)), PAIR, "left_semi")
+        counts = events.groupBy(PAIR).agg(*tallies).join(candidates, PAIR)
     else:
-        counts = events.groupBy(*PAIR, F.greatest(event_day(events), first_day).alias("known_on")).agg(*tallies)
-    return (
-        counts.join(candidates, PAIR)
-        .where(F.col("known_on") <= F.col("event_day"))
-        .groupBy("event_day", *PAIR)
-        .agg(F.try_divide(F.sum("buys"), F.sum("clicks")).alias("conversion"))
-        .where(F.col("conversion").isNotNull())
-    )
+        dated = events.select(*PAIR, "behavior", event_day(events).alias("known_on"))
+        known = join_lookup(dated, candidates, PAIR, hashed=True).where(F.col("known_on") <= F.col("event_day"))
+        counts = known.groupBy("event_day", *PAIR).agg(*tallies)
+    conversion = F.try_divide("buys", "clicks").alias("conversion")
+    return counts.select("event_day", *PAIR, conversion).where(F.col("conversion").isNotNull())

@@ -14,7 +14,7 @@ from clickloom.functions.dates import DayRange
 from clickloom.operators import pair_features, rules
 from clickloom.operators.entity_features import count_events
 from clickloom.operators.evaluation import areas_under_curves, compare_sets, mark_hits
-from clickloom.operators.events import filter_events, restrict_to_catalog
+from clickloom.operators.events import filter_events, restrict_to_catalog, until
 from clickloom.operators.labels import bought_pairs, label_pairs
 from clickloom.operators.ranking import top_per_group, top_rows
 from clickloom.operators.tables import union_all
@@ -61,6 +61,7 @@ def predict_purchases_by_rule(
     return best
 
 
+@in_small_tasks("behavior_log", store=True)
 def backtest_rule_daily(
     spark: SparkSession,
     source: str,
@@ -72,10 +73,12 @@ def backtest_rule_daily(
 ) -> DataFrame:
     """Replay the open-cart rule for every day, as if that day were the last, and score it on the day after."""
     log, catalog, days = read_log(spark, source), read_catalog(spark, source), DayRange(first_day, last_day)
-    candidates = rules.open_cart_candidates(log, catalog, days, promo_day).withColumnRenamed("event_day", "rule_day")
+    trades = rules.daily_trades(until(log, days.next_day), days, catalog)
+    candidates = rules.open_cart_candidates(log, catalog, days, promo_day, trades)
+    candidates = candidates.withColumnRenamed("event_day", "rule_day")
     predicted = top_per_group(candidates, ["rule_day"], rules.by_conversion(), count)
 
-    buys = restrict_to_catalog(filter_events(log, days.shifted(1), ["buy"]), catalog)
+    buys = filter_events(trades, days.shifted(1), ["buy"])
     actual = buys.withColumn("rule_day", F.date_sub(event_day(buys), 1))
     return compare_sets(predicted, actual, PAIR, literal_table(spark, zip(days.days()), "rule_day date"))
 
