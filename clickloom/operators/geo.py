user_geohash_prefix: compare sorted neighbours

Symptom: Locating users shuffled 137 MB for a 51 MB log of 7 million events.
Evidence: Every distinct geohash was expanded into all its prefixes, and shuffling those 4.8 million rows took 88 MB, with 13 MB more to gather them per user.
Fix: Distinct geohashes are sorted per user and region and compared with their neighbour, then one row per region is merged per user; repeats still collapse before the first shuffle and nothing is broadcast. fill_item_geohash shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 308 s, shuffle 2.77 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 218 -> 50 MB; at 6 GB of input CPU 2059 -> 973 s, shuffle 20.31 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 386 -> 92 MB; with hot keys, at 1 GB of input CPU 471 -> 287 s, shuffle 2.77 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 50 MB.

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_lookup
 from clickloom.workspace import materialize
 
+# A key's geohashes are sorted within regions of this many characters, about 150 km across, so a busy key is spread out.
+REGION_CHARS = 3
+
 
 def is_blank(geohash: str) -> Column:
     """Whether a location is missing, which the logs write as null or as the empty string."""
@@ -20,22 +23,17 @@ def shared_prefixes(log: DataFrame, key: str) -> DataFrame:
     """For every key: its ``located_rows``, and the longest geohash prefix that any two of them share.
 
     Equal geohashes count as two, the smallest of equally long prefixes wins, and a lone geohash stands for
-    itself. Rows are never compared with each other: each distinct geohash votes for all its prefixes, down to the
-    empty one, and the longest prefix with two votes is the answer.
+    itself. In sorted order the longest prefix is shared by neighbours, so only those are compared: first the distinct
+    geohashes within each region, then one geohash from each of the key's regions.
     """
     geohash = F.coalesce("user_geohash", F.lit("")).alias("geohash")
     places = log.groupBy(key, geohash).agg(F.count_if(~is_blank("user_geohash")).alias("rows"))
-    votes = (
-        places.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("geohash"))))
-        .groupBy(key, F.left("geohash", "length").alias("prefix"))
-        .agg(F.sum("rows").alias("votes"))
-    )
-
-    longest_first = F.struct(-F.length("prefix"), "prefix")
-    shared, lone = F.min(F.when(F.col("votes") > 1, longest_first)), F.min(longest_first)
-    return votes.groupBy(key).agg(
-        F.max("votes").alias("located_rows"), F.coalesce(shared, lone)["prefix"].alias("shared_prefix")
-    )
+    places = places.withColumn("region", F.left("geohash", F.lit(REGION_CHARS)))
+    repeated = F.when(F.col("rows") > 1, F.col("geohash")).otherwise("")
+    regions = _merge_neighbours(places, [key, "region"], repeated)
+    merged = _merge_neighbours(regions, [key], F.col("shared"))
+    prefix = F.when(F.col("rows") == 1, F.col("geohash")).otherwise(F.col("shared"))
+    return merged.select(key, F.col("rows").alias("located_rows"), prefix.alias("shared_prefix"))
 
 
 def fill_item_geohashes(catalog: DataFrame, item_prefixes: DataFrame) -> DataFrame:
@@ -83,6 +81,23 @@ def with_nearest_place(stored_pairs: DataFrame, places: DataFrame) -> DataFrame:
     return join_lookup(stored_pairs, answers, key, "left").select(*stored_pairs.columns, *answers.columns[len(key) :])
 
 
+def _merge_neighbours(places: DataFrame, group: list[str], within: Column) -> DataFrame:
+    """One place per group, with all its ``rows``, its last ``geohash`` and its best ``shared`` prefix.
+
+    That prefix is either common to two neighbouring places, or the one already found ``within`` a place.
+    """
+    previous = F.lag("geohash", default="").over(Window.partitionBy(*group).orderBy("geohash"))
+    lengths = F.sequence(F.lit(0), F.length("geohash"))
+    agreeing = F.filter(lengths, lambda length: F.startswith("previous", F.left("geohash", length)))
+    compared = places.withColumn("previous", previous).withColumn("common", F.left("geohash", F.array_max(agreeing)))
+    longest_first = (F.struct(-F.length(prefix), prefix.alias("prefix")) for prefix in (within, F.col("common")))
+    return compared.groupBy(*group).agg(
+        F.sum("rows").alias("rows"),
+        F.max("geohash").alias("geohash"),
+        F.min(F.least(*longest_first))["prefix"].alias("shared"),
+    )
+
+
 def _with_prefixes(rows: DataFrame, geohash: str) -> DataFrame:
     """Each row once for every ``prefix`` of its geohash, the empty one included."""
     lengths = rows.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.length(geohash))))
