@@ -36,14 +36,18 @@ MOST_ROWS_PER_TASK = 20_000_000
 
 
 def unseen_pairs(
-    visits: DataFrame, block_size: int = ARTICLES_PER_BLOCK, details: DataFrame | None = None
+    visits: DataFrame,
+    block_size: int = ARTICLES_PER_BLOCK,
+    details: DataFrame | None = None,
+    article_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Every combination of a logged reader and a logged article that has no visit.
 
     The narrow columns of ``details``, which has one row per article, travel with the blocks of articles. So they are
-    on the pairs without any join after the expansion.
+    on the pairs without any join after the expansion. A stored table of exactly the logged ``article_ids`` spares
+    one pass over the log.
     """
-    by_block, _ = _unseen_by_block(visits, block_size, details)
+    by_block, _ = _unseen_by_block(visits, block_size, details, article_ids)
     places = by_block.select("user_id", "offered", F.explode("unseen_places").alias("place"))
     return places.select("user_id", F.expr("offered[place] AS article")).select("user_id", "article.*")
 
@@ -87,7 +91,7 @@ def sample_unseen_pairs(visits: DataFrame, share: float, seed: int, block_size:
     """
     if not 0 < share < 1:
         raise ValueError(f"the share of unseen pairs to draw must lie between 0 and 1, not {share}")
-    articles, tasks = _measure(visits, share)
+    articles, tasks = _measure(visits, visits, share)
     start = F.col("block").cast("long") * block_size
     blocks = each_bucket(max(1, math.ceil(articles.count / block_size)))
     reader_blocks = _readers(visits).withColumn("block", blocks).repartition(tasks, "user_id", "block")
@@ -150,23 +154,27 @@ def _readers(visits: DataFrame) -> DataFrame:
     return visits.select("user_id").distinct()
 
 
-def _measure(visits: DataFrame, share: float) -> tuple[Numbered, int]:
+def _measure(with_readers: DataFrame, with_articles: DataFrame, share: float) -> tuple[Numbered, int]:
     """Number the articles, and decide on the tasks needed to generate a share of readers times articles."""
+    spark = with_readers.sparkSession
     articles, (readers,) = run_all(
-        visits.sparkSession,
-        lambda: index_ids(visits, "news_id", "position"),
-        visits.agg(F.approx_count_distinct("user_id")).first,
+        spark,
+        lambda: index_ids(with_articles, "news_id", "position"),
+        with_readers.agg(F.approx_count_distinct("user_id")).first,
     )
     rows = readers * articles.count * share
-    return articles, tasks_for(visits.sparkSession, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    return articles, tasks_for(spark, rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
 
 
-def _unseen_by_block(visits: DataFrame, block_size: int, details: DataFrame | None = None) -> tuple[DataFrame, int]:
+def _unseen_by_block(
+    visits: DataFrame, block_size: int, details: DataFrame | None = None, article_ids: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """For every reader and ``block``, its ascending ``offered`` articles and the ``unseen_places`` among them.
 
     The number of blocks is returned too.
     """
-    articles, tasks = _measure(visits, share=1.0)
+    everyone = materialize(_readers(visits))
+    articles, tasks = _measure(everyone, visits if article_ids is None else article_ids, share=1.0)
     blocks = max(1, math.ceil(articles.count / block_size))
     tiling = Tiling(math.ceil(tasks / blocks), blocks)
 
@@ -176,7 +184,7 @@ def _unseen_by_block(visits: DataFrame, block_size: int, details: DataFrame | No
     article = F.struct(*described.drop("block", "place").columns)
     offered = described.groupBy("block").agg(F.sort_array(F.collect_list(article)).alias("offered"))
     seen = join_lookup(visits.select("user_id", "news_id"), placed, ["news_id"])
-    readers = tiling.user_side(_readers(visits), seen, "place")
+    readers = tiling.user_side(everyone, seen, "place")
 
     cells = readers.join(tiling.item_side(offered).hint("shuffle_hash"), "tile", "left")
     places = F.sequence(F.lit(0), F.size("offered") - 1)

@@ -87,6 +87,16 @@ def click_decay(cleaned: DataFrame, days: int) -> DataFrame:
     return both.groupBy("age_days").agg(F.count("visit").alias("visits"))
 
 
+def article_versions(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each article's distinct publish texts and ``columns``, with the least ``seq`` and ``visit_epoch`` that had them.
+
+    ``clean_visits`` finds the same publish times in these rows as in the whole log, and ``first_versions`` the same
+    first rows, since both depend only on such minima.
+    """
+    earliest = (F.min(column).alias(column) for column in ("seq", "visit_epoch"))
+    return visits.groupBy("news_id", "post_text", *columns).agg(*earliest)
+
+
 def first_versions(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per article with ``columns`` as its first logged visit has them, even where they are null."""
     return visits.groupBy("news_id").agg(*(F.min_by(column, "seq").alias(column) for column in columns))

@@ -12,7 +12,7 @@ from clickloom.operators.holdouts import VISIT_KEY, last_visits, remove_holdouts
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.sampling import DEFAULT_SEED
 from clickloom.operators.tables import require_unique, union_all
-from clickloom.operators.visits import SITE_ZONE, clean_visits, first_versions
+from clickloom.operators.visits import SITE_ZONE, article_versions, clean_visits, first_versions
 from clickloom.plans.news.site import read_visits
 from clickloom.sources.inputs import read_feed_lines
 from clickloom.sources.tables import write_table
@@ -70,10 +70,12 @@ def unseen_pairs_with_details(
     ``articles`` holds each content once, so none is stored per reader; ``read_negatives`` puts them together.
     """
     folder, log = output_folder(spark, output, "unseen_pairs_with_details"), read_visits(spark, source)
-    first = first_versions(clean_visits(log, zone), ["post_ts", "news_title", "news_content"])
+    texts = ["news_title", "news_content"]
+    versions = materialize(article_versions(log, texts))
+    first = first_versions(clean_visits(versions, zone), ["post_ts", *texts])
     articles = write_table(first, f"{folder}/articles")
     details = articles.withColumn("content_chars", F.length("news_content").cast("long")).drop("news_content")
-    return write_table(unseen.unseen_pairs(log, details=details), f"{folder}/pairs")
+    return write_table(unseen.unseen_pairs(log, details=details, article_ids=articles), f"{folder}/pairs")
 
 
 def read_negatives(spark: SparkSession, folder: str) -> DataFrame:

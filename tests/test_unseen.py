@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from clickloom.operators import unseen
 from clickloom.plans.news import training_data, training_data_sql
 from clickloom.plans.news.site import read_visits
 from tests.brute_force import unvisited, visit_counts
-from tests.support import assert_matches_sql, rows_of, sample_data
+from tests.support import assert_matches_sql, rows_of, sample_data, session_settings, stages_of, write_source
 
 
 def test_many_blocks_give_the_same_pairs_and_lists(spark, awkward):
@@ -17,6 +18,36 @@ def test_many_blocks_give_the_same_pairs_and_lists(spark, awkward):
     assert_matches_sql(unseen.unseen_lists(visits, block_size=4), awkward, training_data_sql.UNSEEN_LISTS)
 
 
+def test_negatives_take_three_passes_over_the_log(spark, tmp_path):
+    log = [(seq, seq % 7, seq % 14, 1_394_000_000 + seq, "title", "content", None) for seq in range(1_000)]
+    source = write_source(tmp_path, news_visits=log)
+    stages = stages_of(spark, lambda: training_data.unseen_pairs_with_details(spark, source))
+    assert sum(stage.inputRecords() for stage in stages) // len(log) == 3
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_negatives_keep_their_details_on_null_and_repeated_rows(spark, tmp_path, threshold):
+    noon = 1_393_646_400
+    # Made-up visits around noon of 1 March 2014, UTC+8.
+    log = [
+        (2, 1, 10, noon + 60, None, None, None),
+        (2, 1, 10, noon + 60, None, None, None),
+        (3, 1, 10, noon, "later", "later", "unreadable"),
+        (4, 1, 10, noon - 60, "later", "later", "2014年03月01日"),
+        (5, 2, 11, noon + 60, "first", "abc", "2014年03月01日"),
+        (6, 2, 11, noon + 120, "other", "", "2014年03月01日"),
+        (7, 2, 11, noon + 180, "first", "abc", "2014年03月09日"),
+        (8, None, 11, noon + 240, "first", "abc", "2014年03月01日"),
+        (9, 3, None, noon, "nameless", "x", None),
+    ]
+    imputed, repaired = (10, datetime(2014, 3, 1, 12), None, None), (11, datetime(2014, 3, 1, 12, 1), "first", 3)
+    unknown = (None,) * 4
+    expected = {None: [imputed, repaired], 1: [repaired], 2: [imputed], 3: [imputed, repaired]}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        pairs = rows_of(training_data.unseen_pairs_with_details(spark, write_source(tmp_path, news_visits=log)))
+    assert pairs == [(user, *article) for user, articles in expected.items() for article in (unknown, *articles)]
+
+
 def test_written_lists_flatten_back_into_the_unseen_pairs(spark, tmp_path):
     source = sample_data("sf0.001")
     training_data.unseen_article_lists(spark, source, str(tmp_path))
